@@ -1,7 +1,7 @@
 """Lines of delimited text into columns."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,32 +10,29 @@ from pyspark.sql import functions as F
 _CSV_FIELD = r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)'
 
 
-def split_fields(lines: DataFrame, text: str, names: Sequence[str], separator: str) -> DataFrame:
-    """Add ``field_count`` and one column per name, splitting at every separator.
-
-    Quotes mean nothing, and fields that a short line lacks are null.
-    """
-    pieces = lines.withColumn("_pieces", F.split(text, re.escape(separator)))
-    fields = {name: F.get("_pieces", position) for position, name in enumerate(names)}
-    return pieces.withColumns({"field_count": F.size("_pieces"), **fields}).drop("_pieces")
+def plain_fields(line: Column, separator: str) -> Column:
+    """The pieces of a line between all its separators. Quotes mean nothing."""
+    return F.split(line, re.escape(separator))
 
 
-def split_csv_fields(lines: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
-    """Like :func:`split_fields`, for lines that are each one CSV record.
+def csv_fields(line: Column) -> Column:
+    """The fields of a line that is one CSV record.
 
     Double quotes protect commas, a doubled quote is one quote, a backslash is ordinary and an
     unclosed quote runs to the end of the line. Nothing is trimmed.
     """
-    line = F.col(text)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
-    pieces = lines.withColumn(
-        "_pieces", F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-    )
-    fields = {name: _unquote(F.get("_pieces", position)) for position, name in enumerate(names)}
-    return pieces.withColumns({"field_count": F.size("_pieces"), **fields}).drop("_pieces")
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
+    quoted = F.transform(pieces, _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(plain_fields(line, ","))
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(
-        field
-    )
+    unquoted = F.regexp_replace(field, r'\A"|"("?)', "$1")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def with_fields(lines: DataFrame, fields: Column, names: Iterable[str]) -> DataFrame:
+    """Add ``field_count`` and one column per name. Fields that a short line lacks are null."""
+    columns = {name: F.get("_fields", position) for position, name in enumerate(names)}
+    split = lines.withColumn("_fields", fields)
+    return split.withColumns({"field_count": F.size("_fields"), **columns}).drop("_fields")

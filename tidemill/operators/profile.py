@@ -24,9 +24,9 @@ def profile_aggregate(rows: DataFrame, stages: Sequence[str]) -> Column:
             filled = F.count(F.col(stage)[field.name])
             names = stage_name, F.lit(field.name), F.lit(field.dataType.simpleString())
             entries.append(F.struct(*names, row_count, row_count - filled, filled))
-    return F.array(*entries).cast(f"array<struct<{PROFILE_SCHEMA}>>").alias("profile")
+    return F.array(*entries).cast(f"array<struct<{PROFILE_SCHEMA}>>")
 
 
 def profile_stages(rows: DataFrame, stages: Sequence[str]) -> DataFrame:
     """One row per stage and column, with its type and its row, null and non-null counts."""
-    return rows.agg(profile_aggregate(rows, stages)).select(F.inline("profile"))
+    return rows.agg(profile_aggregate(rows, stages).alias("profile")).select(F.inline("profile"))

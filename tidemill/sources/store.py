@@ -8,6 +8,7 @@ deleted here; :meth:`TableStore.unused_folders` tells a retention job what may g
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -29,20 +30,21 @@ _WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
 class TableStore:
     """A few related tables under one folder, with one writer at a time.
 
-    ``merges`` names the keyed tables and says how their parts combine. An upsert writes only
-    its own rows, so its cost follows the batch and not the table.
+    Tables are Parquet unless ``formats`` says otherwise. ``merges`` names the keyed tables and
+    says how their parts combine. An upsert writes only its own rows, so its cost follows the batch
+    and not the table.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        file_format: str = "parquet",
+        formats: Mapping[str, str] | None = None,
         merges: Mapping[str, Merge] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self.file_format = file_format
+        self.formats = defaultdict(lambda: "parquet", formats or {})
         self.merges = dict(merges or {})
 
     def snapshot(self) -> "Snapshot":
@@ -117,7 +119,7 @@ class Snapshot(Mapping[str, DataFrame]):
         store = self._store
         schema = StructType.fromJson(self._tables[name]["schema"])
         paths = [store.folder.path(part["folder"]) for part in parts]
-        reader = store.spark.read.format(store.file_format).schema(schema)
+        reader = store.spark.read.format(store.formats[name]).schema(schema)
         if name in store.merges and len(paths) > 1:
             return store.merges[name]([reader.load(path) for path in paths])
         return reader.load(paths)
@@ -157,9 +159,9 @@ class Change(Snapshot):
         folder = f"tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.save(
             store.folder.path(folder),
-            format=store.file_format,
+            format=store.formats[name],
             partitionBy=list(partition_by) or None,
-            **_WRITE_OPTIONS.get(store.file_format, {}),
+            **_WRITE_OPTIONS.get(store.formats[name], {}),
         )
         return {"folder": folder, "generation": generation}
 
