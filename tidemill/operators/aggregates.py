@@ -1,8 +1,8 @@
 """Grouped reductions. Each combines rows before the shuffle, so a hot key costs one row a task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.frames import union_all
@@ -19,17 +19,19 @@ def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], sequence: Column | str) -> DataFrame:
     """Each key's whole row with the highest ``sequence``, its nulls included."""
     return _one_per_key(rows, keys, sequence, F.max_by)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], sequence: Column | str) -> DataFrame:
     """Each key's whole row with the lowest ``sequence``, its nulls included."""
     return _one_per_key(rows, keys, sequence, F.min_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], sequence: str, pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], sequence: Column | str, pick: Callable[..., Column]
+) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, sequence).alias("_row"))
     return picked.select(*keys, "_row.*").select(*rows.columns)

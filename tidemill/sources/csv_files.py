@@ -4,6 +4,8 @@ Spark's defaults trim outer spaces, treat a backslash as an escape and end a rec
 line break. With the options here, only the difference between empty text and null is lost.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -41,7 +43,7 @@ def read_csv(spark: SparkSession, source: str, schema: StructType | str) -> Data
     return reader.csv(source).withColumns(arrays)
 
 
-def read_text_csv(spark: SparkSession, source: str, columns: list[str]) -> DataFrame:
+def read_text_csv(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
     """Read another system's headed CSV, with either line ending, as columns of raw text.
 
     A field may span lines, so each file is read by one task: deliver a large export in parts.
