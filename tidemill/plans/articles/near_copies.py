@@ -1,0 +1,39 @@
+"""Likely near copies among word sets, by MinHash, in time linear in the corpus."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemill.operators.joins import shard_groups
+from tidemill.plans.articles.word_sets import word_hashes
+from tidemill.workspace import materialize
+
+# A cosine of 0.8 means that at least 64% of all hashes agree on average. Such a pair agrees on
+# some whole band 99.8% of the time, and all but never on fewer hashes than the minimum.
+_BANDS = 20
+_BAND_HASHES = 3
+_MIN_AGREEING = 24
+
+
+def near_copy_candidates(sets: DataFrame, per_band: int) -> DataFrame:
+    """Pairs of ``set_id`` and a higher ``other_id`` whose signatures mostly agree.
+
+    The sets that agree on a band are sorted by the rest of their signatures, which brings the most
+    alike together, and each meets the next ``per_band``. So a full bucket costs no more per set
+    than a sparse one.
+    """
+    hashes = _BANDS * _BAND_HASHES
+    minima = ", ".join(f"min(hash({seed}, word))" for seed in range(hashes))
+    signed = word_hashes(sets).groupBy("set_id").agg(F.expr(f"array({minima})").alias("signature"))
+    starts = F.sequence(F.lit(1), F.lit(hashes), F.lit(_BAND_HASHES))
+    banded = materialize(signed).withColumn("start", F.explode(starts))
+    bucket = F.xxhash64("start", F.slice("signature", "start", _BAND_HASHES))
+    bucketed = shard_groups(banded.withColumn("bucket", bucket), "bucket", "set_id")
+
+    from_band_on = F.slice(F.concat("signature", "signature"), "start", 4 * _BAND_HASHES)
+    alike_together = Window.partitionBy("bucket", "shard").orderBy(from_band_on, "set_id")
+    other = F.struct(F.col("set_id").alias("other_id"), F.col("signature").alias("other_signature"))
+    following = F.array(*(F.lead(other, step + 1).over(alike_together) for step in range(per_band)))
+    met = bucketed.withColumn("following", following).select("*", F.inline("following"))
+    agreeing = F.array_size(F.array_intersect("signature", "other_signature"))
+    ids = "set_id", "other_id"
+    return met.where(agreeing >= _MIN_AGREEING).select(F.least(*ids), F.greatest(*ids)).toDF(*ids).distinct()
