@@ -1,6 +1,7 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
+import random
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -54,6 +55,21 @@ def add_file(folder: Path, table: str, rows: pa.Table) -> None:
     pq.write_table(rows, target / f"{uuid.uuid4().hex}.parquet")
 
 
+def deliveries(tables: str, table: str, count: int, by: str | None = None) -> list[pa.Table]:
+    """A sample table cut into pieces, in order of ``by`` or else at random."""
+    rows = pq.read_table(f"{tables}/{table}.parquet")
+    rows = rows.sort_by(by) if by else rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
+    size = math.ceil(len(rows) / count)
+    return [rows.slice(start, size) for start in range(0, len(rows), size)]
+
+
+def forget_last_batch(checkpoint: Path) -> None:
+    """Leave a stream's checkpoint as if it had stopped just after writing its last batch."""
+    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -106,14 +106,14 @@ def _sweep(spans: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def _take_stock(checks: DataFrame) -> tuple[DataFrame, int]:
-    """Mark the requests whose outcome and reason are ``settled``, and count the other checks."""
+    """Mark the requests whose outcome and reason are ``settled``, and count the open checks."""
     request, rank = Window.partitionBy("seq"), F.col("rank")
     failed_rank = F.min(F.when(~F.col("passed"), rank)).over(request)
     open_rank = F.min(F.when(F.isnull("passed"), rank)).over(request)
     settled = open_rank.isNull() | (failed_rank < open_rank).eqNullSafe(True)
     marked = checks.select(*_CHECK, failed_rank.alias("failed_rank"), settled.alias("settled"))
     marked = materialize(marked.where(~F.col("passed").eqNullSafe(True)))
-    return marked, _unsettled(marked).count()
+    return marked, _unsettled(marked).where(F.isnull("passed")).count()
 
 
 def _unsettled(checks: DataFrame) -> DataFrame:

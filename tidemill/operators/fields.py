@@ -6,8 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_QUOTED = r'"((?:[^"]++|"")*+)"?'
 # A comma and the field after it. A quote that opens the field protects commas until it closes.
-_CSV_FIELD = r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)'
+_CSV_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
 def plain_fields(line: Column, separator: str) -> Column:
@@ -27,7 +28,8 @@ def csv_fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    unquoted = F.regexp_replace(field, r'\A"|"("?)', "$1")
+    inside, after = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 

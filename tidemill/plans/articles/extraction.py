@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidemill.operators.frames import evaluate_once
 from tidemill.plans.articles.markup import read_page
 from tidemill.sources.csv_files import read_csv, write_csv
+from tidemill.sources.landing import in_file_order
 
 # What the lower-cased title of an error page contains, and the content of a page without text.
 NOT_FOUND_MARKERS = ("404", "page not found")
@@ -16,14 +17,20 @@ _FILE_COLUMNS = ("Id", "Title", "Content")
 _FILE_SCHEMA = "article_id bigint, title string, content string"
 
 
+def read_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Each file of a folder as one page's ``html``, with an ``article_id`` in order of arrival."""
+    pages = in_file_order(spark.read.text(source, wholetext=True), "article_id")
+    return pages.select("article_id", F.col("value").alias("html"))
+
+
 def extract_articles(pages: DataFrame) -> DataFrame:
     """The ``title`` and ``content`` of each ``article_id`` and ``html`` that is no error page."""
 
     @F.pandas_udf("title string, content string")
-    def read_pages(html: pd.Series) -> pd.DataFrame:
+    def parse(html: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(read_page, html.fillna("")), columns=["title", "content"])
 
-    read = pages.dropna(subset="html").select("article_id", read_pages("html").alias("page"))
+    read = pages.dropna(subset="html").select("article_id", parse("html").alias("page"))
     title = F.lower(F.coalesce("page.title", F.lit("")))
     not_found = F.greatest(*(title.contains(marker) for marker in NOT_FOUND_MARKERS))
     content = F.when(F.col("page.content") == "", NO_CONTENT).otherwise(F.col("page.content"))

@@ -12,6 +12,16 @@ MISSING_TOKENS = ("", "N/A", "None")
 
 REQUIRED = ("customer_name", "price", "quantity")
 
+DATABASE_COLUMNS = (
+    "id",
+    "customer_name",
+    "city",
+    "product",
+    "quantity",
+    "price",
+    "order_status",
+    "created_at",
+)
 RAW_COLUMNS = (
     "source_type",
     "record_id",

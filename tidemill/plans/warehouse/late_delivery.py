@@ -4,10 +4,8 @@ from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +14,10 @@ from tidemill.operators.frames import evaluate_once
 from tidemill.operators.joins import lookup
 from tidemill.workspace import materialize
 
-_CATEGORIES = ("customer_state", "purchase_month")
-_NUMBERS = ("promised_days", "same_state", "log_weight", "seller_delay")
+_FEATURES = ("state_risk", "month_risk", "seller_risk", "promised_days", "same_state", "log_weight")
 
-# A seller's record counts half once it rests on this many orders.
-_SELLER_PRIOR_ORDERS = 30
+# The record of a state, month or seller counts half once it rests on this many orders.
+_PRIOR_ORDERS = 30
 # Probabilities that agree to this many places count as tied when ranking them.
 _QUALITY_PLACES = 4
 
@@ -40,17 +37,14 @@ def score_later_orders(sources: Mapping[str, DataFrame], cutoff: date) -> DataFr
     Takes the delivered orders whose purchase, delivery and estimated dates are usable. If the
     earlier ones are all late or all on time, there is nothing to learn but that share.
     """
-    examples = materialize(_examples(sources, cutoff))
-    training, later = examples.where("is_training"), examples.where("NOT is_training")
-    late_share = training.agg(F.avg("is_late_delivery")).first()[0] or 0.0
+    customers = sources["shop_customers"].select("customer_id", "customer_state")
+    orders = materialize(lookup(_deliveries(sources["shop_orders"], cutoff), customers, "customer_id"))
+    late_share = orders.agg(F.avg("label")).first()[0] or 0.0
     probability = F.lit(late_share)
     if 0 < late_share < 1:
-        features = FeatureHasher(
-            inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=2**12
-        )
-        regression = LogisticRegression(labelCol="is_late_delivery", regParam=0.01, tol=1e-4)
-        later = Pipeline(stages=[features, regression]).fit(training).transform(later)
-        probability = vector_to_array("probability")[1]
+        orders = materialize(_with_features(orders, sources, late_share))
+        probability = _fit(orders.dropna(subset="label"))
+    later = orders.where(F.isnull("label"))
     return later.select("order_id", "is_late_delivery", probability.alias("late_probability"))
 
 
@@ -70,35 +64,8 @@ def prediction_quality(scored: DataFrame) -> Quality:
     return Quality(orders, late / orders, expected / orders, area)
 
 
-def _examples(sources: Mapping[str, DataFrame], cutoff: date) -> DataFrame:
-    """One row per order: its label, and features that were all known at purchase."""
-    customers = sources["shop_customers"].select("customer_id", "customer_state")
-    orders = lookup(_deliveries(sources["shop_orders"], cutoff), customers, "customer_id")
-    orders = materialize(orders)
-
-    weights = sources["products"].select("product_id", "product_weight_g")
-    weight = F.col("product_weight_g")
-    plausible_weight = F.when((weight > 0) & (weight < float("inf")), weight)
-    shipments = (
-        lookup(sources["order_items"], weights, "product_id")
-        .groupBy("order_id", "seller_id")
-        .agg(F.log1p(F.max(plausible_weight)).alias("log_weight"))
-    )
-    shipments = lookup(shipments, orders, "order_id", "inner")
-    shipments = lookup(shipments, sources["sellers"], "seller_id")
-    per_order = (
-        _with_seller_delay(shipments, orders)
-        .groupBy("order_id")
-        .agg(
-            F.avg((F.col("seller_state") == F.col("customer_state")).cast("int")).alias("same_state"),
-            F.max("log_weight").alias("log_weight"),
-            F.avg("seller_delay").alias("seller_delay"),
-        )
-    )
-    return orders.join(per_order, "order_id", "left").fillna(0, subset=list(_NUMBERS))
-
-
 def _deliveries(orders: DataFrame, cutoff: date) -> DataFrame:
+    """Delivered orders. Only those that train have a ``label``, and features see nothing else."""
     dates = {
         "purchased": "order_purchase_timestamp",
         "delivered": "order_delivered_customer_date",
@@ -107,38 +74,56 @@ def _deliveries(orders: DataFrame, cutoff: date) -> DataFrame:
     dated = orders.where(F.col("order_status") == "delivered").withColumns(
         {name: leading_date(F.col(text)) for name, text in dates.items()}
     )
-    is_training = F.col("purchased") < cutoff
-    delay = F.datediff("delivered", "estimated")
-    return (
-        evaluate_once(dated, *dates)
-        .dropna(subset=list(dates))
-        .select(
-            "order_id",
-            "customer_id",
-            is_training.alias("is_training"),
-            (delay > 0).cast("int").alias("is_late_delivery"),
-            F.month("purchased").cast("string").alias("purchase_month"),
-            _clipped(F.datediff("estimated", "purchased"), 0, 90).alias("promised_days"),
-            F.when(is_training, _clipped(delay, -30, 30)).alias("training_delay"),
-        )
+    is_late = (F.col("delivered") > F.col("estimated")).cast("int")
+    # Clipping keeps one mistyped year from outweighing all other orders.
+    promised = F.least(F.greatest(F.datediff("estimated", "purchased"), F.lit(0)), F.lit(90))
+    usable = evaluate_once(dated, *dates).dropna(subset=list(dates))
+    return usable.select(
+        "order_id",
+        "customer_id",
+        is_late.alias("is_late_delivery"),
+        F.when(F.col("purchased") < cutoff, is_late).alias("label"),
+        F.month("purchased").alias("purchase_month"),
+        promised.alias("promised_days"),
     )
 
 
-def _clipped(days: Column, low: int, high: int) -> Column:
-    """Keeps one mistyped year from outweighing all other orders."""
-    return F.least(F.greatest(days, F.lit(low)), F.lit(high))
+def _with_features(orders: DataFrame, sources: Mapping[str, DataFrame], usual: float) -> DataFrame:
+    weight = F.col("product_weight_g")
+    weights = sources["products"].select("product_id", weight)
+    heaviest = F.max(F.when((weight > 0) & (weight < float("inf")), weight))
+    parcels = lookup(sources["order_items"], weights, "product_id").groupBy("order_id", "seller_id")
+    parcels = parcels.agg(F.log1p(heaviest).alias("log_weight"))
+    parcels = materialize(lookup(parcels, orders, "order_id", "inner"))
+
+    parcels = _with_risk(parcels, "seller_id", "seller_risk", usual)
+    same_state = (F.col("seller_state") == F.col("customer_state")).cast("int")
+    shipments = lookup(parcels, sources["sellers"], "seller_id").groupBy("order_id").agg(
+        F.avg(same_state).alias("same_state"),
+        F.max("log_weight").alias("log_weight"),
+        F.avg("seller_risk").alias("seller_risk"),
+    )
+    orders = _with_risk(orders, "customer_state", "state_risk", usual)
+    orders = _with_risk(orders, "purchase_month", "month_risk", usual)
+    return orders.join(shipments, "order_id", "left").fillna(0, subset=list(_FEATURES))
 
 
-def _with_seller_delay(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add how many days later than usual the seller's other training orders came.
+def _with_risk(rows: DataFrame, key: str, name: str, usual: float) -> DataFrame:
+    """Add by how much more often than ``usual`` the key's other training orders were late.
 
     Leaving an order out of its own feature keeps its label from leaking into the model.
     """
-    records = shipments.groupBy("seller_id").agg(
-        F.sum("training_delay").alias("delay_sum"), F.count("training_delay").alias("delay_count")
-    )
-    usual = orders.agg(F.avg("training_delay")).scalar()
-    others = F.col("delay_count") - F.isnotnull("training_delay").cast("int")
-    excess = F.col("delay_sum") - F.zeroifnull("training_delay") - others * usual
-    delay = excess / (others + _SELLER_PRIOR_ORDERS)
-    return lookup(shipments, records, "seller_id").withColumn("seller_delay", delay)
+    excess = F.col("label") - usual
+    records = rows.groupBy(key).agg(F.sum(excess).alias("excess"), F.count(excess).alias("orders"))
+    others = F.col("orders") - excess.isNotNull().cast("int")
+    risk = (F.col("excess") - F.zeroifnull(excess)) / (others + _PRIOR_ORDERS)
+    return lookup(rows, records, key).select(*rows.columns, risk.alias(name))
+
+
+def _fit(training: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as a plain expression over the features."""
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(assembler.transform(training))
+    terms = zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((F.col(name) * weight for name, weight in terms), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))

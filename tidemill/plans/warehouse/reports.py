@@ -207,6 +207,26 @@ def payment_mix(star: Star) -> DataFrame:
     return report.orderBy(F.desc("total_revenue"), "payment_type_description")
 
 
+REPORTS = {
+    report.__name__: report
+    for report in (
+        monthly_sales,
+        quarterly_growth,
+        weekend_sales,
+        top_customers,
+        customer_tiers,
+        state_revenue,
+        late_delivery_by_state,
+        lateness_vs_reviews,
+        seller_state_delivery,
+        top_categories,
+        top_sellers,
+        lowest_rated_categories,
+        payment_mix,
+    )
+}
+
+
 def seller_monthly_growth(star: Star, items: DataFrame) -> DataFrame:
     """Each seller's revenue per month, and its growth over that seller's previous month of sales.
 

@@ -14,6 +14,8 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -49,14 +49,17 @@ def stream_file_lines(
     """The lines of each new file that matches ``pattern``, once, as a stream.
 
     This suits feeds of small files that get their final name only when complete; otherwise use a
-    :class:`LandingArchive`. A stream has no overall order, so ``line_id`` is a fingerprint.
+    :class:`LandingArchive`. A stream has no overall order, so ``line_id`` is a fingerprint. A
+    ``.json`` file is one value however it is laid out, and comes as one line.
     """
     files = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(
         source, wholetext=True, pathGlobFilter=pattern
     )
     body = F.regexp_replace("value", r"\A\x{FEFF}|(?:\r\n|\r|\n)\z", "")
+    is_json = F.col("file_name").endswith(".json")
+    texts = F.when(is_json, F.array(body)).otherwise(F.split(body, r"\r\n|\r|\n"))
     lines = files.select(*_file_columns(), "value").select(
-        "*", F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("position", "line_text")
+        "*", F.posexplode(texts).alias("position", "line_text")
     )
     numbered = lines.withColumn("line_no", F.col("position").cast("bigint") + 1)
     return numbered.withColumn("line_id", F.xxhash64("file_path", "line_no")).select(*LINE_COLUMNS)

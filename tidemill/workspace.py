@@ -30,11 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         current = context.getCheckpointDir()
-        if configured:
-            if not (current and current.startswith(Folder(spark, configured).uri)):
-                context.setCheckpointDir(configured)
-        elif current is None:
-            context.setCheckpointDir(_temporary_folder(context.master))
+        root = configured or current or _temporary_folder(context.master)
+        if not (current and f"{current}/".startswith(f"{Folder(spark, root).uri}/")):
+            context.setCheckpointDir(root)
         return context.getCheckpointDir()
 
 
