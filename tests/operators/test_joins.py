@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame, settings
@@ -32,6 +33,15 @@ def test_null_keys_are_never_found(spark):
     assert_same_rows(unmatched, [(2,), (None,)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 500, 10**6], ids=["none", "some", "all"])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_is_the_same_however_many_keys_are_broadcast(spark, how, broadcast_bytes):
+    rows = spark.range(500).withColumn("key", F.try_divide(F.lit(500), "id").cast("int"))
+    table = rows.groupBy("key").count().where("key != 2")
+    found = joins.lookup_frequent_first(rows, table, "key", "count", how, broadcast_bytes)
+    assert_same_rows(found, rows.join(table, "key", how))
+
+
 def test_sharded_join_spreads_one_key_and_loses_no_pair(spark):
     key = F.when(F.col("id") < 100, 0).otherwise(F.col("id") % 40).alias("key")
     left = spark.range(160).select(key, F.col("id").alias("a"))

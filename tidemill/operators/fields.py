@@ -6,9 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_QUOTED = r'"((?:[^"]++|"")*+)"?'
+_QUOTED = r'"([^"]*(?:""[^"]*)*+)"?'
 # A comma and the field after it. A quote that opens the field protects commas until it closes.
-_CSV_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+_CSV_FIELD = rf",({_QUOTED}[^,]*|[^,]*)"
 
 
 def plain_fields(line: Column, separator: str) -> Column:
@@ -29,8 +29,13 @@ def csv_fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    bare = F.replace(field, F.lit('"'))
+    only_enclosed = field.endswith('"') & (F.octet_length(field) - F.octet_length(bare) == 2)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(only_enclosed, bare)
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )
 
 
 def with_fields(lines: DataFrame, fields: Column, names: Iterable[str]) -> DataFrame:

@@ -1,18 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side only after finding it under its size
-threshold, and shuffles otherwise.
+A side is broadcast only once it has been measured, by Spark or here, and is shuffled otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import sum_by_key
 from tidemill.operators.frames import Routed
+from tidemill.workspace import materialize
 
 SHARD_ROWS = 1024
+BROADCAST_BYTES = 16 * 2**20
+
+# What a row with a few numbers takes in a broadcast, besides its key.
+_ROW_BYTES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -29,6 +33,31 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return joined.drop("_key_hash")
 
 
+def lookup_frequent_first(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    uses: str,
+    how: str = "left",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """A left or inner :func:`lookup` in a stored table whose column ``uses`` counts each key's rows.
+
+    The most used keys are broadcast, as many as fit into ``broadcast_bytes``. Only the rows of the
+    other keys are shuffled; with keys as unevenly used as words those are few, and none is hot.
+    """
+    level = F.floor(F.log2(uses))
+    row_bytes = F.octet_length(F.col(key).cast("string")) + _ROW_BYTES
+    room = broadcast_bytes
+    for cut, level_bytes in sorted(table.groupBy(level).agg(F.sum(row_bytes)).collect(), reverse=True):
+        room -= level_bytes
+        if room < 0:
+            frequent = F.broadcast(table.where(level > cut))
+            others = lookup(rows.join(frequent, key, "left_anti"), table.where(level <= cut), key, how)
+            return rows.join(frequent, key).unionByName(others)
+    return rows.join(F.broadcast(table), key, how)
+
+
 def lookup_by_key(wanted: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Every ``wanted`` row with the table's columns, and ``found`` to say if the key exists."""
     answered = lookup(wanted, table.withColumn("found", F.lit(True)), key)
@@ -52,36 +81,41 @@ def sum_by_attributes(facts: DataFrame, dimension: DataFrame, key: str) -> DataF
 
 
 def shard_groups(rows: DataFrame, key: str, member: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Add ``shard``, which cuts each key's rows into pieces of about ``shard_rows`` at most."""
-    return _with_shard(rows, _shard_counts(rows, key, shard_rows), key, member)
+    """Add ``shard``, which cuts the rows of each integer key into pieces of about ``shard_rows``."""
+    return _with_shard(_shard_counter(rows, key, shard_rows)(rows), member)
 
 
 def sharded_join(
     left: DataFrame, right: DataFrame, key: str, member: str, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
-    """Inner join where a key may have many rows on both sides.
+    """Inner join on an integer key that may have many rows on both sides.
 
     Such a join is small going in and large coming out, so size-based skew handling overlooks it.
     The right rows of a large key are cut into shards by ``member``, and each left row visits every
     shard, in a different task.
     """
-    counts = _shard_counts(right, key, shard_rows)
-    every_shard = F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1)
-    visitors = lookup(left, counts, key).withColumn("shard", F.explode(every_shard))
+    with_shard_count = _shard_counter(right, key, shard_rows)
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    visitors = with_shard_count(left).withColumn("shard", every_shard).drop("_shards")
+    hosts = _with_shard(with_shard_count(right), member)
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        visitors.drop("_shards")
-        .repartition(tasks, key, "shard")
-        .join(_with_shard(right, counts, key, member), [key, "shard"])
-        .drop("shard")
-    )
+    return visitors.repartition(tasks, key, "shard").join(hosts, [key, "shard"]).drop("shard")
+
+
+def _shard_counter(rows: DataFrame, key: str, shard_rows: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``_shards``, the number of pieces that each key needs in ``rows``."""
+    shards = F.ceil(F.count("*") / shard_rows).cast("int").alias("_shards")
+    large = materialize(rows.groupBy(key).agg(shards).where("_shards > 1"))
+    large_keys = large.count()
 
+    def with_shard_count(side: DataFrame) -> DataFrame:
+        if not large_keys:
+            return side.withColumn("_shards", F.lit(1))
+        fits = large_keys * _ROW_BYTES <= BROADCAST_BYTES
+        return lookup(side, F.broadcast(large) if fits else large, key).fillna({"_shards": 1})
 
-def _shard_counts(rows: DataFrame, key: str, shard_rows: int) -> DataFrame:
-    shards = F.ceil(F.count("*") / shard_rows).cast("int")
-    return rows.groupBy(key).agg(shards.alias("_shards")).where("_shards > 1")
+    return with_shard_count
 
 
-def _with_shard(rows: DataFrame, counts: DataFrame, key: str, member: str) -> DataFrame:
-    shard = F.pmod(F.hash(member), F.coalesce("_shards", F.lit(1)))
-    return lookup(rows, counts, key).withColumn("shard", shard).drop("_shards")
+def _with_shard(rows: DataFrame, member: str) -> DataFrame:
+    return rows.withColumn("shard", F.pmod(F.hash(member), "_shards")).drop("_shards")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import count_by_key
-from tidemill.operators.joins import SHARD_ROWS, lookup, sharded_join
+from tidemill.operators.joins import SHARD_ROWS, lookup_frequent_first, sharded_join
 from tidemill.plans.articles.vectors import cosine
 from tidemill.plans.articles.word_sets import WordSets, count_shared, word_hashes, word_sets
 from tidemill.workspace import materialize
@@ -58,7 +58,7 @@ def _candidates(sets: DataFrame, threshold: float, shard_rows: int) -> DataFrame
     frequencies = materialize(count_by_key(uses, ["word"], "sets").where("sets > 1"))
     # A word of one set alone can meet nothing, and leaving it out moves no place from the end.
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("sets"), "word")
-    placed = lookup(uses, frequencies, "word", "inner").select(
+    placed = lookup_frequent_first(uses, frequencies, "word", "sets", "inner").select(
         "word", "set_id", "size", F.row_number().over(commonest_first).alias("from_end")
     )
     reach = F.col("from_end") + _extra_meetings(size)
@@ -78,11 +78,9 @@ def _candidates(sets: DataFrame, threshold: float, shard_rows: int) -> DataFrame
 
 def _article_pairs(matches: DataFrame, corpus: WordSets, shard_rows: int) -> DataFrame:
     """Hand matches between sets to their articles, and pair up the copies within each set."""
-    with_itself = corpus.sets.where("copies > 1 AND size > 0")
-    with_itself = with_itself.select("set_id", "set_id", "size", "size", "size")
-    members = materialize(corpus.members)
-    pairs = sharded_join(matches.union(with_itself), members, "set_id", "doc_id", shard_rows)
-    others = members.toDF("other_doc_id", "other_id")
+    matches = matches.union(corpus.self_matches().where("size > 0"))
+    pairs = sharded_join(matches, corpus.members, "set_id", "doc_id", shard_rows)
+    others = corpus.members.toDF("other_doc_id", "other_id")
     pairs = sharded_join(pairs, others, "other_id", "other_doc_id", shard_rows)
     return pairs.where("set_id != other_id OR doc_id < other_doc_id").select(
         F.least("doc_id", "other_doc_id").alias("doc_id_a"),

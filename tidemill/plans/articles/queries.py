@@ -45,7 +45,8 @@ def article_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def article_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """The sorted, densely indexed words of all articles."""
-    return vectors.vocabulary(vectors.distinct_words(_articles(spark, tables)))
+    words = vectors.vocabulary(vectors.distinct_words(_articles(spark, tables)))
+    return words.select("word", "word_index")
 
 
 def article_binary_vectors(spark: SparkSession, tables: str) -> DataFrame:

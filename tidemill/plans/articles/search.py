@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import lookup
+from tidemill.operators.joins import lookup_frequent_first
 from tidemill.plans.articles.vectors import closeness, cosine, distinct_words
 from tidemill.sources.store import TableStore
 from tidemill.workspace import materialize
@@ -43,10 +43,10 @@ def mean_similarity(articles: DataFrame) -> DataFrame:
     uses = worded.select("doc_id", "size", F.explode_outer("words").alias("word"))
     weight = F.pow("size", -0.5)
     totals = uses.groupBy("word").agg(F.sum(weight).alias("total"), F.count("*").alias("articles"))
-    shared_totals = materialize(totals.where("articles > 1").drop("articles"))
+    shared_totals = materialize(totals.where("articles > 1"))
     score_sum = F.zeroifnull(F.sum((F.col("total") - weight) * weight))
     return (
-        lookup(uses, shared_totals, "word")
+        lookup_frequent_first(uses, shared_totals, "word", "articles")
         .groupBy("doc_id", F.col("size").alias("distinct_words"))
         .agg(F.try_divide(score_sum, F.lit(worded.count() - 1)).alias("mean_score"))
     )

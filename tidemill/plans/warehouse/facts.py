@@ -117,6 +117,11 @@ def _with_rollup(orders: DataFrame, rollup: DataFrame, measures: Sequence[str])
     return joined.withColumns(filled).drop("_matched")
 
 
+def surrogate_keys(rows: DataFrame, entity: str) -> DataFrame:
+    """Each ``<entity>_id`` with the ``<entity>_sk`` of its rank. Only the ids are sorted."""
+    return number_rows(rows.select(f"{entity}_id"), [f"{entity}_id"], f"{entity}_sk")
+
+
 def with_surrogate_key(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
     """Add ``<entity>_sk`` for ``<entity>_id``; null where the id is null or unknown."""
     return lookup(rows, dimension.select(f"{entity}_id", f"{entity}_sk"), f"{entity}_id")
@@ -131,9 +136,8 @@ def with_order_context(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def fact_orders(sources: Mapping[str, DataFrame], dim_customer: DataFrame) -> DataFrame:
     """One row per order, with dimension keys and payment, item, delivery and review measures."""
-    orders = order_headers(sources["shop_orders"])
-    orders = number_rows(orders, ["order_id"], "order_sk")
-    orders = with_surrogate_key(orders, dim_customer, "customer")
+    orders = with_surrogate_key(order_headers(sources["shop_orders"]), dim_customer, "customer")
+    orders = orders.join(surrogate_keys(sources["shop_orders"], "order"), "order_id")
     orders = with_payments(orders, sources["order_payments"])
     orders = with_items(orders, sources["order_items"])
     orders = with_reviews(orders, sources["order_reviews"])

@@ -81,18 +81,20 @@ def order_delivery_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, tables: str) -> DataFrame:
     """The order fact."""
-    return facts.fact_orders(Tables(spark, tables), dim_customer(spark, tables))
+    sources = Tables(spark, tables)
+    return facts.fact_orders(sources, facts.surrogate_keys(sources["shop_customers"], "customer"))
 
 
 def fact_order_items(spark: SparkSession, tables: str) -> DataFrame:
     """The item fact."""
+    sources = Tables(spark, tables)
     customers, products, sellers = run_together(
         spark,
-        lambda: dim_customer(spark, tables),
-        lambda: dim_product(spark, tables),
-        lambda: dim_seller(spark, tables),
+        lambda: facts.surrogate_keys(sources["shop_customers"], "customer"),
+        lambda: facts.surrogate_keys(sources["products"], "product"),
+        lambda: facts.surrogate_keys(sources["sellers"], "seller"),
     )
-    return facts.fact_order_items(Tables(spark, tables), customers, products, sellers)
+    return facts.fact_order_items(sources, customers, products, sellers)
 
 
 def order_facts_stream_upsert(spark: SparkSession, tables: str) -> DataFrame:

@@ -254,9 +254,12 @@ def _sum_by(star: Star, facts: DataFrame, entity: str, *attributes: str) -> Data
 
 
 def _sum_by_period(facts: DataFrame, *attributes: str) -> DataFrame:
-    """Sum per day first, so that the attributes are worked out once a day, not once an order."""
+    """Sum per day first, so that the attributes are worked out once a day, not once an order.
+
+    The calendar bounds the result, so it goes to one task and is sorted there without a shuffle.
+    """
     days = sum_by_key(facts, ["purchase_date_sk"])
-    return sum_by_key(with_purchase_period(days, *attributes), attributes)
+    return sum_by_key(with_purchase_period(days, *attributes), attributes).coalesce(1)
 
 
 def _items_of(star: Star, orders: DataFrame, *columns: str) -> DataFrame:
