@@ -19,7 +19,8 @@ def test_whitespace_tokens_keep_digits_and_punctuation(spark):
 def test_only_one_complete_json_object_is_parsed(spark):
     # The broken lines are made up for the test.
     complete = ['{"a": 1}', ' {"a": 1, "a": 2} ', "{}"]
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', "{'a': 1}", '[{"a": 1}]', "3", "null", ""]
+    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', "{'a': 1}"]
+    broken += ['[{"a": 1}]', "3", "null", ""]
     found = evaluate(
         spark, lambda text: parse_json(text, "struct<a variant>").isNotNull(), complete + broken
     )

@@ -23,7 +23,8 @@ def one_by_one(writes, checks):
 
 
 def assert_decided_in_order(spark, writes, checks, task_events):
-    found = refused_requests(frame(spark, WRITES, writes), frame(spark, CHECKS, checks), task_events)
+    log = frame(spark, WRITES, writes), frame(spark, CHECKS, checks)
+    found = refused_requests(*log, task_events)
     assert sorted(tuples(found)) == sorted(one_by_one(writes, checks).items())
 
 

@@ -7,8 +7,9 @@ from tests.support import assert_same_rows, frame
 from tidemill.operators import history
 from tidemill.workspace import materialize
 
-VERSIONS = "row_id bigint, key string, name string, start_date date, end_date date, is_current string"
 UPDATES = "row_id bigint, key string, name string, start_date date"
+VERSIONS = f"{UPDATES}, end_date date, is_current string"
+NAMES = ["x", "y", None]
 
 
 def may(day):
@@ -20,7 +21,7 @@ def seeds():
     chance = random.Random(6)
     keys, flags = [None, *"abcdefghijklmnop"], ["1", "1", "0", "Y", None]
     return [
-        (n, chance.choice(keys), chance.choice(["x", "y", None]), may(1), None, chance.choice(flags))
+        (n, chance.choice(keys), chance.choice(NAMES), may(1), None, chance.choice(flags))
         for n in range(40)
     ]
 
@@ -29,7 +30,7 @@ def seeds():
 def updates():
     chance = random.Random(7)
     return [
-        (n, chance.choice("aaaaefghijklmnopqrs"), chance.choice(["x", "y", None]), may(2 + n % 5))
+        (n, chance.choice("aaaaefghijklmnopqrs"), chance.choice(NAMES), may(2 + n % 5))
         for n in range(100, 220)
     ]
 

@@ -16,7 +16,7 @@ SMALL_CLUSTER = {
 
 def test_a_hot_key_is_split_even_against_an_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("v"))
+    rows = spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id")).toDF("key", "v")
     lowest = rows.groupBy("key").agg(F.min("v").alias("lowest"))
     with settings(spark, SMALL_CLUSTER):
         plan = final_plan(joins.lookup(rows, lowest, "key").agg(F.count_if(F.expr("v = lowest"))))

@@ -26,7 +26,8 @@ def skewed(spark):
 
 
 def test_rows_are_numbered_densely_by_code_point(spark):
-    words = [f"w{n}" for n in range(500)] + ["Z", "a", "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
+    words = [f"w{n}" for n in range(500)]
+    words += ["Z", "a", "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
     rows = frame(spark, "word string", [(word,) for word in words]).repartition(5)
     numbered = ordering.number_rows(rows, ["word"], "n", start=10)
     assert_same_rows(numbered, enumerate(sorted(words), start=10))
@@ -38,7 +39,8 @@ def test_numbering_nothing_gives_nothing(spark):
 
 def test_numbering_within_groups_equals_a_window(skewed):
     order = [F.desc("value"), "id"]
-    expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    in_group = Window.partitionBy("grp").orderBy(*order)
+    expected = skewed.withColumn("n", F.row_number().over(in_group))
     assert_same_rows(ordering.number_within(skewed, ["grp"], order, "n"), expected)
 
 

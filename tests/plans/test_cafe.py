@@ -12,7 +12,7 @@ QUERIES = ["cafe_sales_clean", "cafe_column_profile", "cafe_dropped_rows", "cafe
 
 @pytest.fixture(scope="module")
 def every_gap(tmp_path_factory):
-    """Every combination of good, missing and deliberately corrupted cells, made up for the tests."""
+    """Every combination of good, missing and corrupted cells, all made up for the tests."""
     folder = tmp_path_factory.mktemp("cafe")
     numbers = ["2", "3.0", "0", "-1.5", "2,50", "ERROR", None]
     cells = (

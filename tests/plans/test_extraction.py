@@ -54,18 +54,21 @@ def test_paragraphs_of_broken_markup(page, content):
 
 
 def test_error_pages_are_dropped_and_empty_ones_say_so(spark):
-    pages = ["<title>Page NOT Found</title><p>a", "<title> A &amp; B </title><title>404</title>", "", None]
-    found = extraction.extract_articles(frame(spark, "article_id int, html string", enumerate(pages)))
+    titled = ["<title>Page NOT Found</title><p>a", "<title> A &amp; B </title><title>404</title>"]
+    pages = frame(spark, "article_id int, html string", enumerate([*titled, "", None]))
+    found = extraction.extract_articles(pages)
     assert_same_rows(found, [(1, "A & B", "No content found"), (2, None, "No content found")])
 
 
 def test_saved_pages_give_their_titles_and_texts(spark, tables):
-    pages = run_sql(tables, "SELECT line_id, line_text FROM landing_lines WHERE folder = 'articles'")
+    saved = "SELECT line_id, line_text FROM landing_lines WHERE folder = 'articles'"
+    pages = run_sql(tables, saved)
     assert_same_rows(queries.article_extraction(spark, tables), simple_articles(pages))
 
 
 def test_similar_pages_equal_brute_force(spark, tables):
-    articles = simple_articles(run_sql(tables, "SELECT page_id, html FROM pages WHERE html NOTNULL"))
+    pages = run_sql(tables, "SELECT page_id, html FROM pages WHERE html IS NOT NULL")
+    articles = simple_articles(pages)
     texts = {page_id: text for page_id, _, text in articles if text != "No content found"}
     expected = [(a, b, score) for a, b, _, score in brute_force_pairs(texts, "0.8")]
     assert expected

@@ -17,7 +17,12 @@ QUERIES = [
 
 # These students, and the faults in their lines, are made up for the tests.
 FILES = {
-    ("rosters", "a.csv"): ["Ada,s1,[100]", '"Bo, Jr ", s2 ,"[ 60 ,060]"', "Cy,s3,[ ]", "X,s4,[101]"],
+    ("rosters", "a.csv"): [
+        "Ada,s1,[100]",
+        '"Bo, Jr ", s2 ,"[ 60 ,060]"',
+        "Cy,s3,[ ]",
+        "X,s4,[101]",
+    ],
     ("rosters", "b.csv"): ["Late,s1,[1]", 'Dee,s5,"[80,80,80,80,80,80,80,81]"', 'Y,s6,"[1,]"'],
     ("rosters", "c.csv"): ["Eve,S1,[]", " ,s7,[1]", "Z,,[1]", "Z,s8"],
     ("grades", "g.csv"): ["s2, 60", "s1,101", "s1,-1", "s1,9.5", "s4,50", "s1", "s1,1,1"],

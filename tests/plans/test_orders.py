@@ -11,6 +11,7 @@ from tests.support import (
     add_file,
     add_rows,
     assert_matches_sql,
+    assert_same_rows,
     deliveries,
     final_plan,
     forget_last_batch,
@@ -157,9 +158,10 @@ def test_small_batches_put_every_line_in_exactly_one_table(spark, small_tables,
     store = TableStore(spark, tmp_path / "triage")
     lines = stream_landed_lines(spark, str(tmp_path), "order_feed", batch_bytes=1)
     flows.start_triage(lines, store).awaitTermination()
-    routed = [row[0] for rows in store.snapshot().values() for row in tuples(rows.select("line_id"))]
+    accepted, rejected = (rows.select("line_id") for rows in store.snapshot().values())
     assert store.snapshot().version == 3
-    assert sorted(routed) == sorted(run_sql(small_tables, sql("checked_lines"))["line_id"].to_pylist())
+    data_lines = run_sql(small_tables, sql("checked_lines")).select(["line_id"])
+    assert_same_rows(accepted.union(rejected), data_lines)
 
 
 def test_dedupe_remembers_today_over_a_restart_and_forgets_past_days(spark, tmp_path):
@@ -167,7 +169,8 @@ def test_dedupe_remembers_today_over_a_restart_and_forgets_past_days(spark, tmp_
 
     def arrive(days_later, *texts):
         arrived = ARRIVAL + timedelta(days=days_later)
-        add_rows(tmp_path, "landing_lines", [(0, "order_feed", "a.csv", arrived, 2, t) for t in texts])
+        lines = [(0, "order_feed", "a.csv", arrived, 2, text) for text in texts]
+        add_rows(tmp_path, "landing_lines", lines)
         query = flows.start_dedupe(feed(spark, tmp_path), target)
         query.awaitTermination()
         return query.lastProgress["stateOperators"][0]["numRowsTotal"]
@@ -191,5 +194,6 @@ def test_frequent_buyers_in_the_feed(spark, tables):
 def test_frequent_buyers_stand_out_among_more_emails_than_the_sketch_holds(spark):
     slot = F.col("id") % 1000
     email = F.when(slot < 5, "frequent").when(slot < 8, "occasional").otherwise(F.hex("id"))
-    [(found, estimate, total)] = tuples(frequent_buyers(spark.range(10**6).withColumn("email", email)))
+    orders = spark.range(10**6).withColumn("email", email)
+    [(found, estimate, total)] = tuples(frequent_buyers(orders))
     assert (found, total) == ("frequent", 10**6) and estimate == pytest.approx(5000, abs=500)

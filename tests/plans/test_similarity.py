@@ -58,8 +58,12 @@ def corpus():
     chance = random.Random(10)
     words = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=3)]
     weights = [1 / rank for rank in range(1, len(words) + 1)]
-    drawn = [chance.choices(words, weights, k=int(1.5 ** chance.uniform(0, 14))) for _ in range(130)]
-    edited = [text[len(text) // 6 :] + chance.choices(words, k=len(text) // 9) for text in drawn[:50]]
+    drawn = [
+        chance.choices(words, weights, k=int(1.5 ** chance.uniform(0, 14))) for _ in range(130)
+    ]
+    edited = [
+        text[len(text) // 6 :] + chance.choices(words, k=len(text) // 9) for text in drawn[:50]
+    ]
     texts = [" ".join(text) for text in drawn + edited]
     texts += [texts[3]] * 60 + ["lone", "lone words", "apart", "", "42", None]
     texts += ["p q r s t", "p q r s u"]

@@ -33,14 +33,15 @@ QUERIES = [
 
 
 def crowded_lines(chance):
-    """A small made-up tracker under so many requests, sound and damaged, that most of them clash."""
+    """A small made-up tracker under so many requests, sound and damaged, that most clash."""
 
     def value(name):
+        plain = chance.randrange(60) if name.endswith(("id", "_to")) else f"text {chance.random()}"
         usual = {
             "username": f"user{chance.randrange(70)}",
             "email": f"mail{chance.randrange(70)}@shop.example",
             "is_active": chance.random() < 0.5,
-        }.get(name, chance.randrange(60) if name.endswith(("id", "_to")) else f"text {chance.random()}")
+        }.get(name, plain)
         return chance.choice([usual] * 16 + [None, "7", ""])
 
     def values(resource, share):
@@ -51,7 +52,7 @@ def crowded_lines(chance):
             yield resource, json.dumps({"id": chance.randrange(30), **values(resource, 0.95)})
         yield from ((resource, text) for text in ('{"id": 3, "tit', '{"id": "4"}', "[]", ""))
     for _ in range(900):
-        method = chance.choice(["POST", "POST", "PUT", "PUT", "PUT", "DELETE", "DELETE", "GET", "put"])
+        method = chance.choice(["POST", "PUT", "DELETE"] * 2 + ["PUT", "GET", "put"])
         resource = chance.choice(["users", *FIELDS])
         body = values(resource, 0.95 if method == "POST" else 0.5) if chance.random() < 0.95 else []
         text = json.dumps({"method": method, "resource": resource, "id": value("id"), "body": body})
@@ -64,7 +65,8 @@ def source(request, tables, tmp_path_factory):
         return tables
     folder = tmp_path_factory.mktemp("tracker")
     lines = enumerate(crowded_lines(random.Random(11)))
-    add_rows(folder, "landing_lines", [(n, name, "a.jsonl", ARRIVAL, n, text) for n, (name, text) in lines])
+    rows = [(n, name, "a.jsonl", ARRIVAL, n, text) for n, (name, text) in lines]
+    add_rows(folder, "landing_lines", rows)
     return str(folder)
 
 
@@ -82,7 +84,7 @@ def test_user_inserts_equal_one_by_one(spark, source):
     tracker = by_hand(source)
     bodies = {line_id: request.get("body") or {} for line_id, request in tracker.requests}
     expected = [
-        (line, outcome, new_id, bodies[line].get("username"), bodies[line].get("email"), new_id and True)
+        (line, outcome, new_id, *map(bodies[line].get, ("username", "email")), new_id and True)
         for line, _, _, new_id, outcome in tracker.run(["POST"], ["users"])
     ]
     assert_same_rows(queries.tracker_insert_users(spark, source), expected)
@@ -100,12 +102,20 @@ def test_deletes_equal_one_by_one(spark, source):
     assert_same_rows(queries.tracker_delete_restricted(spark, source), expected)
 
 
-def test_the_whole_log_equals_one_by_one(spark, source, tmp_path):
+def test_the_whole_log_equals_one_by_one(spark, source):
+    expected = by_hand(source, sequence_ids=True).run(["POST", "PUT", "DELETE"])
+    assert_same_rows(queries.tracker_request_replay(spark, source), expected)
+
+
+@pytest.mark.parametrize("source", ["crowded"], indirect=True)
+def test_a_log_replayed_in_two_runs_leaves_the_same_tables(spark, source, tmp_path):
     expected = by_hand(source, sequence_ids=True)
     outcomes = expected.run(["POST", "PUT", "DELETE"])
     tracker = Tracker(spark, tmp_path)
     tracker.load({each: landed_lines(spark, source, each.name) for each in RESOURCES})
-    tracker.apply(changes.replay, landed_lines(spark, source, "requests"))
+    requests = landed_lines(spark, source, "requests")
+    tracker.apply(changes.replay, requests.where("line_id < 400"))
+    tracker.apply(changes.replay, requests)
     assert_same_rows(tracker.request_log().drop("line_text"), outcomes)
     for resource in RESOURCES:
         assert_same_rows(tracker.table(resource), expected.rows(resource.name))
@@ -121,4 +131,5 @@ def test_a_rerun_inserts_nothing_twice(spark, tmp_path):
         tracker.load({USERS: lines_of(spark, "users.jsonl", [])})
         tracker.apply(partial(changes.insert_rows, USERS), lines_of(spark, "log.jsonl", requests))
     assert_same_rows(tracker.table(USERS).drop("email"), [(1, "a", True), (2, "b", True)])
-    assert_same_rows(tracker.rejected_requests().select("line_id", "outcome"), [(2, "username_taken")])
+    rejected = tracker.rejected_requests().select("line_id", "outcome")
+    assert_same_rows(rejected, [(2, "username_taken")])

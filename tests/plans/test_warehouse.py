@@ -22,7 +22,8 @@ from tidemill.plans.warehouse.refresh import open_warehouse, refresh_warehouse
 from tidemill.plans.warehouse.reports import REPORTS
 
 UNORDERED_REPORTS = {"weekend_sales", "lateness_vs_reviews"}
-TABLES = ["dim_date", "dim_customer", "dim_product", "dim_seller", "fact_orders", "fact_order_items"]
+DIMENSIONS = ["dim_date", "dim_customer", "dim_product", "dim_seller"]
+TABLES = [*DIMENSIONS, "fact_orders", "fact_order_items"]
 OTHER_QUERIES = [
     "static_dimension_usage",
     "order_payment_rollup",
@@ -68,13 +69,14 @@ def odd_tables(tmp_path_factory):
         ("orphan", 1, "cash", 1, ten),
     ]
     items = [("a", 1, "p1", "s1", None, ten, None)] * 2 + [("orphan", 1, None, "nobody")]
+    products = [("p1", "x", 0.0, float("nan"), 3e9, 0.0), ("p2", None, 0.5, -2.9)]
     add_rows(folder, "shop_orders", orders)
     add_rows(folder, "order_payments", payments)
     add_rows(folder, "order_items", items)
     add_rows(folder, "order_reviews", [(1, "a", 5), (2, "a", None), (3, "c", 2)])
     add_rows(folder, "shop_customers", [("c1",)])
     add_rows(folder, "sellers", [("s1",)])
-    add_rows(folder, "products", [("p1", "x", 0.0, float("nan"), 3e9, 0.0), ("p2", None, 0.5, -2.9)])
+    add_rows(folder, "products", products)
     add_rows(folder, "category_translations", [])
     return str(folder)
 

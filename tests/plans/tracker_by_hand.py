@@ -79,8 +79,11 @@ class TrackerByHand:
             return self.form_fault(resource, {"title": None})
         names = [name for name in FIELDS[resource] if name not in ("owner_id", "project_id")]
         values = {name: body[name] for name in names if name in body}
-        absent = row_id not in self.tables[resource] and "not_found"
-        if fault := self.form_fault(resource, values) or absent or self.clash(resource, row_id, values):
+        if fault := self.form_fault(resource, values):
+            return fault
+        if row_id not in self.tables[resource]:
+            return "not_found"
+        if fault := self.clash(resource, row_id, values):
             return fault
         self.tables[resource][row_id].update(values)
         return "updated"

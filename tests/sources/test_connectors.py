@@ -14,7 +14,7 @@ def test_a_database_poll_asks_for_bounds_and_then_reads_that_range(spark, monkey
 
     def load_from_view(_reader, **options):
         requests.append(options)
-        return spark.sql(options["query"]) if "query" in options else spark.table(options["dbtable"])
+        return spark.sql(options.get("query") or f"SELECT * FROM {options['dbtable']}")
 
     monkeypatch.setattr(DataFrameReader, "load", load_from_view)
     table = JdbcTable(spark, "jdbc:example", "sales", ["id", "city"], "id", connections=4)

@@ -1,7 +1,8 @@
 import random
 
 from tests.support import assert_same_rows, frame
-from tidemill.sources.csv_files import read_text_csv, write_csv
+from tidemill.sources.csv_files import read_text_csv
+from tidemill.sources.store import TableStore
 
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
@@ -10,15 +11,16 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     pieces = [*'a",\\ \t\n\r#é\0', "\r\n", '""', "null", "\N{BYTE ORDER MARK}", "\N{GRINNING FACE}"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(4000)]
     rows = [*zip(texts, range(len(texts)), reversed(texts)), ("long\n" * 100_000, -1, None)]
-    stored = write_csv(frame(spark, "first string, n int, last string", rows), str(tmp_path / "out"))
+    store = TableStore(spark, tmp_path, formats={"texts": "csv"})
+    stored = store.replace("texts", frame(spark, "first string, n int, last string", rows))
     assert_same_rows(stored, rows)
 
 
-def test_lists_survive_and_earlier_output_is_replaced(spark, tmp_path):
-    schema, target = "name string, grades array<int>", str(tmp_path / "out")
-    write_csv(frame(spark, schema, [("earlier", [1])]), target)
-    stored = write_csv(frame(spark, schema, [("name", [85, 90]), ("", [])]), target)
-    assert_same_rows(stored, [("name", [85, 90]), (None, [])])
+def test_earlier_output_is_replaced_and_empty_text_comes_back_null(spark, tmp_path):
+    store = TableStore(spark, tmp_path, formats={"names": "csv"})
+    store.replace("names", frame(spark, "name string, n int", [("earlier", 1)]))
+    store.replace("names", frame(spark, "name string, n int", [("name", 2), ("", 3)]))
+    assert_same_rows(store.read("names"), [("name", 2), (None, 3)])
 
 
 def test_windows_line_endings_and_quoted_commas_are_read(spark, tmp_path):

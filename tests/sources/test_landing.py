@@ -16,7 +16,8 @@ def land(folder, name, text, changed=NOON):
 
 
 def drain(stream, store):
-    store_batches(stream, store, lambda rows, change: change.append("lines", rows)).awaitTermination()
+    query = store_batches(stream, store, lambda rows, change: change.append("lines", rows))
+    query.awaitTermination()
     return store.read("lines")
 
 
@@ -25,7 +26,8 @@ def test_a_file_split_over_tasks_keeps_its_line_order(spark, tmp_path):
     land(tmp_path, "after.txt", "\nlast", NOON + timedelta(hours=1))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         found = file_lines(spark, str(tmp_path))
-    expected = [(n, "big file+.txt", datetime(2025, 6, 2, 12), n, f"line {n}") for n in range(1, 3001)]
+    noon = NOON.replace(tzinfo=None)
+    expected = [(n, "big file+.txt", noon, n, f"line {n}") for n in range(1, 3001)]
     for line_no, text in enumerate(["", "last"], start=1):
         expected.append((3000 + line_no, "after.txt", datetime(2025, 6, 2, 13), line_no, text))
     assert_same_rows(found, expected)
@@ -36,9 +38,9 @@ def test_a_stream_takes_each_finished_file_once(spark, tmp_path):
     land(source, "a.csv", "\N{BYTE ORDER MARK}head\r\n\r\nrow\r\n")
     land(source, "b.tmp", "unfinished")
     drain(stream_file_lines(spark, str(source), "*.csv"), store)
-    land(source, "b.csv", "finished")
+    land(source, "b.csv", "done")
     lines = drain(stream_file_lines(spark, str(source), "*.csv"), store)
-    expected = [("a.csv", 1, "head"), ("a.csv", 2, ""), ("a.csv", 3, "row"), ("b.csv", 1, "finished")]
+    expected = [("a.csv", 1, "head"), ("a.csv", 2, ""), ("a.csv", 3, "row"), ("b.csv", 1, "done")]
     assert_same_rows(lines.select("file_name", "line_no", "line_text"), expected)
 
 

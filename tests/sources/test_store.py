@@ -50,4 +50,4 @@ def test_upserts_add_up_and_are_compacted(spark, tmp_path, monkeypatch):
         with store.change() as change:
             change.upsert("totals", frame(spark, "key int, n bigint", [(None, 1), (batch % 2, 10)]))
     assert_same_rows(store.read("totals"), [(None, 5), (0, 30), (1, 20)])
-    assert (store.snapshot().version, len(store.snapshot().folders())) == (5, 2)
+    assert (store.snapshot().version, len(store.snapshot().folders("totals"))) == (5, 2)

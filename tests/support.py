@@ -55,10 +55,10 @@ def add_file(folder: Path, table: str, rows: pa.Table) -> None:
     pq.write_table(rows, target / f"{uuid.uuid4().hex}.parquet")
 
 
-def deliveries(tables: str, table: str, count: int, by: str | None = None) -> list[pa.Table]:
-    """A sample table cut into pieces, in order of ``by`` or else at random."""
+def deliveries(tables: str, table: str, count: int) -> list[pa.Table]:
+    """A sample table shuffled and cut into pieces."""
     rows = pq.read_table(f"{tables}/{table}.parquet")
-    rows = rows.sort_by(by) if by else rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
+    rows = rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
     size = math.ceil(len(rows) / count)
     return [rows.slice(start, size) for start in range(0, len(rows), size)]
 
@@ -114,7 +114,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def final_plan(rows: DataFrame) -> str:

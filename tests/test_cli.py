@@ -1,5 +1,8 @@
 """The commands from real files to real targets. All people and orders are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tests.support import add_rows
@@ -64,7 +67,10 @@ def test_customer_files_are_loaded_and_merged(run, files):
 def test_a_till_export_is_cleaned(run, files, tmp_path):
     files({"till.csv": "a,b,c,d,e,f,g,h\nT1,Tea,2,ERROR,,Cash,,2024-03-01\n"})
     assert "|typed|total_spent|double|1|1|0|" in run("clean-cafe @till.csv @out")
-    assert "T1,Tea,2.0,1.5,3.0,Cash,Unknown,2024-03-01,Spring" in written(tmp_path / "out")
+    run("clean-cafe @till.csv @out")
+    [current], [unused] = run("locate @out").split(), run("locate @out --unused").split()
+    [_, sale] = written(Path(urlparse(current).path)).splitlines()
+    assert sale == "T1,Tea,2.0,1.5,3.0,Cash,Unknown,2024-03-01,Spring" and unused < current
 
 
 def test_departments_are_reported(run, files):
@@ -82,8 +88,8 @@ def test_pages_become_articles_that_can_be_searched(run, files):
 def test_the_gradebook_is_updated(run, files, tmp_path):
     files({"rosters/a.csv": "header\nAda,s1,[80]\n", "grades/g.csv": "header\ns1,100\ns2,1\n"})
     run("update-gradebook @rosters @grades @out")
-    assert 's1,a.csv,Ada,"[80,100]",90.00,A' in written(tmp_path / "out/gradebook")
-    assert "unknown_student" in written(tmp_path / "out/rejected")
+    assert 's1,a.csv,Ada,"[80,100]",90.00,A' in written(tmp_path / "out/tables/gradebook")
+    assert "unknown_student" in written(tmp_path / "out/tables/rejected")
 
 
 def test_a_query_runs_by_name(run, small_tables):

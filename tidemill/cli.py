@@ -67,7 +67,9 @@ def consume_orders(
     flows.start_consumer(_topic(spark, topic, kafka), target, every).awaitTermination()
 
 
-def ingest_sales(spark: SparkSession, files: str, table: str, target: str, *, jdbc: str = "") -> None:
+def ingest_sales(
+    spark: SparkSession, files: str, table: str, target: str, *, jdbc: str = ""
+) -> None:
     """Ingest new sales files and the new rows of a database table, or of a Parquet table."""
     if jdbc:
         database = JdbcTable(spark, jdbc, table, DATABASE_COLUMNS, "id")
@@ -114,8 +116,8 @@ def find_similar(
     loaded = extraction.load_articles(spark, articles)
     store = TableStore(spark, target)
     best = search.most_similar(extraction.with_text(loaded), article_id, top, store)
-    titled = best.join(loaded, best.doc_id == loaded.article_id)
-    _show(titled.select("similarity_rank", "article_id", "title", "score").orderBy("similarity_rank"))
+    titled = best.join(loaded, best.doc_id == loaded.article_id).orderBy("similarity_rank")
+    _show(titled.select("similarity_rank", "article_id", "title", "score"))
 
 
 def update_gradebook(spark: SparkSession, rosters: str, grades: str, target: str) -> None:
@@ -124,16 +126,25 @@ def update_gradebook(spark: SparkSession, rosters: str, grades: str, target: str
 
 
 def replay_tracker(spark: SparkSession, source: str, target: str) -> None:
-    """Apply the new requests under SOURCE/requests to the exports beside them; show the refusals."""
+    """Apply the new requests in SOURCE/requests to the exports beside them; count the refusals."""
     tracker = Tracker(spark, target)
     tracker.load({each: file_lines(spark, f"{source}/{each.name}") for each in RESOURCES})
     tracker.apply(changes.replay, file_lines(spark, f"{source}/requests"))
     _show(tracker.rejected_requests().groupBy("method", "resource", "outcome").count())
 
 
+def locate(spark: SparkSession, target: str, *, unused: bool = False) -> None:
+    """List the folders that hold a job's current tables, or those that are no longer used."""
+    store = TableStore(spark, target)
+    tables = store.snapshot()
+    current = (folder for name in tables for folder in tables.folders(name))
+    for folder in store.unused_folders() if unused else current:
+        print(folder)
+
+
 def query(spark: SparkSession, name: str, tables: str, *, output: str = "") -> None:
     """Run a query over a folder of tables, and show it or write it to a new Parquet folder."""
-    result = _choose(name, _queries())(spark, tables)
+    result = _choose(name, find_queries())(spark, tables)
     if output:
         result.write.parquet(output)
     else:
@@ -154,6 +165,7 @@ COMMANDS = (
     find_similar,
     update_gradebook,
     replay_tracker,
+    locate,
     query,
 )
 
@@ -186,7 +198,8 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(option, type=convert, default=parameter.default)
 
 
-def _queries() -> dict[str, Callable]:
+def find_queries() -> dict[str, Callable]:
+    """The public functions of every subject's ``queries`` module, by name."""
     found = {}
     for subject in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if subject.ispkg:

@@ -23,16 +23,14 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     The lowest nodes themselves get no row, and neither does a node without links.
     """
-    first, second = edges.columns
-    links = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    links = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     links = materialize(links.where("high != low").distinct())
     while links.count() > task_edges:
         if _only_stars(links):
             return links.toDF("node", "component")
         links = materialize(_small_star(materialize(_large_star(links))))
-    return materialize(links.repartition(1).mapInArrow(_union_find, links.schema)).toDF(
-        "node", "component"
-    )
+    stars = links.repartition(1).mapInArrow(_union_find, links.schema)
+    return materialize(stars.toDF("node", "component"))
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -64,7 +62,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def root(node):
         while (parent := parents.get(node, node)) != node:
-            parents[node] = node = parents.get(parent, parent)
+            parents[node] = parents.get(parent, parent)
+            node = parents[node]
         return node
 
     schema = None

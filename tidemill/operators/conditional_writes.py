@@ -154,16 +154,18 @@ def _chain_heads(events: DataFrame, task_events: int) -> DataFrame:
     Outcomes depend on earlier turns alone, so a head is decided exactly. The rest stays open.
     """
     events = events.withColumn("node", F.xxhash64("turn"))
-    shared = events.select("node", F.explode(F.array_compact(F.array("cell", "token"))).alias("key"))
-    chains = connected_components(shared.select("node", F.xxhash64("key").alias("key")), task_events)
+    shared = F.explode(F.array_compact(F.array("cell", "token"))).alias("shared")
+    links = events.select("node", shared).withColumn("shared", F.xxhash64("shared"))
+    chains = connected_components(links, task_events)
     chained = lookup(events, chains, "node").withColumn("chain", F.coalesce("component", "node"))
     placed = number_within(chained, ["chain"], ["turn"], "place")
-    last_turns = placed.where(F.col("place") == task_events).select("chain", F.col("turn").alias("last"))
-    return lookup(placed, last_turns, "chain").where("last IS NULL OR turn <= last")
+    cuts = placed.where(F.col("place") == task_events).select("chain", F.col("turn").alias("cut"))
+    return lookup(placed, cuts, "chain").where("cut IS NULL OR turn <= cut")
 
 
 def _walk(events: DataFrame, checks: DataFrame) -> tuple[DataFrame, int]:
-    verdicts = events.groupBy("chain").applyInArrow(_verdicts, "seq bigint, rank int, verdict boolean")
+    chains = events.groupBy("chain")
+    verdicts = chains.applyInArrow(_verdicts, "seq bigint, rank int, verdict boolean")
     judged = checks.join(verdicts, ["seq", "rank"], "left")
     return _take_stock(judged.withColumn("passed", F.coalesce("passed", "verdict")))
 

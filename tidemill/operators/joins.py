@@ -3,7 +3,7 @@
 A side is broadcast only once it has been measured, by Spark or here, and is shuffled otherwise.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +41,20 @@ def lookup_frequent_first(
     how: str = "left",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """A left or inner :func:`lookup` in a stored table whose column ``uses`` counts each key's rows.
+    """A left or inner :func:`lookup` in a stored table that counts each key's rows in ``uses``.
 
     The most used keys are broadcast, as many as fit into ``broadcast_bytes``. Only the rows of the
     other keys are shuffled; with keys as unevenly used as words those are few, and none is hot.
     """
     level = F.floor(F.log2(uses))
     row_bytes = F.octet_length(F.col(key).cast("string")) + _ROW_BYTES
+    bytes_by_level = dict(table.groupBy(level).agg(F.sum(row_bytes)).collect())
     room = broadcast_bytes
-    for cut, level_bytes in sorted(table.groupBy(level).agg(F.sum(row_bytes)).collect(), reverse=True):
-        room -= level_bytes
+    for cut in sorted(bytes_by_level, reverse=True):
+        room -= bytes_by_level[cut]
         if room < 0:
-            frequent = F.broadcast(table.where(level > cut))
-            others = lookup(rows.join(frequent, key, "left_anti"), table.where(level <= cut), key, how)
+            frequent, rare = F.broadcast(table.where(level > cut)), table.where(level <= cut)
+            others = lookup(rows.join(frequent, key, "left_anti"), rare, key, how)
             return rows.join(frequent, key).unionByName(others)
     return rows.join(F.broadcast(table), key, how)
 
@@ -81,7 +82,7 @@ def sum_by_attributes(facts: DataFrame, dimension: DataFrame, key: str) -> DataF
 
 
 def shard_groups(rows: DataFrame, key: str, member: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Add ``shard``, which cuts the rows of each integer key into pieces of about ``shard_rows``."""
+    """Add ``shard``, which cuts each integer key's rows into pieces of about ``shard_rows``."""
     return _with_shard(_shard_counter(rows, key, shard_rows)(rows), member)
 
 

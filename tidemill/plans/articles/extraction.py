@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.frames import evaluate_once
 from tidemill.plans.articles.markup import read_page
-from tidemill.sources.csv_files import read_csv, write_csv
 from tidemill.sources.landing import in_file_order
+from tidemill.sources.store import TableStore
 
 # What the lower-cased title of an error page contains, and the content of a page without text.
 NOT_FOUND_MARKERS = ("404", "page not found")
 NO_CONTENT = "No content found"
 
-_FILE_COLUMNS = ("Id", "Title", "Content")
-_FILE_SCHEMA = "article_id bigint, title string, content string"
+_TABLE = "articles"
+_FILE_HEADER = ("Id", "Title", "Content")
 
 
 def read_pages(spark: SparkSession, source: str) -> DataFrame:
@@ -40,13 +40,17 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
 def save_articles(articles: DataFrame, target: str) -> DataFrame:
     """Write id, title and content as headed CSV in place of earlier output, and load them again."""
-    write_csv(articles.toDF(*_FILE_COLUMNS), target)
+    _article_store(articles.sparkSession, target).replace(_TABLE, articles.toDF(*_FILE_HEADER))
     return load_articles(articles.sparkSession, target)
 
 
 def load_articles(spark: SparkSession, source: str) -> DataFrame:
     """The articles that :func:`save_articles` wrote. Empty text comes back as null."""
-    return read_csv(spark, source, _FILE_SCHEMA)
+    return _article_store(spark, source).read(_TABLE).toDF("article_id", "title", "content")
+
+
+def _article_store(spark: SparkSession, root: str) -> TableStore:
+    return TableStore(spark, root, formats={_TABLE: "csv"})
 
 
 def with_text(articles: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ follow, so this one step runs in Python.
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 # Unicode's white space: Python's, less the four separator controls that only Python counts.
 _WHITE_SPACE = "".join(
@@ -33,51 +32,64 @@ _OVERLONG_CODE = re.compile(r"&#[0-9]{100,};?")
 
 def read_page(page: str) -> tuple[str | None, str]:
     """The first title, and the paragraphs of the first article, or else of the page, joined."""
-    title, paragraphs, in_article = None, [], None
-    open_tags, open_counts = [], Counter()
-    title_depth = article_depth = paragraph_depth = None
-    for text, name, closing in _pieces(page):
-        if title_depth is not None:
-            title += text
-        if text and paragraph_depth is not None:
-            paragraphs[-1].append(_clean(text))
+    reader, start = _Reader(), 0
+    for markup in _MARKUP.finditer(page):
+        reader.add_text(page[start : markup.start()])
+        if name := markup["name"]:
+            (reader.close if markup["closing"] else reader.open)(name.lower())
+        start = markup.end()
+    reader.add_text(page[start:])
+    paragraphs = reader.paragraphs if reader.article is None else reader.article
+    return reader.title and _clean(reader.title), " ".join(map("".join, paragraphs))
 
-        if name == "p":
-            inside = len(open_tags) if paragraph_depth is None else paragraph_depth
-            while len(open_tags) > inside and open_tags[-1] in _INLINE:
-                open_counts[open_tags.pop()] -= 1
-            paragraph_depth = None if closing else len(open_tags)
-            if not closing:
-                paragraphs.append([])
-                if article_depth is not None:
-                    in_article.append(paragraphs[-1])
-        elif closing and open_counts[name]:
-            remaining = open_counts[name] - 1
-            while open_counts[name] > remaining:
-                open_counts[open_tags.pop()] -= 1
-            title_depth, article_depth, paragraph_depth = (
-                None if depth is None or depth > len(open_tags) else depth
-                for depth in (title_depth, article_depth, paragraph_depth)
-            )
-        elif name and not closing and name not in _VOID:
-            open_tags.append(name)
-            open_counts[name] += 1
-            if name == "title" and title is None:
-                title, title_depth = "", len(open_tags)
-            elif name == "article" and in_article is None:
-                in_article, article_depth = [], len(open_tags)
 
-    chosen = paragraphs if in_article is None else in_article
-    return title and _clean(title), " ".join(map("".join, chosen))
+class _Reader:
+    """Follows the open tags, and gathers the text of the elements that it is ``inside``."""
 
+    def __init__(self):
+        self.title: str | None = None
+        self.paragraphs: list[list[str]] = []
+        self.article: list[list[str]] | None = None
+        self._tags: list[str] = []
+        self._tag_counts = Counter()
+        # The title, article or paragraph being read, and how many open tags it depends on.
+        self._inside: dict[str, int] = {}
 
-def _pieces(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Each stretch of text, with the name of the tag after it, if any, and whether that closes."""
-    start = 0
-    for markup in _MARKUP.finditer(page):
-        yield page[start : markup.start()], (markup["name"] or "").lower(), bool(markup["closing"])
-        start = markup.end()
-    yield page[start:], "", False
+    def add_text(self, text: str) -> None:
+        if "title" in self._inside:
+            self.title += text
+        if text and "p" in self._inside:
+            self.paragraphs[-1].append(_clean(text))
+
+    def open(self, name: str) -> None:
+        if name == "p":
+            self.close("p")
+            self.paragraphs.append([])
+            self._inside["p"] = len(self._tags)
+            if "article" in self._inside:
+                self.article.append(self.paragraphs[-1])
+        elif name not in _VOID:
+            self._tags.append(name)
+            self._tag_counts[name] += 1
+            if name == "title" and self.title is None:
+                self.title, self._inside[name] = "", len(self._tags)
+            if name == "article" and self.article is None:
+                self.article, self._inside[name] = [], len(self._tags)
+
+    def close(self, name: str) -> None:
+        if name == "p":
+            depth = self._inside.pop("p", len(self._tags))
+            while len(self._tags) > depth and self._tags[-1] in _INLINE:
+                self._pop()
+        elif self._tag_counts[name]:
+            while self._tags[-1] != name:
+                self._pop()
+            self._pop()
+
+    def _pop(self) -> None:
+        self._tag_counts[self._tags.pop()] -= 1
+        depth = len(self._tags)
+        self._inside = {name: needed for name, needed in self._inside.items() if needed <= depth}
 
 
 def _clean(text: str) -> str:

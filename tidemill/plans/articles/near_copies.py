@@ -36,4 +36,5 @@ def near_copy_candidates(sets: DataFrame, per_band: int) -> DataFrame:
     met = bucketed.withColumn("following", following).select("*", F.inline("following"))
     agreeing = F.array_size(F.array_intersect("signature", "other_signature"))
     ids = "set_id", "other_id"
-    return met.where(agreeing >= _MIN_AGREEING).select(F.least(*ids), F.greatest(*ids)).toDF(*ids).distinct()
+    alike = met.where(agreeing >= _MIN_AGREEING)
+    return alike.select(F.least(*ids), F.greatest(*ids)).toDF(*ids).distinct()

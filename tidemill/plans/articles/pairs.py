@@ -68,12 +68,13 @@ def _candidates(sets: DataFrame, threshold: float, shard_rows: int) -> DataFrame
 
     needed = F.ceil(threshold * F.sqrt(size.cast("bigint") * other_size))
     extra = _extra_meetings(other_size)
-    meetings = sharded_join(as_larger, as_smaller, "word", "other_id", shard_rows).where(
-        ((size > other_size) | ((size == other_size) & (F.col("set_id") > F.col("other_id"))))
-        & (F.least(F.least("from_end", "other_from_end") + extra, other_size) >= needed)
-    )
+    is_larger = (size > other_size) | ((size == other_size) & (F.col("set_id") > F.col("other_id")))
+    early_enough = F.least("from_end", "other_from_end") + extra >= needed
+    meetings = sharded_join(as_larger, as_smaller, "word", "other_id", shard_rows)
+    meetings = meetings.where(is_larger & (other_size >= needed) & early_enough)
     counted = count_by_key(meetings, ["set_id", "other_id", "size", "other_size"], "meetings")
-    return counted.where(F.col("meetings") >= F.least(extra + 1, needed)).select("set_id", "other_id")
+    often_enough = F.col("meetings") >= F.least(extra + 1, needed)
+    return counted.where(often_enough).select("set_id", "other_id")
 
 
 def _article_pairs(matches: DataFrame, corpus: WordSets, shard_rows: int) -> DataFrame:

@@ -17,8 +17,7 @@ def _articles(spark: SparkSession, tables: str) -> DataFrame:
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
-    with TableStore(spark, scratch_folder(spark, "articles")).change() as change:
-        return change.replace(name, rows)
+    return TableStore(spark, scratch_folder(spark, "articles")).replace(name, rows)
 
 
 def article_extraction(spark: SparkSession, tables: str) -> DataFrame:

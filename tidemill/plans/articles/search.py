@@ -25,8 +25,7 @@ def scores_against(articles: DataFrame, query_id: int) -> DataFrame:
 
 def most_similar(articles: DataFrame, query_id: int, k: int, store: TableStore) -> DataFrame:
     """Store all ``scores`` against one article, and return the ``k`` best of the other articles."""
-    with store.change() as change:
-        scores = change.replace("scores", scores_against(articles, query_id))
+    scores = store.replace("scores", scores_against(articles, query_id))
     order = closeness("shared", "size").desc(), "doc_id"
     best = scores.where(F.col("doc_id") != query_id).orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))

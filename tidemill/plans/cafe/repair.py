@@ -19,7 +19,7 @@ from tidemill.operators.repair import (
     nullify_tokens,
     with_missing_columns,
 )
-from tidemill.sources.csv_files import write_csv
+from tidemill.sources.store import TableStore
 
 # The menu's prices.
 MENU = {
@@ -109,12 +109,13 @@ def season_sales(stages: DataFrame) -> DataFrame:
 
 
 def clean_export(export: DataFrame, target: str, menu: Mapping[str, float] = MENU) -> CleanedExport:
-    """Repair an export and save it as headed CSV in place of earlier output.
+    """Repair an export and store it, as the headed CSV table ``sales``, in place of the last.
 
     The profile is measured while the rows are written, so the export is read once.
     """
     stages = repair_stages(export, menu)
     observation = Observation()
     profile = F.to_json(profile_aggregate(stages, STAGES)).alias("profile")
-    sales = write_csv(cleaned_sales(stages.observe(observation, profile)), target)
+    store = TableStore(export.sparkSession, target, formats={"sales": "csv"})
+    sales = store.replace("sales", cleaned_sales(stages.observe(observation, profile)))
     return CleanedExport(sales, json.loads(observation.get["profile"]))

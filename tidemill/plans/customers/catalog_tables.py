@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.frames import literal_table, union_all
 from tidemill.plans.customers.extracts import INITIAL_FIELDS, KEY, UPDATE_FIELDS
-from tidemill.sources import catalog
-from tidemill.sources.csv_files import read_text_csv, write_csv
+from tidemill.sources.catalog import WorkingDatabase, append_managed, declare_external_csv
+from tidemill.sources.csv_files import OWN_CSV_OPTIONS, read_text_csv
 from tidemill.workspace import materialize
 
 _LOAD_SCHEMA = (
@@ -25,14 +25,14 @@ def table_lifecycle(initial: DataFrame, location: str) -> DataFrame:
     declared again. Returns what each held, marked by ``read_from``.
     """
     spark, columns = initial.sparkSession, ("row_id", *INITIAL_FIELDS)
-    write_csv(initial.select(*columns), location)
-    with catalog.working_database(spark) as database:
-        external, managed = f"{database}.customer_files", f"{database}.customers"
-        declared = catalog.declare_external_csv(spark, external, location, columns)
-        copied = _content(catalog.append_managed(declared, managed), "managed")
-    with catalog.working_database(spark) as database:
-        external = f"{database}.customer_files"
-        kept = _content(catalog.declare_external_csv(spark, external, location, columns), "external")
+    initial.select(*columns).write.options(**OWN_CSV_OPTIONS).csv(location)
+    with WorkingDatabase(spark) as database:
+        external = declare_external_csv(spark, database.qualified("files"), location, columns)
+        copied = _content(append_managed(external, database.qualified("customers")), "managed")
+        database.drop("customers")
+        database.drop("files")
+        external = declare_external_csv(spark, database.qualified("files"), location, columns)
+        kept = _content(external, "external")
     return copied.unionByName(kept)
 
 
@@ -42,8 +42,8 @@ def _content(table: DataFrame, label: str) -> DataFrame:
     return materialize(table.select(F.lit(label).alias("read_from"), row_id, *INITIAL_FIELDS))
 
 
-def stage_update_files(spark: SparkSession, files: Mapping[date, str], table: str) -> DataFrame:
-    """Load update CSV files by date into one staging table, and report what each load left in it."""
+def stage_update_files(database: WorkingDatabase, files: Mapping[date, str]) -> DataFrame:
+    """Load update CSV files by date into the table ``staging``; report what each left in it."""
     customer = F.nullif(KEY, F.lit(""))
     measures = (
         F.count("*").alias("staged_rows"),
@@ -51,8 +51,9 @@ def stage_update_files(spark: SparkSession, files: Mapping[date, str], table: st
         F.count_distinct(customer).alias("distinct_customers"),
         F.count_if(F.col("address").contains(",")).alias("addresses_with_comma"),
     )
-    loads = [literal_table(spark, [], _LOAD_SCHEMA)]
+    loads = [literal_table(database.spark, [], _LOAD_SCHEMA)]
     for load_date, source in sorted(files.items()):
-        staged = catalog.load_staging(read_text_csv(spark, source, UPDATE_FIELDS), table)
+        rows = read_text_csv(database.spark, source, UPDATE_FIELDS)
+        staged = database.load_staging("staging", rows)
         loads.append(materialize(staged.agg(F.lit(load_date).alias("load_date"), *measures)))
     return union_all(loads)

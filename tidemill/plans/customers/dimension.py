@@ -68,7 +68,8 @@ class CustomerDimension:
                 raise ValueError(f"The file of {pending[0]} is too late to skip unchanged rows.")
             files = staged.where(F.col("load_date").isin(*map(date.fromisoformat, pending)))
             updates, rejected = extracts.checked_updates(files)
-            merged = history.apply_updates(change[_DIMENSION], updates, KEY, DETAILS, skip_unchanged)
+            before = change[_DIMENSION]
+            merged = history.apply_updates(before, updates, KEY, DETAILS, skip_unchanged)
             stored = change.replace(_DIMENSION, merged)
             run_together(
                 self._spark,

@@ -32,7 +32,9 @@ def stage_initial_file(spark: SparkSession, source: str) -> DataFrame:
     return rows.select("row_id", *INITIAL_FIELDS)
 
 
-def stage_update_file(spark: SparkSession, source: str, load_date: date, first_id: int) -> DataFrame:
+def stage_update_file(
+    spark: SparkSession, source: str, load_date: date, first_id: int
+) -> DataFrame:
     """An update CSV file as text, with its ``load_date`` and a ``row_id`` in file order."""
     rows = in_file_order(read_text_csv(spark, source, UPDATE_FIELDS), "row_id", first_id)
     return rows.select("row_id", F.lit(load_date).alias("load_date"), *UPDATE_FIELDS)

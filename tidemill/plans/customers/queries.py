@@ -76,8 +76,9 @@ def customer_history_as_of(
     spark: SparkSession, tables: str, day: date = date(2025, 5, 12)
 ) -> DataFrame:
     """Every customer's details as they stood on ``day``."""
-    shown = ("row_id", "customer_name", "email", "phone_number", "address", "start_date", "end_date")
-    return history.as_of(_stages(spark, tables)["after"].select(KEY, *shown), KEY, day)
+    contact = ("customer_name", "email", "phone_number", "address")
+    valid = history.as_of(_stages(spark, tables)["after"], KEY, day)
+    return valid.select(KEY, "row_id", *contact, "start_date", "end_date")
 
 
 def customer_history_status_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tidemill.operators.aggregates import first_per_key
 from tidemill.operators.fields import csv_fields, with_fields
 from tidemill.operators.frames import evaluate_once, union_all
 from tidemill.operators.joins import split_by_match
-from tidemill.sources.csv_files import read_csv, write_csv
+from tidemill.sources.store import TableStore
 from tidemill.workspace import materialize, run_together
 
 # The lowest average that earns each letter; anything below fails.
@@ -18,11 +18,8 @@ LETTER_BOUNDS = {"A": 90, "B": 80, "C": 70, "D": 60}
 FAILING_LETTER = "F"
 
 AVERAGE_TYPE = "decimal(5,2)"
-GRADEBOOK_SCHEMA = (
-    "student_id string, class_name string, student_name string, grades array<int>, "
-    f"average {AVERAGE_TYPE}, letter string"
-)
 
+_FORMATS = {"gradebook": "csv", "rejected": "csv"}
 _GRADE = "0*(?:100|[0-9]{1,2})(?![0-9])"
 _GRADE_LIST = rf"\[ *+(?:{_GRADE} *+(?:, *+{_GRADE} *+)*+)?\]"
 
@@ -120,19 +117,22 @@ def rejected_lines(roster: DataFrame, grades: DataFrame, students: DataFrame) ->
 
 
 def update_gradebook(roster_lines: DataFrame, grade_lines: DataFrame, target: str) -> DataFrame:
-    """Save ``gradebook`` and ``rejected`` as headed CSV under ``target``; return the gradebook."""
+    """Store ``gradebook`` and ``rejected`` together as headed CSV; return the gradebook."""
     spark = roster_lines.sparkSession
     roster, grades = check_roster(roster_lines), check_grades(grade_lines)
     students = materialize(enrolled_students(roster))
     gradebook = graded_students(students, sound_grades(grades)).drop("line_id")
-    run_together(
-        spark,
-        lambda: write_csv(gradebook, f"{target}/gradebook"),
-        lambda: write_csv(rejected_lines(roster, grades, students), f"{target}/rejected"),
-    )
+    with_text_lists = gradebook.withColumn("grades", F.to_json("grades"))
+    with TableStore(spark, target, _FORMATS).change() as change:
+        run_together(
+            spark,
+            lambda: change.replace("gradebook", with_text_lists),
+            lambda: change.replace("rejected", rejected_lines(roster, grades, students)),
+        )
     return load_gradebook(spark, target)
 
 
 def load_gradebook(spark: SparkSession, target: str) -> DataFrame:
     """The gradebook that :func:`update_gradebook` saved, grades included."""
-    return read_csv(spark, f"{target}/gradebook", GRADEBOOK_SCHEMA)
+    saved = TableStore(spark, target, _FORMATS).read("gradebook")
+    return saved.withColumn("grades", F.from_json("grades", "array<int>"))

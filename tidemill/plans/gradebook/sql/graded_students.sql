@@ -8,7 +8,12 @@ SELECT
     ['F', 'F', 'F', 'F', 'F', 'F', 'D', 'C', 'B', 'A', 'A'][floor(average / 10)::INT + 1] AS letter,
     line_id
 FROM (
-    SELECT f[2] AS student_id, file_name AS class_name, f[1] AS student_name, numbers AS saved, line_id
+    SELECT
+        f[2] AS student_id,
+        file_name AS class_name,
+        f[1] AS student_name,
+        numbers AS saved,
+        line_id
     FROM school_lines
     WHERE folder = 'rosters' AND fault IS NULL
     QUALIFY line_id = min(line_id) OVER (PARTITION BY student_id)

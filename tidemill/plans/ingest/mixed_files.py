@@ -34,11 +34,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     file_format, line = F.col("file_format"), F.col("line_text")
     is_header = (file_format == "csv") & (F.col("line_no") == 1)
     fields = mapped(file_format, {"csv": csv_fields(line), "txt": plain_fields(line, "|")})
+    elements = F.when(file_format == "json", parse_text_records(line, FILE_FIELDS))
     parsed = (
         lines.withColumn("file_format", first_match(endings))
         .where(file_format.isNotNull() & ~is_header)
         .withColumn("fields", fields)
-        .withColumn("elements", F.when(file_format == "json", parse_text_records(line, FILE_FIELDS)))
+        .withColumn("elements", elements)
         .withColumn("records", F.coalesce(_sole_record("fields"), _all_objects("elements")))
     )
     return evaluate_once(parsed.drop("fields", "elements"), "records")

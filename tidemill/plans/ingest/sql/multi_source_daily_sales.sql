@@ -12,7 +12,9 @@ SELECT
     sum(quantity)::BIGINT AS units,
     sum(total_amount)::DECIMAL(30, 2) AS revenue
 FROM (
-    SELECT *, try_strptime(event_time, ['%Y-%m-%d %H:%M:%S', '%d/%m/%Y', '%m-%d-%Y %H:%M']) AS parsed
+    SELECT
+        *,
+        try_strptime(event_time, ['%Y-%m-%d %H:%M:%S', '%d/%m/%Y', '%m-%d-%Y %H:%M']) AS parsed
     FROM multi_source_ingest
 )
 GROUP BY ALL

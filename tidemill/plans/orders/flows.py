@@ -14,11 +14,10 @@ from tidemill.functions.dates import clock_text
 from tidemill.operators.frames import route
 from tidemill.plans.orders.validation import ORDER_FIELDS, accepted_orders, data_lines, validate
 from tidemill.sources.store import Change, TableStore
-from tidemill.streaming.batches import cached, start, store_batches
+from tidemill.streaming.batches import BATCH_MARK, cached, start, store_batches
 from tidemill.streaming.dated_folders import FOLDER_PARTS, read_dated_folders, write_dated_folders
 from tidemill.streaming.dedupe import distinct_per_day
 from tidemill.streaming.topics import Topic
-from tidemill.workspace import run_together
 
 # The lineage tags that every record of the feed carries.
 SOURCE_SYSTEM = "python_streaming_generator"
@@ -54,7 +53,7 @@ def start_producer(
     producer = hashlib.sha256(store.folder.uri.encode()).hexdigest()[:16]
 
     def publish(orders: DataFrame, change: Change) -> None:
-        delivery = f"{producer}-{change.version:010d}"
+        delivery = f"{producer}-{change.marks[BATCH_MARK]:010d}"
         topic.publish(orders.withColumn("message", order_message()), delivery)
 
     return _start_validation(lines, store, publish, every)
@@ -78,12 +77,8 @@ def _start_validation(
     def write(batch: DataFrame, change: Change) -> None:
         with cached(batch):
             accepted, rejected = route(batch, F.isnull("stage"))
-            rejected = rejected.select(*_ORIGIN, "stage", "reasons", "line_text")
-            run_together(
-                store.spark,
-                lambda: deliver(accepted, change),
-                lambda: change.append(QUARANTINE, rejected),
-            )
+            deliver(accepted, change)
+            change.append(QUARANTINE, rejected.select(*_ORIGIN, "stage", "reasons", "line_text"))
 
     return store_batches(validate(with_lineage(data_lines(lines))), store, write, every)
 

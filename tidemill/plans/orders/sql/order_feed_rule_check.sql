@@ -4,7 +4,7 @@ FROM (
     SELECT
         *,
         if(customer_name IN ('N/A', 'null', 'None'), ['customer_name'], [])
-        || if(regexp_matches(email, '(?s)@.*\.') AND NOT regexp_matches(email, '@@| '), [], ['email'])
+        || if(email ~ '(?s).*@.*\..*' AND NOT regexp_matches(email, '@@| '), [], ['email'])
         || if(quantity <= 0, ['quantity'], [])
         || if(price <= 0, ['price'], [])
         || if(

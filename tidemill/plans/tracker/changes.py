@@ -1,6 +1,7 @@
 """Bulk inserts, patches and deletes, with the outcome of applying the requests in line order.
 
-Each operation takes the tables by name and all requests, and picks out the requests it serves.
+Each operation takes all requests and picks out those that it serves. It also takes the tables by
+name, among them the log of earlier requests if there is one.
 """
 
 from collections.abc import Mapping
@@ -14,7 +15,7 @@ from tidemill.functions.choices import first_match, mapped
 from tidemill.operators.frames import route, union_all
 from tidemill.operators.joins import lookup, lookup_by_key
 from tidemill.operators.ordering import number_rows
-from tidemill.plans.tracker.model import NOT_FOUND, RESOURCES, STILL_IN_USE, SUCCESS, Resource
+from tidemill.plans.tracker.model import LOG, NOT_FOUND, RESOURCES, STILL_IN_USE, SUCCESS, Resource
 from tidemill.plans.tracker.ordered_checks import check_all, check_unique
 from tidemill.plans.tracker.parsing import sets, typed_requests
 from tidemill.workspace import materialize, run_together
@@ -29,11 +30,13 @@ class Changes(NamedTuple):
     outcomes: DataFrame
 
 
-def insert_rows(resource: Resource, tables: Mapping[str, DataFrame], requests: DataFrame) -> Changes:
+def insert_rows(
+    resource: Resource, tables: Mapping[str, DataFrame], requests: DataFrame
+) -> Changes:
     """Apply a resource's POST requests. New rows get consecutive ids after the highest."""
     table = tables[resource.name]
     posts = _check_links(typed_requests(requests, resource, "POST"), resource, tables)
-    posts = _with_new_ids(materialize(check_unique(posts, resource, table)), table)
+    posts = _with_new_ids(materialize(check_unique(posts, resource, table)), resource, tables)
     return Changes({resource.name: _with_inserts(table, posts)}, _with_outcome(posts))
 
 
@@ -100,7 +103,7 @@ def replay(tables: Mapping[str, DataFrame], requests: DataFrame) -> Changes:
         rows = typed_requests(requests, resource, *SUCCESS)
         unaddressed = F.when((F.col("method") != "POST") & F.isnull("id"), NOT_FOUND)
         rows = materialize(rows.withColumn("fault", F.coalesce("fault", unaddressed)))
-        return _with_new_ids(rows, tables[resource.name])
+        return _with_new_ids(rows, resource, tables)
 
     prepared = run_together(requests.sparkSession, *(partial(prepare, each) for each in RESOURCES))
     judged = check_all(dict(zip(RESOURCES, prepared, strict=True)), tables)
@@ -129,9 +132,16 @@ def _check_links(
     return requests
 
 
-def _with_new_ids(requests: DataFrame, table: DataFrame) -> DataFrame:
-    """Number the inserts that have no fault, in line order, after the table's highest id."""
-    highest = table.agg(F.max("id")).first()[0] or 0
+def _with_new_ids(
+    requests: DataFrame, resource: Resource, tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Number the inserts that have no fault, in line order, after the highest id ever used."""
+    used = tables[resource.name].select("id")
+    if LOG in tables:
+        log = tables[LOG].where(F.col("resource") == resource.name)
+        spent = (F.col("method") == "POST") | (F.col("outcome") == SUCCESS["DELETE"])
+        used = used.union(log.where(spent).select("target_id"))
+    highest = used.agg(F.max("id")).first()[0] or 0
     inserts, others = route(requests, (F.col("method") == "POST") & F.isnull("fault"))
     return others.unionByName(number_rows(inserts.drop("id"), ["line_id"], "id", highest + 1))
 

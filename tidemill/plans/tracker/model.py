@@ -86,6 +86,9 @@ TASKS = Resource(
 # Parents come before the tables that link to them.
 RESOURCES = (USERS, PROJECTS, TASKS)
 
+# The table that records the outcome of every request.
+LOG = "request_log"
+
 # The outcome of a request that takes effect, by its method.
 SUCCESS = {"POST": "inserted", "PUT": "updated", "DELETE": "deleted"}
 NOT_FOUND = "not_found"

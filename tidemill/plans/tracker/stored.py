@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.plans.tracker.changes import Changes
-from tidemill.plans.tracker.model import SUCCESS, Resource
+from tidemill.plans.tracker.model import LOG, SUCCESS, Resource
 from tidemill.plans.tracker.parsing import read_records, read_requests
 from tidemill.sources.store import TableStore
 from tidemill.workspace import run_together
 
 Operation = Callable[[Mapping[str, DataFrame], DataFrame], Changes]
 
-_LOG = "request_log"
-
 
 class Tracker:
     """Tables and log change in one commit, so a stop never leaves them at odds."""
@@ -37,14 +35,13 @@ class Tracker:
     def apply(self, operation: Operation, request_lines: DataFrame) -> DataFrame:
         """Run an operation on the requests that are not in the log yet; return their outcomes."""
         with self._store.change() as change:
-            if _LOG in change:
-                request_lines = request_lines.join(change[_LOG], "line_id", "left_anti")
+            if LOG in change:
+                request_lines = request_lines.join(change[LOG], "line_id", "left_anti")
             tables, outcomes = operation(change, read_requests(request_lines))
-            target_id = F.col("id").alias("target_id")
-            log = outcomes.select("line_id", "method", "resource", target_id, "outcome", "line_text")
+            log = outcomes.select("line_id", "method", "resource", "id", "outcome", "line_text")
             run_together(
                 self._spark,
-                partial(change.append, _LOG, log),
+                partial(change.append, LOG, log.withColumnRenamed("id", "target_id")),
                 *(partial(change.replace, name, rows) for name, rows in tables.items()),
             )
         return outcomes
@@ -55,7 +52,7 @@ class Tracker:
 
     def request_log(self) -> DataFrame:
         """Every request served so far, with the id that it concerned and its ``outcome``."""
-        return self._store.read(_LOG)
+        return self._store.read(LOG)
 
     def rejected_requests(self) -> DataFrame:
         """The requests that were refused. Their ``outcome`` gives the reason."""

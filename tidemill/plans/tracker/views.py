@@ -48,7 +48,7 @@ def answer_lookups(tables: Mapping[str, DataFrame], requests: DataFrame) -> Data
     """For each GET request, whether its row was ``found`` and that row's ``label``, in one join."""
     key = F.concat("resource", F.lit("/"), "id").alias("key")
     rows = union_all(
-        tables[each.name].select(F.lit(each.name).alias("resource"), "id", F.col(each.label).alias("label"))
+        tables[each.name].withColumns({"resource": F.lit(each.name), "label": F.col(each.label)})
         for each in RESOURCES
     )
     known = F.col("resource").isin(*(resource.name for resource in RESOURCES))

@@ -163,9 +163,9 @@ def fact_order_items(
     dim_seller: DataFrame,
 ) -> DataFrame:
     """One row per item, repeats and orphans included, with the keys of its order."""
-    # Sorting by input split as well lets a flood of copies of one item span many ranges.
-    items = sources["order_items"].withColumn("_split", F.spark_partition_id())
-    items = number_rows(items, ["order_id", "order_item_id", "_split"], "order_item_sk")
+    # Sorting by place in the scan as well lets a flood of copies of one item span many ranges.
+    items = sources["order_items"].withColumn("_copy", F.monotonically_increasing_id())
+    items = number_rows(items, ["order_id", "order_item_id", "_copy"], "order_item_sk")
     orders = with_surrogate_key(order_headers(sources["shop_orders"]), dim_customer, "customer")
     items = with_order_context(items, orders)
     items = with_surrogate_key(items, dim_product, "product")

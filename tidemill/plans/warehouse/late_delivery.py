@@ -38,7 +38,8 @@ def score_later_orders(sources: Mapping[str, DataFrame], cutoff: date) -> DataFr
     earlier ones are all late or all on time, there is nothing to learn but that share.
     """
     customers = sources["shop_customers"].select("customer_id", "customer_state")
-    orders = materialize(lookup(_deliveries(sources["shop_orders"], cutoff), customers, "customer_id"))
+    orders = _deliveries(sources["shop_orders"], cutoff)
+    orders = materialize(lookup(orders, customers, "customer_id"))
     late_share = orders.agg(F.avg("label")).first()[0] or 0.0
     probability = F.lit(late_share)
     if 0 < late_share < 1:
@@ -49,7 +50,7 @@ def score_later_orders(sources: Mapping[str, DataFrame], cutoff: date) -> DataFr
 
 
 def prediction_quality(scored: DataFrame) -> Quality:
-    """Judge scored orders in one pass, from a histogram of at most 10,001 probabilities."""
+    """Measure the fit in one pass, from a histogram of at most 10,001 probabilities."""
     steps = scored.groupBy(F.round("late_probability", _QUALITY_PLACES)).agg(
         F.count("*"), F.sum("is_late_delivery"), F.sum("late_probability")
     )
@@ -98,7 +99,8 @@ def _with_features(orders: DataFrame, sources: Mapping[str, DataFrame], usual: f
 
     parcels = _with_risk(parcels, "seller_id", "seller_risk", usual)
     same_state = (F.col("seller_state") == F.col("customer_state")).cast("int")
-    shipments = lookup(parcels, sources["sellers"], "seller_id").groupBy("order_id").agg(
+    parcels = lookup(parcels, sources["sellers"], "seller_id")
+    shipments = parcels.groupBy("order_id").agg(
         F.avg(same_state).alias("same_state"),
         F.max("log_weight").alias("log_weight"),
         F.avg("seller_risk").alias("seller_risk"),

@@ -20,6 +20,10 @@ from tidemill.streaming.batches import upsert_batches
 
 _TABLE = "order_facts"
 
+# How an order's contributions combine.
+_HIGHEST = ("order_status_sk", "purchase_date_sk", "has_payments", "max_installments", "review_seq")
+_SUMMED = {"total_payment_value": MONEY, "total_order_value": MONEY, "num_items": "int"}
+
 
 class OrderFacts:
     """A stored table with one row per order, updated as source files arrive."""
@@ -72,11 +76,9 @@ class OrderFacts:
 
 
 def _add_up(parts: Sequence[DataFrame]) -> DataFrame:
-    highest = "order_status_sk", "purchase_date_sk", "has_payments", "max_installments", "review_seq"
-    summed = {"total_payment_value": MONEY, "total_order_value": MONEY, "num_items": "int"}
     orders = union_all(parts).groupBy("order_id")
     return orders.agg(
-        *(F.max(name).alias(name) for name in highest),
-        *(F.sum(name).cast(data_type).alias(name) for name, data_type in summed.items()),
+        *(F.max(name).alias(name) for name in _HIGHEST),
+        *(F.sum(name).cast(data_type).alias(name) for name, data_type in _SUMMED.items()),
         F.max_by("review_score", "review_seq").alias("review_score"),
     )

@@ -5,7 +5,9 @@ SELECT
     max(payment_installments) AS max_installments,
     coalesce(
         first(
-            if(payment_type IN ('credit_card', 'boleto', 'voucher', 'debit_card'), payment_type, NULL)
+            CASE WHEN payment_type IN ('credit_card', 'boleto', 'voucher', 'debit_card')
+                THEN payment_type
+            END
             ORDER BY payment_value DESC, payment_sequential NULLS LAST, payment_type NULLS LAST
         ) FILTER (payment_value IS NOT NULL),
         'not_defined'

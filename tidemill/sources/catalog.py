@@ -4,36 +4,20 @@ Names are passed to Spark as parameters, never pasted into SQL.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemill.sources.csv_files import OWN_CSV_OPTIONS
+from tidemill.sources.csv_files import OWN_CSV_OPTIONS, text_schema
 from tidemill.workspace import scratch_folder
 
 
-@contextmanager
-def working_database(spark: SparkSession) -> Iterator[str]:
-    """A new database in the shared folder, dropped with all its tables when the block ends.
-
-    The drop removes the data of managed tables and leaves the files of external ones.
-    """
-    name = f"tidemill_{uuid.uuid4().hex}"
-    arguments = {"name": name, "location": scratch_folder(spark, "database")}
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", arguments)
-    try:
-        yield name
-    finally:
-        spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": name})
-
-
 def declare_external_csv(
     spark: SparkSession, table: str, location: str, columns: Sequence[str]
 ) -> DataFrame:
     """Declare an all-text table over existing headed CSV files, which it does not own."""
-    schema = StructType([StructField(name, StringType()) for name in columns])
+    schema = text_schema(columns)
     return spark.catalog.createTable(table, location, "csv", schema, **OWN_CSV_OPTIONS)
 
 
@@ -43,10 +27,37 @@ def append_managed(rows: DataFrame, table: str, file_format: str = "orc") -> Dat
     return rows.sparkSession.table(table)
 
 
-def load_staging(rows: DataFrame, table: str, file_format: str = "orc") -> DataFrame:
-    """Make ``rows`` all that a managed staging table holds, and return the table."""
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
-        return append_managed(rows, table, file_format)
-    rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    return spark.table(table)
+class WorkingDatabase:
+    """A database in the shared folder that lasts for one ``with`` block.
+
+    Whatever destroys data is offered only here, where all the data is the job's own.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.location = scratch_folder(spark, "database")
+        self._name = f"tidemill_{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Self:
+        arguments = {"name": self._name, "location": self.location}
+        self.spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", arguments)
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": self._name})
+
+    def qualified(self, table: str) -> str:
+        """The full name of one of its tables."""
+        return f"{self._name}.{table}"
+
+    def drop(self, table: str) -> None:
+        """Drop a table. A managed table's data goes with it; an external table's files stay."""
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self.qualified(table)})
+
+    def load_staging(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` all that a managed table holds, and return the table."""
+        name = self.qualified(table)
+        if not self.spark.catalog.tableExists(name):
+            return append_managed(rows, name)
+        rows.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+        return self.spark.table(name)

@@ -7,8 +7,7 @@ line break. With the options here, only the difference between empty text and nu
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -26,33 +25,15 @@ CSV_OPTIONS = {
 OWN_CSV_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n"}
 
 
-def write_csv(rows: DataFrame, target: str) -> DataFrame:
-    """Write ``rows`` in place of earlier output, and return them as read back from the files.
-
-    An array is written as JSON text.
-    """
-    arrays = {field.name: F.to_json(field.name) for field in _array_fields(rows.schema)}
-    rows.withColumns(arrays).write.options(**OWN_CSV_OPTIONS).csv(target, mode="overwrite")
-    return read_csv(rows.sparkSession, target, rows.schema)
-
-
-def read_csv(spark: SparkSession, source: str, schema: StructType | str) -> DataFrame:
-    """Read files that :func:`write_csv` wrote. Columns are matched by position."""
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrays = {f.name: F.from_json(f.name, f.dataType) for f in _array_fields(declared)}
-    flat = [StructField(f.name, StringType() if f.name in arrays else f.dataType) for f in declared]
-    reader = spark.read.schema(StructType(flat)).options(**OWN_CSV_OPTIONS)
-    return reader.csv(source).withColumns(arrays)
+def text_schema(columns: Sequence[str]) -> StructType:
+    """A schema in which every column is text."""
+    return StructType([StructField(name, StringType()) for name in columns])
 
 
 def read_text_csv(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
-    """Read another system's headed CSV, with either line ending, as columns of raw text.
+    """Read another system's headed CSV, with either line ending, as raw text by position.
 
-    A field may span lines, so each file is read by one task: deliver a large export in parts.
+    A field may span lines, so each file is read by one task: deliver a large export in parts. A
+    record with the wrong number of fields stops the job rather than shift values silently.
     """
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(source)
-
-
-def _array_fields(schema: StructType) -> list[StructField]:
-    return [field for field in schema if isinstance(field.dataType, ArrayType)]
+    return spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS).csv(source)

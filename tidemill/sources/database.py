@@ -10,6 +10,8 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.workspace import materialize
+
 
 class Increment(NamedTuple):
     """New rows, and the highest key among them, to be saved once the rows are stored."""
@@ -60,7 +62,10 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def poll(self, mark: int | None) -> Increment | None:
-        """See :meth:`PolledTable.poll`. The database finds the bounds, by its own index."""
+        """See :meth:`PolledTable.poll`.
+
+        The database finds the bounds by its own index, and is asked for the rows only once.
+        """
         above = "" if mark is None else f" WHERE {self.key} > {int(mark)}"
         bounds = f"SELECT MIN({self.key}) AS low, MAX({self.key}) AS high FROM {self.table}{above}"
         lowest, highest = self._read(query=bounds).first()
@@ -75,7 +80,7 @@ class JdbcTable:
             numPartitions=self.connections,
         )
         fresh = rows.where(F.col(self.key).between(lowest, highest))
-        return Increment(fresh.select(*self.columns), highest)
+        return Increment(materialize(fresh.select(*self.columns)), highest)
 
     def _read(self, **options) -> DataFrame:
         defaults = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}

@@ -9,7 +9,7 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = spark._jvm.__getattr__("org.apache.hadoop.fs.Path")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._new_path(str(location))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._system.makeQualified(root).toString()
@@ -34,6 +34,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._entry(name))

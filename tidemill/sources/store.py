@@ -8,14 +8,13 @@ deleted here; :meth:`TableStore.unused_folders` tells a retention job what may g
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemill.operators.frames import union_all
+from tidemill.sources.csv_files import OWN_CSV_OPTIONS
 from tidemill.sources.filesystem import Folder
 
 # Merges the parts of a table, given oldest first, into the table's rows.
@@ -23,8 +22,10 @@ Merge = Callable[[Sequence[DataFrame]], DataFrame]
 
 # So many parts of one generation are rewritten as a single part of the next.
 FAN_IN = 8
+# Parts of an unkeyed table that are this large together gain nothing from being rewritten.
+LARGE_BYTES = 2**30
 
-_WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
+_OPTIONS = {"csv": OWN_CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
 
 
 class TableStore:
@@ -44,7 +45,7 @@ class TableStore:
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self.formats = defaultdict(lambda: "parquet", formats or {})
+        self._formats = dict(formats or {})
         self.merges = dict(merges or {})
 
     def snapshot(self) -> "Snapshot":
@@ -64,15 +65,26 @@ class TableStore:
         if change.manifest() != before:
             self.folder.publish_text(_manifest_name(change.version + 1), change.manifest())
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole of one table in a commit of its own; return them as stored."""
+        with self.change() as change:
+            return change.replace(name, rows)
+
+    def file_format(self, name: str) -> tuple[str, Mapping[str, str]]:
+        """The format of a table's files, and the options to read and write them with."""
+        file_format = self._formats.get(name, "parquet")
+        return file_format, _OPTIONS.get(file_format, {})
+
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not use. Ask while no job is writing."""
-        used = self.snapshot().folders()
+        tables = self.snapshot()
+        used = {folder for name in tables for folder in tables.folders(name)}
         written = (
-            f"tables/{table}/{part}"
+            self.folder.path(f"tables/{table}/{part}")
             for table in self.folder.names("tables")
             for part in self.folder.names(f"tables/{table}")
         )
-        return [self.folder.path(name) for name in written if name not in used]
+        return [folder for folder in written if folder not in used]
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
@@ -107,9 +119,9 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def folders(self) -> set[str]:
-        """The folders that hold these tables, relative to the store."""
-        return {part["folder"] for table in self._tables.values() for part in table["parts"]}
+    def folders(self, name: str) -> list[str]:
+        """Where the files of a table are, for tools that read them without this library."""
+        return [self._store.folder.path(part["folder"]) for part in self._tables[name]["parts"]]
 
     def manifest(self) -> str:
         """The text that records this state."""
@@ -119,7 +131,8 @@ class Snapshot(Mapping[str, DataFrame]):
         store = self._store
         schema = StructType.fromJson(self._tables[name]["schema"])
         paths = [store.folder.path(part["folder"]) for part in parts]
-        reader = store.spark.read.format(store.formats[name]).schema(schema)
+        file_format, options = store.file_format(name)
+        reader = store.spark.read.format(file_format).options(**options).schema(schema)
         if name in store.merges and len(paths) > 1:
             return store.merges[name]([reader.load(path) for path in paths])
         return reader.load(paths)
@@ -149,20 +162,21 @@ class Change(Snapshot):
         """Keep the number of parts, and the rewrites of any row, logarithmic in the batches."""
         generation = 0
         while [part["generation"] for part in parts[-FAN_IN:]] == [generation] * FAN_IN:
+            newest = parts[-FAN_IN:]
+            size = sum(self._store.folder.size(part["folder"]) for part in newest)
+            if size >= LARGE_BYTES and name not in self._store.merges:
+                return
             generation += 1
-            parts[-FAN_IN:] = [self._write(name, self._read(name, parts[-FAN_IN:]), generation)]
+            parts[-FAN_IN:] = [self._write(name, self._read(name, newest), generation)]
 
     def _write(
         self, name: str, rows: DataFrame, generation: int | None, partition_by: Sequence[str] = ()
     ) -> dict:
         store = self._store
         folder = f"tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(
-            store.folder.path(folder),
-            format=store.formats[name],
-            partitionBy=list(partition_by) or None,
-            **_WRITE_OPTIONS.get(store.formats[name], {}),
-        )
+        file_format, options = store.file_format(name)
+        writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
+        writer.save(store.folder.path(folder))
         return {"folder": folder, "generation": generation}
 
 

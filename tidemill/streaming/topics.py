@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.sources.filesystem import Folder
@@ -101,9 +101,9 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Lineage that a record does not carry is null."""
 
-    def header(name: str):
+    def header(name: str) -> Column:
         named = F.filter("headers", lambda entry: entry["key"] == name)
         return F.get(named, 0)["value"].cast("string").try_cast(MESSAGE_FIELDS[name])
 
-    columns = {"message": F.col("value").cast("string"), **{name: header(name) for name in _LINEAGE}}
-    return records.withColumns(columns).select(*MESSAGE_FIELDS)
+    messages = records.withColumn("message", F.col("value").cast("string"))
+    return messages.withColumns({name: header(name) for name in _LINEAGE}).select(*MESSAGE_FIELDS)

@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,7 +42,7 @@ def _temporary_folder(master: str) -> str:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="tidemill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return Path(folder).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
