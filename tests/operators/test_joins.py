@@ -46,7 +46,7 @@ def test_sharded_join_spreads_one_key_and_loses_no_pair(spark):
     key = F.when(F.col("id") < 100, 0).otherwise(F.col("id") % 40).alias("key")
     left = spark.range(160).select(key, F.col("id").alias("a"))
     right = spark.range(150).select(key, F.col("id").alias("b"))
-    joined = joins.sharded_join(left, right, "key", "b", shard_rows=5)
+    joined = joins.ShardedTable(right, "key", "b", shard_rows=5).join(left)
     assert_same_rows(joined, left.join(right, "key"))
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
     assert tasks.distinct().count() > 4

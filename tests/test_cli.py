@@ -34,10 +34,15 @@ def written(folder):
     return "".join(path.read_text() for path in folder.rglob("part-*"))
 
 
-def test_orders_flow_from_files_to_dated_folders(run, files, tmp_path):
+@pytest.mark.parametrize("archived", [False, True])
+def test_orders_flow_from_files_to_dated_folders(run, files, tmp_path, archived):
     order = "7,Ada,ada@shop.example,Lamp,1,9.5,today,Elm,pending"
     files({"in/a.csv": f"header\n{order}\njunk\n", "in/b.tmp": f"header\n{order}\n"})
-    run("produce-orders @in @topic @state")
+    if archived:
+        run("archive-files @in @archive --min-age 0")
+        run("produce-orders @archive @topic @state --archived")
+    else:
+        run("produce-orders @in @topic @state")
     run("consume-orders @topic @out")
     assert written(tmp_path / "out").count('{"order_id":7,') == 1
 

@@ -10,7 +10,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,7 @@ from tidemill.plans.warehouse.reports import REPORTS
 from tidemill.session import build_session
 from tidemill.sources.csv_files import read_text_csv
 from tidemill.sources.database import JdbcTable, SparkTable
-from tidemill.sources.landing import file_lines, stream_file_lines
+from tidemill.sources.landing import LandingArchive, file_lines, stream_file_lines
 from tidemill.sources.store import TableStore
 from tidemill.streaming.topics import FolderTopic, KafkaTopic, Topic
 
@@ -51,12 +51,23 @@ def report(spark: SparkSession, name: str, warehouse: str) -> None:
     _show(_choose(name, REPORTS)(refresh.open_warehouse(spark, warehouse)))
 
 
+def archive_files(spark: SparkSession, files: str, archive: str, *, min_age: int = 10) -> None:
+    """Archive the lines of files left unchanged for MIN_AGE seconds, for use with --archived."""
+    LandingArchive(spark, archive).collect(files, timedelta(seconds=min_age))
+
+
 def produce_orders(
-    spark: SparkSession, files: str, topic: str, state: str, *, kafka: str = "", every: str = ""
+    spark: SparkSession,
+    files: str,
+    topic: str,
+    state: str,
+    *,
+    archived: bool = False,
+    kafka: str = "",
+    every: str = "",
 ) -> None:
     """Validate new order files, publish the good orders and quarantine the other lines."""
-    lines = stream_file_lines(spark, files, "*.csv")
-    store = TableStore(spark, state)
+    lines, store = _arriving(spark, files, "*.csv", archived), TableStore(spark, state)
     flows.start_producer(lines, _topic(spark, topic, kafka), store, every).awaitTermination()
 
 
@@ -68,14 +79,20 @@ def consume_orders(
 
 
 def ingest_sales(
-    spark: SparkSession, files: str, table: str, target: str, *, jdbc: str = ""
+    spark: SparkSession,
+    files: str,
+    table: str,
+    target: str,
+    *,
+    archived: bool = False,
+    jdbc: str = "",
 ) -> None:
     """Ingest new sales files and the new rows of a database table, or of a Parquet table."""
     if jdbc:
         database = JdbcTable(spark, jdbc, table, DATABASE_COLUMNS, "id")
     else:
         database = SparkTable(spark.read.parquet(table), "id")
-    SalesIngest(spark, target).run(stream_file_lines(spark, files, "*.{csv,json,txt}"), database)
+    SalesIngest(spark, target).run(_arriving(spark, files, "*.{csv,json,txt}", archived), database)
 
 
 def load_customers(spark: SparkSession, file: str, target: str) -> None:
@@ -94,7 +111,8 @@ def merge_customers(
 
 def clean_cafe(spark: SparkSession, file: str, target: str) -> None:
     """Repair a till export, save it as CSV and show its missing values at each stage."""
-    cleaned = repair.clean_export(read_text_csv(spark, file, repair.COLUMNS), target)
+    export = read_text_csv(spark, file, repair.COLUMNS, multi_line=False)
+    cleaned = repair.clean_export(export, target)
     _show(literal_table(spark, cleaned.profile, PROFILE_SCHEMA))
 
 
@@ -154,6 +172,7 @@ def query(spark: SparkSession, name: str, tables: str, *, output: str = "") -> N
 COMMANDS = (
     refresh_warehouse,
     report,
+    archive_files,
     produce_orders,
     consume_orders,
     ingest_sales,
@@ -216,6 +235,12 @@ def _choose(name: str, choices: dict[str, Callable]) -> Callable:
     return choices[name]
 
 
+def _arriving(spark: SparkSession, files: str, pattern: str, archived: bool) -> DataFrame:
+    if archived:
+        return LandingArchive(spark, files).stream()
+    return stream_file_lines(spark, files, pattern)
+
+
 def _topic(spark: SparkSession, topic: str, kafka_servers: str) -> Topic:
     return KafkaTopic(spark, kafka_servers, topic) if kafka_servers else FolderTopic(spark, topic)
 

@@ -24,13 +24,13 @@ _FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", "MMMM": "[a-z]+", "MMM": "[a-z]{3}"
 _PATTERN_PART = re.compile(r"'(?P<quoted>[^']*)'|(?P<field>([a-zA-Z])\3*)|(?P<other>.)")
 
 
-def leading_date(text: Column) -> Column:
+def leading_date(text: Column | str) -> Column:
     """The date that the first ten characters spell exactly as ``yyyy-M-d``, or null."""
     head = F.substring(text, 1, 10)
     return F.when(full_match(head, _shape("yyyy-M-d")), head.try_cast("date"))
 
 
-def date_key(day: Column) -> Column:
+def date_key(day: Column | str) -> Column:
     """The date as the integer ``yyyyMMdd``, or the unknown key for null."""
     key = F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
     return F.coalesce(key, F.lit(UNKNOWN_DATE_KEY))

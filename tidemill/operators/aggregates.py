@@ -15,8 +15,8 @@ def count_by_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sum of every other column for each key, under the same names."""
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*sums)
+    measures = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).sum(*measures).toDF(*keys, *measures)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], sequence: Column | str) -> DataFrame:
@@ -34,7 +34,7 @@ def _one_per_key(
 ) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, sequence).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
+    return picked.select(*keys, "_row.*")
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

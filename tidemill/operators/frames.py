@@ -34,17 +34,19 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     repeats a costly parse once per mention. It cannot do so through a generator, and a
     generator of one row costs next to nothing.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+    generated = rows.withColumn("_once", F.explode(F.array(F.struct(*columns))))
+    return generated.withColumns({name: F.col(f"_once.{name}") for name in columns}).drop("_once")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
 
-    A scan with more splits than there are cores, which means any large one, is not shuffled.
+    A scan with more splits than there are cores, which means any large one, is not shuffled. A
+    stream cannot be asked for its splits, so name a batch ``scan`` of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if splits > cores else rows.repartition(cores)
 
 
 def literal_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:

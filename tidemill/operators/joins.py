@@ -3,8 +3,6 @@
 A side is broadcast only once it has been measured, by Spark or here, and is shuffled otherwise.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,42 +79,32 @@ def sum_by_attributes(facts: DataFrame, dimension: DataFrame, key: str) -> DataF
     return sum_by_key(sum_by_key(facts, [key]).join(dimension, key).drop(key), attributes)
 
 
-def shard_groups(rows: DataFrame, key: str, member: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Add ``shard``, which cuts each integer key's rows into pieces of about ``shard_rows``."""
-    return _with_shard(_shard_counter(rows, key, shard_rows)(rows), member)
-
-
-def sharded_join(
-    left: DataFrame, right: DataFrame, key: str, member: str, shard_rows: int = SHARD_ROWS
-) -> DataFrame:
-    """Inner join on an integer key that may have many rows on both sides.
+class ShardedTable:
+    """A table whose rows have a ``shard``, which cuts each integer key into bounded pieces.
 
-    Such a join is small going in and large coming out, so size-based skew handling overlooks it.
-    The right rows of a large key are cut into shards by ``member``, and each left row visits every
-    shard, in a different task.
+    A join with many rows of a key on both sides is small going in and large coming out, so
+    size-based skew handling overlooks it. Sharding spreads such a key over many tasks.
     """
-    with_shard_count = _shard_counter(right, key, shard_rows)
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    visitors = with_shard_count(left).withColumn("shard", every_shard).drop("_shards")
-    hosts = _with_shard(with_shard_count(right), member)
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return visitors.repartition(tasks, key, "shard").join(hosts, [key, "shard"]).drop("shard")
-
-
-def _shard_counter(rows: DataFrame, key: str, shard_rows: int) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds ``_shards``, the number of pieces that each key needs in ``rows``."""
-    shards = F.ceil(F.count("*") / shard_rows).cast("int").alias("_shards")
-    large = materialize(rows.groupBy(key).agg(shards).where("_shards > 1"))
-    large_keys = large.count()
-
-    def with_shard_count(side: DataFrame) -> DataFrame:
-        if not large_keys:
-            return side.withColumn("_shards", F.lit(1))
-        fits = large_keys * _ROW_BYTES <= BROADCAST_BYTES
-        return lookup(side, F.broadcast(large) if fits else large, key).fillna({"_shards": 1})
-
-    return with_shard_count
 
-
-def _with_shard(rows: DataFrame, member: str) -> DataFrame:
-    return rows.withColumn("shard", F.pmod(F.hash(member), "_shards")).drop("_shards")
+    def __init__(self, rows: DataFrame, key: str, member: str, shard_rows: int = SHARD_ROWS):
+        shards = F.ceil(F.count("*") / shard_rows).cast("int").alias("_shards")
+        self._key = key
+        self._large_keys = materialize(rows.groupBy(key).agg(shards).where("_shards > 1"))
+        self._large_key_count = self._large_keys.count()
+        shard = F.pmod(F.hash(member), "_shards")
+        self.rows = self._with_shard_count(rows).withColumn("shard", shard).drop("_shards")
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """The inner join on the key. Each row of ``other`` visits every shard of its key."""
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+        visitors = self._with_shard_count(other).withColumn("shard", every_shard).drop("_shards")
+        tasks = int(other.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = visitors.repartition(tasks, self._key, "shard")
+        return placed.join(self.rows, [self._key, "shard"]).drop("shard")
+
+    def _with_shard_count(self, side: DataFrame) -> DataFrame:
+        if not self._large_key_count:
+            return side.withColumn("_shards", F.lit(1))
+        fits = self._large_key_count * _ROW_BYTES <= BROADCAST_BYTES
+        counts = F.broadcast(self._large_keys) if fits else self._large_keys
+        return lookup(side, counts, self._key).fillna({"_shards": 1})

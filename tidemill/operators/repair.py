@@ -1,6 +1,6 @@
 """Recognizing and filling missing values. All of it is projection, with no shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,9 @@ from tidemill.functions.choices import broken_rules, mapped
 from tidemill.operators.frames import evaluate_once
 
 
-def nullify_tokens(rows: DataFrame, tokens: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def nullify_tokens(rows: DataFrame, tokens: Iterable[str], columns: Iterable[str]) -> DataFrame:
     """Make null every cell of ``columns`` that is exactly one of ``tokens``."""
-    return rows.withColumns(
-        {name: F.when(~F.col(name).isin(*tokens), F.col(name)) for name in columns}
-    )
+    return rows.replace(list(tokens), None, list(columns))
 
 
 def impute_from_lookup(rows: DataFrame, target: str, by: str, mapping: Mapping) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import shard_groups
+from tidemill.operators.joins import ShardedTable
 from tidemill.plans.articles.word_sets import word_hashes
 from tidemill.workspace import materialize
 
@@ -27,7 +27,7 @@ def near_copy_candidates(sets: DataFrame, per_band: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.lit(hashes), F.lit(_BAND_HASHES))
     banded = materialize(signed).withColumn("start", F.explode(starts))
     bucket = F.xxhash64("start", F.slice("signature", "start", _BAND_HASHES))
-    bucketed = shard_groups(banded.withColumn("bucket", bucket), "bucket", "set_id")
+    bucketed = ShardedTable(banded.withColumn("bucket", bucket), "bucket", "set_id").rows
 
     from_band_on = F.slice(F.concat("signature", "signature"), "start", 4 * _BAND_HASHES)
     alike_together = Window.partitionBy("bucket", "shard").orderBy(from_band_on, "set_id")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import count_by_key
-from tidemill.operators.joins import SHARD_ROWS, lookup_frequent_first, sharded_join
+from tidemill.operators.joins import SHARD_ROWS, ShardedTable, lookup_frequent_first
 from tidemill.plans.articles.vectors import cosine
 from tidemill.plans.articles.word_sets import WordSets, count_shared, word_hashes, word_sets
 from tidemill.workspace import materialize
@@ -70,7 +70,7 @@ def _candidates(sets: DataFrame, threshold: float, shard_rows: int) -> DataFrame
     extra = _extra_meetings(other_size)
     is_larger = (size > other_size) | ((size == other_size) & (F.col("set_id") > F.col("other_id")))
     early_enough = F.least("from_end", "other_from_end") + extra >= needed
-    meetings = sharded_join(as_larger, as_smaller, "word", "other_id", shard_rows)
+    meetings = ShardedTable(as_smaller, "word", "other_id", shard_rows).join(as_larger)
     meetings = meetings.where(is_larger & (other_size >= needed) & early_enough)
     counted = count_by_key(meetings, ["set_id", "other_id", "size", "other_size"], "meetings")
     often_enough = F.col("meetings") >= F.least(extra + 1, needed)
@@ -80,9 +80,10 @@ def _candidates(sets: DataFrame, threshold: float, shard_rows: int) -> DataFrame
 def _article_pairs(matches: DataFrame, corpus: WordSets, shard_rows: int) -> DataFrame:
     """Hand matches between sets to their articles, and pair up the copies within each set."""
     matches = matches.union(corpus.self_matches().where("size > 0"))
-    pairs = sharded_join(matches, corpus.members, "set_id", "doc_id", shard_rows)
-    others = corpus.members.toDF("other_doc_id", "other_id")
-    pairs = sharded_join(pairs, others, "other_id", "other_doc_id", shard_rows)
+    members = ShardedTable(corpus.members, "set_id", "doc_id", shard_rows)
+    half_done = members.join(matches).withColumnRenamed("doc_id", "other_doc_id")
+    turned = half_done.withColumns({"set_id": F.col("other_id"), "other_id": F.col("set_id")})
+    pairs = members.join(turned)
     return pairs.where("set_id != other_id OR doc_id < other_doc_id").select(
         F.least("doc_id", "other_doc_id").alias("doc_id_a"),
         F.greatest("doc_id", "other_doc_id").alias("doc_id_b"),

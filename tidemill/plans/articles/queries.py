@@ -12,7 +12,7 @@ from tidemill.workspace import materialize, scratch_folder
 
 
 def _articles(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_table(spark, tables, "documents").select("doc_id", "text"), "doc_id")
+    return spread(read_table(spark, tables, "documents").select("doc_id", "text"))
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 def article_extraction(spark: SparkSession, tables: str) -> DataFrame:
     """The title and text of every saved page that is no error page, also saved as CSV."""
     pages = landed_lines(spark, tables, "articles").select("line_id", "line_text")
-    pages = spread(pages.toDF("article_id", "html"), "article_id")
+    pages = spread(pages.toDF("article_id", "html"))
     articles = materialize(extraction.extract_articles(pages))
     extraction.save_articles(articles, scratch_folder(spark, "article-files"))
     return articles
@@ -33,7 +33,7 @@ def article_csv_handover(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as they come back from CSV files. Their source stands in for a title."""
     documents = read_table(spark, tables, "documents").select("doc_id", "source", "text")
     target = scratch_folder(spark, "article-files")
-    loaded = extraction.save_articles(spread(documents, "doc_id"), target)
+    loaded = extraction.save_articles(spread(documents), target)
     return loaded.withColumnRenamed("article_id", "doc_id")
 
 
@@ -89,7 +89,7 @@ def approx_article_top_similar(spark: SparkSession, tables: str) -> DataFrame:
 def page_similar_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """The pairs of web pages whose extracted texts score at least 0.8."""
     pages = read_table(spark, tables, "pages").select("page_id", "html")
-    pages = spread(pages.toDF("article_id", "html"), "article_id")
+    pages = spread(pages.toDF("article_id", "html"))
     articles = _stored(extraction.extract_articles(pages), "articles")
     found = pairs.similar_pairs(extraction.with_text(articles))
     return found.drop("shared_words").toDF("page_id_a", "page_id_b", "score")

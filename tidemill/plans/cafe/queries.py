@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.operators.frames import spread
 from tidemill.operators.profile import profile_stages
 from tidemill.plans.cafe import repair
 from tidemill.sources.tables import read_table
@@ -18,7 +19,7 @@ def _stages(spark: SparkSession, tables: str) -> DataFrame:
 
 def cafe_sales_clean(spark: SparkSession, tables: str) -> DataFrame:
     """Repair and save the export, and return it as saved. Missing values go to the log."""
-    export = read_table(spark, tables, "cafe_sales")
+    export = spread(read_table(spark, tables, "cafe_sales"))
     cleaned = repair.clean_export(export, scratch_folder(spark, "cafe-sales"))
     for entry in cleaned.profile:
         log.info("%(stage)s %(column_name)s: %(null_count)d of %(row_count)d missing", entry)

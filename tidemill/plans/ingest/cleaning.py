@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.dates import clock_text
 from tidemill.functions.numbers import parse_decimal, parse_integer
 from tidemill.operators.repair import nullify_tokens, with_missing_columns
+from tidemill.sources.csv_files import text_schema
 
 # How the sources spell a missing value.
 MISSING_TOKENS = ("", "N/A", "None")
@@ -62,7 +63,7 @@ def normalize_database_rows(rows: DataFrame) -> DataFrame:
 
 
 def _as_shared_text(rows: DataFrame) -> DataFrame:
-    return rows.select(*(F.col(name).cast("string") for name in RAW_COLUMNS), "source_format")
+    return rows.to(text_schema([*RAW_COLUMNS, "source_format"]))
 
 
 def clean_sales(normalized: DataFrame) -> DataFrame:

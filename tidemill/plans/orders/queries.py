@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.operators.frames import spread
 from tidemill.plans.orders import flows, validation
 from tidemill.plans.orders.buyers import frequent_buyers
 from tidemill.plans.orders.totals import DailySales, FileAudit
@@ -14,14 +15,18 @@ _FOLDER = "order_feed"
 
 
 def _data_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return validation.data_lines(landed_lines(spark, tables, _FOLDER))
+    return spread(validation.data_lines(landed_lines(spark, tables, _FOLDER)))
+
+
+def _feed(spark: SparkSession, tables: str) -> DataFrame:
+    lines = stream_landed_lines(spark, tables, _FOLDER)
+    return spread(lines, scan=landed_lines(spark, tables, _FOLDER))
 
 
 def _run_producer(spark: SparkSession, tables: str) -> FolderTopic:
     topic = FolderTopic(spark, scratch_folder(spark, "order-topic"))
     store = TableStore(spark, scratch_folder(spark, "order-producer"))
-    lines = stream_landed_lines(spark, tables, _FOLDER)
-    flows.start_producer(lines, topic, store).awaitTermination()
+    flows.start_producer(_feed(spark, tables), topic, store).awaitTermination()
     return topic
 
 
@@ -68,31 +73,31 @@ def order_stream_to_dated_folders(spark: SparkSession, tables: str) -> DataFrame
 def order_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the feed into accepted and rejected lines, and return the rejected ones."""
     store = TableStore(spark, scratch_folder(spark, "order-triage"))
-    flows.start_triage(stream_landed_lines(spark, tables, _FOLDER), store).awaitTermination()
+    flows.start_triage(_feed(spark, tables), store).awaitTermination()
     return store.read(flows.QUARANTINE)
 
 
 def order_stream_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The running account of each order file, once the feed has been streamed."""
     audit = FileAudit(spark, scratch_folder(spark, "order-audit"))
-    audit.follow(stream_landed_lines(spark, tables, _FOLDER)).awaitTermination()
+    audit.follow(_feed(spark, tables)).awaitTermination()
     return audit.read()
 
 
 def order_stream_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Sales per order day and product, once the feed has been streamed."""
     sales = DailySales(spark, scratch_folder(spark, "order-sales"))
-    sales.follow(stream_landed_lines(spark, tables, _FOLDER)).awaitTermination()
+    sales.follow(_feed(spark, tables)).awaitTermination()
     return sales.read()
 
 
 def order_stream_dedupe(spark: SparkSession, tables: str) -> DataFrame:
     """The accepted lines without their repeats from the same day of arrival."""
     target = scratch_folder(spark, "distinct-orders")
-    flows.start_dedupe(stream_landed_lines(spark, tables, _FOLDER), target).awaitTermination()
+    flows.start_dedupe(_feed(spark, tables), target).awaitTermination()
     return spark.read.parquet(target)
 
 
 def approx_frequent_buyers(spark: SparkSession, tables: str) -> DataFrame:
     """The emails behind at least one in two hundred accepted orders."""
-    return frequent_buyers(validation.accepted_orders(landed_lines(spark, tables, _FOLDER)))
+    return frequent_buyers(validation.accepted_orders(_data_lines(spark, tables)))

@@ -22,7 +22,8 @@ def read_records(lines: DataFrame, resource: Resource) -> DataFrame:
     typed = objects.select(
         "line_id", *(typed_value(F.col(name), kind).alias(name) for name, kind in types.items())
     )
-    return last_per_key(typed.dropna(subset="id"), ["id"], "line_id").drop("line_id")
+    records = evaluate_once(typed, "id").dropna(subset="id")
+    return last_per_key(records, ["id"], "line_id").drop("line_id")
 
 
 def read_requests(lines: DataFrame) -> DataFrame:

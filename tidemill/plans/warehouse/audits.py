@@ -33,7 +33,7 @@ def source_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
         "payment_unknown_order": ("payments", unknown_order),
         "review_unknown_order": ("reviews", unknown_order),
     }
-    undated = leading_date(F.col("order_purchase_timestamp")).isNull()
+    undated = leading_date("order_purchase_timestamp").isNull()
     products = dimensions.described_products(sources["products"], sources["category_translations"])
     untranslated = F.isnotnull("product_category_name") & F.isnull("product_category_name_english")
     return union_all(

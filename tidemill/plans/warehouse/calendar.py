@@ -50,7 +50,7 @@ def source_dates(sources: Mapping[str, DataFrame]) -> DataFrame:
     dated = []
     for table, roles in DATE_ROLES.items():
         dates = (
-            F.struct(F.lit(role).alias("role"), leading_date(F.col(text)).alias("day"))
+            F.struct(F.lit(role).alias("role"), leading_date(text).alias("day"))
             for role, text in roles.items()
         )
         dated.append(sources[table].select(F.inline(F.array(*dates))))

@@ -4,7 +4,7 @@ Payments, items and reviews are each reduced to one row per order before they me
 That keeps them from multiplying each other's sums, and leaves no hot key in the joins.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ DATE_KEYS = {
     "estimated_delivery_date_sk": "order_estimated_delivery_date",
 }
 DELIVERY_MEASURES = ("shipping_days", "is_late_delivery")
+DATE_COLUMNS = (*DATE_KEYS, *DELIVERY_MEASURES)
 PAYMENT_MEASURES = ("total_payment_value", "num_payment_methods", "max_installments")
 ITEM_MEASURES = (
     "total_items_price",
@@ -33,24 +34,24 @@ ITEM_MEASURES = (
     "num_distinct_sellers",
 )
 REVIEW_MEASURES = ("review_score", "has_review")
+# What an item inherits from its order.
+ORDER_CONTEXT = ("customer_sk", "order_status_sk", "purchase_date_sk")
 
 
-def order_headers(orders: DataFrame) -> DataFrame:
-    """What an order's own row tells: its customer, status, date keys and delivery measures.
+def order_headers(orders: DataFrame, wanted: Collection[str] = DATE_COLUMNS) -> DataFrame:
+    """What an order's own row tells: customer, status, and the ``wanted`` date keys and measures.
 
     An order is late if it came on a later day than estimated. An unknown date is not late.
     """
-    dated = orders.withColumns({text: leading_date(F.col(text)) for text in DATE_KEYS.values()})
-    delivered = F.col("order_delivered_customer_date")
-    is_late = F.when(delivered > F.col("order_estimated_delivery_date"), 1).otherwise(0)
-    return dated.select(
-        "order_id",
-        "customer_id",
-        members.status_key(F.col("order_status")).alias("order_status_sk"),
-        *(date_key(F.col(text)).alias(key) for key, text in DATE_KEYS.items()),
-        F.datediff(delivered, "order_purchase_timestamp").alias("shipping_days"),
-        is_late.alias("is_late_delivery"),
-    )
+    dated = orders.withColumns({text: leading_date(text) for text in DATE_KEYS.values()})
+    columns = {key: date_key(text) for key, text in DATE_KEYS.items() if key in wanted}
+    if any(name in wanted for name in DELIVERY_MEASURES):
+        delivered = F.col("order_delivered_customer_date")
+        is_late = delivered > F.col("order_estimated_delivery_date")
+        columns["shipping_days"] = F.datediff(delivered, "order_purchase_timestamp")
+        columns["is_late_delivery"] = F.when(is_late, 1).otherwise(0)
+    columns["order_status_sk"] = members.status_key(F.col("order_status"))
+    return dated.withColumns(columns).select("order_id", "customer_id", *columns)
 
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def with_surrogate_key(rows: DataFrame, dimension: DataFrame, entity: str) -> Da
 
 def with_order_context(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Give items the customer, status and purchase date of their order, or defaults without one."""
-    context = orders.select("order_id", "customer_sk", "order_status_sk", "purchase_date_sk")
+    context = orders.select("order_id", *ORDER_CONTEXT)
     defaults = {"order_status_sk": members.DEFAULT_STATUS_KEY, "purchase_date_sk": UNKNOWN_DATE_KEY}
     return lookup(items, context, "order_id").fillna(defaults)
 
@@ -166,11 +167,11 @@ def fact_order_items(
     # Sorting by place in the scan as well lets a flood of copies of one item span many ranges.
     items = sources["order_items"].withColumn("_copy", F.monotonically_increasing_id())
     items = number_rows(items, ["order_id", "order_item_id", "_copy"], "order_item_sk")
-    orders = with_surrogate_key(order_headers(sources["shop_orders"]), dim_customer, "customer")
-    items = with_order_context(items, orders)
+    orders = order_headers(sources["shop_orders"], ORDER_CONTEXT)
+    items = with_order_context(items, with_surrogate_key(orders, dim_customer, "customer"))
     items = with_surrogate_key(items, dim_product, "product")
     items = with_surrogate_key(items, dim_seller, "seller")
-    return items.withColumn("due", leading_date(F.col("shipping_limit_date"))).select(
+    return items.withColumn("due", leading_date("shipping_limit_date")).select(
         "order_item_sk",
         "order_id",
         "order_item_id",
@@ -179,7 +180,7 @@ def fact_order_items(
         "seller_sk",
         "order_status_sk",
         "purchase_date_sk",
-        date_key(F.col("due")).alias("shipping_limit_date_sk"),
+        date_key("due").alias("shipping_limit_date_sk"),
         "price",
         "freight_value",
         add_amounts("price", "freight_value").alias("total_item_value"),

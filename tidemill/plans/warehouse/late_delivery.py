@@ -73,7 +73,7 @@ def _deliveries(orders: DataFrame, cutoff: date) -> DataFrame:
         "estimated": "order_estimated_delivery_date",
     }
     dated = orders.where(F.col("order_status") == "delivered").withColumns(
-        {name: leading_date(F.col(text)) for name, text in dates.items()}
+        {name: leading_date(text) for name, text in dates.items()}
     )
     is_late = (F.col("delivered") > F.col("estimated")).cast("int")
     # Clipping keeps one mistyped year from outweighing all other orders.

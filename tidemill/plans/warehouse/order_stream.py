@@ -40,7 +40,7 @@ class OrderFacts:
             for name in ("shop_orders", "order_payments", "order_items", "order_reviews")
         )
         contributions = [
-            order_headers(orders).select("order_id", "order_status_sk", "purchase_date_sk"),
+            order_headers(orders, ["purchase_date_sk"]).drop("customer_id"),
             payments.select(
                 "order_id",
                 F.lit(True).alias("has_payments"),

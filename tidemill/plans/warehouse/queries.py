@@ -76,7 +76,7 @@ def order_item_rollup(spark: SparkSession, tables: str) -> DataFrame:
 def order_delivery_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Each order's date keys, shipping days and late flag."""
     headers = facts.order_headers(read_table(spark, tables, "shop_orders"))
-    return headers.select("order_id", *facts.DATE_KEYS, *facts.DELIVERY_MEASURES)
+    return headers.select("order_id", *facts.DATE_COLUMNS)
 
 
 def fact_orders(spark: SparkSession, tables: str) -> DataFrame:

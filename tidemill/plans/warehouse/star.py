@@ -15,7 +15,6 @@ _ORDER_PARTS = (
     (set(facts.ITEM_MEASURES), "order_items", facts.with_items),
     (set(facts.REVIEW_MEASURES), "order_reviews", facts.with_reviews),
 )
-_ORDER_CONTEXT = {"customer_sk", "order_status_sk", "purchase_date_sk"}
 
 
 class Star(Protocol):
@@ -65,7 +64,8 @@ class LiveStar:
         return rows.select(*columns)
 
     def _orders(self, wanted: set[str]) -> DataFrame:
-        orders = _with_natural_keys(facts.order_headers(self.sources["shop_orders"]), "customer")
+        headers = facts.order_headers(self.sources["shop_orders"], wanted)
+        orders = _with_natural_keys(headers, "customer")
         for provided, source, attach in _ORDER_PARTS:
             if provided & wanted:
                 orders = attach(orders, self.sources[source])
@@ -73,8 +73,8 @@ class LiveStar:
 
     def _items(self, wanted: set[str]) -> DataFrame:
         items = _with_natural_keys(self.sources["order_items"], "product", "seller")
-        if _ORDER_CONTEXT & wanted:
-            return facts.with_order_context(items, self._orders(_ORDER_CONTEXT))
+        if wanted.intersection(facts.ORDER_CONTEXT):
+            return facts.with_order_context(items, self._orders(set(facts.ORDER_CONTEXT)))
         return items
 
 

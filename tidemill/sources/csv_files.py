@@ -30,10 +30,13 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def read_text_csv(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+def read_text_csv(
+    spark: SparkSession, source: str, columns: Sequence[str], multi_line: bool = True
+) -> DataFrame:
     """Read another system's headed CSV, with either line ending, as raw text by position.
 
-    A field may span lines, so each file is read by one task: deliver a large export in parts. A
+    A file can be split over tasks only if no field spans lines, that is without ``multi_line``. A
     record with the wrong number of fields stops the job rather than shift values silently.
     """
-    return spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS).csv(source)
+    reader = spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS)
+    return reader.csv(source, multiLine=multi_line)
