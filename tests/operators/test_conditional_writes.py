@@ -67,7 +67,7 @@ def test_random_logs_in_one_walk(spark):
 
 
 def test_random_logs_in_bounded_stretches(spark):
-    assert_decided_in_order(spark, *random_log(5, worlds=12, length=14), task_events=20)
+    assert_decided_in_order(spark, *random_log(5, worlds=12, length=14), task_events=4)
 
 
 def test_a_long_chain_alternates(spark):

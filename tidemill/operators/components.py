@@ -2,7 +2,8 @@
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). They need a number of passes that grows with the logarithm of a
-component's size, not with its diameter, and they never add edges.
+component's size, not with its diameter, and they never add edges. Nodes that have become leaves
+are set aside as it goes, so each pass is smaller than the last.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.aggregates import count_by_key
+from tidemill.operators.frames import Routed, route
 from tidemill.operators.joins import lookup
 from tidemill.workspace import materialize
 
@@ -25,12 +28,28 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """
     links = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     links = materialize(links.where("high != low").distinct())
+    set_aside = []
     while links.count() > task_edges:
-        if _only_stars(links):
-            return links.toDF("node", "component")
-        links = materialize(_small_star(materialize(_large_star(links))))
-    stars = links.repartition(1).mapInArrow(_union_find, links.schema)
-    return materialize(stars.toDF("node", "component"))
+        leaves, core = _split_leaves(links)
+        set_aside.append(leaves)
+        links = materialize(_small_star(materialize(_large_star(core))))
+
+    stars = materialize(links.repartition(1).mapInArrow(_union_find, links.schema))
+    for leaves in reversed(set_aside):
+        stars = materialize(stars.union(_relinked(leaves, stars.toDF("low", "lowest"))))
+    return stars.toDF("node", "component")
+
+
+def _split_leaves(links: DataFrame) -> Routed:
+    """The links that are the only one of their higher node, and the others."""
+    ends = links.select(F.explode(F.array("high", "low")).alias("high"))
+    counted = materialize(lookup(links, count_by_key(ends, ["high"], "degree"), "high"))
+    return Routed(*(part.drop("degree") for part in route(counted, F.col("degree") == 1)))
+
+
+def _relinked(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """Move the lower end of each link to the ``lowest`` that ``targets`` gives for it, if any."""
+    return lookup(links, targets, "low").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -39,8 +58,7 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
-    moved = lookup(links, _lowest_neighbours(links, "low"), "low")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
+    return _relinked(links, _lowest_neighbours(links, "low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -50,13 +68,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour at all."""
-    ends = links.unpivot([], ["high", "low"], "end", "node").groupBy("node")
-    tangled = ends.agg((F.bool_or(F.col("end") == "high") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()
-
-
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents = {}
 

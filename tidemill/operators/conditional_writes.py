@@ -18,6 +18,7 @@ walked in order, separate chains in separate tasks, and a bounded stretch of eac
 
 import math
 from collections import Counter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -32,8 +33,10 @@ from tidemill.workspace import materialize
 
 # The ``seq`` of what the cells hold before the first request.
 STORED = -(2**63)
-# About the most writes and checks that one task walks through.
+# With no more writes and checks than this left open, telling the chains apart does not pay.
 TASK_EVENTS = 100_000
+# About the most that one task takes of a long chain, as a multiple of that.
+_STRETCH = 5
 
 _NEVER = 2**63 - 1
 _CHECK = ("seq", "rank", "token", "held", "cell", "reason", "passed")
@@ -60,7 +63,7 @@ def refused_requests(
             if events.count() <= task_events:
                 checks, still_open = _walk(events.withColumn("chain", F.lit("all")), checks)
             elif still_open > open_before / 2:
-                checks, still_open = _walk(_chain_heads(events, task_events), checks)
+                checks, still_open = _walk(_chain_heads(events, _STRETCH * task_events), checks)
         refusals.append(checks.where("settled AND rank = failed_rank").select("seq", "reason"))
         if not still_open:
             return union_all(refusals)
@@ -148,7 +151,7 @@ def _contested_events(spans: DataFrame, checks: DataFrame) -> DataFrame:
     return union_all([waiting, in_play])
 
 
-def _chain_heads(events: DataFrame, task_events: int) -> DataFrame:
+def _chain_heads(events: DataFrame, head_events: int) -> DataFrame:
     """Label events that share a request, cell or token as one ``chain``, and keep its first turns.
 
     Outcomes depend on earlier turns alone, so a head is decided exactly. The rest stays open.
@@ -156,42 +159,53 @@ def _chain_heads(events: DataFrame, task_events: int) -> DataFrame:
     events = events.withColumn("node", F.xxhash64("turn"))
     shared = F.explode(F.array_compact(F.array("cell", "token"))).alias("shared")
     links = events.select("node", shared).withColumn("shared", F.xxhash64("shared"))
-    chains = connected_components(links, task_events)
+    chains = connected_components(links)
     chained = lookup(events, chains, "node").withColumn("chain", F.coalesce("component", "node"))
     placed = number_within(chained, ["chain"], ["turn"], "place")
-    cuts = placed.where(F.col("place") == task_events).select("chain", F.col("turn").alias("cut"))
+    cuts = placed.where(F.col("place") == head_events).select("chain", F.col("turn").alias("cut"))
     return lookup(placed, cuts, "chain").where("cut IS NULL OR turn <= cut")
 
 
 def _walk(events: DataFrame, checks: DataFrame) -> tuple[DataFrame, int]:
-    chains = events.groupBy("chain")
+    chains = events.select("chain", *_Event._fields).groupBy("chain")
     verdicts = chains.applyInArrow(_verdicts, "seq bigint, rank int, verdict boolean")
     judged = checks.join(verdicts, ["seq", "rank"], "left")
     return _take_stock(judged.withColumn("passed", F.coalesce("passed", "verdict")))
 
 
+class _Event(NamedTuple):
+    """A write, or a check if ``sure`` is None."""
+
+    seq: int
+    cell: str | None
+    token: str | None
+    sure: bool | None
+    late_end: int | None = None
+    rank: int | None = None
+    held: bool | None = None
+    passed: bool | None = None
+
+
 def _verdicts(chain: pa.Table) -> pa.Table:
     """Go through one chain. At each position come the checks, then the ends, then the writes."""
-    steps = []
-    for event in chain.to_pylist():
-        if event["sure"] is None:
-            steps.append((event["seq"], 0, event))
-        else:
-            steps.append((event["seq"], 2, event))
-            steps.append((event["late_end"], 1, {**event, "token": None, "sure": True}))
+    events = list(map(_Event, *(chain[name].to_pylist() for name in _Event._fields)))
+    checks = [event for event in events if event.sure is None]
+    writes = [event for event in events if event.sure is not None]
+    ends = [_Event(write.late_end, write.cell, None, True) for write in writes]
 
     cells, holders, refused, verdicts = {}, Counter(), set(), []
-    for seq, _, event in sorted(steps, key=lambda step: step[:2]):
-        cell, token, passed = event["cell"], event["token"], event["passed"]
-        if event["sure"] is None:
+    for event in sorted(checks + ends + writes, key=lambda event: event.seq):
+        if event.sure is None:
+            passed = event.passed
             if passed is None:
-                passed = (holders[token] > (cells.get(cell) == token)) == event["held"]
-                verdicts.append({"seq": seq, "rank": event["rank"], "verdict": passed})
+                other_holders = holders[event.token] - (cells.get(event.cell) == event.token)
+                passed = (other_holders > 0) == event.held
+                verdicts.append({"seq": event.seq, "rank": event.rank, "verdict": passed})
             if not passed:
-                refused.add(seq)
-        elif event["sure"] or seq not in refused:
-            holders[cells.get(cell)] -= 1
-            holders[token] += 1
-            cells[cell] = token
+                refused.add(event.seq)
+        elif event.sure or event.seq not in refused:
+            holders[cells.get(event.cell)] -= 1
+            holders[event.token] += 1
+            cells[event.cell] = event.token
     schema = pa.schema({"seq": pa.int64(), "rank": pa.int32(), "verdict": pa.bool_()})
     return pa.Table.from_pylist(verdicts, schema)
