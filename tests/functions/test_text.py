@@ -1,3 +1,6 @@
+import json
+import random
+
 from pyspark.sql import functions as F
 
 from tests.support import evaluate
@@ -27,6 +30,31 @@ def test_only_one_complete_json_object_is_parsed(spark):
     assert found == [True] * len(complete) + [False] * len(broken)
 
 
+def is_object(text):
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_json_is_told_from_sound_as_by_the_standard_library(spark):
+    # A made-up line with one or two characters deleted, replaced or inserted at random.
+    chance, sound = random.Random(12), '{"a": true, "b": {"c": -1.5, "d": "x"}, "e": [null, 10]}'
+    texts = []
+    for _ in range(4000):
+        start = chance.randrange(len(sound))
+        damage = chance.choice(["", "NaN", *'{}[]",:0e\\ \t'])
+        texts.append(sound[:start] + damage + sound[start + chance.randrange(3) :])
+
+    def parses(text):
+        as_object = parse_json(text, "struct<a variant, b struct<c variant>, e struct<f variant>>")
+        as_array = parse_text_records(F.concat(F.lit("["), text, F.lit("]")), ["a", "b"])
+        return F.array(as_object.isNotNull(), as_array.isNotNull())
+
+    for text, verdicts in zip(texts, evaluate(spark, parses, texts)):
+        assert verdicts == [is_object(text)] * 2, text
+
+
 def test_json_values_keep_their_type(spark):
     values = ["7", "7.0", '"7"', "true", "null", "99999999999999999999"]
 

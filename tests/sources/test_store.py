@@ -29,7 +29,7 @@ def test_a_table_can_be_replaced_from_itself_under_a_reader(spark, tmp_path):
         before = change.replace("numbers", spark.range(4))
     with store.change() as change:
         change.replace("numbers", change["numbers"].where("id > 1"))
-    assert (before.count(), store.read("numbers").count()) == (4, 2)
+    assert (before.count(), TableStore(spark, tmp_path).read("numbers").count()) == (4, 2)
     assert all(name.endswith(".orc") for name in before.inputFiles())
 
 
@@ -51,3 +51,5 @@ def test_upserts_add_up_and_are_compacted(spark, tmp_path, monkeypatch):
             change.upsert("totals", frame(spark, "key int, n bigint", [(None, 1), (batch % 2, 10)]))
     assert_same_rows(store.read("totals"), [(None, 5), (0, 30), (1, 20)])
     assert (store.snapshot().version, len(store.snapshot().folders("totals"))) == (5, 2)
+    with pytest.raises(ValueError, match="must be merged"):
+        TableStore(spark, tmp_path).read("totals")

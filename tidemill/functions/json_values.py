@@ -9,7 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "troubled",
+}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -21,11 +25,17 @@ def parse_json(text: Column, schema: str) -> Column:
     """The one complete JSON value that the text holds, or null if it is cut or of another type.
 
     Spark's parser stops after the first value and keeps what it read of a cut one. Inside an
-    envelope, both faults keep it from reaching the closing marker.
+    envelope, both faults keep it from reaching the closing marker. It also reads on past a bad
+    field; only then is the text skimmed again, to tell bad syntax from a field of another type.
     """
+
+    def is_sound(envelope: Column) -> Column:
+        skimmed = F.from_json(envelope["troubled"], "complete boolean", _OPTIONS)
+        return envelope["complete"] & (envelope["troubled"].isNull() | skimmed["complete"])
+
     enveloped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(enveloped, f"value {schema}, complete boolean", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda envelope: envelope["complete"]), 0)["value"]
+    parsed = F.from_json(enveloped, f"value {schema}, complete boolean, troubled string", _OPTIONS)
+    return F.get(F.filter(F.array(parsed), is_sound), 0)["value"]
 
 
 def parse_text_records(text: Column, keys: Sequence[str]) -> Column:

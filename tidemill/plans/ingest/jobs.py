@@ -9,6 +9,7 @@ from tidemill.sources.database import PolledTable
 from tidemill.sources.landing import LINE_SCHEMA
 from tidemill.sources.store import Change, TableStore
 from tidemill.streaming.batches import cached, store_batches
+from tidemill.workspace import materialize, run_together
 
 _HIGHEST_ID = "highest_id"
 _FROM_FILE = "source_type = 'file'"
@@ -51,11 +52,14 @@ class SalesIngest:
                 normalized = normalized.unionByName(cleaning.normalize_database_rows(rows))
             raw = F.struct(*cleaning.RAW_COLUMNS)
             cleaned = cleaning.clean_sales(normalized.withColumn("raw", raw))
-            sales = _not_yet_stored(cleaning.distinct_complete_sales(cleaned), change)
-            with cached(sales):
-                change.append("sales", sales)
-                change.append("digests", sales.where(_FROM_FILE).select("record_id", _digest()))
-            change.append("failures", _failures(parsed, cleaned))
+            sales = _not_yet_stored(materialize(cleaning.distinct_complete_sales(cleaned)), change)
+            digests = sales.where(_FROM_FILE).select("record_id", _digest())
+            run_together(
+                self._store.spark,
+                lambda: change.append("sales", sales),
+                lambda: change.append("digests", digests),
+                lambda: change.append("failures", _failures(parsed, cleaned)),
+            )
 
 
 def _new_rows(database: PolledTable, change: Change) -> DataFrame | None:
@@ -81,7 +85,8 @@ def _not_yet_stored(sales: DataFrame, change: Change) -> DataFrame:
         return sales
     names = sales.where(_FROM_FILE).agg(F.min("record_id"), F.max("record_id")).first()
     stored = change["digests"].where(F.col("record_id").between(*names))
-    return sales.select("*", _digest()).join(stored, "digest", "left_anti").drop("digest")
+    fresh = sales.select("*", _digest()).join(stored, "digest", "left_anti")
+    return materialize(fresh.drop("digest"))
 
 
 def _failures(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:

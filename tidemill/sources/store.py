@@ -45,7 +45,7 @@ class TableStore:
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._formats = dict(formats or {})
+        self.formats = dict(formats or {})
         self.merges = dict(merges or {})
 
     def snapshot(self) -> "Snapshot":
@@ -70,11 +70,6 @@ class TableStore:
         with self.change() as change:
             return change.replace(name, rows)
 
-    def file_format(self, name: str) -> tuple[str, Mapping[str, str]]:
-        """The format of a table's files, and the options to read and write them with."""
-        file_format = self._formats.get(name, "parquet")
-        return file_format, _OPTIONS.get(file_format, {})
-
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not use. Ask while no job is writing."""
         tables = self.snapshot()
@@ -128,14 +123,15 @@ class Snapshot(Mapping[str, DataFrame]):
         return json.dumps({"marks": self.marks, "tables": self._tables}, sort_keys=True)
 
     def _read(self, name: str, parts: Sequence[dict]) -> DataFrame:
-        store = self._store
-        schema = StructType.fromJson(self._tables[name]["schema"])
+        store, table = self._store, self._tables[name]
         paths = [store.folder.path(part["folder"]) for part in parts]
-        file_format, options = store.file_format(name)
-        reader = store.spark.read.format(file_format).options(**options).schema(schema)
-        if name in store.merges and len(paths) > 1:
-            return store.merges[name]([reader.load(path) for path in paths])
-        return reader.load(paths)
+        reader = store.spark.read.schema(StructType.fromJson(table["schema"]))
+        reader = reader.format(table["format"]).options(**_OPTIONS.get(table["format"], {}))
+        if not table["keyed"] or len(paths) == 1:
+            return reader.load(paths)
+        if name not in store.merges:
+            raise ValueError(f"The parts of {name} must be merged: read it through its job.")
+        return store.merges[name]([reader.load(path) for path in paths])
 
 
 class Change(Snapshot):
@@ -143,21 +139,28 @@ class Change(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        part = self._write(name, rows, generation=None, partition_by=partition_by)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part]}
+        self._tables[name] = self._new_table(name, rows)
+        self._tables[name]["parts"] = [self._write(name, rows, None, partition_by)]
         return self[name]
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to an unpartitioned table, which is created if need be."""
-        added = self._write(name, rows, generation=0)
-        table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": []})
-        table["parts"].append(added)
-        self._compact(name, table["parts"])
+        parts = self._tables.setdefault(name, self._new_table(name, rows))["parts"]
+        parts.append(self._write(name, rows, generation=0))
+        self._compact(name, parts)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Merge ``rows`` into a keyed table by the store's rule for it."""
         self.append(name, self._store.merges[name]([rows]))
 
+    def _new_table(self, name: str, rows: DataFrame) -> dict:
+        return {
+            "schema": rows.schema.jsonValue(),
+            "format": self._store.formats.get(name, "parquet"),
+            "keyed": name in self._store.merges,
+            "parts": [],
+        }
+
     def _compact(self, name: str, parts: list[dict]) -> None:
         """Keep the number of parts, and the rewrites of any row, logarithmic in the batches."""
         generation = 0
@@ -172,11 +175,10 @@ class Change(Snapshot):
     def _write(
         self, name: str, rows: DataFrame, generation: int | None, partition_by: Sequence[str] = ()
     ) -> dict:
-        store = self._store
         folder = f"tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        file_format, options = store.file_format(name)
-        writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
-        writer.save(store.folder.path(folder))
+        file_format = self._tables[name]["format"]
+        writer = rows.write.format(file_format).options(**_OPTIONS.get(file_format, {}))
+        writer.partitionBy(*partition_by).save(self._store.folder.path(folder))
         return {"folder": folder, "generation": generation}
 
 
