@@ -75,16 +75,28 @@ def test_a_long_chain_alternates(spark):
     assert_decided_in_order(spark, *claims(requests), task_events=100_000)
 
 
-@pytest.mark.parametrize(
-    "requests",
-    [
-        [(n, "hot", f"mail {n}") for n in range(300)],
-        [(0, "first", "mail")] + [(n, "name", "mail") for n in range(1, 300)],
-        [("hot row", f"name {n % 7}") for n in range(300)],
-    ],
-    ids=["one token", "copies of a refused request", "one cell"],
-)
-def test_hot_groups_are_decided_without_a_walk(spark, monkeypatch, requests):
+def blocked_deletes(count):
+    """Copies of a request to clear a row that exists, but that something links to."""
+    writes, checks = [(STORED, "row", "exists"), (STORED, "child", "link")], []
+    for seq in range(count):
+        writes.append((seq, "row", None))
+        checks += [(seq, 0, "exists", True, None, "gone"), (seq, 1, "link", False, None, "in use")]
+    return writes, checks
+
+
+HOT_LOGS = {
+    "one token": claims([(n, "hot", f"mail {n}") for n in range(300)]),
+    "one cell": claims([("hot row", f"name {n % 7}") for n in range(300)]),
+    "copies of a refused request": claims(
+        [(0, "first", "mail")] + [(n, "name", "mail") for n in range(1, 300)]
+    ),
+    "copies of a claim to a freed token": claims([(0, "old"), (0, "new")] + [(1, "old")] * 300),
+    "copies of a blocked delete": blocked_deletes(300),
+}
+
+
+@pytest.mark.parametrize("name", HOT_LOGS)
+def test_hot_groups_are_decided_without_a_walk(spark, monkeypatch, name):
     monkeypatch.setattr(conditional_writes, "_walk", None)
     monkeypatch.setattr(conditional_writes, "_chain_heads", None)
-    assert_decided_in_order(spark, *claims(requests), task_events=20)
+    assert_decided_in_order(spark, *HOT_LOGS[name], task_events=20)

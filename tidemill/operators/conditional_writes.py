@@ -88,24 +88,25 @@ def _with_ends(writes: DataFrame) -> DataFrame:
 
 def _sweep(spans: DataFrame, checks: DataFrame) -> DataFrame:
     """Fill in ``passed`` wherever it is the same however the open requests turn out."""
-    seq, is_write = F.col("seq"), F.isnotnull("sure")
-    writer = F.when(is_write, F.col("cell"))
+    seq, cell, late_end = F.col("seq"), F.col("cell"), F.col("late_end")
+    endless = late_end == _NEVER
     swept = aggregate_preceding(
         union_all([checks, spans.dropna(subset="token")]),
         ["token"],
         # A request's checks, which have no ``sure``, sort before its own writes.
         ["seq", "sure", "cell"],
         surely_until=(F.max, F.when(F.col("sure"), F.col("early_end"))),
-        maybe_until=(F.max, F.col("late_end")),
-        first_cell=(F.min, writer),
-        last_cell=(F.max, writer),
+        last_end=(F.max, F.when(~endless, late_end)),
+        first_endless=(F.min, F.when(endless, cell)),
+        last_endless=(F.max, F.when(endless, cell)),
     )
     held, surely_until = F.col("held"), F.col("surely_until")
     surely_held = (surely_until > seq) | (held & (surely_until == seq))
-    only_own = (F.col("first_cell") == F.col("cell")) & (F.col("last_cell") == F.col("cell"))
-    surely_free = F.isnull("maybe_until") | (F.col("maybe_until") < seq) | only_own
+    all_ended = F.isnull("last_end") | (F.col("last_end") < seq)
+    only_own = (F.col("first_endless") == cell) & (F.col("last_endless") == cell)
+    surely_free = all_ended & (F.isnull("first_endless") | only_own)
     verdict = first_match([(surely_held, held), (surely_free, ~held)])
-    return swept.where(~is_write).withColumn("passed", F.coalesce("passed", verdict))
+    return swept.where(F.isnull("sure")).withColumn("passed", F.coalesce("passed", verdict))
 
 
 def _take_stock(checks: DataFrame) -> tuple[DataFrame, int]:
@@ -126,12 +127,16 @@ def _unsettled(checks: DataFrame) -> DataFrame:
 def _with_outcomes(spans: DataFrame, checks: DataFrame) -> DataFrame:
     """Make the writes of accepted requests sure, and drop those of refused ones.
 
-    A request that is bound to fail, for a reason still open, keeps its place in its cells but
-    can no longer hold anything.
+    A request that is bound to fail, for a reason still open, can no longer hold anything. It keeps
+    its place only in the cells that its open checks name, which tells those from other holders.
     """
-    outcomes = checks.select("seq", "settled", "failed_rank").distinct()
-    known = lookup(spans, outcomes, "seq").where(~F.col("settled").eqNullSafe(True))
-    token = F.when(F.isnull("failed_rank"), F.col("token"))
+    outcomes = checks.groupBy("seq", "settled", "failed_rank").agg(
+        F.collect_list(F.when(F.isnull("passed"), F.col("cell"))).alias("open_cells")
+    )
+    may_pass = F.isnull("failed_rank")
+    keeps_place = ~F.col("settled") & F.array_contains("open_cells", F.col("cell"))
+    known = lookup(spans, outcomes, "seq").where(may_pass | keeps_place)
+    token = F.when(may_pass, F.col("token"))
     return known.withColumns({"sure": F.isnull("settled"), "token": token}).select(*spans.columns)
 
 
