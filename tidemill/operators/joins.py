@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import sum_by_key
 from tidemill.operators.frames import Routed
+from tidemill.session import shuffle_width
 from tidemill.workspace import materialize
 
 SHARD_ROWS = 1024
@@ -98,8 +99,7 @@ class ShardedTable:
         """The inner join on the key. Each row of ``other`` visits every shard of its key."""
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
         visitors = self._with_shard_count(other).withColumn("shard", every_shard).drop("_shards")
-        tasks = int(other.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        placed = visitors.repartition(tasks, self._key, "shard")
+        placed = visitors.repartition(shuffle_width(other.sparkSession), self._key, "shard")
         return placed.join(self.rows, [self._key, "shard"]).drop("shard")
 
     def _with_shard_count(self, side: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.functions.dates import clock_text
 from tidemill.operators.frames import route
 from tidemill.plans.orders.validation import ORDER_FIELDS, accepted_orders, data_lines, validate
+from tidemill.session import sized_state
 from tidemill.sources.store import Change, TableStore
 from tidemill.streaming.batches import BATCH_MARK, cached, start, store_batches
 from tidemill.streaming.dated_folders import FOLDER_PARTS, read_dated_folders, write_dated_folders
@@ -115,4 +116,5 @@ def start_dedupe(lines: DataFrame, target: str, every: str | None = None) -> Str
     arrival_date = F.col("arrived_at").cast("date").alias("arrival_date")
     orders = accepted_orders(lines).select(arrival_date, "line_text", "order_id")
     writer = distinct_per_day(orders, "arrival_date").writeStream.format("parquet")
-    return start(writer.option("path", target), f"{target}/_checkpoint", every)
+    with sized_state(lines.sparkSession):
+        return start(writer.option("path", target), f"{target}/_checkpoint", every)

@@ -1,9 +1,12 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,3 +35,23 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions for a shuffle that Spark cannot resize: as configured, or else one per core."""
+    return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def sized_state(spark: SparkSession) -> Iterator[None]:
+    """Give a stateful stream that first starts in this block :func:`shuffle_width` partitions.
+
+    Each costs a commit in every batch, which makes Spark's default of 200 dear on a few cores.
+    """
+    configured = spark.conf.get(_PARTITIONS, None)
+    spark.conf.set(_PARTITIONS, shuffle_width(spark))
+    try:
+        yield
+    finally:
+        if configured is None:
+            spark.conf.unset(_PARTITIONS)
