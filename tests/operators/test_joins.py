@@ -50,3 +50,21 @@ def test_sharded_join_spreads_one_key_and_loses_no_pair(spark):
     assert_same_rows(joined, left.join(right, "key"))
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
     assert tasks.distinct().count() > 4
+
+
+def test_rows_without_a_key_do_not_meet_in_one_task(spark):
+    rows = spark.range(8000, numPartitions=16).withColumn("key", F.expr("if(id % 100 = 0, id, NULL)"))
+    table = spark.range(8000).toDF("key")
+    with settings(spark, {**SMALL_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+        tasks = joins.lookup(rows, table, "key").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 8000
+    assert max(task["count"] for task in tasks) < 4000
+
+
+@pytest.mark.parametrize("broadcast_bytes, is_broadcast", [(100, False), (10**6, True)])
+def test_a_measured_lookup_broadcasts_only_what_fits(spark, broadcast_bytes, is_broadcast):
+    rows, table = spark.range(50), spark.range(0, 100, 2).withColumn("half", F.col("id") / 2)
+    with settings(spark, SMALL_CLUSTER):
+        found = joins.lookup_measured(rows, table, "id", "left", broadcast_bytes)
+        assert ("BroadcastHashJoin" in final_plan(found)) == is_broadcast
+    assert_same_rows(found, rows.join(table, "id", "left"))

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tidemill import workspace
+from tidemill.sources.filesystem import Folder
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
@@ -21,3 +22,12 @@ def test_a_failing_step_fails_the_steps_run_together(spark):
     assert workspace.run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
         workspace.run_together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_a_working_folder_goes_with_its_block_and_other_tables_stay(spark):
+    with workspace.working_folder(spark) as folder:
+        step = workspace.stash(spark.range(5), folder)
+        result = workspace.stash(step.where("id > 2"))
+        assert Folder(spark, folder).names()
+    assert not Folder(spark, folder).exists(".")
+    assert sorted(row.id for row in result.collect()) == [3, 4]

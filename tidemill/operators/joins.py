@@ -23,15 +23,37 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
     shuffle, which a table just grouped by the same key does not. Joining on the key's hash as
-    well gives each side a shuffle of its own, so the split always applies.
+    well gives each side a shuffle of its own, so the split always applies. Rows without a key
+    match nothing, and are dealt out by the task they come from instead of meeting in one.
     """
-    key_hash = F.hash(key)
-    joined = rows.withColumn("_key_hash", key_hash).join(
+    key_hash = place = F.hash(key)
+    if how not in ("inner", "left_semi"):
+        place = F.when(F.isnull(key), F.spark_partition_id()).otherwise(key_hash)
+    joined = rows.withColumn("_key_hash", place).join(
         table.withColumn("_key_hash", key_hash), ["_key_hash", key], how
     )
     return joined.drop("_key_hash")
 
 
+def fits_broadcast(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether a stored table is small enough to send to every executor."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes
+
+
+def lookup_measured(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """A :func:`lookup` in a stored table that leaves wide ``rows`` unshuffled if it is small."""
+    if fits_broadcast(table, broadcast_bytes):
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, table, key, how)
+
+
 def lookup_frequent_first(
     rows: DataFrame,
     table: DataFrame,

@@ -17,6 +17,9 @@ SETTINGS = {
     # Join by hashing, with no sort, where every partition of one side has proved this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.checkpoint.compress": "true",
+    # Release a checkpoint's files once no DataFrame reads them, so that long jobs fill no disk.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
     # Keep streaming state on disk rather than on the heap, and save only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

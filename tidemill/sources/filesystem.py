@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +56,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._publish(draft, name)
+        self.rename(draft, name)
 
     def publish_rows(self, name: str, rows: DataFrame) -> None:
         """Write a new Parquet subfolder that appears in one rename.
@@ -63,9 +65,10 @@ class Folder:
         """
         draft = _draft_name()
         rows.write.parquet(self.path(draft))
-        self._publish(draft, name)
+        self.rename(draft, name)
 
-    def _publish(self, draft: str, name: str) -> None:
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished entry its name, which must still be free."""
         target = self._entry(name)
         self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(self._entry(draft), target):
@@ -75,6 +78,17 @@ class Folder:
         return self._new_path(self.uri, name)
 
 
+@contextmanager
+def temporary_subfolder(parent: Folder) -> Iterator[str]:
+    """Make a subfolder under a random name, and remove it again when the block ends."""
+    name = f"work-{uuid.uuid4().hex}"
+    parent._system.mkdirs(parent._entry(name))
+    try:
+        yield parent.path(name)
+    finally:
+        parent._system.delete(parent._entry(name), True)
+
+
 def _draft_name() -> str:
     """A name that Spark's readers skip."""
     return f"_draft-{uuid.uuid4().hex}"

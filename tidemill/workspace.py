@@ -5,15 +5,16 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.sources.filesystem import Folder
+from tidemill.sources.filesystem import Folder, temporary_subfolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -56,6 +57,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: smaller, and read back column by column."""
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in shared storage for the steps of one job. It goes when the block ends."""
+    with temporary_subfolder(Folder(spark, shared_folder(spark))) as folder:
+        yield folder
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
