@@ -14,8 +14,8 @@ def spread_lowest_labels(edges):
     return {node: label for node, label in labels.items() if node != label}
 
 
-@pytest.mark.parametrize("task_edges", [0, 10_000], ids=["star passes", "one task"])
-def test_chains_hubs_and_loops(spark, task_edges):
+@pytest.mark.parametrize("contracted", [1, 40, 10_000], ids=["none", "some", "all"])
+def test_chains_hubs_and_loops_however_much_a_task_contracts(spark, contracted):
     chance = random.Random(3)
     chain = chance.sample(range(100), 100)
     edges = [
@@ -26,7 +26,7 @@ def test_chains_hubs_and_loops(spark, task_edges):
         (501, 502),
         (502, 501),
     ]
-    found = tuples(connected_components(frame(spark, "a int, b int", edges), task_edges))
+    found = tuples(connected_components(frame(spark, "a int, b int", edges), contracted))
     assert sorted(found) == sorted(spread_lowest_labels(edges).items())
 
 

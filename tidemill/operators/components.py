@@ -3,10 +3,12 @@
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). They need a number of passes that grows with the logarithm of a
 component's size, not with its diameter, and they never add edges. Nodes that have become leaves
-are set aside as it goes, so each pass is smaller than the last.
+are set aside as it goes, so each pass is smaller than the last. Between passes every task
+contracts the links it happens to hold, which saves passes and is never needed for the result.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,24 +19,26 @@ from tidemill.operators.frames import Routed, route
 from tidemill.operators.joins import lookup
 from tidemill.workspace import materialize
 
-# With no more edges than this left, one task finishes sooner than another pass would start.
-TASK_EDGES = 100_000
+# How many links a task contracts in memory before it hands them on and starts afresh.
+CONTRACTED_LINKS = 500_000
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, contracted_links: int = CONTRACTED_LINKS) -> DataFrame:
     """Each ``node`` with the lowest node of its ``component``, from two columns of linked nodes.
 
     The lowest nodes themselves get no row, and neither does a node without links.
     """
     links = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
-    links = materialize(links.where("high != low").distinct())
+    links = links.where("high != low").distinct()
+    contract = partial(_contract, limit=contracted_links)
     set_aside = []
-    while links.count() > task_edges:
-        leaves, core = _split_leaves(links)
-        set_aside.append(leaves)
-        links = materialize(_small_star(materialize(_large_star(core))))
+    while True:
+        stars, core = _split_leaves(materialize(links.mapInArrow(contract, links.schema)))
+        if core.isEmpty():
+            break
+        set_aside.append(stars)
+        links = _small_star(materialize(_large_star(core)))
 
-    stars = materialize(links.repartition(1).mapInArrow(_union_find, links.schema))
     for leaves in reversed(set_aside):
         stars = materialize(stars.union(_relinked(leaves, stars.toDF("low", "lowest"))))
     return stars.toDF("node", "component")
@@ -68,7 +72,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Replace links by as many or fewer, each straight to the lowest node that they reach."""
     parents = {}
 
     def root(node):
@@ -77,12 +82,17 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = parents[node]
         return node
 
-    schema = None
+    def drained(schema: pa.Schema) -> pa.RecordBatch:
+        stars = pa.record_batch([list(parents), list(map(root, parents))], schema=schema)
+        parents.clear()
+        return stars
+
     for batch in batches:
-        schema = batch.schema
         for ends in zip(*batch.to_pydict().values(), strict=True):
             low, high = sorted(map(root, ends))
             if low != high:
                 parents[high] = low
+            if len(parents) >= limit:
+                yield drained(batch.schema)
     if parents:
-        yield pa.record_batch([list(parents), list(map(root, parents))], schema=schema)
+        yield drained(batch.schema)
