@@ -1,12 +1,27 @@
 """The corpus operators with production settings, over one folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemill.llm import decontamination, jaccard, mixing, quality, secret_scan
+from tidemill.llm import (
+    decontamination,
+    jaccard,
+    licenses,
+    main_text,
+    mixing,
+    quality,
+    secret_scan,
+    tokens,
+    toxicity,
+    warc,
+)
 from tidemill.llm.corpus import read_table
 from tidemill.operators.frames import spread
+from tidemill.workspace import scratch_folder
 
 TRAINING_MIX = mixing.Recipe(mixing.repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2)
+VOCABULARY = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 
 
 def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -14,6 +29,42 @@ def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.judge_documents(_documents(spark, sf_dir)).drop("key")
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, and report from the archives alone how each one is stored."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_pages(read_table(spark, sf_dir, "pages"), folder)
+    captures = warc.assemble_captures(warc.read_records(spark, folder, payloads=False))
+    page_id = warc.field(F.get("metadata", 0)["head"], warc.PAGE_ID_FIELD).cast("long")
+    named = captures.select("capture_id", "response", page_id.alias("page_id"))
+    payload = ("payload_bytes", "payload_digest")
+    return warc.with_originals(named, "page_id", *(f"response.{name}" for name in payload)).select(
+        "page_id",
+        *(F.coalesce(f"original.{name}", f"response.{name}").alias(name) for name in payload),
+        "response.record_type",
+        F.col("original.page_id").alias("refers_to"),
+        "response.url",
+    )
+
+
+def stated_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that every document states, and the sentences by which they were known."""
+    return licenses.scan_licenses(_documents(spark, sf_dir))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences. A third of the labels is held out."""
+    labels = read_table(spark, sf_dir, "labels").where(~_is_held_out())
+    model = toxicity.train_model(read_table(spark, sf_dir, "documents"), labels)
+    scored = toxicity.score_documents(_documents(spark, sf_dir), model, threshold=0.7)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "offending")
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it overflows one context."""
+    counted = tokens.count_tokens(_documents(spark, sf_dir), tokens.load_vocabulary(VOCABULARY))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of secrets, and its text with them redacted."""
     forest = secret_scan.train_forest(secret_scan.starter_findings(spark))
@@ -37,5 +88,15 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.plan_mix(_documents(spark, sf_dir), TRAINING_MIX)
 
 
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every page."""
+    field = main_text.train_extractor(main_text.starter_pages(spark))
+    return main_text.extract_main_text(spread(read_table(spark, sf_dir, "pages")), field)
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_table(spark, sf_dir, "documents"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
