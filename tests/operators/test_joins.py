@@ -53,7 +53,9 @@ def test_sharded_join_spreads_one_key_and_loses_no_pair(spark):
 
 
 def test_rows_without_a_key_do_not_meet_in_one_task(spark):
-    rows = spark.range(8000, numPartitions=16).withColumn("key", F.expr("if(id % 100 = 0, id, NULL)"))
+    rows = spark.range(8000, numPartitions=16).withColumn(
+        "key", F.expr("if(id % 100 = 0, id, NULL)")
+    )
     table = spark.range(8000).toDF("key")
     with settings(spark, {**SMALL_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
         tasks = joins.lookup(rows, table, "key").groupBy(F.spark_partition_id()).count().collect()

@@ -15,6 +15,10 @@ class Routed(NamedTuple):
     passed: DataFrame
     failed: DataFrame
 
+    def select(self, *columns: Column | str) -> "Routed":
+        """The same columns of both outputs."""
+        return Routed(self.passed.select(*columns), self.failed.select(*columns))
+
 
 def route(rows: DataFrame, passes: Column) -> Routed:
     """Split rows by a condition. A null verdict fails."""
@@ -27,6 +31,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many leading underscores as it takes to differ from every column."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters from computing these columns again.
 
@@ -34,8 +46,9 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     repeats a costly parse once per mention. It cannot do so through a generator, and a
     generator of one row costs next to nothing.
     """
-    generated = rows.withColumn("_once", F.explode(F.array(F.struct(*columns))))
-    return generated.withColumns({name: F.col(f"_once.{name}") for name in columns}).drop("_once")
+    once = unused_name(rows, "_once")
+    generated = rows.withColumn(once, F.explode(F.array(F.struct(*columns))))
+    return generated.withColumns({name: F.col(f"{once}.{name}") for name in columns}).drop(once)
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import sum_by_key
-from tidemill.operators.frames import Routed
+from tidemill.operators.frames import Routed, unused_name
 from tidemill.session import shuffle_width
 from tidemill.workspace import materialize
 
@@ -29,10 +29,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     key_hash = place = F.hash(key)
     if how not in ("inner", "left_semi"):
         place = F.when(F.isnull(key), F.spark_partition_id()).otherwise(key_hash)
-    joined = rows.withColumn("_key_hash", place).join(
-        table.withColumn("_key_hash", key_hash), ["_key_hash", key], how
-    )
-    return joined.drop("_key_hash")
+    name = unused_name(rows, "_key_hash")
+    joined = rows.withColumn(name, place).join(table.withColumn(name, key_hash), [name, key], how)
+    return joined.drop(name)
 
 
 def fits_broadcast(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:

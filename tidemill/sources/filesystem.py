@@ -63,9 +63,13 @@ class Folder:
 
         That step is atomic on HDFS and local disks, but not on every object store.
         """
+        self.rename(self.draft_rows(rows), name)
+
+    def draft_rows(self, rows: DataFrame) -> str:
+        """Write a Parquet subfolder that readers skip until it is renamed, and return its name."""
         draft = _draft_name()
         rows.write.parquet(self.path(draft))
-        self.rename(draft, name)
+        return draft
 
     def rename(self, draft: str, name: str) -> None:
         """Give a finished entry its name, which must still be free."""

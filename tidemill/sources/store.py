@@ -8,14 +8,18 @@ deleted here; :meth:`TableStore.unused_folders` tells a retention job what may g
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.operators.frames import Routed, union_all
 from tidemill.sources.csv_files import OWN_CSV_OPTIONS
 from tidemill.sources.filesystem import Folder
+from tidemill.workspace import run_together
 
 # Merges the parts of a table, given oldest first, into the table's rows.
 Merge = Callable[[Sequence[DataFrame]], DataFrame]
@@ -26,6 +30,7 @@ FAN_IN = 8
 LARGE_BYTES = 2**30
 
 _OPTIONS = {"csv": OWN_CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableStore:
@@ -33,7 +38,8 @@ class TableStore:
 
     Tables are Parquet unless ``formats`` says otherwise. ``merges`` names the keyed tables and
     says how their parts combine. An upsert writes only its own rows, so its cost follows the batch
-    and not the table.
+    and not the table. The files of a table in ``sort_keys`` are sorted by that column, which lets
+    a filter on it skip most of each file.
     """
 
     def __init__(
@@ -42,11 +48,13 @@ class TableStore:
         root: str,
         formats: Mapping[str, str] | None = None,
         merges: Mapping[str, Merge] | None = None,
+        sort_keys: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.formats = dict(formats or {})
         self.merges = dict(merges or {})
+        self.sort_keys = dict(sort_keys or {})
 
     def snapshot(self) -> "Snapshot":
         """The tables and marks of the latest commit. Later commits do not affect it."""
@@ -70,6 +78,12 @@ class TableStore:
         with self.change() as change:
             return change.replace(name, rows)
 
+    def deliver(self, outputs: Routed, passed: str, failed: str) -> Routed:
+        """Replace two tables by the two outputs of a check in one commit; return them as stored."""
+        with self.change() as change:
+            writes = map(partial, [change.replace] * 2, (passed, failed), outputs)
+            return Routed(*run_together(self.spark, *writes))
+
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not use. Ask while no job is writing."""
         tables = self.snapshot()
@@ -114,6 +128,17 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def narrowed(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Some keys of a keyed table. ``narrow`` picks them from each part before the merge."""
+        return self._read(name, self._tables[name]["parts"], narrow)
+
+    def partitions(self, name: str, values: Collection) -> DataFrame:
+        """A partitioned table's rows with these dates or numbers. Other parts stay unlisted."""
+        parts, column = self._tables[name]["parts"], self._tables[name]["partition_by"]
+        wanted = {f"{column}={_NULL_PARTITION if each is None else each}" for each in values}
+        rows = self._read(name, [p for p in parts if wanted & set(p["partitions"])] or parts[-1:])
+        return rows.where(F.col(column).isin(list(values)) | (F.isnull(column) & (None in values)))
+
     def folders(self, name: str) -> list[str]:
         """Where the files of a table are, for tools that read them without this library."""
         return [self._store.folder.path(part["folder"]) for part in self._tables[name]["parts"]]
@@ -122,42 +147,57 @@ class Snapshot(Mapping[str, DataFrame]):
         """The text that records this state."""
         return json.dumps({"marks": self.marks, "tables": self._tables}, sort_keys=True)
 
-    def _read(self, name: str, parts: Sequence[dict]) -> DataFrame:
+    def _read(
+        self,
+        name: str,
+        parts: Sequence[dict],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         store, table = self._store, self._tables[name]
         paths = [store.folder.path(part["folder"]) for part in parts]
-        reader = store.spark.read.schema(StructType.fromJson(table["schema"]))
+        schema = StructType.fromJson(table["schema"])
+        reader = store.spark.read.schema(schema)
         reader = reader.format(table["format"]).options(**_OPTIONS.get(table["format"], {}))
+        if table.get("partition_by"):
+            # Spark finds partition folders below one root at a time.
+            return narrow(union_all(map(reader.load, paths)).select(*schema.names))
         if not table["keyed"] or len(paths) == 1:
-            return reader.load(paths)
+            return narrow(reader.load(paths))
         if name not in store.merges:
             raise ValueError(f"The parts of {name} must be merged: read it through its job.")
-        return store.merges[name]([reader.load(path) for path in paths])
+        return store.merges[name]([narrow(reader.load(path)) for path in paths])
 
 
 class Change(Snapshot):
     """A commit in the making. It reads its own writes; nobody else sees them yet."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._tables[name] = self._new_table(name, rows)
-        self._tables[name]["parts"] = [self._write(name, rows, None, partition_by)]
+        self._tables[name] = self._new_table(name, rows, partition_by)
+        self._tables[name]["parts"] = [self._write(name, rows, generation=None)]
         return self[name]
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to an unpartitioned table, which is created if need be."""
-        parts = self._tables.setdefault(name, self._new_table(name, rows))["parts"]
-        parts.append(self._write(name, rows, generation=0))
+    def append(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, compact: bool = True
+    ) -> None:
+        """Add ``rows`` to a table, which is created if need be.
+
+        Without ``compact`` their files are never rewritten together with those of other appends.
+        """
+        parts = self._tables.setdefault(name, self._new_table(name, rows, partition_by))["parts"]
+        parts.append(self._write(name, rows, generation=0 if compact else None))
         self._compact(name, parts)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Merge ``rows`` into a keyed table by the store's rule for it."""
         self.append(name, self._store.merges[name]([rows]))
 
-    def _new_table(self, name: str, rows: DataFrame) -> dict:
+    def _new_table(self, name: str, rows: DataFrame, partition_by: str | None) -> dict:
         return {
             "schema": rows.schema.jsonValue(),
             "format": self._store.formats.get(name, "parquet"),
             "keyed": name in self._store.merges,
+            "partition_by": partition_by,
             "parts": [],
         }
 
@@ -172,14 +212,15 @@ class Change(Snapshot):
             generation += 1
             parts[-FAN_IN:] = [self._write(name, self._read(name, newest), generation)]
 
-    def _write(
-        self, name: str, rows: DataFrame, generation: int | None, partition_by: Sequence[str] = ()
-    ) -> dict:
+    def _write(self, name: str, rows: DataFrame, generation: int | None) -> dict:
         folder = f"tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        file_format = self._tables[name]["format"]
-        writer = rows.write.format(file_format).options(**_OPTIONS.get(file_format, {}))
-        writer.partitionBy(*partition_by).save(self._store.folder.path(folder))
-        return {"folder": folder, "generation": generation}
+        table, root = self._tables[name], self._store.folder
+        if name in self._store.sort_keys:
+            rows = rows.sortWithinPartitions(self._store.sort_keys[name])
+        writer = rows.write.format(table["format"]).options(**_OPTIONS.get(table["format"], {}))
+        writer.save(root.path(folder), partitionBy=table.get("partition_by"))
+        partitions = root.names(folder) if table.get("partition_by") else []
+        return {"folder": folder, "generation": generation, "partitions": partitions}
 
 
 def _manifest_name(version: int) -> str:
