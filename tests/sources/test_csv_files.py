@@ -1,7 +1,7 @@
 import random
 
-from tests.support import assert_same_rows, frame
-from tidemill.sources.csv_files import read_text_csv
+from tests.support import assert_same_rows, frame, settings
+from tidemill.sources.csv_files import MISSHAPEN, read_text_csv, split_misshapen
 from tidemill.sources.store import TableStore
 
 
@@ -25,5 +25,15 @@ def test_earlier_output_is_replaced_and_empty_text_comes_back_null(spark, tmp_pa
 
 def test_windows_line_endings_and_quoted_commas_are_read(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b'Id,Address\r\n007,"1 Mill Lane, ""Annex"""\r\n-4021,\r\n')
-    found = read_text_csv(spark, str(tmp_path / "in.csv"), ["id", "address"])
+    found, _ = split_misshapen(read_text_csv(spark, str(tmp_path / "in.csv"), ["id", "address"]))
     assert_same_rows(found, [("007", '1 Mill Lane, "Annex"'), ("-4021", None)])
+
+
+def test_short_and_long_lines_are_set_aside_and_a_file_spans_tasks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Id,City\n" + "1,Elm\n" * 2000 + "2\n3,Elm,more\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        records = read_text_csv(spark, str(tmp_path / "in.csv"), ["id", "city"])
+        assert records.rdd.getNumPartitions() > 1
+        sound, misshapen = split_misshapen(records)
+        assert_same_rows(sound.select("id"), [("1",)] * 2000)
+        assert_same_rows(misshapen.select("id", MISSHAPEN), [("2", "2"), ("3", "3,Elm,more")])

@@ -1,12 +1,16 @@
 import os
 from datetime import UTC, datetime, timedelta
 
+import pytest
+
 from tests.support import assert_same_rows, settings, tuples
-from tidemill.sources.landing import LandingArchive, file_lines, stream_file_lines
+from tidemill.sources.intake import FileIntake
+from tidemill.sources.landing import file_lines
 from tidemill.sources.store import TableStore
 from tidemill.streaming.batches import store_batches
 
 NOON = datetime(2025, 6, 2, 12, tzinfo=UTC)
+MINUTE = timedelta(minutes=1)
 
 
 def land(folder, name, text, changed=NOON):
@@ -33,25 +37,63 @@ def test_a_file_split_over_tasks_keeps_its_line_order(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
-def test_a_stream_takes_each_finished_file_once(spark, tmp_path):
-    source, store = tmp_path / "in", TableStore(spark, tmp_path / "out")
+@pytest.fixture
+def source(tmp_path):
+    return tmp_path / "in"
+
+
+@pytest.fixture
+def intake(spark, source, tmp_path):
+    return FileIntake(spark, source, tmp_path / "intake", "*.{csv,json}", MINUTE)
+
+
+def taken(intake):
+    return [line.line_text for line in intake.lines().orderBy("line_id").collect()]
+
+
+def test_a_stream_takes_each_finished_file_once(spark, intake, source, tmp_path):
+    store = TableStore(spark, tmp_path / "out")
     land(source, "a.csv", "\N{BYTE ORDER MARK}head\r\n\r\nrow\r\n")
     land(source, "b.tmp", "unfinished")
-    drain(stream_file_lines(spark, str(source), "*.csv"), store)
-    land(source, "b.csv", "done")
-    lines = drain(stream_file_lines(spark, str(source), "*.csv"), store)
-    expected = [("a.csv", 1, "head"), ("a.csv", 2, ""), ("a.csv", 3, "row"), ("b.csv", 1, "done")]
+    land(source, "empty.csv", "")
+    intake.collect()
+    drain(intake.stream(), store)
+    land(source, "b [1].csv", "moved in", NOON - 99 * MINUTE)
+    land(source, "c.json", "[\n  {}\n]\n")
+    intake.collect()
+    expected = [("a.csv", 1, "head"), ("a.csv", 2, ""), ("a.csv", 3, "row")]
+    expected += [("b [1].csv", 1, "moved in"), ("c.json", 1, "[\n  {}\n]")]
+    lines = drain(intake.stream(), store)
     assert_same_rows(lines.select("file_name", "line_no", "line_text"), expected)
 
 
-def test_the_archive_waits_until_a_file_has_settled(spark, tmp_path):
-    source, minute = tmp_path / "in", timedelta(minutes=1)
-    archive = LandingArchive(spark, tmp_path / "archive")
-    land(source, "settled.csv", "a\nb\n", NOON - minute)
+def test_the_intake_waits_until_a_file_has_settled(intake, source):
+    land(source, "settled.csv", "a\nb\n", NOON - MINUTE)
     land(source, "growing.csv", "c\n")
-    archive.collect(str(source), minute, now=NOON)
-    land(source, "growing.csv", "c\nd\n", NOON + minute)
-    archive.collect(str(source), minute, now=NOON + minute)
-    archive.collect(str(source), minute, now=NOON + 2 * minute)
-    lines = drain(archive.stream(), TableStore(spark, tmp_path / "out"))
-    assert sorted(tuples(lines.select("line_id", "line_text"))) == list(enumerate("abcd", start=1))
+    assert intake.collect(NOON)
+    land(source, "growing.csv", "c\nd\n", NOON + MINUTE)
+    assert intake.collect(NOON + MINUTE)
+    assert not intake.collect(NOON + 2 * MINUTE)
+    assert sorted(tuples(intake.lines().select("line_id", "line_text"))) == [*enumerate("abcd", 1)]
+
+
+def test_a_file_that_changes_after_it_was_taken_loses_and_repeats_nothing(intake, source):
+    versions = ["a\nb", "a\nbc\nd\n", "a\nbc\nd\ne\n", "a\nbc\nd\ne\n", "x\nd\n"]
+    for minutes, text in enumerate(versions):
+        land(source, "log.csv", text, NOON + minutes * MINUTE)
+        intake.collect()
+    assert taken(intake) == ["a", "b", "bc", "d", "e", "x", "d"]
+
+
+def test_a_stop_before_publishing_is_made_good_and_many_files_come_in_turns(
+    intake, source, monkeypatch
+):
+    for name in "abc":
+        land(source, f"{name}.csv", name)
+    monkeypatch.setattr("tidemill.sources.intake.FILES_PER_DELIVERY", 2)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(intake._lines, "rename", None)
+        intake.collect()
+    assert taken(intake) == []
+    intake.collect()
+    assert taken(intake) == ["a", "b", "c"]

@@ -7,8 +7,14 @@ line break. With the options here, only the difference between empty text and nu
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemill.operators.frames import Routed, route
+
+# The column that holds the whole text of a record with too few or too many fields.
+MISSHAPEN = "misshapen_line"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -31,12 +37,23 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 
 def read_text_csv(
-    spark: SparkSession, source: str, columns: Sequence[str], multi_line: bool = True
+    spark: SparkSession, source: str, columns: Sequence[str], multi_line: bool = False
 ) -> DataFrame:
     """Read another system's headed CSV, with either line ending, as raw text by position.
 
-    A file can be split over tasks only if no field spans lines, that is without ``multi_line``. A
-    record with the wrong number of fields stops the job rather than shift values silently.
+    A record with the wrong number of fields has its text in the extra column :data:`MISSHAPEN`;
+    see :func:`split_misshapen`. With ``multi_line`` a field may span lines, but a file can then
+    no longer be split over tasks.
     """
-    reader = spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS)
+    reader = spark.read.schema(text_schema([*columns, MISSHAPEN])).options(**CSV_OPTIONS)
+    # A parser that skips unused columns cannot count a record's fields.
+    reader = reader.options(
+        mode="PERMISSIVE", columnNameOfCorruptRecord=MISSHAPEN, columnPruning=False
+    )
     return reader.csv(source, multiLine=multi_line)
+
+
+def split_misshapen(records: DataFrame) -> Routed:
+    """The records with the right number of fields, and the others with their text."""
+    sound, misshapen = route(records, F.isnull(MISSHAPEN))
+    return Routed(sound.drop(MISSHAPEN), misshapen)

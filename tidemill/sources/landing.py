@@ -2,20 +2,18 @@
 
 Every job that parses text takes the same five columns: ``line_id``, ``file_name``,
 ``arrived_at``, ``line_no`` (from 1 in each file) and ``line_text``. They can come from the
-``landing_lines`` table or straight from a folder of files, at once or as a stream. Source files
-are never moved or changed.
+``landing_lines`` table, from files that are complete, or through :mod:`~tidemill.sources.intake`
+from a folder in which files keep arriving. Source files are never moved or changed.
 """
 
-from datetime import UTC, datetime, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import utc_time
-from tidemill.operators.joins import lookup
+from tidemill.operators.joins import lookup_measured
 from tidemill.operators.ordering import number_rows
-from tidemill.sources.filesystem import Folder
 from tidemill.sources.tables import BATCH_BYTES, read_table, stream_table
+from tidemill.workspace import materialize
 
 LINE_COLUMNS = ("line_id", "file_name", "arrived_at", "line_no", "line_text")
 LINE_SCHEMA = (
@@ -40,94 +38,45 @@ def file_lines(spark: SparkSession, source: str) -> DataFrame:
 
     A large file is split over tasks like any other text input.
     """
-    return _numbered_lines(spark.read.text(source), first_id=1)
-
-
-def stream_file_lines(
-    spark: SparkSession, source: str, pattern: str = "*", batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """The lines of each new file that matches ``pattern``, once, as a stream.
-
-    This suits feeds of small files that get their final name only when complete; otherwise use a
-    :class:`LandingArchive`. A stream has no overall order, so ``line_id`` is a fingerprint. A
-    ``.json`` file is one value however it is laid out, and comes as one line.
-    """
-    files = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(
-        source, wholetext=True, pathGlobFilter=pattern
-    )
-    body = F.regexp_replace("value", r"\A\x{FEFF}|(?:\r\n|\r|\n)\z", "")
-    is_json = F.col("file_name").endswith(".json")
-    texts = F.when(is_json, F.array(body)).otherwise(F.split(body, r"\r\n|\r|\n"))
-    lines = files.select(*_file_columns(), "value").select(
-        "*", F.posexplode(texts).alias("position", "line_text")
-    )
-    numbered = lines.withColumn("line_no", F.col("position").cast("bigint") + 1)
-    return numbered.withColumn("line_id", F.xxhash64("file_path", "line_no")).select(*LINE_COLUMNS)
+    return numbered_lines(with_file_places(spark.read.text(source))).select(*LINE_COLUMNS)
 
 
-def in_file_order(scan: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Number the rows of a file scan by file age, file name and position in the file.
-
-    Adds ``file_path``, ``file_name`` and ``arrived_at`` as well.
-    """
-    placed = scan.select(
+def with_file_places(scan: DataFrame) -> DataFrame:
+    """Add ``file_path``, ``file_name``, ``arrived_at`` and where in its file each row stands."""
+    # The metadata spells the name as in a URI, where a plus sign is no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return scan.select(
         "*",
-        *_file_columns(),
+        F.col("_metadata.file_path").alias("file_path"),
+        name.alias("file_name"),
+        utc_time(F.col("_metadata.file_modification_time")).alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_position"),
     )
-    order = ["arrived_at", "file_path", "_split", "_position"]
-    return number_rows(placed, order, name, start).drop("_split", "_position")
 
 
-class LandingArchive:
-    """Lines copied from files of any size once their producer has stopped writing to them.
+def in_file_order(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan by file age, file name and position in the file.
 
-    Spark's file stream would take a half-written file and never look at it again. Here a
-    scheduled :meth:`collect` waits until a file is old enough, and jobs stream the archive.
+    Adds ``file_path``, ``file_name`` and ``arrived_at`` as well.
     """
+    return _numbered(with_file_places(scan), name, start=1)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._folder = Folder(spark, root)
-        self._folder.create()
-
-    def collect(self, source: str, min_age: timedelta, now: datetime | None = None) -> None:
-        """Archive the files last changed since the previous call and at least ``min_age`` ago.
 
-        Each delivery's name holds its cut-off time and last line id, so the progress is saved by
-        the same rename that publishes the lines.
-        """
-        since, last_id = map(int, max(self._folder.names(), default="0-0").split("-"))
-        until = int(((now or datetime.now(UTC)) - min_age).timestamp() * 1000)
-        changed = F.unix_millis("_metadata.file_modification_time")
-        settled = self._spark.read.text(source).where((changed > since) & (changed <= until))
-        lines = _numbered_lines(settled, first_id=last_id + 1)
-        if count := lines.count():
-            self._folder.publish_rows(f"{until:015d}-{last_id + count}", lines)
-
-    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """All archived lines, past and future, as a stream."""
-        reader = self._spark.readStream.schema(LINE_SCHEMA)
-        reader = reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
-        return reader.parquet(self._folder.uri)
+def numbered_lines(placed: DataFrame, first_id: int = 1) -> DataFrame:
+    """Turn a text scan :func:`with_file_places` into lines. Further columns stay."""
+    lines = _numbered(placed, "line_id", first_id).withColumnRenamed("value", "line_text")
+    firsts = materialize(lines.groupBy("file_path").agg(F.min("line_id").alias("first_id")))
+    line_no = F.col("line_id") - F.col("first_id") + 1
+    return (
+        lookup_measured(lines, firsts, "file_path").withColumn("line_no", line_no).drop("first_id")
+    )
 
 
 def _in_folder(landing: DataFrame, folder: str) -> DataFrame:
     return landing.where(F.col("folder") == folder).select(*LINE_COLUMNS)
 
 
-def _file_columns() -> list[Column]:
-    return [
-        F.col("_metadata.file_path").alias("file_path"),
-        # The metadata spells the name as in a URI, where a plus sign is no space.
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        utc_time(F.col("_metadata.file_modification_time")).alias("arrived_at"),
-    ]
-
-
-def _numbered_lines(scan: DataFrame, first_id: int) -> DataFrame:
-    lines = in_file_order(scan, "line_id", first_id).withColumnRenamed("value", "line_text")
-    firsts = lines.groupBy("file_path").agg(F.min("line_id").alias("first_id"))
-    line_no = F.col("line_id") - F.col("first_id") + 1
-    return lookup(lines, firsts, "file_path").withColumn("line_no", line_no).select(*LINE_COLUMNS)
+def _numbered(placed: DataFrame, name: str, start: int) -> DataFrame:
+    order = ["arrived_at", "file_path", "_split", "_position"]
+    return number_rows(placed, order, name, start).drop("_split", "_position")
