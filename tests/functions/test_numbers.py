@@ -44,3 +44,10 @@ def test_a_null_verdict_breaks_its_rule(spark):
         return broken_rules({"positive": value > 0, "even": value % 2 == 0})
 
     assert evaluate(spark, check, [2, 1, None], "int") == [[], ["even"], ["positive", "even"]]
+
+
+def test_a_double_is_printed_with_the_fewest_digits_that_read_back(spark):
+    values = [59.0, 1e7, 2e23, 1e23, 1.5e-4, 0.1 + 0.2, 1.2345678901234567e30, 1.00000000000001e-20]
+    expected = "59.0 1.0E7 2.0E23 1.0E23 1.5E-4 0.30000000000000004 1.2345678901234567E30"
+    printed = evaluate(spark, numbers.shortest_text, values, "double")
+    assert printed == [*expected.split(), "1.00000000000001E-20"]

@@ -40,3 +40,9 @@ def test_invalid_lines_are_stored_beside_the_report(spark, tmp_path):
 def test_names_are_counted_before_validation(spark):
     expected = [("Ada", 2), ("Bo", 1), ("Cy", 1), ('"Dee', 1), ("", 1), ("Eve", 2)]
     assert_same_rows(staff.name_counts(lines_of(spark, "staff.txt", FILE)), expected)
+
+
+def test_valid_and_invalid_lines_are_delivered_separately(spark, small_tables):
+    outputs = queries.employee_line_routing(spark, small_tables)
+    places = outputs.selectExpr("is_valid", "contains(input_file_name(), '/tables/employees/')")
+    assert_same_rows(places.distinct(), [(True, True), (False, False)])

@@ -24,7 +24,7 @@ from tidemill.plans.orders.buyers import frequent_buyers
 from tidemill.plans.orders.totals import DailySales, FileAudit
 from tidemill.plans.statements import statement
 from tidemill.sources.filesystem import Folder
-from tidemill.sources.landing import stream_landed_lines
+from tidemill.sources.landing import landed_lines, stream_landed_lines
 from tidemill.sources.store import TableStore
 from tidemill.streaming.topics import FolderTopic
 
@@ -104,7 +104,7 @@ def test_a_message_is_compact_json_with_unquoted_numbers(spark):
 
 
 def test_validation_filters_at_the_scan_and_splits_each_line_once(spark, small_tables):
-    plan = final_plan(queries.order_feed_rule_check(spark, small_tables))
+    plan = final_plan(validation.accepted_orders(landed_lines(spark, small_tables, "order_feed")))
     assert "EqualTo(folder,order_feed)" in plan
     assert plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan
@@ -164,7 +164,7 @@ def test_small_batches_put_every_line_in_exactly_one_table(spark, small_tables,
     assert_same_rows(accepted.union(rejected), data_lines)
 
 
-def test_dedupe_remembers_today_over_a_restart_and_forgets_past_days(spark, tmp_path):
+def test_dedupe_remembers_over_a_restart_and_a_far_future_line_costs_no_other(spark, tmp_path):
     target = str(tmp_path / "distinct")
 
     def arrive(days_later, *texts):
@@ -173,12 +173,47 @@ def test_dedupe_remembers_today_over_a_restart_and_forgets_past_days(spark, tmp_
         add_rows(tmp_path, "landing_lines", lines)
         query = flows.start_dedupe(feed(spark, tmp_path), target)
         query.awaitTermination()
-        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        assert query.lastProgress["stateOperators"] == []
+        return flows.deduplicated_orders(spark, target).count()
 
     assert arrive(0, order(), order()) == 1
-    assert arrive(0, order(), order(quantity="3")) == 2
-    assert arrive(2, order()) == 1
-    assert spark.read.parquet(target).count() == 3
+    assert arrive(9000, order()) == 2
+    assert arrive(0, order(), order(quantity="3")) == 3
+    assert arrive(2, order()) == 4
+    today = TableStore(spark, target).snapshot().partitions("distinct_orders", [ARRIVAL.date()])
+    assert today.count() == 2 and all("=2025-06-02/" in name for name in today.inputFiles())
+
+
+def test_dedupe_is_the_same_for_shuffled_files_small_batches_and_a_stop(spark, tables, tmp_path):
+    target, files = tmp_path / "distinct", deliveries(tables, "landing_lines", 6)
+    for some in (files[:3], files[3:]):
+        for rows in some:
+            add_file(tmp_path, "landing_lines", rows)
+        lines = stream_landed_lines(spark, str(tmp_path), "order_feed", batch_bytes=1)
+        flows.start_dedupe(lines, str(target)).awaitTermination()
+        forget_last_batch(target / "checkpoint")
+    assert TableStore(spark, target).snapshot().version == 6
+    found = flows.deduplicated_orders(spark, str(target))
+    assert_matches_sql(found, tables, sql("order_stream_dedupe"))
+
+
+@pytest.mark.parametrize(
+    ("name", "passes", "table"),
+    [
+        ("order_feed_schema_check", "reason IS NULL", "/tables/orders/"),
+        ("order_feed_rule_check", "passed", "/tables/passing_orders/"),
+    ],
+)
+def test_a_check_delivers_two_separate_outputs(spark, small_tables, name, passes, table):
+    outputs = getattr(queries, name)(spark, small_tables)
+    places = outputs.select(F.expr(passes), F.input_file_name().contains(table)).distinct()
+    assert_same_rows(places, [(True, True), (False, False)])
+
+
+def test_a_huge_price_gets_its_shortest_digits(spark):
+    lines = lines_of(spark, "orders.csv", ["header", order(price="2" + "0" * 23)])
+    [(message,)] = tuples(validation.accepted_orders(lines).select(flows.order_message()))
+    assert '"quantity":2,"price":2.0E23,"order_date"' in message
 
 
 def test_frequent_buyers_in_the_feed(spark, tables):

@@ -1,10 +1,16 @@
 """The JDBC and Kafka adapters, up to the point where Spark's own connectors take over."""
 
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import assert_same_rows, frame
 from tidemill.sources.database import JdbcTable
-from tidemill.streaming.topics import MESSAGE_FIELDS, from_kafka_records, to_kafka_records
+from tidemill.streaming.topics import (
+    MESSAGE_FIELDS,
+    KafkaTopic,
+    from_kafka_records,
+    to_kafka_records,
+)
 
 
 def test_a_database_poll_asks_for_bounds_and_then_reads_that_range(spark, monkeypatch):
@@ -38,3 +44,20 @@ def test_payload_and_lineage_survive_as_kafka_records(spark):
     headers = "array<struct<key:string,value:binary>>"
     assert records.dtypes == [("value", "binary"), ("headers", headers)]
     assert_same_rows(from_kafka_records(records), rows)
+
+
+def test_a_kafka_topic_is_written_with_all_acks_and_read_in_bounded_batches(spark, monkeypatch):
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in MESSAGE_FIELDS.items())
+    messages, calls = frame(spark, schema, [(7, "{}", "feed", "orders", "noon", "a.csv")]), []
+
+    def stand_in(_connector, **options):
+        calls.append(options)
+        return to_kafka_records(messages)
+
+    monkeypatch.setattr(DataFrameWriter, "save", stand_in)
+    monkeypatch.setattr(DataStreamReader, "load", stand_in)
+    topic = KafkaTopic(spark, "broker.example:9092", "orders", batch_messages=1000)
+    topic.publish(messages, "first")
+    assert_same_rows(topic.subscribe(), messages)
+    assert calls[0].items() >= {"format": "kafka", "topic": "orders", "kafka.acks": "all"}.items()
+    assert calls[1].items() >= {"subscribe": "orders", "maxOffsetsPerTrigger": "1000"}.items()

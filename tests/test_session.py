@@ -1,19 +1,15 @@
 from tests.support import settings
-from tidemill.session import shuffle_width, sized_state
+from tidemill.session import shuffle_width
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def test_a_configured_shuffle_width_is_kept(spark):
     with settings(spark, {PARTITIONS: "3000"}):
-        with sized_state(spark):
-            assert shuffle_width(spark) == 3000
-        assert spark.conf.get(PARTITIONS) == "3000"
+        assert shuffle_width(spark) == 3000
 
 
-def test_without_one_state_follows_the_cores_and_the_session_is_left_as_it_was(spark):
+def test_without_one_the_width_follows_the_cores(spark):
     with settings(spark, {PARTITIONS: "8"}):
         spark.conf.unset(PARTITIONS)
-        with sized_state(spark):
-            assert int(spark.conf.get(PARTITIONS)) == spark.sparkContext.defaultParallelism
-        assert spark.conf.get(PARTITIONS, None) is None
+        assert shuffle_width(spark) == spark.sparkContext.defaultParallelism

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemill.functions.choices import first_match
 from tidemill.functions.text import full_match
 
 MONEY = "decimal(18,2)"
@@ -43,3 +44,16 @@ def rounded_mean(value: Column | str, places: int) -> Column:
 def add_amounts(first: Column | str, second: Column | str) -> Column:
     """The sum of two money amounts, where null counts as nothing."""
     return (F.zeroifnull(first) + F.zeroifnull(second)).cast(MONEY)
+
+
+def shortest_text(number: Column) -> Column:
+    """A double as Spark prints it, but never with more digits than it takes to read it back.
+
+    Before Java 19 some very large and very small doubles get too many: 2e23 comes out as
+    ``1.9999999999999998E23``.
+    """
+    printed = number.cast("string")
+    roundings = (F.format_string(f"%.{digits - 1}E", number) for digits in (15, 16, 17))
+    shortest = first_match((text.cast("double") == number, text) for text in roundings)
+    tidy = F.regexp_replace(shortest, r"(?<=[0-9])0*E\+?(-?)0*", "E$1")
+    return F.when((F.length(printed) > 16) & printed.contains("E"), tidy).otherwise(printed)

@@ -1,7 +1,9 @@
 """The employee jobs over the ``employees`` folder of the landing table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemill.operators.frames import route, union_all
 from tidemill.plans.employees import staff
 from tidemill.sources.landing import landed_lines
 from tidemill.sources.store import TableStore
@@ -17,8 +19,10 @@ def department_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def employee_line_routing(spark: SparkSession, tables: str) -> DataFrame:
-    """Every employee line, marked valid or not, with the typed fields of the valid ones."""
-    return staff.check_lines(landed_lines(spark, tables, _FOLDER))
+    """Store the typed valid records apart from the invalid lines, and return both outputs."""
+    outputs = route(staff.check_lines(landed_lines(spark, tables, _FOLDER)), F.col("is_valid"))
+    store = TableStore(spark, scratch_folder(spark, "employee-routing"))
+    return union_all(store.deliver(outputs, "employees", "invalid_lines"))
 
 
 def employee_name_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.functions.dates import clock_text
+from tidemill.functions.numbers import shortest_text
 from tidemill.operators.frames import route
 from tidemill.plans.orders.validation import ORDER_FIELDS, accepted_orders, data_lines, validate
-from tidemill.session import sized_state
 from tidemill.sources.store import Change, TableStore
-from tidemill.streaming.batches import BATCH_MARK, cached, start, store_batches
+from tidemill.streaming.batches import BATCH_MARK, cached, store_batches
 from tidemill.streaming.dated_folders import FOLDER_PARTS, read_dated_folders, write_dated_folders
-from tidemill.streaming.dedupe import distinct_per_day
+from tidemill.streaming.dedupe import DistinctPerDay
 from tidemill.streaming.topics import Topic
 
 # The lineage tags that every record of the feed carries.
@@ -44,7 +44,13 @@ def with_lineage(lines: DataFrame) -> DataFrame:
 
 def order_message() -> Column:
     """An order as one compact JSON object, with its fields in file order."""
-    return F.to_json(F.struct(*ORDER_FIELDS))
+    names = list(ORDER_FIELDS)
+    cut = names.index("price")
+    head, tail = (F.to_json(F.struct(*part)) for part in (names[:cut], names[cut + 1 :]))
+    price = F.concat(F.lit('"price":'), shortest_text(F.col("price")))
+    spliced = F.concat_ws(",", F.rtrim(head, F.lit("}")), price, F.ltrim(tail, F.lit("{")))
+    is_finite = F.abs("price") < float("inf")
+    return F.when(is_finite, spliced).otherwise(F.to_json(F.struct(*names)))
 
 
 def start_producer(
@@ -81,7 +87,10 @@ def _start_validation(
             deliver(accepted, change)
             change.append(QUARANTINE, rejected.select(*_ORIGIN, "stage", "reasons", "line_text"))
 
-    return store_batches(validate(with_lineage(data_lines(lines))), store, write, every)
+    # Only the quarantine needs a line's text, so a cached batch does not hold good orders twice.
+    checked = validate(with_lineage(data_lines(lines)))
+    checked = checked.withColumn("line_text", F.when(F.isnotnull("stage"), F.col("line_text")))
+    return store_batches(checked, store, write, every)
 
 
 def start_consumer(topic: Topic, target: str, every: str | None = None) -> StreamingQuery:
@@ -115,6 +124,13 @@ def start_dedupe(lines: DataFrame, target: str, every: str | None = None) -> Str
     """Append to a Parquet table the first copy of each accepted line on each day of arrival."""
     arrival_date = F.col("arrived_at").cast("date").alias("arrival_date")
     orders = accepted_orders(lines).select(arrival_date, "line_text", "order_id")
-    writer = distinct_per_day(orders, "arrival_date").writeStream.format("parquet")
-    with sized_state(lines.sparkSession):
-        return start(writer.option("path", target), f"{target}/_checkpoint", every)
+    return _distinct_orders(lines.sparkSession, target).follow(orders, every)
+
+
+def deduplicated_orders(spark: SparkSession, target: str) -> DataFrame:
+    """The lines that :func:`start_dedupe` has stored."""
+    return _distinct_orders(spark, target).read()
+
+
+def _distinct_orders(spark: SparkSession, target: str) -> DistinctPerDay:
+    return DistinctPerDay(TableStore(spark, target), "distinct_orders", "arrival_date")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.operators.frames import spread
+from tidemill.operators.frames import spread, union_all
 from tidemill.plans.orders import flows, validation
 from tidemill.plans.orders.buyers import frequent_buyers
 from tidemill.plans.orders.totals import DailySales, FileAudit
@@ -37,15 +37,19 @@ def _run_both_flows(spark: SparkSession, tables: str) -> str:
 
 
 def order_feed_schema_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Every data line as a typed order, or with the reason why it is none."""
-    checked = validation.check_schema(_data_lines(spark, tables))
-    return checked.select("line_id", "reason", *validation.ORDER_FIELDS)
+    """Store the typed orders apart from the lines that are none, and return both outputs."""
+    sides = validation.split_by_schema(_data_lines(spark, tables))
+    outputs = sides.select("line_id", "reason", *validation.ORDER_FIELDS)
+    store = TableStore(spark, scratch_folder(spark, "order-schema-check"))
+    return union_all(store.deliver(outputs, "orders", "malformed_lines"))
 
 
 def order_feed_rule_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Every well-formed order with the business rules that it breaks."""
-    orders = validation.split_by_schema(_data_lines(spark, tables)).passed
-    return validation.check_rules(orders).select("line_id", "order_id", "passed", "failed_rules")
+    """Store the orders that keep all business rules apart from the others; return both outputs."""
+    sides = validation.split_by_rules(validation.split_by_schema(_data_lines(spark, tables)).passed)
+    outputs = sides.select("line_id", "order_id", "passed", "failed_rules")
+    store = TableStore(spark, scratch_folder(spark, "order-rule-check"))
+    return union_all(store.deliver(outputs, "passing_orders", "failing_orders"))
 
 
 def order_feed_timestamps(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,7 +99,7 @@ def order_stream_dedupe(spark: SparkSession, tables: str) -> DataFrame:
     """The accepted lines without their repeats from the same day of arrival."""
     target = scratch_folder(spark, "distinct-orders")
     flows.start_dedupe(_feed(spark, tables), target).awaitTermination()
-    return spark.read.parquet(target)
+    return flows.deduplicated_orders(spark, target)
 
 
 def approx_frequent_buyers(spark: SparkSession, tables: str) -> DataFrame:

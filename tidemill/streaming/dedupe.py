@@ -1,35 +1,38 @@
-"""Removing repeats from a stream with bounded state."""
+"""Removing repeats from a stream, in any order of arrival and with no state beyond a batch."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-_SECONDS_PER_DAY = 86_400
-
+from tidemill.sources.store import Change, TableStore
+from tidemill.streaming.batches import cached, store_batches
 
-def distinct_per_day(stream: DataFrame, day: str, grace_days: int = 1) -> DataFrame:
-    """The first copy of each row, where the date column ``day`` is part of the row.
+_DIGEST = "row_digest"
 
-    A day is over once the stream has seen one more than ``grace_days`` later. Its state is then
-    dropped, as is any row that still comes for it, so ``day`` should be a day of arrival.
-    """
-    midnight = F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
-    return (
-        stream.mapInArrow(_distinct_within_batches, stream.schema)
-        .withColumn("_midnight", midnight)
-        .withWatermark("_midnight", f"{grace_days + 1} days")
-        .dropDuplicates()
-        .drop("_midnight")
-    )
 
+class DistinctPerDay:
+    """A stored table with the first copy of each row, where the date column ``day`` is part of it.
 
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which streaming deduplication does not do by itself.
-
-    Without this, a flood of one row would all land on the task that owns its state.
+    The table itself is the memory. A batch is compared with the digests stored for its own days,
+    so a day that is over costs nothing, and a row that comes however late is still judged rightly.
     """
-    for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+
+    def __init__(self, store: TableStore, table: str, day: str):
+        self._store, self._table, self._day = store, table, day
+
+    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Append the rows of ``stream`` that the table does not hold yet."""
+        return store_batches(stream, self._store, self._append_new, every)
+
+    def read(self) -> DataFrame:
+        """The distinct rows so far."""
+        return self._store.read(self._table).drop(_DIGEST)
+
+    def _append_new(self, batch: DataFrame, change: Change) -> None:
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*batch.columns)), 256))
+        with cached(batch.distinct().withColumn(_DIGEST, digest)) as rows:
+            if self._table in change:
+                days = [day for (day,) in rows.select(self._day).distinct().collect()]
+                stored = change.partitions(self._table, days).select(_DIGEST)
+                rows = rows.join(stored, _DIGEST, "left_anti")
+            change.append(self._table, rows, partition_by=self._day)

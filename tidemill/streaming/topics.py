@@ -63,13 +63,15 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, which needs the ``spark-sql-kafka`` package. Lineage travels in headers.
 
-    Spark writes to Kafka at least once: a retry can repeat messages, but loses none.
+    Spark writes to Kafka at least once: a retry can repeat messages, but loses none. A consumer
+    takes at most ``batch_messages`` at a time, also when it starts far behind.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    batch_messages: int = 50_000_000
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """See :meth:`Topic.publish`. Waits until all replicas have each message."""
@@ -79,7 +81,12 @@ class KafkaTopic:
     def subscribe(self) -> DataFrame:
         """See :meth:`Topic.subscribe`."""
         options = self._options(
-            {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+            {
+                "subscribe": self.name,
+                "startingOffsets": "earliest",
+                "includeHeaders": "true",
+                "maxOffsetsPerTrigger": str(self.batch_messages),
+            }
         )
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
