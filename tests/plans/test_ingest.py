@@ -1,19 +1,29 @@
 import json
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import ARRIVAL, add_rows, assert_matches_sql, assert_same_rows, frame, lines_of
+from tests.support import (
+    ARRIVAL,
+    add_file,
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    lines_of,
+)
 from tidemill.plans.ingest import cleaning, mixed_files, queries
 from tidemill.plans.ingest.jobs import SalesIngest, TableCopy
 from tidemill.plans.statements import statement
-from tidemill.sources.database import SparkTable
+from tidemill.sources.database import ParquetTable, SparkTable
 from tidemill.sources.filesystem import Folder
+from tidemill.sources.intake import FileIntake
 from tidemill.sources.landing import stream_landed_lines
 from tidemill.sources.tables import SCHEMAS
+from tidemill.streaming.polling import Polling
 
 QUERIES = [
     "mixed_files_scan",
@@ -38,6 +48,7 @@ def test_query_equals_its_sql(spark, tables, name):
 def test_only_a_complete_array_of_objects_is_readable(spark):
     # The damaged lines are made up for the test.
     damaged = ['[{"name": "a"}, {"na', '{"name": "a"}', '[{"name": "a"}, null]', "[1]", "[] x", ""]
+    damaged += ['[{"name": "a"}],"total":1', '[{}] , "complete":true}', '[{}]],"x":[1']
     lines = lines_of(spark, "a.json", ['[{}, {"price": 1.50, "age": ""}]', "[]", *damaged])
     parsed = mixed_files.parse_lines(lines)
     records = mixed_files.file_records(parsed).select("element_no", "price", "age")
@@ -95,3 +106,47 @@ def test_a_stop_between_write_and_mark_repeats_no_row(spark, tmp_path, monkeypat
     copy.poll(sales_table(spark, -4, 0, 7, 9))
     copy.poll(sales_table(spark, -4, 0, 7, 9))
     assert_same_rows(copy.read().select("id", "poll_no"), [(-4, 2), (0, 2), (7, 3), (9, 3)])
+
+
+def test_a_running_ingest_picks_up_files_and_rows_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    add_rows(tmp_path, "sales_orders", [])
+    files = FileIntake(spark, tmp_path / "in", tmp_path / "intake", min_age=timedelta(0))
+    database = ParquetTable(spark, str(tmp_path / "sales_orders.parquet"), "id")
+    ingest = SalesIngest(spark, tmp_path / "target")
+    with ingest.follow(files, database, every=timedelta(milliseconds=50)) as running:
+        running.catch_up()
+        assert ingest.sales().count() == 0
+        add_file(tmp_path / "draft", "sales_orders", sales_table(spark, 4).rows.toArrow())
+        next((tmp_path / "draft").rglob("*.parquet/*")).rename(Path(database.path) / "new.parquet")
+        running.catch_up()
+        assert ingest.sales().count() == 1
+        (tmp_path / "in" / "a.txt").write_text("Ola|30||lamp|1.00|1|\n")
+        running.catch_up()
+        running.catch_up()
+    assert_same_rows(ingest.sales().select("record_id"), [("4",), ("a.txt",)])
+
+
+def test_a_failing_poll_is_raised_to_whoever_waits(spark):
+    with pytest.raises(ZeroDivisionError):
+        Polling(spark, lambda: 1 / 0, timedelta(hours=1)).await_termination()
+
+
+def test_the_account_and_the_daily_sales_by_hand(spark, tmp_path):
+    lines = [
+        ("a.txt", "Ola|30|port elm|lamp|1.50|2|01/06/2025"),
+        ("a.txt", "Ola|30|PORT ELM|lamp|1.50|2|01/06/2025"),
+        ("a.txt", "N/A|30|port elm|lamp|1.50|2|01/06/2025"),
+        ("a.csv", "Bo,,port elm,lamp,4,1,06-01-2025 10:00"),
+        ("a.csv", "short"),
+        ("a.json", '[{"name": "Cy", "price": 7, "quantity": 3, "timestamp": "soon"}, {}]'),
+    ]
+    add_rows(
+        tmp_path, "landing_lines", [(1, "ingest", name, ARRIVAL, 2, text) for name, text in lines]
+    )
+    add_file(tmp_path, "sales_orders", sales_table(spark, 1, 2).rows.toArrow())
+    account = [("txt", 0, 3, 1, 1, 1), ("csv", 1, 1, 0, 0, 1), ("json", 0, 2, 1, 0, 1)]
+    account.append(("database", 0, 2, 0, 0, 2))
+    assert_same_rows(queries.multi_source_reconciliation(spark, tmp_path), account)
+    days = [(date(2025, 6, 1), "Port Elm", "Lamp", 2, 2, 7, 1809), (None, None, None, 1, 0, 3, 21)]
+    assert_same_rows(queries.multi_source_daily_sales(spark, tmp_path), days)

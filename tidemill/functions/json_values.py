@@ -15,6 +15,7 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "troubled",
 }
 
+_FIELD_AFTER_VALUE = r'[\]}]\s*+,\s*+"'
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # From the end of the previous match, over whole strings, to the next number that is a value.
@@ -22,19 +23,30 @@ _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*:)'
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """The one complete JSON value that the text holds, or null if it is cut or of another type.
+    """The one complete JSON object or array that is all of the text, and else null.
 
     Spark's parser stops after the first value and keeps what it read of a cut one. Inside an
     envelope, both faults keep it from reaching the closing marker. It also reads on past a bad
     field; only then is the text skimmed again, to tell bad syntax from a field of another type.
+
+    What follows the value could pass for more fields of the envelope, but never for more elements
+    of an array too. So a text that may go on in that way is also skimmed between brackets.
     """
 
+    def enveloped(value: Column) -> Column:
+        return F.concat(F.lit('{"value":'), value, F.lit(',"complete":true}'))
+
+    def skims(envelope: Column) -> Column:
+        return F.from_json(envelope, "complete boolean", _OPTIONS)["complete"]
+
     def is_sound(envelope: Column) -> Column:
-        skimmed = F.from_json(envelope["troubled"], "complete boolean", _OPTIONS)
-        return envelope["complete"] & (envelope["troubled"].isNull() | skimmed["complete"])
+        bracketed = enveloped(F.concat(F.lit("["), text, F.lit("]")))
+        is_alone = ~text.rlike(_FIELD_AFTER_VALUE) | skims(bracketed)
+        is_well_formed = envelope["troubled"].isNull() | skims(envelope["troubled"])
+        return envelope["complete"] & is_well_formed & is_alone
 
-    enveloped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(enveloped, f"value {schema}, complete boolean, troubled string", _OPTIONS)
+    fields = f"value {schema}, complete boolean, troubled string"
+    parsed = F.from_json(enveloped(text), fields, _OPTIONS)
     return F.get(F.filter(F.array(parsed), is_sound), 0)["value"]
 
 

@@ -36,6 +36,10 @@ RAW_COLUMNS = (
     "event_time",
 )
 SALE_COLUMNS = (*RAW_COLUMNS, "total_amount")
+SALE_SCHEMA = """
+    source_type string, record_id string, customer_name string, age int, city string,
+    product string, quantity int, price decimal(10,2), status string, event_time string,
+    total_amount decimal(20,2)"""
 
 
 def normalize_file_records(records: DataFrame) -> DataFrame:

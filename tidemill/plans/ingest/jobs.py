@@ -1,14 +1,18 @@
 """The resumable loads: both sales sources into JSON lines, and a plain copy of a growing table."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.frames import union_all
+from tidemill.operators.frames import literal_table, union_all
 from tidemill.plans.ingest import cleaning, mixed_files
 from tidemill.sources.database import PolledTable
+from tidemill.sources.intake import FileIntake
 from tidemill.sources.landing import LINE_SCHEMA
 from tidemill.sources.store import Change, TableStore
 from tidemill.streaming.batches import cached, store_batches
+from tidemill.streaming.polling import Polling
 from tidemill.workspace import materialize, run_together
 
 _HIGHEST_ID = "highest_id"
@@ -35,11 +39,31 @@ class SalesIngest:
         # A stream makes no batch without a new file, but the database may have grown regardless.
         with self._store.change() as change:
             if (rows := _new_rows(database, change)) is not None:
-                self._ingest(self._store.spark.createDataFrame([], LINE_SCHEMA), rows, change)
+                self._ingest(literal_table(self._store.spark, [], LINE_SCHEMA), rows, change)
+
+    def follow(
+        self, files: FileIntake | DataFrame, database: PolledTable, every: timedelta
+    ) -> Polling:
+        """Keep polling both sources until stopped. The output can be read all the while.
+
+        ``files`` is a folder's intake, or a stream of lines that something else keeps filling.
+        """
+
+        def poll() -> None:
+            if isinstance(files, FileIntake):
+                files.collect()
+                self.run(files.stream(), database)
+            else:
+                self.run(files, database)
+
+        return Polling(self._store.spark, poll, every)
 
     def sales(self) -> DataFrame:
-        """All stored sales."""
-        return self._store.read("sales")
+        """All sales stored so far."""
+        tables = self._store.snapshot()
+        return tables["sales"] if tables else literal_table(
+            self._store.spark, [], cleaning.SALE_SCHEMA
+        )
 
     def failures(self) -> DataFrame:
         """Unreadable lines and incomplete records, with their ``problem`` and raw ``content``."""

@@ -1,6 +1,8 @@
 """What became of the ingested records, and the sales that they add up to."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import parse_date
@@ -47,3 +49,22 @@ def daily_sales(sales: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"),
         F.sum("total_amount").alias("revenue"),
     )
+
+
+def stored_growth(states: Sequence[DataFrame]) -> DataFrame:
+    """How the stored sales grew per ``source_type``, over states numbered from 1 as ``wave_no``."""
+    kinds = [{"source_type": kind} for kind in ("file", "database")]
+    blanks = literal_table(states[0].sparkSession, kinds, "source_type string")
+    waves = union_all(
+        union_all([blanks, sales]).withColumn("wave_no", F.lit(wave_no))
+        for wave_no, sales in enumerate(states, start=1)
+    )
+    totals = waves.groupBy("wave_no", "source_type").agg(
+        F.count("record_id").alias("records_stored"),
+        F.zeroifnull(F.sum("total_amount")).cast("decimal(30,2)").alias("amount_stored"),
+    )
+    before = F.lag("records_stored", default=0).over(
+        Window.partitionBy("source_type").orderBy("wave_no")
+    )
+    added = (F.col("records_stored") - before).alias("records_added")
+    return totals.select("wave_no", "source_type", added, "records_stored", "amount_stored")

@@ -46,6 +46,19 @@ class SparkTable:
         return None if highest is None else Increment(fresh.where(key <= highest), highest)
 
 
+@dataclass(frozen=True)
+class ParquetTable:
+    """A Parquet table to which files are added. Every poll lists it anew."""
+
+    spark: SparkSession
+    path: str
+    key: str
+
+    def poll(self, mark: int | None) -> Increment | None:
+        """See :meth:`PolledTable.poll`."""
+        return SparkTable(self.spark.read.parquet(self.path), self.key).poll(mark)
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """Chosen columns of a database table, read over several connections by key range.
