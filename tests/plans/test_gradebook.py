@@ -1,10 +1,21 @@
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
-from tests.support import ARRIVAL, add_rows, assert_matches_sql, assert_same_rows, final_plan
-from tidemill.plans.gradebook import queries
+from tests.support import (
+    ARRIVAL,
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    frame,
+    lines_of,
+)
+from tidemill.plans.gradebook import queries, records
+from tidemill.plans.gradebook.stored import Gradebook
 from tidemill.plans.statements import statement
+from tidemill.sources.filesystem import Folder
 
 QUERIES = [
     "gradebook_update",
@@ -66,3 +77,62 @@ def test_every_student_weighs_the_same_in_the_class_average(spark, school):
 
 def test_standings_never_gather_a_student_s_grades(spark, school):
     assert "collect_list" not in final_plan(queries.grade_distribution(spark, school))
+
+
+def test_sessions_carry_on_from_the_saved_book_and_add_nothing_twice(spark, tmp_path, monkeypatch):
+    grading = Mock(wraps=records.graded_students)
+    monkeypatch.setattr(records, "graded_students", grading)
+    grades = ["header", '"s,1",50', "nobody,1", ",2", '"s,1",70', "s2,90"]
+    roster = ["header", '"Zoë ""Z"", Jr","s,1",[100]', "Bo,s2,[]", 'Late,"s,1",[0]']
+    Gradebook(spark, tmp_path).update(
+        lines_of(spark, "g", grades[:4]), lines_of(spark, "a", roster[:2])
+    )
+    assert_same_rows(grading.call_args.args[1].select("student_id"), [("s,1",)])
+
+    book, later = (
+        Gradebook(spark, tmp_path), (lines_of(spark, "g", grades), lines_of(spark, "a", roster))
+    )
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Folder, "publish_text", None)
+        book.update(*later)
+    expected = [("s,1", 'Zoë "Z", Jr', [100, 50, 70], "C"), ("s2", "Bo", [90], "A")]
+    for _ in range(2):
+        assert_same_rows(book.update(*later).drop("class_name", "average"), expected)
+    reasons = book.rejected_lines().select("reason")
+    assert_same_rows(reasons, [("unknown_student",), ("unknown_student",), ("repeated_id",)])
+
+
+def test_students_are_removed_and_found_in_bulk(spark, tmp_path):
+    book = Gradebook(spark, tmp_path)
+    roster = ["header", "Ada,s1,[90]", "Bo,s2,[61]", "Cy,s3,[]", "Other Ada,s1,[1]"]
+    book.update(lines_of(spark, "g", []), lines_of(spark, "a", roster))
+    asked = frame(spark, "line_id long, student_id string", enumerate(["s1", "S2", "s1", ""]))
+    missing = [
+        (n, name, "not_found", None, None, None) for n, name in [(1, "S2"), (2, "s1"), (3, "")]
+    ]
+    assert_same_rows(book.remove(asked), [(0, "s1", "removed", "a", 2, 61), *missing])
+
+    found = book.find(frame(spark, "student_id string", zip(["s1", "s3", "s3", "s2"])))
+    expected = [
+        ("s1", 1, False, None, None, None, None, None),
+        ("s2", 1, True, "a", "Bo", [61], 61, "D"),
+        ("s3", 2, True, "a", "Cy", [], None, None),
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_standings_by_hand_with_ties_and_letter_bounds(spark, tmp_path):
+    classes = {"a": ["Ada,1,[90]", "Bo,2,[60]", "Cy,3,[90]", "Dee,4,[60]", "Eve,5,[]"]}
+    classes["b"] = ['Fay,6,"[59,60]"']
+    lines = [(name, text) for name, texts in classes.items() for text in texts]
+    rows = [(n, "rosters", name, ARRIVAL, 2, text) for n, (name, text) in enumerate(lines)]
+    add_rows(tmp_path, "landing_lines", rows)
+
+    ranks = [("a", 1, "Ada"), ("a", 2, "Cy"), ("a", 3, "Bo"), ("a", 4, "Dee"), ("b", 1, "Fay")]
+    assert_same_rows(queries.student_ranking(spark, tmp_path).drop("student_id", "average"), ranks)
+    counts = [("a", *each) for each in zip("ABCDF", [2, 0, 0, 2, 0])]
+    counts += [("b", *each) for each in zip("ABCDF", [0, 0, 0, 0, 1])]
+    assert_same_rows(queries.grade_distribution(spark, tmp_path), counts)
+    fay = ("6", "Fay", Decimal("59.50"))
+    extremes = [("a", "1", "Ada", 90, "2", "Bo", 60), ("b", *fay, *fay)]
+    assert_same_rows(queries.class_best_and_worst(spark, tmp_path), extremes)

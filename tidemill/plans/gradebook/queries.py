@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.plans.gradebook import records, standings
+from tidemill.plans.gradebook.stored import Gradebook
 from tidemill.sources.landing import landed_lines
 from tidemill.workspace import scratch_folder
 
@@ -21,11 +22,8 @@ def _students(spark: SparkSession, tables: str) -> DataFrame:
 
 def gradebook_update(spark: SparkSession, tables: str) -> DataFrame:
     """Add the new grades to the rosters, save the gradebook and return it as loaded again."""
-    return records.update_gradebook(
-        landed_lines(spark, tables, "rosters"),
-        landed_lines(spark, tables, "grades"),
-        scratch_folder(spark, "gradebook"),
-    )
+    gradebook = Gradebook(spark, scratch_folder(spark, "gradebook"))
+    return gradebook.update(*(landed_lines(spark, tables, name) for name in ("grades", "rosters")))
 
 
 def gradebook_rejected_lines(spark: SparkSession, tables: str) -> DataFrame:

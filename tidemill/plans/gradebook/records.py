@@ -1,6 +1,6 @@
-"""Roster and grade lines into students, grades and the saved gradebook."""
+"""Roster and grade lines into students with their grades."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.choices import band, first_match
@@ -10,8 +10,6 @@ from tidemill.operators.aggregates import first_per_key
 from tidemill.operators.fields import csv_fields, with_fields
 from tidemill.operators.frames import evaluate_once, union_all
 from tidemill.operators.joins import split_by_match
-from tidemill.sources.store import TableStore
-from tidemill.workspace import materialize, run_together
 
 # The lowest average that earns each letter; anything below fails.
 LETTER_BOUNDS = {"A": 90, "B": 80, "C": 70, "D": 60}
@@ -19,7 +17,6 @@ FAILING_LETTER = "F"
 
 AVERAGE_TYPE = "decimal(5,2)"
 
-_FORMATS = {"gradebook": "csv", "rejected": "csv"}
 _GRADE = "0*(?:100|[0-9]{1,2})(?![0-9])"
 _GRADE_LIST = rf"\[ *+(?:{_GRADE} *+(?:, *+{_GRADE} *+)*+)?\]"
 
@@ -114,25 +111,3 @@ def rejected_lines(roster: DataFrame, grades: DataFrame, students: DataFrame) ->
         rows.select("line_id", F.lit(kind).alias("line_kind"), "file_name", "reason", "line_text")
         for kind, rows in rejected
     )
-
-
-def update_gradebook(roster_lines: DataFrame, grade_lines: DataFrame, target: str) -> DataFrame:
-    """Store ``gradebook`` and ``rejected`` together as headed CSV; return the gradebook."""
-    spark = roster_lines.sparkSession
-    roster, grades = check_roster(roster_lines), check_grades(grade_lines)
-    students = materialize(enrolled_students(roster))
-    gradebook = graded_students(students, sound_grades(grades)).drop("line_id")
-    with_text_lists = gradebook.withColumn("grades", F.to_json("grades"))
-    with TableStore(spark, target, _FORMATS).change() as change:
-        run_together(
-            spark,
-            lambda: change.replace("gradebook", with_text_lists),
-            lambda: change.replace("rejected", rejected_lines(roster, grades, students)),
-        )
-    return load_gradebook(spark, target)
-
-
-def load_gradebook(spark: SparkSession, target: str) -> DataFrame:
-    """The gradebook that :func:`update_gradebook` saved, grades included."""
-    saved = TableStore(spark, target, _FORMATS).read("gradebook")
-    return saved.withColumn("grades", F.from_json("grades", "array<int>"))
