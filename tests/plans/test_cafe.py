@@ -3,11 +3,18 @@ import itertools
 import pytest
 
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, final_plan, frame, run_sql
-from tidemill.plans.cafe import queries, repair
+from tidemill.plans.cafe import conversion, queries, repair
 from tidemill.plans.statements import statement
+from tidemill.sources.store import TableStore
 from tidemill.sources.tables import SCHEMAS, read_table
 
-QUERIES = ["cafe_sales_clean", "cafe_column_profile", "cafe_dropped_rows", "cafe_season_sales"]
+QUERIES = [
+    "cafe_sales_clean",
+    "cafe_column_profile",
+    "cafe_dropped_rows",
+    "cafe_season_sales",
+    "cafe_strict_conversion",
+]
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +57,34 @@ def test_the_profile_taken_while_saving_counts_every_row(spark, tables, tmp_path
 
 def test_repair_needs_no_shuffle(spark, small_tables):
     assert "Exchange" not in final_plan(queries.cafe_dropped_rows(spark, small_tables))
+
+
+def test_season_sales_and_the_profile_by_hand(spark, tmp_path):
+    rows = [
+        ("a", "Tea", "2", "1.5", "3", "Cash", "Quay", "2024-02-29"),
+        ("b", "Tea", "ERROR", None, "6", "Cash", "Quay", "2024-12-01"),
+        ("c", "Tea", "1", "1.5", "9", "Cash", "Quay", "2024-03-01"),
+        ("d", "Cake", "", "3", "a few", "Cash", "Quay", "2024-03-01"),
+    ]
+    add_rows(tmp_path, "cafe_sales", rows)
+    seasons = [("Winter", "Tea", 2, 1, 6.0, 9.0), ("Spring", "Tea", 1, 0, 1.0, 9.0)]
+    assert_same_rows(queries.cafe_season_sales(spark, tmp_path), seasons)
+    profile = queries.cafe_column_profile(spark, tmp_path).where("column_name = 'quantity'")
+    stages = [("raw", 4, 1), ("typed", 4, 2), ("repaired", 4, 1), ("final", 3, 0)]
+    assert_same_rows(profile.select("stage", "row_count", "null_count"), stages)
+
+
+def test_a_refused_export_leaves_the_earlier_typed_table(spark, tmp_path):
+    def convert(*cells):
+        rows = [("T", "junk", *numbers, None, None, day) for *numbers, day in cells]
+        return conversion.convert_export(frame(spark, SCHEMAS["cafe_sales"], rows), str(tmp_path))
+
+    assert convert(("2", "ERROR", "", "2024-02-29")).isEmpty()
+    refusals = convert(("error", "2,50", "1", "2024-02-30"), ("error", "NaN", " 1", None))
+    expected = [
+        ("quantity", "error", 2), ("price_per_unit", "2,50", 1), ("price_per_unit", "NaN", 1)
+    ]
+    expected += [("total_spent", " 1", 1), ("transaction_date", "2024-02-30", 1)]
+    assert_same_rows(refusals, expected)
+    stored = TableStore(spark, tmp_path).read(conversion.TYPED_SALES)
+    assert_same_rows(stored.select("quantity", "price_per_unit"), [(2.0, None)])

@@ -1,11 +1,12 @@
-"""Recognizing and filling missing values. All of it is projection, with no shuffle."""
+"""Recognizing and filling missing values. No row is shuffled for it."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.choices import broken_rules, mapped
+from tidemill.operators.aggregates import count_by_key
 from tidemill.operators.frames import evaluate_once
 
 
@@ -33,3 +34,15 @@ def with_missing_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Add ``missing_columns``, the names of the ``required`` columns that are null, in order."""
     missing = broken_rules({name: F.col(name).isNotNull() for name in required})
     return evaluate_once(rows.withColumn("missing_columns", missing), "missing_columns")
+
+
+def unconvertible_cells(rows: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
+    """Texts that a conversion makes null: ``column_name``, ``raw_text``, ``cell_count``."""
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"), F.when(value.isNull(), F.col(name)).alias("raw_text")
+        )
+        for name, value in conversions.items()
+    )
+    refused = rows.select(F.inline(F.array(*cells))).dropna(subset="raw_text")
+    return count_by_key(refused, ["column_name", "raw_text"], "cell_count")

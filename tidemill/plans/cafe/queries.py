@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators.frames import spread
 from tidemill.operators.profile import profile_stages
-from tidemill.plans.cafe import repair
+from tidemill.plans.cafe import conversion, repair
 from tidemill.sources.tables import read_table
 from tidemill.workspace import scratch_folder
 
@@ -39,3 +39,9 @@ def cafe_dropped_rows(spark: SparkSession, tables: str) -> DataFrame:
 def cafe_season_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Sales per season and item."""
     return repair.season_sales(_stages(spark, tables))
+
+
+def cafe_strict_conversion(spark: SparkSession, tables: str) -> DataFrame:
+    """Convert the export strictly, and name the values for which it is refused."""
+    export = read_table(spark, tables, "cafe_sales")
+    return conversion.convert_export(export, scratch_folder(spark, "cafe-typed"))

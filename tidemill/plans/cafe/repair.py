@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import parse_date, season
@@ -19,6 +19,7 @@ from tidemill.operators.repair import (
     nullify_tokens,
     with_missing_columns,
 )
+from tidemill.sources.csv_files import MISSHAPEN, split_misshapen
 from tidemill.sources.store import TableStore
 
 # The menu's prices.
@@ -66,9 +67,14 @@ def repair_stages(export: DataFrame, menu: Mapping[str, float] = MENU) -> DataFr
     return rows.select("original", *STAGES, "missing_columns")
 
 
+def conversions() -> dict[str, Column]:
+    """The numbers and the date from their text; null where that is unreadable."""
+    numbers = {name: parse_decimal(F.col(name)) for name in (QUANTITY, PRICE, TOTAL)}
+    return {**numbers, DATE: parse_date(F.col(DATE), ["yyyy-MM-dd"])}
+
+
 def _typed(rows: DataFrame) -> DataFrame:
-    values = {name: parse_decimal(F.col(name)) for name in (QUANTITY, PRICE, TOTAL)}
-    values[DATE] = parse_date(F.col(DATE), ["yyyy-MM-dd"])
+    values = conversions()
     return evaluate_once(nullify_tokens(rows, MISSING_TOKENS, COLUMNS).withColumns(values), *values)
 
 
@@ -111,11 +117,15 @@ def season_sales(stages: DataFrame) -> DataFrame:
 def clean_export(export: DataFrame, target: str, menu: Mapping[str, float] = MENU) -> CleanedExport:
     """Repair an export and store it, as the headed CSV table ``sales``, in place of the last.
 
-    The profile is measured while the rows are written, so the export is read once.
+    The profile is measured while the rows are written. Lines of a CSV export that have the wrong
+    number of fields go to the table ``misshapen_lines``, in the same commit.
     """
-    stages = repair_stages(export, menu)
     observation = Observation()
-    profile = F.to_json(profile_aggregate(stages, STAGES)).alias("profile")
-    store = TableStore(export.sparkSession, target, formats={"sales": "csv"})
-    sales = store.replace("sales", cleaned_sales(stages.observe(observation, profile)))
+    with TableStore(export.sparkSession, target, formats={"sales": "csv"}).change() as change:
+        if MISSHAPEN in export.columns:
+            export, misshapen = split_misshapen(export)
+            change.replace("misshapen_lines", misshapen)
+        stages = repair_stages(export, menu)
+        profile = F.to_json(profile_aggregate(stages, STAGES)).alias("profile")
+        sales = change.replace("sales", cleaned_sales(stages.observe(observation, profile)))
     return CleanedExport(sales, json.loads(observation.get["profile"]))
