@@ -52,6 +52,9 @@ def apply_updates(
         union_all([merged, updates.select(*columns)]), [key, "start_date"], "row_id"
     )
     if skip_unchanged:
+        # An update that replaces a version of its own date stands in for that one, changed or not.
+        stored_dates = merged.select(key, "start_date", ORIGIN)
+        versions = versions.drop(ORIGIN).join(stored_dates, [key, "start_date"], "left")
         versions = _without_unchanged(versions, seeds, key, details)
 
     next_start = F.lead("start_date").over(Window.partitionBy(key).orderBy("start_date"))

@@ -42,8 +42,13 @@ def _content(table: DataFrame, label: str) -> DataFrame:
     return materialize(table.select(F.lit(label).alias("read_from"), row_id, *INITIAL_FIELDS))
 
 
-def stage_update_files(database: WorkingDatabase, files: Mapping[date, str]) -> DataFrame:
-    """Load update CSV files by date into the table ``staging``; report what each left in it."""
+def stage_update_files(
+    database: WorkingDatabase, files: Mapping[date, str], multi_line: bool = False
+) -> DataFrame:
+    """Load update CSV files by date into the table ``staging``; report what each left in it.
+
+    A line with the wrong number of fields is staged too, with its whole text beside it.
+    """
     customer = F.nullif(KEY, F.lit(""))
     measures = (
         F.count("*").alias("staged_rows"),
@@ -53,7 +58,7 @@ def stage_update_files(database: WorkingDatabase, files: Mapping[date, str]) ->
     )
     loads = [literal_table(database.spark, [], _LOAD_SCHEMA)]
     for load_date, source in sorted(files.items()):
-        rows = read_text_csv(database.spark, source, UPDATE_FIELDS)
+        rows = read_text_csv(database.spark, source, UPDATE_FIELDS, multi_line)
         staged = database.load_staging("staging", rows)
         loads.append(materialize(staged.agg(F.lit(load_date).alias("load_date"), *measures)))
     return union_all(loads)

@@ -1,7 +1,8 @@
 """The stored Type 2 customer dimension."""
 
+import json
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.operators import history
 from tidemill.operators.frames import union_all
-from tidemill.operators.joins import lookup, split_by_match
+from tidemill.operators.joins import fits_broadcast, lookup, split_by_match
 from tidemill.plans.customers import extracts
 from tidemill.plans.customers.extracts import DETAILS, KEY
-from tidemill.sources.store import Change, TableStore
+from tidemill.sources.csv_files import MISSHAPEN, split_misshapen
+from tidemill.sources.intake import MIN_AGE, FileIntake
+from tidemill.sources.store import Change, Snapshot, TableStore
 from tidemill.streaming.batches import cached, store_batches
-from tidemill.workspace import run_together
+from tidemill.workspace import materialize, run_together
 
 _DIMENSION = "dimension"
 _REJECTED = "rejected_updates"
+_MISSHAPEN = "misshapen_lines"
+
+# For each load date, the highest row id merged and the last line taken from its files.
+_MERGED_ROWS, _MERGED_LINES = "merged_rows", "merged_lines"
+
+# Up to this many customers are asked for by name, and more by their range.
+_LISTED_KEYS = 1000
 
 
 class MergeAudit(NamedTuple):
@@ -38,57 +48,89 @@ class CustomerDimension:
     def __init__(self, spark: SparkSession, target: str):
         self._spark = spark
         self._store = TableStore(
-            spark, target, formats={_DIMENSION: "orc"}, merges={_DIMENSION: _newest_histories}
+            spark,
+            target,
+            formats={_DIMENSION: "orc"},
+            merges={_DIMENSION: _newest_histories},
+            sort_keys={_DIMENSION: KEY},
         )
 
     def load_initial(self, staged: DataFrame) -> None:
         """Start the dimension from the staged initial file, unless it exists already."""
         with self._store.change() as change:
             if _DIMENSION not in change:
-                change.replace(_DIMENSION, extracts.initial_versions(staged))
-
-    def merge_file(self, source: str, load_date: date, skip_unchanged: bool = False) -> None:
-        """Merge one update CSV file as of its date."""
-        last_id = self._store.read(_DIMENSION).agg(F.max("row_id")).first()[0] or 0
-        staged = extracts.stage_update_file(self._spark, source, load_date, last_id + 1)
-        self.merge(staged, skip_unchanged)
+                change.replace(_DIMENSION, extracts.initial_versions(_well_shaped(staged, change)))
+
+    def merge_file(
+        self,
+        source: str,
+        load_date: date,
+        skip_unchanged: bool = False,
+        min_age: timedelta = MIN_AGE,
+    ) -> None:
+        """Merge an update CSV file as of its date. A date may have any number of files.
+
+        No line is merged twice, also if the file has grown since it was last given.
+        """
+        root = self._store.folder.path(f"intake/{load_date}")
+        intake = FileIntake(self._spark, source, root, min_age=min_age)
+        intake.collect_patiently()
+        with self._store.change() as change:
+            merged_lines = change.marks.setdefault(_MERGED_LINES, {})
+            last_line = merged_lines.get(str(load_date), 0)
+            lines = intake.lines().where(F.col("line_id") > last_line)
+            merged_lines[str(load_date)] = lines.agg(F.max("line_id")).first()[0] or last_line
+            stored_id = change[_DIMENSION].agg(F.max("row_id")).first()[0] or 0
+            last_id = max([stored_id, *change.marks.get(_MERGED_ROWS, {}).values()])
+            staged = extracts.stage_update_lines(lines, load_date, last_id - last_line)
+            self._merge(staged, skip_unchanged, change)
 
     def merge(self, staged: DataFrame, skip_unchanged: bool = False) -> None:
-        """Merge staged update files, one per ``load_date``, and audit the result.
+        """Merge staged updates of any number of dates in one rewrite, and audit the result.
 
-        Files that were merged before are passed over. The others cost one rewrite together.
+        Rows up to the highest ``row_id`` that was merged for their date are passed over.
         """
         with self._store.change() as change:
-            applied = change.marks.get("load_dates", [])
-            offered = staged.select(F.col("load_date").cast("string")).distinct().collect()
-            pending = sorted({row.load_date for row in offered} - set(applied))
-            if not pending:
-                return
-            if skip_unchanged and applied and pending[0] < applied[-1]:
-                raise ValueError(f"The file of {pending[0]} is too late to skip unchanged rows.")
-            files = staged.where(F.col("load_date").isin(*map(date.fromisoformat, pending)))
-            updates, rejected = extracts.checked_updates(files)
-            before = change[_DIMENSION]
-            merged = history.apply_updates(before, updates, KEY, DETAILS, skip_unchanged)
-            stored = change.replace(_DIMENSION, merged)
-            run_together(
-                self._spark,
-                lambda: change.append(_REJECTED, rejected),
-                lambda: change.replace("status_counts", history.status_counts(stored)),
-                lambda: change.replace("duplicate_current", history.duplicate_current(stored, KEY)),
-            )
-            change.marks["load_dates"] = sorted(applied + pending)
+            self._merge(staged, skip_unchanged, change)
+
+    def _merge(self, staged: DataFrame, skip_unchanged: bool, change: Change) -> None:
+        merged_rows = change.marks.get(_MERGED_ROWS, {})
+        day = F.col("load_date").cast("string")
+        marks = F.from_json(F.lit(json.dumps(merged_rows)), "map<string, bigint>")
+        pending = staged.where(~(F.col("row_id") <= F.try_element_at(marks, day)).eqNullSafe(True))
+        offered = dict(pending.groupBy(day).agg(F.max("row_id")).collect())
+        if not offered:
+            return
+        if skip_unchanged and min(offered) < max(merged_rows, default=""):
+            raise ValueError(f"The file of {min(offered)} is too late to skip unchanged rows.")
+
+        updates, rejected = extracts.checked_updates(_well_shaped(pending, change))
+        # Once there are versions from earlier updates, spare other customers their sort.
+        touched, *untouched = (
+            split_by_match(change[_DIMENSION], updates, KEY) if merged_rows else [
+                change[_DIMENSION]
+            ]
+        )
+        revised = history.apply_updates(touched, updates, KEY, DETAILS, skip_unchanged)
+        stored = change.replace(_DIMENSION, union_all([revised, *untouched]))
+        run_together(
+            self._spark,
+            lambda: change.append(_REJECTED, rejected),
+            lambda: change.replace("status_counts", history.status_counts(stored)),
+            lambda: change.replace("duplicate_current", history.duplicate_current(stored, KEY)),
+        )
+        change.marks[_MERGED_ROWS] = merged_rows | offered
 
     def follow(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
         """Merge a stream of staged updates, fitting late ones into their place.
 
-        A batch rewrites the versions of its own customers and nobody else's.
+        A batch merges and rewrites the versions of its own customers and nobody else's.
         """
 
         def merge_batch(batch: DataFrame, change: Change) -> None:
             with cached(batch):
                 updates, rejected = extracts.checked_updates(batch)
-                touched = split_by_match(change[_DIMENSION], updates, KEY).passed
+                touched = _versions_of(updates, change)
                 revised = history.apply_updates(touched, updates, KEY, DETAILS)
                 run_together(
                     self._spark,
@@ -102,6 +144,15 @@ class CustomerDimension:
         """The dimension as last committed."""
         return self._store.read(_DIMENSION).select("row_id", *extracts.INITIAL_FIELDS)
 
+    def versions_of(self, customers: DataFrame) -> DataFrame:
+        """The versions of the customers in a table with their ids, without merging the others."""
+        versions = _versions_of(customers, self._store.snapshot())
+        return versions.select("row_id", *extracts.INITIAL_FIELDS)
+
+    def misshapen_lines(self) -> DataFrame:
+        """The lines of CSV files that had too few or too many fields."""
+        return self._store.read(_MISSHAPEN)
+
     def rejected_updates(self) -> DataFrame:
         """The updates that named no customer."""
         return self._store.read(_REJECTED)
@@ -112,6 +163,29 @@ class CustomerDimension:
         return MergeAudit(*(tables[name] for name in MergeAudit._fields))
 
 
+def _well_shaped(staged: DataFrame, change: Change) -> DataFrame:
+    """Set aside the misshapen lines among rows that were staged from CSV."""
+    if MISSHAPEN not in staged.columns:
+        return staged
+    sound, misshapen = split_misshapen(staged)
+    change.append(_MISSHAPEN, misshapen.select("row_id", MISSHAPEN))
+    return sound
+
+
+def _versions_of(customers: DataFrame, tables: Snapshot) -> DataFrame:
+    """Narrow every part to these customers, by a filter that reaches the sorted files."""
+    keys = materialize(customers.select(KEY).dropna().distinct())
+    listed = [key for (key,) in keys.limit(_LISTED_KEYS + 1).collect()]
+    if len(listed) <= _LISTED_KEYS:
+        return tables.narrowed(_DIMENSION, lambda part: part.where(F.col(KEY).isin(listed)))
+    in_range = F.col(KEY).between(*keys.agg(F.min(KEY), F.max(KEY)).first())
+    if fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    return tables.narrowed(
+        _DIMENSION, lambda part: lookup(part.where(in_range), keys, KEY, "left_semi")
+    )
+
+
 def _newest_histories(parts: Sequence[DataFrame]) -> DataFrame:
     """A part holds all versions of its customers, so each customer is read from their last part."""
     if len(parts) == 1:

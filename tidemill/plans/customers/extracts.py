@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import parse_date
+from tidemill.operators.fields import csv_fields, with_fields
 from tidemill.operators.frames import Routed, route
 from tidemill.operators.history import seed_history
 from tidemill.operators.repair import nullify_tokens
-from tidemill.sources.csv_files import read_text_csv
+from tidemill.sources.csv_files import MISSHAPEN, read_text_csv
 from tidemill.sources.landing import in_file_order
 
 KEY = "customer_id"
@@ -27,17 +28,23 @@ def of_kind(extracts: DataFrame, file_kind: str) -> DataFrame:
 
 
 def stage_initial_file(spark: SparkSession, source: str) -> DataFrame:
-    """The initial CSV file as text, with a ``row_id`` in file order."""
+    """The initial CSV file as text, with a ``row_id`` in file order and misshapen lines marked."""
     rows = in_file_order(read_text_csv(spark, source, INITIAL_FIELDS), "row_id")
-    return rows.select("row_id", *INITIAL_FIELDS)
+    return rows.select("row_id", *INITIAL_FIELDS, MISSHAPEN)
 
 
-def stage_update_file(
-    spark: SparkSession, source: str, load_date: date, first_id: int
-) -> DataFrame:
-    """An update CSV file as text, with its ``load_date`` and a ``row_id`` in file order."""
-    rows = in_file_order(read_text_csv(spark, source, UPDATE_FIELDS), "row_id", first_id)
-    return rows.select("row_id", F.lit(load_date).alias("load_date"), *UPDATE_FIELDS)
+def stage_update_lines(lines: DataFrame, load_date: date, id_offset: int) -> DataFrame:
+    """Lines of update CSV files as fields, with their ``load_date`` and a rising ``row_id``."""
+    text = F.col("line_text")
+    rows = with_fields(
+        lines.where((F.col("line_no") > 1) & (text != "")), csv_fields(text), UPDATE_FIELDS
+    )
+    return rows.select(
+        (F.col("line_id") + id_offset).alias("row_id"),
+        F.lit(load_date).alias("load_date"),
+        *UPDATE_FIELDS,
+        F.when(F.col("field_count") != len(UPDATE_FIELDS), text).alias(MISSHAPEN),
+    )
 
 
 def initial_versions(staged: DataFrame) -> DataFrame:
