@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -22,9 +23,9 @@ def one_by_one(writes, checks):
     return refused
 
 
-def assert_decided_in_order(spark, writes, checks, task_events):
+def assert_decided_in_order(spark, writes, checks, hot_events):
     log = frame(spark, WRITES, writes), frame(spark, CHECKS, checks)
-    found = refused_requests(*log, task_events)
+    found = refused_requests(*log, hot_events)
     assert sorted(tuples(found)) == sorted(one_by_one(writes, checks).items())
 
 
@@ -63,16 +64,19 @@ def random_log(seed, worlds, length):
 
 
 def test_random_logs_in_one_walk(spark):
-    assert_decided_in_order(spark, *random_log(4, worlds=40, length=30), task_events=100_000)
+    assert_decided_in_order(spark, *random_log(4, worlds=40, length=30), hot_events=100_000)
 
 
-def test_random_logs_in_bounded_stretches(spark):
-    assert_decided_in_order(spark, *random_log(5, worlds=12, length=14), task_events=4)
+def test_random_logs_after_repeated_sweeps(spark):
+    assert_decided_in_order(spark, *random_log(5, worlds=12, length=14), hot_events=4)
 
 
-def test_a_long_chain_alternates(spark):
+def test_a_long_chain_alternates_and_is_labelled_once(spark, monkeypatch):
+    labelling = Mock(wraps=conditional_writes.connected_components)
+    monkeypatch.setattr(conditional_writes, "connected_components", labelling)
     requests = [(n, f"name {n // 2}", f"mail {(n + 1) // 2}") for n in range(400)]
-    assert_decided_in_order(spark, *claims(requests), task_events=100_000)
+    assert_decided_in_order(spark, *claims(requests), hot_events=1)
+    assert labelling.call_count == 1
 
 
 def blocked_deletes(count):
@@ -98,5 +102,4 @@ HOT_LOGS = {
 @pytest.mark.parametrize("name", HOT_LOGS)
 def test_hot_groups_are_decided_without_a_walk(spark, monkeypatch, name):
     monkeypatch.setattr(conditional_writes, "_walk", None)
-    monkeypatch.setattr(conditional_writes, "_chain_heads", None)
-    assert_decided_in_order(spark, *HOT_LOGS[name], task_events=20)
+    assert_decided_in_order(spark, *HOT_LOGS[name], hot_events=20)

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from tests.plans.tracker_by_hand import FIELDS, TrackerByHand
+from tests.plans.tracker_by_hand import FIELDS, TrackerByHand, objects
 from tests.support import (
     ARRIVAL,
     add_rows,
@@ -50,7 +50,8 @@ def crowded_lines(chance):
     for resource in FIELDS:
         for _ in range(40):
             yield resource, json.dumps({"id": chance.randrange(30), **values(resource, 0.95)})
-        yield from ((resource, text) for text in ('{"id": 3, "tit', '{"id": "4"}', "[]", ""))
+        damaged = '{"id": 3, "tit', '{"id": "4"}', "[]", "", '{"id": 77},"email":"x"'
+        yield from ((resource, text) for text in damaged)
     for _ in range(900):
         method = chance.choice(["POST", "PUT", "DELETE"] * 2 + ["PUT", "GET", "put"])
         resource = chance.choice(["users", *FIELDS])
@@ -67,6 +68,7 @@ def source(request, tables, tmp_path_factory):
     lines = enumerate(crowded_lines(random.Random(11)))
     rows = [(n, name, "a.jsonl", ARRIVAL, n, text) for n, (name, text) in lines]
     add_rows(folder, "landing_lines", rows)
+    add_rows(folder, "tracker_requests", [])
     return str(folder)
 
 
@@ -103,7 +105,16 @@ def test_deletes_equal_one_by_one(spark, source):
 
 
 def test_the_whole_log_equals_one_by_one(spark, source):
-    expected = by_hand(source, sequence_ids=True).run(["POST", "PUT", "DELETE"])
+    tracker = by_hand(source, sequence_ids=True)
+    earlier = tuples(run_sql(source, "SELECT line_id, 'log', line_text FROM tracker_requests"))
+    [(first,)] = tuples(
+        run_sql(source, "SELECT min(line_id) FROM landing_lines WHERE folder = 'requests'")
+    )
+    shift = max([0, *(line_id + 1 - first for line_id, _, _ in earlier)])
+    later = [(line_id + shift, request) for line_id, request in tracker.requests]
+    tracker.requests = [*objects(earlier, "log"), *later]
+    tracker.last_ids = dict.fromkeys(FIELDS, queries.FIRST_NEW_ID - 1)
+    expected = tracker.run(["POST", "PUT", "DELETE"])
     assert_same_rows(queries.tracker_request_replay(spark, source), expected)
 
 

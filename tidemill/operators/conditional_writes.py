@@ -11,39 +11,43 @@ decided with two sorted sweeps:
 1. Along each cell, find until when each write lasts for sure, and until when at most.
 2. Along each token, see whether it is surely held or surely free at each check.
 
-The sweeps repeat as long as they keep halving the open checks, which disposes of hot tokens and
-hot cells. What then remains are chains, where each outcome hangs on the one before. Those are
-walked in order, separate chains in separate tasks, and a bounded stretch of each at a time.
+The sweeps repeat while a token or cell is hot and they keep halving the open checks. What then
+remains are chains, where each outcome hangs on the one before. They are labelled once, dealt out to
+tasks, sorted by Spark, and each is walked as it streams by.
 """
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.choices import first_match
+from tidemill.operators.aggregates import count_by_key
 from tidemill.operators.components import connected_components
 from tidemill.operators.frames import union_all
-from tidemill.operators.joins import lookup, lookup_by_key, split_by_match
-from tidemill.operators.ordering import aggregate_preceding, number_within
+from tidemill.operators.joins import lookup, lookup_by_key, lookup_measured, split_by_match
+from tidemill.operators.ordering import aggregate_preceding
 from tidemill.workspace import materialize
 
 # The ``seq`` of what the cells hold before the first request.
 STORED = -(2**63)
-# With no more writes and checks than this left open, telling the chains apart does not pay.
-TASK_EVENTS = 100_000
-# About the most that one task takes of a long chain, as a multiple of that.
-_STRETCH = 5
+# A token or cell with more open writes and checks than this is worth another sweep.
+HOT_EVENTS = 10_000
 
 _NEVER = 2**63 - 1
+_VERDICTS_PER_BATCH = 10_000
+_CHECKING, _ENDING, _WRITING = range(3)
 _CHECK = ("seq", "rank", "token", "held", "cell", "reason", "passed")
 
 
 def refused_requests(
-    writes: DataFrame, checks: DataFrame, task_events: int = TASK_EVENTS
+    writes: DataFrame, checks: DataFrame, hot_events: int = HOT_EVENTS
 ) -> DataFrame:
     """The ``seq`` of each refused request, with the ``reason`` of its first failing check.
 
@@ -52,29 +56,35 @@ def refused_requests(
     the ``reason`` to give. A check that a token is free names the ``cell`` that its request is
     about to write it to, which may hold it already.
     """
-    writes = _forget_unchecked(writes, checks).withColumn("sure", F.col("seq") == STORED)
+    # Measuring the tokens first keeps a large table's stored cells out of every shuffle.
+    asked = materialize(checks.select("token").distinct()).withColumn("found", F.lit(True))
+    writes = _forget_unchecked(lookup_measured(writes, asked, "token"))
+    writes = writes.withColumn("sure", F.col("seq") == STORED)
     checks = checks.withColumn("passed", F.lit(None).cast("boolean"))
     refusals, open_before = [], math.inf
     while True:
         spans = materialize(_with_ends(writes))
-        checks, still_open = _take_stock(_sweep(spans, checks))
-        if still_open:
-            events = materialize(_contested_events(spans, checks))
-            if events.count() <= task_events:
-                checks, still_open = _walk(events.withColumn("chain", F.lit("all")), checks)
-            elif still_open > open_before / 2:
-                checks, still_open = _walk(_chain_heads(events, _STRETCH * task_events), checks)
-        refusals.append(checks.where("settled AND rank = failed_rank").select("seq", "reason"))
+        checks = _take_stock(_sweep(spans, checks))
+        still_open = _unsettled(checks).where(F.isnull("passed")).count()
         if not still_open:
-            return union_all(refusals)
+            break
+        events = materialize(_contested_events(spans, checks))
+        if still_open > open_before / 2 or not _has_hot_spot(events, hot_events):
+            checks = _walk(events, checks)
+            break
+        refusals.append(_refusals(checks))
         writes = _with_outcomes(spans, checks).select("seq", "cell", "token", "sure")
         checks, open_before = _unsettled(checks), still_open
+    return union_all([*refusals, _refusals(checks)])
 
 
-def _forget_unchecked(writes: DataFrame, checks: DataFrame) -> DataFrame:
-    """Blank the tokens that nobody asks about. Such a write only ends the one before it."""
-    marked = lookup_by_key(writes, checks.select("token").distinct(), "token")
-    kept = marked.where(F.col("found") | (F.col("seq") != STORED))
+def _refusals(checks: DataFrame) -> DataFrame:
+    return checks.where("settled AND rank = failed_rank").select("seq", "reason")
+
+
+def _forget_unchecked(writes: DataFrame) -> DataFrame:
+    """Blank the tokens not ``found`` in any check. Such a write only ends the one before it."""
+    kept = writes.where(F.col("found") | (F.col("seq") != STORED))
     return kept.withColumn("token", F.when(F.col("found"), F.col("token"))).drop("found")
 
 
@@ -109,15 +119,14 @@ def _sweep(spans: DataFrame, checks: DataFrame) -> DataFrame:
     return swept.where(F.isnull("sure")).withColumn("passed", F.coalesce("passed", verdict))
 
 
-def _take_stock(checks: DataFrame) -> tuple[DataFrame, int]:
-    """Mark the requests whose outcome and reason are ``settled``, and count the open checks."""
+def _take_stock(checks: DataFrame) -> DataFrame:
+    """Drop the checks that passed; mark the requests whose outcome and reason are ``settled``."""
     request, rank = Window.partitionBy("seq"), F.col("rank")
     failed_rank = F.min(F.when(~F.col("passed"), rank)).over(request)
     open_rank = F.min(F.when(F.isnull("passed"), rank)).over(request)
     settled = open_rank.isNull() | (failed_rank < open_rank).eqNullSafe(True)
     marked = checks.select(*_CHECK, failed_rank.alias("failed_rank"), settled.alias("settled"))
-    marked = materialize(marked.where(~F.col("passed").eqNullSafe(True)))
-    return marked, _unsettled(marked).where(F.isnull("passed")).count()
+    return materialize(marked.where(~F.col("passed").eqNullSafe(True)))
 
 
 def _unsettled(checks: DataFrame) -> DataFrame:
@@ -151,66 +160,81 @@ def _contested_events(spans: DataFrame, checks: DataFrame) -> DataFrame:
     waiting = _unsettled(checks).withColumns(
         {"turn": F.col("seq"), "token": F.when(F.isnull("passed"), F.col("token"))}
     )
-    writes = _forget_unchecked(_with_outcomes(unsure, checks), waiting)
+    asked = waiting.select("token").distinct()
+    writes = _forget_unchecked(lookup_by_key(_with_outcomes(unsure, checks), asked, "token"))
     in_play = split_by_match(writes, writes.dropna(subset="token"), "cell").passed
     return union_all([waiting, in_play])
 
 
-def _chain_heads(events: DataFrame, head_events: int) -> DataFrame:
-    """Label events that share a request, cell or token as one ``chain``, and keep its first turns.
+def _cells_and_tokens() -> Column:
+    return F.explode(F.array_compact(F.array("cell", "token"))).alias("shared")
 
-    Outcomes depend on earlier turns alone, so a head is decided exactly. The rest stays open.
-    """
+
+def _has_hot_spot(events: DataFrame, hot_events: int) -> bool:
+    counts = count_by_key(events.select(_cells_and_tokens()), ["shared"], "events")
+    return not counts.where(F.col("events") > hot_events).isEmpty()
+
+
+def _with_chains(events: DataFrame) -> DataFrame:
+    """Label events that share a request, cell or token, however indirectly, as one ``chain``."""
     events = events.withColumn("node", F.xxhash64("turn"))
-    shared = F.explode(F.array_compact(F.array("cell", "token"))).alias("shared")
-    links = events.select("node", shared).withColumn("shared", F.xxhash64("shared"))
-    chains = connected_components(links)
-    chained = lookup(events, chains, "node").withColumn("chain", F.coalesce("component", "node"))
-    placed = number_within(chained, ["chain"], ["turn"], "place")
-    cuts = placed.where(F.col("place") == head_events).select("chain", F.col("turn").alias("cut"))
-    return lookup(placed, cuts, "chain").where("cut IS NULL OR turn <= cut")
-
-
-def _walk(events: DataFrame, checks: DataFrame) -> tuple[DataFrame, int]:
-    chains = events.select("chain", *_Event._fields).groupBy("chain")
-    verdicts = chains.applyInArrow(_verdicts, "seq bigint, rank int, verdict boolean")
+    links = events.select("node", _cells_and_tokens()).withColumn("shared", F.xxhash64("shared"))
+    chained = lookup(events, connected_components(links), "node")
+    return chained.withColumn("chain", F.coalesce("component", "node"))
+
+
+def _walk(events: DataFrame, checks: DataFrame) -> DataFrame:
+    """Settle all open checks. At each position come the checks, the sure ends, then the writes."""
+    kinds = F.when(F.isnull("sure"), F.lit([_CHECKING])).otherwise(F.lit([_WRITING, _ENDING]))
+    steps = _with_chains(events).withColumn("kind", F.explode(kinds))
+    is_end = F.col("kind") == _ENDING
+    steps = steps.withColumn("seq", F.when(is_end, F.col("late_end")).otherwise(F.col("seq")))
+    ordered = steps.select(*_Step._fields).repartition("chain").sortWithinPartitions(
+        "chain", "seq", "kind"
+    )
+    verdicts = ordered.mapInArrow(_walk_chains, "seq bigint, rank int, verdict boolean")
     judged = checks.join(verdicts, ["seq", "rank"], "left")
     return _take_stock(judged.withColumn("passed", F.coalesce("passed", "verdict")))
 
 
-class _Event(NamedTuple):
-    """A write, or a check if ``sure`` is None."""
-
+class _Step(NamedTuple):
+    chain: int
     seq: int
+    kind: int
     cell: str | None
     token: str | None
     sure: bool | None
-    late_end: int | None = None
-    rank: int | None = None
-    held: bool | None = None
-    passed: bool | None = None
-
-
-def _verdicts(chain: pa.Table) -> pa.Table:
-    """Go through one chain. At each position come the checks, then the ends, then the writes."""
-    events = list(map(_Event, *(chain[name].to_pylist() for name in _Event._fields)))
-    checks = [event for event in events if event.sure is None]
-    writes = [event for event in events if event.sure is not None]
-    ends = [_Event(write.late_end, write.cell, None, True) for write in writes]
-
-    cells, holders, refused, verdicts = {}, Counter(), set(), []
-    for event in sorted(checks + ends + writes, key=lambda event: event.seq):
-        if event.sure is None:
-            passed = event.passed
+    rank: int | None
+    held: bool | None
+    passed: bool | None
+
+
+def _walk_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"seq": pa.int64(), "rank": pa.int32(), "verdict": pa.bool_()})
+    steps = (step for batch in batches for step in map(_Step, *batch.to_pydict().values()))
+    chains = groupby(steps, attrgetter("chain"))
+    verdicts = (verdict for _, chain in chains for verdict in _verdicts(chain))
+    while some := list(islice(verdicts, _VERDICTS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+
+
+def _verdicts(chain: Iterable[_Step]) -> Iterator[tuple[int, int, bool]]:
+    """Go through one chain, remembering only what its cells hold at the moment."""
+    cells, holders, refused = {}, Counter(), None
+    for step in chain:
+        if step.kind == _CHECKING:
+            passed = step.passed
             if passed is None:
-                other_holders = holders[event.token] - (cells.get(event.cell) == event.token)
-                passed = (other_holders > 0) == event.held
-                verdicts.append({"seq": event.seq, "rank": event.rank, "verdict": passed})
+                other_holders = holders[step.token] - (cells.get(step.cell) == step.token)
+                passed = (other_holders > 0) == step.held
+                yield step.seq, step.rank, passed
             if not passed:
-                refused.add(event.seq)
-        elif event.sure or event.seq not in refused:
-            holders[cells.get(event.cell)] -= 1
-            holders[event.token] += 1
-            cells[event.cell] = event.token
-    schema = pa.schema({"seq": pa.int64(), "rank": pa.int32(), "verdict": pa.bool_()})
-    return pa.Table.from_pylist(verdicts, schema)
+                refused = step.seq
+        elif step.kind == _ENDING or step.sure or step.seq != refused:
+            if (released := cells.pop(step.cell, None)) is not None:
+                holders[released] -= 1
+                if not holders[released]:
+                    del holders[released]
+            if step.kind == _WRITING and step.token is not None:
+                cells[step.cell] = step.token
+                holders[step.token] += 1

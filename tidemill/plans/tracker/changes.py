@@ -91,11 +91,12 @@ def _first_free_turns(
     return deletes.groupBy("id").agg(F.min("line_id").alias("deleted_at"))
 
 
-def replay(tables: Mapping[str, DataFrame], requests: DataFrame) -> Changes:
+def replay(tables: Mapping[str, DataFrame], requests: DataFrame, first_id: int = 1) -> Changes:
     """Apply all POST, PUT and DELETE requests to all three tables, interleaved as in the log.
 
-    Ids are drawn as from a database sequence: every well-formed insert uses one up, even if a
-    constraint then refuses it, and the id of a deleted row is not given out again.
+    Ids are drawn as from a database sequence that starts at ``first_id``, or after the highest id
+    in use: every well-formed insert uses one up, even if a constraint then refuses it, and the id
+    of a deleted row is not given out again.
     """
     requests = materialize(requests.where(F.col("method").isin(*SUCCESS)))
 
@@ -103,7 +104,7 @@ def replay(tables: Mapping[str, DataFrame], requests: DataFrame) -> Changes:
         rows = typed_requests(requests, resource, *SUCCESS)
         unaddressed = F.when((F.col("method") != "POST") & F.isnull("id"), NOT_FOUND)
         rows = materialize(rows.withColumn("fault", F.coalesce("fault", unaddressed)))
-        return _with_new_ids(rows, resource, tables)
+        return _with_new_ids(rows, resource, tables, first_id)
 
     prepared = run_together(requests.sparkSession, *(partial(prepare, each) for each in RESOURCES))
     judged = check_all(dict(zip(RESOURCES, prepared, strict=True)), tables)
@@ -133,7 +134,10 @@ def _check_links(
 
 
 def _with_new_ids(
-    requests: DataFrame, resource: Resource, tables: Mapping[str, DataFrame]
+    requests: DataFrame,
+    resource: Resource,
+    tables: Mapping[str, DataFrame],
+    first_id: int = -_NEVER,
 ) -> DataFrame:
     """Number the inserts that have no fault, in line order, after the highest id ever used."""
     used = tables[resource.name].select("id")
@@ -143,7 +147,8 @@ def _with_new_ids(
         used = used.union(log.where(spent).select("target_id"))
     highest = used.agg(F.max("id")).first()[0] or 0
     inserts, others = route(requests, (F.col("method") == "POST") & F.isnull("fault"))
-    return others.unionByName(number_rows(inserts.drop("id"), ["line_id"], "id", highest + 1))
+    numbered = number_rows(inserts.drop("id"), ["line_id"], "id", max(highest + 1, first_id))
+    return others.unionByName(numbered)
 
 
 def _accepted(requests: DataFrame, method: str) -> DataFrame:

@@ -26,6 +26,13 @@ def read_records(lines: DataFrame, resource: Resource) -> DataFrame:
     return last_per_key(records, ["id"], "line_id").drop("line_id")
 
 
+def joined_logs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Two stretches of a log as one. The later's line ids move up as far as it takes to follow."""
+    last, first = earlier.agg(F.max("line_id")).scalar(), later.agg(F.min("line_id")).scalar()
+    shifted = F.col("line_id") + F.greatest(last + 1 - first, F.lit(0))
+    return earlier.select("line_id", "line_text").union(later.select(shifted, "line_text"))
+
+
 def read_requests(lines: DataFrame) -> DataFrame:
     """Each complete request with its ``method``, ``resource``, integer ``id`` and raw ``body``.
 

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from tidemill.plans.tracker import changes, views
 from tidemill.plans.tracker.model import PROJECTS, RESOURCES, SUCCESS, TASKS, USERS, Resource
-from tidemill.plans.tracker.parsing import read_records, read_requests
+from tidemill.plans.tracker.parsing import joined_logs, read_records, read_requests
 from tidemill.plans.tracker.stored import Tracker
 from tidemill.sources.landing import landed_lines
+from tidemill.sources.tables import read_table
 from tidemill.workspace import scratch_folder
 
+# Where the clients of the logged tracker expect each table's new ids to begin.
+FIRST_NEW_ID = 1_000_000_000_001
+
 
 def _request_lines(spark: SparkSession, tables: str) -> DataFrame:
     return landed_lines(spark, tables, "requests")
@@ -109,7 +113,12 @@ def tracker_delete_restricted(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tracker_request_replay(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply the whole log in order to all three tables, and give each request's outcome."""
+    """Apply the whole log in order to all three tables, and give each request's outcome.
+
+    The log is the ``tracker_requests`` table and then the ``requests`` folder, whose line ids are
+    shifted to follow the table's.
+    """
     tracker = _new_tracker(spark, tables, RESOURCES)
-    tracker.apply(changes.replay, _request_lines(spark, tables))
+    log = joined_logs(read_table(spark, tables, "tracker_requests"), _request_lines(spark, tables))
+    tracker.apply(partial(changes.replay, first_id=FIRST_NEW_ID), log)
     return tracker.request_log().drop("line_text")

@@ -46,6 +46,7 @@ SCHEMAS = {
     "landing_lines": """
         line_id bigint, folder string, file_name string, arrived_at timestamp_ntz,
         line_no bigint, line_text string""",
+    "tracker_requests": "line_id bigint, line_text string",
     "documents": "doc_id bigint, text string, source string",
     "pages": "page_id bigint, url string, html string",
 }
