@@ -2,11 +2,12 @@ import itertools
 import math
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, tuples
-from tidemill.plans.articles import neighbours, pairs, queries, search, vectors
+from tidemill.plans.articles import neighbours, pairs, queries, rare_words, search, vectors
 from tidemill.plans.statements import statement
 from tidemill.sources.store import TableStore
 
@@ -86,12 +87,57 @@ def test_similar_pairs_equal_brute_force(spark, corpus, threshold):
     assert_same_rows(found, brute_force_pairs(corpus, threshold))
 
 
-@pytest.mark.parametrize(("k", "block_weight"), [(3, 3000), (1, neighbours.BLOCK_WEIGHT)])
-def test_top_similar_equals_brute_force(spark, corpus, k, block_weight):
-    found = neighbours.top_similar(articles(spark, corpus), k, block_weight)
+@pytest.mark.parametrize(
+    ("k", "block_weight", "join_cost"),
+    [(3, 3000, 10**6), (3, 3000, 0.2), (1, neighbours.BLOCK_WEIGHT, 0)],
+    ids=["tiles", "both", "rare words"],
+)
+def test_top_similar_equals_brute_force(spark, corpus, k, block_weight, join_cost):
+    found = neighbours.top_similar(articles(spark, corpus), k, block_weight, join_cost)
     assert_same_rows(found, brute_force_top(corpus, k))
 
 
+def related_groups(count, vocabulary):
+    """Shuffled groups of four 30-word texts that score 0.3 to 0.6, or 0.9; and each one's score."""
+    chance, texts = random.Random(12), []
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmnopqrstuvw", repeat=4)]
+    for _ in range(count // 4):
+        shared = chance.choice([*range(9, 19), 27])
+        drawn = [words[n] for n in chance.sample(range(vocabulary), 120)]
+        for member in range(4):
+            own = drawn[shared + member :: 4][: 30 - shared]
+            texts.append((" ".join(drawn[:shared] + own), shared / 30))
+    chance.shuffle(texts)
+    return dict(enumerate(text for text, _ in texts)), [score for _, score in texts]
+
+
+def test_approximate_matches_stay_strong_far_beyond_one_block(spark):
+    texts, best = related_groups(24_000, vocabulary=5000)
+    found = tuples(neighbours.approx_top_similar(articles(spark, texts)))
+    assert len(found) == 3 * len(texts)
+    assert sum(row[3] for row in found) > 0.95 * 3 * sum(best)
+    strong = [score >= 0.8 for query, _, _, score in found if best[query] >= 0.8]
+    assert sum(strong) >= 0.99 * len(strong)
+
+
+def test_exact_search_compares_far_fewer_than_all_pairs_where_neighbours_exist(spark, monkeypatch):
+    tiling, scoring = Mock(wraps=neighbours.search_tiles), Mock(wraps=rare_words.count_shared)
+    monkeypatch.setattr(neighbours, "search_tiles", tiling)
+    monkeypatch.setattr(rare_words, "count_shared", scoring)
+
+    def compared_pairs(count):
+        tiling.reset_mock()
+        texts, best = related_groups(count, vocabulary=20 * count)
+        found = tuples(neighbours.top_similar(articles(spark, texts), block_weight=40_000))
+        assert [row[3] for row in found] == pytest.approx([best[row[0]] for row in found])
+        tiles = (call.args[0].groupBy("low", "high").count() for call in tiling.call_args_list)
+        in_tiles = sum(rows**2 // 2 for each in tiles for _, _, rows in each.collect())
+        return in_tiles + scoring.call_args.args[0].count()
+
+    small, large = compared_pairs(3000), compared_pairs(12_000)
+    assert large < 8 * small and large < 12_000**2 / 8
+
+
 @pytest.mark.parametrize("recommend", [neighbours.top_similar, neighbours.approx_top_similar])
 def test_a_tiny_corpus_gives_all_other_articles(spark, recommend):
     texts = {5: "a b", 2: None, 9: "b"}
