@@ -12,14 +12,17 @@ from tests.support import (
     deliveries,
     final_plan,
     forget_last_batch,
+    frame,
     run_sql,
     tuples,
 )
 from tidemill.plans.statements import statement
 from tidemill.plans.warehouse import queries
+from tidemill.plans.warehouse.loads import add_load, loaded_items
 from tidemill.plans.warehouse.order_stream import OrderFacts
 from tidemill.plans.warehouse.refresh import open_warehouse, refresh_warehouse
 from tidemill.plans.warehouse.reports import REPORTS
+from tidemill.sources.tables import SCHEMAS
 
 UNORDERED_REPORTS = {"weekend_sales", "lateness_vs_reviews"}
 DIMENSIONS = ["dim_date", "dim_customer", "dim_product", "dim_seller"]
@@ -159,3 +162,29 @@ def test_order_facts_survive_any_arrival_order_and_a_stop(spark, small_tables, t
         OrderFacts(spark, target).follow(str(source)).awaitTermination()
         forget_last_batch(target / "checkpoint")
     assert_matches_sql(OrderFacts(spark, target).read(), small_tables, sql("streamed_order_facts"))
+
+
+def test_a_load_extends_a_rebuilt_warehouse_and_changes_no_key(spark, odd_tables, tmp_path):
+    target, ten = str(tmp_path / "warehouse"), Decimal(10)
+    refresh_warehouse(spark, odd_tables, target)
+    files_before = set(open_warehouse(spark, target).tables["fact_order_items"].inputFiles())
+    load = {
+        "shop_orders": [("a", "c1"), ("0", "c0", "delivered", "2025-01-02")],
+        "order_items": [("a", 1, "p1"), ("0", 1, "p0", "s1", None, ten), ("c", 1, "p2")],
+        "order_payments": [("0", 1, "voucher", 1, ten)],
+        "shop_customers": [("c1",), ("c0",)],
+        "products": [("p0",)],
+    }
+    sources = {name: frame(spark, schema, load.get(name, [])) for name, schema in SCHEMAS.items()}
+    first, again = (dict(tuples(add_load(spark, sources, target, 1))) for _ in range(2))
+    assert first == again and (first["fact_orders"], first["dim_date"]) == (5, 366 + 32 + 1)
+
+    added = [
+        (4, 1, "0", 1, 5, 2, 3, 1, 1, 20250102, 10, 10),
+        (5, 1, "c", 1, 3, None, 2, None, 6, 20240120, 0, 0),
+    ]
+    items = loaded_items(spark, target)
+    assert_same_rows(items.where("load_no = 1"), added)
+    kept = items.where("load_no IS NULL").select("order_item_sk", "order_sk", "product_sk")
+    assert_same_rows(kept, [(1, 1, 1), (2, 1, 1), (3, None, None)])
+    assert files_before < set(open_warehouse(spark, target).tables["fact_order_items"].inputFiles())

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.dates import date_key, leading_date
+from tidemill.functions.dates import date_key, key_date, leading_date
 from tidemill.operators.frames import union_all
 
 # Every date column of the sources, by table and by the role that it plays.
@@ -63,7 +63,17 @@ def dim_date(sources: Mapping[str, DataFrame]) -> DataFrame:
     The days run on through the first of the following month.
     """
     first, last = F.trunc(F.min("day"), "month"), F.add_months(F.trunc(F.max("day"), "month"), 1)
-    span = source_dates(sources).agg(F.sequence(first, last).alias("days"))
+    return _calendar(source_dates(sources), first, last)
+
+
+def without_gaps(calendars: DataFrame) -> DataFrame:
+    """The one calendar that runs from the first to the last day among the rows of several."""
+    day = key_date(F.col("date_sk"))
+    return _calendar(calendars, F.min(day), F.max(day))
+
+
+def _calendar(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    span = rows.agg(F.sequence(first, last).alias("days"))
     # A null stands for the unknown date. It is also what remains of an empty span.
     days = span.select(F.explode_outer(F.array_prepend("days", F.lit(None))).alias("day"))
     day = F.col("day")

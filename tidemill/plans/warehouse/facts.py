@@ -9,11 +9,14 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.dates import UNKNOWN_DATE_KEY, date_key, leading_date
+from tidemill.functions.dates import UNKNOWN_DATE_KEY, date_key, key_date, leading_date
 from tidemill.functions.numbers import MONEY, add_amounts
-from tidemill.operators.joins import lookup
+from tidemill.operators.aggregates import count_by_key
+from tidemill.operators.joins import lookup, lookup_frequent_first
 from tidemill.operators.ordering import number_rows
 from tidemill.plans.warehouse import members
+from tidemill.plans.warehouse.calendar import calendar_attribute
+from tidemill.workspace import materialize, run_together
 
 # The order's date keys and the text columns that they come from.
 DATE_KEYS = {
@@ -36,6 +39,7 @@ ITEM_MEASURES = (
 REVIEW_MEASURES = ("review_score", "has_review")
 # What an item inherits from its order.
 ORDER_CONTEXT = ("customer_sk", "order_status_sk", "purchase_date_sk")
+PURCHASE_YEAR = "purchase_year"
 
 
 def order_headers(orders: DataFrame, wanted: Collection[str] = DATE_COLUMNS) -> DataFrame:
@@ -118,9 +122,9 @@ def _with_rollup(orders: DataFrame, rollup: DataFrame, measures: Sequence[str])
     return joined.withColumns(filled).drop("_matched")
 
 
-def surrogate_keys(rows: DataFrame, entity: str) -> DataFrame:
+def surrogate_keys(rows: DataFrame, entity: str, start: int = 1) -> DataFrame:
     """Each ``<entity>_id`` with the ``<entity>_sk`` of its rank. Only the ids are sorted."""
-    return number_rows(rows.select(f"{entity}_id"), [f"{entity}_id"], f"{entity}_sk")
+    return number_rows(rows.select(f"{entity}_id"), [f"{entity}_id"], f"{entity}_sk", start)
 
 
 def with_surrogate_key(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
@@ -135,10 +139,12 @@ def with_order_context(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(items, context, "order_id").fillna(defaults)
 
 
-def fact_orders(sources: Mapping[str, DataFrame], dim_customer: DataFrame) -> DataFrame:
+def fact_orders(
+    sources: Mapping[str, DataFrame], dim_customer: DataFrame, start: int = 1
+) -> DataFrame:
     """One row per order, with dimension keys and payment, item, delivery and review measures."""
     orders = with_surrogate_key(order_headers(sources["shop_orders"]), dim_customer, "customer")
-    orders = orders.join(surrogate_keys(sources["shop_orders"], "order"), "order_id")
+    orders = orders.join(surrogate_keys(sources["shop_orders"], "order", start), "order_id")
     orders = with_payments(orders, sources["order_payments"])
     orders = with_items(orders, sources["order_items"])
     orders = with_reviews(orders, sources["order_reviews"])
@@ -164,13 +170,31 @@ def fact_order_items(
     dim_seller: DataFrame,
 ) -> DataFrame:
     """One row per item, repeats and orphans included, with the keys of its order."""
-    # Sorting by place in the scan as well lets a flood of copies of one item span many ranges.
-    items = sources["order_items"].withColumn("_copy", F.monotonically_increasing_id())
-    items = number_rows(items, ["order_id", "order_item_id", "_copy"], "order_item_sk")
     orders = order_headers(sources["shop_orders"], ORDER_CONTEXT)
-    items = with_order_context(items, with_surrogate_key(orders, dim_customer, "customer"))
-    items = with_surrogate_key(items, dim_product, "product")
-    items = with_surrogate_key(items, dim_seller, "seller")
+    orders = with_surrogate_key(orders, dim_customer, "customer")
+    return item_facts(sources["order_items"], orders, dim_product, dim_seller)
+
+
+def item_facts(
+    items: DataFrame,
+    orders: DataFrame,
+    dim_product: DataFrame,
+    dim_seller: DataFrame,
+    start: int = 1,
+) -> DataFrame:
+    """The facts of ``items``, numbered from ``start``. ``orders`` must have their keys already."""
+    # Sorting by place in the scan as well lets a flood of copies of one item span many ranges.
+    placed = items.withColumn("_copy", F.monotonically_increasing_id())
+    numbered, products, sellers = run_together(
+        items.sparkSession,
+        lambda: number_rows(placed, ["order_id", "order_item_id", "_copy"], "order_item_sk", start),
+        lambda: _keys_in_use(items, dim_product, "product"),
+        lambda: _keys_in_use(items, dim_seller, "seller"),
+    )
+    # Most items are of a few products and sellers, and get those keys without being shuffled.
+    items = lookup_frequent_first(numbered, products, "product_id", "items").drop("items")
+    items = lookup_frequent_first(items, sellers, "seller_id", "items").drop("items")
+    items = with_order_context(items, orders)
     return items.withColumn("due", leading_date("shipping_limit_date")).select(
         "order_item_sk",
         "order_id",
@@ -186,3 +210,15 @@ def fact_order_items(
         add_amounts("price", "freight_value").alias("total_item_value"),
         F.lit(1).alias("item_count"),
     )
+
+
+def _keys_in_use(items: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
+    """The key of each member that the items name, and in how many ``items``."""
+    uses = count_by_key(items, [f"{entity}_id"], "items")
+    return materialize(uses.join(dimension.select(f"{entity}_id", f"{entity}_sk"), f"{entity}_id"))
+
+
+def with_purchase_year(fact: DataFrame) -> DataFrame:
+    """Add the column by which facts are stored. The unknown date has the year 0."""
+    year = calendar_attribute(key_date(F.col("purchase_date_sk")), "year")
+    return fact.withColumn(PURCHASE_YEAR, year)

@@ -1,9 +1,7 @@
 """The full rebuild of the stored warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemill.functions.dates import key_date
 from tidemill.operators.aggregates import table_row_counts
 from tidemill.plans.warehouse import calendar, dimensions, facts
 from tidemill.plans.warehouse.star import StoredStar
@@ -21,6 +19,8 @@ def refresh_warehouse(spark: SparkSession, source: str, target: str) -> DataFram
     sources = Tables(spark, source)
     store = TableStore(spark, target)
     with store.change() as change:
+        # A rebuild numbers all rows anew, so what is known of earlier loads no longer holds.
+        change.marks.clear()
         customers, products, sellers, *_ = run_together(
             spark,
             lambda: change.replace(
@@ -54,5 +54,4 @@ def open_warehouse(spark: SparkSession, target: str) -> StoredStar:
 
 def _store_fact(change: Change, name: str, fact: DataFrame) -> None:
     """Every task writes its own share of each year, so a busy year needs no shuffle."""
-    year = calendar.calendar_attribute(key_date(F.col("purchase_date_sk")), "year")
-    change.replace(name, fact.withColumn("purchase_year", year), partition_by=["purchase_year"])
+    change.replace(name, facts.with_purchase_year(fact), facts.PURCHASE_YEAR)
