@@ -1,5 +1,6 @@
 """The commands from real files to real targets. All people and orders are made up for the tests."""
 
+import json
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,6 +8,7 @@ import pytest
 
 from tests.support import add_rows
 from tidemill import cli
+from tidemill.sources.store import TableStore
 
 
 @pytest.fixture
@@ -34,17 +36,15 @@ def written(folder):
     return "".join(path.read_text() for path in folder.rglob("part-*"))
 
 
-@pytest.mark.parametrize("archived", [False, True])
-def test_orders_flow_from_files_to_dated_folders(run, files, tmp_path, archived):
+def test_orders_flow_from_files_to_dated_folders(run, files, tmp_path):
     order = "7,Ada,ada@shop.example,Lamp,1,9.5,today,Elm,pending"
     files({"in/a.csv": f"header\n{order}\njunk\n", "in/b.tmp": f"header\n{order}\n"})
-    if archived:
-        run("archive-files @in @archive --min-age 0")
-        run("produce-orders @archive @topic @state --archived")
-    else:
-        run("produce-orders @in @topic @state")
+    run("produce-orders @in @topic @state --min-age 1")
+    files({"in/a.csv": f"header\n{order}\njunk\n1{order}\n"})
+    run("produce-orders @in @topic @state --min-age 0")
     run("consume-orders @topic @out")
     assert written(tmp_path / "out").count('{"order_id":7,') == 1
+    assert written(tmp_path / "out").count('{"order_id":17,') == 1
 
 
 def test_sales_files_are_routed_by_their_ending(run, files, tmp_path):
@@ -57,7 +57,7 @@ def test_sales_files_are_routed_by_their_ending(run, files, tmp_path):
         }
     )
     add_rows(tmp_path, "sales_orders", [])
-    run("ingest-sales @in @sales_orders.parquet @out")
+    run("ingest-sales @in @sales_orders.parquet @out --min-age 0")
     sales = written(tmp_path / "out/tables/sales").splitlines()
     assert sorted(sale.rpartition(":")[2] for sale in sales) == ["3.30}", "4.00}", "5.00}"]
 
@@ -66,14 +66,16 @@ def test_customer_files_are_loaded_and_merged(run, files):
     files({"initial.csv": "a,b,c,d,e,f,g,h,i\n1,Ada,,,,,4/1/2025,,1\n"})
     files({"update.csv": "a,b,c,d,e,f\n1,Ada,,,,\n2,Bo,,,,\n"})
     run("load-customers @initial.csv @out")
-    assert "|1|2|" in run("merge-customers @update.csv 2025-05-24 @out --skip-unchanged")
+    audit = run("merge-customers @update.csv 2025-05-24 @out --skip-unchanged --min-age 0")
+    assert "|1|2|" in audit
 
 
-def test_a_till_export_is_cleaned(run, files, tmp_path):
-    files({"till.csv": "a,b,c,d,e,f,g,h\nT1,Tea,2,ERROR,,Cash,,2024-03-01\n"})
+def test_a_till_export_is_cleaned(spark, run, files, tmp_path):
+    files({"till.csv": "a,b,c,d,e,f,g,h\nT1,Tea,2,ERROR,,Cash,,2024-03-01\nT2,Tea\n"})
     assert "|typed|total_spent|double|1|1|0|" in run("clean-cafe @till.csv @out")
     run("clean-cafe @till.csv @out")
-    [current], [unused] = run("locate @out").split(), run("locate @out --unused").split()
+    [_, current], [_, unused] = run("locate @out").split(), run("locate @out --unused").split()
+    assert TableStore(spark, tmp_path / "out").read("misshapen_lines").first()[-1] == "T2,Tea"
     [_, sale] = written(Path(urlparse(current).path)).splitlines()
     assert sale == "T1,Tea,2.0,1.5,3.0,Cash,Unknown,2024-03-01,Spring" and unused < current
 
@@ -92,9 +94,24 @@ def test_pages_become_articles_that_can_be_searched(run, files):
 
 def test_the_gradebook_is_updated(run, files, tmp_path):
     files({"rosters/a.csv": "header\nAda,s1,[80]\n", "grades/g.csv": "header\ns1,100\ns2,1\n"})
-    run("update-gradebook @rosters @grades @out")
+    run("update-gradebook @grades @out --rosters @rosters --min-age 0")
     assert 's1,a.csv,Ada,"[80,100]",90.00,A' in written(tmp_path / "out/tables/gradebook")
     assert "unknown_student" in written(tmp_path / "out/tables/rejected")
+    files({"grades/g.csv": "header\ns1,60\n", "ids.txt": "s1\n"})
+    run("update-gradebook @grades @out --min-age 0")
+    assert "|[80,100,60]|80.00|B|" in run("find-students @ids.txt @out")
+    assert "|s1|removed|a.csv|0|" in run("remove-students @ids.txt @out")
+
+
+def test_a_replaced_request_file_is_served(spark, run, files, tmp_path):
+    files({f"in/{name}/export.jsonl": "" for name in ("users", "projects", "tasks")})
+    for name in ("ada", "bo"):
+        body = {"username": name, "email": f"{name}@shop.example"}
+        request = {"method": "POST", "resource": "users", "body": body}
+        files({"in/requests/log.json": json.dumps(request)})
+        run("replay-tracker @in @out --min-age 0")
+    users = TableStore(spark, tmp_path / "out").read("users")
+    assert dict(users.select("id", "username").collect()) == {1: "ada", 2: "bo"}
 
 
 def test_a_query_runs_by_name(run, small_tables):

@@ -1,7 +1,7 @@
 """The command line: one command per job, from real input locations to real targets.
 
 Each command is a function below. Its plain parameters are the command's arguments, and its
-keyword-only parameters are the options.
+keyword-only parameters are the options. Durations are given in seconds.
 """
 
 import argparse
@@ -11,34 +11,41 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill import plans
 from tidemill.operators.frames import literal_table
 from tidemill.operators.profile import PROFILE_SCHEMA
 from tidemill.plans.articles import extraction, search
-from tidemill.plans.cafe import repair
+from tidemill.plans.cafe import conversion, repair
 from tidemill.plans.customers.dimension import CustomerDimension
 from tidemill.plans.customers.extracts import stage_initial_file
 from tidemill.plans.employees import staff
-from tidemill.plans.gradebook import records
+from tidemill.plans.gradebook.stored import Gradebook
 from tidemill.plans.ingest.cleaning import DATABASE_COLUMNS
 from tidemill.plans.ingest.jobs import SalesIngest
 from tidemill.plans.orders import flows
 from tidemill.plans.tracker import changes
 from tidemill.plans.tracker.model import RESOURCES
 from tidemill.plans.tracker.stored import Tracker
-from tidemill.plans.warehouse import refresh
+from tidemill.plans.warehouse import loads, refresh
 from tidemill.plans.warehouse.reports import REPORTS
 from tidemill.session import build_session
 from tidemill.sources.csv_files import read_text_csv
-from tidemill.sources.database import JdbcTable, SparkTable
-from tidemill.sources.landing import LandingArchive, file_lines, stream_file_lines
+from tidemill.sources.database import JdbcTable, ParquetTable
+from tidemill.sources.intake import MIN_AGE, FileIntake
+from tidemill.sources.landing import file_lines
 from tidemill.sources.store import TableStore
+from tidemill.sources.tables import Tables
+from tidemill.streaming.polling import Polling
 from tidemill.streaming.topics import FolderTopic, KafkaTopic, Topic
 
 _SHOWN_ROWS = 50
+_ONCE = timedelta(0)
+_CONVERTERS = {date: date.fromisoformat, timedelta: lambda text: timedelta(seconds=float(text))}
 
 
 def refresh_warehouse(spark: SparkSession, source: str, target: str) -> None:
@@ -46,36 +53,46 @@ def refresh_warehouse(spark: SparkSession, source: str, target: str) -> None:
     _show(refresh.refresh_warehouse(spark, source, target))
 
 
+def extend_warehouse(spark: SparkSession, source: str, load_no: int, target: str) -> None:
+    """Add a folder of one period's operational tables to the stored star schema."""
+    _show(loads.add_load(spark, Tables(spark, source), target, load_no))
+
+
 def report(spark: SparkSession, name: str, warehouse: str) -> None:
     """Show a sales or delivery report from a stored warehouse."""
     _show(_choose(name, REPORTS)(refresh.open_warehouse(spark, warehouse)))
 
 
-def archive_files(spark: SparkSession, files: str, archive: str, *, min_age: int = 10) -> None:
-    """Archive the lines of files left unchanged for MIN_AGE seconds, for use with --archived."""
-    LandingArchive(spark, archive).collect(files, timedelta(seconds=min_age))
-
-
 def produce_orders(
     spark: SparkSession,
     files: str,
     topic: str,
     state: str,
     *,
-    archived: bool = False,
     kafka: str = "",
-    every: str = "",
+    min_age: timedelta = MIN_AGE,
+    every: timedelta = _ONCE,
 ) -> None:
     """Validate new order files, publish the good orders and quarantine the other lines."""
-    lines, store = _arriving(spark, files, "*.csv", archived), TableStore(spark, state)
-    flows.start_producer(lines, _topic(spark, topic, kafka), store, every).awaitTermination()
+    intake = FileIntake(spark, files, f"{state}/intake", "*.csv", min_age)
+    store, destination = TableStore(spark, state), _topic(spark, topic, kafka)
+
+    def produce(collect: Callable[[], object]) -> None:
+        collect()
+        flows.start_producer(intake.stream(), destination, store).awaitTermination()
+
+    if every:
+        Polling(spark, partial(produce, intake.collect), every).await_termination()
+    else:
+        produce(intake.collect_patiently)
 
 
 def consume_orders(
-    spark: SparkSession, topic: str, target: str, *, kafka: str = "", every: str = ""
+    spark: SparkSession, topic: str, target: str, *, kafka: str = "", every: timedelta = _ONCE
 ) -> None:
     """Store the messages of a topic in dated folders."""
-    flows.start_consumer(_topic(spark, topic, kafka), target, every).awaitTermination()
+    interval = f"{every.total_seconds()} seconds" if every else None
+    flows.start_consumer(_topic(spark, topic, kafka), target, interval).awaitTermination()
 
 
 def ingest_sales(
@@ -84,15 +101,22 @@ def ingest_sales(
     table: str,
     target: str,
     *,
-    archived: bool = False,
     jdbc: str = "",
+    min_age: timedelta = MIN_AGE,
+    every: timedelta = _ONCE,
 ) -> None:
     """Ingest new sales files and the new rows of a database table, or of a Parquet table."""
     if jdbc:
         database = JdbcTable(spark, jdbc, table, DATABASE_COLUMNS, "id")
     else:
-        database = SparkTable(spark.read.parquet(table), "id")
-    SalesIngest(spark, target).run(_arriving(spark, files, "*.{csv,json,txt}", archived), database)
+        database = ParquetTable(spark, table, "id")
+    intake = FileIntake(spark, files, f"{target}/intake", "*.{csv,json,txt}", min_age)
+    ingest = SalesIngest(spark, target)
+    if every:
+        ingest.follow(intake, database, every).await_termination()
+    else:
+        intake.collect_patiently()
+        ingest.run(intake.stream(), database)
 
 
 def load_customers(spark: SparkSession, file: str, target: str) -> None:
@@ -101,21 +125,34 @@ def load_customers(spark: SparkSession, file: str, target: str) -> None:
 
 
 def merge_customers(
-    spark: SparkSession, file: str, load_date: date, target: str, *, skip_unchanged: bool = False
+    spark: SparkSession,
+    file: str,
+    load_date: date,
+    target: str,
+    *,
+    skip_unchanged: bool = False,
+    min_age: timedelta = MIN_AGE,
 ) -> None:
     """Merge one update file into the customer dimension, and show the audit."""
     dimension = CustomerDimension(spark, target)
-    dimension.merge_file(file, load_date, skip_unchanged)
+    dimension.merge_file(file, load_date, skip_unchanged, min_age)
     _show(*dimension.audit())
 
 
 def clean_cafe(spark: SparkSession, file: str, target: str) -> None:
     """Repair a till export, save it as CSV and show its missing values at each stage."""
-    export = read_text_csv(spark, file, repair.COLUMNS, multi_line=False)
-    cleaned = repair.clean_export(export, target)
+    cleaned = repair.clean_export(read_text_csv(spark, file, repair.COLUMNS), target)
     _show(literal_table(spark, cleaned.profile, PROFILE_SCHEMA))
 
 
+def convert_cafe(spark: SparkSession, file: str, target: str) -> None:
+    """Store a till export with typed numbers and dates, or refuse it and show the bad values."""
+    refusals = conversion.convert_export(read_text_csv(spark, file, repair.COLUMNS), target)
+    if not refusals.isEmpty():
+        _show(refusals)
+        raise SystemExit("The export was refused, and nothing was stored.")
+
+
 def report_departments(spark: SparkSession, file: str, target: str) -> None:
     """Show head count and mean salary per department, and store the invalid lines."""
     _show(staff.report_departments(file_lines(spark, file), TableStore(spark, target)))
@@ -138,16 +175,45 @@ def find_similar(
     _show(titled.select("similarity_rank", "article_id", "title", "score"))
 
 
-def update_gradebook(spark: SparkSession, rosters: str, grades: str, target: str) -> None:
-    """Add new grades to class rosters and save the gradebook as CSV."""
-    records.update_gradebook(file_lines(spark, rosters), file_lines(spark, grades), target)
+def update_gradebook(
+    spark: SparkSession,
+    grades: str,
+    target: str,
+    *,
+    rosters: str = "",
+    min_age: timedelta = MIN_AGE,
+) -> None:
+    """Add new grades, and the new students of ROSTERS, to the gradebook saved in TARGET."""
+    grade_lines = _taken_lines(spark, grades, f"{target}/intake/grades", min_age)
+    roster_lines = (
+        _taken_lines(spark, rosters, f"{target}/intake/rosters", min_age) if rosters else None
+    )
+    Gradebook(spark, target).update(grade_lines, roster_lines)
+
+
+def remove_students(spark: SparkSession, ids: str, gradebook: str) -> None:
+    """Remove from a saved gradebook the students in a file with one id on each line."""
+    _show(Gradebook(spark, gradebook).remove(_student_ids(spark, ids)).orderBy("line_id"))
 
 
-def replay_tracker(spark: SparkSession, source: str, target: str) -> None:
+def find_students(spark: SparkSession, ids: str, gradebook: str, *, output: str = "") -> None:
+    """Look up in a saved gradebook the students in a file with one id on each line."""
+    _show_or_write(Gradebook(spark, gradebook).find(_student_ids(spark, ids)), output)
+
+
+def replay_tracker(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    first_id: int = 1,
+    min_age: timedelta = MIN_AGE,
+) -> None:
     """Apply the new requests in SOURCE/requests to the exports beside them; count the refusals."""
     tracker = Tracker(spark, target)
     tracker.load({each: file_lines(spark, f"{source}/{each.name}") for each in RESOURCES})
-    tracker.apply(changes.replay, file_lines(spark, f"{source}/requests"))
+    requests = _taken_lines(spark, f"{source}/requests", f"{target}/intake", min_age)
+    tracker.apply(partial(changes.replay, first_id=first_id), requests)
     _show(tracker.rejected_requests().groupBy("method", "resource", "outcome").count())
 
 
@@ -162,27 +228,26 @@ def locate(spark: SparkSession, target: str, *, unused: bool = False) -> None:
 
 def query(spark: SparkSession, name: str, tables: str, *, output: str = "") -> None:
     """Run a query over a folder of tables, and show it or write it to a new Parquet folder."""
-    result = _choose(name, find_queries())(spark, tables)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    _show_or_write(_choose(name, find_queries())(spark, tables), output)
 
 
 COMMANDS = (
     refresh_warehouse,
+    extend_warehouse,
     report,
-    archive_files,
     produce_orders,
     consume_orders,
     ingest_sales,
     load_customers,
     merge_customers,
     clean_cafe,
+    convert_cafe,
     report_departments,
     extract_articles,
     find_similar,
     update_gradebook,
+    remove_students,
+    find_students,
     replay_tracker,
     locate,
     query,
@@ -207,7 +272,7 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
-        convert = date.fromisoformat if parameter.annotation is date else parameter.annotation
+        convert = _CONVERTERS.get(parameter.annotation, parameter.annotation)
         option = f"--{parameter.name.replace('_', '-')}"
         if parameter.kind is not parameter.KEYWORD_ONLY:
             parser.add_argument(parameter.name, type=convert, metavar=parameter.name.upper())
@@ -235,10 +300,14 @@ def _choose(name: str, choices: dict[str, Callable]) -> Callable:
     return choices[name]
 
 
-def _arriving(spark: SparkSession, files: str, pattern: str, archived: bool) -> DataFrame:
-    if archived:
-        return LandingArchive(spark, files).stream()
-    return stream_file_lines(spark, files, pattern)
+def _taken_lines(spark: SparkSession, files: str, root: str, min_age: timedelta) -> DataFrame:
+    intake = FileIntake(spark, files, root, min_age=min_age, whole_suffix=None)
+    intake.collect_patiently()
+    return intake.lines()
+
+
+def _student_ids(spark: SparkSession, file: str) -> DataFrame:
+    return file_lines(spark, file).withColumn("student_id", F.trim("line_text"))
 
 
 def _topic(spark: SparkSession, topic: str, kafka_servers: str) -> Topic:
@@ -248,3 +317,10 @@ def _topic(spark: SparkSession, topic: str, kafka_servers: str) -> Topic:
 def _show(*results: DataFrame) -> None:
     for result in results:
         result.show(_SHOWN_ROWS, truncate=60)
+
+
+def _show_or_write(result: DataFrame, output: str) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
