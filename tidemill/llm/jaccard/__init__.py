@@ -1,5 +1,5 @@
 """The exact Jaccard self-join on word shingles, searched with count-vector R-trees."""
 
-from tidemill.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from tidemill.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 
-__all__ = ["drop_near_duplicates", "near_duplicate_groups"]
+__all__ = ["drop_near_duplicates", "near_duplicate_groups", "similar_pairs"]

@@ -16,14 +16,15 @@ crowd of documents that all share rare shingles and yet just miss the threshold.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import only, row_key, without
 from tidemill.llm.jaccard.count_tree import reaches
 from tidemill.llm.jaccard.shingles import with_shingles
-from tidemill.llm.jaccard.tiles import link_clusters
+from tidemill.llm.jaccard.tiles import link_clusters, list_pairs
 from tidemill.operators.aggregates import count_by_key
 from tidemill.operators.components import connected_components
 from tidemill.operators.joins import lookup, lookup_measured
@@ -38,6 +39,16 @@ _DOCUMENT_WEIGHT = 1024
 _SCREEN_MARGIN = 1.4
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` link representatives: ``doc_id_a`` < ``doc_id_b``, ``intersection``, ``union``.
+
+    ``membership`` gives every ``doc_id`` its ``representative_id``, the lowest id with its set.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
@@ -49,17 +60,10 @@ def near_duplicate_groups(
     A null or wordless text has an empty set and links with nothing. Rows without an id are left
     out. Of the ``n_rows`` that share an id, the one with the highest ``key`` stands for all.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("The width must be positive, and the threshold above 0 and at most 1.")
-    least = Fraction(threshold).limit_denominator(10**6)
-    rows = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), row_key("text").alias("key"), "text"
-    )
+    least = _exactly(threshold)
     with working_folder(docs.sparkSession) as folder:
-        documents = _screened(rows, width, least, folder)
-        open_rows = only(rows, F.col("key"), documents.where("is_open").select("key"))
-        sets = _shared_shingles(open_rows.drop("key"), width, least, folder)
-        components = connected_components(_links(sets, least, tile_shingles, folder))
+        documents, sets, places = _prepared(docs, width, least, tile_shingles, folder)
+        components = connected_components(_links(sets, places, least, tile_shingles, folder))
         grouped = lookup(documents, components.toDF("original", "component"), "original")
         component = F.coalesce("component", "original").alias("component_id")
         return stash(
@@ -67,6 +71,25 @@ def near_duplicate_groups(
         )
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+) -> SimilarPairs:
+    """Every link between two different sets, and which documents have each set.
+
+    Odd rows count as in :func:`near_duplicate_groups`. Unlike the groups, the pairs themselves
+    are as many as the square of a crowd of near copies, so ask for them only if you need them.
+    """
+    least = _exactly(threshold)
+    with working_folder(docs.sparkSession) as folder:
+        documents, sets, places = _prepared(docs, width, least, tile_shingles, folder)
+        alone = places.select("doc_id", "tile", F.col("doc_id").alias("cluster"))
+        members = lookup_measured(sets, alone, "doc_id", "inner")
+        within = list_pairs(members, members.where("false"), least)
+        across = list_pairs(*_hosts_and_visitors(members, least, tile_shingles, folder), least)
+        membership = documents.select("doc_id", F.col("original").alias("representative_id"))
+        return SimilarPairs(stash(within.union(across).distinct()), stash(membership))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each group, that with the lowest id, with all columns. Rows without an id stay."""
     groups = near_duplicate_groups(docs, width, threshold)
@@ -81,6 +104,27 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept.union(only(docs, row_key("text"), repeated).dropDuplicates(["doc_id"]))
 
 
+def _exactly(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _prepared(
+    docs: DataFrame, width: int, threshold: Fraction, tile_shingles: int, folder: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents, the sets of those that may have a link, and the places of those."""
+    if width < 1:
+        raise ValueError("A shingle needs at least one word.")
+    rows = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), row_key("text").alias("key"), "text"
+    )
+    documents = _screened(rows, width, threshold, folder)
+    open_rows = only(rows, F.col("key"), documents.where("is_open").select("key"))
+    sets = _shared_shingles(open_rows.drop("key"), width, threshold, folder)
+    return documents, sets, materialize(_places(_prefixes(sets, threshold), tile_shingles))
+
+
 def _screened(rows: DataFrame, width: int, threshold: Fraction, folder: str) -> DataFrame:
     """Each document with the ``original`` of its set, and whether that ``is_open`` to links.
 
@@ -98,7 +142,9 @@ def _screened(rows: DataFrame, width: int, threshold: Fraction, folder: str) ->
         own = count_by_key(owners.where("holders = 1"), ["doc_id"], "own")
         chosen = F.max(F.struct("key", "size", "digest")).alias("row")
         documents = profiles.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
-        documents = stash(documents.join(own, "doc_id", "left").select("*", "row.*").drop("row"), passing)
+        documents = stash(
+            documents.join(own, "doc_id", "left").select("*", "row.*").drop("row"), passing
+        )
 
         size = F.col("size")
         originals = documents.where(size > 0).groupBy("digest").agg(F.min("doc_id").alias("first"))
@@ -140,9 +186,10 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return rows.withColumn("left", F.col("count") - F.col("rank")).drop("shingles", "rank")
 
 
-def _links(sets: DataFrame, threshold: Fraction, tile_shingles: int, folder: str) -> DataFrame:
+def _links(
+    sets: DataFrame, places: DataFrame, threshold: Fraction, tile_shingles: int, folder: str
+) -> DataFrame:
     """Pairs of ids that connect the same documents as all similar pairs do."""
-    places = materialize(_places(_prefixes(sets, threshold), tile_shingles))
     alone = sets.withColumn("cluster", F.col("doc_id"))
     members = lookup_measured(alone, places.drop("leader"), "doc_id", "inner")
     leaders = places.select(F.col("leader").alias("doc_id"), "tile").distinct()
@@ -153,12 +200,31 @@ def _links(sets: DataFrame, threshold: Fraction, tile_shingles: int, folder: str
         settled.select("doc_id", "tile", F.coalesce("cluster", "doc_id").alias("cluster"))
     )
     clustered = lookup_measured(sets, settled, "doc_id", "inner")
-    visits = materialize(_visits(_prefixes(clustered, threshold), threshold, folder))
-    hosts = lookup_measured(clustered, visits.select("tile").distinct(), "tile", "left_semi")
-    visitors = lookup_measured(clustered.drop("tile"), visits, "doc_id", "inner")
+    hosts, visitors = _hosts_and_visitors(clustered, threshold, tile_shingles, folder)
     return near.union(link_clusters(hosts, visitors, threshold))
 
 
+def _hosts_and_visitors(
+    members: DataFrame, threshold: Fraction, tile_shingles: int, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The visited tiles and their visitors. A tile with many visitors is copied to share them."""
+    visits = materialize(_visits(_prefixes(members, threshold), threshold, folder))
+    copies = materialize(visits.groupBy("tile").agg(_tiles_needed(tile_shingles)))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    hosts = lookup_measured(members, copies, "tile", "inner").withColumn("copy", every_copy)
+    dealt = lookup(visits, copies, "tile", "inner").select("doc_id", _tile_of("tile"))
+    visitors = lookup_measured(members.drop("tile"), materialize(dealt), "doc_id", "inner")
+    return hosts.withColumn("tile", F.xxhash64("tile", "copy")), visitors
+
+
+def _tiles_needed(tile_shingles: int) -> Column:
+    return F.ceil(F.sum(F.col("count") + _DOCUMENT_WEIGHT) / tile_shingles).alias("tiles")
+
+
+def _tile_of(group: str) -> Column:
+    return F.xxhash64(group, F.pmod(F.xxhash64("doc_id"), "tiles")).alias("tile")
+
+
 def _places(prefixes: DataFrame, tile_shingles: int) -> DataFrame:
     """Each document's ``leader`` and ``tile``."""
     leaders = prefixes.groupBy("shingle").agg(F.max(F.struct("typicality", "doc_id")).alias("best"))
@@ -167,10 +233,10 @@ def _places(prefixes: DataFrame, tile_shingles: int) -> DataFrame:
         .groupBy("doc_id", "count")
         .agg(F.max("best")["doc_id"].alias("leader"))
     )
-    tiles = F.ceil(F.sum(F.col("count") + _DOCUMENT_WEIGHT) / tile_shingles).alias("tiles")
-    tile = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "tiles")).alias("tile")
-    sized = lookup(followers, followers.groupBy("leader").agg(tiles), "leader", "inner")
-    return sized.select("doc_id", "leader", tile)
+    tiles = followers.groupBy("leader").agg(_tiles_needed(tile_shingles))
+    return lookup(followers, tiles, "leader", "inner").select(
+        "doc_id", "leader", _tile_of("leader")
+    )
 
 
 def _visits(prefixes: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
@@ -182,7 +248,10 @@ def _visits(prefixes: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
     largest = (
         count_by_key(prefixes, ["shingle", "cluster"], "holders")
         .groupBy("shingle")
-        .agg(F.max(F.struct("holders", "cluster"))["cluster"].alias("largest"), F.count("*").alias("n"))
+        .agg(
+            F.max(F.struct("holders", "cluster"))["cluster"].alias("largest"),
+            F.count("*").alias("n"),
+        )
     )
     contested = stash(lookup(prefixes, largest.where("n > 1"), "shingle", "inner"), folder)
     tiles = contested.groupBy("shingle", "tile").agg(
@@ -195,6 +264,6 @@ def _visits(prefixes: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
     return (
         lookup(outsiders, tiles, "shingle", "inner")
         .where(F.expr("tile != home AND NOT cluster <=> only_cluster") & may_link)
-        .select("doc_id", "tile")
+        .select("doc_id", "count", "tile")
         .distinct()
     )

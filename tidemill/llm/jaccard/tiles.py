@@ -1,7 +1,8 @@
 """The search inside tiles: bounded batches of documents that share one R-tree."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.jaccard.count_tree import CountTree, reaches
 
-_LINKS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 
 
 class _Entry(NamedTuple):
@@ -25,6 +26,9 @@ class _Entry(NamedTuple):
     shingles: np.ndarray
 
 
+_TileSearch = Callable[[CountTree, list[_Entry], Iterable[_Entry]], Iterable[tuple[int, ...]]]
+
+
 def link_clusters(members: DataFrame, visitors: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows of ``cluster`` and ``linked_to`` that connect all clusters with a similar pair.
 
@@ -34,12 +38,31 @@ def link_clusters(members: DataFrame, visitors: DataFrame, threshold: Fraction)
     clusters are apart, so a thousand near copies cost a thousand verifications. Whatever the last
     visitor of a tile reaches is ``linked_to`` that visitor's cluster.
     """
+    return _search(
+        members, visitors, partial(_link_tile, threshold=threshold), "cluster", "linked_to"
+    )
+
+
+def list_pairs(members: DataFrame, visitors: DataFrame, threshold: Fraction) -> DataFrame:
+    """Like :func:`link_clusters`, but every similar pair: ids, ``intersection`` and ``union``."""
+    columns = "doc_id_a", "doc_id_b", "intersection", "union"
+    return _search(members, visitors, partial(_pair_tile, threshold=threshold), *columns)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _search(
+    members: DataFrame, visitors: DataFrame, search: _TileSearch, *columns: str
+) -> DataFrame:
+    def search_tile(entries: Iterator[_Entry]) -> Iterable[tuple[int, ...]]:
+        sides = groupby(entries, attrgetter("is_visitor"))
+        indexed = list(next(sides)[1])
+        tree = CountTree([each.shingles for each in indexed], np.array([e.size for e in indexed]))
+        return search(tree, indexed, next(sides, (True, ()))[1])
+
+    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = groupby(_entries(batches), attrgetter("tile"))
-        links = chain.from_iterable(_link_tile(entries, threshold) for _, entries in tiles)
-        while some := list(islice(links, _LINKS_PER_BATCH)):
-            yield pa.record_batch(list(np.array(some, np.int64).T), ["cluster", "linked_to"])
+        rows = chain.from_iterable(search_tile(entries) for _, entries in tiles)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(np.array(some, np.int64).T), list(columns))
 
     members, visitors = (
         side.withColumn("is_visitor", F.lit(is_visitor)).select(*_Entry._fields)
@@ -47,7 +70,7 @@ def link_clusters(members: DataFrame, visitors: DataFrame, threshold: Fraction)
     )
     placed = members.union(visitors).repartition("tile")
     ordered = placed.sortWithinPartitions("tile", "is_visitor", "doc_id")
-    return ordered.mapInArrow(link, "cluster long, linked_to long")
+    return ordered.mapInArrow(search_tiles, ", ".join(f"`{name}` long" for name in columns))
 
 
 def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[_Entry]:
@@ -57,11 +80,21 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[_Entry]:
         yield from map(_Entry, *scalars, sets)
 
 
-def _link_tile(entries: Iterator[_Entry], threshold: Fraction) -> list[tuple[int, int]]:
-    sides = groupby(entries, attrgetter("is_visitor"))
-    members = list(next(sides)[1])
-    _, visitors = next(sides, (True, ()))
-    tree = CountTree([m.shingles for m in members], np.array([m.size for m in members]))
+def _pair_tile(
+    tree: CountTree, members: list[_Entry], visitors: Iterable[_Entry], threshold: Fraction
+) -> Iterator[tuple[int, ...]]:
+    for entry in chain(members, visitors):
+        for position in tree.search(entry.shingles, entry.size, threshold).tolist():
+            other = members[position]
+            if entry.is_visitor or entry.doc_id < other.doc_id:
+                overlap, sizes = _overlap(entry, other), entry.size + other.size
+                if reaches(overlap, sizes, threshold):
+                    yield *sorted((entry.doc_id, other.doc_id)), overlap, sizes - overlap
+
+
+def _link_tile(
+    tree: CountTree, members: list[_Entry], visitors: Iterable[_Entry], threshold: Fraction
+) -> list[tuple[int, int]]:
     clusters = np.array([member.cluster for member in members])
     merged_into: dict[int, int] = {}
 
@@ -82,11 +115,12 @@ def _link_tile(entries: Iterator[_Entry], threshold: Fraction) -> list[tuple[int
             continue
         found = tree.search(entry.shingles, entry.size, threshold)
         for position in found[clusters[found] != entry.cluster].tolist():
-            if clusters[position] != entry.cluster and _similar(entry, members[position], threshold):
+            other = members[position]
+            is_apart = clusters[position] != entry.cluster
+            if is_apart and reaches(_overlap(entry, other), entry.size + other.size, threshold):
                 absorb(int(clusters[position]), entry.cluster)
     return [(cluster, root) for cluster in merged_into if (root := current(cluster)) != cluster]
 
 
-def _similar(left: _Entry, right: _Entry, threshold: Fraction) -> bool:
-    overlap = len(np.intersect1d(left.shingles, right.shingles, assume_unique=True))
-    return reaches(overlap, left.size + right.size, threshold)
+def _overlap(left: _Entry, right: _Entry) -> int:
+    return len(np.intersect1d(left.shingles, right.shingles, assume_unique=True))
