@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 def cut_by_bytes(
     batches: Iterable[pa.RecordBatch], column: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces that hold at most ``limit`` bytes of ``column`` and one more value."""
+    """The same rows in pieces of at most ``limit`` bytes of ``column`` and one more value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
         piece_of_row = (np.cumsum(sizes) - sizes) // limit

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.operators.frames import unused_name
 from tidemill.operators.joins import lookup_measured
 
 SCHEMAS = {
@@ -39,14 +40,6 @@ def row_key(*content: Column | str) -> Column:
     return F.struct("doc_id", F.xxhash64(*content, *map(F.isnull, content)).alias("content"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, with as many leading underscores as it takes to differ from every column."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the one column of the stored ``unwanted``."""
     return _matched(docs, key, unwanted, "left_anti")

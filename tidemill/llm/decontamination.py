@@ -29,9 +29,9 @@ NUMBER_WORDS = """
 # Units of length, mass, volume, time, money and the like. Each may also end in "s".
 UNITS = """
     mm cm km millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch inches
-    foot feet ft yard mile mph kph mg kg milligram gram kilogram ton tonne ounce oz pound lb ml liter
-    litre gallon quart pint cup second minute hour day week month year cent dollar euro yen rupee
-    percent degree watt volt joule newton calorie byte kb mb gb
+    foot feet ft yard mile mph kph mg kg milligram gram kilogram ton tonne ounce oz pound lb ml
+    liter litre gallon quart pint cup second minute hour day week month year cent dollar euro yen
+    rupee percent degree watt volt joule newton calorie byte kb mb gb
 """.split()
 
 # Words that are capitalised because they open a sentence, not because they name something.
@@ -190,12 +190,16 @@ def _alignments(hits: DataFrame) -> DataFrame:
         .agg(F.collect_set("pair").alias("pairs"))
         .withColumn("slots", F.filter("pairs", lambda each: each["template"].startswith("<")))
     )
-    bindings = F.transform("slots", lambda slot: F.concat_ws(" ", slot["item_words"], slot["words"]))
+    bindings = F.transform(
+        "slots", lambda slot: F.concat_ws(" ", slot["item_words"], slot["words"])
+    )
     rebound = F.size(F.array_distinct(bindings)) - F.size(F.array_distinct("slots.item_words"))
     return aligned.withColumns(
         {
             "positions": F.col("pairs.position"),
-            "consistency": F.coalesce(F.try_divide(F.size("slots") - rebound, F.size("slots")), F.lit(1)),
+            "consistency": F.coalesce(
+                F.try_divide(F.size("slots") - rebound, F.size("slots")), F.lit(1)
+            ),
             "changed": F.exists("slots", lambda slot: slot["item_words"] != slot["words"]),
         }
     )

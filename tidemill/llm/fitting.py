@@ -14,7 +14,7 @@ def descend(
     rate: float,
     lowest: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Minimise a function by Adam with a falling rate, keeping each weight at ``lowest`` or above."""
+    """Minimise a function by Adam with a falling rate, with no weight below ``lowest``."""
     weights, mean, square = start.astype(float), 0.0, 0.0
     fast, slow = _DECAY
     for step in range(1, steps + 1):

@@ -19,7 +19,9 @@ _GNU_NAMES = {
     "GPL": ("(?:gnu )?(?:general public license|gpl)", ["2.0", "3.0"]),
     "GFDL": ("(?:gnu )?(?:free documentation license|g?fdl)", ["1.2", "1.3"]),
 }
-_CC_TERMS = {"NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": r"(?:nd|no ?deriv\w*)"}
+_CC_TERMS = {
+    "NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": r"(?:nd|no ?deriv\w*)"
+}
 _CC_KINDS = [(), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND")]
 _CC_VERSIONS = ["2.0", "3.0", "4.0"]
 
@@ -67,22 +69,22 @@ _NAMED = _named_licenses()
 # Telling phrases from the full texts of licences, and from notices that grant or reserve rights.
 _CLAUSES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit_notice": "the above copyright notice and this permission notice(?: \\w+){0,4} shall be included",
+    "mit_notice": r"copyright notice and this permission notice(?: \w+){0,4} shall be included",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software",
     "isc_notice": "provided that the above copyright notice and this permission notice appear",
     "zlib_grant": "permission is granted to anyone to use this software for any purpose",
     "zlib_origin": "the origin of this software must not be misrepresented",
     "zlib_altered": "altered source versions must be plainly marked",
     "unencumbered": "this is free and unencumbered software",
-    "as_is": "software is provided(?: \\w+){0,8} as is",
+    "as_is": r"software is provided(?: \w+){0,8} as is",
     "public_domain": "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
     "rights_reserved": "all rights reserved",
-    "no_copying": "(?:copying|reproduction)(?: \\w+){0,8} is(?: strictly)? (?:prohibited|forbidden)",
+    "no_copying": r"(?:copying|reproduction)(?: \w+){0,8} is(?: strictly)? prohibited",
     "denial": r"(?:not|never|no longer|isn t|aren t)(?: be| been)?"
     r"(?= (?:licensed|released|distributed|published|available|covered) (?:under|by))",
 }
@@ -92,13 +94,16 @@ SENTENCES = _CLAUSES | {f"under_{license}": f"{_UNDER} {name}" for license, name
 # Every sentence above holds one of these, which spares all other text the patterns.
 KEYWORDS = [
     "licen", "permission", "redistribution", "software", "source", "domain", "rights", "prohibited",
-    "forbidden", "under", "governed", "covered", "subject",
+    "under", "governed", "covered", "subject",
 ]
 
 # Licences as sequences of sentences; "?" marks one that may be missing. A rule uses up the
 # sentences that it matches, so of two similar licences the longer comes first.
 RULES = [
-    ("BSD-4-Clause", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement as_is?"),
+    (
+        "BSD-4-Clause",
+        "rights_reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement as_is?",
+    ),
     ("BSD-3-Clause", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_endorsement as_is?"),
     ("BSD-2-Clause", "rights_reserved? bsd_grant bsd_source bsd_binary as_is?"),
     ("MIT", "rights_reserved? mit_grant mit_notice as_is?"),

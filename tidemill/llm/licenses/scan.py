@@ -44,7 +44,9 @@ def scan_licenses(
 
     lowered = evaluate_once(docs.select("doc_id", F.lower(text_or_empty()).alias("text")), "text")
     text = F.col("text")
-    legal = F.filter(F.split(F.when(has_keyword(text), text).otherwise(""), _SENTENCE_END), has_keyword)
+    legal = F.filter(
+        F.split(F.when(has_keyword(text), text).otherwise(""), _SENTENCE_END), has_keyword
+    )
     ids = F.transform(F.transform(legal, _normalised), lambda each: _known_ids(each, sentences))
     identified = lowered.select("doc_id", F.flatten(ids).alias("sentence_ids"))
     matched = evaluate_once(identified, "sentence_ids").withColumn(
@@ -69,7 +71,10 @@ def _normalised(sentence: Column) -> Column:
 def _known_ids(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The known sentences in one normalised sentence; without full stops it may hold several."""
     places = (
-        F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("at"), F.lit(name).alias("id"))
+        F.struct(
+            F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("at"),
+            F.lit(name).alias("id"),
+        )
         for name, pattern in sentences.items()
     )
     found = F.sort_array(F.filter(F.array(*places), lambda each: each["at"] > 0))["id"]
@@ -80,8 +85,12 @@ def _known_ids(sentence: Column, sentences: Mapping[str, str]) -> Column:
 def _apply_rules(ids: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """Write the ids as ``<a><b>``, and replace each rule's sequence in turn by ``[licence]``."""
     sequence = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
-    table = F.array(*(F.array(F.lit(_rule_pattern(rule)), F.lit(f"[{name}]")) for name, rule in rules))
-    replaced = F.aggregate(table, sequence, lambda text, rule: F.regexp_replace(text, rule[0], rule[1]))
+    table = F.array(
+        *(F.array(F.lit(_rule_pattern(rule)), F.lit(f"[{name}]")) for name, rule in rules)
+    )
+    replaced = F.aggregate(
+        table, sequence, lambda text, rule: F.regexp_replace(text, rule[0], rule[1])
+    )
     return F.when(F.size(ids) > 0, replaced).otherwise("")
 
 

@@ -15,7 +15,7 @@ BLOCK_TAGS = frozenset(
 # Tags, and words in class, id and role attributes, by the part of a page that they suggest.
 PART_NAMES = {
     "comments": "comment comments reply replies respond responses discussion feedback reviews",
-    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle promo sponsor sponsored",
+    "advert": "ad ads adv advert adverts advertisement advertising promo sponsor sponsored",
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay disclaimer",
     "form": "form search login signup subscribe newsletter",
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar tags",
@@ -145,7 +145,7 @@ class _Reader:
                 holder=outer.block,
                 depth=len(self._stack),
                 first=len(self.blocks),
-                ancestor_tags=outer.ancestor_tags | {tag} if tag in BLOCK_TAGS else outer.ancestor_tags,
+                ancestor_tags=outer.ancestor_tags | ({tag} & BLOCK_TAGS),
                 parts=outer.parts | {part} if part else outer.parts,
                 nearest_part=part or outer.nearest_part,
                 is_link=outer.is_link or (tag == "a" and "href" in attributes.lower()),
@@ -160,7 +160,8 @@ class _Reader:
             return
         opened, inner = self._stack[self._depths[tag][-1]], self._stack[-1].block
         # The stray end of a bold or italic run must not end the blocks that began inside it.
-        if tag in BLOCK_TAGS or opened.depth > inner.depth or opened.is_link or opened.is_unseen or "-" in tag:
+        holds_blocks = tag in BLOCK_TAGS or "-" in tag or opened.is_link or opened.is_unseen
+        if holds_blocks or opened.depth > inner.depth:
             self.close_down_to(opened.depth)
 
     def close_down_to(self, depth: int) -> None:

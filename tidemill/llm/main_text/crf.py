@@ -65,7 +65,10 @@ class RandomField:
 
 
 def fit_field(
-    sequences: Sequence[Observations], states: Sequence[Sequence[int]], n_states: int, penalty: float
+    sequences: Sequence[Observations],
+    states: Sequence[Sequence[int]],
+    n_states: int,
+    penalty: float,
 ) -> RandomField:
     """Maximise the conditional likelihood of ``states``, with an L2 ``penalty`` on all weights."""
     names = sorted({name for sequence in sequences for position in sequence for name in position})
@@ -78,7 +81,9 @@ def fit_field(
         transitions, weights = np.hsplit(parameters, [n_states])
         expected, expected_moves = _marginals(chains, chains.scores(weights), transitions)
         errors = (expected - seen).T
-        by_weight = [np.bincount(chains.features, each[chains.holders], len(names)) for each in errors]
+        by_weight = [
+            np.bincount(chains.features, each[chains.holders], len(names)) for each in errors
+        ]
         return np.hstack([expected_moves - seen_moves, by_weight]) + penalty * parameters
 
     fitted = descend(gradient, np.zeros((n_states, n_states + len(names))), _STEPS, _RATE)
@@ -90,7 +95,9 @@ def _marginals(
     chains: _Chains, scores: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each position's state probabilities and the expected transitions, by forward-backward."""
-    local, moves = _normalised(np.exp(scores - scores.max(axis=1, keepdims=True))), np.exp(transitions)
+    local, moves = (
+        _normalised(np.exp(scores - scores.max(axis=1, keepdims=True))), np.exp(transitions)
+    )
     forward, backward = local.copy(), np.ones_like(local)
     for step in chains.steps:
         forward[step] = _normalised(forward[step - 1] @ moves * local[step])

@@ -79,7 +79,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in cut_by_bytes(batches, "html", _PIECE_BYTES):
         parsed = [leaf_blocks(page) for page in piece["html"].to_pylist()]
         features = pa.array(map(block_features, parsed), pa.list_(pa.list_(pa.string())))
-        states = pa.array(map(_states, parsed, piece["main_text"].to_pylist()), pa.list_(pa.int64()))
+        states = pa.array(
+            map(_states, parsed, piece["main_text"].to_pylist()), pa.list_(pa.int64())
+        )
         yield pa.record_batch([piece["draw"], features, states], ["draw", "features", "states"])
 
 

@@ -7,8 +7,9 @@ from tidemill.llm.main_text.blocks import Block, Element
 
 _MAIN_PARTS = frozenset({"article", "content"})
 _STOCK_PHRASE = re.compile(
-    r"cookie|©|copyright|rights reserved|privacy|terms of|subscribe|newsletter|sign (?:in|up)|log in"
-    r"|advertis|sponsored|share (?:this|on)|read more|comments?\b|reply|says:|wrote:|related|\bago\b"
+    r"cookie|©|copyright|rights reserved|privacy|terms of|subscribe|newsletter|sign (?:in|up)"
+    r"|log in|advertis|sponsored|share (?:this|on)|read more|comments?\b|reply|says:|wrote:"
+    r"|related|\bago\b"
 )
 _STOCK_PHRASE_CHARS = 300
 _TEXT_WRAPPERS = frozenset("ul ol dl table tbody thead tr blockquote figure".split())
@@ -63,7 +64,8 @@ def _core(blocks: list[Block]) -> Element:
     """The element with the most running text directly below it, favouring one with the heading."""
     weights: Counter[Element] = Counter()
     for text, link_share, element in blocks:
-        holder = element if element.tag in ("td", "article", "main") and len(text) > 200 else element.holder or element
+        is_own_holder = element.tag in ("td", "article", "main") and len(text) > 200
+        holder = element if is_own_holder else element.holder or element
         while holder.tag in _TEXT_WRAPPERS and holder.depth > element.depth - 4:
             holder = holder.holder
         weight = (len(text) + 1000 * (element.tag == "h1")) * (1 - link_share)

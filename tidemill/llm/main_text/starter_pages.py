@@ -55,7 +55,9 @@ class _Page:
             middle = f"<table><tr><td>{beside}</td><td>{article}</td><td>{below}</td></tr></table>"
         page = top + middle + self._some(0.85, self._footer) + self._some(0.15, self._notice)
         if self._happens(0.1):
-            tag, name = self._chance.choice([("div", "page"), ("div", "with-sidebar"), ("form", "")])
+            tag, name = self._chance.choice(
+                [("div", "page"), ("div", "with-sidebar"), ("form", "")]
+            )
             page = f'<{tag} class="{name}">{page}</{tag}>'
         return f"<html><body>{page}</body></html>"
 
@@ -68,7 +70,9 @@ class _Page:
         pieces = [self._main(tag, self._paragraph()) + self._insert() for _ in range(count)]
         if self._happens(0.12):
             cuts = range(0, count, 3)
-            pieces = [f"<section>{self._subheading()}{''.join(pieces[n : n + 3])}</section>" for n in cuts]
+            pieces = [
+                f"<section>{self._subheading()}{''.join(pieces[n : n + 3])}</section>" for n in cuts
+            ]
         body = "".join(pieces)
         end = self._some(0.1, self._comments, self._sidebar, self._menu, self._footer)
         if self._happens(0.25):
@@ -80,7 +84,9 @@ class _Page:
 
     def _paragraph(self) -> str:
         if self._happens(0.06):
-            return self._chance.choice(_LEGAL_LINES + _NOTICES) + self._some(0.5, lambda: f" {self._prose(1)}")
+            return self._chance.choice(_LEGAL_LINES + _NOTICES) + self._some(
+                0.5, lambda: f" {self._prose(1)}"
+            )
         return self._words(1, 30) if self._happens(0.15) else self._prose(6)
 
     def _insert(self) -> str:
@@ -117,14 +123,18 @@ class _Page:
         return f"<{tag}>{text}</{tag}>"
 
     def _header(self) -> str:
-        name = self._block(self._link() if self._happens(0.6) else self._words(1, 3), "h1", "div", "div")
+        name = self._block(
+            self._link() if self._happens(0.6) else self._words(1, 3), "h1", "div", "div"
+        )
         return self._part("header", name + self._some(0.4, self._menu, self._text, self._form))
 
     def _menu(self) -> str:
         return self._part("menu", self._links(2))
 
     def _sidebar(self) -> str:
-        title = self._block(self._chance.choice(["Related", self._words(1, 3)]), "h2", "h3", "h4", "div")
+        title = self._block(
+            self._chance.choice(["Related", self._words(1, 3)]), "h2", "h3", "h4", "div"
+        )
         content = self._some(0.6, lambda: self._links(9), self._text) or self._text()
         return self._part("aside", (title if self._happens(0.6) else "") + content)
 
@@ -144,7 +154,9 @@ class _Page:
 
     def _comments(self) -> str:
         signed = self._chance.choice(["{} says:", "{} 3 days ago", "{}", '<a href="/">{}</a>', ""])
-        tag = self._chance.choice(["div", "div", "li", "article" if self._style == "semantic" else "div"])
+        tag = self._chance.choice(
+            ["div", "div", "li", "article" if self._style == "semantic" else "div"]
+        )
 
         def comment() -> str:
             author = self._block(signed.format(self._words(1, 2)), "div", "p", "h4")
@@ -161,7 +173,8 @@ class _Page:
 
     def _part(self, part: str, content: str, may_be_tag: bool = True) -> str:
         """Wrap one part of the page in the way that the page's style suggests."""
-        if self._style == "semantic" and may_be_tag and part in _SEMANTIC_TAGS and self._happens(0.9):
+        has_tag = self._style == "semantic" and may_be_tag and part in _SEMANTIC_TAGS
+        if has_tag and self._happens(0.9):
             return self._block(content, _SEMANTIC_TAGS[part])
         is_named = self._style != "opaque" and self._happens(0.93)
         name = self._chance.choice(PART_NAMES[part].split()) if is_named else "x1"

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.corpus import row_key, unused_name, words
-from tidemill.operators.frames import literal_array, literal_table
+from tidemill.llm.corpus import row_key, words
+from tidemill.operators.frames import literal_array, literal_table, unused_name
 from tidemill.operators.joins import lookup_measured
 from tidemill.operators.ordering import aggregate_preceding, number_rows
 from tidemill.workspace import materialize, stash

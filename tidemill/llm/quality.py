@@ -69,9 +69,8 @@ def judge_documents(
     and fails as too short. A row without a host counts for none, and only the base rules judge it.
     """
     host = (F.col(host) if isinstance(host, str) else host).cast("string")
-    rows = docs.select(
-        "doc_id", row_key("text", host).alias("key"), host.alias("host"), text_or_empty().alias("text")
-    )
+    key = row_key("text", host).alias("key")
+    rows = docs.select("doc_id", key, host.alias("host"), text_or_empty().alias("text"))
     tested = stash(_tested(_measured(rows), rules))
     hosts = host_verdicts(tested, rules).select("host", "host_failure_rate", "host_rejected")
     rejected = F.col("host_rejected").eqNullSafe(True)

@@ -1,5 +1,7 @@
 """The corpus operators with production settings, over one folder of Parquet tables."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ TRAINING_MIX = mixing.Recipe(mixing.repeating_weights([3, 1, 2]), budget=1.5, ma
 VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
+# What two of the queries return, as DuckDB statements to check them with.
+HOST_QUALITY_SQL = (files(__package__) / "sql/host_quality.sql").read_text(encoding="utf-8")
+JACCARD_GROUPS_SQL = (files(__package__) / "sql/jaccard_groups.sql").read_text(encoding="utf-8")
+
 
 def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's measures and verdict, with its source as its host."""
@@ -56,7 +62,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = read_table(spark, sf_dir, "labels").where(~_is_held_out())
     model = toxicity.train_model(read_table(spark, sf_dir, "documents"), labels)
     scored = toxicity.score_documents(_documents(spark, sf_dir), model, threshold=0.7)
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "offending")
+    return scored.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", "predicted", "offending"
+    )
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,13 +28,14 @@ DICTIONARY = """
     context control controller create current custom data database default delete demo description
     dist docs document download dummy element engine entry environment error event example exception
     factory fake field file filter first format from function get group handler header here home
-    http image images index info input insert instance interface internal item java json key language
-    last length library line list listener load local location main manager message method model
-    module name network new news node number object option output package page param parser password
-    path placeholder process product project property provider public query read record release
-    replace report request resource response result sample script search secret server service session
-    set settings size source start state static status stream string system table target test text
-    the this time token type update user util value version view window with word write your
+    http image images index info input insert instance interface internal item java json key
+    language last length library line list listener load local location main manager message method
+    model module name network new news node number object option output package page param parser
+    password path placeholder process product project property provider public query read record
+    release replace report request resource response result sample script search secret server
+    service session set settings size source start state static status stream string system table
+    target test text the this time token type update user util value version view window with word
+    write your
 """.split()
 
 # Neighbouring words that announce a credential, and those that announce something harmless.

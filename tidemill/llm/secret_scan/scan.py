@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.llm.corpus import row_key, text_or_empty, unused_name
+from tidemill.llm.corpus import row_key, text_or_empty
 from tidemill.llm.secret_scan.features import CANDIDATE, CONTEXT_CHARS, feature_array
 from tidemill.llm.secret_scan.forest import Forest
-from tidemill.operators.frames import evaluate_once
+from tidemill.operators.frames import evaluate_once, unused_name
 
 MARKER = "[REDACTED]"
 MIN_SCORE = 0.5
@@ -85,7 +85,9 @@ def _scanned(
     rows = rows.withColumn(name, F.struct(scan.alias("values"), gaps.alias("gaps")))
     features = F.transform(
         scan["values"],
-        lambda value, n: feature_array(value, *_neighbourhood(scan["gaps"], n), text_or_empty(path)),
+        lambda value, n: feature_array(
+            value, *_neighbourhood(scan["gaps"], n), text_or_empty(path)
+        ),
     )
     rows = evaluate_once(rows, name).withColumn(described, features)
     scored = rows.withColumn(name, scan.withField("scores", forest.scores(described)))

@@ -24,7 +24,9 @@ _HARMLESS_LEADS = [
     "commit ", "sha256: ", 'checksum = "', '"integrity": "', "ETag: ", "request_id=", '"id": "',
     "md5 ", "revision ", "order ", "public_key = '", "cache_key: ", "uuid: ", "build ",
 ]
-_PLAIN_LEADS = ["", "and then ", "see ", "as shown in the ", "\n", "| ", "name = ", 'value: "', "https:"]
+_PLAIN_LEADS = [
+    "", "and then ", "see ", "as shown in the ", "\n", "| ", "name = ", 'value: "', "https:"
+]
 _KEY_PREFIXES = ["ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "hf_", "npm_", "eyJ"]
 _PLACEHOLDERS = [
     "YOUR_API_KEY_HERE", "your-secret-token-here", "xxxxxxxxxxxxxxxxxxxx", "${DB_PASSWORD}",

@@ -33,7 +33,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield piece.drop_columns("text").append_column("n_tokens", counts)
 
     text = text_or_empty()
-    rows = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    rows = docs.select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")
+    )
     return rows.mapInArrow(count, f"{rows.drop('text').schema.toDDL()}, n_tokens long")
 
 

@@ -93,7 +93,9 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, label in zip(piece["text"].to_pylist(), piece["toxic"].to_pylist(), strict=True):
             counts[label].update(set(chain.from_iterable(map(known_cues, distinct_words(text)))))
         cues = list(counts[True].keys() | counts[False].keys())
-        columns = (pa.array([each.get(cue, 0) for cue in cues], pa.int64()) for each in counts.values())
+        columns = (
+            pa.array([each.get(cue, 0) for cue in cues], pa.int64()) for each in counts.values()
+        )
         yield pa.record_batch([pa.array(cues, pa.string()), *columns], ["cue", "toxic", "harmless"])
 
 
@@ -116,7 +118,9 @@ def _bags(sample: DataFrame, cues: list[str], max_mentions: int, folder: str) ->
     )
 
 
-def _describe(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
+def _describe(
+    batches: Iterator[pa.RecordBatch], numbers: dict[str, int]
+) -> Iterator[pa.RecordBatch]:
     """Replace each text by the cue numbers of its sentences, and a count of those without any."""
     for piece in cut_by_bytes(batches, "text", _PIECE_BYTES):
         numbers_of = cache(lambda word: [numbers[cue] for cue in cues_of(word) if cue in numbers])

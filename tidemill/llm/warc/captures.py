@@ -36,7 +36,9 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     parts = F.ceil(F.count("*") / records_per_row).cast("int").alias("parts")
     large = owners.groupBy("owner").agg(parts).where("parts > 1")
     part = F.pmod(F.hash("record_id"), "parts").alias("part")
-    placed = nested.join(lookup(owners, large, "owner").select("record_id", "owner", part), "record_id", "left")
+    placed = nested.join(
+        lookup(owners, large, "owner").select("record_id", "owner", part), "record_id", "left"
+    )
 
     def listed(condition: Column) -> Column:
         return F.collect_list(F.when(condition, F.col("record")))
@@ -48,7 +50,10 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
         F.coalesce("owner", "record_id").alias("capture_id"), F.zeroifnull("part").alias("part")
     ).agg(
         F.get(listed(is_capture), 0).alias("response"),
-        *(F.array_sort(listed(kind == each), by_id).alias(name) for each, name in _COMPANION_TYPES.items()),
+        *(
+            F.array_sort(listed(kind == each), by_id).alias(name)
+            for each, name in _COMPANION_TYPES.items()
+        ),
     )
 
 

@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemill.llm.warc.records import BLANK_LINE, Record, parse_records
 
-_NOT_TEXT = {"concurrent_to": pa.list_(pa.string()), "payload_bytes": pa.int64(), "payload": pa.binary()}
+_NOT_TEXT = {
+    "concurrent_to": pa.list_(pa.string()), "payload_bytes": pa.int64(), "payload": pa.binary()
+}
 _SCHEMA = pa.schema((name, _NOT_TEXT.get(name, pa.string())) for name in (*Record._fields, "file"))
 _BATCH_BYTES = 4 * 2**20
 _RECORD_BYTES = 512
