@@ -30,6 +30,8 @@ LAYOUTS = [
     f"<div>{MENU}</div><div><div>{STORY}</div><div><h3>Related</h3>{MENU}</div></div>"
     "<div>© 2024 Mill. All rights reserved.</div>",
     f"<table><tr><td>{MENU}<td>{STORY}</table><p>Copyright 2003</p>",
+    f'<div>{MENU}</div><div class="x has-comments"><h1>Tide mills</h1>{FIRST}<br>Why<br>Cheap<br>'
+    f"Steady<br><br>{SECOND}</div><div><div><b>Bo says:</b><p>{OTHER}</p></div></div>",
     STORY,
 ]
 

@@ -53,6 +53,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class like "has-sidebar" says what an element holds or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_][\w-]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
@@ -187,6 +189,7 @@ def _describe(tag: str, attributes: str) -> tuple[str | None, bool]:
         return _PART_OF.get(tag), False
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))])
-    parts = filter(None, (_PART_OF.get(word.lower()) for word in _NAME_WORD.findall(names)))
+    words = _NAME_WORD.findall(_MODIFIER.sub("", names))
+    parts = filter(None, (_PART_OF.get(word.lower()) for word in words))
     is_hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
     return min(parts, key=_PRECEDENCE.get, default=None), is_hidden

@@ -12,6 +12,7 @@ _STOCK_PHRASE = re.compile(
     r"|related|\bago\b"
 )
 _STOCK_PHRASE_CHARS = 300
+_CONTAINERS = frozenset("article div main section td".split())
 _TEXT_WRAPPERS = frozenset("ul ol dl table tbody thead tr blockquote figure".split())
 
 
@@ -64,12 +65,17 @@ def _core(blocks: list[Block]) -> Element:
     """The element with the most running text directly below it, favouring one with the heading."""
     weights: Counter[Element] = Counter()
     for text, link_share, element in blocks:
-        is_own_holder = element.tag in ("td", "article", "main") and len(text) > 200
-        holder = element if is_own_holder else element.holder or element
-        while holder.tag in _TEXT_WRAPPERS and holder.depth > element.depth - 4:
-            holder = holder.holder
         weight = (len(text) + 1000 * (element.tag == "h1")) * (1 - link_share)
         if element.nearest_part in _MAIN_PARTS:
             weight *= 4
-        weights[holder] += weight / 100 if element.parts - _MAIN_PARTS else weight
+        if element.parts - _MAIN_PARTS:
+            weight /= 100
+        # Bare text in a container may be the whole article, or one of its paragraphs.
+        if element.tag in _CONTAINERS:
+            weights[element] += weight
+            weight *= 0.7
+        holder = element.holder or element
+        while holder.tag in _TEXT_WRAPPERS and holder.depth > element.depth - 4:
+            holder = holder.holder
+        weights[holder] += weight
     return max(weights, key=weights.get)

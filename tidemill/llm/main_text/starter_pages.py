@@ -26,7 +26,7 @@ _NOTICES = ["We use cookies.", "Read our privacy policy.", "Subscribe to our new
 _LEGAL_LINES = ["© 2024", "Copyright 2023.", "All rights reserved.", "Terms of use"]
 
 
-def starter_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and ``main_text``, the same for the same seed."""
     chance = random.Random(seed)
     pages = [_Page(chance) for _ in range(count)]
@@ -56,7 +56,7 @@ class _Page:
         page = top + middle + self._some(0.85, self._footer) + self._some(0.15, self._notice)
         if self._happens(0.1):
             tag, name = self._chance.choice(
-                [("div", "page"), ("div", "with-sidebar"), ("form", "")]
+                [("div", "page"), ("div", "sidebar-left"), ("form", "")]
             )
             page = f'<{tag} class="{name}">{page}</{tag}>'
         return f"<html><body>{page}</body></html>"
@@ -65,23 +65,32 @@ class _Page:
         heading = self._main("h1", self._words(1, 12)) if self._happens(0.9) else ""
         if self._happens(0.15):
             heading = self._part("header", f"{heading}<div>By {self._link()}</div>")
-        tag = "div" if self._happens(0.1) else "p"
-        count = self._chance.choice([1, 1, 2, 3, 5, 8, 14])
-        pieces = [self._main(tag, self._paragraph()) + self._insert() for _ in range(count)]
-        if self._happens(0.12):
-            cuts = range(0, count, 3)
-            pieces = [
-                f"<section>{self._subheading()}{''.join(pieces[n : n + 3])}</section>" for n in cuts
-            ]
-        body = "".join(pieces)
+        body = self._bare_text() if self._happens(0.1) else self._paragraphs()
         end = self._some(0.1, self._comments, self._sidebar, self._menu, self._footer)
         if self._happens(0.25):
             body = self._part(self._chance.choice(["content", "article"]), body, may_be_tag=False)
         part = self._chance.choice(["article", "article", "content"])
         if self._happens(0.08):
             return heading + self._part(part, body + end)
+        if self._happens(0.05):
+            return heading + body + end
         return self._part(part, heading + body + end)
 
+    def _paragraphs(self) -> str:
+        tag = "div" if self._happens(0.15) else "p"
+        count = self._chance.choice([1, 1, 2, 3, 5, 8, 14])
+        pieces = [self._main(tag, self._paragraph()) + self._insert() for _ in range(count)]
+        if self._happens(0.15):
+            wrapper, step = self._chance.choice([("section", 3), ("div", 2), ("div", 1)])
+            groups = ("".join(pieces[n : n + step]) for n in range(0, count, step))
+            pieces = [self._block(self._some(0.5, self._subheading) + g, wrapper) for g in groups]
+        return "".join(pieces)
+
+    def _bare_text(self) -> str:
+        lines = [self._prose(5) for _ in range(self._chance.randint(1, 8))]
+        self.main_blocks.append(" ".join(lines))
+        return "<br><br>".join(lines)
+
     def _paragraph(self) -> str:
         if self._happens(0.06):
             return self._chance.choice(_LEGAL_LINES + _NOTICES) + self._some(
@@ -135,9 +144,15 @@ class _Page:
         title = self._block(
             self._chance.choice(["Related", self._words(1, 3)]), "h2", "h3", "h4", "div"
         )
-        content = self._some(0.6, lambda: self._links(9), self._text) or self._text()
+        content = (
+            self._some(0.6, lambda: self._links(9), self._text) or self._several(1, 3, self._teaser)
+        )
         return self._part("aside", (title if self._happens(0.6) else "") + content)
 
+    def _teaser(self) -> str:
+        tag = "article" if self._style == "semantic" else "div"
+        return self._block(f"<h3>{self._link(7)}</h3><p>{self._prose(1)}</p>", tag)
+
     def _advert(self) -> str:
         texts = [self._link(12), f"Advertisement {self._link(6)}", f"Sponsored: {self._prose(1)}"]
         if self._style != "opaque":

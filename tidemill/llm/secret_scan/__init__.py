@@ -1,10 +1,11 @@
 """Finds and redacts credentials: a wide pattern proposes, and a random forest decides."""
 
 from tidemill.llm.secret_scan.forest import Forest, train_forest
-from tidemill.llm.secret_scan.scan import list_findings, redact_secrets, scan_documents
+from tidemill.llm.secret_scan.scan import MARKER, list_findings, redact_secrets, scan_documents
 from tidemill.llm.secret_scan.starter_findings import starter_findings
 
 __all__ = [
+    "MARKER",
     "Forest",
     "list_findings",
     "redact_secrets",
