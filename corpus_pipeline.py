@@ -32,9 +32,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a marker in place of each secret and ``n_chars`` to match."""
     forest = secret_scan.train_forest(secret_scan.starter_findings(spark))
-    return secret_scan.redact_secrets(spread(docs), forest).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    is_redacted = F.col("text").contains(secret_scan.MARKER)
+    n_chars = F.when(is_redacted, F.length("text")).otherwise(F.col("n_chars"))
+    return secret_scan.redact_secrets(spread(docs), forest).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
