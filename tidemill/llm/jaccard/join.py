@@ -93,15 +93,18 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each group, that with the lowest id, with all columns. Rows without an id stay."""
     groups = near_duplicate_groups(docs, width, threshold)
-    is_first = F.col("doc_id") == F.col("component_id")
-    repeats_id = F.col("n_rows") > 1
-    kept = without(
-        docs, F.col("doc_id").cast("long"), groups.where(~is_first | repeats_id).select("doc_id")
-    )
-    repeated = groups.where(is_first & repeats_id).select("key")
+    is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
+    others = groups.where(~is_first | is_repeated).select("doc_id")
+    kept = without(docs, F.col("doc_id").cast("long"), others)
+    return _plus_one_of_each(kept, docs, groups.where(is_first & is_repeated))
+
+
+def _plus_one_of_each(chosen: DataFrame, docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add one row of ``docs`` for each ``repeated`` document. Only those rows are shuffled."""
     if repeated.isEmpty():
-        return kept
-    return kept.union(only(docs, row_key("text"), repeated).dropDuplicates(["doc_id"]))
+        return chosen
+    rows = only(docs, row_key("text"), repeated.select("key"))
+    return chosen.union(rows.dropDuplicates(["doc_id"]))
 
 
 def _exactly(threshold: float) -> Fraction:
@@ -120,7 +123,8 @@ def _prepared(
         F.col("doc_id").cast("long"), row_key("text").alias("key"), "text"
     )
     documents = _screened(rows, width, threshold, folder)
-    open_rows = only(rows, F.col("key"), documents.where("is_open").select("key"))
+    open_rows = only(rows, F.col("key"), documents.where("is_open AND n_rows = 1").select("key"))
+    open_rows = _plus_one_of_each(open_rows, rows, documents.where("is_open AND n_rows > 1"))
     sets = _shared_shingles(open_rows.drop("key"), width, threshold, folder)
     return documents, sets, materialize(_places(_prefixes(sets, threshold), tile_shingles))
 
@@ -149,9 +153,7 @@ def _screened(rows: DataFrame, width: int, threshold: Fraction, folder: str) ->
         size = F.col("size")
         originals = documents.where(size > 0).groupBy("digest").agg(F.min("doc_id").alias("first"))
         shared = size - F.when(F.col("n_rows") == 1, F.zeroifnull("own")).otherwise(0)
-        is_open = F.col("doc_id").eqNullSafe(F.col("first")) & reaches(
-            shared, size + shared, threshold
-        )
+        is_open = F.expr("doc_id <=> first") & reaches(shared, size + shared, threshold)
         screened = lookup(documents, originals, "digest").withColumns(
             {"original": F.coalesce("first", "doc_id"), "is_open": is_open}
         )

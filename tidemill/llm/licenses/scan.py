@@ -44,9 +44,8 @@ def scan_licenses(
 
     lowered = evaluate_once(docs.select("doc_id", F.lower(text_or_empty()).alias("text")), "text")
     text = F.col("text")
-    legal = F.filter(
-        F.split(F.when(has_keyword(text), text).otherwise(""), _SENTENCE_END), has_keyword
-    )
+    worth_splitting = F.when(has_keyword(text), text).otherwise("")
+    legal = F.filter(F.split(worth_splitting, _SENTENCE_END), has_keyword)
     ids = F.transform(F.transform(legal, _normalised), lambda each: _known_ids(each, sentences))
     identified = lowered.select("doc_id", F.flatten(ids).alias("sentence_ids"))
     matched = evaluate_once(identified, "sentence_ids").withColumn(

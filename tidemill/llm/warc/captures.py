@@ -36,9 +36,8 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     parts = F.ceil(F.count("*") / records_per_row).cast("int").alias("parts")
     large = owners.groupBy("owner").agg(parts).where("parts > 1")
     part = F.pmod(F.hash("record_id"), "parts").alias("part")
-    placed = nested.join(
-        lookup(owners, large, "owner").select("record_id", "owner", part), "record_id", "left"
-    )
+    places = lookup(owners, large, "owner").select("record_id", "owner", part)
+    placed = nested.join(places, "record_id", "left")
 
     def listed(condition: Column) -> Column:
         return F.collect_list(F.when(condition, F.col("record")))
