@@ -50,3 +50,10 @@ def test_odd_rows(spark, texts):
 def test_another_kind_of_vocabulary_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         tokens.Vocabulary(Tokenizer(models.BPE()))
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    # The broken text is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(x'61ff62' AS string) AS text")
+    found = tokens.count_tokens(docs, tokens.load_vocabulary(queries.VOCABULARY))
+    assert [found.first().n_tokens] == library_counts(queries.VOCABULARY, ["a\ufffdb"])

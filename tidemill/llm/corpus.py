@@ -27,6 +27,11 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str = "text") -> Column:
+    """:func:`text_or_empty` for Python code: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def words(text: Column | str = "text") -> Column:
     """The words of a text in order. A null text has none."""
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)

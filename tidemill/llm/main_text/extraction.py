@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import cut_by_bytes
-from tidemill.llm.corpus import text_or_empty
+from tidemill.llm.corpus import decodable
 from tidemill.llm.main_text.blocks import Block, leaf_blocks
 from tidemill.llm.main_text.crf import RandomField, fit_field
 from tidemill.llm.main_text.features import block_features
@@ -67,7 +67,7 @@ def extract_main_text(pages: DataFrame, field: RandomField) -> DataFrame:
                 .append_column("n_kept", pa.array(map(len, kept), pa.int64()))
             )
 
-    rows = pages.select("page_id", "url", text_or_empty("html").alias("html"))
+    rows = pages.select("page_id", "url", decodable("html").alias("html"))
     schema = f"{rows.drop('html').schema.toDDL()}, text string, n_blocks long, n_kept long"
     n_chars = F.length("text").cast("long").alias("n_chars")
     return rows.mapInArrow(extract, schema).select(

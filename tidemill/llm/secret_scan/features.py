@@ -51,7 +51,7 @@ _KEY_PREFIX = (
     r"^(-----BEGIN|A[KS]IA[0-9A-Z]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-"
     r"|AIza|hf_|npm_|eyJ)"
 )
-_REFERENCE = r"^[$%{<\[]|^[\w.]+[(\[]|^[a-z_]+\.[a-z_.]+$|([xX*0.])\1{4}"
+_STAND_IN = r"^[$%{<\[]|^[\w.]+[(\[]|^[a-z_]+\.[a-z_.]+$|([xX*0.])\1{4}"
 _SETTINGS_PATH = r"(?i)\.env|config|settings|credential|secret|deploy|\.(ya?ml|ini|properties|pem)$"
 _SAMPLE_PATH = r"(?i)test|example|sample|fixture|docs?/|readme|changelog|lock|\.sum$"
 _CLASSES = ("[a-z]+", "[A-Z]+", "[0-9]+", "[^a-zA-Z0-9]+")
@@ -75,7 +75,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
         "separator_share": share("[-_/.]"),
         "dictionary_coverage": share(f"(?i){longest_first}"),
         "has_key_prefix": value.rlike(_KEY_PREFIX),
-        "is_placeholder": value.rlike(f"{_REFERENCE}|(?i:{PLACEHOLDER_WORDS})"),
+        "is_placeholder": value.rlike(f"{_STAND_IN}|(?i:{PLACEHOLDER_WORDS})"),
         "in_settings_path": path.rlike(_SETTINGS_PATH),
         "in_sample_path": path.rlike(_SAMPLE_PATH),
         "is_assigned": before.rlike(r"""[=:]\s*["']?$"""),

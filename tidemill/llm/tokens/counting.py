@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import cut_by_bytes
-from tidemill.llm.corpus import text_or_empty
+from tidemill.llm.corpus import decodable
 from tidemill.llm.tokens.vocabulary import Vocabulary
 
 # Equal stretches are counted once within this much text, and merged this much at a time.
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             counts = pa.array(token_counts(piece["text"], vocabulary))
             yield piece.drop_columns("text").append_column("n_tokens", counts)
 
-    text = text_or_empty()
+    text = decodable()
     rows = docs.select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.corpus import text_or_empty
+from tidemill.llm.corpus import decodable
 from tidemill.llm.toxicity.model import SENTENCE, NoisyOrModel, distinct_words, hazard, probability
 
 _REMEMBERED_WORDS = 2**18
@@ -48,7 +48,7 @@ def score_documents(
             yield pa.record_batch(columns, ["doc_id", "score", "offending"])
 
     id_field = docs.select("doc_id").schema.toDDL()
-    scored = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
+    scored = docs.select("doc_id", decodable().alias("text")).mapInArrow(
         score, f"{id_field}, score double, offending array<struct<{_OFFENCE}>>"
     )
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import cut_by_bytes
-from tidemill.llm.corpus import text_or_empty
+from tidemill.llm.corpus import decodable
 from tidemill.llm.toxicity.model import SENTENCE, Bags, NoisyOrModel, cues_of, distinct_words, fit
 from tidemill.operators.aggregates import sum_by_key
 from tidemill.operators.frames import union_all
@@ -52,7 +52,7 @@ def train_model(
     """
     drawn = materialize(_drawn_labels(labels, training.documents_per_label))
     with working_folder(docs.sparkSession) as folder:
-        texts = docs.select("doc_id", text_or_empty().alias("text"))
+        texts = docs.select("doc_id", decodable().alias("text"))
         sample = stash(lookup_measured(texts, drawn, "doc_id", "inner"), folder)
         cues = _telling_cues(sample, training)
         return fit(_bags(sample, cues, training.max_mentions, folder), cues, training.penalty)
