@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import row_key, words
 from tidemill.operators.frames import literal_array, literal_table, unused_name
-from tidemill.operators.joins import lookup_measured
+from tidemill.operators.joins import lookup, lookup_measured
 from tidemill.operators.ordering import aggregate_preceding, number_rows
 from tidemill.workspace import materialize, stash
 
@@ -84,7 +84,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row once per copy, numbered from 1 in a new or replaced ``copy_no``."""
     key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
     drawn = stash(_draw(docs, recipe).where("copies > 0").select("key", "copies")).toDF(key, copies)
-    joined = lookup_measured(docs.withColumn(key, row_key("text", "source")), drawn, key, "inner")
+    # The draw has a row for nearly every document, so it is no table to broadcast at any size.
+    joined = lookup(docs.withColumn(key, row_key("text", "source")), drawn, key, "inner")
     return joined.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
 
