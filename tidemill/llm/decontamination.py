@@ -194,12 +194,11 @@ def _alignments(hits: DataFrame) -> DataFrame:
         "slots", lambda slot: F.concat_ws(" ", slot["item_words"], slot["words"])
     )
     rebound = F.size(F.array_distinct(bindings)) - F.size(F.array_distinct("slots.item_words"))
+    slots = F.size("slots")
     return aligned.withColumns(
         {
             "positions": F.col("pairs.position"),
-            "consistency": F.coalesce(
-                F.try_divide(F.size("slots") - rebound, F.size("slots")), F.lit(1)
-            ),
+            "consistency": F.when(slots > 0, (slots - rebound) / slots).otherwise(1),
             "changed": F.exists("slots", lambda slot: slot["item_words"] != slot["words"]),
         }
     )
@@ -216,9 +215,7 @@ def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
         )
         .withColumn("coverage", F.col("matched_words") / F.col("item_length"))
     )
-    enough = (F.col("matched_words") >= matching.min_words) | (
-        F.col("coverage") >= matching.min_coverage
-    )
-    return matched.where(enough).select(
+    is_long = F.col("matched_words") >= matching.min_words
+    return matched.where(is_long | (F.col("coverage") >= matching.min_coverage)).select(
         "key.doc_id", "item.item_id", "matched_words", "coverage", "reparameterised", "key"
     )

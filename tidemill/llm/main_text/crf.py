@@ -95,9 +95,8 @@ def _marginals(
     chains: _Chains, scores: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each position's state probabilities and the expected transitions, by forward-backward."""
-    local, moves = (
-        _normalised(np.exp(scores - scores.max(axis=1, keepdims=True))), np.exp(transitions)
-    )
+    local = _normalised(np.exp(scores - scores.max(axis=1, keepdims=True)))
+    moves = np.exp(transitions)
     forward, backward = local.copy(), np.ones_like(local)
     for step in chains.steps:
         forward[step] = _normalised(forward[step - 1] @ moves * local[step])

@@ -93,9 +93,8 @@ class _Page:
 
     def _paragraph(self) -> str:
         if self._happens(0.06):
-            return self._chance.choice(_LEGAL_LINES + _NOTICES) + self._some(
-                0.5, lambda: f" {self._prose(1)}"
-            )
+            phrase = self._chance.choice(_LEGAL_LINES + _NOTICES)
+            return phrase + self._some(0.5, lambda: f" {self._prose(1)}")
         return self._words(1, 30) if self._happens(0.15) else self._prose(6)
 
     def _insert(self) -> str:

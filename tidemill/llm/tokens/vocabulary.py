@@ -81,12 +81,9 @@ class Vocabulary:
                 f"Only BPE without {', '.join(_UNSUPPORTED_MODEL_OPTIONS)} is supported."
             )
         for token in added:
-            if any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS)) or re.search(
-                r"\s", token["content"]
-            ):
-                raise ValueError(
-                    f"The added token {token['content']!r} must match as one plain word."
-                )
+            content = token["content"]
+            if any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS)) or re.search(r"\s", content):
+                raise ValueError(f"The added token {content!r} must match as one plain word.")
         joined = self._pre_tokens("".join(_PROBE)) if self._pre_tokenizer is not None else [" "]
         if not set("".join(joined)) <= set(ByteLevel.alphabet()):
             raise ValueError("Only byte-level vocabularies are supported.")
