@@ -105,12 +105,9 @@ class CustomerDimension:
             raise ValueError(f"The file of {min(offered)} is too late to skip unchanged rows.")
 
         updates, rejected = extracts.checked_updates(_well_shaped(pending, change))
+        before = change[_DIMENSION]
         # Once there are versions from earlier updates, spare other customers their sort.
-        touched, *untouched = (
-            split_by_match(change[_DIMENSION], updates, KEY) if merged_rows else [
-                change[_DIMENSION]
-            ]
-        )
+        touched, *untouched = split_by_match(before, updates, KEY) if merged_rows else [before]
         revised = history.apply_updates(touched, updates, KEY, DETAILS, skip_unchanged)
         stored = change.replace(_DIMENSION, union_all([revised, *untouched]))
         run_together(

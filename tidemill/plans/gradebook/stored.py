@@ -38,18 +38,12 @@ class Gradebook:
         if roster_lines is None:
             roster_lines = grade_lines.where("false")
         with self._store.change() as change:
-            offered = {"roster": roster_lines, "grade": grade_lines}
-            fresh = {kind: _unserved(lines, kind, change) for kind, lines in offered.items()}
-            roster, grades = (
-                records.check_roster(fresh["roster"]), records.check_grades(fresh["grade"])
-            )
+            roster_lines = _unserved(roster_lines, "roster", change)
+            grade_lines = _unserved(grade_lines, "grade", change)
+            roster, grades = records.check_roster(roster_lines), records.check_grades(grade_lines)
             students = materialize(_with_saved(records.enrolled_students(roster), change))
             accepted = split_by_match(records.sound_grades(grades), students, "student_id").passed
-            served = union_all(
-                lines.select(
-                    F.lit(kind).alias("line_kind"), "line_id"
-                ) for kind, lines in fresh.items()
-            )
+            served = union_all([roster_lines, grade_lines]).select("line_kind", "line_id")
             run_together(
                 self._store.spark,
                 partial(_save, records.graded_students(students, accepted).drop("line_id"), change),
@@ -68,15 +62,12 @@ class Gradebook:
         firsts = requests.groupBy("student_id").agg(F.min("line_id").alias("line_id"))
         with self._store.change() as change:
             book = _loaded(change)
-            removals = materialize(
-                firsts.join(book.select("student_id", "class_name"), "student_id")
-            )
+            enrolled = book.select("student_id", "class_name")
+            removals = materialize(firsts.join(enrolled, "student_id"))
             _save(book.join(removals, "student_id", "left_anti"), change)
-        classes = lookup(removals, standings.class_averages(_loaded(change)), "class_name").select(
-            "line_id", "class_name", F.zeroifnull("students").alias(
-                "students_left"
-            ), "class_average"
-        )
+        left = F.zeroifnull("students").alias("students_left")
+        classes = lookup(removals, standings.class_averages(_loaded(change)), "class_name")
+        classes = classes.select("line_id", "class_name", left, "class_average")
         outcome = F.when(F.isnull("students_left"), "not_found").otherwise("removed")
         return requests.join(classes, "line_id", "left").select(
             "line_id", "student_id", outcome.alias("outcome"), *classes.columns[1:]
@@ -100,10 +91,10 @@ def _save(book: DataFrame, change: Change) -> None:
 
 
 def _unserved(lines: DataFrame, kind: str, change: Change) -> DataFrame:
+    lines = lines.withColumn("line_kind", F.lit(kind))
     if _SERVED not in change:
         return lines
-    served = change[_SERVED].where(F.col("line_kind") == kind)
-    return materialize(lines.join(served, "line_id", "left_anti"))
+    return materialize(lines.join(change[_SERVED], ["line_kind", "line_id"], "left_anti"))
 
 
 def _with_saved(enrolled: DataFrame, change: Change) -> DataFrame:

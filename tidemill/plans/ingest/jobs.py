@@ -60,10 +60,9 @@ class SalesIngest:
 
     def sales(self) -> DataFrame:
         """All sales stored so far."""
-        tables = self._store.snapshot()
-        return tables["sales"] if tables else literal_table(
-            self._store.spark, [], cleaning.SALE_SCHEMA
-        )
+        if tables := self._store.snapshot():
+            return tables["sales"]
+        return literal_table(self._store.spark, [], cleaning.SALE_SCHEMA)
 
     def failures(self) -> DataFrame:
         """Unreadable lines and incomplete records, with their ``problem`` and raw ``content``."""

@@ -11,6 +11,7 @@ Lines get ids that only ever rise, so a job can tell by the id what it has serve
 never moved or changed.
 """
 
+import logging
 import time
 from datetime import UTC, datetime, timedelta
 
@@ -35,6 +36,8 @@ _FILE_SCHEMA = (
     "file_path string, version string, lines bigint, head bigint, tail bigint, delivery int"
 )
 
+log = logging.getLogger(__name__)
+
 
 class FileIntake:
     """The lines taken so far from the files below ``source`` whose names match ``pattern``.
@@ -77,7 +80,8 @@ class FileIntake:
         """For a single run: also wait for files that are fresh now, unless they change again."""
         if self.collect():
             time.sleep(self._min_age.total_seconds())
-            self.collect()
+            if self.collect():
+                log.warning("Files in %s are still being written, and were left.", self._source)
 
     def lines(self) -> DataFrame:
         """All lines taken so far."""

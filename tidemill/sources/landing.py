@@ -68,9 +68,8 @@ def numbered_lines(placed: DataFrame, first_id: int = 1) -> DataFrame:
     lines = _numbered(placed, "line_id", first_id).withColumnRenamed("value", "line_text")
     firsts = materialize(lines.groupBy("file_path").agg(F.min("line_id").alias("first_id")))
     line_no = F.col("line_id") - F.col("first_id") + 1
-    return (
-        lookup_measured(lines, firsts, "file_path").withColumn("line_no", line_no).drop("first_id")
-    )
+    lines = lookup_measured(lines, firsts, "file_path")
+    return lines.withColumn("line_no", line_no).drop("first_id")
 
 
 def _in_folder(landing: DataFrame, folder: str) -> DataFrame:
