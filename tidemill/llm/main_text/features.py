@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import accumulate
 
 from tidemill.llm.main_text.blocks import Block, Element
 
@@ -12,6 +13,9 @@ _STOCK_PHRASE = re.compile(
     r"|related|\bago\b"
 )
 _STOCK_PHRASE_CHARS = 300
+_SIGNATURE = re.compile(r"(?i)^(?:\d+ )?(?:comments|replies|responses)\b|(?:says:|wrote:| ago)$")
+_SIGNATURE_CHARS = 60
+_WHOLE_PAGE_BLOCKS = 10
 _CONTAINERS = frozenset("article div main section td".split())
 _TEXT_WRAPPERS = frozenset("ul ol dl table tbody thead tr blockquote figure".split())
 
@@ -20,11 +24,22 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features of each block of a page."""
     if not blocks:
         return []
-    core = _core(blocks)
-    around_core = core.holder or core
-    heading = next((n for n, block in enumerate(blocks) if block.element.tag == "h1"), None)
+    # A name on something that wraps the whole page tells no block from another.
+    shared_by_all = frozenset.intersection(*(block.element.parts for block in blocks))
+    headings = [n for n, block in enumerate(blocks) if block.element.tag == "h1"]
+    is_whole_page = headings or len(blocks) >= _WHOLE_PAGE_BLOCKS
+    harmless = _MAIN_PARTS | shared_by_all if is_whole_page else _MAIN_PARTS
     named = frozenset().union(*(block.element.parts for block in blocks)) & _MAIN_PARTS
 
+    by_readers = _signed_by_readers(blocks)
+    linked = list(accumulate((block.link_share > 0.7 for block in blocks), initial=0))
+    core = _core(blocks, harmless, by_readers)
+    around_core = core.holder or core
+    heading = max((n for n in headings if n < core.end), default=None)
+    story = core
+    while heading is not None and story.first > heading:
+        story = story.holder
+
     described = []
     for n, (text, link_share, element) in enumerate(blocks):
         parent = element.holder or element
@@ -37,7 +52,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             place = f"just {side}" if around_core.first <= n < around_core.end else side
         words = min((text.count(" ") + 1).bit_length(), 7)
         links = (link_share > 0) + (link_share > 0.3) + (link_share > 0.7)
-        is_clutter = bool(element.parts - _MAIN_PARTS)
+        clutter = element.parts - harmless
+        in_story = story.first <= n < story.end
         names = [
             f"tag {element.tag}",
             f"tag {element.tag}, {place}",
@@ -45,14 +61,18 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"parent {parent.tag}, {place}",
             f"place {place}",
             f"nearest {element.nearest_part}",
-            f"clutter {is_clutter}, nearest main {element.nearest_part in _MAIN_PARTS}",
+            f"clutter {bool(clutter)}, nearest main {element.nearest_part in _MAIN_PARTS}",
             f"words {words}",
             f"links {links}",
             f"links {links}, long {words > 4}",
             f"sentence {text[-1] in '.!?。'}",
             f"heading {'none' if heading is None else n >= heading}",
+            f"story {in_story}, whole page {story.end == len(blocks)}",
+            f"story {in_story}, {place}, deeper {max(-1, min(parent.depth - core.depth, 2))}",
+            f"by readers {by_readers[n]}, nearest main {element.nearest_part in _MAIN_PARTS}",
+            f"beside links {linked[parent.end] > linked[parent.first]}, {place}",
             *[f"in {tag}" for tag in element.ancestor_tags],
-            *[f"part {part}" for part in element.parts],
+            *[f"part {part}" for part in clutter | (element.parts & _MAIN_PARTS)],
             *[f"outside {part}" for part in named - element.parts],
         ]
         if len(text) <= _STOCK_PHRASE_CHARS and _STOCK_PHRASE.search(text.lower()):
@@ -61,14 +81,25 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     return described
 
 
-def _core(blocks: list[Block]) -> Element:
-    """The element with the most running text directly below it, favouring one with the heading."""
+def _signed_by_readers(blocks: list[Block]) -> list[bool]:
+    """Whether each block lies in an element that opens with "Comments" or "Ann says:"."""
+    signed, until = [], 0
+    for n, (text, _, element) in enumerate(blocks):
+        if len(text) <= _SIGNATURE_CHARS and element.tag != "h1" and _SIGNATURE.search(text):
+            opened = element.holder if element.holder and element.holder.first == n else element
+            until = max(until, opened.end if opened.first == n else 0)
+        signed.append(n < until)
+    return signed
+
+
+def _core(blocks: list[Block], harmless: frozenset[str], by_readers: list[bool]) -> Element:
+    """The element with the most running text close below it, favouring one with the heading."""
     weights: Counter[Element] = Counter()
-    for text, link_share, element in blocks:
+    for (text, link_share, element), is_comment in zip(blocks, by_readers, strict=True):
         weight = (len(text) + 1000 * (element.tag == "h1")) * (1 - link_share)
         if element.nearest_part in _MAIN_PARTS:
             weight *= 4
-        if element.parts - _MAIN_PARTS:
+        if is_comment or element.parts - harmless:
             weight /= 100
         # Bare text in a container may be the whole article, or one of its paragraphs.
         if element.tag in _CONTAINERS:
@@ -78,4 +109,6 @@ def _core(blocks: list[Block]) -> Element:
         while holder.tag in _TEXT_WRAPPERS and holder.depth > element.depth - 4:
             holder = holder.holder
         weights[holder] += weight
+        if holder.depth > 1 and holder.holder.tag != "body":
+            weights[holder.holder] += weight / 2
     return max(weights, key=weights.get)

@@ -26,7 +26,7 @@ _NOTICES = ["We use cookies.", "Read our privacy policy.", "Subscribe to our new
 _LEGAL_LINES = ["© 2024", "Copyright 2023.", "All rights reserved.", "Terms of use"]
 
 
-def starter_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and ``main_text``, the same for the same seed."""
     chance = random.Random(seed)
     pages = [_Page(chance) for _ in range(count)]
