@@ -54,6 +54,26 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(
     assert_same_rows(found.select("doc_id", "item_id", "reparameterised"), expected)
 
 
+def test_a_stock_phrase_pairs_nothing_by_itself_but_still_counts_in_a_leak(spark, monkeypatch):
+    short_lead, long_lead = prose("short", 12), prose("long", 13)
+    items = [(n, f"{short_lead} {prose(n, 20)}") for n in range(200)]
+    items += [(n, f"{long_lead} {prose(n, 20)}") for n in range(200, 220)]
+    texts = [f"{short_lead} {prose(7, 1)}", items[8][1], long_lead]
+    texts += [f"{prose(f'clean {n}', 5)} {short_lead}" for n in range(200)]
+    joined, alignments = [], decontamination._alignments
+
+    def counted_alignments(hits):
+        joined.append(hits.count())
+        return alignments(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", counted_alignments)
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    found = decontamination.find_leaks(documents(spark, texts), benchmark)
+    expected = [(0, 7, 13), (1, 8, 32), *((2, n, 13) for n in range(200, 220))]
+    assert_same_rows(found.select("doc_id", "item_id", "matched_words"), expected)
+    assert joined == [sum(matched - 7 for _, _, matched in expected)]
+
+
 def test_the_sample_leaks_are_those_that_a_plain_search_finds(spark, tables):
     plain = "trim(regexp_replace(lower({}.text), '[^\\pL\\pN]+', ' ', 'g'))"
     expected = run_sql(

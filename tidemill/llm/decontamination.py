@@ -5,6 +5,10 @@ number, name and unit. Template windows of documents are hash-joined with those
 windows that agree at one offset form an *alignment*, which binds each slot of the item to a word
 of the document. A true variant of a question binds consistently, turning every "Ann" into "Bob";
 text that merely has the same shape does not, and is not counted.
+
+A *stock phrase* such as "which of the following is the best answer" would pair every document that
+holds it with every item that does. Where it is too short to prove a leak alone, it is looked for
+only in the pairs that some other window has brought together, which loses no match.
 """
 
 from dataclasses import dataclass
@@ -15,9 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import only, row_key, text_or_empty, without
-from tidemill.operators.frames import evaluate_once
+from tidemill.operators.aggregates import count_by_key
+from tidemill.operators.frames import Routed, evaluate_once, route
 from tidemill.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup, lookup_measured
-from tidemill.workspace import materialize
+from tidemill.workspace import materialize, stash
+
+# A window that the benchmark holds more often than this is a stock phrase.
+STOCK_USES = 16
 
 # Numbers that are usually written out.
 NUMBER_WORDS = """
@@ -68,16 +76,18 @@ def find_leaks(
     benchmark: DataFrame,
     matching: Matching = Matching(),
     broadcast_bytes: int = BROADCAST_BYTES,
+    stock_uses: int = STOCK_USES,
 ) -> DataFrame:
     """One row for each document (``doc_id``, ``text``) and item (``item_id``, ``text``) in it.
 
     Gives ``doc_id``, ``item_id``, ``matched_words``, their ``coverage`` of the item, whether any
     slot was changed (``reparameterised``) and the document's ``key``. Null and empty texts match
     nothing, null ids are reported as null, and repeated rows of either table count once.
+    ``broadcast_bytes`` and ``stock_uses`` choose the plan, and never change the result.
     """
     index = materialize(_item_windows(benchmark, matching))
     widths = [row.width for row in index.select("width").distinct().collect()] or [matching.window]
-    index = index.drop("width")
+    stock, index = (part.drop("width") for part in _split_stock(index, matching, stock_uses))
     rows = docs.select(row_key("text").alias("key"), text_or_empty().alias("text"))
 
     def windows_of(texts: DataFrame) -> DataFrame:
@@ -92,6 +102,13 @@ def find_leaks(
         suspects = lookup(bare, index.select("window").distinct(), "window", "left_semi")
         rows = only(rows, F.col("key"), materialize(suspects.select("key").distinct()))
         hits = lookup(windows_of(rows), index, "window", "inner")
+
+    if not stock.isEmpty():
+        hits = stash(hits)
+        wanted = lookup(hits.select("key", "item").distinct(), stock, "item", "inner")
+        rows = only(rows, F.col("key"), materialize(wanted.select("key").distinct()))
+        phrases = only(windows_of(rows), F.col("window"), stock.select("window").distinct())
+        hits = hits.unionByName(phrases.join(wanted, ["key", "window"]))
     return _leaks(_alignments(hits), matching)
 
 
@@ -179,10 +196,33 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return windows.withColumnsRenamed({"start": "item_start", "words": "item_words"})
 
 
+def _split_stock(index: DataFrame, matching: Matching, stock_uses: int) -> Routed:
+    """Each item's commonest windows, as long as they cover too little for a leak, and the rest."""
+    common = materialize(count_by_key(index, ["window"], "uses").where(F.col("uses") > stock_uses))
+    if common.isEmpty():
+        return route(index, F.lit(False))
+    item = ["item", "item_length"]
+    by_word = (
+        lookup(index, common, "window", "inner")
+        .withColumn("position", F.explode(_item_positions()))
+        .groupBy(*item, "position")
+        .agg(F.max("uses").alias("uses"))
+    )
+    by_share = F.floor(F.col("item_length") * matching.min_coverage)
+    too_few = F.greatest(F.least(by_share, F.lit(matching.min_words)) - 1, F.lit(0)).cast("int")
+    cut = F.get(F.sort_array(F.collect_list("uses"), asc=False), too_few).alias("cut")
+    marked = lookup(index, common, "window").join(by_word.groupBy(*item).agg(cut), item, "left")
+    return route(materialize(marked), F.col("uses") > F.zeroifnull("cut")).select(*index.columns)
+
+
+def _item_positions() -> Column:
+    return F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and offset: the item ``positions`` matched, and how the slots bind."""
     offset = (F.col("start") - F.col("item_start")).alias("offset")
-    positions = F.sequence("item_start", F.col("item_start") + F.col("width") - 1).alias("position")
+    positions = _item_positions().alias("position")
     pair = F.explode(F.arrays_zip(positions, "template", "item_words", "words")).alias("pair")
     aligned = (
         hits.select("key", "item", "item_length", offset, pair)
