@@ -1,10 +1,13 @@
 """What the corpus operators share: the tables, the notion of a word, and row identity."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.frames import unused_name
 from tidemill.operators.joins import lookup_measured
+from tidemill.sources.filesystem import Folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -16,12 +19,28 @@ SCHEMAS = {
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The size of a full split of a scan, by Spark's default.
+_SPLIT_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The corpus table ``<folder>/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def spread_files(rows: DataFrame, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
+    """Give every core a share of a table that lies in a few small files, going by their listing.
+
+    A table with a file or a full split for each core is not shuffled, nor is one without files.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(Folder(spark, unquote(file)).size(".") for file in files)
+    return rows if size > cores * split_bytes else rows.repartition(cores)
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with the empty string for null."""
     return F.coalesce(text, F.lit(""))

@@ -17,8 +17,7 @@ from tidemill.llm import (
     toxicity,
     warc,
 )
-from tidemill.llm.corpus import read_table
-from tidemill.operators.frames import spread
+from tidemill.llm.corpus import read_table, spread_files
 from tidemill.workspace import scratch_folder
 
 TRAINING_MIX = mixing.Recipe(mixing.repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2)
@@ -99,11 +98,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every page."""
     field = main_text.train_extractor(main_text.starter_pages(spark))
-    return main_text.extract_main_text(spread(read_table(spark, sf_dir, "pages")), field)
+    return main_text.extract_main_text(spread_files(read_table(spark, sf_dir, "pages")), field)
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(read_table(spark, sf_dir, "documents"))
+    return spread_files(read_table(spark, sf_dir, "documents"))
 
 
 def _is_held_out() -> Column:
