@@ -8,25 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm import decontamination, jaccard, mixing, quality, secret_scan
-from tidemill.llm.corpus import read_table
+from tidemill.llm.corpus import read_table, spread_files
 from tidemill.llm.queries import TRAINING_MIX
-from tidemill.operators.frames import spread
 from tidemill.workspace import stash, working_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and all documents of sources that mostly fail."""
-    return quality.drop_rejected(spread(docs))
+    return quality.drop_rejected(spread_files(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by a similarity of 0.8 on five-word shingles."""
-    return jaccard.drop_near_duplicates(spread(docs), width=5, threshold=0.8)
+    return jaccard.drop_near_duplicates(spread_files(docs), width=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the ``benchmark`` table, or a variant of one."""
-    return decontamination.drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(spread_files(docs), benchmark)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     forest = secret_scan.train_forest(secret_scan.starter_findings(spark))
     is_redacted = F.col("text").contains(secret_scan.MARKER)
     n_chars = F.when(is_redacted, F.length("text")).otherwise(F.col("n_chars"))
-    return secret_scan.redact_secrets(spread(docs), forest).withColumn("n_chars", n_chars)
+    return secret_scan.redact_secrets(spread_files(docs), forest).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
