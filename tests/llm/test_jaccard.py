@@ -1,6 +1,7 @@
 import itertools
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -73,6 +74,14 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert_same_rows(found.pairs, expected)
     assert_same_rows(found.membership, members)
 
+    links = Counter(
+        doc_id
+        for (m, a), (n, b) in itertools.combinations(enumerate(sets), 2)
+        if a and 9 * len(a & b) >= 4 * (len(a) + len(b))
+        for doc_id in (m, n)
+    )
+    assert_same_rows(found.link_counts(), [(n, first, links[n]) for n, first in members])
+
 
 def test_the_query_equals_brute_force_and_its_sql(spark, small_tables):
     texts = tuples(run_sql(small_tables, "SELECT doc_id, text FROM documents"))

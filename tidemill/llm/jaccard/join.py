@@ -48,6 +48,19 @@ class SimilarPairs(NamedTuple):
     pairs: DataFrame
     membership: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The membership with ``n_links``: how many other documents each one is similar to.
+
+        Copies are counted as links, by multiplying rather than by listing their pairs.
+        """
+        key = "representative_id"
+        copies = materialize(count_by_key(self.membership, [key], "copies"))
+        ends = self.pairs.select("doc_id_a", "doc_id_b")
+        both_ways = ends.union(ends.select("doc_id_b", "doc_id_a")).toDF("neighbour", key)
+        linked = lookup(both_ways, copies, key, "inner").select("neighbour", "copies")
+        totals = copies.union(linked).groupBy(key).agg((F.sum("copies") - 1).alias("n_links"))
+        return lookup(self.membership, totals, key, "inner").select("doc_id", key, "n_links")
+
 
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
