@@ -65,6 +65,16 @@ def test_the_mix_holds_each_row_once_per_copy(spark):
     assert_same_rows(mixed.select("doc_id", "copy_no"), [(1, 1), (1, 2)] * 2 + [(None, 1)])
 
 
+def test_a_flood_of_one_row_is_drawn_repeat_by_repeat(spark):
+    rows = [(0, "w " * 10, "site")] * 1000 + [(n, "w " * 10, "site") for n in range(1, 2001)]
+    docs = cluttered(frame(spark, DOCS, rows))
+    assert_mixed(mixing.plan_mix(docs, queries.TRAINING_MIX), rows)
+    mixed = mixing.mix_documents(docs.withColumn("copy_no", F.lit("old")), queries.TRAINING_MIX)
+    assert mixed.columns == [*docs.columns, "copy_no"]
+    counted = mixed.groupBy(F.col("doc_id") == 0, "copy_no").count()
+    assert_same_rows(counted, [(True, 1, 1000), (True, 2, 500), (False, 1, 2000), (False, 2, 1000)])
+
+
 def test_the_offset_makes_a_lone_document_as_likely_as_its_share(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("w").alias("text"))
     recipe = mixing.Recipe(mixing.repeating_weights([1]), budget=0.3)

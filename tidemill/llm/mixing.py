@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import row_key, words
-from tidemill.operators.frames import literal_array, literal_table, unused_name
+from tidemill.operators.frames import literal_array, literal_table, route
 from tidemill.operators.joins import lookup, lookup_measured
-from tidemill.operators.ordering import aggregate_preceding, number_rows
+from tidemill.operators.ordering import aggregate_preceding, number_rows, number_within
 from tidemill.workspace import materialize, stash
 
 # Shares are counted in whole parts of a copy, which makes their sums exact in any order.
@@ -70,23 +70,29 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Gives ``doc_id``, its ``size`` in words, ``source_size``, the source's ``target``, the words
     ``taken``, ``copies`` and ``source``. A null text has size 0, and the rows without a source form
-    a source of their own. A source without words or weight gives nothing. Repeated rows are drawn
-    together and get the same number of copies. The result depends on the rows and the seed, and
-    not on their order or partitioning.
+    a source of their own. A source without words or weight gives nothing. Every repeat of a row has
+    a share of its own. The result depends on the rows and the seed, and not on their order or
+    partitioning.
     """
-    each_row = F.explode(F.sequence(F.lit(1), "n_rows")).alias("row_no")
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    drawn = _draw(docs, recipe).select("*", each_row)
+    drawn = _draw(docs, recipe)
     return drawn.select("key.doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row once per copy, numbered from 1 in a new or replaced ``copy_no``."""
-    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
-    drawn = stash(_draw(docs, recipe).where("copies > 0").select("key", "copies")).toDF(key, copies)
+    least = F.min("copies")
+    extra = (F.sum("copies") - least * F.count("*")).alias("extra")
+    drawn = _draw(docs, recipe).groupBy("key").agg(least.alias("copies"), extra)
+    even, uneven = route(stash(drawn.where("copies + extra > 0")), F.col("extra") == 0)
+    rows = docs.select(row_key("text", "source").alias("key"), F.struct("*").alias("row"))
     # The draw has a row for nearly every document, so it is no table to broadcast at any size.
-    joined = lookup(docs.withColumn(key, row_key("text", "source")), drawn, key, "inner")
-    return joined.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    taken = lookup(rows, even, "key", "inner").select("row", "copies")
+    if not uneven.isEmpty():
+        taken = taken.union(_dealt_among_repeats(rows, uneven))
+    emitted = taken.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+    numbered = emitted.withColumn("row", F.col("row").withField("copy_no", F.col("copy_no")))
+    return numbered.select("row.*")
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -108,23 +114,35 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per distinct document ``key``, with its ``n_rows`` and the ``copies`` of each."""
+    """Every row's ``key``, ``size`` and ``copies``, with the figures of its source."""
     size = F.size(words()).cast("long").alias("size")
     sized = docs.select(row_key("text", "source").alias("key"), _group(), size)
-    units = stash(sized.groupBy("key", "group", "size").agg(F.count("*").alias("n_rows")))
-    unit_size = F.col("size") * F.col("n_rows")
-    sources = units.groupBy("group.source").agg(F.sum(unit_size).alias("source_size"))
+    units = _with_tie_breaker(sized)
+    sources = units.groupBy("group.source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(materialize(sources), recipe).select("*", _group())
 
     share = F.round(F.zeroifnull(F.try_divide("target", "source_size")) * _PARTS).cast("long")
     shares = lookup_measured(units, targets, "group", "inner").withColumn("share", share)
-    order = [unit_size.desc(), "key.content", "key.doc_id"]
+    order = [F.desc("size"), "key.content", "key.doc_id", "tie"]
     laid_out = aggregate_preceding(shares, ["source"], order, before=(F.sum, F.col("share")))
     start = F.zeroifnull("before") + F.pmod(F.xxhash64("source", F.lit(recipe.seed)), _PARTS)
     crossed = F.floor((F.pmod(start, _PARTS) + F.col("share")) / _PARTS)
     return laid_out.withColumn("copies", crossed.cast("int"))
 
 
+def _dealt_among_repeats(rows: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Give each ``row`` of a ``key`` its ``copies``, and one more to ``extra`` of them."""
+    repeats = _with_tie_breaker(lookup_measured(rows, drawn, "key", "inner"))
+    numbered = number_within(repeats, ["key"], [F.xxhash64(F.to_json("row")), "tie"], "place")
+    copies = F.col("copies") + (F.col("place") <= F.col("extra")).cast("int")
+    return numbered.select("row", copies.alias("copies")).where("copies > 0")
+
+
+def _with_tie_breaker(rows: DataFrame) -> DataFrame:
+    """Store the rows with a unique ``tie``, by which a flood of equal ones can span many tasks."""
+    return stash(rows.withColumn("tie", F.monotonically_increasing_id()))
+
+
 def _group() -> Column:
     """The source inside a struct, where null joins with null."""
     return F.struct("source").alias("group")
