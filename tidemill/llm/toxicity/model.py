@@ -86,8 +86,5 @@ def fit(bags: Bags, cues: list[str], penalty: float) -> NoisyOrModel:
 
     start = np.append(_START_BIAS, np.full(len(cues), _START_WEIGHT))
     bias, *weights = descend(gradient, start, _STEPS, _RATE, np.append(-np.inf, [0] * len(cues)))
-    return NoisyOrModel(
-        float(bias), {
-            cue: float(weight) for cue, weight in zip(cues, weights, strict=True) if weight
-        }
-    )
+    learned = {cue: float(weight) for cue, weight in zip(cues, weights, strict=True) if weight}
+    return NoisyOrModel(float(bias), learned)
