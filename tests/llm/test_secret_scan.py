@@ -57,6 +57,30 @@ def test_findings_say_where_each_secret_stands(spark, forest):
     assert all(texts[row.doc_id].startswith(row.value, row.start) for row in found)
 
 
+def test_keys_assigned_to_long_names_are_redacted(spark, forest):
+    # Made-up keys without a vendor prefix, so that only the name gives them away.
+    assigned = [
+        ("AWS_SECRET_ACCESS_KEY={}", f"{MIXED}k5Vd0PzH"),
+        ("aws_secret_access_key = {}", f"{MIXED}k5Vd0PzH"),
+        ("TWILIO_AUTH_TOKEN={}", HEX[:32]),
+    ]
+    lines = [layout.format(key) for layout, key in assigned]
+    expected = [layout.format("[REDACTED]") for layout, _ in assigned]
+    redacted = secret_scan.redact_secrets(documents(spark, [*lines, "\n".join(lines)]), forest)
+    texts = [row.text for row in redacted.orderBy("doc_id").collect()]
+    assert texts == [*expected, "\n".join(expected)]
+
+
+def test_a_neighbourhood_reaches_over_other_candidates(spark, forest):
+    # Made-up keys and passwords, packed closely.
+    texts = [f"{HEX}={MIXED}=={HEX} 😀 {MIXED}{' é' * 40} {HEX}", "://:abc@" * 60]
+    found = secret_scan.list_findings(documents(spark, texts), forest).collect()
+    assert len(found) == 65
+    for row in found:
+        text, end = texts[row.doc_id], row.start + len(row.value)
+        assert (row.before, row.after) == (text[: row.start][-48:], text[end:][:48])
+
+
 def test_the_sample_tokens_are_found_in_the_jvm_without_a_shuffle(spark, tables, forest):
     scanned = secret_scan.scan_documents(read_table(spark, tables, "documents"), forest)
     expected = (

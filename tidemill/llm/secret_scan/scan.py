@@ -61,7 +61,7 @@ def list_findings(
             n.alias("n"),
             F.length(F.get(gaps, n)).alias("gap"),
             value.alias("value"),
-            *_neighbourhood(gaps, n),
+            *_neighbourhood(F.col("scan"), n),
             F.get("scan.scores", n).alias("score"),
         ),
     )
@@ -83,20 +83,39 @@ def _scanned(
     rows = rows.withColumn(name, F.regexp_extract_all(text_or_empty(), F.lit(CANDIDATE), 0))
     gaps = F.when(F.size(scan) > 0, F.split("text", CANDIDATE))
     rows = rows.withColumn(name, F.struct(scan.alias("values"), gaps.alias("gaps")))
+    rows = evaluate_once(rows, name).withColumn(name, _with_edges(scan))
+    candidates = F.transform(
+        scan["values"], lambda value, n: F.struct(value.alias("value"), *_neighbourhood(scan, n))
+    )
     features = F.transform(
-        scan["values"],
-        lambda value, n: feature_array(
-            value, *_neighbourhood(scan["gaps"], n), text_or_empty(path)
-        ),
+        candidates,
+        lambda one: feature_array(one["value"], one["before"], one["after"], text_or_empty(path)),
     )
     rows = evaluate_once(rows, name).withColumn(described, features)
     scored = rows.withColumn(name, scan.withField("scores", forest.scores(described)))
     return evaluate_once(scored.drop(described), name)
 
 
-def _neighbourhood(gaps: Column, n: Column) -> tuple[Column, Column]:
+def _with_edges(scan: Column) -> Column:
+    """Add the ``heads`` and ``tails`` of the pieces that each gap makes with the next candidate."""
+    reach = F.lit(CONTEXT_CHARS)
+    pieces = F.zip_with(scan["gaps"], scan["values"], lambda gap, each: F.concat_ws("", gap, each))
+    heads = F.transform(pieces, lambda piece: F.left(piece, reach))
+    tails = F.transform(pieces, lambda piece: F.right(piece, reach))
+    return scan.withField("heads", heads).withField("tails", tails)
+
+
+def _neighbourhood(scan: Column, n: Column) -> tuple[Column, Column]:
+    """The text on either side of the ``n``-th candidate, other candidates included.
+
+    Cutting at an offset would walk the text from its start for every candidate. No candidate is
+    empty, so as many adjoining pieces as there are characters to fill give the same result.
+    """
     reach = F.lit(CONTEXT_CHARS)
-    before, after = F.right(F.get(gaps, n), reach), F.left(F.get(gaps, n + 1), reach)
+    count = F.least(n, reach)
+    earlier = F.array_join(F.slice(scan["tails"], n - count + 1, count), "")
+    before = F.right(F.concat(earlier, F.get(scan["gaps"], n)), reach)
+    after = F.left(F.array_join(F.slice(scan["heads"], n + 2, reach), ""), reach)
     return before.alias("before"), after.alias("after")
 
 
