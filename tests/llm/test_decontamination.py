@@ -54,6 +54,39 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(
     assert_same_rows(found.select("doc_id", "item_id", "reparameterised"), expected)
 
 
+def figures(first, count):
+    return ", ".join(map(str, range(first, first + count)))
+
+
+@pytest.mark.parametrize(
+    "plan", [{}, {"broadcast_bytes": 0, "stock_uses": 0}], ids=["broadcast", "shuffled with stock"]
+)
+def test_variants_of_questions_that_are_mostly_slots_are_found_whole(spark, plan):
+    race = "{} ran {} {} in {} minutes and {} ran {} {} in {} minutes. Who was faster?"
+    debts = "{} owes {} 5 euros, {} owes {} 6 euros, {} owes {} 7 euros."
+    items = [
+        race.format("Tom", 5, "km", 30, "Ann", 8, "km", 45),
+        f"What is the mean: {figures(100, 20)}?",
+        debts.format(*["Tom", "Ann"] * 3),
+        f"{figures(200, 20)} and 7 have which median?",
+        "why do rivers near old harbours run backwards",
+    ]
+    cases = {
+        race.format("Bob", 7, "miles", 50, "Eve", 9, "miles", 55): (0, 18, True),
+        f"So what is the mean: {figures(300, 20)}?": (1, 24, True),
+        debts.format(*["Bob", "Eve"] * 3): (2, 15, True),
+        f"{figures(300, 30)} and 9 have which median?": (3, 25, True),
+        items[4].title(): (4, 8, False),
+        debts.format("Bob", "Eve", "Li", "Omar", "Pia", "Raj"): None,
+        f"see pages {figures(300, 30)} and 400": None,
+        f"{figures(100, 8)}, {figures(300, 30)}": None,
+    }
+    benchmark = frame(spark, "item_id bigint, text string", [*enumerate(items)])
+    found = decontamination.find_leaks(documents(spark, cases), benchmark, **plan)
+    found = found.select("doc_id", "item_id", "matched_words", "reparameterised")
+    assert sorted(tuples(found)) == [(n, *leak) for n, leak in enumerate(cases.values()) if leak]
+
+
 def test_a_stock_phrase_pairs_nothing_by_itself_but_still_counts_in_a_leak(spark, monkeypatch):
     short_lead, long_lead = prose("short", 12), prose("long", 13)
     items = [(n, f"{short_lead} {prose(n, 20)}") for n in range(200)]

@@ -6,11 +6,15 @@ windows that agree at one offset form an *alignment*, which binds each slot of t
 of the document. A true variant of a question binds consistently, turning every "Ann" into "Bob";
 text that merely has the same shape does not, and is not counted.
 
+A window of nothing but slots, such as a row of figures, has a shape that proves nothing. Alone it
+matches only verbatim, but by its template it extends any alignment that has a fixed word.
+
 A *stock phrase* such as "which of the following is the best answer" would pair every document that
 holds it with every item that does. Where it is too short to prove a leak alone, it is looked for
 only in the pairs that some other window has brought together, which loses no match.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -27,6 +31,9 @@ from tidemill.workspace import materialize, stash
 # A window that the benchmark holds more often than this is a stock phrase.
 STOCK_USES = 16
 
+# A variant keeps so many words besides numbers. Unrelated lists share one, such as their "and".
+_KEPT_WORDS = 2
+
 # Numbers that are usually written out.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -87,13 +94,19 @@ def find_leaks(
     """
     index = materialize(_item_windows(benchmark, matching))
     widths = [row.width for row in index.select("width").distinct().collect()] or [matching.window]
-    stock, index = (part.drop("width") for part in _split_stock(index, matching, stock_uses))
+    slot_runs = index.where("shape IS NOT NULL").drop("width", "window")
+    stock, index = (
+        part.drop("width", "shape") for part in _split_stock(index, matching, stock_uses)
+    )
     rows = docs.select(row_key("text").alias("key"), text_or_empty().alias("text"))
 
     def windows_of(texts: DataFrame) -> DataFrame:
         templates = _templates(texts).withColumn("width", F.explode(F.lit(widths)))
         return _windows(templates, matching.window)
 
+    def windows_for(wanted: DataFrame) -> DataFrame:
+        return windows_of(only(rows, F.col("key"), materialize(wanted.select("key").distinct())))
+
     if fits_broadcast(index, broadcast_bytes):
         hits = windows_of(rows).join(F.broadcast(index), "window")
     else:
@@ -106,9 +119,16 @@ def find_leaks(
     if not stock.isEmpty():
         hits = stash(hits)
         wanted = lookup(hits.select("key", "item").distinct(), stock, "item", "inner")
-        rows = only(rows, F.col("key"), materialize(wanted.select("key").distinct()))
-        phrases = only(windows_of(rows), F.col("window"), stock.select("window").distinct())
+        phrases = only(windows_for(wanted), F.col("window"), stock.select("window").distinct())
         hits = hits.unionByName(phrases.join(wanted, ["key", "window"]))
+
+    if not slot_runs.isEmpty():
+        hits = stash(hits)
+        seeds = hits.where("shape IS NULL").select("key", "item", _offset()).distinct()
+        wanted = lookup(seeds, slot_runs, "item", "inner")
+        wanted = wanted.withColumn("start", F.col("item_start") + F.col("offset")).drop("offset")
+        runs = windows_for(wanted).where("shape IS NOT NULL")
+        hits = hits.unionByName(runs.join(wanted, ["key", "start", "shape"]))
     return _leaks(_alignments(hits), matching)
 
 
@@ -165,22 +185,27 @@ def _placeholder(written: Column, word: Column) -> Column:
 
 
 def _windows(templates: DataFrame, widest: int) -> DataFrame:
-    """One row per window of ``width`` words: its ``start``, hash, ``words`` and ``template``.
+    """One row per hash of each window of ``width`` words, with ``start``, ``words``, ``template``.
 
-    A window that is mostly slots, such as a row of figures, has a shape that proves nothing. It is
-    hashed by its words, and so matches only verbatim.
+    A window with a fixed word is hashed by its template; one without has that hash as its ``shape``
+    instead. A window that is mostly slots is hashed by its words too, which finds verbatim rows of
+    figures, and copies whose capitals make every word look like a name.
     """
     width, start = F.col("width"), F.col("start")
     last = F.size("words") - width
     rows = templates.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    words, template = (
-        [F.when(width > n, F.get(name, start + n)) for n in range(widest)]
-        for name in ("words", "template")
-    )
+    template = [F.when(width > n, F.get("template", start + n)) for n in range(widest)]
     slots = reduce(add, (F.when(part.startswith("<"), 1).otherwise(0) for part in template))
-    hashed = F.when(2 * slots > width, F.xxhash64(*words)).otherwise(F.xxhash64(*template))
+    rows, slots = rows.withColumn("slots", slots), F.col("slots")
     cut = {name: F.slice(name, start + 1, width) for name in ("words", "template")}
-    return rows.withColumns({"window": hashed, **cut})
+    by_words, by_template = F.xxhash64(cut["words"]), F.xxhash64(cut["template"])
+    hashes = (
+        F.when(2 * slots <= width, F.array(by_template))
+        .when(slots < width, F.array(by_template, by_words))
+        .otherwise(F.array(by_words))
+    )
+    hashed = rows.withColumn("window", F.explode(hashes))
+    return hashed.withColumns({"shape": F.when(slots == width, by_template), **cut}).drop("slots")
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -202,8 +227,11 @@ def _split_stock(index: DataFrame, matching: Matching, stock_uses: int) -> Route
     if common.isEmpty():
         return route(index, F.lit(False))
     item = ["item", "item_length"]
+    # Runs of slots bring no pair together, yet add their words to what stock phrases cover.
+    slot_runs = index.where("shape IS NOT NULL").withColumn("uses", F.lit(math.inf))
     by_word = (
         lookup(index, common, "window", "inner")
+        .unionByName(slot_runs)
         .withColumn("position", F.explode(_item_positions()))
         .groupBy(*item, "position")
         .agg(F.max("uses").alias("uses"))
@@ -219,15 +247,19 @@ def _item_positions() -> Column:
     return F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
 
 
+def _offset() -> Column:
+    return (F.col("start") - F.col("item_start")).alias("offset")
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and offset: the item ``positions`` matched, and how the slots bind."""
-    offset = (F.col("start") - F.col("item_start")).alias("offset")
+    verbatim = (F.col("words") == F.col("item_words")).alias("verbatim")
     positions = _item_positions().alias("position")
     pair = F.explode(F.arrays_zip(positions, "template", "item_words", "words")).alias("pair")
     aligned = (
-        hits.select("key", "item", "item_length", offset, pair)
+        hits.select("key", "item", "item_length", _offset(), verbatim, pair)
         .groupBy("key", "item", "item_length", "offset")
-        .agg(F.collect_set("pair").alias("pairs"))
+        .agg(F.collect_set("pair").alias("pairs"), F.bool_or("verbatim").alias("verbatim"))
         .withColumn("slots", F.filter("pairs", lambda each: each["template"].startswith("<")))
     )
     bindings = F.transform(
@@ -235,7 +267,10 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
     rebound = F.size(F.array_distinct(bindings)) - F.size(F.array_distinct("slots.item_words"))
     slots = F.size("slots")
-    return aligned.withColumns(
+    kept = F.filter(
+        "pairs", lambda one: (one["item_words"] == one["words"]) & (one["template"] != "<number>")
+    )
+    return aligned.where(F.col("verbatim") | (F.size(kept) >= _KEPT_WORDS)).withColumns(
         {
             "positions": F.col("pairs.position"),
             "consistency": F.when(slots > 0, (slots - rebound) / slots).otherwise(1),
