@@ -2,12 +2,13 @@ import itertools
 import math
 import random
 from fractions import Fraction
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, tuples
-from tidemill.plans.articles import neighbours, pairs, queries, rare_words, search, vectors
+from tidemill.plans.articles import alike, neighbours, pairs, queries, rare_words, search, vectors
 from tidemill.plans.statements import statement
 from tidemill.sources.store import TableStore
 
@@ -120,6 +121,20 @@ def test_approximate_matches_stay_strong_far_beyond_one_block(spark):
     assert sum(strong) >= 0.99 * len(strong)
 
 
+def test_approximate_matches_stay_strong_when_keys_are_split_many_ways(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "likely_matches", partial(alike.likely_matches, tile_rows=2))
+    texts, best = related_groups(2400, vocabulary=1500)
+    found = tuples(neighbours.approx_top_similar(articles(spark, texts), block_weight=3000))
+    assert len(found) == 3 * len(texts)
+
+    def share_reached(rows):
+        return sum(row[3] for row in rows) / sum(best[row[0]] for row in rows)
+
+    weak = share_reached([row for row in found if best[row[0]] <= 0.4])
+    overall = share_reached(found)
+    assert weak >= 0.85 and overall > 0.95, (weak, overall)
+
+
 def test_exact_search_compares_far_fewer_than_all_pairs_where_neighbours_exist(spark, monkeypatch):
     tiling, scoring = Mock(wraps=neighbours.search_tiles), Mock(wraps=rare_words.count_shared)
     monkeypatch.setattr(neighbours, "search_tiles", tiling)
