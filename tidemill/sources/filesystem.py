@@ -3,9 +3,14 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+# Where Arrow spells a scheme otherwise than Hadoop does.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 class Folder:
     """A folder on any file system that the session can reach."""
@@ -82,6 +87,13 @@ class Folder:
         return self._new_path(self.uri, name)
 
 
+def arrow_folder(uri: str) -> FileSystem:
+    """The folder with this :attr:`Folder.uri` or absolute path, for Python code without a JVM."""
+    scheme, rest = ("file", uri) if uri.startswith("/") else uri.split(":", 1)
+    system, path = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+    return SubTreeFileSystem(path, system)
+
+
 @contextmanager
 def temporary_subfolder(parent: Folder) -> Iterator[str]:
     """Make a subfolder under a random name, and remove it again when the block ends."""
