@@ -12,7 +12,9 @@ from tidemill.llm import (
     main_text,
     mixing,
     quality,
+    ranked_search,
     secret_scan,
+    token_store,
     tokens,
     toxicity,
     warc,
@@ -23,10 +25,12 @@ from tidemill.workspace import scratch_folder
 TRAINING_MIX = mixing.Recipe(mixing.repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2)
 VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+END_ID = 1
 
-# What two of the queries return, as DuckDB statements to check them with.
+# What three of the queries return, as DuckDB statements to check them with.
 HOST_QUALITY_SQL = (files(__package__) / "sql/host_quality.sql").read_text(encoding="utf-8")
 JACCARD_GROUPS_SQL = (files(__package__) / "sql/jaccard_groups.sql").read_text(encoding="utf-8")
+RANKED_DOCUMENTS_SQL = (files(__package__) / "sql/ranked_documents.sql").read_text(encoding="utf-8")
 
 
 def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,6 +105,20 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return main_text.extract_main_text(spread_files(read_table(spark, sf_dir, "pages")), field)
 
 
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every document's token ids, and report where its key leads and what is found there."""
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "tokens")
+    token_store.write_tokens(docs, folder, token_store.load_tokenizer(VOCABULARY), END_ID)
+    stored = token_store.fetch_tokens(docs, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return ranked_search.rank_documents(_documents(spark, sf_dir), benchmark, k=50)
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread_files(read_table(spark, sf_dir, "documents"))
 

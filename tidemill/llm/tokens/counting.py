@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def token_counts(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     """The number of tokens of each text. None of them may be null."""
-    stretches, text_bounds = _stretches(texts)
+    stretches, text_bounds = cut_at_spaces(texts)
     encoded = stretches.dictionary_encode()
     distinct = pa.record_batch([encoded.dictionary], ["text"])
     counts = [
@@ -52,7 +52,7 @@ def token_counts(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(per_stretch))[text_bounds])
 
 
-def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut the texts where white space certainly begins, without copying them.
 
     Also gives the index of each text's first stretch, and the number of all stretches last.
