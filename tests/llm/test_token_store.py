@@ -47,7 +47,8 @@ def test_the_hash_is_perfect_and_minimal(count):
 def test_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 20_000)
     chance, tokenizer = random.Random(0), load_tokenizer(name)
-    pieces = [*" \n\t\r\x0b\x1c\x85\xa0　́aΣİ'9.😀\0", "'s", "  ", "<|endoftext|>", "word"]
+    pieces = [*" \n\t\r\x0b\x1c\x85\xa0　́aΣİ'9.,😀\0", "'s", "  ", "<|endoftext|>"]
+    pieces += [" word", "word", " Ärger", "ßŉſª", " Йод"]
     encoder = encoding.Encoder(tokenizer, 1)
     for _ in range(10):
         texts = ["".join(chance.choices(pieces, k=chance.randint(0, 20))) for _ in range(200)]

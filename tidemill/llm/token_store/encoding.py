@@ -1,6 +1,7 @@
 """Texts to token ids with the ``tokenizers`` library, which is asked only once about each word."""
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +14,15 @@ from tidemill.llm.tokens.counting import cut_at_spaces
 from tidemill.llm.tokens.vocabulary import FOLDER_VARIABLE
 
 _IDS = pa.list_(pa.uint32())
-# The library gets this much text at a time, and a task remembers this much of its answers.
-_ENCODED_BYTES = 2**16
+# The library gets this much text at a time, and a worker remembers this much of its answers.
+_ASKED_BYTES = 2**14
 _REMEMBERED_BYTES = 96 * 2**20
+# These are cut off the end of a word, which is then the same word with or without them.
+_MARKS = ".,"
+# The letters of plain words: Latin and Cyrillic ones, of which no two combine into one.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
 # Stretches of text that a supported tokenizer cuts alike, alone or joined.
-_PROBE = ["It's", " 12", " 345", "  words.", "\n\nÉ", "\t?!", " "]
+_PROBE = ["It's", " 12", " 345", "  words", ".", "\n\nÉ", "\t?!", " e", ".g", ".,x", ",1", " "]
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -25,36 +30,56 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     return Tokenizer.from_file(str(Path(folder or os.environ.get(FOLDER_VARIABLE, ".")) / name))
 
 
-def require_cuts_at_spaces(tokenizer: Tokenizer) -> None:
-    """Refuse a tokenizer whose tokens may reach across the beginning of white space."""
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text) if piece]
 
-    def pieces(text: str) -> list[str]:
-        if tokenizer.normalizer is not None:
-            text = tokenizer.normalizer.normalize_str(text)
-        if tokenizer.pre_tokenizer is None:
-            return [text]
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text) if piece]
 
+def _require_cuts(tokenizer: Tokenizer) -> None:
+    """Refuse a tokenizer whose tokens may reach into white space, or from a word into a mark."""
     added = tokenizer.get_added_tokens_decoder().values()
-    spans_space = any(token.rstrip or token.content.split() != [token.content] for token in added)
-    if spans_space or pieces("".join(_PROBE)) != sum(map(pieces, _PROBE), []):
-        raise ValueError("The tokenizer must always cut where white space begins.")
+    cut = re.compile(rf"\s|[a-z][{_MARKS}]")
+    spans_cut = any(each.rstrip or each.single_word or cut.search(each.content) for each in added)
+    apart = [piece for stretch in _PROBE for piece in _pre_tokens(tokenizer, stretch)]
+    if spans_cut or apart != _pre_tokens(tokenizer, "".join(_PROBE)):
+        raise ValueError("The tokenizer must cut before white space and a word's point or comma.")
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer spells a space and each plain letter, if such a word is one pre-token."""
+
+    def spelt(text: str) -> str:
+        return "".join(_pre_tokens(tokenizer, text))
+
+    spelling = {ord(letter): spelt(f" a{letter}").removeprefix(spelt(" a")) for letter in _LETTERS}
+    spelling[ord(" ")] = spelt(" a").removesuffix("a")
+    word, added = f" {_LETTERS}{_LETTERS[::-1]}", tokenizer.get_added_tokens_decoder().values()
+    is_one_piece = _pre_tokens(tokenizer, word) == [word.translate(spelling)]
+    return spelling if is_one_piece and not any(each.content.isalpha() for each in added) else None
 
 
 class Encoder:
-    """Encodes the texts of one task, without truncation or padding, and ends each in ``end_id``."""
+    """Encodes texts without truncation or padding, and ends each in ``end_id``.
+
+    Broadcast it, so that a worker keeps the words it has met from one task to the next.
+    """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
-        # Spark already runs one task for each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer, self._end_id = tokenizer, end_id
+        _require_cuts(tokenizer)
+        self._tokenizer, self._end_id = Tokenizer.from_str(tokenizer.to_str()), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._spelling = _plain_spelling(tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. None of them may be null."""
-        stretches, text_bounds = cut_at_spaces(texts)
+        # Spark already runs one task for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        stretches, text_bounds = cut_at_spaces(texts, _MARKS)
         distinct = stretches.dictionary_encode()
         encoded = self._ids_of(distinct.dictionary).take(distinct.indices)
         bounds = encoded.offsets.to_numpy()[text_bounds]
@@ -65,17 +90,27 @@ class Encoder:
         if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(stretches, self._known).fill_null(-1).to_numpy().copy()
-        new = stretches.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-
-        answers = [self._known_ids]
-        for some in cut_by_bytes([pa.record_batch([new], ["text"])], "text", _ENCODED_BYTES):
-            texts = some["text"].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            answers.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays(answers)
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(stretches.take(new), rf"^ [{_LETTERS}]+\z")
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & bool(self._spelling)
+
+        known, answers = [self._known], [self._known_ids]
+        for rows, ask in ((new[is_plain], self._ask_model), (new[~is_plain], self._ask_tokenizer)):
+            places[rows] = sum(map(len, known)) + np.arange(len(rows))
+            known.append(stretches.take(rows))
+            for some in cut_by_bytes([pa.record_batch({"text": known[-1]})], "text", _ASKED_BYTES):
+                answers.append(pa.array(ask(some["text"].to_numpy(zero_copy_only=False)), _IDS))
+        self._known, self._known_ids = pa.concat_arrays(known), pa.concat_arrays(answers)
         return self._known_ids.take(places)
 
+    def _ask_tokenizer(self, stretches: np.ndarray) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(stretches.tolist(), add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _ask_model(self, words: np.ndarray) -> list[list[int]]:
+        """Cutting a short text takes the tokenizer far longer than its model takes to merge it."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        return [[token.id for token in tokenize(word.translate(spelling))] for word in words]
+
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)

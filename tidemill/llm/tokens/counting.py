@@ -52,8 +52,8 @@ def token_counts(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(per_stretch))[text_bounds])
 
 
-def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts where white space certainly begins, without copying them.
+def cut_at_spaces(texts: pa.Array, marks: str = "") -> tuple[pa.Array, np.ndarray]:
+    """Cut where white space certainly begins, or one of ``marks`` follows a to z. Copies nothing.
 
     Also gives the index of each text's first stretch, and the number of all stretches last.
     """
@@ -63,6 +63,9 @@ def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[1:-1] = _IS_ASCII_SPACE[content[1:]] & ~_MAY_END_SPACE[content[:-1]]
+    for mark in marks.encode():
+        places = np.flatnonzero(content[1:] == mark)
+        is_cut[places + 1] = (content[places] >= ord("a")) & (content[places] <= ord("z"))
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
