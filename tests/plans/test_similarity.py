@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, tuples
 from tidemill.plans.articles import alike, neighbours, pairs, queries, rare_words, search, vectors
+from tidemill.plans.articles.word_sets import word_sets
 from tidemill.plans.statements import statement
 from tidemill.sources.store import TableStore
 
@@ -135,6 +136,43 @@ def test_approximate_matches_stay_strong_when_keys_are_split_many_ways(spark, mo
     assert weak >= 0.85 and overall > 0.95, (weak, overall)
 
 
+def test_four_times_the_articles_cost_under_six_times_the_pairs(spark, monkeypatch):
+    tiling, meeting = Mock(wraps=alike.search_along), Mock(wraps=alike._introductions)
+    monkeypatch.setattr(alike, "search_along", tiling)
+    monkeypatch.setattr(alike, "_introductions", meeting)
+    # With tiles this small, the words of the fixed vocabulary are crowded in the larger corpora.
+    monkeypatch.setattr(neighbours, "likely_matches", partial(alike.likely_matches, tile_rows=96))
+
+    def compared_pairs(count):
+        tiling.reset_mock(), meeting.reset_mock()
+        texts, best = related_groups(count, vocabulary=2000)
+        found = tuples(neighbours.approx_top_similar(articles(spark, texts), block_weight=15_000))
+        recalled = [score >= best[query] - 1e-9 for query, _, _, score in found]
+        strong = [score >= 0.8 for query, _, _, score in found if best[query] >= 0.8]
+        assert len(found) == 3 * count and sum(row[3] for row in found) > 0.95 * 3 * sum(best)
+        assert sum(recalled) >= 0.9 * len(recalled) and sum(strong) >= 0.99 * len(strong)
+
+        circles = (call.args[0].selectExpr("size(members)") for call in meeting.call_args_list)
+        sizes = [size for each in circles for (size,) in tuples(each)]
+        assert max(sizes) <= 12
+        in_tiles = sum(call.args[0].count() * 96 // 2 for call in tiling.call_args_list)
+        return in_tiles + sum(math.comb(size, 2) for size in sizes)
+
+    small, medium, large = map(compared_pairs, (2000, 8000, 32_000))
+    assert medium < 6 * small and large < 6 * medium and large < 32_000**2 / 20
+
+
+def test_neighbours_of_neighbours_find_what_no_tile_offers(spark, monkeypatch):
+    words = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=3)]
+    texts = {n: " ".join(words[n : n + 20]) for n in range(200)}
+    sets = word_sets(articles(spark, texts)).sets
+    schema = "set_id bigint, other_id bigint, score double, bar double"
+    path = frame(spark, schema, [(n, n + 1, 0.95, 0.0) for n in range(199)])
+    monkeypatch.setattr(alike, "_tile_links", lambda *_: path)
+    links = tuples(alike.likely_matches(sets, frame(spark, "set_id bigint, floor double", []), 3))
+    assert sorted(other for own, other in links if own == 100) == [97, 98, 99, 101, 102, 103]
+
+
 def test_exact_search_compares_far_fewer_than_all_pairs_where_neighbours_exist(spark, monkeypatch):
     tiling, scoring = Mock(wraps=neighbours.search_tiles), Mock(wraps=rare_words.count_shared)
     monkeypatch.setattr(neighbours, "search_tiles", tiling)

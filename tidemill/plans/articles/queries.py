@@ -82,7 +82,7 @@ def article_top_similar(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_article_top_similar(spark: SparkSession, tables: str) -> DataFrame:
-    """Three similar articles for each, among those of like sketch or size."""
+    """Three similar articles for each, from a refined neighbour graph and those of like size."""
     return neighbours.approx_top_similar(_articles(spark, tables))
 
 
