@@ -50,6 +50,7 @@ def test_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     pieces = [*" \n\t\r\x0b\x1c\x85\xa0　́aΣİ'9.,😀\0", "'s", "  ", "<|endoftext|>"]
     pieces += [" word", "word", " Ärger", "ßŉſª", " Йод"]
     encoder = encoding.Encoder(tokenizer, 1)
+    assert encoder._spelling is not None
     for _ in range(10):
         texts = ["".join(chance.choices(pieces, k=chance.randint(0, 20))) for _ in range(200)]
         assert encoder.encode(pa.array(texts)).to_pylist() == [encoded(tokenizer, t) for t in texts]

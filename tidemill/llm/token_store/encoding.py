@@ -19,8 +19,11 @@ _ASKED_BYTES = 2**14
 _REMEMBERED_BYTES = 96 * 2**20
 # These are cut off the end of a word, which is then the same word with or without them.
 _MARKS = ".,"
-# The letters of plain words: Latin and Cyrillic ones, of which no two combine into one.
-_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
+# The letters of plain words: Latin and Cyrillic ones, of which no two combine into one. The dotted
+# capital I is left out, as its lower case is a letter and a mark.
+_LETTERS = "".join(
+    each for each in map(chr, [*range(0x180), *range(0x400, 0x460)]) if each.lower().isalpha()
+)
 # Stretches of text that a supported tokenizer cuts alike, alone or joined.
 _PROBE = ["It's", " 12", " 345", "  words", ".", "\n\nÉ", "\t?!", " e", ".g", ".,x", ",1", " "]
 
