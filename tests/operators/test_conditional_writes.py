@@ -2,8 +2,9 @@ import random
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 from tidemill.operators import conditional_writes
 from tidemill.operators.conditional_writes import STORED, refused_requests
 
@@ -71,12 +72,41 @@ def test_random_logs_after_repeated_sweeps(spark):
     assert_decided_in_order(spark, *random_log(5, worlds=12, length=14), hot_events=4)
 
 
-def test_a_long_chain_alternates_and_is_labelled_once(spark, monkeypatch):
-    labelling = Mock(wraps=conditional_writes.connected_components)
-    monkeypatch.setattr(conditional_writes, "connected_components", labelling)
+def test_random_logs_as_followers_and_knots(spark):
+    assert_decided_in_order(spark, *random_log(6, worlds=120, length=25), hot_events=200)
+
+
+def test_a_long_chain_alternates_without_a_walk(spark, monkeypatch):
+    monkeypatch.setattr(conditional_writes, "_walk", None)
     requests = [(n, f"name {n // 2}", f"mail {(n + 1) // 2}") for n in range(400)]
     assert_decided_in_order(spark, *claims(requests), hot_events=1)
-    assert labelling.call_count == 1
+
+
+@pytest.mark.parametrize("head_is_free", [True, False])
+def test_a_long_chain_of_renames_spans_tasks(spark, monkeypatch, head_is_free):
+    jumping = Mock(wraps=conditional_writes.jump_to_roots)
+    monkeypatch.setattr(conditional_writes, "jump_to_roots", jumping)
+    monkeypatch.setattr(conditional_writes, "_walk", None)
+    writes, checks = claims([(n, f"name {n - 1}") for n in range(1, 5000)])
+    writes += [(STORED, f"{n}.0", f"name {n}") for n in range(head_is_free, 5000)]
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, unmerged):
+        assert_decided_in_order(spark, writes, checks, hot_events=100)
+    per_task = jumping.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert per_task.count() == 8 and max(count for _, count in tuples(per_task)) < 1000
+
+
+def test_only_the_knots_of_a_long_chain_are_walked(spark, monkeypatch):
+    walking = Mock(wraps=conditional_writes._walk)
+    monkeypatch.setattr(conditional_writes, "_walk", walking)
+    requests = [(n, f"name {n // 2}", f"mail {(n + 1) // 2}", f"phone {n}") for n in range(900)]
+    for knot, earlier in [(200, 4), (500, 302), (701, 601)]:
+        requests[knot] = (*requests[knot][:3], f"phone {earlier}")
+    assert_decided_in_order(spark, *claims(requests), hot_events=100)
+    assert walking.call_args.args[0].count() < 30
 
 
 def blocked_deletes(count):

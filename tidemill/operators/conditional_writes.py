@@ -12,8 +12,14 @@ decided with two sorted sweeps:
 2. Along each token, see whether it is surely held or surely free at each check.
 
 The sweeps repeat while a token or cell is hot and they keep halving the open checks. What then
-remains are chains, where each outcome hangs on the one before. They are labelled once, dealt out to
-tasks, sorted by Spark, and each is walked as it streams by.
+remains are chains, where each outcome hangs on earlier ones.
+
+3. A request that hangs on just one other *follows* it: it has the same outcome, or the opposite.
+   Pointer jumping ties all followers to the head of their chain, however long, in parallel.
+4. Requests that hang on several others form *knots*. These are labelled, dealt out to tasks and
+   sorted by Spark, and each is walked as it streams by, without the followers in between.
+
+Where so little is open that one task may take it all, it goes straight to the walk.
 """
 
 import math
@@ -33,15 +39,18 @@ from tidemill.operators.components import connected_components
 from tidemill.operators.frames import union_all
 from tidemill.operators.joins import lookup, lookup_by_key, lookup_measured, split_by_match
 from tidemill.operators.ordering import aggregate_preceding
+from tidemill.operators.pointer_jumping import jump_to_roots
 from tidemill.workspace import materialize
 
 # The ``seq`` of what the cells hold before the first request.
 STORED = -(2**63)
-# A token or cell with more open writes and checks than this is worth another sweep.
+# More open writes and checks than this are worth some effort to keep out of a single task.
 HOT_EVENTS = 10_000
 
 _NEVER = 2**63 - 1
 _VERDICTS_PER_BATCH = 10_000
+# Followers are sought among the checks of tokens with at most so many writes in doubt.
+_RIVAL_WRITES = 64
 _CHECKING, _ENDING, _WRITING = range(3)
 _CHECK = ("seq", "rank", "token", "held", "cell", "reason", "passed")
 
@@ -68,10 +77,12 @@ def refused_requests(
         still_open = _unsettled(checks).where(F.isnull("passed")).count()
         if not still_open:
             break
-        events = materialize(_contested_events(spans, checks))
-        if still_open > open_before / 2 or not _has_hot_spot(events, hot_events):
-            checks = _walk(events, checks)
+        events = materialize(_contested_events(spans, checks, _unsettled(checks)))
+        if events.count() <= hot_events:
+            checks = _walk(events.withColumn("chain", F.lit(0)), checks)
             break
+        if still_open > open_before / 2 or not _has_hot_spot(events, hot_events):
+            return union_all([*refusals, _chained_refusals(spans, checks, events)])
         refusals.append(_refusals(checks))
         writes = _with_outcomes(spans, checks).select("seq", "cell", "token", "sure")
         checks, open_before = _unsettled(checks), still_open
@@ -149,21 +160,90 @@ def _with_outcomes(spans: DataFrame, checks: DataFrame) -> DataFrame:
     return known.withColumns({"sure": F.isnull("settled"), "token": token}).select(*spans.columns)
 
 
-def _contested_events(spans: DataFrame, checks: DataFrame) -> DataFrame:
-    """The open checks and the writes that could sway them, each with the ``turn`` it matters from.
+def _contested_events(spans: DataFrame, checks: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The ``waiting`` checks and the writes that may sway them, with the ``turn`` each hangs on.
 
     A write with a sure start and a sure end has already decided every check that it covers.
     """
     sure = F.col("sure")
     unsure = spans.where(~sure | (F.col("early_end") != F.col("late_end")))
     unsure = unsure.withColumn("turn", F.when(sure, F.col("early_end")).otherwise(F.col("seq")))
-    waiting = _unsettled(checks).withColumns(
+    waiting = waiting.withColumns(
         {"turn": F.col("seq"), "token": F.when(F.isnull("passed"), F.col("token"))}
     )
     asked = waiting.select("token").distinct()
     writes = _forget_unchecked(lookup_by_key(_with_outcomes(unsure, checks), asked, "token"))
     in_play = split_by_match(writes, writes.dropna(subset="token"), "cell").passed
-    return union_all([waiting, in_play])
+    return union_all([waiting, in_play]).withColumn("flips", F.lit(False))
+
+
+def _chained_refusals(spans: DataFrame, checks: DataFrame, events: DataFrame) -> DataFrame:
+    """Settle all open checks: walk the knots, and give each follower the outcome of its root."""
+    followers = materialize(_followers(_with_pointers(events, spans)))
+    roots = jump_to_roots(followers).withColumnRenamed("node", "seq")
+    others = materialize(checks.join(roots, "seq", "left_anti"))
+    if not _unsettled(others).isEmpty():
+        knots = _contested_events(spans, checks, _unsettled(others)).drop("flips")
+        # What a follower writes hangs on its root instead.
+        rooted = {"turn": F.coalesce("root", "turn"), "flips": F.col("flips").eqNullSafe(True)}
+        knots = materialize(lookup(knots, roots, "seq").withColumns(rooted))
+        others = _walk(_with_chains(knots), others)
+
+    refused = _refusals(others)
+    ends = lookup_by_key(roots, refused.select(F.col("seq").alias("root")), "root")
+    reasons = followers.select(F.col("node").alias("seq"), "reason")
+    return refused.unionByName(reasons.join(ends.where("found != flips"), "seq", "left_semi"))
+
+
+def _followers(pointed_checks: DataFrame) -> DataFrame:
+    """Each request, as ``node``, whose open checks all have one ``parent`` and ``flips`` alike.
+
+    They fail together, so the ``reason`` is that of the first.
+    """
+    pointer = F.col("pointer")
+    may_fail = ~pointer.eqNullSafe(_pointer(F.lit(STORED), F.lit(False)))
+    first, last = (end(F.when(may_fail, pointer)) for end in (F.min, F.max))
+    agree = F.every(pointer.isNotNull()) & first.eqNullSafe(last)
+    requests = pointed_checks.groupBy(F.col("seq").alias("node")).agg(
+        F.when(agree, F.max(pointer)).alias("pointer"),
+        F.min_by("reason", F.when(may_fail, F.col("rank"))).alias("reason"),
+    )
+    return requests.where(pointer.isNotNull()).select("node", "pointer.*", "reason")
+
+
+def _pointer(parent: Column, flips: Column) -> Column:
+    """For a check that passes just if ``parent`` is accepted or, if it ``flips``, refused."""
+    return F.struct(parent.alias("parent"), flips.alias("flips"))
+
+
+def _with_pointers(events: DataFrame, spans: DataFrame) -> DataFrame:
+    """The checks, with a ``pointer`` where one request decides them, or the stored state does."""
+    holders, seq = events.dropna(subset=["sure", "token"]), F.col("seq")
+    crowded = count_by_key(holders, ["token"], "crowd").where(F.col("crowd") > _RIVAL_WRITES)
+    nexts = spans.select("cell", "seq", "early_end").toDF("cell", "early_end", "second_end")
+    rival = F.struct("seq", "cell", "sure", "early_end", "second_end", "late_end")
+    rivals = (
+        lookup(holders, crowded, "token", "left_anti")
+        .join(nexts, ["cell", "early_end"], "left")
+        .groupBy("token")
+        .agg(F.collect_list(rival).alias("rivals"))
+    )
+
+    def may_hold(write: Column) -> Column:
+        in_time = (write["seq"] < seq) & (write["late_end"] >= seq)
+        return in_time & ~write["cell"].eqNullSafe(F.col("cell"))
+
+    asking = lookup(events.where(F.isnull("sure")), union_all([rivals, crowded]), "token")
+    asking = asking.withColumn("rivals", F.filter(F.coalesce("rivals", F.array()), may_hold))
+    held, sole = F.col("held"), F.when(F.size("rivals") == 1, F.get("rivals", 0))
+    pointer = first_match(
+        [
+            (F.size("rivals") == 0, _pointer(F.lit(STORED), held)),
+            (sole["early_end"] >= seq, _pointer(sole["seq"], ~held)),
+            (sole["sure"] & (sole["second_end"] >= seq), _pointer(sole["early_end"], held)),
+        ]
+    )
+    return asking.withColumn("pointer", F.when(F.isnull("passed") & F.isnull("crowd"), pointer))
 
 
 def _cells_and_tokens() -> Column:
@@ -184,9 +264,9 @@ def _with_chains(events: DataFrame) -> DataFrame:
 
 
 def _walk(events: DataFrame, checks: DataFrame) -> DataFrame:
-    """Settle all open checks. At each position come the checks, the sure ends, then the writes."""
+    """Settle the open checks by ``chain``. Each turn has checks, sure ends, then writes."""
     kinds = F.when(F.isnull("sure"), F.lit([_CHECKING])).otherwise(F.lit([_WRITING, _ENDING]))
-    steps = _with_chains(events).withColumn("kind", F.explode(kinds))
+    steps = events.withColumn("kind", F.explode(kinds))
     is_end = F.col("kind") == _ENDING
     steps = steps.withColumn("seq", F.when(is_end, F.col("late_end")).otherwise(F.col("seq")))
     ordered = steps.select(*_Step._fields).repartition("chain").sortWithinPartitions(
@@ -201,6 +281,8 @@ class _Step(NamedTuple):
     chain: int
     seq: int
     kind: int
+    turn: int
+    flips: bool
     cell: str | None
     token: str | None
     sure: bool | None
@@ -219,8 +301,8 @@ def _walk_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verdicts(chain: Iterable[_Step]) -> Iterator[tuple[int, int, bool]]:
-    """Go through one chain, remembering only what its cells hold at the moment."""
-    cells, holders, refused = {}, Counter(), None
+    """Go through one chain, remembering who was refused and what the cells hold now."""
+    cells, holders, refused = {}, Counter(), set()
     for step in chain:
         if step.kind == _CHECKING:
             passed = step.passed
@@ -229,8 +311,8 @@ def _verdicts(chain: Iterable[_Step]) -> Iterator[tuple[int, int, bool]]:
                 passed = (other_holders > 0) == step.held
                 yield step.seq, step.rank, passed
             if not passed:
-                refused = step.seq
-        elif step.kind == _ENDING or step.sure or step.seq != refused:
+                refused.add(step.seq)
+        elif step.kind == _ENDING or step.sure or (step.turn in refused) == step.flips:
             if (released := cells.pop(step.cell, None)) is not None:
                 holders[released] -= 1
                 if not holders[released]:
