@@ -2,6 +2,7 @@ from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     ARRIVAL,
@@ -102,6 +103,23 @@ def test_sessions_carry_on_from_the_saved_book_and_add_nothing_twice(spark, tmp_
     assert_same_rows(reasons, [("unknown_student",), ("unknown_student",), ("repeated_id",)])
 
 
+def test_a_session_reads_only_the_lines_above_its_saved_mark(spark, tmp_path, monkeypatch):
+    checking = Mock(wraps=records.check_grades)
+    monkeypatch.setattr(records, "check_grades", checking)
+    book, landed = Gradebook(spark, tmp_path / "book"), str(tmp_path / "landed")
+    grades = lines_of(spark, "g", ["header", "s1,50", "s1,70"])
+    for arriving in ("line_id <= 2", "line_id = 3"):
+        grades.where(arriving).write.parquet(landed, mode="append")
+        roster = lines_of(spark, "a", ["header", "Ada,s1,[]"])
+        saved = book.update(spark.read.parquet(landed), roster, rising_ids=True)
+    plan = final_plan(checking.call_args.args[0])
+    assert "GreaterThan(line_id,2)" in plan and "Join" not in plan
+    assert saved.first().grades == [50, 70]
+
+    late = lines_of(spark, "g", ["header", "s1,90"]).withColumn("line_id", -F.col("line_id"))
+    assert book.update(grades.union(late)).first().grades == [50, 70, 90]
+
+
 def test_students_are_removed_and_found_in_bulk(spark, tmp_path):
     book = Gradebook(spark, tmp_path)
     roster = ["header", "Ada,s1,[90]", "Bo,s2,[61]", "Cy,s3,[]", "Other Ada,s1,[1]"]

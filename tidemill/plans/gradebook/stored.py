@@ -9,6 +9,7 @@ from tidemill.operators.aggregates import count_by_key
 from tidemill.operators.frames import union_all
 from tidemill.operators.joins import lookup, lookup_by_key, split_by_match
 from tidemill.plans.gradebook import records, standings
+from tidemill.sources.served import unserved_lines
 from tidemill.sources.store import Change, Snapshot, TableStore
 from tidemill.workspace import materialize, run_together
 
@@ -33,13 +34,21 @@ class Gradebook:
         """The roster and grade lines of all sessions that were left out, with the reasons."""
         return self._store.read(_REJECTED)
 
-    def update(self, grade_lines: DataFrame, roster_lines: DataFrame | None = None) -> DataFrame:
-        """One session: enrol new students, append new grades, save; return the book as saved."""
+    def update(
+        self,
+        grade_lines: DataFrame,
+        roster_lines: DataFrame | None = None,
+        rising_ids: bool = False,
+    ) -> DataFrame:
+        """One session: enrol new students, append new grades, save; return the book as saved.
+
+        Say ``rising_ids`` if a later line never has a lower id. Earlier lines then stay unread.
+        """
         if roster_lines is None:
             roster_lines = grade_lines.where("false")
         with self._store.change() as change:
-            roster_lines = _unserved(roster_lines, "roster", change)
-            grade_lines = _unserved(grade_lines, "grade", change)
+            roster_lines = _unserved(roster_lines, "roster", change, rising_ids)
+            grade_lines = _unserved(grade_lines, "grade", change, rising_ids)
             roster, grades = records.check_roster(roster_lines), records.check_grades(grade_lines)
             students = materialize(_with_saved(records.enrolled_students(roster), change))
             accepted = split_by_match(records.sound_grades(grades), students, "student_id").passed
@@ -90,11 +99,12 @@ def _save(book: DataFrame, change: Change) -> None:
     change.replace(_BOOK, book.withColumn("grades", F.to_json("grades")))
 
 
-def _unserved(lines: DataFrame, kind: str, change: Change) -> DataFrame:
-    lines = lines.withColumn("line_kind", F.lit(kind))
-    if _SERVED not in change:
-        return lines
-    return materialize(lines.join(change[_SERVED], ["line_kind", "line_id"], "left_anti"))
+def _unserved(lines: DataFrame, kind: str, change: Change, rising_ids: bool) -> DataFrame:
+    def served() -> DataFrame:
+        return change[_SERVED].where(F.col("line_kind") == kind)
+
+    new = unserved_lines(lines, served, change.marks, f"last_{kind}_line", rising_ids)
+    return new.withColumn("line_kind", F.lit(kind))
 
 
 def _with_saved(enrolled: DataFrame, change: Change) -> DataFrame:

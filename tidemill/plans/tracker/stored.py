@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemill.plans.tracker.changes import Changes
 from tidemill.plans.tracker.model import LOG, SUCCESS, Resource
 from tidemill.plans.tracker.parsing import read_records, read_requests
+from tidemill.sources.served import unserved_lines
 from tidemill.sources.store import TableStore
 from tidemill.workspace import run_together
 
@@ -32,11 +33,16 @@ class Tracker:
 
             run_together(self._spark, *(partial(load_table, resource) for resource in exports))
 
-    def apply(self, operation: Operation, request_lines: DataFrame) -> DataFrame:
-        """Run an operation on the requests that are not in the log yet; return their outcomes."""
+    def apply(self, operation: Operation, lines: DataFrame, rising_ids: bool = False) -> DataFrame:
+        """Run an operation on the requests that are not in the log yet; return their outcomes.
+
+        Say ``rising_ids`` if a later line never has a lower id, and the operation serves all kinds
+        of request. Earlier lines then stay unread.
+        """
         with self._store.change() as change:
-            if LOG in change:
-                request_lines = request_lines.join(change[LOG], "line_id", "left_anti")
+            request_lines = unserved_lines(
+                lines, lambda: change[LOG], change.marks, "last_line", rising_ids
+            )
             tables, outcomes = operation(change, read_requests(request_lines))
             log = outcomes.select("line_id", "method", "resource", "id", "outcome", "line_text")
             run_together(
