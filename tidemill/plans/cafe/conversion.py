@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.frames import union_all
 from tidemill.operators.repair import nullify_tokens, unconvertible_cells
 from tidemill.plans.cafe.repair import COLUMNS, MISSING_TOKENS, conversions
+from tidemill.sources.csv_files import MISSHAPEN, split_misshapen
 from tidemill.sources.store import TableStore
 from tidemill.workspace import materialize
 
@@ -15,10 +17,15 @@ def convert_export(export: DataFrame, target: str) -> DataFrame:
     """Store the all-text ``export`` with typed numbers and dates, unless any cell is unreadable.
 
     Returns the refusals: each ``column_name`` and ``raw_text`` with its ``cell_count``. If there is
-    one, nothing is stored and earlier output stays. Missing values are no refusals, but null.
+    one, nothing is stored and earlier output stays. Missing values are no refusals, but null. A
+    line of a CSV file with too few or too many fields is refused whole, as a ``misshapen_line``.
     """
+    refused = []
+    if MISSHAPEN in export.columns:
+        export, misshapen = split_misshapen(materialize(export))
+        refused.append(unconvertible_cells(misshapen, {MISSHAPEN: F.lit(None)}))
     rows = nullify_tokens(export, MISSING_TOKENS, COLUMNS)
-    refusals = materialize(unconvertible_cells(rows, conversions()))
+    refusals = materialize(union_all([*refused, unconvertible_cells(rows, conversions())]))
     if refusals.isEmpty():
         TableStore(export.sparkSession, target).replace(
             TYPED_SALES, rows.withColumns(conversions())
