@@ -1,9 +1,12 @@
 import os
+import random
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, final_plan, settings, tuples
+from tidemill.sources.filesystem import Folder
 from tidemill.sources.intake import FileIntake
 from tidemill.sources.landing import file_lines
 from tidemill.sources.store import TableStore
@@ -82,7 +85,7 @@ def test_a_file_that_changes_after_it_was_taken_loses_and_repeats_nothing(intake
     for minutes, text in enumerate(versions):
         land(source, "log.csv", text, NOON + minutes * MINUTE)
         intake.collect()
-    assert taken(intake) == ["a", "b", "bc", "d", "e", "x", "d"]
+    assert taken(intake) == ["a", "b", "c", "d", "e", "x", "d"]
 
 
 def test_a_stop_before_publishing_is_made_good_and_many_files_come_in_turns(
@@ -97,3 +100,66 @@ def test_a_stop_before_publishing_is_made_good_and_many_files_come_in_turns(
     assert taken(intake) == []
     intake.collect()
     assert taken(intake) == ["a", "b", "c"]
+
+
+def test_a_cut_last_line_waits_for_its_end(intake, source):
+    land(source, "log.csv", "a\nb")
+    assert intake.collect(NOON + MINUTE) and taken(intake) == ["a"]
+    land(source, "log.csv", "a\nbc\r\nd", NOON + 2 * MINUTE)
+    assert intake.collect(NOON + 3 * MINUTE) and taken(intake) == ["a", "bc"]
+    assert not intake.collect(NOON + 8 * MINUTE) and taken(intake) == ["a", "bc", "d"]
+    land(source, "log.csv", "a\nbc\r\ndé", NOON + 9 * MINUTE)
+    assert intake.collect(NOON + 10 * MINUTE) and len(taken(intake)) == 3
+    land(source, "log.csv", "a\nbc\r\ndéf\rg\n", NOON + 11 * MINUTE)
+    assert not intake.collect(NOON + 12 * MINUTE)
+    expected = [(1, 1, "a"), (2, 2, "bc"), (3, 3, "d"), (4, 3, "éf"), (5, 4, "g")]
+    assert_same_rows(intake.lines().select("line_id", "line_no", "line_text"), expected)
+
+
+def test_a_line_added_to_a_large_file_moves_none_of_the_others(spark, intake, source, monkeypatch):
+    lines, plans, draft = [f"line {n}" for n in range(1, 3002)], [], Folder.draft_rows
+
+    def draft_and_note_plan(folder, rows):
+        plans.append(final_plan(rows))
+        return draft(folder, rows)
+
+    monkeypatch.setattr(Folder, "draft_rows", draft_and_note_plan)
+    for count, split_size in [(3000, "4k"), (3001, "7k")]:
+        land(source, "big.csv", "".join(f"{line}\r\n" for line in lines[:count]))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+            intake.collect()
+    assert_same_rows(intake.lines().select("line_no", "line_text"), enumerate(lines, start=1))
+    assert len(plans) == 2 and not any(word in plans[1] for word in ("Sort", "Shuffle"))
+
+    random.Random(0).shuffle(lines)
+    land(source, "big.csv", "".join(f"{line}\r\n" for line in lines), NOON + MINUTE)
+    intake.collect()
+    assert taken(intake)[3001:] == lines
+
+
+@pytest.mark.parametrize("fails_the_job", [False, True])
+def test_an_unreadable_file_is_retried_and_holds_up_no_other(
+    spark, source, tmp_path, monkeypatch, fails_the_job
+):
+    if fails_the_job:
+        monkeypatch.setattr(DataFrameReader, "options", lambda reader, **_: reader)
+
+    def poll():
+        intake = FileIntake(spark, source, tmp_path / "intake", retries=2)
+        intake.collect()
+        return intake
+
+    # Deliberately corrupt: Spark takes these two for compressed, and fails to unpack them.
+    for name in ("mended.gz", "ruined.gz"):
+        land(source, name, "not what the name says\n")
+    land(source, "sound.csv", "a\n\na\n")
+    assert taken(poll()) == ["a", "", "a"]
+    (source / "mended.gz").rename(source / "mended.csv")
+    *_, intake = (poll() for _ in range(3))
+
+    assert taken(intake) == ["a", "", "a", "not what the name says"]
+    expected = [("sound.csv", "stored", 1), ("mended.csv", "stored", 1), ("ruined.gz", "failed", 3)]
+    assert_same_rows(intake.files(), [*expected, ("mended.gz", "retrying", 1)])
+    logged = intake.failures().where("file_name = 'ruined.gz' AND error != ''")
+    assert_same_rows(logged.select("attempts"), zip([1, 2, 3]))
+    assert (source / "ruined.gz").exists()

@@ -1,11 +1,16 @@
-"""Takes every line of arriving files exactly once, whatever their producer does.
+"""Takes every line of arriving text files exactly once, whatever their producer does.
 
 Spark's file stream takes a file the moment it appears and never looks at it again. Here a file is
 taken once it has been left alone for a while, and a stored table remembers what was taken of it:
 
 - A file is new if that table lacks it, however old its time stamp is.
-- Of a file that has grown since, only the added lines are taken.
+- Of a file that has grown since, only the added lines are taken. The earlier ones are read to check
+  their digest, but neither sorted, shuffled nor stored again.
 - A file whose earlier lines have changed has been replaced, and is taken afresh.
+- A last line without its line break may be cut, and waits several times as long. Should it go on
+  even after that, only its rest is taken, under the same line number.
+- A file that cannot be read to its end gives no lines and holds up no other. Later polls try again,
+  and after the last retry it is left alone until it changes. A compressed file is such a one.
 
 Lines get ids that only ever rise, so a job can tell by the id what it has served. Source files are
 never moved or changed.
@@ -13,28 +18,38 @@ never moved or changed.
 
 import logging
 import time
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.aggregates import last_per_key
-from tidemill.operators.frames import literal_table, union_all
-from tidemill.operators.joins import lookup_measured
+from tidemill.functions.dates import utc_time
+from tidemill.operators.frames import literal_table
+from tidemill.sources import splits
 from tidemill.sources.filesystem import Folder
-from tidemill.sources.landing import LINE_COLUMNS, LINE_SCHEMA, numbered_lines, with_file_places
-from tidemill.sources.store import Change, TableStore
+from tidemill.sources.landing import LINE_COLUMNS, LINE_SCHEMA, scanned_file_name
+from tidemill.sources.store import Change, Snapshot, TableStore
 from tidemill.sources.tables import BATCH_BYTES
-from tidemill.workspace import materialize
 
 MIN_AGE = timedelta(seconds=10)
+# A last line without its line break waits for so many times the minimum age.
+OPEN_LINE_AGES = 6
+RETRIES = 3
 # More files than this are taken in several deliveries.
 FILES_PER_DELIVERY = 10_000
 
-_FILES = "files"
-_FILE_SCHEMA = (
-    "file_path string, version string, lines bigint, head bigint, tail bigint, delivery int"
-)
+# What has become of a file's latest version.
+STORED, LAST_LINE_WAITING, RETRYING, FAILED = "stored", "last_line_waiting", "retrying", "failed"
+
+_FILES, _FAILURES = "files", "failures"
+_SCHEMAS = {
+    # ``open_bytes`` is the length of the last line taken, if that had no line break yet.
+    _FILES: """file_path string, file_name string, version string, outcome string, attempts int,
+        lines bigint, digest bigint, open_bytes int""",
+    _FAILURES: "file_name string, attempts int, outcome string, error string",
+}
 
 log = logging.getLogger(__name__)
 
@@ -54,34 +69,48 @@ class FileIntake:
         pattern: str = "*",
         min_age: timedelta = MIN_AGE,
         whole_suffix: str | None = ".json",
+        retries: int = RETRIES,
     ):
         self._spark = spark
         self._source, self._pattern, self._min_age = str(source), pattern, min_age
-        self._whole_suffix = whole_suffix
-        self._store = TableStore(spark, root, merges={_FILES: _newest_per_file})
+        self._whole_suffix, self._retries = whole_suffix, retries
+        self._store = TableStore(spark, root)
         self._lines = Folder(spark, self._store.folder.path("lines"))
         self._lines.create()
 
     def collect(self, now: datetime | None = None) -> bool:
-        """Take all that has settled, and tell whether any file was too fresh to take."""
-        settled_by = ((now or datetime.now(UTC)) - self._min_age).timestamp() * 1000
+        """Try once every file that has settled, and tell whether anything was too fresh to take."""
+        now = now or datetime.now(UTC)
+        settled_by, closed_by = (
+            (now - ages * self._min_age).timestamp() * 1000 for ages in (1, OPEN_LINE_AGES)
+        )
+
+        def is_due(file: Row) -> bool:
+            return file.changed <= (closed_by if file.outcome == LAST_LINE_WAITING else settled_by)
+
+        is_waiting, remaining = False, F.lit(True)
         while True:
             self._publish()
             with self._store.change() as change:
-                unseen = self._unseen_files(change).limit(FILES_PER_DELIVERY).collect()
-                ready = [file.version for file in unseen if file.changed <= settled_by]
-                if ready:
-                    self._take(ready, change)
-            if len(ready) < FILES_PER_DELIVERY:
+                page = self._unsettled(change).where(remaining).head(FILES_PER_DELIVERY)
+                due = list(filter(is_due, page))
+                outcomes = self._take(due, closed_by, change) if due else set()
+            if outcomes is None:
+                continue
+            is_waiting |= len(due) < len(page) or LAST_LINE_WAITING in outcomes
+            if len(page) < FILES_PER_DELIVERY:
                 self._publish()
-                return len(ready) < len(unseen)
+                return is_waiting
+            is_tied = (F.col("changed") == page[-1].changed) & (F.col("version") > page[-1].version)
+            remaining = (F.col("changed") > page[-1].changed) | is_tied
 
     def collect_patiently(self) -> None:
-        """For a single run: also wait for files that are fresh now, unless they change again."""
-        if self.collect():
-            time.sleep(self._min_age.total_seconds())
-            if self.collect():
-                log.warning("Files in %s are still being written, and were left.", self._source)
+        """For a single run: also wait for what is fresh now, unless it changes again."""
+        for ages in (0, 1, OPEN_LINE_AGES - 1):
+            time.sleep(ages * self._min_age.total_seconds())
+            if not self.collect():
+                return
+        log.warning("Files in %s are still being written, and were left.", self._source)
 
     def lines(self) -> DataFrame:
         """All lines taken so far."""
@@ -95,45 +124,121 @@ class FileIntake:
         )
         return reader.parquet(self._lines.uri, recursiveFileLookup=True)
 
-    def _unseen_files(self, change: Change) -> DataFrame:
-        """The ``version`` of each file that is new or has changed, oldest first. Opens none."""
+    def files(self) -> DataFrame:
+        """Every file tried: ``file_name``, and ``outcome`` and ``attempts`` of its last version."""
+        files = self._table(self._store.snapshot(), _FILES)
+        return files.select("file_name", "outcome", "attempts")
+
+    def failures(self) -> DataFrame:
+        """Every failed try: ``file_name``, ``attempts`` so far, ``outcome`` and ``error``."""
+        return self._table(self._store.snapshot(), _FAILURES)
+
+    def _table(self, tables: Snapshot, name: str) -> DataFrame:
+        return tables[name] if name in tables else literal_table(self._spark, [], _SCHEMAS[name])
+
+    def _listing(self) -> DataFrame:
+        """Opens no file."""
         listed = self._spark.read.load(self._source, "binaryFile", pathGlobFilter=self._pattern)
-        files = listed.where("length > 0").select(
-            _version().alias("version"), F.unix_millis("modificationTime").alias("changed")
-        )
-        return files.join(self._known(change), "version", "left_anti").orderBy("changed", "version")
-
-    def _known(self, change: Change) -> DataFrame:
-        return change[_FILES] if _FILES in change else literal_table(self._spark, [], _FILE_SCHEMA)
-
-    def _take(self, versions: list[str], change: Change) -> None:
-        """Store the new lines under a hidden name, and note that name in the same commit."""
-        first_id = change.marks.get("last_id", 0) + 1
-        lines = numbered_lines(self._read(versions), first_id)
-        lines = lines.withColumn("digest", F.xxhash64("line_no", "line_text"))
-        before = self._known(change).drop("version", "delivery")
-        before = materialize(before.join(lines.select("file_path").distinct(), "file_path"))
-        files = materialize(_compared(lookup_measured(lines, before, "file_path")))
-
-        fresh = lookup_measured(lines, files.select("file_path", "taken_before"), "file_path")
-        delivery = change.marks["delivery"] = change.marks.get("delivery", 0) + 1
-        change.marks["last_id"] = first_id - 1 + (files.agg(F.sum("lines")).first()[0] or 0)
-        change.marks["draft"] = self._lines.draft_rows(
-            fresh.where("line_no > taken_before").select(*LINE_COLUMNS)
+        return listed.where("length > 0").select(
+            "_metadata.file_path",
+            scanned_file_name().alias("file_name"),
+            _version().alias("version"),
+            F.unix_millis("modificationTime").alias("changed"),
+            F.col("length").alias("size"),
+            self._is_whole().alias("is_whole"),
         )
-        change.upsert(_FILES, files.drop("taken_before").withColumn("delivery", F.lit(delivery)))
 
-    def _read(self, versions: list[str]) -> DataFrame:
-        """The text of these files. One that changed after it was listed is passed over for now."""
-        has_suffix = F.endswith("_metadata.file_name", F.lit(self._whole_suffix)).eqNullSafe(True)
+    def _unsettled(self, tables: Snapshot) -> DataFrame:
+        """The files that are new, changed or unfinished, oldest first, each with its record."""
+        known = self._table(tables, _FILES).drop("file_name").withColumnRenamed("version", "seen")
+        is_same = F.col("version") == F.col("seen")
+        tries = {name: F.when(is_same, F.col(name)) for name in ("outcome", "attempts")}
+        files = self._listing().join(known, "file_path", "left").withColumns(tries)
+        is_settled = F.col("outcome").isin(STORED, FAILED).eqNullSafe(True)
+        unsettled = files.where(~is_settled).fillna(0, ["attempts", "lines"])
+        return unsettled.orderBy("changed", "version")
+
+    def _take(self, files: Sequence[Row], closed_by: float, change: Change) -> set[str] | None:
+        """Store the new lines under a hidden name, and note that name in the same commit.
+
+        Returns the files' outcomes, or None if nothing counts because a file changed meanwhile.
+        """
+        errors = {}
+        while True:
+            readable = [file for file in files if file.version not in errors]
+            try:
+                records, marks = self._deliver(readable, closed_by, errors, change.marks)
+                break
+            except Py4JJavaError as error:
+                # Spark passes over most unreadable files, but a refused access fails its job.
+                message = (error.java_exception.getMessage() or "").replace(":///", ":/")
+                named = [file for file in readable if f"{file.file_path}. " in message]
+                if not named:
+                    raise
+                errors |= {file.version: message for file in named}
+
+        versions = [file.version for file in files]
+        if self._listing().where(F.col("version").isin(versions)).count() < len(versions):
+            return None
+        if marks:
+            drafted = self._spark.read.parquet(self._lines.path(f"{marks['draft']}/part-*"))
+            if drafted.count() != marks["last_id"] - change.marks.get("last_id", 0):
+                raise OSError(f"A file in {self._source} could be read once, but not again.")
+        change.marks |= marks
+        failures = [self._failure(file, errors) for file in files if file.version in errors]
+        if failures:
+            change.append(_FAILURES, literal_table(self._spark, failures, _SCHEMAS[_FAILURES]))
+        tried = literal_table(self._spark, records + failures, _SCHEMAS[_FILES])
+        others = self._table(change, _FILES).join(tried, "file_path", "left_anti")
+        change.replace(_FILES, others.unionByName(tried).hint("rebalance"))
+        return {record["outcome"] for record in records + failures}
+
+    def _failure(self, file: Row, errors: Mapping[str, str]) -> dict:
+        outcome, error = RETRYING if file.attempts < self._retries else FAILED, errors[file.version]
+        log.warning("Try %d at %s failed: %s", file.attempts + 1, file.file_path, error)
+        return file.asDict() | {"outcome": outcome, "attempts": file.attempts + 1, "error": error}
+
+    def _deliver(
+        self, files: Sequence[Row], closed_by: float, errors: dict[str, str], marks: Mapping
+    ) -> tuple[list[dict], dict]:
+        """Draft the new lines, add to ``errors``, and return the files' records and new marks."""
+        placed = self._placed([file.version for file in files])
+        texts = splits.summarise(placed)
+        for file in files:
+            text = texts.get(file.version, splits.FileText(file.version, []))
+            if not (text.lines and text.is_complete(file.size)):
+                errors[file.version] = f"It gave {text.bytes_read} bytes instead of {file.size}."
+        files = [file for file in files if file.version not in errors]
+        first_lines = _first_new_lines(placed, [(texts[f.version], f) for f in files if f.lines])
+
+        records, last_id = [], marks.get("last_id", 0)
+        for file in files:
+            record = _record(file, texts[file.version], first_lines.get(file.version), closed_by)
+            records.append(record | {"id_shift": last_id + 1 - record["first_line"]})
+            last_id += max(0, record["last_line"] + 1 - record["first_line"])
+        if last_id == marks.get("last_id", 0):
+            return records, {}
+        lines = _new_lines(placed, [(texts[record["version"]], record) for record in records])
+        draft, delivery = self._lines.draft_rows(lines), marks.get("delivery", 0) + 1
+        return records, {"last_id": last_id, "draft": draft, "delivery": delivery}
+
+    def _placed(self, versions: Sequence[str]) -> DataFrame:
         by_line, whole = (
-            self._spark.read.text(self._source, wholetext=is_whole, pathGlobFilter=self._pattern)
-            .where(_version().isin(versions) & (has_suffix == is_whole))
-            .withColumn("version", _version())
+            splits.placed_lines(
+                self._scan(is_whole).where(_version().isin(versions)), _version(), is_whole
+            )
             for is_whole in (False, True)
         )
-        trimmed = F.regexp_replace("value", r"\A\x{FEFF}|(?:\r\n|\r|\n)\z", "")
-        return with_file_places(by_line).union(with_file_places(whole).withColumn("value", trimmed))
+        return by_line.union(whole)
+
+    def _scan(self, is_whole: bool) -> DataFrame:
+        """The text of the files. One that cannot be read just ends early."""
+        reader = self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        scan = reader.text(self._source, is_whole, lineSep="\n", pathGlobFilter=self._pattern)
+        return scan.where(self._is_whole() == is_whole)
+
+    def _is_whole(self) -> Column:
+        return F.endswith("_metadata.file_name", F.lit(self._whole_suffix)).eqNullSafe(True)
 
     def _publish(self) -> None:
         """Make the last committed delivery visible, also if a stop came in between."""
@@ -147,24 +252,52 @@ def _version() -> Column:
     return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
 
 
-def _compared(lines: DataFrame) -> DataFrame:
-    """Each file's new record, and how many of its lines were ``taken_before``.
-
-    The last line has a digest of its own (``tail``), apart from that of all before it (``head``),
-    because it may have been cut off when it was taken.
-    """
-    line_no, digest, known_lines = F.col("line_no"), F.col("digest"), F.col("lines")
-    same_head = F.zeroifnull(F.bit_xor(F.when(line_no < known_lines, digest))) == F.max("head")
-    same_tail = F.max(F.when(line_no == known_lines, digest)).eqNullSafe(F.max("tail"))
-    taken = F.when(same_head, F.max(known_lines) - (~same_tail).cast("int")).otherwise(0)
-    tail = F.max_by(digest, line_no)
-    return lines.groupBy("file_path", "version").agg(
-        F.count("*").alias("lines"),
-        F.bit_xor(digest).bitwiseXOR(tail).alias("head"),
-        tail.alias("tail"),
-        taken.alias("taken_before"),
+def _first_new_lines(
+    placed: DataFrame, files: Sequence[tuple[splits.FileText, Row]]
+) -> dict[str, int]:
+    """For each file that still begins with what was taken of it, the first line with more."""
+    if not files:
+        return {}
+    known = [(text, file.asDict()) for text, file in files]
+    lines = splits.with_line_numbers(placed, known, "lines bigint, digest bigint, open_bytes int")
+    text, taken_bytes = F.col("line_text").cast("binary"), F.col("open_bytes")
+    goes_on = (F.col("line_no") == F.col("lines")) & (F.octet_length(text) > taken_bytes)
+    as_taken = F.when(goes_on, F.substring(text, 1, taken_bytes)).otherwise(text)
+    earlier = lines.where("line_no <= lines").groupBy("version", "lines", "digest")
+    compared = earlier.agg(
+        splits.digest_of(as_taken).alias("found"), F.count_if(goes_on).alias("reopened")
     )
+    grown = compared.where("found = digest").selectExpr("version", "lines + 1 - reopened")
+    return dict(grown.collect())
+
+
+def _record(file: Row, text: splits.FileText, first_line: int | None, closed_by: float) -> dict:
+    """A read file's new record, with the range of lines to take and the bytes to skip."""
+    is_open = text.is_open(file.size) and not file.is_whole
+    waits = is_open and file.changed > closed_by
+    record = file.asDict() | {
+        "outcome": LAST_LINE_WAITING if waits else STORED,
+        "attempts": file.attempts + (file.outcome != LAST_LINE_WAITING),
+        "first_line": first_line or 1,
+        "last_line": text.lines - waits,
+        "skipped": file.open_bytes if first_line == file.lines else 0,
+    }
+    if first_line and record["last_line"] < file.lines:
+        return record
+    open_bytes = text.last_bytes if is_open and not waits else None
+    taken = {"lines": record["last_line"], "digest": text.digest(with_last=not waits)}
+    return record | taken | {"open_bytes": open_bytes}
 
 
-def _newest_per_file(parts: list[DataFrame]) -> DataFrame:
-    return last_per_key(union_all(parts), ["file_path"], "delivery")
+def _new_lines(placed: DataFrame, files: Sequence[tuple[splits.FileText, dict]]) -> DataFrame:
+    schema = """file_name string, changed bigint, id_shift bigint, first_line bigint,
+        last_line bigint, skipped int"""
+    lines, line_no = splits.with_line_numbers(placed, files, schema), F.col("line_no")
+    skipped = F.when(line_no == F.col("first_line"), F.col("skipped")).otherwise(0)
+    columns = {
+        "line_id": line_no + F.col("id_shift"),
+        "arrived_at": utc_time(F.timestamp_millis("changed")),
+        "line_text": F.substr(F.col("line_text").cast("binary"), skipped + 1).cast("string"),
+    }
+    new = lines.where("line_no BETWEEN first_line AND last_line")
+    return new.withColumns(columns).select(*LINE_COLUMNS)

@@ -6,7 +6,7 @@ Every job that parses text takes the same five columns: ``line_id``, ``file_name
 from a folder in which files keep arriving. Source files are never moved or changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import utc_time
@@ -41,14 +41,18 @@ def file_lines(spark: SparkSession, source: str) -> DataFrame:
     return numbered_lines(with_file_places(spark.read.text(source))).select(*LINE_COLUMNS)
 
 
+def scanned_file_name() -> Column:
+    """The name of the file that a row of a scan comes from."""
+    # The metadata spells the name as in a URI, where a plus sign is no space.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def with_file_places(scan: DataFrame) -> DataFrame:
     """Add ``file_path``, ``file_name``, ``arrived_at`` and where in its file each row stands."""
-    # The metadata spells the name as in a URI, where a plus sign is no space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return scan.select(
         "*",
         F.col("_metadata.file_path").alias("file_path"),
-        name.alias("file_name"),
+        scanned_file_name().alias("file_name"),
         utc_time(F.col("_metadata.file_modification_time")).alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_position"),
