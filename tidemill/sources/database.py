@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemill.workspace import materialize
 
+JDBC_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+
 
 class Increment(NamedTuple):
     """New rows, and the highest key among them, to be saved once the rows are stored."""
@@ -96,5 +98,5 @@ class JdbcTable:
         return Increment(materialize(fresh.select(*self.columns)), highest)
 
     def _read(self, **options) -> DataFrame:
-        defaults = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}
+        defaults = {"url": self.url, **JDBC_OPTIONS}
         return self.spark.read.load(format="jdbc", **{**defaults, **self.options, **options})
