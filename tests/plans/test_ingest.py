@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     ARRIVAL,
@@ -22,8 +23,8 @@ from tidemill.sources.database import ParquetTable, SparkTable
 from tidemill.sources.filesystem import Folder
 from tidemill.sources.intake import FileIntake
 from tidemill.sources.landing import stream_landed_lines
+from tidemill.sources.store import TableStore
 from tidemill.sources.tables import SCHEMAS
-from tidemill.streaming.polling import Polling
 
 QUERIES = [
     "mixed_files_scan",
@@ -124,12 +125,20 @@ def test_a_running_ingest_picks_up_files_and_rows_until_it_is_stopped(spark, tmp
         (tmp_path / "in" / "a.txt").write_text("Ola|30||lamp|1.00|1|\n")
         running.catch_up()
         running.catch_up()
+        assert [query.runId for query in spark.streams.active] == [running.query.runId]
     assert_same_rows(ingest.sales().select("record_id"), [("4",), ("a.txt",)])
+    assert TableStore(spark, tmp_path / "target").snapshot().version == 3
 
+    ingest.run(files.stream(), sales_table(spark, 4, 6))
+    assert_same_rows(ingest.sales().select("record_id"), zip(["4", "6", "a.txt"]))
 
-def test_a_failing_poll_is_raised_to_whoever_waits(spark):
-    with pytest.raises(ZeroDivisionError):
-        Polling(spark, lambda: 1 / 0, timedelta(hours=1)).await_termination()
+
+def test_a_failing_poll_is_raised_to_whoever_waits(spark, tmp_path):
+    files = FileIntake(spark, tmp_path, tmp_path / "intake")
+    missing = ParquetTable(spark, str(tmp_path / "missing"), "id")
+    running = SalesIngest(spark, tmp_path / "target").follow(files, missing, timedelta(hours=1))
+    with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
+        running.catch_up()
 
 
 def test_the_account_and_the_daily_sales_by_hand(spark, tmp_path):

@@ -152,6 +152,24 @@ def test_totals_count_no_line_twice_after_a_stop(spark, small_tables, tmp_path,
     assert_matches_sql(totals(spark, target).read(), small_tables, sql(name))
 
 
+def test_a_late_order_rewrites_only_its_own_month(spark, tmp_path):
+    sales = DailySales(spark, tmp_path / "totals")
+
+    def arrive(*days):
+        lines = [(0, "order_feed", "a.csv", ARRIVAL, 2, order(order_date=day)) for day in days]
+        add_rows(tmp_path, "landing_lines", lines)
+        query = sales.follow(feed(spark, tmp_path))
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0], set(sales.read().inputFiles())
+
+    _, before = arrive("2025-04-01", "2025-04-02", "2025-05-01", "soon")
+    state, after = arrive("2025-04-01T11:00:00")
+    assert (state["numRowsUpdated"], len(before), len(before & after)) == (1, 3, 2)
+    arrive("never")
+    counts = sales.read().orderBy("order_day").select("order_lines")
+    assert tuples(counts) == [(2,), (2,), (1,), (1,)]
+
+
 def test_small_batches_put_every_line_in_exactly_one_table(spark, small_tables, tmp_path):
     for delivery in deliveries(small_tables, "landing_lines", 3):
         add_file(tmp_path, "landing_lines", delivery)
@@ -180,8 +198,26 @@ def test_dedupe_remembers_over_a_restart_and_a_far_future_line_costs_no_other(sp
     assert arrive(9000, order()) == 2
     assert arrive(0, order(), order(quantity="3")) == 3
     assert arrive(2, order()) == 4
-    today = TableStore(spark, target).snapshot().partitions("distinct_orders", [ARRIVAL.date()])
-    assert today.count() == 2 and all("=2025-06-02/" in name for name in today.inputFiles())
+    today = spark.read.parquet(f"{target}/table").where(F.col("arrival_date") == ARRIVAL.date())
+    assert today.count() == 2 and "PartitionFilters: [isnotnull(arrival_date" in final_plan(today)
+
+    # Deliberately corrupt: a batch that opened the files of another day would fail.
+    for file in (tmp_path / "distinct/table/arrival_date=2025-06-04").rglob("*.parquet"):
+        file.write_bytes(b"ruined")
+    add_rows(tmp_path, "landing_lines", [(0, "order_feed", "a.csv", ARRIVAL, 2, order())])
+    flows.start_dedupe(feed(spark, tmp_path), target).awaitTermination()
+
+
+def test_dedupe_completes_a_batch_that_stopped_halfway(spark, small_tables, tmp_path, monkeypatch):
+    rename, moves = Folder.rename, iter(range(2))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "rename", lambda *names: (next(moves), rename(*names)))
+        flows.start_dedupe(feed(spark, small_tables), str(tmp_path)).awaitTermination()
+    stored = flows.deduplicated_orders(spark, str(tmp_path))
+    assert stored.select("arrival_date").distinct().count() == 2
+    flows.start_dedupe(feed(spark, small_tables), str(tmp_path)).awaitTermination()
+    found = flows.deduplicated_orders(spark, str(tmp_path))
+    assert_matches_sql(found, small_tables, sql("order_stream_dedupe"))
 
 
 def test_dedupe_is_the_same_for_shuffled_files_small_batches_and_a_stop(spark, tables, tmp_path):
@@ -192,7 +228,7 @@ def test_dedupe_is_the_same_for_shuffled_files_small_batches_and_a_stop(spark, t
         lines = stream_landed_lines(spark, str(tmp_path), "order_feed", batch_bytes=1)
         flows.start_dedupe(lines, str(target)).awaitTermination()
         forget_last_batch(target / "checkpoint")
-    assert TableStore(spark, target).snapshot().version == 6
+    assert len(list((target / "checkpoint/offsets").glob("[0-9]*"))) == 6
     found = flows.deduplicated_orders(spark, str(target))
     assert_matches_sql(found, tables, sql("order_stream_dedupe"))
 

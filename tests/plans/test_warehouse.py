@@ -10,14 +10,18 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     deliveries,
+    executed_plan,
     final_plan,
     forget_last_batch,
     frame,
+    plan_nodes,
     run_sql,
+    settings,
     tuples,
 )
 from tidemill.plans.statements import statement
 from tidemill.plans.warehouse import queries
+from tidemill.plans.warehouse.extract import KEYS
 from tidemill.plans.warehouse.loads import add_load, loaded_items
 from tidemill.plans.warehouse.order_stream import OrderFacts
 from tidemill.plans.warehouse.refresh import open_warehouse, refresh_warehouse
@@ -44,6 +48,11 @@ def sql(name):
     return statement("warehouse", name)
 
 
+def fact_partitions_read(rows):
+    scans = (node for node in plan_nodes(executed_plan(rows)) if "tidemill_" in node.nodeName())
+    return [scan.metrics().apply("numPartitions").value() for scan in scans]
+
+
 @pytest.fixture(scope="module")
 def refreshed(spark, tables, small_tables, tmp_path_factory):
     """A warehouse that was built from other sources first, with its reported row counts."""
@@ -129,10 +138,61 @@ def test_report_runs_on_the_stored_warehouse(spark, tables, refreshed, name):
 def test_stored_facts_are_pruned_by_purchase_year(spark, refreshed):
     facts = open_warehouse(spark, refreshed[0]).tables["fact_orders"].where("purchase_year = 2023")
     span = facts.agg(F.min("purchase_date_sk"), F.max("purchase_date_sk"))
-    assert "PartitionFilters: [isnotnull(purchase_year" in final_plan(span)
+    assert fact_partitions_read(span) == [1]
     assert tuples(span) == [(20230101, 20231231)]
 
 
+@pytest.mark.parametrize(
+    "name", ["seller_state_delivery", "lowest_rated_categories", "shipping_route_report"]
+)
+@pytest.mark.parametrize("days", [None, "is_weekend = 0"])
+def test_stored_facts_are_joined_without_an_exchange(spark, refreshed, name, days):
+    star = open_warehouse(spark, refreshed[0])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(REPORTS[name](star.during(days) if days else star))
+    joins = (node for node in plan_nodes(plan) if node.nodeName().endswith("Join"))
+    [join] = (node for node in joins if "order_id" in node.leftKeys().toString())
+    below = [node.nodeName() for node in plan_nodes(join)]
+    assert sum(step.startswith("Scan") for step in below) == 2 + 2 * bool(days)
+    assert "Exchange" not in below and "Broadcast" not in join.nodeName()
+
+
+def test_a_calendar_condition_reads_only_the_partitions_of_its_days(spark, refreshed):
+    star = open_warehouse(spark, refreshed[0])
+    routes = REPORTS["shipping_route_report"]
+    spring = routes(star.during("full_date BETWEEN '2023-04-01' AND '2023-06-30'"))
+    assert fact_partitions_read(spring) == [1, 1] and min(fact_partitions_read(routes(star))) > 3
+    assert spring.count() > 0
+    assert_same_rows(spring, routes(star).where("year = 2023 AND quarter = 2"))
+    assert_same_rows(routes(star.during("year = 0")), routes(star).where("year = 0"))
+
+
+def test_a_bulk_order_is_kept_out_of_the_buckets_and_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemill.plans.warehouse.storage.BULK_ORDER_ITEMS", 10)
+    target, two = str(tmp_path / "warehouse"), Decimal(2)
+    rows = {
+        "shop_orders": [
+            ("bulk", "c", "delivered", "2024-01-01", None, None, "2024-01-11", "2024-01-05"),
+            ("small", "c", "delivered", "2024-03-01", None, None, "2024-03-04"),
+        ],
+        "order_items": [("bulk", n, None, f"s{n % 3}", None, two) for n in range(30)]
+        + [("small", 1, None, "s0", None, two, two)],
+        "shop_customers": [("c", None, None, "RJ")],
+        "sellers": [("s0", None, "SP"), ("s1", None, "SP")],
+    }
+    for name in KEYS:
+        add_rows(tmp_path, name, rows.get(name, []))
+    counts = dict(tuples(refresh_warehouse(spark, str(tmp_path), target, buckets=2)))
+    star = open_warehouse(spark, target)
+    assert (len(counts), counts["fact_order_items"]) == (8, 31)
+    assert star.stored["fact_order_items"].count() == 1
+    expected = [
+        (2024, 1, "SP", "RJ", 21, 42, 2, 2, 1, 6.5),
+        (2024, 1, None, "RJ", 10, 20, None, 1, 1, 10.0),
+    ]
+    assert_same_rows(REPORTS["shipping_route_report"](star.during("year = 2024")), expected)
+
+
 def test_a_refresh_that_fails_leaves_the_earlier_warehouse(spark, refreshed, tmp_path):
     target, counts = refreshed
     add_rows(tmp_path, "sellers", [("the only source that is there",)])

@@ -1,10 +1,8 @@
 import pytest
 
 from tests.support import assert_same_rows, frame
-from tidemill.operators.aggregates import sum_by_key
-from tidemill.operators.frames import union_all
-from tidemill.sources import store as store_module
-from tidemill.sources.store import TableStore
+from tidemill.sources.catalog import Buckets
+from tidemill.sources.store import Layout, TableStore
 
 
 def test_a_failed_change_leaves_all_tables_and_marks_as_they_were(spark, tmp_path):
@@ -42,14 +40,26 @@ def test_the_second_of_two_concurrent_writers_fails(spark, tmp_path):
     assert store.snapshot().marks == {"writer": "quick"}
 
 
-def test_upserts_add_up_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "FAN_IN", 2)
-    merges = {"totals": lambda parts: sum_by_key(union_all(parts), ["key"])}
-    store = TableStore(spark, tmp_path, merges=merges)
-    for batch in range(5):
+def test_only_the_written_partitions_are_replaced(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    for rows in ([], [(1, "a"), (2, "b"), (None, "c")], [(2, "d"), (3, "e")], []):
+        with store.change() as change:
+            change.replace_partitions("days", frame(spark, "day int, note string", rows), "day")
+        assert store.read("days").columns == ["day", "note"]
+    assert_same_rows(store.read("days"), [(1, "a"), (2, "d"), (3, "e"), (None, "c")])
+    assert [folder[-5:] for folder in store.unused_folders() if "/day=" in folder] == ["day=2"]
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout("odd"), Layout("odd", Buckets("id", 2))])
+def test_many_appends_can_be_rewritten_as_one(spark, tmp_path, layout):
+    store = TableStore(spark, tmp_path / "a b")
+    for end in range(0, 16, 4):
+        rows = spark.range(max(0, end - 4), end).selectExpr("id", "id % 2 AS odd")
         with store.change() as change:
-            change.upsert("totals", frame(spark, "key int, n bigint", [(None, 1), (batch % 2, 10)]))
-    assert_same_rows(store.read("totals"), [(None, 5), (0, 30), (1, 20)])
-    assert (store.snapshot().version, len(store.snapshot().folders("totals"))) == (5, 2)
-    with pytest.raises(ValueError, match="must be merged"):
-        TableStore(spark, tmp_path).read("totals")
+            change.append("ids", rows, layout)
+        assert store.read("ids").count() == end
+    before = store.read("ids")
+    store.rewrite("ids")
+    assert_same_rows(store.read("ids"), before)
+    assert before.count() == 12 and len(store.read("ids").inputFiles()) <= 4
+    assert store.snapshot().layout("ids") == layout

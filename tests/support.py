@@ -122,8 +122,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def final_plan(rows: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended with."""
+    return executed_plan(rows).toString().split("== Initial Plan ==")[0]
+
+
+def executed_plan(rows: DataFrame):
+    """Run the query and return the root of its physical plan."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan()
+
+
+def plan_nodes(node) -> Iterator:
+    """A node of a physical plan and all below it, also inside the stages of adaptive execution."""
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from plan_nodes(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from plan_nodes(node.plan())
+    elif node.nodeName() == "ReusedExchange":
+        yield from plan_nodes(node.child())
+    for place in range(node.children().size()):
+        yield from plan_nodes(node.children().apply(place))
 
 
 def _columns(table: pa.Table) -> list[tuple]:

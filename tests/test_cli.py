@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import add_rows
 from tidemill import cli
+from tidemill.plans.orders.files import OrderFiles
 from tidemill.sources.store import TableStore
 
 
@@ -80,6 +81,31 @@ def test_a_till_export_is_cleaned(spark, run, files, tmp_path):
     assert sale == "T1,Tea,2.0,1.5,3.0,Cash,Unknown,2024-03-01,Spring" and unused < current
 
 
+def test_a_cut_line_refuses_a_strict_conversion(spark, run, files, tmp_path, capsys):
+    sound = "a,b,c,d,e,f,g,h\nT1,Tea,2,1.5,3,Cash,,2024-03-01\n"
+    files({"cut.csv": f"{sound}T2,Tea,2\n", "sound.csv": sound})
+    with pytest.raises(SystemExit, match="refused"):
+        run("convert-cafe @cut.csv @out")
+    assert "|misshapen_line|T2,Tea,2|1|" in capsys.readouterr().out.replace(" ", "")
+    assert not TableStore(spark, tmp_path / "out").snapshot()
+    run("convert-cafe @sound.csv @out")
+    assert len(TableStore(spark, tmp_path / "out").read("typed_sales").columns) == 8
+
+
+def test_order_files_are_polled_and_accounted_for(spark, run, files, tmp_path):
+    files({"in/a.csv": "header\n\né\n", "in/b.tmp": "header\n"})
+    run("collect-orders @in @state --min-age 0")
+    account = OrderFiles(spark, tmp_path / "in", tmp_path / "state").account()
+    assert account.collect() == [("a.csv", "stored", 1, 3, 8)]
+
+
+def test_a_warehouse_is_built_from_an_extract_and_reports_one_quarter(run, small_tables):
+    assert "|sellers|seller_id|" in run(f"extract-sources {small_tables} @copy --portions 2")
+    run("refresh-warehouse @copy @warehouse --buckets 2")
+    shown = run("report shipping_route_report @warehouse --year 2024 --quarter 2")
+    assert {line[:8] for line in shown.splitlines() if line.startswith("|2")} == {"|2024|2|"}
+
+
 def test_departments_are_reported(run, files):
     files({"staff.txt": "header\n1,Ada,Sales,Lead,10,Elm,,4,1\n"})
     assert "|Sales|1|10.0|" in run("report-departments @staff.txt @out")

@@ -28,39 +28,74 @@ from tidemill.plans.gradebook.stored import Gradebook
 from tidemill.plans.ingest.cleaning import DATABASE_COLUMNS
 from tidemill.plans.ingest.jobs import SalesIngest
 from tidemill.plans.orders import flows
+from tidemill.plans.orders.files import OrderFiles
 from tidemill.plans.tracker import changes
 from tidemill.plans.tracker.model import RESOURCES
 from tidemill.plans.tracker.stored import Tracker
-from tidemill.plans.warehouse import loads, refresh
+from tidemill.plans.warehouse import extract, loads, refresh
 from tidemill.plans.warehouse.reports import REPORTS
 from tidemill.session import build_session
 from tidemill.sources.csv_files import read_text_csv
 from tidemill.sources.database import JdbcTable, ParquetTable
-from tidemill.sources.intake import MIN_AGE, FileIntake
+from tidemill.sources.intake import MIN_AGE, STORED, FileIntake
 from tidemill.sources.landing import file_lines
+from tidemill.sources.portions import FolderDatabase, JdbcDatabase
 from tidemill.sources.store import TableStore
-from tidemill.sources.tables import Tables
-from tidemill.streaming.polling import Polling
+from tidemill.streaming.batches import interval
 from tidemill.streaming.topics import FolderTopic, KafkaTopic, Topic
 
 _SHOWN_ROWS = 50
 _ONCE = timedelta(0)
+_ANY = -1
 _CONVERTERS = {date: date.fromisoformat, timedelta: lambda text: timedelta(seconds=float(text))}
 
 
-def refresh_warehouse(spark: SparkSession, source: str, target: str) -> None:
-    """Rebuild the star schema from a folder of operational tables."""
-    _show(refresh.refresh_warehouse(spark, source, target))
+def extract_sources(
+    spark: SparkSession, database: str, target: str, *, portions: int = extract.PORTIONS
+) -> None:
+    """Copy the operational tables from a JDBC URL or a folder, and show control totals."""
+    source = (JdbcDatabase if database.startswith("jdbc:") else FolderDatabase)(spark, database)
+    _show(extract.control_totals(extract.extract_sources(spark, source, target, portions)))
+
 
+def refresh_warehouse(spark: SparkSession, source: str, target: str, *, buckets: int = 0) -> None:
+    """Rebuild the star schema from an extract, or from a folder of operational tables."""
+    _show(refresh.refresh_warehouse(spark, source, target, buckets))
 
-def extend_warehouse(spark: SparkSession, source: str, load_no: int, target: str) -> None:
-    """Add a folder of one period's operational tables to the stored star schema."""
-    _show(loads.add_load(spark, Tables(spark, source), target, load_no))
 
+def extend_warehouse(
+    spark: SparkSession, source: str, load_no: int, target: str, *, buckets: int = 0
+) -> None:
+    """Add one period's operational tables to the stored star schema."""
+    _show(loads.add_load(spark, extract.open_sources(spark, source), target, load_no, buckets))
 
-def report(spark: SparkSession, name: str, warehouse: str) -> None:
-    """Show a sales or delivery report from a stored warehouse."""
-    _show(_choose(name, REPORTS)(refresh.open_warehouse(spark, warehouse)))
+
+def report(
+    spark: SparkSession,
+    name: str,
+    warehouse: str,
+    *,
+    year: int = _ANY,
+    quarter: int = _ANY,
+    days: str = "",
+    output: str = "",
+) -> None:
+    """Report from a stored warehouse; --days limits it by an SQL condition on the calendar."""
+    star = refresh.open_warehouse(spark, warehouse)
+    period = {"year": year, "quarter": quarter}
+    conditions = [f"{unit} = {number}" for unit, number in period.items() if number != _ANY]
+    if conditions or days:
+        star = star.during(" AND ".join([*conditions, f"({days or 'true'})"]))
+    _show_or_write(_choose(name, REPORTS)(star), output)
+
+
+def collect_orders(
+    spark: SparkSession, files: str, state: str, *, min_age: timedelta = MIN_AGE
+) -> None:
+    """Poll a folder of order files once; show those that are not stored, and the failure log."""
+    intake = OrderFiles(spark, files, state, min_age)
+    intake.collect()
+    _show(intake.account().where(F.col("outcome") != STORED), intake.failures())
 
 
 def produce_orders(
@@ -74,25 +109,21 @@ def produce_orders(
     every: timedelta = _ONCE,
 ) -> None:
     """Validate new order files, publish the good orders and quarantine the other lines."""
-    intake = FileIntake(spark, files, f"{state}/intake", "*.csv", min_age)
+    intake = OrderFiles(spark, files, state, min_age)
     store, destination = TableStore(spark, state), _topic(spark, topic, kafka)
-
-    def produce(collect: Callable[[], object]) -> None:
-        collect()
-        flows.start_producer(intake.stream(), destination, store).awaitTermination()
-
     if every:
-        Polling(spark, partial(produce, intake.collect), every).await_termination()
+        flows.keep_producing(intake, destination, store, every).query.awaitTermination()
     else:
-        produce(intake.collect_patiently)
+        intake.collect_patiently()
+        flows.start_producer(intake.stream(), destination, store).awaitTermination()
 
 
 def consume_orders(
     spark: SparkSession, topic: str, target: str, *, kafka: str = "", every: timedelta = _ONCE
 ) -> None:
     """Store the messages of a topic in dated folders."""
-    interval = f"{every.total_seconds()} seconds" if every else None
-    flows.start_consumer(_topic(spark, topic, kafka), target, interval).awaitTermination()
+    pace = interval(every) if every else None
+    flows.start_consumer(_topic(spark, topic, kafka), target, pace).awaitTermination()
 
 
 def ingest_sales(
@@ -113,7 +144,7 @@ def ingest_sales(
     intake = FileIntake(spark, files, f"{target}/intake", "*.{csv,json,txt}", min_age)
     ingest = SalesIngest(spark, target)
     if every:
-        ingest.follow(intake, database, every).await_termination()
+        ingest.follow(intake, database, every).query.awaitTermination()
     else:
         intake.collect_patiently()
         ingest.run(intake.stream(), database)
@@ -188,7 +219,7 @@ def update_gradebook(
     roster_lines = (
         _taken_lines(spark, rosters, f"{target}/intake/rosters", min_age) if rosters else None
     )
-    Gradebook(spark, target).update(grade_lines, roster_lines)
+    Gradebook(spark, target).update(grade_lines, roster_lines, rising_ids=True)
 
 
 def remove_students(spark: SparkSession, ids: str, gradebook: str) -> None:
@@ -213,7 +244,7 @@ def replay_tracker(
     tracker = Tracker(spark, target)
     tracker.load({each: file_lines(spark, f"{source}/{each.name}") for each in RESOURCES})
     requests = _taken_lines(spark, f"{source}/requests", f"{target}/intake", min_age)
-    tracker.apply(partial(changes.replay, first_id=first_id), requests)
+    tracker.apply(partial(changes.replay, first_id=first_id), requests, rising_ids=True)
     _show(tracker.rejected_requests().groupBy("method", "resource", "outcome").count())
 
 
@@ -226,15 +257,22 @@ def locate(spark: SparkSession, target: str, *, unused: bool = False) -> None:
         print(folder)
 
 
+def rewrite(spark: SparkSession, target: str, table: str) -> None:
+    """Write one of a stopped job's tables anew, in few large files."""
+    TableStore(spark, target).rewrite(table)
+
+
 def query(spark: SparkSession, name: str, tables: str, *, output: str = "") -> None:
     """Run a query over a folder of tables, and show it or write it to a new Parquet folder."""
     _show_or_write(_choose(name, find_queries())(spark, tables), output)
 
 
 COMMANDS = (
+    extract_sources,
     refresh_warehouse,
     extend_warehouse,
     report,
+    collect_orders,
     produce_orders,
     consume_orders,
     ingest_sales,
@@ -250,6 +288,7 @@ COMMANDS = (
     find_students,
     replay_tracker,
     locate,
+    rewrite,
     query,
 )
 

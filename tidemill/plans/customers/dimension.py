@@ -1,19 +1,18 @@
 """The stored Type 2 customer dimension."""
 
 import json
-from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.operators import history
-from tidemill.operators.frames import union_all
-from tidemill.operators.joins import fits_broadcast, lookup, split_by_match
+from tidemill.operators.joins import lookup_measured
 from tidemill.plans.customers import extracts
 from tidemill.plans.customers.extracts import DETAILS, KEY
+from tidemill.session import shuffle_width
 from tidemill.sources.csv_files import MISSHAPEN, split_misshapen
 from tidemill.sources.intake import MIN_AGE, FileIntake
 from tidemill.sources.store import Change, Snapshot, TableStore
@@ -24,6 +23,8 @@ _DIMENSION = "dimension"
 _REJECTED = "rejected_updates"
 _MISSHAPEN = "misshapen_lines"
 
+# The partition column of the dimension, and the mark that holds the number of its values.
+_KEY_GROUP, _KEY_GROUPS = "key_group", "key_groups"
 # For each load date, the highest row id merged and the last line taken from its files.
 _MERGED_ROWS, _MERGED_LINES = "merged_rows", "merged_lines"
 
@@ -39,27 +40,25 @@ class MergeAudit(NamedTuple):
 
 
 class CustomerDimension:
-    """Every version of every customer, as an ORC table.
+    """Every version of every customer, as an ORC table partitioned by a hash of the id.
 
-    Each merge is one commit: readers see the dimension before it or after it, and a stop in
-    between loses nothing.
+    A merge writes only the partitions of its own customers again. Each merge is one commit: readers
+    see the dimension before it or after it, and a stop in between loses nothing.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         self._spark = spark
-        self._store = TableStore(
-            spark,
-            target,
-            formats={_DIMENSION: "orc"},
-            merges={_DIMENSION: _newest_histories},
-            sort_keys={_DIMENSION: KEY},
-        )
+        self._store = TableStore(spark, target, formats={_DIMENSION: "orc"})
+
+    def load_initial(self, staged: DataFrame, key_groups: int | None = None) -> None:
+        """Start the dimension from the staged initial file, unless it exists already.
 
-    def load_initial(self, staged: DataFrame) -> None:
-        """Start the dimension from the staged initial file, unless it exists already."""
+        It keeps this number of ``key_groups`` as partitions; by default that of a shuffle.
+        """
         with self._store.change() as change:
             if _DIMENSION not in change:
-                change.replace(_DIMENSION, extracts.initial_versions(_well_shaped(staged, change)))
+                change.marks[_KEY_GROUPS] = key_groups or shuffle_width(self._spark)
+                _store_groups(extracts.initial_versions(_well_shaped(staged, change)), change)
 
     def merge_file(
         self,
@@ -105,11 +104,8 @@ class CustomerDimension:
             raise ValueError(f"The file of {min(offered)} is too late to skip unchanged rows.")
 
         updates, rejected = extracts.checked_updates(_well_shaped(pending, change))
-        before = change[_DIMENSION]
-        # Once there are versions from earlier updates, spare other customers their sort.
-        touched, *untouched = split_by_match(before, updates, KEY) if merged_rows else [before]
-        revised = history.apply_updates(touched, updates, KEY, DETAILS, skip_unchanged)
-        stored = change.replace(_DIMENSION, union_all([revised, *untouched]))
+        _revise(updates, skip_unchanged, change)
+        stored = change[_DIMENSION]
         run_together(
             self._spark,
             lambda: change.append(_REJECTED, rejected),
@@ -119,19 +115,14 @@ class CustomerDimension:
         change.marks[_MERGED_ROWS] = merged_rows | offered
 
     def follow(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Merge a stream of staged updates, fitting late ones into their place.
-
-        A batch merges and rewrites the versions of its own customers and nobody else's.
-        """
+        """Merge a stream of staged updates, fitting late ones into their place."""
 
         def merge_batch(batch: DataFrame, change: Change) -> None:
             with cached(batch):
                 updates, rejected = extracts.checked_updates(batch)
-                touched = _versions_of(updates, change)
-                revised = history.apply_updates(touched, updates, KEY, DETAILS)
                 run_together(
                     self._spark,
-                    lambda: change.upsert(_DIMENSION, revised),
+                    lambda: _revise(updates, False, change),
                     lambda: change.append(_REJECTED, rejected),
                 )
 
@@ -142,7 +133,7 @@ class CustomerDimension:
         return self._store.read(_DIMENSION).select("row_id", *extracts.INITIAL_FIELDS)
 
     def versions_of(self, customers: DataFrame) -> DataFrame:
-        """The versions of the customers in a table with their ids, without merging the others."""
+        """The versions of the customers in a table with their ids, without reading the others."""
         versions = _versions_of(customers, self._store.snapshot())
         return versions.select("row_id", *extracts.INITIAL_FIELDS)
 
@@ -169,25 +160,34 @@ def _well_shaped(staged: DataFrame, change: Change) -> DataFrame:
     return sound
 
 
+def _key_group(tables: Snapshot) -> Column:
+    """Versions without an id have a group of their own, which no update ever touches."""
+    group = F.pmod(F.xxhash64(KEY), tables.marks[_KEY_GROUPS])
+    return F.when(F.isnotnull(KEY), group).otherwise(-1).cast("int")
+
+
+def _groups_of(customers: DataFrame, tables: Snapshot) -> DataFrame:
+    """All versions in the partitions of these customers."""
+    groups = [group for (group,) in customers.select(_key_group(tables)).distinct().collect()]
+    return tables[_DIMENSION].where(F.col(_KEY_GROUP).isin(groups)).drop(_KEY_GROUP)
+
+
+def _store_groups(versions: DataFrame, change: Change) -> None:
+    grouped = versions.withColumn(_KEY_GROUP, _key_group(change)).hint("rebalance", _KEY_GROUP)
+    change.replace_partitions(_DIMENSION, grouped.sortWithinPartitions(_KEY_GROUP, KEY), _KEY_GROUP)
+
+
+def _revise(updates: DataFrame, skip_unchanged: bool, change: Change) -> None:
+    before = _groups_of(updates, change)
+    _store_groups(history.apply_updates(before, updates, KEY, DETAILS, skip_unchanged), change)
+
+
 def _versions_of(customers: DataFrame, tables: Snapshot) -> DataFrame:
-    """Narrow every part to these customers, by a filter that reaches the sorted files."""
+    """Read only these customers' partitions, with a filter that reaches the sorted files."""
     keys = materialize(customers.select(KEY).dropna().distinct())
+    versions = _groups_of(keys, tables)
     listed = [key for (key,) in keys.limit(_LISTED_KEYS + 1).collect()]
     if len(listed) <= _LISTED_KEYS:
-        return tables.narrowed(_DIMENSION, lambda part: part.where(F.col(KEY).isin(listed)))
+        return versions.where(F.col(KEY).isin(listed))
     in_range = F.col(KEY).between(*keys.agg(F.min(KEY), F.max(KEY)).first())
-    if fits_broadcast(keys):
-        keys = F.broadcast(keys)
-    return tables.narrowed(
-        _DIMENSION, lambda part: lookup(part.where(in_range), keys, KEY, "left_semi")
-    )
-
-
-def _newest_histories(parts: Sequence[DataFrame]) -> DataFrame:
-    """A part holds all versions of its customers, so each customer is read from their last part."""
-    if len(parts) == 1:
-        return parts[0]
-    numbered = [part.withColumn("part", F.lit(number)) for number, part in enumerate(parts)]
-    newest = union_all(numbered[1:]).groupBy(KEY).agg(F.max("part").alias("newest"))
-    rows = lookup(union_all(numbered), newest, KEY)
-    return rows.where(F.col("part") == F.zeroifnull("newest")).select(*parts[0].columns)
+    return lookup_measured(versions.where(in_range), keys, KEY, "left_semi")

@@ -1,6 +1,7 @@
 """The resumable loads: both sales sources into JSON lines, and a plain copy of a growing table."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from tidemill.sources.database import PolledTable
 from tidemill.sources.intake import FileIntake
 from tidemill.sources.landing import LINE_SCHEMA
 from tidemill.sources.store import Change, TableStore
-from tidemill.streaming.batches import cached, store_batches
-from tidemill.streaming.polling import Polling
+from tidemill.streaming.batches import cached, interval, store_batches
+from tidemill.streaming.polling import Polling, with_ticks
 from tidemill.workspace import materialize, run_together
 
 _HIGHEST_ID = "highest_id"
@@ -31,32 +32,26 @@ class SalesIngest:
 
     def run(self, lines: DataFrame, database: PolledTable) -> None:
         """Take in all that is new in a stream of file lines and in the database, then return."""
-
-        def take_batch(batch: DataFrame, change: Change) -> None:
-            self._ingest(batch, _new_rows(database, change), change)
-
-        store_batches(lines, self._store, take_batch).awaitTermination()
-        # A stream makes no batch without a new file, but the database may have grown regardless.
-        with self._store.change() as change:
-            if (rows := _new_rows(database, change)) is not None:
-                self._ingest(literal_table(self._store.spark, [], LINE_SCHEMA), rows, change)
+        poll = partial(self._poll, database)
+        store_batches(with_ticks(lines), self._store, poll).awaitTermination()
 
     def follow(
         self, files: FileIntake | DataFrame, database: PolledTable, every: timedelta
     ) -> Polling:
-        """Keep polling both sources until stopped. The output can be read all the while.
+        """Start one query that polls both sources until stopped. Its output can be read meanwhile.
 
-        ``files`` is a folder's intake, or a stream of lines that something else keeps filling.
+        ``files`` is a stream of lines that something else keeps filling, or a folder's intake. What
+        one poll finds in that folder is stored by the next.
         """
+        intake = files if isinstance(files, FileIntake) else None
 
-        def poll() -> None:
-            if isinstance(files, FileIntake):
-                files.collect()
-                self.run(files.stream(), database)
-            else:
-                self.run(files, database)
+        def poll(batch: DataFrame, change: Change) -> None:
+            self._poll(database, batch, change)
+            if intake:
+                intake.collect()
 
-        return Polling(self._store.spark, poll, every)
+        lines = with_ticks(intake.stream() if intake else files)
+        return Polling(store_batches(lines, self._store, poll, interval(every)))
 
     def sales(self) -> DataFrame:
         """All sales stored so far."""
@@ -68,6 +63,11 @@ class SalesIngest:
         """Unreadable lines and incomplete records, with their ``problem`` and raw ``content``."""
         return self._store.read("failures")
 
+    def _poll(self, database: PolledTable, lines: DataFrame, change: Change) -> None:
+        rows = _new_rows(database, change)
+        if rows is not None or "sales" not in change or not lines.isEmpty():
+            self._ingest(lines, rows, change)
+
     def _ingest(self, lines: DataFrame, rows: DataFrame | None, change: Change) -> None:
         with cached(mixed_files.parse_lines(lines)) as parsed:
             normalized = cleaning.normalize_file_records(mixed_files.file_records(parsed))

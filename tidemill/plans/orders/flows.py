@@ -5,6 +5,8 @@ Producer and consumer share nothing but the topic, and each resumes from its own
 
 import hashlib
 from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,12 @@ from tidemill.functions.dates import clock_text
 from tidemill.functions.numbers import shortest_text
 from tidemill.operators.frames import route
 from tidemill.plans.orders.validation import ORDER_FIELDS, accepted_orders, data_lines, validate
+from tidemill.sources.intake import FileIntake
 from tidemill.sources.store import Change, TableStore
-from tidemill.streaming.batches import BATCH_MARK, cached, store_batches
+from tidemill.streaming.batches import BATCH_MARK, cached, interval, store_batches
 from tidemill.streaming.dated_folders import FOLDER_PARTS, read_dated_folders, write_dated_folders
 from tidemill.streaming.dedupe import DistinctPerDay
+from tidemill.streaming.polling import Polling, with_ticks
 from tidemill.streaming.topics import Topic
 
 # The lineage tags that every record of the feed carries.
@@ -57,13 +61,19 @@ def start_producer(
     lines: DataFrame, topic: Topic, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Publish each valid order to ``topic``, and keep each rejected line in the quarantine."""
-    producer = hashlib.sha256(store.folder.uri.encode()).hexdigest()[:16]
+    return store_batches(_checked(with_ticks(lines)), store, _publisher(topic, store), every)
 
-    def publish(orders: DataFrame, change: Change) -> None:
-        delivery = f"{producer}-{change.marks[BATCH_MARK]:010d}"
-        topic.publish(orders.withColumn("message", order_message()), delivery)
 
-    return _start_validation(lines, store, publish, every)
+def keep_producing(files: FileIntake, topic: Topic, store: TableStore, every: timedelta) -> Polling:
+    """The same producer as one query that also looks for new files after each batch."""
+    publish = _publisher(topic, store)
+
+    def publish_and_poll(batch: DataFrame, change: Change) -> None:
+        publish(batch, change)
+        files.collect()
+
+    lines = _checked(with_ticks(files.stream()))
+    return Polling(store_batches(lines, store, publish_and_poll, interval(every)))
 
 
 def start_triage(lines: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -72,26 +82,34 @@ def start_triage(lines: DataFrame, store: TableStore, every: str | None = None)
     def keep(orders: DataFrame, change: Change) -> None:
         change.append(ACCEPTED, orders.select(*_ORIGIN, *ORDER_FIELDS))
 
-    return _start_validation(lines, store, keep, every)
+    return store_batches(_checked(lines), store, partial(_sort_out, keep), every)
 
 
-def _start_validation(
-    lines: DataFrame,
-    store: TableStore,
-    deliver: Callable[[DataFrame, Change], None],
-    every: str | None,
-) -> StreamingQuery:
-    def write(batch: DataFrame, change: Change) -> None:
-        with cached(batch):
+def _publisher(topic: Topic, store: TableStore) -> Callable[[DataFrame, Change], None]:
+    producer = hashlib.sha256(store.folder.uri.encode()).hexdigest()[:16]
+
+    def publish(orders: DataFrame, change: Change) -> None:
+        delivery = f"{producer}-{change.marks[BATCH_MARK]:010d}"
+        topic.publish(orders.withColumn("message", order_message()), delivery)
+
+    return partial(_sort_out, publish)
+
+
+def _checked(lines: DataFrame) -> DataFrame:
+    """Only the quarantine needs a line's text, so a cached batch holds no good order twice."""
+    checked = validate(with_lineage(data_lines(lines)))
+    return checked.withColumn("line_text", F.when(F.isnotnull("stage"), F.col("line_text")))
+
+
+def _sort_out(
+    deliver: Callable[[DataFrame, Change], None], batch: DataFrame, change: Change
+) -> None:
+    with cached(batch):
+        if QUARANTINE not in change or not batch.isEmpty():
             accepted, rejected = route(batch, F.isnull("stage"))
             deliver(accepted, change)
             change.append(QUARANTINE, rejected.select(*_ORIGIN, "stage", "reasons", "line_text"))
 
-    # Only the quarantine needs a line's text, so a cached batch does not hold good orders twice.
-    checked = validate(with_lineage(data_lines(lines)))
-    checked = checked.withColumn("line_text", F.when(F.isnotnull("stage"), F.col("line_text")))
-    return store_batches(checked, store, write, every)
-
 
 def start_consumer(topic: Topic, target: str, every: str | None = None) -> StreamingQuery:
     """File every message of ``topic``, unparsed, under the day on which it was ingested.
@@ -133,4 +151,5 @@ def deduplicated_orders(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _distinct_orders(spark: SparkSession, target: str) -> DistinctPerDay:
-    return DistinctPerDay(TableStore(spark, target), "distinct_orders", "arrival_date")
+    schema = "arrival_date date, line_text string, order_id bigint"
+    return DistinctPerDay(spark, target, schema, "arrival_date")

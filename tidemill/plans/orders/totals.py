@@ -1,79 +1,63 @@
 """Running totals over the order feed.
 
-They are sums, so each batch's share can be upserted on its own. Nothing is held in streaming
-state, and no order is ever too late to count.
+They are streaming aggregations without a watermark, so no order is ever too late to count.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.operators.aggregates import sum_by_key
-from tidemill.operators.frames import union_all
 from tidemill.plans.orders.validation import accepted_orders, order_files, validate, with_order_time
 from tidemill.sources.store import TableStore
-from tidemill.streaming.batches import upsert_batches
+from tidemill.streaming.totals import StoredTotals
+
+_FILE_PARTITIONS = 16
 
 
 class FileAudit:
     """For each order file, how many lines were read, rejected at each stage and accepted."""
 
-    _TABLE = "file_audit"
-    _COUNTS = ("data_lines", "schema_rejects", "rule_rejects", "accepted")
-
     def __init__(self, spark: SparkSession, target: str):
-        self._store = TableStore(spark, target, merges={self._TABLE: self._add_up})
+        keys, partition = ["file_name"], F.pmod(F.xxhash64("file_name"), _FILE_PARTITIONS)
+        self._table = StoredTotals(TableStore(spark, target), "file_audit", keys, partition)
 
     def follow(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count the new lines of a stream. Those of one file may come in different batches."""
         is_data, stage = F.col("line_no") > 1, F.col("stage")
-        kinds = F.lit(True), stage.eqNullSafe("schema"), stage.eqNullSafe("rules"), stage.isNull()
-        counts = (
-            (is_data & kind).cast("int").alias(name)
-            for name, kind in zip(self._COUNTS, kinds, strict=True)
-        )
-        counted = validate(order_files(lines)).select(
-            "file_name", F.col("arrived_at").alias("first_arrived_at"), *counts
+        files = validate(order_files(lines)).groupBy("file_name")
+        counts = files.agg(
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.count_if(is_data).alias("data_lines"),
+            F.count_if(is_data & (stage == "schema")).alias("schema_rejects"),
+            F.count_if(is_data & (stage == "rules")).alias("rule_rejects"),
+            F.count_if(is_data & stage.isNull()).alias("accepted"),
         )
-        return upsert_batches(counted, self._store, self._TABLE, every)
+        return self._table.follow(counts, every)
 
     def read(self) -> DataFrame:
         """The account so far."""
-        return self._store.read(self._TABLE)
-
-    def _add_up(self, parts: Sequence[DataFrame]) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self._COUNTS)
-        files = union_all(parts).groupBy("file_name")
-        return files.agg(F.min("first_arrived_at").alias("first_arrived_at"), *sums)
+        return self._table.read()
 
 
 class DailySales:
     """Accepted orders by order day and product. A late order corrects the day it belongs to."""
 
-    _TABLE = "daily_sales"
-
     def __init__(self, spark: SparkSession, target: str):
-        self._store = TableStore(spark, target, merges={self._TABLE: self._add_up})
+        keys, month = ["order_day", "product"], F.year("order_day") * 100 + F.month("order_day")
+        self._table = StoredTotals(TableStore(spark, target), "daily_sales", keys, month)
 
     def follow(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Add the new lines of a stream. Orders with an unreadable date share the null day."""
         order_day = F.col("order_time").cast("date")
-        is_late = F.col("arrived_at").cast("date") > order_day
-        sales = with_order_time(accepted_orders(lines)).select(
-            order_day.alias("order_day"),
-            "product",
-            F.lit(1).alias("order_lines"),
-            F.col("quantity").alias("units"),
-            F.col("price").alias("revenue"),
-            F.when(is_late, 1).otherwise(0).alias("late_lines"),
+        orders = with_order_time(accepted_orders(lines))
+        sales = orders.groupBy(order_day.alias("order_day"), "product").agg(
+            F.count("*").alias("order_lines"),
+            F.sum("quantity").alias("units"),
+            F.sum("price").alias("revenue"),
+            F.count_if(F.col("arrived_at").cast("date") > order_day).alias("late_lines"),
         )
-        return upsert_batches(sales, self._store, self._TABLE, every)
+        return self._table.follow(sales, every)
 
     def read(self) -> DataFrame:
         """The totals so far."""
-        return self._store.read(self._TABLE)
-
-    def _add_up(self, parts: Sequence[DataFrame]) -> DataFrame:
-        return sum_by_key(union_all(parts), ["order_day", "product"])
+        return self._table.read()

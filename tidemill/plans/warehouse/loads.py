@@ -10,7 +10,8 @@ from tidemill.functions.choices import first_match
 from tidemill.operators.aggregates import table_row_counts
 from tidemill.operators.joins import lookup
 from tidemill.operators.ordering import number_rows
-from tidemill.plans.warehouse import calendar, dimensions, facts
+from tidemill.plans.warehouse import calendar, dimensions, facts, storage
+from tidemill.plans.warehouse.star import StoredStar
 from tidemill.sources.store import Change, TableStore
 from tidemill.workspace import run_together
 
@@ -26,25 +27,31 @@ _LOADS = "loads"
 
 
 def add_load(
-    spark: SparkSession, sources: Mapping[str, DataFrame], target: str, load_no: int
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame],
+    target: str,
+    load_no: int,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add one period's source tables to the warehouse, and return each stored table's row count.
 
     New members, orders and items are numbered on from each table's highest key. Rows that are
     stored already stay as they are, and a ``load_no`` that was added before is passed over. The
-    load is one commit of new files, so no reader sees a fact without its dimension rows.
+    load is one commit of new files, so no reader sees a fact without its dimension rows. Only the
+    load that starts a warehouse can choose the number of ``buckets`` of its facts.
     """
     store = TableStore(spark, target)
     with store.change() as change:
         loads = change.marks.get(_LOADS, [])
         if load_no not in dict(loads):
+            storage.choose_buckets(change, buckets)
             finders = (partial(_next_key, change, table) for table in _KEYS)
             starts = dict(zip(_KEYS, run_together(spark, *finders), strict=True))
             _add_dimensions(spark, sources, change, starts)
             _add_facts(sources, change, starts)
             _require_dense_keys(spark, change)
             change.marks[_LOADS] = [*loads, (load_no, starts["fact_order_items"])]
-    return table_row_counts(store.snapshot())
+    return table_row_counts(StoredStar(store.snapshot()).tables)
 
 
 def loaded_items(spark: SparkSession, target: str) -> DataFrame:
@@ -53,7 +60,7 @@ def loaded_items(spark: SparkSession, target: str) -> DataFrame:
     newest_first = reversed(tables.marks.get(_LOADS, []))
     load_no = first_match((F.col("order_item_sk") >= first, no) for no, first in newest_first)
     orders = tables["fact_orders"].select("order_id", "order_sk", "total_payment_value")
-    return lookup(tables["fact_order_items"], orders, "order_id").select(
+    return lookup(storage.whole_table(tables, storage.ITEMS), orders, "order_id").select(
         "order_item_sk",
         load_no.cast("int").alias("load_no"),
         *("order_id", "order_item_id", "order_sk", "customer_sk", "product_sk", "seller_sk"),
@@ -62,14 +69,15 @@ def loaded_items(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _next_key(change: Change, table: str) -> int:
-    highest = change[table].agg(F.max(_KEYS[table])).first()[0] if table in change else 0
-    return (highest or 0) + 1
+    if table not in change:
+        return 1
+    return (storage.whole_table(change, table).agg(F.max(_KEYS[table])).first()[0] or 0) + 1
 
 
 def _not_stored(rows: DataFrame, change: Change, table: str, ids: Sequence[str]) -> DataFrame:
     if table not in change:
         return rows
-    stored = change[table].select(F.struct(*ids).alias("ids")).distinct()
+    stored = storage.whole_table(change, table).select(F.struct(*ids).alias("ids")).distinct()
     return lookup(rows.withColumn("ids", F.struct(*ids)), stored, "ids", "left_anti").drop("ids")
 
 
@@ -97,27 +105,26 @@ def _add_dimensions(
 
 
 def _add_facts(sources: Mapping[str, DataFrame], change: Change, starts: Mapping[str, int]) -> None:
-    def add(table: str, rows: DataFrame) -> None:
-        change.append(table, facts.with_purchase_year(rows), facts.PURCHASE_YEAR, compact=False)
-
     orders = _not_stored(sources["shop_orders"], change, "fact_orders", ["order_id"])
     children = {name: sources[name] for name in ("order_payments", "order_items", "order_reviews")}
     new_sources = {"shop_orders": orders, **children}
-    add(
-        "fact_orders", facts.fact_orders(new_sources, change["dim_customer"], starts["fact_orders"])
+    storage.add_orders(
+        change, facts.fact_orders(new_sources, change["dim_customer"], starts["fact_orders"])
     )
 
     table = "fact_order_items"
     items = _not_stored(sources["order_items"], change, table, ["order_id", "order_item_id"])
     known = (change[name] for name in ("fact_orders", "dim_product", "dim_seller"))
-    add(table, facts.item_facts(items, *known, start=starts[table]))
+    new_items = facts.item_facts(items, *known, start=starts[table])
+    storage.add_items(change, new_items, sources["order_items"])
 
 
 def _require_dense_keys(spark: SparkSession, change: Change) -> None:
     """Count what was stored before it is committed: n rows must end at key n."""
 
     def check(table: str, key: str) -> None:
-        rows, highest = change[table].agg(F.count("*"), F.zeroifnull(F.max(key))).first()
+        stored = storage.whole_table(change, table)
+        rows, highest = stored.agg(F.count("*"), F.zeroifnull(F.max(key))).first()
         if rows != highest:
             raise RuntimeError(f"{table} would have {rows} rows, but keys up to {highest}.")
 

@@ -1,12 +1,11 @@
 """Order facts kept current from streams of orders, payments, items and reviews.
 
 Every arriving row is a contribution to its order, and contributions add up in any order. So no
-stream join and no watermark is needed: a child row that comes before its order waits in the
-table, and one that comes months late still counts.
+stream join and no watermark is needed: a child row that comes before its order waits in the state
+of the aggregation, and one that comes months late still counts. The table is partitioned by
+purchase month, and a batch writes only the months of the orders that it changes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,12 +15,11 @@ from tidemill.operators.frames import union_all
 from tidemill.plans.warehouse.facts import order_headers
 from tidemill.sources.store import TableStore
 from tidemill.sources.tables import BATCH_BYTES, stream_table
-from tidemill.streaming.batches import upsert_batches
-
-_TABLE = "order_facts"
+from tidemill.streaming.totals import StoredTotals
 
 # How an order's contributions combine.
-_HIGHEST = ("order_status_sk", "purchase_date_sk", "has_payments", "max_installments", "review_seq")
+_FIRST = ("order_status_sk", "purchase_date_sk")
+_HIGHEST = ("has_payments", "max_installments")
 _SUMMED = {"total_payment_value": MONEY, "total_order_value": MONEY, "num_items": "int"}
 
 
@@ -29,14 +27,16 @@ class OrderFacts:
     """A stored table with one row per order, updated as source files arrive."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self._store = TableStore(spark, target, merges={_TABLE: _add_up})
+        self._spark = spark
+        month = F.floor(F.col("purchase_date_sk") / 100)
+        self._table = StoredTotals(TableStore(spark, target), "order_facts", ["order_id"], month)
 
     def follow(
         self, source: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
     ) -> StreamingQuery:
         """Upsert the new rows of the four tables in ``source``, resuming where it last stopped."""
         orders, payments, items, reviews = (
-            stream_table(self._store.spark, source, name, batch_bytes)
+            stream_table(self._spark, source, name, batch_bytes)
             for name in ("shop_orders", "order_payments", "order_items", "order_reviews")
         )
         contributions = [
@@ -54,31 +54,30 @@ class OrderFacts:
             ),
             reviews.select("order_id", "review_seq", "review_score"),
         ]
-        return upsert_batches(union_all(contributions), self._store, _TABLE, every)
+        return self._table.follow(_facts(union_all(contributions)), every)
 
     def read(self) -> DataFrame:
         """The facts of every order that has arrived, as in the rebuilt warehouse."""
-        orders = self._store.read(_TABLE).where(F.isnotnull("order_status_sk"))
-        payments = (
-            F.when(F.col("has_payments"), F.col(name)).otherwise(0).alias(name)
-            for name in ("total_payment_value", "max_installments")
-        )
-        items = (F.zeroifnull(name).alias(name) for name in ("total_order_value", "num_items"))
-        return orders.select(
-            "order_id",
-            "order_status_sk",
-            "purchase_date_sk",
-            *payments,
-            *items,
-            "review_score",
-            F.isnotnull("review_score").cast("int").alias("has_review"),
-        )
+        return self._table.read()
 
 
-def _add_up(parts: Sequence[DataFrame]) -> DataFrame:
-    orders = union_all(parts).groupBy("order_id")
-    return orders.agg(
+def _facts(contributions: DataFrame) -> DataFrame:
+    totals = contributions.groupBy("order_id").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in _FIRST),
         *(F.max(name).alias(name) for name in _HIGHEST),
         *(F.sum(name).cast(data_type).alias(name) for name, data_type in _SUMMED.items()),
         F.max_by("review_score", "review_seq").alias("review_score"),
     )
+    payments = (
+        F.when(F.col("has_payments"), F.col(name)).otherwise(0).alias(name)
+        for name in ("total_payment_value", "max_installments")
+    )
+    items = (F.zeroifnull(name).alias(name) for name in ("total_order_value", "num_items"))
+    return totals.where(F.isnotnull("order_status_sk")).select(
+        "order_id",
+        *_FIRST,
+        *payments,
+        *items,
+        "review_score",
+        F.isnotnull("review_score").cast("int").alias("has_review"),
+    )

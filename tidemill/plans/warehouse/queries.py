@@ -10,6 +10,7 @@ from tidemill.plans.warehouse import (
     calendar,
     dimensions,
     estimates,
+    extract,
     facts,
     late_delivery,
     learned_tiers,
@@ -17,8 +18,9 @@ from tidemill.plans.warehouse import (
     review_effects,
 )
 from tidemill.plans.warehouse.order_stream import OrderFacts
-from tidemill.plans.warehouse.refresh import refresh_warehouse
+from tidemill.plans.warehouse.refresh import open_warehouse, refresh_warehouse
 from tidemill.plans.warehouse.star import LiveStar
+from tidemill.sources.portions import FolderDatabase
 from tidemill.sources.tables import Tables, read_table
 from tidemill.workspace import run_together, scratch_folder
 
@@ -37,6 +39,20 @@ def warehouse_refresh(spark: SparkSession, tables: str) -> DataFrame:
     return refresh_warehouse(spark, tables, scratch_folder(spark, "warehouse"))
 
 
+def warehouse_database_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """Copy the source tables in portions, as from a database; give the copy's control totals."""
+    target = scratch_folder(spark, "warehouse-sources")
+    copy = extract.extract_sources(spark, FolderDatabase(spark, tables), target)
+    return extract.control_totals(copy)
+
+
+def shipping_route_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the warehouse, and report from it on every quarter and route between two states."""
+    target = scratch_folder(spark, "warehouse")
+    refresh_warehouse(spark, tables, target)
+    return reports.shipping_route_report(open_warehouse(spark, target))
+
+
 def dim_date(spark: SparkSession, tables: str) -> DataFrame:
     """The calendar that covers every date in the sources."""
     return calendar.dim_date(Tables(spark, tables))

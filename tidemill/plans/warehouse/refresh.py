@@ -3,24 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators.aggregates import table_row_counts
-from tidemill.plans.warehouse import calendar, dimensions, facts
+from tidemill.plans.warehouse import calendar, dimensions, facts, storage
+from tidemill.plans.warehouse.extract import open_sources
 from tidemill.plans.warehouse.star import StoredStar
-from tidemill.sources.store import Change, TableStore
-from tidemill.sources.tables import Tables
+from tidemill.sources.store import TableStore
 from tidemill.workspace import run_together
 
 
-def refresh_warehouse(spark: SparkSession, source: str, target: str) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, source: str, target: str, buckets: int | None = None
+) -> DataFrame:
     """Rebuild six dimensions and two facts, and return each stored table's row count.
 
     All eight take the place of the earlier warehouse in one commit. Until then, and if the job
-    stops, readers keep seeing the earlier one whole.
+    stops, readers keep seeing the earlier one whole. Choose ``buckets`` so that a task can take
+    that share of the item fact.
     """
-    sources = Tables(spark, source)
+    sources = open_sources(spark, source)
     store = TableStore(spark, target)
     with store.change() as change:
         # A rebuild numbers all rows anew, so what is known of earlier loads no longer holds.
-        change.marks.clear()
+        change.clear()
+        storage.choose_buckets(change, buckets)
         customers, products, sellers, *_ = run_together(
             spark,
             lambda: change.replace(
@@ -37,21 +41,16 @@ def refresh_warehouse(spark: SparkSession, source: str, target: str) -> DataFram
         )
         run_together(
             spark,
-            lambda: _store_fact(change, "fact_orders", facts.fact_orders(sources, customers)),
-            lambda: _store_fact(
+            lambda: storage.add_orders(change, facts.fact_orders(sources, customers)),
+            lambda: storage.add_items(
                 change,
-                "fact_order_items",
                 facts.fact_order_items(sources, customers, products, sellers),
+                sources["order_items"],
             ),
         )
-    return table_row_counts(store.snapshot())
+    return table_row_counts(StoredStar(store.snapshot()).tables)
 
 
 def open_warehouse(spark: SparkSession, target: str) -> StoredStar:
     """The warehouse as last refreshed, ready for the reports."""
     return StoredStar(TableStore(spark, target).snapshot())
-
-
-def _store_fact(change: Change, name: str, fact: DataFrame) -> None:
-    """Every task writes its own share of each year, so a busy year needs no shuffle."""
-    change.replace(name, facts.with_purchase_year(fact), facts.PURCHASE_YEAR)

@@ -148,7 +148,7 @@ def lateness_vs_reviews(star: Star) -> DataFrame:
 def seller_state_delivery(star: Star) -> DataFrame:
     """Shipping days and review scores per seller state, weighted by item, slowest first."""
     orders = completed_orders(star, "order_id", "shipping_days", "review_score")
-    items = _items_of(star, orders, "seller_sk")
+    items = star.items_of(orders, "seller_sk").drop("order_id")
     measures = _additive(items, "shipping_days", "review_score")
     report = _sum_by(star, measures, "seller", "seller_state").select(
         "seller_state",
@@ -185,8 +185,8 @@ def top_sellers(star: Star, k: int = 10) -> DataFrame:
 def lowest_rated_categories(star: Star, min_items: int = 100, k: int = 15) -> DataFrame:
     """The ``k`` worst-reviewed categories among those with enough live, reviewed items."""
     orders = live(star, "fact_orders", "order_id", "shipping_days", "review_score")
-    items = _items_of(star, orders.dropna(subset="review_score"), "product_sk", "price")
-    measures = _additive(items, "shipping_days", "review_score")
+    items = star.items_of(orders.dropna(subset="review_score"), "product_sk", "price")
+    measures = _additive(items.drop("order_id"), "shipping_days", "review_score")
     categories = _sum_by(star, measures, "product", _CATEGORY).dropna(subset=_CATEGORY)
     report = categories.where(F.col("rows") >= min_items).select(
         _CATEGORY, *_item_sales(), _mean_review_score(), _mean_shipping_days()
@@ -207,6 +207,30 @@ def payment_mix(star: Star) -> DataFrame:
     return report.orderBy(F.desc("total_revenue"), "payment_type_description")
 
 
+def shipping_route_report(star: Star) -> DataFrame:
+    """Completed sales, freight and delivery per quarter and route from seller to customer state.
+
+    An order counts once on each route where it has items. Null is a state, and also takes unknown
+    sellers and customers.
+    """
+    order = ["order_id", "purchase_date_sk", "customer_sk", "is_late_delivery", "shipping_days"]
+    items = star.items_of(completed_orders(star, *order), "seller_sk", "price", "freight_value")
+    items = _with_attribute(star, items.withColumn("items", F.lit(1)), "seller", "seller_state")
+    shipments = _additive(sum_by_key(items, [*order, "seller_state"]), "shipping_days")
+    routed = _with_attribute(star, shipments.drop("order_id"), "customer", "customer_state")
+    route = ["year", "quarter", "seller_state", "customer_state"]
+    report = sum_by_key(with_purchase_period(routed, "year", "quarter"), route).select(
+        *route,
+        F.col("items").alias("items_sold"),
+        _money("price").alias("item_revenue"),
+        _money("freight_value").alias("total_freight"),
+        F.col("rows").alias("total_orders"),
+        F.col("is_late_delivery").alias("late_orders"),
+        _mean_shipping_days(),
+    )
+    return report.orderBy(*route)
+
+
 REPORTS = {
     report.__name__: report
     for report in (
@@ -223,6 +247,7 @@ REPORTS = {
         top_sellers,
         lowest_rated_categories,
         payment_mix,
+        shipping_route_report,
     )
 }
 
@@ -253,6 +278,11 @@ def _sum_by(star: Star, facts: DataFrame, entity: str, *attributes: str) -> Data
     return sum_by_attributes(facts, star.select(f"dim_{entity}", key, *attributes), key)
 
 
+def _with_attribute(star: Star, facts: DataFrame, entity: str, attribute: str) -> DataFrame:
+    key = f"{entity}_sk"
+    return lookup(facts, star.select(f"dim_{entity}", key, attribute), key).drop(key)
+
+
 def _sum_by_period(facts: DataFrame, *attributes: str) -> DataFrame:
     """Sum per day first, so that the attributes are worked out once a day, not once an order.
 
@@ -262,12 +292,6 @@ def _sum_by_period(facts: DataFrame, *attributes: str) -> DataFrame:
     return sum_by_key(with_purchase_period(days, *attributes), attributes).coalesce(1)
 
 
-def _items_of(star: Star, orders: DataFrame, *columns: str) -> DataFrame:
-    """Columns of the items of ``orders``, each with its order's columns."""
-    items = star.select("fact_order_items", "order_id", *columns)
-    return lookup(items, orders, "order_id", "inner").drop("order_id")
-
-
 def _money(total: str) -> Column:
     return F.col(total).cast(MONEY)
 

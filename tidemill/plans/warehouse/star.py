@@ -4,10 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.joins import lookup, lookup_measured
 from tidemill.plans.warehouse import dimensions, facts
+from tidemill.plans.warehouse.storage import BULK_ITEMS, ITEMS, ORDERS, whole_table
+from tidemill.workspace import materialize
 
 # The order columns that need another source: that source, and the step that adds them.
 _ORDER_PARTS = (
@@ -23,16 +26,49 @@ class Star(Protocol):
     def select(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a fact or of the customer, product or seller dimension."""
 
+    def items_of(self, orders: DataFrame, *columns: str) -> DataFrame:
+        """Columns of the items of some rows of the order fact, each with its order's columns."""
+
 
 @dataclass(frozen=True)
 class StoredStar:
-    """The tables of a refreshed warehouse."""
+    """A stored warehouse."""
+
+    stored: Mapping[str, DataFrame]
 
-    tables: Mapping[str, DataFrame]
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The six dimensions and two facts."""
+        names = (name for name in self.stored if name != BULK_ITEMS)
+        return {name: whole_table(self.stored, name) for name in names}
 
     def select(self, table: str, *columns: str) -> DataFrame:
         """See :meth:`Star.select`."""
-        return self.tables[table].select(*columns)
+        return whole_table(self.stored, table).select(*columns)
+
+    def items_of(self, orders: DataFrame, *columns: str) -> DataFrame:
+        """See :meth:`Star.items_of`. Bucket meets bucket; only bulk orders are shuffled."""
+        items = self.stored[ITEMS].select("order_id", *columns).join(orders, "order_id")
+        if BULK_ITEMS not in self.stored:
+            return items
+        bulk = self.stored[BULK_ITEMS].select("order_id", *columns)
+        bulk_ids = materialize(bulk.select("order_id").distinct())
+        bulk_orders = materialize(lookup_measured(orders, bulk_ids, "order_id", "left_semi"))
+        return items.unionByName(lookup_measured(bulk, bulk_orders, "order_id", "inner"))
+
+    def during(self, days: Column | str) -> "StoredStar":
+        """The warehouse with only the purchases on the days of ``dim_date`` that meet a condition.
+
+        Spark finds the years of those days as the query runs, and opens no other partition. The
+        calendar has a row a day for four-digit years at most, so it is safe to broadcast.
+        """
+        keys = ["purchase_date_sk", facts.PURCHASE_YEAR]
+        chosen = F.broadcast(self.stored["dim_date"].where(days).select("date_sk", "year"))
+        tables = dict(self.stored)
+        for name in tables.keys() & {ORDERS, ITEMS, BULK_ITEMS}:
+            limited = tables[name].join(chosen.toDF(*keys), keys, "left_semi")
+            tables[name] = limited.select(*tables[name].columns)
+        return StoredStar(tables)
 
 
 @dataclass(frozen=True)
@@ -63,6 +99,10 @@ class LiveStar:
                 raise KeyError(table)
         return rows.select(*columns)
 
+    def items_of(self, orders: DataFrame, *columns: str) -> DataFrame:
+        """See :meth:`Star.items_of`."""
+        return lookup(self.select(ITEMS, "order_id", *columns), orders, "order_id", "inner")
+
     def _orders(self, wanted: set[str]) -> DataFrame:
         headers = facts.order_headers(self.sources["shop_orders"], wanted)
         orders = _with_natural_keys(headers, "customer")

@@ -1,13 +1,14 @@
 """External and managed tables in Spark's catalog.
 
-Names are passed to Spark as parameters, never pasted into SQL.
+The names of tables and places are passed to Spark as parameters, never pasted into SQL.
 """
 
+import hashlib
 import uuid
 from collections.abc import Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tidemill.sources.csv_files import OWN_CSV_OPTIONS, text_schema
 from tidemill.workspace import scratch_folder
@@ -27,6 +28,43 @@ def append_managed(rows: DataFrame, table: str, file_format: str = "orc") -> Dat
     return rows.sparkSession.table(table)
 
 
+class Buckets(NamedTuple):
+    """Files that each hold the rows of one hash bucket of a column, sorted by it."""
+
+    column: str
+    number: int
+
+
+def save_bucketed(
+    spark: SparkSession, writer: DataFrameWriter, location: str, buckets: Buckets
+) -> None:
+    """Write bucketed files to a new folder, as an external table that is forgotten at once."""
+    table = f"tidemill_{uuid.uuid4().hex}"
+    bucketed = writer.bucketBy(buckets.number, buckets.column).sortBy(buckets.column)
+    bucketed.saveAsTable(table, path=location)
+    spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+
+
+def open_bucketed(
+    spark: SparkSession, location: str, schema: str, partitions: Sequence[str], buckets: Buckets
+) -> DataFrame:
+    """Read bucketed Parquet files as an external table, for only that tells Spark of buckets.
+
+    The table is named after its definition, so the same files are declared only once.
+    """
+    definition = f"""
+        ({schema}) USING parquet PARTITIONED BY ({", ".join(partitions)})
+        CLUSTERED BY ({buckets.column}) SORTED BY ({buckets.column}) INTO {buckets.number} BUCKETS
+    """
+    name = f"tidemill_{hashlib.sha256(f'{location}{definition}'.encode()).hexdigest()[:32]}"
+    arguments = {"name": name, "location": location}
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition} LOCATION :location", arguments
+    )
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
 class WorkingDatabase:
     """A database in the shared folder that lasts for one ``with`` block.
 

@@ -2,59 +2,51 @@
 
 Spark cannot overwrite a table that it is reading, and a job that stops between two writes would
 leave them at odds. So every write goes to a new folder, and a small numbered manifest, written
-last, names the folders that make up each table together with the job's progress marks. Nothing is
-deleted here; :meth:`TableStore.unused_folders` tells a retention job what may go.
+last, names the current folders of each table together with the job's progress marks. A table is
+just the files in those folders; partitions and buckets are Spark's own. Nothing is deleted here:
+:meth:`TableStore.unused_folders` tells a retention job what may go.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from posixpath import basename, dirname
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.operators.frames import Routed, union_all
+from tidemill.operators.frames import Routed
+from tidemill.sources.catalog import Buckets, open_bucketed, save_bucketed
 from tidemill.sources.csv_files import OWN_CSV_OPTIONS
 from tidemill.sources.filesystem import Folder
 from tidemill.workspace import run_together
 
-# Merges the parts of a table, given oldest first, into the table's rows.
-Merge = Callable[[Sequence[DataFrame]], DataFrame]
+_OPTIONS = {"csv": OWN_CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
+# To Spark, the folders of a table's writes are its outermost partitions.
+_WRITE = "write_id"
 
-# So many parts of one generation are rewritten as a single part of the next.
-FAN_IN = 8
-# Parts of an unkeyed table that are this large together gain nothing from being rewritten.
-LARGE_BYTES = 2**30
 
-_OPTIONS = {"csv": OWN_CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+class Layout(NamedTuple):
+    """The column by which a table is partitioned, and how it is bucketed."""
+
+    partition_by: str | None = None
+    buckets: Buckets | None = None
 
 
 class TableStore:
     """A few related tables under one folder, with one writer at a time.
 
-    Tables are Parquet unless ``formats`` says otherwise. ``merges`` names the keyed tables and
-    says how their parts combine. An upsert writes only its own rows, so its cost follows the batch
-    and not the table. The files of a table in ``sort_keys`` are sorted by that column, which lets
-    a filter on it skip most of each file.
+    Tables are Parquet unless ``formats`` says otherwise.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        formats: Mapping[str, str] | None = None,
-        merges: Mapping[str, Merge] | None = None,
-        sort_keys: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, formats: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.formats = dict(formats or {})
-        self.merges = dict(merges or {})
-        self.sort_keys = dict(sort_keys or {})
 
     def snapshot(self) -> "Snapshot":
         """The tables and marks of the latest commit. Later commits do not affect it."""
@@ -84,16 +76,28 @@ class TableStore:
             writes = map(partial, [change.replace] * 2, (passed, failed), outputs)
             return Routed(*run_together(self.spark, *writes))
 
+    def rewrite(self, name: str) -> None:
+        """Write a table anew that many small appends have left in many small files."""
+        with self.change() as change:
+            layout = change.layout(name)
+            rows = change[name].hint("rebalance", *filter(None, [layout.partition_by]))
+            change.replace(name, rows, layout)
+
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not use. Ask while no job is writing."""
         tables = self.snapshot()
         used = {folder for name in tables for folder in tables.folders(name)}
-        written = (
-            self.folder.path(f"tables/{table}/{part}")
-            for table in self.folder.names("tables")
-            for part in self.folder.names(f"tables/{table}")
-        )
-        return [folder for folder in written if folder not in used]
+        partly_used = set(map(dirname, used))
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for entry in (f"{parent}/{name}" for name in self.folder.names(parent)):
+                if self.folder.path(entry) in partly_used:
+                    yield from unused_in(entry)
+                elif self.folder.path(entry) not in used:
+                    yield self.folder.path(entry)
+
+        names = self.folder.names("tables")
+        return [folder for name in names for folder in unused_in(f"tables/{name}")]
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
@@ -111,13 +115,24 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def __init__(self, store: TableStore, version: int):
         manifest = json.loads(store.folder.read_text(_manifest_name(version))) if version else {}
-        self.version = version
+        self.spark, self.version = store.spark, version
         self.marks: dict = manifest.get("marks", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self._store = store
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self._tables[name]["parts"])
+        spark, table, layout = self.spark, self._tables[name], self.layout(name)
+        schema, root = StructType.fromJson(table["schema"]), self._root(name)
+        if layout.buckets:
+            partitions = [_WRITE, *filter(None, [layout.partition_by])]
+            columns = f"{schema.toNullable().toDDL()}, {_WRITE} string"
+            rows = open_bucketed(spark, root, columns, partitions, layout.buckets)
+            writes = {folder.split("/")[0].split("=")[1] for folder in table["folders"]}
+            return rows.where(F.col(_WRITE).isin(sorted(writes))).select(*schema.names)
+        reader = spark.read.schema(schema).options(**_OPTIONS.get(table["format"], {}))
+        if not layout.partition_by:
+            return reader.load(self.folders(name), table["format"])
+        return reader.load(self.folders(name), table["format"], basePath=root).select(*schema.names)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -128,99 +143,70 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def narrowed(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Some keys of a keyed table. ``narrow`` picks them from each part before the merge."""
-        return self._read(name, self._tables[name]["parts"], narrow)
-
-    def partitions(self, name: str, values: Collection) -> DataFrame:
-        """A partitioned table's rows with these dates or numbers. Other parts stay unlisted."""
-        parts, column = self._tables[name]["parts"], self._tables[name]["partition_by"]
-        wanted = {f"{column}={_NULL_PARTITION if each is None else each}" for each in values}
-        rows = self._read(name, [p for p in parts if wanted & set(p["partitions"])] or parts[-1:])
-        return rows.where(F.col(column).isin(list(values)) | (F.isnull(column) & (None in values)))
+    def layout(self, name: str) -> Layout:
+        """How a table was laid out when it was made."""
+        partition_by, buckets = self._tables[name]["layout"]
+        return Layout(partition_by, buckets and Buckets(*buckets))
 
     def folders(self, name: str) -> list[str]:
         """Where the files of a table are, for tools that read them without this library."""
-        return [self._store.folder.path(part["folder"]) for part in self._tables[name]["parts"]]
+        return [f"{self._root(name)}/{folder}" for folder in self._tables[name]["folders"]]
 
     def manifest(self) -> str:
         """The text that records this state."""
         return json.dumps({"marks": self.marks, "tables": self._tables}, sort_keys=True)
 
-    def _read(
-        self,
-        name: str,
-        parts: Sequence[dict],
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        store, table = self._store, self._tables[name]
-        paths = [store.folder.path(part["folder"]) for part in parts]
-        schema = StructType.fromJson(table["schema"])
-        reader = store.spark.read.schema(schema)
-        reader = reader.format(table["format"]).options(**_OPTIONS.get(table["format"], {}))
-        if table.get("partition_by"):
-            # Spark finds partition folders below one root at a time.
-            return narrow(union_all(map(reader.load, paths)).select(*schema.names))
-        if not table["keyed"] or len(paths) == 1:
-            return narrow(reader.load(paths))
-        if name not in store.merges:
-            raise ValueError(f"The parts of {name} must be merged: read it through its job.")
-        return store.merges[name]([narrow(reader.load(path)) for path in paths])
+    def _root(self, name: str) -> str:
+        return self._store.folder.path(f"tables/{name}")
 
 
 class Change(Snapshot):
     """A commit in the making. It reads its own writes; nobody else sees them yet."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._tables[name] = self._new_table(name, rows, partition_by)
-        self._tables[name]["parts"] = [self._write(name, rows, generation=None)]
+        self._tables[name] = self._new_table(name, rows, layout)
+        self.append(name, rows)
         return self[name]
 
-    def append(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, compact: bool = True
-    ) -> None:
-        """Add ``rows`` to a table, which is created if need be.
+    def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        """Add ``rows`` to a table, which is created with ``layout`` if need be."""
+        table = self._tables.setdefault(name, self._new_table(name, rows, layout))
+        table["folders"] += self._write(name, rows)
 
-        Without ``compact`` their files are never rewritten together with those of other appends.
-        """
-        parts = self._tables.setdefault(name, self._new_table(name, rows, partition_by))["parts"]
-        parts.append(self._write(name, rows, generation=0 if compact else None))
-        self._compact(name, parts)
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Replace the partitions that ``rows`` has, as a dynamic partition overwrite would."""
+        table = self._tables.setdefault(name, self._new_table(name, rows, Layout(partition_by)))
+        newest = {basename(folder): folder for folder in table["folders"] + self._write(name, rows)}
+        table["folders"] = list(newest.values())
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Merge ``rows`` into a keyed table by the store's rule for it."""
-        self.append(name, self._store.merges[name]([rows]))
+    def clear(self) -> None:
+        """Start again without tables and marks. Their files stay."""
+        self._tables.clear()
+        self.marks.clear()
 
-    def _new_table(self, name: str, rows: DataFrame, partition_by: str | None) -> dict:
+    def _new_table(self, name: str, rows: DataFrame, layout: Layout) -> dict:
+        earlier_format = self._tables.get(name, {}).get("format", "parquet")
         return {
             "schema": rows.schema.jsonValue(),
-            "format": self._store.formats.get(name, "parquet"),
-            "keyed": name in self._store.merges,
-            "partition_by": partition_by,
-            "parts": [],
+            "format": self._store.formats.get(name, earlier_format),
+            "layout": layout,
+            "folders": [],
         }
 
-    def _compact(self, name: str, parts: list[dict]) -> None:
-        """Keep the number of parts, and the rewrites of any row, logarithmic in the batches."""
-        generation = 0
-        while [part["generation"] for part in parts[-FAN_IN:]] == [generation] * FAN_IN:
-            newest = parts[-FAN_IN:]
-            size = sum(self._store.folder.size(part["folder"]) for part in newest)
-            if size >= LARGE_BYTES and name not in self._store.merges:
-                return
-            generation += 1
-            parts[-FAN_IN:] = [self._write(name, self._read(name, newest), generation)]
-
-    def _write(self, name: str, rows: DataFrame, generation: int | None) -> dict:
-        folder = f"tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        table, root = self._tables[name], self._store.folder
-        if name in self._store.sort_keys:
-            rows = rows.sortWithinPartitions(self._store.sort_keys[name])
-        writer = rows.write.format(table["format"]).options(**_OPTIONS.get(table["format"], {}))
-        writer.save(root.path(folder), partitionBy=table.get("partition_by"))
-        partitions = root.names(folder) if table.get("partition_by") else []
-        return {"folder": folder, "generation": generation, "partitions": partitions}
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        folder = f"{_WRITE}=v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        file_format, layout = self._tables[name]["format"], self.layout(name)
+        writer = rows.write.format(file_format).options(**_OPTIONS.get(file_format, {}))
+        if layout.partition_by:
+            writer = writer.partitionBy(layout.partition_by)
+        if layout.buckets:
+            save_bucketed(rows.sparkSession, writer, f"{self._root(name)}/{folder}", layout.buckets)
+        else:
+            writer.save(f"{self._root(name)}/{folder}")
+        if not layout.partition_by:
+            return [folder]
+        return [f"{folder}/{each}" for each in self._store.folder.names(f"tables/{name}/{folder}")]
 
 
 def _manifest_name(version: int) -> str:

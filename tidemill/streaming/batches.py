@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,34 +22,42 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def interval(every: timedelta) -> str:
+    """A duration as :func:`start` takes it."""
+    return f"{every // timedelta(milliseconds=1)} milliseconds"
+
+
 def store_batches(
     stream: DataFrame,
     store: TableStore,
     write: Callable[[DataFrame, Change], None],
     every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write`` for each micro-batch, and commit what it wrote together with the batch's id.
 
-    After a stop Spark offers the last batch again; if that one was committed, it is skipped.
+    After a stop Spark offers the last batch again; if that one was committed, it is not written
+    twice. A batch for which ``write`` changes nothing makes no commit.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with store.change() as change:
-            committed = change.marks.get(BATCH_MARK, -1)
+            marks_before = dict(change.marks)
+            committed = marks_before.get(BATCH_MARK, -1)
             if batch_id < committed:
                 raise RuntimeError(f"The checkpoint in {store.folder.uri} is behind its tables.")
             if batch_id > committed:
                 change.marks[BATCH_MARK] = batch_id
+                idle = change.manifest()
                 write(batch, change)
-
-    return start(stream.writeStream.foreachBatch(commit), store.folder.path("checkpoint"), every)
-
-
-def upsert_batches(
-    stream: DataFrame, store: TableStore, table: str, every: str | None = None
-) -> StreamingQuery:
-    """Merge every row of ``stream`` into one keyed table of ``store``, exactly once."""
-    return store_batches(stream, store, lambda batch, change: change.upsert(table, batch), every)
+                if change.manifest() == idle:
+                    change.marks = marks_before
+            elif mode == "update":
+                # The state of an aggregation moves on only if its batch is computed.
+                batch.write.save(format="noop", mode="append")
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(commit)
+    return start(writer, store.folder.path("checkpoint"), every)
 
 
 @contextmanager

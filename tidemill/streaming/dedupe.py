@@ -1,38 +1,62 @@
 """Removing repeats from a stream, in any order of arrival and with no state beyond a batch."""
 
-from pyspark.sql import DataFrame
+import uuid
+from posixpath import basename
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tidemill.sources.store import Change, TableStore
-from tidemill.streaming.batches import cached, store_batches
+from tidemill.sources.filesystem import Folder, temporary_subfolder
+from tidemill.streaming.batches import cached, start
 
+_TABLE = "table"
 _DIGEST = "row_digest"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DistinctPerDay:
-    """A stored table with the first copy of each row, where the date column ``day`` is part of it.
+    """The first copy of each row of a stream, where the date column ``day`` is part of the row.
 
-    The table itself is the memory. A batch is compared with the digests stored for its own days,
-    so a day that is over costs nothing, and a row that comes however late is still judged rightly.
+    ``<target>/table`` is an ordinary Parquet table, partitioned by that day, and is itself the
+    memory. A batch is compared with the digests stored for its own days. So a day that is over
+    costs nothing, and a row that comes however late is still judged rightly. The same comparison
+    makes a retry safe: whatever a stopped batch had stored already is a repeat the second time.
     """
 
-    def __init__(self, store: TableStore, table: str, day: str):
-        self._store, self._table, self._day = store, table, day
+    def __init__(self, spark: SparkSession, target: str, schema: str, day: str):
+        self._spark, self._folder = spark, Folder(spark, target)
+        self._schema, self._day = schema, day
+        self._table = Folder(spark, self._folder.path(_TABLE))
+        self._table.create()
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Append the rows of ``stream`` that the table does not hold yet."""
-        return store_batches(stream, self._store, self._append_new, every)
+        writer = stream.writeStream.foreachBatch(self._append_new)
+        return start(writer, self._folder.path("checkpoint"), every)
 
     def read(self) -> DataFrame:
         """The distinct rows so far."""
-        return self._store.read(self._table).drop(_DIGEST)
+        return self._stored(self._table.uri).select(*StructType.fromDDL(self._schema).names)
+
+    def _stored(self, *folders: str) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, {_DIGEST} binary")
+        return reader.option("basePath", self._table.uri).parquet(*folders)
 
-    def _append_new(self, batch: DataFrame, change: Change) -> None:
+    def _append_new(self, batch: DataFrame, batch_id: int) -> None:
         digest = F.unhex(F.sha2(F.to_json(F.struct(*batch.columns)), 256))
-        with cached(batch.distinct().withColumn(_DIGEST, digest)) as rows:
-            if self._table in change:
-                days = [day for (day,) in rows.select(self._day).distinct().collect()]
-                stored = change.partitions(self._table, days).select(_DIGEST)
-                rows = rows.join(stored, _DIGEST, "left_anti")
-            change.append(self._table, rows, partition_by=self._day)
+        with (
+            cached(batch.distinct().withColumn(_DIGEST, digest)) as rows,
+            temporary_subfolder(self._folder) as staging,
+        ):
+            days = (day or _NO_DAY for (day,) in rows.select(self._day).distinct().collect())
+            begun = filter(self._table.exists, (f"{self._day}={day}" for day in days))
+            stored = self._stored(*map(self._table.path, begun)).select(_DIGEST)
+            new = rows.join(stored, _DIGEST, "left_anti")
+            new.write.parquet(f"{staging}/new", partitionBy=self._day)
+
+            # A plain append could commit the leftovers of a crashed one along with its own files.
+            draft, name = f"{basename(staging)}/new", f"batch=b{batch_id}-{uuid.uuid4().hex[:12]}"
+            for day in self._folder.names(draft):
+                self._folder.rename(f"{draft}/{day}", f"{_TABLE}/{day}/{name}")

@@ -1,69 +1,47 @@
-"""Repeats a resumable job at an interval, for sources that cannot wake a stream themselves."""
+"""One long-lived stream for sources that cannot wake it themselves, such as a database table."""
 
-import threading
-from collections.abc import Callable
-from datetime import timedelta
 from typing import Self
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+_GLANCE_SECONDS = 0.05
+
+
+def with_ticks(stream: DataFrame) -> DataFrame:
+    """The same rows, in a stream that runs a batch at every trigger even if it has none."""
+    ticks = stream.sparkSession.readStream.load(
+        format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+    )
+    return stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
 
 
 class Polling:
-    """Calls ``poll`` in the background, with a pause of ``every``, until stopped or it fails.
+    """A running query over a stream :func:`with_ticks`. Leaving a ``with`` block stops it.
 
-    A failure is raised again to whoever waits. Leaving a ``with`` block stops the polling.
+    Such a query is never idle, so Spark's own ``processAllAvailable`` would wait for ever.
     """
 
-    def __init__(self, spark: SparkSession, poll: Callable[[], object], every: timedelta):
-        self._progress = threading.Condition()
-        self._stopping = threading.Event()
-        self._started = self._finished = 0
-        self._has_ended = False
-        self._failure: Exception | None = None
-        repeat = inheritable_thread_target(spark)(self._repeat)
-        threading.Thread(target=repeat, args=(poll, every), daemon=True).start()
+    def __init__(self, query: StreamingQuery):
+        self.query = query
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error) -> None:
-        self.stop()
+        self.query.stop()
 
     def catch_up(self) -> None:
-        """Wait until a poll that begins after this call has finished."""
-        with self._progress:
-            wanted = self._started + 1
-        self._wait_for(lambda: self._finished >= wanted)
-
-    def stop(self) -> None:
-        """Let the current poll finish, and start no other."""
-        self._stopping.set()
-        self.await_termination()
-
-    def await_termination(self) -> None:
-        """Wait until the polling has ended."""
-        self._wait_for(lambda: False)
-
-    def _wait_for(self, is_reached: Callable[[], bool]) -> None:
-        with self._progress:
-            self._progress.wait_for(lambda: self._has_ended or is_reached())
-        if self._failure is not None:
-            raise self._failure
-
-    def _repeat(self, poll: Callable[[], object], every: timedelta) -> None:
-        try:
-            while not self._stopping.is_set():
-                with self._progress:
-                    self._started += 1
-                poll()
-                with self._progress:
-                    self._finished += 1
-                    self._progress.notify_all()
-                self._stopping.wait(every.total_seconds())
-        except Exception as failure:
-            self._failure = failure
-        finally:
-            with self._progress:
-                self._has_ended = True
-                self._progress.notify_all()
+        """Wait for a batch that begins after this call to finish. A failure is raised here."""
+        wanted = self._last_batch() + 2
+        while self._last_batch() < wanted:
+            self._pause()
+
+    def _last_batch(self) -> int:
+        while (progress := self.query.lastProgress) is None:
+            self._pause()
+        return progress["batchId"]
+
+    def _pause(self) -> None:
+        if self.query.awaitTermination(_GLANCE_SECONDS):
+            raise RuntimeError("The stream was stopped before it had caught up.")
