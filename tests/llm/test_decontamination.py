@@ -1,9 +1,12 @@
 """All questions are made up for the tests."""
 
+import random
+import re
+
 import pytest
 
 from tests.llm.support import DOCS, cluttered, documents, prose
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import add_file, arrow_table, assert_same_rows, frame, run_sql, tuples
 from tidemill.llm import decontamination, queries
 
 QUESTION = (
@@ -87,6 +90,68 @@ def test_variants_of_questions_that_are_mostly_slots_are_found_whole(spark, plan
     assert sorted(tuples(found)) == [(n, *leak) for n, leak in enumerate(cases.values()) if leak]
 
 
+def test_slots_may_have_several_words_and_a_chance_likeness_is_no_leak(spark):
+    apples = "{0} has {2} apples and gives 2 to {1}. How many apples does {0} have left?"
+    train = "A train covers {} km in {} hours. What is its speed?"
+    items = [apples.format("Ann", "Tom", 5), train.format("two hundred and ten", 2)]
+    items += ["Who wrote Pride and Prejudice?", "Yes or no", "Paris", "?"]
+    cases = {
+        apples.format("Mary Jane", "John F. Smith", "twenty-five"): ([0], True, []),
+        f"If {apples.format('Dr. Li', 'Jean-Luc de Vries', '2 million')}": ([0], True, []),
+        train.format(60, "twenty-five"): ([1], True, []),
+        "Shakespeare was the man who wrote Romeo and Juliet.": ([], False, []),
+        "Who wrote Romeo and Juliet? Who wrote Pride and Prejudice?": ([2], True, []),
+        "PARIS: yes, or no? Paris!": ([], False, [3, 4]),
+        "Parisian yes or": ([], False, []),
+    }
+    benchmark = frame(spark, "item_id bigint, text string", enumerate(items))
+    found = decontamination.flag_documents(documents(spark, cases), benchmark)
+    shown = found.select("doc_id", "item_ids", "reparameterised", "mentioned_ids")
+    assert_same_rows(shown, [(n, *flags) for n, flags in enumerate(cases.values())])
+
+
+FILLERS = {
+    "name": ["Ann", "Bo", "Cy", "Mary Jane", "John Smith", "Jean-Luc", "Ana de Sousa"],
+    "number": ["3", "12", "4.5", "six", "twenty-five", "one hundred and two", "7 million"],
+    "unit": ["km", "miles", "hours", "kg", "euros", "litres", "days"],
+}
+
+
+def template_pattern(template):
+    """A slot takes any filler of its kind, and the same one again wherever it recurs."""
+    seen = set()
+
+    def slot(found):
+        kind, is_new = found[1], found[1] not in seen
+        seen.add(kind)
+        return f"(?P<{kind}>{'|'.join(FILLERS[kind])})" if is_new else f"(?P={kind})"
+
+    return re.compile(re.sub(r"<(\w+)>", slot, template))
+
+
+def test_the_query_agrees_with_a_plain_matcher_on_random_variants(spark, tmp_path):
+    chance = random.Random(7)
+    templates = [
+        " ".join(f"{prose(f'{n} {place}', 1)} <{kind}>" for place, kind in enumerate(kinds))
+        for n, kinds in enumerate(chance.sample([*FILLERS] * 2, 6) for _ in range(12))
+    ]
+
+    def filled(template, consistently):
+        values = {kind: chance.sample(FILLERS[kind], 2) for kind in FILLERS}
+        pick = (lambda kind: values[kind][0]) if consistently else (lambda kind: values[kind].pop())
+        return re.sub(r"<(\w+)>", lambda found: pick(found[1]), template)
+
+    items = [filled(template, True) for template in templates[:8]]
+    texts = [f"{prose(n, 9)} {filled(chance.choice(templates), n % 3)}." for n in range(200)]
+    add_file(tmp_path, "documents", arrow_table(DOCS, enumerate(texts)))
+    add_file(tmp_path, "benchmark", arrow_table("item_id bigint, text string", enumerate(items)))
+    patterns = list(enumerate(map(template_pattern, templates[:8])))
+    expected = [[n for n, pattern in patterns if pattern.search(text)] for text in texts]
+    assert 60 < sum(map(len, expected)) < 120
+    found = queries.benchmark_leaks(spark, str(tmp_path)).select("doc_id", "item_ids")
+    assert_same_rows(found, enumerate(expected))
+
+
 def test_a_stock_phrase_pairs_nothing_by_itself_but_still_counts_in_a_leak(spark, monkeypatch):
     short_lead, long_lead = prose("short", 12), prose("long", 13)
     items = [(n, f"{short_lead} {prose(n, 20)}") for n in range(200)]
@@ -130,5 +195,5 @@ def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark, benchmark):
 
 def test_empty_tables(spark, benchmark):
     flags = decontamination.flag_documents(documents(spark, [ORIGINAL]), benchmark.where("false"))
-    assert tuples(flags) == [(0, False, [], 0.0, False)]
+    assert tuples(flags) == [(0, False, [], 0.0, False, [])]
     assert decontamination.flag_documents(documents(spark, []), benchmark).count() == 0

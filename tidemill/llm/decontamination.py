@@ -4,7 +4,11 @@ Texts become *templates*: lower-case words without punctuation, with a typed pla
 number, name and unit. Template windows of documents are hash-joined with those of the items. The
 windows that agree at one offset form an *alignment*, which binds each slot of the item to a word
 of the document. A true variant of a question binds consistently, turning every "Ann" into "Bob";
-text that merely has the same shape does not, and is not counted.
+text that merely has the same shape does not, and is not counted. A text with a name or a number of
+several words is read a second time with each as one slot, so that "Ann" can become "Mary Jane".
+
+Many sentences fit a short template by chance, so a variant also needs *evidence*. Kept words give
+it, telling ones more than common ones, and so does a changed slot that recurs with its new value.
 
 A window of nothing but slots, such as a row of figures, has a shape that proves nothing. Alone it
 matches only verbatim, but by its template it extends any alignment that has a fixed word.
@@ -15,6 +19,7 @@ only in the pairs that some other window has brought together, which loses no ma
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -23,10 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import only, row_key, text_or_empty, without
-from tidemill.operators.aggregates import count_by_key
+from tidemill.operators.aggregates import count_by_key, last_per_key
 from tidemill.operators.frames import Routed, evaluate_once, route
 from tidemill.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup, lookup_measured
-from tidemill.workspace import materialize, stash
+from tidemill.workspace import materialize
 
 # A window that the benchmark holds more often than this is a stock phrase.
 STOCK_USES = 16
@@ -34,6 +39,12 @@ STOCK_USES = 16
 # A variant keeps so many words besides numbers. Unrelated lists share one, such as their "and".
 _KEPT_WORDS = 2
 
+# The evidence of a kept word that is telling or common, and of a changed slot that recurs or not.
+_TELLING, _COMMON, _CONFIRMED, _REFILLED = 2.0, 1.0, 2.0, 0.5
+
+# Added to the positions of a text's second reading, so that no alignment mixes the two.
+_SECOND_READING = 2**30
+
 # Numbers that are usually written out.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -59,6 +70,15 @@ SENTENCE_OPENERS = """
 
 # Letters and digits; a point, comma, colon or slash between digits stays inside the number.
 _TOKEN = r"[\p{L}\p{M}\p{N}]++(?:(?<=[0-9])[.,:/][0-9][\p{L}\p{M}\p{N}]*+)*+"
+_NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})\b)[\p{{L}}\p{{M}}]++"
+_NAME_JOINT = r"(?:[ -]| (?:van|von|de|da|del|bin) | \p{Lu}\. |(?<=\b(?:Mrs?|Ms|Dr))\. )"
+_NUMBER = rf"(?i:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{N}}])"
+_NUMBER_JOINT = r"(?:[ -]|(?<=hundred|thousand|llion) and )"
+# The same, but a name or a number of several words is one token.
+_JOINED_TOKEN = (
+    rf"(?:{_NUMBER}|[0-9]++(?:\.[0-9]++)?)(?:{_NUMBER_JOINT}{_NUMBER})++"
+    rf"|{_NAME}(?:{_NAME_JOINT}{_NAME})++|{_TOKEN}"
+)
 
 
 @dataclass(frozen=True)
@@ -66,9 +86,10 @@ class Matching:
     """What counts as a leak.
 
     An item is compared in windows of ``window`` words, or as a whole if it is shorter; one of
-    fewer than ``min_item_words`` is too general to tell and never matches. Its consistent
-    alignments must cover ``min_words`` of its words or the share ``min_coverage`` of them. An
-    alignment is consistent when that share ``min_consistency`` of its slots rebinds no value.
+    fewer than ``min_item_words`` is too general to be a leak, and is only *mentioned*. Its
+    consistent alignments must cover ``min_words`` of its words or the share ``min_coverage`` of
+    them. An alignment is consistent when the share ``min_consistency`` of its slots rebinds no
+    value. A variant needs ``min_evidence``, to which a common word adds 1 and a telling one 2.
     """
 
     window: int = 8
@@ -76,6 +97,7 @@ class Matching:
     min_words: int = 13
     min_coverage: float = 0.8
     min_consistency: float = 0.8
+    min_evidence: float = 10
 
 
 def find_leaks(
@@ -90,7 +112,8 @@ def find_leaks(
     Gives ``doc_id``, ``item_id``, ``matched_words``, their ``coverage`` of the item, whether any
     slot was changed (``reparameterised``) and the document's ``key``. Null and empty texts match
     nothing, null ids are reported as null, and repeated rows of either table count once.
-    ``broadcast_bytes`` and ``stock_uses`` choose the plan, and never change the result.
+    Texts of any length are read whole, an empty table gives no rows, and further columns are
+    ignored. ``broadcast_bytes`` and ``stock_uses`` choose the plan, and never change the result.
     """
     index = materialize(_item_windows(benchmark, matching))
     widths = [row.width for row in index.select("width").distinct().collect()] or [matching.window]
@@ -102,7 +125,8 @@ def find_leaks(
 
     def windows_of(texts: DataFrame) -> DataFrame:
         templates = _templates(texts).withColumn("width", F.explode(F.lit(widths)))
-        return _windows(templates, matching.window)
+        start = F.col("start") + F.col("reading") * _SECOND_READING
+        return _windows(templates, matching.window).withColumn("start", start).drop("reading")
 
     def windows_for(wanted: DataFrame) -> DataFrame:
         return windows_of(only(rows, F.col("key"), materialize(wanted.select("key").distinct())))
@@ -117,13 +141,13 @@ def find_leaks(
         hits = lookup(windows_of(rows), index, "window", "inner")
 
     if not stock.isEmpty():
-        hits = stash(hits)
+        hits = materialize(hits)
         wanted = lookup(hits.select("key", "item").distinct(), stock, "item", "inner")
         phrases = only(windows_for(wanted), F.col("window"), stock.select("window").distinct())
         hits = hits.unionByName(phrases.join(wanted, ["key", "window"]))
 
     if not slot_runs.isEmpty():
-        hits = stash(hits)
+        hits = materialize(hits)
         seeds = hits.where("shape IS NULL").select("key", "item", _offset()).distinct()
         wanted = lookup(seeds, slot_runs, "item", "inner")
         wanted = wanted.withColumn("start", F.col("item_start") + F.col("offset")).drop("offset")
@@ -137,7 +161,8 @@ def flag_documents(
 ) -> DataFrame:
     """Every row's ``doc_id``, ``contaminated``, ``item_ids``, ``coverage``, ``reparameterised``.
 
-    ``coverage`` is that of the best covered item, and 0 in a clean document.
+    ``coverage`` is that of the best covered item, and 0 in a clean document. ``mentioned_ids``
+    lists the items that stand in the text word for word, but are too short to contaminate it.
     """
     found = materialize(
         find_leaks(docs, benchmark, matching)
@@ -148,12 +173,14 @@ def flag_documents(
             F.bool_or("reparameterised").alias("reparameterised"),
         )
     )
-    return lookup_measured(docs.select(row_key("text").alias("key")), found, "key").select(
+    flagged = lookup_measured(docs.select(row_key("text").alias("key")), found, "key")
+    return lookup_measured(flagged, _mentions(docs, benchmark, matching), "key").select(
         "key.doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.zeroifnull("coverage").alias("coverage"),
         F.col("reparameterised").eqNullSafe(True).alias("reparameterised"),
+        F.coalesce("mentioned_ids", F.array()).alias("mentioned_ids"),
     )
 
 
@@ -165,12 +192,56 @@ def drop_contaminated(
     return without(docs, row_key("text"), materialize(leaked))
 
 
+def _mentions(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """For each ``key`` with any, the ``mentioned_ids`` of the items that are too short to leak."""
+    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0).alias("words")
+    items = benchmark.select("item_id", words).withColumn("width", F.size("words"))
+    items = items.where(F.col("width").between(1, matching.min_item_words - 1))
+    widths = [row.width for row in items.select("width").distinct().collect()]
+    phrases = items.groupBy(F.xxhash64("words").alias("phrase"))
+    phrases = materialize(phrases.agg(F.collect_set("item_id").alias("item_ids")))
+
+    texts = docs.where(F.lit(bool(widths))).select(row_key("text").alias("key"), words)
+    starts = evaluate_once(texts, "words").select("*", F.posexplode("words").alias("start", "word"))
+    hashes = (F.xxhash64(F.slice("words", F.col("start") + 1, width)) for width in widths or [1])
+    windows = starts.select("key", F.explode(F.array(*hashes)).alias("phrase"))
+    found = lookup_measured(windows, phrases, "phrase", "inner")
+    by_text = found.select("key", F.explode("item_ids").alias("item_id")).groupBy("key")
+    return materialize(by_text.agg(F.sort_array(F.collect_set("item_id")).alias("mentioned_ids")))
+
+
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-case ``words`` and their ``template``, position by position."""
-    written = rows.withColumn("written", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    lowered = written.withColumn("words", F.transform("written", lambda word: F.lower(word)))
-    typed = lowered.withColumn("template", F.zip_with("written", "words", _placeholder))
-    return evaluate_once(typed.drop("text", "written"), "words", "template")
+    """Replace ``text`` by each ``reading`` of it: lower-case ``words`` and their ``template``."""
+    text = F.col("text")
+    has_joined_names = text.rlike(rf"\p{{Lu}}\p{{Ll}}[\p{{L}}\p{{M}}]*+{_NAME_JOINT}\p{{Lu}}")
+    plain = evaluate_once(rows.withColumn("plain", _reading(text, _TOKEN)), "plain")
+    may_join = has_joined_names | F.array_contains("plain.template", "<number>")
+    both = F.array("plain", F.when(may_join, _reading(text, _JOINED_TOKEN)))
+    readings = F.posexplode(F.array_distinct(F.array_compact(both))).alias("reading", "read")
+    return plain.select(*rows.drop("text").columns, readings).select("*", "read.*").drop("read")
+
+
+def _reading(text: Column, token: str) -> Column:
+    def described(written: Column) -> Column:
+        return _let(
+            F.transform(written, lambda word: F.lower(word)),
+            lambda words: F.struct(
+                words.alias("words"), F.zip_with(written, words, placeholder).alias("template")
+            ),
+        )
+
+    def placeholder(written: Column, word: Column) -> Column:
+        if token == _JOINED_TOKEN:
+            written, word = (F.substring_index(each, " ", -1) for each in (written, word))
+            written, word = (F.substring_index(each, "-", -1) for each in (written, word))
+        return _placeholder(written, word)
+
+    return _let(F.regexp_extract_all(text, F.lit(token), 0), described)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _placeholder(written: Column, word: Column) -> Column:
@@ -217,7 +288,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     sized = items.where(length >= matching.min_item_words).withColumns(
         {"item_length": length, "width": F.least(length, F.lit(matching.window))}
     )
-    windows = _windows(sized, matching.window).drop("template").distinct()
+    windows = _windows(sized, matching.window).drop("template", "reading").distinct()
     return windows.withColumnsRenamed({"start": "item_start", "words": "item_words"})
 
 
@@ -263,7 +334,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         .withColumn("slots", F.filter("pairs", lambda each: each["template"].startswith("<")))
     )
     bindings = F.transform(
-        "slots", lambda slot: F.concat_ws(" ", slot["item_words"], slot["words"])
+        "slots", lambda slot: F.concat_ws("=", slot["item_words"], slot["words"])
     )
     rebound = F.size(F.array_distinct(bindings)) - F.size(F.array_distinct("slots.item_words"))
     slots = F.size("slots")
@@ -272,25 +343,52 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
     return aligned.where(F.col("verbatim") | (F.size(kept) >= _KEPT_WORDS)).withColumns(
         {
-            "positions": F.col("pairs.position"),
+            "positions": F.transform("pairs", _with_evidence),
             "consistency": F.when(slots > 0, (slots - rebound) / slots).otherwise(1),
             "changed": F.exists("slots", lambda slot: slot["item_words"] != slot["words"]),
         }
     )
 
 
+def _with_evidence(pair: Column) -> Column:
+    word, is_kept = pair["words"], pair["words"] == pair["item_words"]
+
+    def confirms(slot: Column) -> Column:
+        binds_alike = (slot["item_words"] == pair["item_words"]) & (slot["words"] == word)
+        return binds_alike & (slot["position"] < pair["position"])
+
+    evidence = (
+        F.when(is_kept, F.when(word.isin(SENTENCE_OPENERS), _COMMON).otherwise(_TELLING))
+        .when(F.exists("slots", confirms), _CONFIRMED)
+        .otherwise(_REFILLED)
+    )
+    return F.struct(pair["position"].alias("position"), evidence.alias("evidence"))
+
+
 def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
-    matched = (
+    """Each reading of an item has its own length. Of those that leak, the best covered counts."""
+    reading = ["key", "item", "item_length"]
+    by_word = (
         alignments.where(F.col("consistency") >= matching.min_consistency)
-        .select("key", "item", "item_length", "changed", F.explode("positions").alias("position"))
-        .groupBy("key", "item", "item_length")
-        .agg(
-            F.size(F.collect_set("position")).alias("matched_words"),
-            F.bool_or("changed").alias("reparameterised"),
-        )
-        .withColumn("coverage", F.col("matched_words") / F.col("item_length"))
+        .select(*reading, "changed", F.inline("positions"))
+        .groupBy(*reading, "position")
+        .agg(F.max("evidence"), F.bool_or("changed"), F.bool_or(~F.col("changed")))
+        .toDF(*reading, "position", "evidence", "changed", "copied")
+    )
+    matched = by_word.groupBy(*reading).agg(
+        F.count("*").cast("int").alias("matched_words"),
+        (F.count("*") / F.col("item_length")).alias("coverage"),
+        F.bool_or("changed").alias("reparameterised"),
+        F.count_if("copied").alias("copied_words"),
+        F.sum("evidence").alias("evidence"),
     )
-    is_long = F.col("matched_words") >= matching.min_words
-    return matched.where(is_long | (F.col("coverage") >= matching.min_coverage)).select(
+
+    def suffice(words: str) -> Column:
+        is_long = F.col(words) >= matching.min_words
+        return is_long | (F.col(words) / F.col("item_length") >= matching.min_coverage)
+
+    is_variant = suffice("matched_words") & (F.col("evidence") >= matching.min_evidence)
+    leaks = matched.where(suffice("copied_words") | is_variant)
+    return last_per_key(leaks, ["key", "item"], F.struct("coverage", "item_length")).select(
         "key.doc_id", "item.item_id", "matched_words", "coverage", "reparameterised", "key"
     )
