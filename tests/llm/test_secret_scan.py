@@ -1,12 +1,15 @@
 """Every key and password here is made up for the tests and opens nothing."""
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, final_plan, frame, run_sql, tuples
-from tidemill.llm import secret_scan
+from tidemill.llm import queries, secret_scan
 from tidemill.llm.corpus import read_table
+from tidemill.llm.secret_scan.features import feature_array
 
 HEX, MIXED = "9f2c4e81d07ab35f6c1e8d94b2a7053fe6d1c480", "q7Zp2LxV9mKd4TbW8nRc3YhF6sJg1UeA"
 SECRETS = [
@@ -20,6 +23,17 @@ SECRETS = [
         f"-----BEGIN RSA PRIVATE KEY-----\n{MIXED}\n{MIXED}\n-----END RSA PRIVATE KEY-----",
     ),
     (prose(1, 50_000) + " secret: {}", MIXED),
+    ('api_key = "{}"', "a8Fk2Lq9Zx4Rt7"),
+    ("password" + " " * 70 + '= "{}"', "Xk9fP2qaL7zW"),
+    ("['password' => '{}', 'user' => 'ada']", "Xk9fP2qaL7zW"),
+    ('password := "{}"', "Xk9fP2qa;qL7zWu81"),
+    ("db:\n  password:\t{}\n  port: 5432", "Xk9fP2qaL7zW"),
+    ("<user>ada</user><password>{}</password>", "Xk9fP2qaL7zW"),
+    ('production_database_password="{}"', "Xk9,fP2;qL7zW"),
+    ('settings["pwd"] = "{}"', 'Xk9\\"fP2 qL7zW'),
+    ("Server=db;Password={};Timeout=30", "Xk9#fP2qL7"),
+    ('auth_url = "https://ada:{}@shop.example/"', MIXED * 9),
+    ('command: "export TOKEN={} && run"', MIXED),
 ]
 HARMLESS = [
     f"fixed in commit {HEX}.",
@@ -28,7 +42,10 @@ HARMLESS = [
     "token = AbstractRequestHandlerFactory()",
     "the Donaudampfschifffahrtsgesellschaft has 4845168114407329 shares",
     "https://shop.example/docs/getting-started/first-steps",
+    'Note: meet at 12:30. The key: patience. {"key": "Enter", "size": 10, "token": null}',
+    'password = None\nlabels = {"password": "Enter your password"}',
     "a" * 100_000,
+    "a" + " " * 100_000,
     "",
     None,
 ]
@@ -57,6 +74,13 @@ def test_findings_say_where_each_secret_stands(spark, forest):
     assert all(texts[row.doc_id].startswith(row.value, row.start) for row in found)
 
 
+def test_a_value_of_any_length_is_proposed_whole(spark, forest):
+    value = "a.b" * 50_000
+    texts = [layout.format(value) for layout in ("key={}", "pwd: '{}'", "ftp://me:{}@host")]
+    found = secret_scan.list_findings(documents(spark, texts), forest)
+    assert tuples(found.select("value")) == [(value,)] * 3
+
+
 def test_keys_assigned_to_long_names_are_redacted(spark, forest):
     # Made-up keys without a vendor prefix, so that only the name gives them away.
     assigned = [
@@ -91,6 +115,26 @@ def test_the_sample_tokens_are_found_in_the_jvm_without_a_shuffle(spark, tables,
     assert tuples(secret_scan.scan_documents(documents(spark, []), forest)) == []
 
 
+def test_the_query_scores_as_the_fitted_model_does(spark, tmp_path, monkeypatch):
+    models, fit = [], RandomForestClassifier.fit
+
+    def fit_and_keep(*arguments):
+        models.append(fit(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_keep)
+    docs = documents(spark, TEXTS).select("doc_id", "text", "source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scanned = queries.secret_findings(spark, str(tmp_path)).where("n_candidates > 0")
+
+    candidates = secret_scan.list_findings(docs, secret_scan.Forest(("0D",)))
+    features = feature_array(*map(F.col, ("value", "before", "after", "path")))
+    judged = models[0].transform(candidates.withColumn("features", array_to_vector(features)))
+    score = vector_to_array("probability")[1]
+    expected = judged.groupBy("doc_id").agg(F.count("*"), F.count_if(score >= 0.5), F.max(score))
+    assert_same_rows(scanned.select("doc_id", "n_candidates", "n_secrets", "max_score"), expected)
+
+
 def test_the_forest_follows_reviewed_findings_and_needs_both_labels(spark):
     rows = [(HEX, "key=", None, path, path == ".env") for path in [".env", "tests/a.py"] * 20]
     schema = "value string, before string, after string, path string, is_secret boolean"

@@ -9,17 +9,52 @@ from pyspark.sql import functions as F
 # How many characters on either side of a candidate are its neighbourhood.
 CONTEXT_CHARS = 48
 
-# A private key block; the password of a URL; whatever is assigned to a password; any long token.
+_PASSWORD_NAME = r"(?<=(?i:passw(?:or)?d|passphrase|pwd|secret)s?\d{0,2})"
+_SECRET_NAME = (
+    r"(?<=(?i:(?:passw(?:or)?d|pwd)\w{0,24}"
+    r"|(?:passphrase|pass|secret|token|key|credential|auth)s?\d{0,2}))"
+)
+# What stands between a name and its value, and between a URL's scheme and its password.
+_SEPARATOR = r"""["'\]]{0,2}+[ \t]*+(?:=>|:=|={1,3}+|:(?!//))"""
+_ASSIGNING = rf"""(?>{_SEPARATOR})[ \t]*+["'`]?+(?:Bearer |Basic )?+"""
+_URL_USER = r"://[^\s:@/]*+:"
+
+_KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----|(?:\s++[\w+/=]{16,}+)*+)"
+)
+_TOKEN_END = rf"(?:\.[\w+/-]{{16,}}+)*+(?:(?==)(?!{_SECRET_NAME})={{1,2}})?+"
+# A bare value ends before white space, closing punctuation, or the next "name=" of a list. A call
+# is no value.
+_BARE = r"""(?![A-Za-z_.]++[(\[])(?:[^\s"'`<,;&.)]|[,;&.)](?!\w++=|[,;.)]?(?:[\s"']|$)))++"""
+
+
+def _quoted(excluded: str) -> str:
+    """A value up to its closing quote, which a backslash escapes."""
+    return "|".join(rf"(?<={q})(?:[^{q}\\{excluded}]|\\.)++(?={q})" for q in "\"'`")
+
+
+# A secret's name takes its whole value, a password's even with spaces. Any other name takes just a
+# token, so that a harmless value never hides a secret inside it.
+_TO_VALUE = rf"{_ASSIGNING}(?!-----BEGIN|\w++://)"
+_ASSIGNED = [
+    "{}{}(?:{})".format(_PASSWORD_NAME, _TO_VALUE, _quoted(r"\n")),
+    "{}{}(?:{}|{})".format(_SECRET_NAME, _TO_VALUE, _quoted(r"\s"), _BARE),
+    rf"{_TO_VALUE}[\w+/-]++{_TOKEN_END}",
+]
+
+# A private key block; the password of a URL; an assigned value; a secret element; any long token.
 CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
-        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----|(?:\s++[\w+/=]{16,}+)*+)",
-        r"(?<=:)(?=[^\s:@/]{3,200}@)(?<=://[\w.%+-]{0,64}:)[^\s:@/]++",
-        r"""(?<=[=:"' ])(?<=[=:]|[=:]["' ]|[=:] ["'])"""
-        r"""(?<=(?i:password|passwd|passphrase|pwd|secret)["']? ?[=:] ?["']?)[^\s"',;]{6,}+""",
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w+/-]{16,}+)*+={0,2}",
+        _KEY_BLOCK,
+        rf"""{_URL_USER}[^\s/"'<>]+(?=@)""",
+        rf"(?!\w)(?<=\w)(?={_SEPARATOR})(?:{'|'.join(_ASSIGNED)})",
+        rf"(?=>){_SECRET_NAME}>[^<\n]++(?=</)",
+        rf"(?<![\w+/-])[\w+/-]{{16,}}+{_TOKEN_END}",
     ]
 )
+# The part of a match that comes before the candidate itself.
+LEAD = rf"^(?:{_URL_USER}|{_ASSIGNING}|>)?"
 
 # Words that identifiers, paths and placeholders are made of, and random keys are not.
 DICTIONARY = """
@@ -51,7 +86,7 @@ _KEY_PREFIX = (
     r"^(-----BEGIN|A[KS]IA[0-9A-Z]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-"
     r"|AIza|hf_|npm_|eyJ)"
 )
-_STAND_IN = r"^[$%{<\[]|^[\w.]+[(\[]|^[a-z_]+\.[a-z_.]+$|([xX*0.])\1{4}"
+_STAND_IN = r"^(?:[$%]?[{(<\[]|[$%][A-Za-z_]+%?$)|^[A-Za-z_.]+[(\[]|^[a-z_]+\.[a-z_.]+$|([xX*0.])\1{4}"
 _SETTINGS_PATH = r"(?i)\.env|config|settings|credential|secret|deploy|\.(ya?ml|ini|properties|pem)$"
 _SAMPLE_PATH = r"(?i)test|example|sample|fixture|docs?/|readme|changelog|lock|\.sum$"
 _CLASSES = ("[a-z]+", "[A-Z]+", "[0-9]+", "[^a-zA-Z0-9]+")
@@ -73,14 +108,18 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
         "digit_share": share("[0-9]"),
         "capital_share": share("[A-Z]"),
         "separator_share": share("[-_/.]"),
+        "symbol_share": share(r"[^\w\s/.-]"),
+        "space_share": share(r"\s"),
+        "character_classes": reduce(add, (value.rlike(each).cast("int") for each in _CLASSES)),
         "dictionary_coverage": share(f"(?i){longest_first}"),
         "has_key_prefix": value.rlike(_KEY_PREFIX),
         "is_placeholder": value.rlike(f"{_STAND_IN}|(?i:{PLACEHOLDER_WORDS})"),
         "in_settings_path": path.rlike(_SETTINGS_PATH),
         "in_sample_path": path.rlike(_SAMPLE_PATH),
-        "is_assigned": before.rlike(r"""[=:]\s*["']?$"""),
+        "is_assigned": before.rlike(r"""[=:>]\s*["'`]?$"""),
+        "is_quoted": before.rlike("[\"'`>]$") & after.rlike("^[\"'`<]"),
         "is_url_password": before.rlike(r"://[^\s/]*:$") & after.startswith("@"),
-        "follows_password_word": last_word.rlike("(?i)passw|passphrase|pwd"),
+        "follows_password_word": last_word.rlike("(?i)passw|passphrase|pwd|_pass$"),
         "follows_secret_word": last_word.rlike(f"(?i){SECRET_WORDS}"),
         "follows_harmless_word": last_word.rlike(f"(?i){HARMLESS_WORDS}"),
         "near_secret_word": before.rlike(f"(?i)({SECRET_WORDS}).{{0,16}}$"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import row_key, text_or_empty
-from tidemill.llm.secret_scan.features import CANDIDATE, CONTEXT_CHARS, feature_array
+from tidemill.llm.secret_scan.features import CANDIDATE, CONTEXT_CHARS, LEAD, feature_array
 from tidemill.llm.secret_scan.forest import Forest
 from tidemill.operators.frames import evaluate_once, unused_name
 
@@ -19,7 +19,9 @@ def scan_documents(
 
     Gives ``doc_id``, ``n_candidates``, ``n_secrets``, ``has_secret``, the ``max_score`` (0 without
     candidates) and the redacted ``text``. A null text has no candidates and stays null, and a null
-    path is empty. Rows are judged one by one, so repeated rows get repeated answers.
+    path is empty. Rows are judged one by one, so repeated rows get repeated answers. Texts and
+    values of any length are read whole, an empty table gives no rows, and further columns are
+    ignored.
     """
     scanned = _scanned(docs.select("doc_id", "text", text_or_empty(path).alias("path")), forest)
     scan = F.col("scan")
@@ -81,8 +83,13 @@ def _scanned(
     """Add a struct of the candidate ``values``, the ``gaps`` around them and their ``scores``."""
     scan, described = F.col(name), unused_name(rows, "features")
     rows = rows.withColumn(name, F.regexp_extract_all(text_or_empty(), F.lit(CANDIDATE), 0))
-    gaps = F.when(F.size(scan) > 0, F.split("text", CANDIDATE))
-    rows = rows.withColumn(name, F.struct(scan.alias("values"), gaps.alias("gaps")))
+    gaps = F.zip_with(
+        F.when(F.size(scan) > 0, F.split("text", CANDIDATE)),
+        scan,
+        lambda gap, match: F.concat_ws("", gap, F.regexp_extract(match, LEAD, 0)),
+    )
+    values = F.transform(scan, lambda match: F.regexp_replace(match, LEAD, ""))
+    rows = rows.withColumn(name, F.struct(values.alias("values"), gaps.alias("gaps")))
     rows = evaluate_once(rows, name).withColumn(name, _with_edges(scan))
     candidates = F.transform(
         scan["values"], lambda value, n: F.struct(value.alias("value"), *_neighbourhood(scan, n))
@@ -114,7 +121,9 @@ def _neighbourhood(scan: Column, n: Column) -> tuple[Column, Column]:
     reach = F.lit(CONTEXT_CHARS)
     count = F.least(n, reach)
     earlier = F.array_join(F.slice(scan["tails"], n - count + 1, count), "")
-    before = F.right(F.concat(earlier, F.get(scan["gaps"], n)), reach)
+    # Blanks that align a value must not push its name out of sight.
+    gap = F.regexp_replace(F.get(scan["gaps"], n), r"[ \t]{2,}", " ")
+    before = F.right(F.concat(earlier, gap), reach)
     after = F.left(F.array_join(F.slice(scan["heads"], n + 2, reach), ""), reach)
     return before.alias("before"), after.alias("after")
 

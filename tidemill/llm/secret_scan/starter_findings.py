@@ -18,7 +18,12 @@ _KEY_LEADS = [
     "Authorization: Bearer ", "?access_token=", "the API key is ", "x-auth-token: ", "--token ",
     "aws_secret_access_key = ", "credentials: ", "my token is ",
 ]
-_PASSWORD_LEADS = ['password = "', "DB_PASSWORD=", '"passwd": "', "pwd: ", "Password: ", "secret: "]
+_SHORT_KEY_LEADS = ['api_key = "', "TOKEN=", "'token' => '", "<apiKey>", "authKey := `", "key: '"]
+_PASSWORD_LEADS = [
+    'password = "', "DB_PASSWORD=", '"passwd": "', "pwd: ", "Password: ", "secret: ", "<password>",
+    "'password' => '", 'password := "', "password:\t", "db_pass = '",
+]
+_FIELD_LEADS = ["name = ", 'value: "', "Note: ", "at 12:", '"size": ', "?page=", 'class="', "id: "]
 _URL_LEADS = ["postgres://app:", "https://deploy:", "redis://:", "mongodb+srv://admin:"]
 _HARMLESS_LEADS = [
     "commit ", "sha256: ", 'checksum = "', '"integrity": "', "ETag: ", "request_id=", '"id": "',
@@ -33,10 +38,12 @@ _PLACEHOLDERS = [
     "<password>", "changeme", "********", "os.environ[", "get_secret(", "{{vault.token}}",
     "sk-xxxxxxxxxxxxxxxxxxxxxxxx", "0000000000000000", "example-token-1234", "self.password",
 ]
+_SETTINGS = ["true", "None", "null", "string", "required", "Enter", "utf-8", "RS256", "v2"]
+_MESSAGES = ["Enter the", "must have 8 characters for", "Forgot your", "invalid", "Please choose a"]
 _PATHS = ["", "", "", "crawl", "src/client.py", "notes.txt"]
 _SETTINGS_PATHS = [".env", "config/production.yml", "deploy/values.yaml"]
 _SAMPLE_PATHS = ["README.md", "docs/setup.md", "package-lock.json", "tests/fixtures/users.json"]
-_TAILS = ["", '"', "'\n", '",', " and more", "\n", "."]
+_TAILS = ["", '"', "'\n", '",', " and more", "\n", ".", "</value>"]
 
 
 def starter_findings(spark: SparkSession, per_family: int = 200) -> DataFrame:
@@ -61,21 +68,46 @@ def starter_findings(spark: SparkSession, per_family: int = 200) -> DataFrame:
         F.concat(F.lit("AKIA"), F.upper(F.left(mixed, F.lit(16)))),
         F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.repeat("encoded", 20)),
     ]
+    long_key = F.repeat(mixed, _choice([1, 2, 9], "repeats", "int"))
     passwords = [
         F.left(mixed, _choice([8, 10, 12, 14], "short", "int")),
         F.concat(F.get("parts", 0), F.left(digits, F.lit(3)), _choice(["", "!", "#"], "mark")),
     ]
+    marks = _choice([*",;&#!@$%^*+=:?~"], "inner mark")
+    marked_passwords = [
+        F.concat(F.left(mixed, F.lit(n)), marks, F.substring(mixed, n + 1, length))
+        for n, length in ((4, 5), (8, 8))
+    ]
+    marked_passwords.append(F.array_join(F.split(F.left(mixed, F.lit(11)), r"(?<=\G.{4})"), ";"))
+    passphrase = F.concat_ws(" ", F.initcap(F.array_join("parts", " ")), F.left(mixed, F.lit(4)))
+    messages = [
+        F.concat_ws(" ", _choice(_MESSAGES, "message"), subject)
+        for subject in (F.col("parts"), _choice(["password", "new password", "secret"], "subject"))
+    ]
     camel_case = F.replace(F.initcap(F.array_join("parts", " ")), F.lit(" "))
     foreign_word = F.translate(F.left(hexadecimal, F.lit(24)), "0123456789", "eiounrstlh")
     names = [camel_case, *(F.array_join("parts", separator) for separator in ("_", "-", "/"))]
     prose = [foreign_word, F.initcap(foreign_word), F.upper(foreign_word), digits]
+    short_word = F.left(foreign_word, _choice([1, 2, 3, 5, 7, 9, 12], "word length", "int"))
+    plain_values = [
+        short_word,
+        F.initcap(short_word),
+        F.left(digits, _choice([1, 2, 3, 4], "number length", "int")),
+        _choice(_SETTINGS, "setting"),
+        F.array_join(F.slice("parts", 1, 2), "_"),
+    ]
     uuid = F.regexp_replace(noise, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
     families = [
         (True, [*random_keys, uuid], _KEY_LEADS, _TAILS),
         (True, marked_keys, _KEY_LEADS + _PLAIN_LEADS, _TAILS),
-        (True, [*passwords, mixed], _PASSWORD_LEADS, _TAILS),
-        (True, passwords, _URL_LEADS, ["@db.example.com/app"]),
+        (True, [*passwords, *marked_passwords, mixed], _PASSWORD_LEADS, _TAILS),
+        (True, [passwords[0], marked_passwords[1]], _SHORT_KEY_LEADS, _TAILS),
+        (True, [passphrase], ['passphrase = "', "password: '"], ['"', "'"]),
+        (True, [*passwords, marked_passwords[0], long_key], _URL_LEADS, ["@db.example.com/app"]),
+        (False, [passwords[0], *plain_values], _FIELD_LEADS + _HARMLESS_LEADS, _TAILS),
+        (False, plain_values, _KEY_LEADS + _SHORT_KEY_LEADS + ["secret: ", "password = "], _TAILS),
+        (False, messages, ['password = "', '"password": "', "secret: '"], ['"', "'"]),
         (False, [*random_keys, uuid], _HARMLESS_LEADS + _PLAIN_LEADS, _TAILS),
         (False, names, _KEY_LEADS + _PLAIN_LEADS + _HARMLESS_LEADS, _TAILS),
         (False, prose, [*_PLAIN_LEADS, "the key to ", "author ", "token "], _TAILS),
