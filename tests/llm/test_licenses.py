@@ -1,7 +1,12 @@
+import random
+from pathlib import Path
+
+import pytest
+
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, final_plan, run_sql, tuples
 from tidemill.llm import queries
-from tidemill.llm.licenses import scan_licenses
+from tidemill.llm.licenses import catalogue, scan_licenses
 
 GRANT = "Redistribution and use in source and binary forms, with or\n * without modification:"
 SOURCE = "1. Redistributions of source code must retain the above notice."
@@ -25,6 +30,15 @@ CASES = {
     "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
     "International License.": ["CC-BY-NC-SA-4.0"],
     "It is not licensed under the GPL. It is released under the MIT License.": ["MIT"],
+    "// SPDX-License-Identifier: MIT\npragma solidity ^0.8.0;": ["MIT"],
+    "Name: mill\nLicense: MIT\nAuthor: Ada": ["MIT"],
+    '{"name": "mill", "license": "ISC", "main": "index.js"}': ["ISC"],
+    "MIT License\nSee the file for details.": ["MIT"],
+    "# The MIT License (MIT)\r\nCopyright (c) Mill. All rights reserved.": ["MIT"],
+    "It is not licensed under the GPL, but is released under the MIT license": ["MIT"],
+    "It is not licensed under the GPL or the LGPL but under the zlib licence.": ["Zlib"],
+    "The DNS software is distributed by ISC.": [],
+    "The MIT License is short.": [],
     "She studied the MIT License and the GPL at MIT.": [],
     "Ports are provided by MIT researchers.": [],
     f"{prose(1, 50_000)} ALL RIGHTS RESERVED": ["LicenseRef-All-Rights-Reserved"],
@@ -58,5 +72,56 @@ def test_the_sample_licence_lines_are_all_recognised(spark, tables):
     assert_same_rows(queries.stated_licenses(spark, tables).select("doc_id", "licenses"), expected)
 
 
+def test_whole_standard_texts_give_their_own_licence_alone(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-2.0")} | {"BSD": "BSD-3-Clause"}
+    names |= {name: f"{name}.0-only" for name in ("GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    names |= {name: f"{name}-only" for name in ("LGPL-2.1", "GFDL-1.2", "GFDL-1.3")}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("This system does not ship the common licence texts.")
+    found = scan_licenses(documents(spark, [(folder / name).read_text() for name in names]))
+    expected = [[license] for license in names.values()]
+    assert [row.licenses for row in found.orderBy("doc_id").collect()] == expected
+
+
+def end_of_match(steps, ids, start):
+    """Where a rule's steps end if they are matched from ``start``, or None."""
+    if not steps:
+        return start
+    if steps[0] == "...":
+        limit = (ids[start:] + [None]).index(None)
+        options = range(start, start + limit + 1)
+    else:
+        options = [start + 1] * (ids[start : start + 1] == [steps[0].rstrip("?")])
+        options += [start] * steps[0].endswith("?")
+    return next(filter(None, (end_of_match(steps[1:], ids, each) for each in options)), None)
+
+
+def test_random_sequences_of_sentences_give_what_a_plain_matcher_does(spark):
+    sentences = {name: text for name, text in catalogue.SENTENCES.items() if "(" not in text}
+    sentences |= {
+        "as_is": "The software is provided as is",
+        "title_GPL-3.0-only": "GNU General Public License\nVersion 3, 29 June 2007",
+        "under_MIT": "Released under the MIT License",
+        "under_GPL-3.0-or-later": "Released under GPLv3+",
+    }
+    chance, texts, expected = random.Random(3), [], []
+    steps = [[step.rstrip("?") for step in rule.split()] for _, rule in catalogue.RULES]
+    steps = [rule for rule in steps if sum(step in sentences for step in rule) > 1]
+    for _ in range(300):
+        drawn = [step for rule in chance.sample(steps, 3) for step in rule if chance.random() < 0.9]
+        ids = [step if step in sentences else chance.choice([*sentences]) for step in drawn]
+        texts.append(" ".join(f"{sentences[name].rstrip('$')}." for name in ids))
+        licenses = set()
+        for license, rule in catalogue.RULES:
+            for start in range(len(ids)):
+                if end := end_of_match(rule.split(), ids, start):
+                    ids[start:end] = [None] * (end - start)
+                    licenses.add(license)
+        expected.append((len(expected), sorted(licenses), list(filter(None, ids))))
+    found = scan_licenses(documents(spark, texts))
+    assert_same_rows(found.select("doc_id", "licenses", "unmatched_ids"), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).count() == 0

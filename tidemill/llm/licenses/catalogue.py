@@ -7,7 +7,8 @@ separated by single spaces, with "license" spelt thus and "version" for "v" and
 # A statement that something is offered under a licence, as opposed to a mere mention of one.
 _UNDER = (
     r"(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modify it"
-    r"|governed|covered|subject)(?: \w+){0,3} (?:under|by|to)|spdx license identifier|^license)"
+    r"|governed|covered)(?: \w+){0,3} under|(?:governed|covered)(?: \w+){0,3} by"
+    r"|subject(?: \w+){0,3} to|spdx license identifier|^license)"
     r"(?: (?:the|a|an|either|terms|and|conditions|of|both)){0,7}"
     r"(?:(?: [\w.]+){1,8}? (?:or|and)(?: (?:under|the|a|at your option)){0,3})??"
 )
@@ -85,21 +86,51 @@ _CLAUSES = {
     "public_domain": "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
     "rights_reserved": "all rights reserved",
     "no_copying": r"(?:copying|reproduction)(?: \w+){0,8} is(?: strictly)? prohibited",
-    "denial": r"(?:not|never|no longer|isn t|aren t)(?: be| been)?"
-    r"(?= (?:licensed|released|distributed|published|available|covered) (?:under|by))",
+    "gnu_verbatim": "permitted to copy and distribute verbatim copies of this license document",
+    "apache_terms": "terms and conditions for use reproduction and distribution$",
+    "end_of_terms": "end of terms and conditions",
+    "lgpl_last_term": "permanent authorization for you to choose that version for the library",
+    "gfdl_addendum": "addendum how to use this license for your documents",
+    "mpl_last_exhibit": "exhibit b incompatible with secondary licenses notice",
+    "cc0_waiver": "affirmer hereby overtly fully permanently irrevocably and unconditionally",
 }
 
-SENTENCES = _CLAUSES | {f"under_{license}": f"{_UNDER} {name}" for license, name in _NAMED.items()}
+# A heading holds nothing but the name, perhaps once more in brackets, and a date.
+_TITLE = (
+    r"^(?=.*license)(?:the )?{}(?: (?:international|public|license|mit|isc|bsd))*+"
+    r"(?:(?: \d+)? [a-z]+(?: \w+)? \d{{4}})?(?= copyright|$)"
+)
+_TITLED = {license: name for license, name in _NAMED.items() if not license.endswith("-or-later")}
+
+SENTENCES = {
+    **_CLAUSES,
+    **{f"under_{license}": f"{_UNDER} {name}" for license, name in _NAMED.items()},
+    **{f"title_{license}": _TITLE.format(name) for license, name in _TITLED.items()},
+}
 
 # Every sentence above holds one of these, which spares all other text the patterns.
 KEYWORDS = [
     "licen", "permission", "redistribution", "software", "source", "domain", "rights", "prohibited",
-    "under", "governed", "covered", "subject",
+    "under", "governed", "covered", "subject", "terms", "library", "affirmer",
 ]
 
-# Licences as sequences of sentences; "?" marks one that may be missing. A rule uses up the
-# sentences that it matches, so of two similar licences the longer comes first.
+
+def _gnu_text(family: str, number: str) -> tuple[str, str]:
+    """A whole licence text, which ends in a sample of the notice that would apply it."""
+    name = f"{family}-{number}"
+    ending = {"LGPL-3.0": "lgpl_last_term"}.get(name, "end_of_terms")
+    ending = "gfdl_addendum" if family == "GFDL" else ending
+    return f"{name}-only", f"title_{name}-only gnu_verbatim ... {ending} under_{name}-or-later?"
+
+
+# Licences as sequences of sentences; "?" marks one that may be missing, and "..." any that stand
+# between two. A rule uses up the sentences that it matches. So of two similar licences the longer
+# comes first, and a whole text swallows the other licences that it speaks of.
 RULES = [
+    *(_gnu_text(family, each) for family, (_, versions) in _GNU_NAMES.items() for each in versions),
+    ("Apache-2.0", "title_Apache-2.0 apache_terms ... end_of_terms"),
+    ("MPL-2.0", "title_MPL-2.0 ... mpl_last_exhibit"),
+    ("CC0-1.0", "cc0_waiver"),
     (
         "BSD-4-Clause",
         "rights_reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement as_is?",
@@ -113,10 +144,15 @@ RULES = [
     ("Zlib", "rights_reserved? as_is? zlib_grant zlib_origin zlib_altered"),
     ("Unlicense", "unencumbered public_domain as_is?"),
     *((license, f"rights_reserved? under_{license}") for license in _NAMED),
+    *((license, f"title_{license} rights_reserved?") for license in _TITLED),
     ("LicenseRef-Public-Domain", "public_domain"),
     ("LicenseRef-All-Rights-Reserved", "rights_reserved no_copying?"),
     ("LicenseRef-All-Rights-Reserved", "no_copying"),
 ]
 
-# The sentence that voids whatever follows it up to the next full stop.
-DENIAL = "denial"
+# A denial, with all that it voids: the rest of the sentence, unless that turns to what does hold.
+DENIAL = (
+    r"\b(?:not|never|no longer|isn t|aren t)(?: be| been)?"
+    r" (licensed|released|distributed|published|available|covered) (?:under|by)\b"
+    r".*?(?= (?:but|however|rather|it is|and is)\b|$)"
+)

@@ -16,12 +16,21 @@ from tidemill.operators.frames import evaluate_once
 # line break does not end it, because licence headers are wrapped.
 _SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 
+# A field such as "License: MIT", or a heading such as "MIT License", is a sentence of its own.
+_OWN_LINE = (
+    r"""(?m)spdx-license-identifier.*|(?:^[^\p{L}\p{N}\n]*+|")licen[sc]e["']?[ \t]*+[:=][ \t]*+"""
+    r"""(?:"[^"\n]*+"|\S.*)"""
+    r"|(?:\A|(?<=\n\r?\n))[^\p{L}\p{N}\n]*+(?:[\w.-]++ ){1,3}licen[sc]e$(?!\W*+(?:v|\d|as ))"
+)
+
 _NORMALISATION = [
     (r"(?<=\d)\+", " or later"),
     (r"(?:[^a-z0-9.]|(?<!\d)\.|\.(?!\d))++", " "),
     (r"licenc", "licens"),
     (r"(?:\b|(?<=gpl))(?:v|ver) ?(?=\d)", " version "),
     (r" {2,}", " "),
+    # The verb stays, for "not licensed under this but under that".
+    (catalogue.DENIAL, "$1"),
 ]
 
 
@@ -36,7 +45,8 @@ def scan_licenses(
     Gives ``doc_id``, ``has_license``, the sorted ``licenses`` by SPDX name, the ``sentence_ids``
     recognised in text order, and those of them that no rule used (``unmatched_ids``), which point
     to altered licences. A null or empty text has none of these. Repeated rows get repeated answers.
-    The three tables are described in :mod:`~tidemill.llm.licenses.catalogue`.
+    Texts of any length are read whole, an empty table gives no rows, and further columns are
+    ignored. The three tables are described in :mod:`~tidemill.llm.licenses.catalogue`.
     """
 
     def has_keyword(text: Column) -> Column:
@@ -44,7 +54,8 @@ def scan_licenses(
 
     lowered = evaluate_once(docs.select("doc_id", F.lower(text_or_empty()).alias("text")), "text")
     text = F.col("text")
-    worth_splitting = F.when(has_keyword(text), text).otherwise("")
+    set_apart = F.regexp_replace(text, _OWN_LINE, "\n\n$0\n\n")
+    worth_splitting = F.when(has_keyword(text), set_apart).otherwise("")
     legal = F.filter(F.split(worth_splitting, _SENTENCE_END), has_keyword)
     ids = F.transform(F.transform(legal, _normalised), lambda each: _known_ids(each, sentences))
     identified = lowered.select("doc_id", F.flatten(ids).alias("sentence_ids"))
@@ -76,9 +87,7 @@ def _known_ids(sentence: Column, sentences: Mapping[str, str]) -> Column:
         )
         for name, pattern in sentences.items()
     )
-    found = F.sort_array(F.filter(F.array(*places), lambda each: each["at"] > 0))["id"]
-    affirmed = F.substring_index(F.array_join(found, " "), catalogue.DENIAL, 1)
-    return F.array_remove(F.split(affirmed, " "), "")
+    return F.sort_array(F.filter(F.array(*places), lambda each: each["at"] > 0))["id"]
 
 
 def _apply_rules(ids: Column, rules: Sequence[tuple[str, str]]) -> Column:
@@ -95,4 +104,7 @@ def _apply_rules(ids: Column, rules: Sequence[tuple[str, str]]) -> Column:
 
 def _rule_pattern(rule: str) -> str:
     steps = (step.partition("?") for step in rule.split())
-    return "".join(f"(?:<{re.escape(name)}>){optional}" for name, optional, _ in steps)
+    return "".join(
+        r"[^\[]*?" if name == "..." else f"(?:<{re.escape(name)}>){optional}"
+        for name, optional, _ in steps
+    )
