@@ -9,8 +9,7 @@ import pytest
 
 from tests.llm.support import cluttered, prose
 from tests.support import assert_same_rows, frame, run_sql, tuples
-from tidemill.llm import main_text
-from tidemill.llm.corpus import read_table
+from tidemill.llm import main_text, queries
 from tidemill.llm.main_text.blocks import leaf_blocks
 from tidemill.llm.main_text.crf import RandomField
 
@@ -33,6 +32,17 @@ LAYOUTS = [
     f'<div>{MENU}</div><div class="x has-comments"><h1>Tide mills</h1>{FIRST}<br>Why<br>Cheap<br>'
     f"Steady<br><br>{SECOND}</div><div><div><b>Bo says:</b><p>{OTHER}</p></div></div>",
     STORY,
+    f"<nav>{MENU}</nav><article class='post type-post comments-open'>{STORY}</article>"
+    f"<footer>{OTHER}</footer>",
+    f"<article><h1>Tide mills</h1><p>{FIRST}</p><section id='legal-background'><h2>Why</h2>"
+    f"<p>Cheap</p></section><section id='social-impact'><h2>Steady</h2><p>{SECOND}</p></section>",
+    f"<nav>{MENU}</nav><article><h1>Tide mills</h1><p>{FIRST} <span class='ad'>BUY NOW cheap pills"
+    f"</span> Why Cheap Steady</p><p>{SECOND}</p></article>",
+    f"<div id='top'>{MENU}</div><div class='entry sharing-enabled'>{STORY}"
+    f"<div class='dfp-ad'>{OTHER}</div></div><div class='disqus-comments'><p>{OTHER * 3}</div>",
+    f"<header>{MENU}</header><main class='search'><h1>Tide mills</h1><section id='discussion'>"
+    f"<p>{FIRST}</p></section><h2 id='cookies'>Why</h2><pre><span class='comment'>Cheap</span> "
+    f"<span class='tags'>Steady</span></pre><div id='rail-travel'><p>{SECOND}</p></div></main>",
 ]
 
 
@@ -52,13 +62,13 @@ def test_the_article_is_found_in_layouts_written_by_hand(spark, field):
     assert extracted(spark, field, LAYOUTS) == [STORY_TEXT] * len(LAYOUTS)
 
 
-def test_the_sample_pages_give_exactly_their_articles(spark, tables, field):
+def test_the_sample_pages_give_exactly_their_articles(spark, tables):
     expected = []
     for page_id, url, page in tuples(run_sql(tables, "SELECT * FROM pages")):
         article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
-    found = main_text.extract_main_text(read_table(spark, tables, "pages"), field)
+    found = queries.page_main_text(spark, tables)
     assert_same_rows(found.drop("n_blocks", "n_kept"), expected)
 
 
@@ -76,6 +86,13 @@ def test_odd_pages_and_no_pages(spark, field):
     found = extracted(spark, field, pages)
     assert found[:2] + found[3:] == [""] * 5 + [" ".join([FIRST] * 5000)]
     assert extracted(spark, field, []) == []
+    twice = main_text.extract_main_text(frame(spark, PAGES, [(None, None, STORY)] * 2), field)
+    assert_same_rows(twice.select("page_id", "text"), [(None, STORY_TEXT)] * 2)
+
+
+def test_of_equally_likely_states_the_first_wins():
+    undecided = RandomField({"a": 0}, np.zeros((3, 1)), np.zeros((3, 3)))
+    assert undecided.decode([[["a"], ["a"]]])[0].tolist() == [0, 0]
 
 
 def test_blocks_are_cut_decoded_and_trimmed():

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +27,17 @@ PART_NAMES = {
     "content": "main content body text",
 }
 
+MAIN_PARTS = frozenset({"article", "content"})
+
+# Words that say where or how a part is shown, and so leave no doubt about a name like "ad-slot".
+LAYOUT_WORDS = frozenset(
+    """area bar block box buttons col column container global holder icons inline inner item items
+    left links list outer page panel posts primary right row secondary section site slot thread top
+    unit user wrap wrapper""".split()
+)
+
+# The parts that may be inline elements, and then are leaves of their own.
+_INLINE_PARTS = frozenset({"advert", "notice", "form", "menu", "aside"})
 _PART_OF = {name: part for part, names in PART_NAMES.items() for name in names.split()}
 _PRECEDENCE = {part: rank for rank, part in enumerate(PART_NAMES)}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -35,6 +47,8 @@ _RAW_TEXT_ENDS = {
     for tag in "iframe noembed noframes noscript script style textarea title".split()
 }
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+# The ids of these are usually made from a title.
+_TITLED_TAGS = _HEADINGS | {"section", "a", "span"}
 
 # The start tags that end an element whose end tag was left out.
 _ENDED_BY = {
@@ -59,9 +73,19 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IG
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
+class Hint(NamedTuple):
+    """A doubtful claim to be a ``part``, as in "social-impact". ``source`` says who makes it."""
+
+    part: str
+    source: str
+
+
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element with what it inherits, and the range of the page's blocks that lie in it."""
+    """An element with what it inherits, and the range of the page's blocks that lie in it.
+
+    ``hinted`` is the innermost element with a ``hint`` that is or holds this one.
+    """
 
     tag: str
     holder: "Element | None" = None
@@ -73,11 +97,14 @@ class Element:
     nearest_part: str = "none"
     is_link: bool = False
     is_unseen: bool = False
+    is_block: bool = True
+    hint: Hint | None = None
+    hinted: "Element | None" = None
 
     @property
     def block(self) -> "Element":
         """The innermost block-level element that is or holds this one."""
-        return self if self.tag in BLOCK_TAGS else self.holder
+        return self if self.is_block else self.holder
 
 
 class Block(NamedTuple):
@@ -139,21 +166,26 @@ class _Reader:
         if tag in _VOID_TAGS or (attributes.endswith("/") and tag in _UNSEEN_TAGS):
             return
         outer = self._stack[-1]
-        part, is_hidden = _describe(tag, attributes)
-        self._depths[tag].append(len(self._stack))
-        self._stack.append(
-            Element(
-                tag=tag,
-                holder=outer.block,
-                depth=len(self._stack),
-                first=len(self.blocks),
-                ancestor_tags=outer.ancestor_tags | ({tag} & BLOCK_TAGS),
-                parts=outer.parts | {part} if part else outer.parts,
-                nearest_part=part or outer.nearest_part,
-                is_link=outer.is_link or (tag == "a" and "href" in attributes.lower()),
-                is_unseen=outer.is_unseen or is_hidden or tag in _UNSEEN_TAGS,
-            )
+        part, hint, is_hidden = _describe(tag, attributes)
+        is_leaf = part in _INLINE_PARTS and not (self._depths["pre"] or self._depths["code"])
+        if is_leaf:
+            self._end_block()
+        element = Element(
+            tag=tag,
+            holder=outer.block,
+            depth=len(self._stack),
+            first=len(self.blocks),
+            ancestor_tags=outer.ancestor_tags | ({tag} & BLOCK_TAGS),
+            parts=outer.parts | {part} if part else outer.parts,
+            nearest_part=part or outer.nearest_part,
+            is_link=outer.is_link or (tag == "a" and "href" in attributes.lower()),
+            is_unseen=outer.is_unseen or is_hidden or tag in _UNSEEN_TAGS,
+            is_block=is_leaf or tag in BLOCK_TAGS,
+            hint=hint,
         )
+        element.hinted = element if hint else outer.hinted
+        self._depths[tag].append(len(self._stack))
+        self._stack.append(element)
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -162,13 +194,13 @@ class _Reader:
             return
         opened, inner = self._stack[self._depths[tag][-1]], self._stack[-1].block
         # The stray end of a bold or italic run must not end the blocks that began inside it.
-        holds_blocks = tag in BLOCK_TAGS or "-" in tag or opened.is_link or opened.is_unseen
+        holds_blocks = opened.is_block or "-" in tag or opened.is_link or opened.is_unseen
         if holds_blocks or opened.depth > inner.depth:
             self.close_down_to(opened.depth)
 
     def close_down_to(self, depth: int) -> None:
         while len(self._stack) > depth:
-            if self._stack[-1].tag in BLOCK_TAGS:
+            if self._stack[-1].is_block:
                 self._end_block()
             element = self._stack.pop()
             element.end = len(self.blocks)
@@ -183,13 +215,29 @@ class _Reader:
         self._pieces, self._link_chars = [], 0
 
 
-def _describe(tag: str, attributes: str) -> tuple[str | None, bool]:
-    """Which part of a page an element claims to be, and whether it is hidden."""
+def _describe(tag: str, attributes: str) -> tuple[str | None, Hint | None, bool]:
+    """Which part of a page an element is, which it may be, and whether it is hidden."""
     if not attributes:
-        return _PART_OF.get(tag), False
+        return _PART_OF.get(tag), None, False
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))])
-    words = _NAME_WORD.findall(_MODIFIER.sub("", names))
-    parts = filter(None, (_PART_OF.get(word.lower()) for word in words))
+    claims = [each for source in ("class", "id", "role") for each in _claims(tag, source, values)]
+    parts = [_PART_OF.get(tag), *(hint.part for hint, is_plain in claims if is_plain)]
+    part = min(filter(None, parts), key=_PRECEDENCE.get, default=None)
+    hints = (hint for hint, is_plain in claims if not is_plain)
+    hint = min(hints, key=lambda each: _PRECEDENCE[each.part], default=None)
+    if hint and part:
+        hint = Hint(hint.part, "main part") if part in MAIN_PARTS else None
     is_hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
-    return min(parts, key=_PRECEDENCE.get, default=None), is_hidden
+    return part, hint, is_hidden
+
+
+def _claims(tag: str, source: str, values: dict[str, str]) -> Iterator[tuple[Hint, bool]]:
+    """The part that each name in an attribute speaks of, and whether it plainly means that part."""
+    for name in _MODIFIER.sub("", values.get(source, "")).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - LAYOUT_WORDS
+        if parts := [_PART_OF[word] for word in words if word in _PART_OF]:
+            part = min(parts, key=_PRECEDENCE.get)
+            is_title = source == "id" and tag in _TITLED_TAGS
+            may_be_topic = part != "comments" and (is_title or _PART_OF.get(tag) in MAIN_PARTS)
+            is_plain = part in MAIN_PARTS or (len(parts) == len(words) and not may_be_topic)
+            yield Hint(part, "title" if is_title else source), is_plain

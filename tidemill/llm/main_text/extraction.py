@@ -50,6 +50,8 @@ def extract_main_text(pages: DataFrame, field: RandomField) -> DataFrame:
 
     The blocks labelled as main text are joined by single spaces. Null or empty ``html`` gives an
     empty text, broken markup is read as far as it goes, and repeated rows get repeated answers.
+    Pages of any length are read whole, and of equally likely states the earlier in :class:`State`
+    wins. An empty table gives no rows, and further columns are ignored.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,18 +4,17 @@ import re
 from collections import Counter
 from itertools import accumulate
 
-from tidemill.llm.main_text.blocks import Block, Element
+from tidemill.llm.main_text.blocks import MAIN_PARTS, Block, Element
 
-_MAIN_PARTS = frozenset({"article", "content"})
 _STOCK_PHRASE = re.compile(
     r"cookie|©|copyright|rights reserved|privacy|terms of|subscribe|newsletter|sign (?:in|up)"
     r"|log in|advertis|sponsored|share (?:this|on)|read more|comments?\b|reply|says:|wrote:"
     r"|related|\bago\b"
 )
-_STOCK_PHRASE_CHARS = 300
-_SIGNATURE = re.compile(r"(?i)^(?:\d+ )?(?:comments|replies|responses)\b|(?:says:|wrote:| ago)$")
-_SIGNATURE_CHARS = 60
-_WHOLE_PAGE_BLOCKS = 10
+_SIGNATURE = re.compile(
+    r"(?i)(?:\d+ )?(?:comments|replies|responses)\b[^.!?]*|(?:\S+ ){0,8}(?:says:|wrote:|ago)"
+)
+_FULL_STOPS = ".!?。"
 _CONTAINERS = frozenset("article div main section td".split())
 _TEXT_WRAPPERS = frozenset("ul ol dl table tbody thead tr blockquote figure".split())
 
@@ -27,9 +26,10 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     # A name on something that wraps the whole page tells no block from another.
     shared_by_all = frozenset.intersection(*(block.element.parts for block in blocks))
     headings = [n for n, block in enumerate(blocks) if block.element.tag == "h1"]
-    is_whole_page = headings or len(blocks) >= _WHOLE_PAGE_BLOCKS
-    harmless = _MAIN_PARTS | shared_by_all if is_whole_page else _MAIN_PARTS
-    named = frozenset().union(*(block.element.parts for block in blocks)) & _MAIN_PARTS
+    harmless = MAIN_PARTS | shared_by_all
+    page_size = f"blocks {min(len(blocks).bit_length(), 6)}, heading {bool(headings)}"
+    wrapped = [f"all in clutter, {page_size}"] if shared_by_all - MAIN_PARTS else []
+    named = frozenset().union(*(block.element.parts for block in blocks)) & MAIN_PARTS
 
     by_readers = _signed_by_readers(blocks)
     linked = list(accumulate((block.link_share > 0.7 for block in blocks), initial=0))
@@ -54,6 +54,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         links = (link_share > 0) + (link_share > 0.3) + (link_share > 0.7)
         clutter = element.parts - harmless
         in_story = story.first <= n < story.end
+        opener = blocks[parent.first]
+        opening = opener.element.tag, opener.link_share > 0.7, opener.text[-1] in _FULL_STOPS
         names = [
             f"tag {element.tag}",
             f"tag {element.tag}, {place}",
@@ -61,31 +63,48 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"parent {parent.tag}, {place}",
             f"place {place}",
             f"nearest {element.nearest_part}",
-            f"clutter {bool(clutter)}, nearest main {element.nearest_part in _MAIN_PARTS}",
+            f"clutter {bool(clutter)}, nearest main {element.nearest_part in MAIN_PARTS}",
             f"words {words}",
             f"links {links}",
             f"links {links}, long {words > 4}",
-            f"sentence {text[-1] in '.!?。'}",
+            f"sentence {text[-1] in _FULL_STOPS}",
             f"heading {'none' if heading is None else n >= heading}",
             f"story {in_story}, whole page {story.end == len(blocks)}",
             f"story {in_story}, {place}, deeper {max(-1, min(parent.depth - core.depth, 2))}",
-            f"by readers {by_readers[n]}, nearest main {element.nearest_part in _MAIN_PARTS}",
+            f"by readers {by_readers[n]}, nearest main {element.nearest_part in MAIN_PARTS}",
             f"beside links {linked[parent.end] > linked[parent.first]}, {place}",
+            f"parent opens with {opening}, {place}",
             *[f"in {tag}" for tag in element.ancestor_tags],
-            *[f"part {part}" for part in clutter | (element.parts & _MAIN_PARTS)],
+            *[f"part {part}" for part in clutter | (element.parts & MAIN_PARTS)],
             *[f"outside {part}" for part in named - element.parts],
+            *wrapped,
         ]
-        if len(text) <= _STOCK_PHRASE_CHARS and _STOCK_PHRASE.search(text.lower()):
-            names += ["stock phrase", f"stock phrase, {element.tag}"]
+        if _STOCK_PHRASE.search(text.lower()):
+            names += [f"stock phrase, words {words}", f"stock phrase, {element.tag}, {words > 6}"]
+        if element.hinted:
+            names += _hint_features(element.hinted, blocks, core)
         described.append(names)
     return described
 
 
+def _hint_features(hinted: Element, blocks: list[Block], core: Element) -> list[str]:
+    """Whether a doubtful name is meant shows in who bears it, and where."""
+    part, source = hinted.hint
+    is_titled = blocks[hinted.first].element.tag in ("h1", "h2", "h3", "h4")
+    holds_core = hinted.first <= core.first and core.end <= hinted.end
+    return [
+        f"hint {part} from {source}",
+        f"hint from {source}, titled {is_titled}",
+        f"hint from {source}, holds core {holds_core}",
+        f"hint from {source}, in article {'article' in hinted.parts}, titled {is_titled}",
+    ]
+
+
 def _signed_by_readers(blocks: list[Block]) -> list[bool]:
     """Whether each block lies in an element that opens with "Comments" or "Ann says:"."""
     signed, until = [], 0
     for n, (text, _, element) in enumerate(blocks):
-        if len(text) <= _SIGNATURE_CHARS and element.tag != "h1" and _SIGNATURE.search(text):
+        if element.tag != "h1" and _SIGNATURE.fullmatch(text):
             opened = element.holder if element.holder and element.holder.first == n else element
             until = max(until, opened.end if opened.first == n else 0)
         signed.append(n < until)
@@ -97,10 +116,12 @@ def _core(blocks: list[Block], harmless: frozenset[str], by_readers: list[bool])
     weights: Counter[Element] = Counter()
     for (text, link_share, element), is_comment in zip(blocks, by_readers, strict=True):
         weight = (len(text) + 1000 * (element.tag == "h1")) * (1 - link_share)
-        if element.nearest_part in _MAIN_PARTS:
+        if element.nearest_part in MAIN_PARTS:
             weight *= 4
         if is_comment or element.parts - harmless:
             weight /= 100
+        elif element.hinted and element.hinted.hint.source == "class":
+            weight /= 10
         # Bare text in a container may be the whole article, or one of its paragraphs.
         if element.tag in _CONTAINERS:
             weights[element] += weight

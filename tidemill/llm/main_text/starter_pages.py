@@ -1,8 +1,9 @@
 """Labelled pages to train on until hand-labelled ones from the crawl at hand exist.
 
 The pages are made up. They vary the layouts that sites commonly use: semantic tags, divisions with
-telling class names, and divisions whose names say nothing. All prose is random syllables, in the
-article and around it alike, so the model learns structure and no language.
+telling class names, and divisions whose names say nothing. Some names mislead, as when a section of
+the article is called "social-impact". All prose is random syllables, in the article and around it
+alike, so the model learns structure and no language.
 """
 
 import random
@@ -11,7 +12,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.llm.main_text.blocks import PART_NAMES
+from tidemill.llm.main_text.blocks import MAIN_PARTS, PART_NAMES
 
 _SEMANTIC_TAGS = {
     "menu": "nav",
@@ -21,6 +22,7 @@ _SEMANTIC_TAGS = {
     "article": "article",
     "content": "main",
 }
+_CLUTTER_WORDS = " ".join(PART_NAMES[part] for part in PART_NAMES if part not in MAIN_PARTS).split()
 _SYLLABLES = [consonant + vowel for consonant in "bdklmnprst" for vowel in "aeiou"]
 _NOTICES = ["We use cookies.", "Read our privacy policy.", "Subscribe to our newsletter!"]
 _LEGAL_LINES = ["© 2024", "Copyright 2023.", "All rights reserved.", "Terms of use"]
@@ -54,7 +56,9 @@ class _Page:
         elif self._happens(0.15):
             middle = f"<table><tr><td>{beside}</td><td>{article}</td><td>{below}</td></tr></table>"
         page = top + middle + self._some(0.85, self._footer) + self._some(0.15, self._notice)
-        if self._happens(0.1):
+        if self._happens(0.02):
+            page, self.main_blocks = self._chance.choice([self._footer, self._sidebar])(), []
+        elif self._happens(0.1):
             tag, name = self._chance.choice(
                 [("div", "page"), ("div", "sidebar-left"), ("form", "")]
             )
@@ -79,13 +83,34 @@ class _Page:
     def _paragraphs(self) -> str:
         tag = "div" if self._happens(0.15) else "p"
         count = self._chance.choice([1, 1, 2, 3, 5, 8, 14])
-        pieces = [self._main(tag, self._paragraph()) + self._insert() for _ in range(count)]
-        if self._happens(0.15):
+        pieces = [self._interrupted(tag) + self._insert() for _ in range(count)]
+        if self._happens(0.12):
+            lead = self._chance.randrange(min(count, 3))
+            pieces[lead:] = (self._chapter(pieces[n : n + 2]) for n in range(lead, count, 2))
+        elif self._happens(0.15):
             wrapper, step = self._chance.choice([("section", 3), ("div", 2), ("div", 1)])
             groups = ("".join(pieces[n : n + step]) for n in range(0, count, step))
             pieces = [self._block(self._some(0.5, self._subheading) + g, wrapper) for g in groups]
         return "".join(pieces)
 
+    def _chapter(self, pieces: list[str]) -> str:
+        """A titled section of the article, whose id may happen to name some other part."""
+        tag = self._chance.choice(["section", "section", "div"])
+        name = self._misleading() if self._happens(0.7) else self._words(1, 1)
+        name = name.split("-")[0] if tag == "section" and self._happens(0.3) else name
+        return f'<{tag} id="{name}">{self._some(0.85, self._subheading)}{"".join(pieces)}</{tag}>'
+
+    def _misleading(self) -> str:
+        return f"{self._chance.choice(_CLUTTER_WORDS)}-{self._words(1, 1)}"
+
+    def _interrupted(self, tag: str) -> str:
+        """A paragraph, which now and then has an advert or the like in the middle."""
+        if self._style == "opaque" or not self._happens(0.03):
+            return self._main(tag, self._paragraph())
+        self.main_blocks += (halves := [self._prose(3), self._prose(3)])
+        name = self._chance.choice(PART_NAMES[self._chance.choice(["advert", "aside"])].split())
+        return self._block(f' <span class="{name}">{self._words(1, 9)}</span> '.join(halves), tag)
+
     def _bare_text(self) -> str:
         lines = [self._prose(5) for _ in range(self._chance.randint(1, 8))]
         self.main_blocks.append(" ".join(lines))
@@ -188,11 +213,13 @@ class _Page:
     def _part(self, part: str, content: str, may_be_tag: bool = True) -> str:
         """Wrap one part of the page in the way that the page's style suggests."""
         has_tag = self._style == "semantic" and may_be_tag and part in _SEMANTIC_TAGS
-        if has_tag and self._happens(0.9):
-            return self._block(content, _SEMANTIC_TAGS[part])
         is_named = self._style != "opaque" and self._happens(0.93)
         name = self._chance.choice(PART_NAMES[part].split()) if is_named else "x1"
         tag = self._chance.choice(["div", "div", "div", "section"])
+        if has_tag and self._happens(0.9):
+            tag, name = _SEMANTIC_TAGS[part], ""
+        if is_named and self._happens(0.15):
+            name += f" {self._misleading()}" if part in MAIN_PARTS else f"-{self._words(1, 1)}"
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _links(self, most_words: int) -> str:
