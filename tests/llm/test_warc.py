@@ -3,12 +3,13 @@
 import base64
 import gzip
 import hashlib
+import math
 import zlib
 
 import pytest
 
 from tests.llm.support import cluttered
-from tests.support import add_rows, assert_same_rows, frame
+from tests.support import add_rows, assert_same_rows, frame, run_sql, tuples
 from tidemill.llm import queries, warc
 
 TRICKY = "é😀\0\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\r\r\n"
@@ -41,6 +42,40 @@ def test_equal_payloads_revisit_the_highest_page(spark, tmp_path):
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)).drop("url"), expected)
 
 
+def test_the_sample_pages_are_stored_as_grouping_them_says(spark, tables):
+    expected = run_sql(
+        tables,
+        """SELECT page_id, strlen(page), sha1(page), max(page_id) OVER (PARTITION BY page)
+        FROM (SELECT page_id, coalesce(html, '') AS page FROM pages)""",
+    )
+    found = [
+        (row.page_id, row.payload_bytes, base64.b32decode(row.payload_digest).hex(), original)
+        for row in queries.archived_pages(spark, tables).collect()
+        for original in [row.page_id if row.record_type == "response" else row.refers_to]
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_a_broken_archive_gives_its_whole_records_and_one_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemill.llm.warc.reading._READ_BYTES", 7)
+    members = [gzip.compress(record("resource", n, block=TRICKY.encode() * 9)) for n in range(3)]
+    endings = [members[2][:5], members[2][:30], members[2][:-12], b"not gzip at all"]
+    for n, ending in enumerate(endings):
+        (tmp_path / f"cut {n}%.warc.gz").write_bytes(b"".join(members[:2]) + ending)
+    found = warc.read_records(spark, str(tmp_path)).select("record_id", "payload", "error")
+    whole = [(f"<{n}>", TRICKY.encode() * 9, None) for n in range(2)]
+    assert_same_rows(found, [*whole, (None, None, "broken compression")] * len(endings))
+
+
+def test_links_are_followed_to_the_end(spark, tmp_path):
+    chain = [record("response", 0), *(record("metadata", n, n - 1) for n in range(1, 40))]
+    loop = [record("request", "x", "y"), record("request", "y", "x")]
+    (tmp_path / "chain.warc").write_bytes(b"".join(chain + loop))
+    captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)), math.inf)
+    sizes = captures.selectExpr("capture_id", "size(metadata)")
+    assert_same_rows(sizes, [("<0>", 39), ("<x>", 0), ("<y>", 0)])
+
+
 def test_payloads_survive_and_each_record_is_a_gzip_member(spark, tmp_path):
     pages = cluttered(frame(spark, "page_id long, url string, html string", PAGES)).coalesce(1)
     warc.write_pages(pages, str(tmp_path / "out"), min_revisit_bytes=5)

@@ -5,8 +5,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.components import connected_components
 from tidemill.operators.joins import lookup
-from tidemill.workspace import stash
+from tidemill.workspace import materialize, stash, working_folder
 
 RECORDS_PER_ROW = 1000
 
@@ -14,17 +15,18 @@ _CAPTURE_TYPES = ("response", "revisit", "resource")
 _COMPANION_TYPES = {"request": "requests", "metadata": "metadata"}
 
 
-def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: float = RECORDS_PER_ROW) -> DataFrame:
     """One row per capture: ``capture_id``, ``part``, ``response``, ``requests`` and ``metadata``.
 
     A capture is a response, revisit or resource record. Requests and metadata belong to it if
-    ``concurrent_to`` links them with it in either direction, or with a record so linked; crawlers
-    differ in that. One that fits several captures goes to the nearest, then to the lowest id. One
-    that fits none is a row of its own, with a null ``response``.
+    ``concurrent_to`` links them with it in either direction, however indirectly; crawlers differ in
+    that. One that fits several captures goes to one that it is linked with directly, and else to
+    the lowest id. One that fits none is a row of its own, with a null ``response``.
 
     All columns of ``records`` are kept inside the three nested columns. Records with an error or of
     another type belong to no capture, and those with the same id count once. A capture with more
     than ``records_per_row`` records goes on in further rows, with ``part`` above 0 and no response.
+    Pass ``math.inf`` to have it in one row, and so in one task. No records give no rows.
     """
     kind = F.col("record_type")
     usable = records.where(F.isnull("error") & kind.isin(*_CAPTURE_TYPES, *_COMPANION_TYPES))
@@ -32,7 +34,8 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     nested = stash(nested.where("record_id IS NOT NULL").dropDuplicates(["record_id"]))
 
     is_capture = kind.isin(*_CAPTURE_TYPES)
-    owners = stash(_owners(nested, nested.where(is_capture).select("record_id")))
+    with working_folder(records.sparkSession) as folder:
+        owners = materialize(_owners(nested, nested.where(is_capture).select("record_id"), folder))
     parts = F.ceil(F.count("*") / records_per_row).cast("int").alias("parts")
     large = owners.groupBy("owner").agg(parts).where("parts > 1")
     part = F.pmod(F.hash("record_id"), "parts").alias("part")
@@ -71,15 +74,23 @@ def field(head: Column, name: str) -> Column:
     return F.get(values, 0)
 
 
-def _owners(records: DataFrame, capture_ids: DataFrame) -> DataFrame:
-    """The ``owner`` capture of each other ``record_id`` that is one or two links away from one."""
+def _owners(records: DataFrame, capture_ids: DataFrame, folder: str) -> DataFrame:
+    """The ``owner`` capture of each other ``record_id`` that any chain of links leads to one."""
     stated = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = stated.union(stated.select("other", "record_id"))
     links = lookup(links, capture_ids, "record_id", "left_anti")
-
-    def one_link_from(known: DataFrame) -> DataFrame:
-        reached = lookup(links, known.toDF("other", "owner"), "other", "inner")
-        return reached.groupBy("record_id").agg(F.min("owner").alias("owner"))
-
-    near = one_link_from(capture_ids.select("record_id", F.col("record_id").alias("owner")))
-    return near.union(one_link_from(near).join(near.select("record_id"), "record_id", "left_anti"))
+    captures = capture_ids.select("record_id", "record_id").toDF("other", "owner")
+    links = stash(lookup(links, captures, "other"), folder)
+    near = stash(links.groupBy("record_id").agg(F.min("owner").alias("owner")), folder)
+    if (far := near.where(F.isnull("owner")).drop("owner")).isEmpty():
+        return near
+
+    # Records further off hang together in groups, which take after the records that they touch.
+    far_links = lookup(links.drop("owner"), far, "record_id", "left_semi")
+    groups = connected_components(lookup(far_links, far.toDF("other"), "other", "left_semi"))
+    grouped = lookup(far_links, groups.toDF("record_id", "group"), "record_id")
+    grouped = grouped.withColumn("group", F.coalesce("group", "record_id"))
+    touched = lookup(grouped, near.toDF("other", "owner"), "other", "inner")
+    owners = touched.groupBy("group").agg(F.min("owner").alias("owner"))
+    members = lookup(grouped.select("record_id", "group").distinct(), owners, "group")
+    return near.unionByName(members.drop("group")).dropna()

@@ -1,16 +1,17 @@
-"""Reads the records of web archives from any file system that Spark can reach."""
+"""Reads the records of web archives, streaming each file through one task."""
 
+import gzip
+import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemill.llm.warc.records import BLANK_LINE, Record, parse_records
+from tidemill.sources.filesystem import arrow_folder
 
 _NOT_TEXT = {
     "concurrent_to": pa.list_(pa.string()), "payload_bytes": pa.int64(), "payload": pa.binary()
@@ -18,6 +19,7 @@ _NOT_TEXT = {
 _SCHEMA = pa.schema((name, _NOT_TEXT.get(name, pa.string())) for name in (*Record._fields, "file"))
 _BATCH_BYTES = 4 * 2**20
 _RECORD_BYTES = 512
+_READ_BYTES = 2**20
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -25,30 +27,44 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     The columns are those of :class:`~tidemill.llm.warc.records.Record`; ``payload_digest`` and
     ``payload_bytes`` are worked out from the bytes read. Without ``payloads`` the bytes themselves
-    are left behind. Unreadable stretches are rows with an ``error``.
+    are left behind. Unreadable stretches are rows with an ``error``. An archive that is cut off, or
+    cannot be unpacked beyond some point, gives its whole records up to there and one such row.
 
-    Each file is read by one task. A compressed one streams through it record by record, whatever
-    its size; an uncompressed one has to fit into memory.
+    A file of any size takes the memory of its largest record. An empty folder gives no rows.
     """
-    options = {"recursiveFileLookup": True}
-    file = F.col("_metadata.file_path").alias("file")
-    compressed = spark.read.text(
-        folder, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz", **options
-    ).select(file, F.col("value").cast("binary").alias("content"))
-    plain = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc", **options)
-    contents = compressed.union(plain.select(file, "content"))
-    return contents.mapInArrow(partial(_parse_files, payloads=payloads), from_arrow_schema(_SCHEMA))
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
+    files = spark.read.load(folder, "binaryFile", **options).select("_metadata.file_path")
+    return files.mapInArrow(partial(_parse_files, payloads=payloads), from_arrow_schema(_SCHEMA))
+
+
+def _archive_records(uri: str) -> Iterator[Record]:
+    folder, _, name = unquote(uri).rpartition("/")
+    with arrow_folder(folder).open_input_stream(name, None, _READ_BYTES) as file:
+        read = gzip.GzipFile(fileobj=file).read1 if name.endswith(".gz") else file.read
+        try:
+            yield from parse_records(_chunks(iter(partial(read, _READ_BYTES), b"")))
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield Record(error="broken compression")
+
+
+def _chunks(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """What lies between the blank lines of a stream of blocks."""
+    held, tail = [], b""
+    for block in blocks:
+        *ended, rest = (tail + block).split(BLANK_LINE)
+        for chunk in ended:
+            yield b"".join([*held, chunk])
+            held = []
+        # The last few bytes may be the beginning of a blank line.
+        held.append(rest[: 1 - len(BLANK_LINE)])
+        tail = rest[1 - len(BLANK_LINE) :]
+    yield b"".join([*held, tail])
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
-    contents = chain.from_iterable(
-        zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns), strict=True)
-        for batch in batches
-    )
     rows, held = [], 0
-    for file, pieces in groupby(contents, itemgetter(0)):
-        chunks = chain.from_iterable(content.split(BLANK_LINE) for _, content in pieces)
-        for record in parse_records(chunks):
+    for file in (file for batch in batches for file in batch[0].to_pylist()):
+        for record in _archive_records(file):
             rows.append((*(record if payloads else record._replace(payload=None)), file))
             held += _RECORD_BYTES + len(record.head or "") + payloads * (record.payload_bytes or 0)
             if held >= _BATCH_BYTES:
