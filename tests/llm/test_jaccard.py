@@ -10,6 +10,7 @@ import pytest
 from tests.llm.support import DOCS, cluttered, documents, prose, words
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, tuples
 from tidemill.llm import jaccard, queries
+from tidemill.llm.jaccard import join
 from tidemill.llm.jaccard.count_tree import CountTree
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -117,3 +118,24 @@ def test_the_tree_rules_out_most_sets_but_never_a_similar_one():
             n for n, other in enumerate(plain) if 5 * len(own & other) >= 4 * len(own | other)
         } <= found
         assert len(found) <= 8
+
+
+def test_a_templated_crowd_is_ruled_out_before_its_shingles_travel(spark, monkeypatch):
+    visits = {}
+
+    def count_visits(name, search):
+        def counted(hosts, visitors, threshold):
+            visits[name] = visitors.count()
+            return search(hosts, visitors, threshold)
+
+        monkeypatch.setattr(join, search.__name__, counted)
+
+    count_visits("as counts", join.promising_visitors)
+    count_visits("with shingles", join.link_clusters)
+    chance, parts = random.Random(0), [prose(n, 9) for n in range(12)]
+    texts = [" ".join(f"{part} {chance.randrange(8)}" for part in parts) for _ in range(600)]
+    texts += [f"{text} too" for text in texts[:5]]
+    groups = jaccard.near_duplicate_groups(documents(spark, texts), tile_shingles=50_000)
+    found = groups.select("doc_id", "n_shingles", "component_id")
+    assert_same_rows(found, brute_force(list(enumerate(texts)), 5, 80))
+    assert visits["as counts"] > 5 * len(texts) and visits["with shingles"] < len(texts), visits

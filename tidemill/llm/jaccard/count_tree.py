@@ -16,6 +16,7 @@ FANOUT = 16
 
 _MEMBERS_PER_GROUP = 2
 _GROUPS = (16, 4096)
+_MANY = 255
 
 
 def reaches(overlap, sizes, threshold: Fraction):
@@ -26,6 +27,21 @@ def reaches(overlap, sizes, threshold: Fraction):
     return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
 
+def group_count(total_size: int, sets: int) -> int:
+    """How many hash groups suit sets with this many members between them."""
+    return int(np.clip(total_size // sets // _MEMBERS_PER_GROUP, *_GROUPS))
+
+
+def count_vector(members: np.ndarray, groups: int) -> np.ndarray:
+    """A set as a point."""
+    return np.bincount(members % groups, minlength=groups).astype(np.int32)
+
+
+def packed(point: np.ndarray) -> bytes:
+    """A point in one byte a group. The highest value stands for any count from there on."""
+    return np.minimum(point, _MANY).astype(np.uint8).tobytes()
+
+
 class _Level(NamedTuple):
     """Bounding boxes, by the two faces that the bound needs. A point is a box of its own."""
 
@@ -36,11 +52,12 @@ class _Level(NamedTuple):
 class CountTree:
     """A packed R-tree: box ``n`` of a level holds the ``n``-th ``FANOUT`` boxes of the next.
 
-    A set may leave out members that no other set has; ``sizes`` still count them.
+    A set may leave out members that no other set has; ``sizes`` still count them. It may also be
+    given as its :func:`packed` point, if all sets are.
     """
 
-    def __init__(self, sets: Sequence[np.ndarray], sizes: np.ndarray):
-        self._groups = int(np.clip(sizes.mean() // _MEMBERS_PER_GROUP, *_GROUPS))
+    def __init__(self, sets: Sequence[np.ndarray | bytes], sizes: np.ndarray):
+        self._groups = group_count(sizes.sum(), len(sizes))
         points = np.stack([self._point(each) for each in sets])
         self._order = _packing_order(np.column_stack([sizes, points]), np.arange(len(sets)))
         self._levels = [_Level(points[self._order], sizes[self._order])]
@@ -49,7 +66,7 @@ class CountTree:
             corners = np.maximum.reduceat(below.highest_counts, starts)
             self._levels.insert(0, _Level(corners, np.minimum.reduceat(below.lowest_sizes, starts)))
 
-    def search(self, members: np.ndarray, size: int, threshold: Fraction) -> np.ndarray:
+    def search(self, members: np.ndarray | bytes, size: int, threshold: Fraction) -> np.ndarray:
         """The positions of all sets that the bound cannot rule out, the most promising first."""
         point = self._point(members)
         boxes = np.zeros(1, np.intp)
@@ -62,8 +79,11 @@ class CountTree:
             boxes = boxes[possible]
         return self._order[boxes[np.argsort(-bounds[possible] / sizes[possible], kind="stable")]]
 
-    def _point(self, members: np.ndarray) -> np.ndarray:
-        return np.bincount(members % self._groups, minlength=self._groups).astype(np.int32)
+    def _point(self, members: np.ndarray | bytes) -> np.ndarray:
+        if not isinstance(members, bytes):
+            return count_vector(members, self._groups)
+        point = np.frombuffer(members, np.uint8).astype(np.int32)
+        return np.where(point < _MANY, point, np.iinfo(np.int32).max)
 
 
 def _packing_order(points: np.ndarray, chosen: np.ndarray) -> np.ndarray:

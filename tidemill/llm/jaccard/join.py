@@ -9,10 +9,11 @@ which documents need a tile at all and which tiles each has to search:
    in with the most typical document that shares a prefix shingle with it, its *leader*. A leader's
    following is cut into bounded tiles, each searched by its members and by the leader.
 4. Where a prefix shingle is still held by several clusters, all but the largest of them visit the
-   other tiles that hold it.
+   other tiles that hold it. They come as count vectors, and bring their shingles only where the
+   tile's tree leaves a pair to verify.
 
-A huge group of near copies thus costs work in proportion to its size. What stays quadratic is a
-crowd of documents that all share rare shingles and yet just miss the threshold.
+A huge group of near copies thus costs work in proportion to its size. What stays quadratic is
+comparing the count vectors of a crowd that all share rare shingles and yet miss the threshold.
 """
 
 from fractions import Fraction
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemill.llm.corpus import only, row_key, without
 from tidemill.llm.jaccard.count_tree import reaches
 from tidemill.llm.jaccard.shingles import with_shingles
-from tidemill.llm.jaccard.tiles import link_clusters, list_pairs
+from tidemill.llm.jaccard.tiles import link_clusters, list_pairs, promising_visitors
 from tidemill.operators.aggregates import count_by_key
 from tidemill.operators.components import connected_components
 from tidemill.operators.joins import lookup, lookup_measured
@@ -71,7 +72,8 @@ def near_duplicate_groups(
     ``threshold`` or more. The result is exact, short of collisions among 64-bit shingle hashes.
 
     A null or wordless text has an empty set and links with nothing. Rows without an id are left
-    out. Of the ``n_rows`` that share an id, the one with the highest ``key`` stands for all.
+    out. Of the ``n_rows`` that share an id, the one with the highest ``key`` stands for all. Texts
+    of any length are read whole, an empty table gives no rows, and further columns are ignored.
     """
     least = _exactly(threshold)
     with working_folder(docs.sparkSession) as folder:
@@ -79,7 +81,7 @@ def near_duplicate_groups(
         components = connected_components(_links(sets, places, least, tile_shingles, folder))
         grouped = lookup(documents, components.toDF("original", "component"), "original")
         component = F.coalesce("component", "original").alias("component_id")
-        return stash(
+        return materialize(
             grouped.select("doc_id", F.col("size").alias("n_shingles"), component, "n_rows", "key")
         )
 
@@ -100,7 +102,7 @@ def similar_pairs(
         within = list_pairs(members, members.where("false"), least)
         across = list_pairs(*_hosts_and_visitors(members, least, tile_shingles, folder), least)
         membership = documents.select("doc_id", F.col("original").alias("representative_id"))
-        return SimilarPairs(stash(within.union(across).distinct()), stash(membership))
+        return SimilarPairs(materialize(within.union(across).distinct()), materialize(membership))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -222,14 +224,28 @@ def _links(
 def _hosts_and_visitors(
     members: DataFrame, threshold: Fraction, tile_shingles: int, folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The visited tiles and their visitors. A tile with many visitors is copied to share them."""
+    """The tiles to search and their visitors, once count vectors have ruled out what they can."""
     visits = materialize(_visits(_prefixes(members, threshold), threshold, folder))
-    copies = materialize(visits.groupBy("tile").agg(_tiles_needed(tile_shingles)))
+    hosts, visitors, dealt = _dealt(members, visits, tile_shingles)
+    promising = dealt.join(promising_visitors(hosts, visitors, threshold), ["tile", "doc_id"])
+    visits = materialize(promising.select("doc_id", "count", F.col("original").alias("tile")))
+    return _dealt(members, visits, tile_shingles)[:2]
+
+
+def _dealt(
+    members: DataFrame, visits: DataFrame, tile_shingles: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Hosts, visitors and visits, where a tile with many visitors is copied to share them."""
+    sizes = members.groupBy("tile").agg(F.sum("size"), F.count("*"))
+    sizes = sizes.toDF("tile", "tile_size", "tile_members")
+    copies = visits.groupBy("tile").agg(_tiles_needed(tile_shingles))
+    copies = materialize(copies.join(sizes, "tile"))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     hosts = lookup_measured(members, copies, "tile", "inner").withColumn("copy", every_copy)
-    dealt = lookup(visits, copies, "tile", "inner").select("doc_id", _tile_of("tile"))
-    visitors = lookup_measured(members.drop("tile"), materialize(dealt), "doc_id", "inner")
-    return hosts.withColumn("tile", F.xxhash64("tile", "copy")), visitors
+    dealt = lookup(visits, copies, "tile", "inner").withColumn("original", F.col("tile"))
+    dealt = materialize(dealt.withColumn("tile", _tile_of("tile")).drop("tiles"))
+    visitors = lookup_measured(members.drop("tile"), dealt, "doc_id", "inner")
+    return hosts.withColumn("tile", F.xxhash64("tile", "copy")), visitors, dealt
 
 
 def _tiles_needed(tile_shingles: int) -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.jaccard.count_tree import CountTree, reaches
+from tidemill.llm.jaccard.count_tree import CountTree, count_vector, group_count, packed, reaches
 
 _ROWS_PER_BATCH = 10_000
 
@@ -23,7 +23,7 @@ class _Entry(NamedTuple):
     doc_id: int
     cluster: int
     size: int
-    shingles: np.ndarray
+    shingles: np.ndarray | bytes
 
 
 _TileSearch = Callable[[CountTree, list[_Entry], Iterable[_Entry]], Iterable[tuple[int, ...]]]
@@ -49,6 +49,37 @@ def list_pairs(members: DataFrame, visitors: DataFrame, threshold: Fraction) ->
     return _search(members, visitors, partial(_pair_tile, threshold=threshold), *columns)
 
 
+def promising_visitors(members: DataFrame, visitors: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``tile`` and ``doc_id`` of the visitors that the tree cannot rule out.
+
+    Only count vectors are shuffled, a sixteenth of the shingles. For them to have the same groups,
+    every row must also give the ``tile_members`` of its tile and their total ``tile_size``.
+    """
+
+    def screen(tree: CountTree, hosts: list[_Entry], guests: Iterable[_Entry]) -> Iterator[tuple]:
+        clusters = np.array([host.cluster for host in hosts])
+        for guest in guests:
+            found = tree.search(guest.shingles, guest.size, threshold)
+            if (clusters[found] != guest.cluster).any():
+                yield guest.tile, guest.doc_id
+
+    return _search(_as_points(members), _as_points(visitors), screen, "tile", "doc_id")
+
+
+def _as_points(rows: DataFrame) -> DataFrame:
+    kept = ["tile", "doc_id", "cluster", "size"]
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = map(group_count, batch["tile_size"].tolist(), batch["tile_members"].tolist())
+            sets = (each.values.to_numpy() for each in batch["shingles"])
+            points = pa.array(map(packed, map(count_vector, sets, groups)), pa.binary())
+            yield batch.select(kept).append_column("shingles", points)
+
+    schema = f"{rows.select(*kept).schema.toDDL()}, shingles binary"
+    return rows.select(*kept, "shingles", "tile_size", "tile_members").mapInArrow(convert, schema)
+
+
 def _search(
     members: DataFrame, visitors: DataFrame, search: _TileSearch, *columns: str
 ) -> DataFrame:
@@ -76,7 +107,10 @@ def _search(
 def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[_Entry]:
     for batch in batches:
         scalars = (batch[name].to_pylist() for name in _Entry._fields[:-1])
-        sets = (np.sort(each.values.to_numpy()) for each in batch["shingles"])
+        if pa.types.is_list(batch["shingles"].type):
+            sets = (np.sort(each.values.to_numpy()) for each in batch["shingles"])
+        else:
+            sets = batch["shingles"].to_pylist()
         yield from map(_Entry, *scalars, sets)
 
 
