@@ -2,11 +2,15 @@
 
 import math
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import cluttered, documents, prose
-from tests.support import frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, run_sql, tuples
 from tidemill.llm import queries, toxicity
+from tidemill.llm.corpus import read_table
+from tidemill.llm.toxicity import model as noisy_or
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -43,6 +47,41 @@ def test_sentences_combine_by_noisy_or(spark):
     assert scored.score == pytest.approx(1 - 0.9 * 0.5 * 0.5)
 
 
+def test_length_alone_adds_little_and_ties_and_repeats_are_all_listed(spark):
+    model = toxicity.NoisyOrModel(bias=-3.0, weights={"bad": 2.0})
+    docs = documents(spark, ["Fine.", "Fine. " * 50_000, "Bad. Fine. " * 5])
+    rows = toxicity.score_documents(docs.union(docs), model).orderBy("doc_id").collect()
+    assert rows[::2] == rows[1::2] and rows[0].score < rows[2].score < 0.11
+    assert [each.text for each in rows[4].offending] == ["Bad."] * 5
+
+
+def test_the_gradient_is_that_of_the_likelihood(monkeypatch):
+    texts, labels = [[[0, 1], [], [2]], [[1], [1, 1]], [[]]], [True, False, True]
+
+    def loss(bias, *weights):
+        logits = [[bias + sum(weights[cue] for cue in cues) for cues in text] for text in texts]
+        harmless = [math.prod(1 / (1 + math.exp(each)) for each in text) for text in logits]
+        fit = sum(math.log(1 - p if toxic else p) for p, toxic in zip(harmless, labels))
+        return 0.3 * sum(weights) - fit
+
+    gradients, point = [], np.array([-2.0, 0.5, 1.5, 0.2])
+    monkeypatch.setattr(noisy_or, "descend", lambda at, *_: gradients.append(at(point)) or point)
+    columns = labels, [1, 1, 1], [1, 0, 1], [0, 0, 1, 1], [0, 0, 1, 2, 3, 3], [0, 1, 2, 1, 1, 1]
+    noisy_or.fit(noisy_or.Bags(*map(np.array, columns)), list("abc"), penalty=0.3)
+    slopes = [(loss(*point + step) - loss(*point - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert gradients[0] == pytest.approx(slopes, abs=1e-6)
+
+
+def test_held_out_labels_have_no_effect(spark, small_tables, tmp_path):
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    flipped = F.when(is_held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = read_table(spark, small_tables, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, small_tables, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (queries.toxicity_scores(spark, str(each)) for each in (small_tables, tmp_path))
+    assert_same_rows(after.drop("offending"), before.drop("offending"))
+
+
 def test_held_out_documents_are_ranked_well(spark, tables):
     labels = dict(tuples(run_sql(tables, "SELECT doc_id, toxic FROM labels")))
     scored = queries.toxicity_scores(spark, tables).where("held_out").collect()

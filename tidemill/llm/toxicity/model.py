@@ -2,9 +2,11 @@
 
 A sentence is toxic with the logistic function of a bias plus the weights of its *cues*, which are
 its words and their stems. No weight is negative, so padding an insult with polite words does not
-hide it.
+hide it. All sentences without cues together are toxic with a small chance at most, so length alone
+makes no text toxic.
 """
 
+import hashlib
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -18,6 +20,7 @@ SENTENCE = re.compile(r"[^\s.!?。！？][^.!?。！？\n]*[.!?。！？]*")
 
 _WORD = re.compile(r"[^\W_]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
+_SPELT_LENGTH = 64
 _START_BIAS, _START_WEIGHT = -6.0, 0.5
 _STEPS, _RATE = 400, 0.3
 
@@ -28,8 +31,9 @@ def distinct_words(text: str) -> set[str]:
 
 
 def cues_of(word: str) -> list[str]:
-    """The word itself and its stems, which end in a hyphen."""
-    return [word, *(f"{word[:length]}-" for length in _STEM_LENGTHS if length <= len(word))]
+    """The word, or the digest of a very long one, and its stems, which end in a hyphen."""
+    whole = word if len(word) <= _SPELT_LENGTH else hashlib.sha256(word.encode()).hexdigest()
+    return [whole, *(f"{word[:length]}-" for length in _STEM_LENGTHS if length <= len(word))]
 
 
 def hazard(logits: np.ndarray) -> np.ndarray:

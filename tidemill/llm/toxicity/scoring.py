@@ -13,6 +13,8 @@ from tidemill.llm.corpus import decodable
 from tidemill.llm.toxicity.model import SENTENCE, NoisyOrModel, distinct_words, hazard, probability
 
 _REMEMBERED_WORDS = 2**18
+# However many sentences without cues a text has, they are toxic with a chance of a tenth at most.
+_PLAIN_HAZARD = -math.log(0.9)
 _OFFENCE = "start: long, end: long, score: double, text: string"
 _OFFENCES = pa.list_(
     pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "text": pa.string()})
@@ -27,7 +29,8 @@ def score_documents(
     ``offending`` lists the sentences that reach ``sentence_threshold``, and at least the worst one
     of a document predicted toxic, each with ``start`` and ``end`` in code points, ``score`` and
     ``text``. A null or empty text has no sentence and scores 0. Only the text enters a score, and
-    repeated rows get repeated answers.
+    repeated rows get repeated answers. Sentences that tie for the worst are all listed. Texts of
+    any length are read whole, an empty table gives no rows, and further columns are ignored.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,8 +39,9 @@ def score_documents(
         def judge(text: str) -> tuple[float, list[tuple]]:
             found = list(SENTENCE.finditer(text))
             evidence = [math.fsum(map(weight_of, distinct_words(each[0]))) for each in found]
-            hazards = hazard(model.bias + np.array(evidence))
-            total, scores = abs(probability(hazards.sum())), probability(hazards)
+            hazards, has_cues = hazard(model.bias + np.array(evidence)), np.array(evidence) > 0
+            counted = hazards[has_cues].sum() + min(hazards[~has_cues].sum(), _PLAIN_HAZARD)
+            total, scores = abs(probability(counted)), probability(hazards)
             bar = min(sentence_threshold, scores.max(initial=0) if total >= threshold else 1)
             worst = np.flatnonzero(scores >= bar)
             return total, [(*found[n].span(), scores[n], found[n][0]) for n in worst]

@@ -21,7 +21,6 @@ from tidemill.operators.joins import lookup_measured
 from tidemill.workspace import materialize, stash, working_folder
 
 _PIECE_BYTES = 2 * 2**20
-_MAX_CUE_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -29,13 +28,12 @@ class Training:
     """The bounds of the training sample, and how readily a cue is believed.
 
     Up to ``documents_per_label`` documents of each label are drawn by the hash of their id and
-    weighted back to their share. Of the cues that ``min_support`` toxic ones hold, at
-    ``min_lift`` times their rate in harmless ones, the ``max_cues`` most telling are offered to the
-    model. It is fitted on as many of the documents as hold ``max_mentions`` mentions of those cues.
+    weighted back to their share. The cues that ``min_support`` toxic ones hold, at ``min_lift``
+    times their rate in harmless ones, are offered to the model. It is fitted on as many of the
+    documents as hold ``max_mentions`` mentions of those cues.
     """
 
     documents_per_label: int = 20_000
-    max_cues: int = 20_000
     max_mentions: int = 4_000_000
     min_support: int = 2
     min_lift: float = 4.0
@@ -79,10 +77,10 @@ def _telling_cues(sample: DataFrame, training: Training) -> list[str]:
     ranked = (
         sum_by_key(counted, ["cue"])
         .where((F.col("toxic") >= training.min_support) & (lift >= training.min_lift))
-        .where(F.length("cue") <= _MAX_CUE_LENGTH)
         .orderBy(F.desc(toxic_rate * F.log(lift)), "cue")
     )
-    return [row.cue for row in ranked.limit(training.max_cues).collect()]
+    # The sample that is fitted could not mention more cues than this.
+    return ranked.select("cue").limit(training.max_mentions).toArrow()["cue"].to_pylist()
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
