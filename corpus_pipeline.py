@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Every stage takes all that the one before it kept. All but the last return the columns that they
-were given.
+were given, whatever their names. Every stage reads texts of any length whole, and makes an empty
+table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,35 +11,52 @@ from pyspark.sql import functions as F
 from tidemill.llm import decontamination, jaccard, mixing, quality, secret_scan
 from tidemill.llm.corpus import read_table, spread_files
 from tidemill.llm.queries import TRAINING_MIX
+from tidemill.operators.frames import unused_name
 from tidemill.workspace import stash, working_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and all documents of sources that mostly fail."""
+    """Drop null, short and repetitive texts, and all documents of sources that mostly fail.
+
+    Repeated rows each count towards their source's rate, and stay or go together.
+    """
     return quality.drop_rejected(spread_files(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the lowest id of each group linked by a similarity of 0.8 on five-word shingles.
+
+    Of rows that share an id, one stays. Rows without an id stay, and so do those without words.
+    """
     return jaccard.drop_near_duplicates(spread_files(docs), width=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table, or a variant of one."""
+    """Drop the documents that hold an item of the ``benchmark`` table, or a variant of one.
+
+    Each row is judged by its own text, so null texts stay and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(spread_files(docs), benchmark)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each secret and ``n_chars`` to match."""
+    """Keep every document, with a marker in place of each secret and ``n_chars`` to match.
+
+    A row without a secret is passed on untouched, also if its text is null. Repeated rows all stay.
+    """
     forest = secret_scan.train_forest(secret_scan.starter_findings(spark))
-    is_redacted = F.col("text").contains(secret_scan.MARKER)
-    n_chars = F.when(is_redacted, F.length("text")).otherwise(F.col("n_chars"))
-    return secret_scan.redact_secrets(spread_files(docs), forest).withColumn("n_chars", n_chars)
+    before, text_hash = unused_name(docs, "before"), F.xxhash64("text")
+    redacted = secret_scan.redact_secrets(spread_files(docs).withColumn(before, text_hash), forest)
+    n_chars = F.when(text_hash != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document as often as its source's weight asks, numbered in ``copy_no``."""
+    """Emit each document as often as its source's weight asks, numbered in ``copy_no``.
+
+    Null is a source too, and every repeat of a row has a share of its own.
+    """
     return mixing.mix_documents(docs, TRAINING_MIX)
 
 

@@ -1,8 +1,10 @@
 """The token in these documents is made up for the test."""
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.support import prose
-from tests.support import add_file, arrow_table, assert_same_rows
+from tests.llm.support import cluttered, prose
+from tests.support import add_file, arrow_table, assert_same_rows, frame
 from tidemill.llm.corpus import SCHEMAS
 
 
@@ -30,5 +32,39 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     assert mix.count() == 3
 
 
+ODD_ROWS = [
+    (1, None, None, None, None),
+    (2, "", "en", "site", 0),
+    *[(3, f"{prose(3, 60)} [REDACTED]", "en", "site", -1)] * 2,
+    (4, prose(4, 60_000), None, None, None),
+    (None, prose(5, 60), "en", "site", 419),
+]
+ODD_ROWS_KEPT = {
+    "quality_rules": ODD_ROWS[2:],
+    "near_duplicates": ODD_ROWS[:3] + ODD_ROWS[4:],
+    "decontamination": ODD_ROWS,
+    "secret_scan": ODD_ROWS,
+}
+
+
+@pytest.mark.parametrize("name", ODD_ROWS_KEPT)
+def test_a_cleaning_stage_alone_on_odd_rows(spark, tmp_path, name):
+    docs, kept = (
+        cluttered(frame(spark, SCHEMAS["documents"], rows))
+        for rows in (ODD_ROWS, ODD_ROWS_KEPT[name])
+    )
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, tables_with(tmp_path, []))
+    assert found.columns == docs.columns
+    assert_same_rows(found, kept)
+
+
+def test_the_mix_alone_on_odd_rows(spark, tmp_path):
+    docs = cluttered(frame(spark, SCHEMAS["documents"], ODD_ROWS))
+    mix = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert mix.columns == [*docs.columns, "copy_no"]
+    assert mix.drop("copy_no").exceptAll(docs.union(docs)).isEmpty()
+    assert docs.where("text != ''").exceptAll(mix.drop("copy_no")).isEmpty()
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables_with(tmp_path, [])).count() == 0
