@@ -72,8 +72,11 @@ def test_random_logs_after_repeated_sweeps(spark):
     assert_decided_in_order(spark, *random_log(5, worlds=12, length=14), hot_events=4)
 
 
-def test_random_logs_as_followers_and_knots(spark):
-    assert_decided_in_order(spark, *random_log(6, worlds=120, length=25), hot_events=200)
+def test_random_logs_as_followers_and_knots(spark, monkeypatch):
+    jumping = Mock(wraps=conditional_writes.jump_to_roots)
+    monkeypatch.setattr(conditional_writes, "jump_to_roots", jumping)
+    assert_decided_in_order(spark, *random_log(6, worlds=120, length=25), hot_events=30)
+    assert jumping.call_args.args[0].count() > 300
 
 
 def test_a_long_chain_alternates_without_a_walk(spark, monkeypatch):

@@ -17,7 +17,7 @@ from tests.support import (
 )
 from tidemill.plans.statements import statement
 from tidemill.plans.tracker import changes, queries
-from tidemill.plans.tracker.model import RESOURCES, USERS
+from tidemill.plans.tracker.model import LOG, RESOURCES, SUCCESS, USERS
 from tidemill.plans.tracker.stored import Tracker
 from tidemill.sources.landing import landed_lines
 
@@ -107,14 +107,15 @@ def test_deletes_equal_one_by_one(spark, source):
 def test_the_whole_log_equals_one_by_one(spark, source):
     tracker = by_hand(source, sequence_ids=True)
     earlier = tuples(run_sql(source, "SELECT line_id, 'log', line_text FROM tracker_requests"))
-    [(first,)] = tuples(
-        run_sql(source, "SELECT min(line_id) FROM landing_lines WHERE folder = 'requests'")
-    )
-    shift = max([0, *(line_id + 1 - first for line_id, _, _ in earlier)])
-    later = [(line_id + shift, request) for line_id, request in tracker.requests]
-    tracker.requests = [*objects(earlier, "log"), *later]
+    logs = {"tracker_requests": objects(earlier, "log"), "landing_lines": tracker.requests}
+    tracker.requests = [((name, n), request) for name in logs for n, request in logs[name]]
     tracker.last_ids = dict.fromkeys(FIELDS, queries.FIRST_NEW_ID - 1)
-    expected = tracker.run(["POST", "PUT", "DELETE"])
+    brief = {name: name for name in ("updated", "not_found", "invalid")} | {"bad_email": "invalid"}
+    expected, fields = [], dict.fromkeys(sum(FIELDS.values(), ()))
+    for line, method, resource, row_id, outcome in tracker.run(["POST", "PUT", "DELETE"]):
+        shown = brief.get(outcome, "refused") if method == "PUT" else outcome
+        final = map(tracker.tables[resource].get(row_id, {}).get, fields)
+        expected.append((*line, method, resource, row_id, shown, *final))
     assert_same_rows(queries.tracker_request_replay(spark, source), expected)
 
 
@@ -144,3 +145,41 @@ def test_a_rerun_inserts_nothing_twice(spark, tmp_path):
     assert_same_rows(tracker.table(USERS).drop("email"), [(1, "a", True), (2, "b", True)])
     rejected = tracker.rejected_requests().select("line_id", "outcome")
     assert_same_rows(rejected, [(2, "username_taken")])
+
+
+def test_a_later_run_reads_no_served_line_and_reuses_no_id(spark, tmp_path):
+    body = {"username": "ada", "email": "ada@shop.example"}
+    post, delete = {"method": "POST", "body": body}, {"method": "DELETE", "id": 1}
+    texts = [json.dumps({"resource": "users", **request}) for request in (post, delete, post)]
+    tracker = Tracker(spark, tmp_path)
+    tracker.load(dict.fromkeys(RESOURCES, lines_of(spark, "export.jsonl", [])))
+    tracker.apply(changes.replay, lines_of(spark, "log.jsonl", texts[:2]), rising_ids=True)
+    # Deliberately corrupt: a run that opened the log would fail.
+    for file in (tmp_path / "tables" / LOG).rglob("*.parquet"):
+        file.write_bytes(b"ruined")
+    served = tracker.apply(changes.replay, lines_of(spark, "log.jsonl", texts), rising_ids=True)
+    assert_same_rows(served.select("line_id", "id", "outcome"), [(3, 2, SUCCESS["POST"])])
+
+
+def test_a_long_chain_of_renames_and_sign_ups_needs_no_walk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemill.operators.conditional_writes._walk", None)
+
+    def user(name, mailbox):
+        return {"username": f"user {name}", "email": f"{mailbox}@shop.example"}
+
+    # Each user takes the name that the one before has given up, but for one who keeps theirs.
+    # Each sign-up shares the name or else the email of the one before.
+    lines = [("users", {"id": n, **user(n, n)}) for n in range(1, 4001)]
+    for n in range(1, 4001):
+        renaming = {"method": "PUT", "id": n, "body": {"username": f"user {n - 1}"}}
+        signing_up = {"method": "POST", "body": user(f"new {n // 2}", f"new{(n + 1) // 2}")}
+        requests = [signing_up] if n == 3000 else [renaming, signing_up]
+        lines += [("requests", {"resource": "users", **request}) for request in requests]
+    rows = [(n, name, "a", None, n, json.dumps(line)) for n, (name, line) in enumerate(lines)]
+    add_rows(tmp_path, "landing_lines", rows)
+
+    tracker, expected = Tracker(spark, tmp_path / "tracker"), by_hand(tmp_path, sequence_ids=True)
+    tracker.load({each: landed_lines(spark, tmp_path, each.name) for each in RESOURCES})
+    tracker.apply(changes.replay, landed_lines(spark, tmp_path, "requests"))
+    assert_same_rows(tracker.request_log().drop("line_text"), expected.run(["POST", "PUT"]))
+    assert_same_rows(tracker.table(USERS), expected.rows("users"))

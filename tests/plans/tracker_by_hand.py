@@ -10,6 +10,7 @@ FIELDS = {
 }
 REQUIRED = {"username", "email", "title", "owner_id", "project_id"}
 PARENTS = {"owner_id": "users", "project_id": "projects", "assigned_to": "users"}
+FORMAL = ("email", "is_active", "assigned_to")
 TYPES = {"id": int, "is_active": bool, **dict.fromkeys(PARENTS, int)}
 
 
@@ -76,13 +77,16 @@ class TrackerByHand:
 
     def patch(self, resource, row_id, body):
         if not isinstance(body, dict):
-            return self.form_fault(resource, {"title": None})
+            return "invalid"
         names = [name for name in FIELDS[resource] if name not in ("owner_id", "project_id")]
         values = {name: body[name] for name in names if name in body}
-        if fault := self.form_fault(resource, values):
+        formal = {name: values[name] for name in FORMAL if values.get(name) is not None}
+        if fault := self.form_fault(None, formal):
             return fault
         if row_id not in self.tables[resource]:
             return "not_found"
+        if self.form_fault(resource, values):
+            return "missing_field"
         if fault := self.clash(resource, row_id, values):
             return fault
         self.tables[resource][row_id].update(values)

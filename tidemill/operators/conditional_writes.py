@@ -44,7 +44,7 @@ from tidemill.workspace import materialize
 
 # The ``seq`` of what the cells hold before the first request.
 STORED = -(2**63)
-# More open writes and checks than this are worth some effort to keep out of a single task.
+# A token, cell or chain with more open writes and checks than this is too much for one task.
 HOT_EVENTS = 10_000
 
 _NEVER = 2**63 - 1
@@ -77,12 +77,13 @@ def refused_requests(
         still_open = _unsettled(checks).where(F.isnull("passed")).count()
         if not still_open:
             break
-        events = materialize(_contested_events(spans, checks, _unsettled(checks)))
-        if events.count() <= hot_events:
+        events = materialize(_contested_events(spans, checks))
+        total, hottest = _load(events)
+        if total <= hot_events:
             checks = _walk(events.withColumn("chain", F.lit(0)), checks)
             break
-        if still_open > open_before / 2 or not _has_hot_spot(events, hot_events):
-            return union_all([*refusals, _chained_refusals(spans, checks, events)])
+        if still_open > open_before / 2 or hottest <= hot_events:
+            return union_all([*refusals, _jumped_refusals(spans, checks, events, hot_events)])
         refusals.append(_refusals(checks))
         writes = _with_outcomes(spans, checks).select("seq", "cell", "token", "sure")
         checks, open_before = _unsettled(checks), still_open
@@ -160,39 +161,49 @@ def _with_outcomes(spans: DataFrame, checks: DataFrame) -> DataFrame:
     return known.withColumns({"sure": F.isnull("settled"), "token": token}).select(*spans.columns)
 
 
-def _contested_events(spans: DataFrame, checks: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The ``waiting`` checks and the writes that may sway them, with the ``turn`` each hangs on.
+def _contested_events(spans: DataFrame, checks: DataFrame) -> DataFrame:
+    """The open checks and the writes that could sway them, each with the ``turn`` it hangs on.
 
     A write with a sure start and a sure end has already decided every check that it covers.
     """
     sure = F.col("sure")
     unsure = spans.where(~sure | (F.col("early_end") != F.col("late_end")))
     unsure = unsure.withColumn("turn", F.when(sure, F.col("early_end")).otherwise(F.col("seq")))
-    waiting = waiting.withColumns(
+    waiting = _unsettled(checks).withColumns(
         {"turn": F.col("seq"), "token": F.when(F.isnull("passed"), F.col("token"))}
     )
+    return _with_swaying(waiting, _with_outcomes(unsure, checks)).withColumn("flips", F.lit(False))
+
+
+def _with_swaying(waiting: DataFrame, writes: DataFrame) -> DataFrame:
+    """The ``waiting`` checks, and all writes to the cells that may hold one of their tokens."""
     asked = waiting.select("token").distinct()
-    writes = _forget_unchecked(lookup_by_key(_with_outcomes(unsure, checks), asked, "token"))
+    writes = _forget_unchecked(lookup_by_key(writes, asked, "token"))
     in_play = split_by_match(writes, writes.dropna(subset="token"), "cell").passed
-    return union_all([waiting, in_play]).withColumn("flips", F.lit(False))
+    return union_all([waiting, in_play])
 
 
-def _chained_refusals(spans: DataFrame, checks: DataFrame, events: DataFrame) -> DataFrame:
+def _jumped_refusals(
+    spans: DataFrame, checks: DataFrame, events: DataFrame, hot_events: int
+) -> DataFrame:
     """Settle all open checks: walk the knots, and give each follower the outcome of its root."""
-    followers = materialize(_followers(_with_pointers(events, spans)))
-    roots = jump_to_roots(followers).withColumnRenamed("node", "seq")
-    others = materialize(checks.join(roots, "seq", "left_anti"))
-    if not _unsettled(others).isEmpty():
-        knots = _contested_events(spans, checks, _unsettled(others)).drop("flips")
-        # What a follower writes hangs on its root instead.
-        rooted = {"turn": F.coalesce("root", "turn"), "flips": F.col("flips").eqNullSafe(True)}
-        knots = materialize(lookup(knots, roots, "seq").withColumns(rooted))
-        others = _walk(_with_chains(knots), others)
+    ended = lookup_by_key(spans, _refusals(checks), "seq").withColumnRenamed("found", "refused")
+    followers = materialize(_followers(_with_pointers(events, ended)))
+    followers = jump_to_roots(followers).withColumnRenamed("node", "seq")
+    others = checks.join(followers, "seq", "left_anti")
+
+    # What a follower writes hangs on its root instead.
+    rooted = {"turn": F.coalesce("root", "turn"), "flips": F.col("flips").eqNullSafe(True)}
+    events = lookup(events.drop("flips"), followers.drop("reason"), "seq").withColumns(rooted)
+    waiting, writes = route(materialize(events), F.isnull("sure"))
+    knots = materialize(_with_swaying(waiting.where(F.isnull("root")), writes))
+    if size := knots.count():
+        chains = _with_chains(knots) if size > hot_events else knots.withColumn("chain", F.lit(0))
+        others = _walk(chains, others)
 
     refused = _refusals(others)
-    ends = lookup_by_key(roots, refused.select(F.col("seq").alias("root")), "root")
-    reasons = followers.select(F.col("node").alias("seq"), "reason")
-    return refused.unionByName(reasons.join(ends.where("found != flips"), "seq", "left_semi"))
+    ends = lookup_by_key(followers, refused.select(F.col("seq").alias("root")), "root")
+    return refused.union(ends.where("found != flips").select("seq", "reason"))
 
 
 def _followers(pointed_checks: DataFrame) -> DataFrame:
@@ -220,8 +231,9 @@ def _with_pointers(events: DataFrame, spans: DataFrame) -> DataFrame:
     """The checks, with a ``pointer`` where one request decides them, or the stored state does."""
     holders, seq = events.dropna(subset=["sure", "token"]), F.col("seq")
     crowded = count_by_key(holders, ["token"], "crowd").where(F.col("crowd") > _RIVAL_WRITES)
-    nexts = spans.select("cell", "seq", "early_end").toDF("cell", "early_end", "second_end")
-    rival = F.struct("seq", "cell", "sure", "early_end", "second_end", "late_end")
+    nexts = spans.select("cell", "seq", "early_end", "refused")
+    nexts = nexts.toDF("cell", "early_end", "second_end", "end_refused")
+    rival = F.struct("seq", "cell", "sure", "early_end", "second_end", "end_refused", "late_end")
     rivals = (
         lookup(holders, crowded, "token", "left_anti")
         .join(nexts, ["cell", "early_end"], "left")
@@ -236,11 +248,13 @@ def _with_pointers(events: DataFrame, spans: DataFrame) -> DataFrame:
     asking = lookup(events.where(F.isnull("sure")), union_all([rivals, crowded]), "token")
     asking = asking.withColumn("rivals", F.filter(F.coalesce("rivals", F.array()), may_hold))
     held, sole = F.col("held"), F.when(F.size("rivals") == 1, F.get("rivals", 0))
+    has_one_end = sole["second_end"] >= seq
+    is_unended = (sole["early_end"] >= seq) | (has_one_end & sole["end_refused"])
     pointer = first_match(
         [
             (F.size("rivals") == 0, _pointer(F.lit(STORED), held)),
-            (sole["early_end"] >= seq, _pointer(sole["seq"], ~held)),
-            (sole["sure"] & (sole["second_end"] >= seq), _pointer(sole["early_end"], held)),
+            (is_unended, _pointer(sole["seq"], ~held)),
+            (sole["sure"] & has_one_end, _pointer(sole["early_end"], held)),
         ]
     )
     return asking.withColumn("pointer", F.when(F.isnull("passed") & F.isnull("crowd"), pointer))
@@ -250,9 +264,13 @@ def _cells_and_tokens() -> Column:
     return F.explode(F.array_compact(F.array("cell", "token"))).alias("shared")
 
 
-def _has_hot_spot(events: DataFrame, hot_events: int) -> bool:
-    counts = count_by_key(events.select(_cells_and_tokens()), ["shared"], "events")
-    return not counts.where(F.col("events") > hot_events).isEmpty()
+def _load(events: DataFrame) -> tuple[int, int]:
+    """How many events there are in all, and how many of them share one token or cell at most."""
+    names = F.array_append(F.array_compact(F.array("cell", "token")), None)
+    counts = count_by_key(events.select(F.explode(names).alias("name")), ["name"], "events")
+    is_total = F.isnull("name")
+    most = (F.zeroifnull(F.max(F.when(kind, F.col("events")))) for kind in (is_total, ~is_total))
+    return tuple(counts.agg(*most).first())
 
 
 def _with_chains(events: DataFrame) -> DataFrame:

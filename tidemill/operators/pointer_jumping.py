@@ -15,17 +15,18 @@ def jump_to_roots(pointers: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root``, and whether an odd number of pointers on the way ``flips``.
 
     ``pointers`` has one row for each ``node``, with its ``parent`` and whether that step ``flips``.
-    A root is a parent without a row. There must be no cycle.
+    A root is a parent without a row. There must be no cycle. Further columns are kept.
     """
-    pointers = pointers.select("node", "parent", "flips", F.lit(False).alias("has_arrived"))
+    pointers = pointers.withColumn("has_arrived", F.lit(False))
+    step = F.struct("parent", "flips", "has_arrived").alias("onward")
+    jump = {
+        "parent": F.coalesce("onward.parent", "parent"),
+        "flips": F.col("flips") != F.col("onward.flips").eqNullSafe(True),
+        "has_arrived": F.coalesce("onward.has_arrived", F.lit(True)),
+    }
     with working_folder(pointers.sparkSession) as folder:
         while not (moving := pointers.where("NOT has_arrived")).isEmpty():
-            onward = pointers.select(F.col("node").alias("parent"), F.struct("*").alias("onward"))
-            jumped = lookup(moving, onward, "parent").select(
-                "node",
-                F.coalesce("onward.parent", "parent"),
-                F.col("flips") != F.col("onward.flips").eqNullSafe(True),
-                F.coalesce("onward.has_arrived", F.lit(True)),
-            )
-            pointers = stash(pointers.where("has_arrived").union(jumped), folder)
-        return materialize(pointers.select("node", F.col("parent").alias("root"), "flips"))
+            onward = pointers.select(F.col("node").alias("parent"), step)
+            jumped = lookup(moving, onward, "parent").withColumns(jump).drop("onward")
+            pointers = stash(pointers.where("has_arrived").unionByName(jumped), folder)
+        return materialize(pointers.drop("has_arrived").withColumnRenamed("parent", "root"))

@@ -1,11 +1,10 @@
 """Bulk inserts, patches and deletes, with the outcome of applying the requests in line order.
 
 Each operation takes all requests and picks out those that it serves. It also takes the tables by
-name, among them the log of earlier requests if there is one.
+name, among them that of the ids used up by earlier requests if there is one.
 """
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +14,18 @@ from tidemill.functions.choices import first_match, mapped
 from tidemill.operators.frames import route, union_all
 from tidemill.operators.joins import lookup, lookup_by_key
 from tidemill.operators.ordering import number_rows
-from tidemill.plans.tracker.model import LOG, NOT_FOUND, RESOURCES, STILL_IN_USE, SUCCESS, Resource
+from tidemill.plans.tracker.model import (
+    LAST_IDS,
+    MISSING_FIELD,
+    NOT_FOUND,
+    RESOURCES,
+    STILL_IN_USE,
+    SUCCESS,
+    Resource,
+)
 from tidemill.plans.tracker.ordered_checks import check_all, check_unique
 from tidemill.plans.tracker.parsing import sets, typed_requests
-from tidemill.workspace import materialize, run_together
+from tidemill.workspace import materialize
 
 _NEVER = 2**63 - 1
 
@@ -36,7 +43,7 @@ def insert_rows(
     """Apply a resource's POST requests. New rows get consecutive ids after the highest."""
     table = tables[resource.name]
     posts = _check_links(typed_requests(requests, resource, "POST"), resource, tables)
-    posts = _with_new_ids(materialize(check_unique(posts, resource, table)), resource, tables)
+    posts = _with_new_ids(materialize(check_unique(posts, resource, table)), [resource], tables)
     return Changes({resource.name: _with_inserts(table, posts)}, _with_outcome(posts))
 
 
@@ -44,7 +51,8 @@ def patch_rows(resource: Resource, tables: Mapping[str, DataFrame], requests: Da
     """Apply a resource's PUT requests. A request is taken or refused whole."""
     table = tables[resource.name]
     puts = _check_exists(typed_requests(requests, resource, "PUT"), "id", table, NOT_FOUND)
-    puts = materialize(check_unique(_check_links(puts, resource, tables), resource, table))
+    puts = _check_links(_refuse_incomplete(puts), resource, tables)
+    puts = materialize(check_unique(puts, resource, table))
     return Changes({resource.name: _with_patches(resource, table, puts)}, _with_outcome(puts))
 
 
@@ -99,20 +107,18 @@ def replay(tables: Mapping[str, DataFrame], requests: DataFrame, first_id: int =
     of a deleted row is not given out again.
     """
     requests = materialize(requests.where(F.col("method").isin(*SUCCESS)))
+    typed = union_all(typed_requests(requests, resource, *SUCCESS) for resource in RESOURCES)
+    unaddressed = F.when((F.col("method") != "POST") & F.isnull("id"), NOT_FOUND)
+    typed = materialize(typed.withColumn("fault", F.coalesce("fault", unaddressed)))
+    judged = check_all(_with_new_ids(typed, RESOURCES, tables, first_id), tables)
+    judged = materialize(_refuse_incomplete(judged))
+    changed = {each.name: _with_changes(each, tables[each.name], judged) for each in RESOURCES}
+    return Changes(changed, _with_outcome(judged))
 
-    def prepare(resource: Resource) -> DataFrame:
-        rows = typed_requests(requests, resource, *SUCCESS)
-        unaddressed = F.when((F.col("method") != "POST") & F.isnull("id"), NOT_FOUND)
-        rows = materialize(rows.withColumn("fault", F.coalesce("fault", unaddressed)))
-        return _with_new_ids(rows, resource, tables, first_id)
 
-    prepared = run_together(requests.sparkSession, *(partial(prepare, each) for each in RESOURCES))
-    judged = check_all(dict(zip(RESOURCES, prepared, strict=True)), tables)
-    changed = {}
-    for resource, rows in judged.items():
-        patched = _with_patches(resource, _with_inserts(tables[resource.name], rows), rows)
-        changed[resource.name] = patched.join(_accepted(rows, "DELETE"), "id", "left_anti")
-    return Changes(changed, _with_outcome(union_all(judged.values())))
+def _refuse_incomplete(requests: DataFrame) -> DataFrame:
+    fault = F.coalesce("fault", F.when(F.col("incomplete"), MISSING_FIELD))
+    return requests.withColumn("fault", fault)
 
 
 def _check_exists(
@@ -135,20 +141,25 @@ def _check_links(
 
 def _with_new_ids(
     requests: DataFrame,
-    resource: Resource,
+    resources: Sequence[Resource],
     tables: Mapping[str, DataFrame],
     first_id: int = -_NEVER,
 ) -> DataFrame:
-    """Number the inserts that have no fault, in line order, after the highest id ever used."""
-    used = tables[resource.name].select("id")
-    if LOG in tables:
-        log = tables[LOG].where(F.col("resource") == resource.name)
-        spent = (F.col("method") == "POST") | (F.col("outcome") == SUCCESS["DELETE"])
-        used = used.union(log.where(spent).select("target_id"))
-    highest = used.agg(F.max("id")).first()[0] or 0
+    """Number each resource's inserts without a fault, in line order, after its highest id ever."""
+    names = sorted(resource.name for resource in resources)
+    used = [tables[name].select(F.lit(name).alias("resource"), "id") for name in names]
+    if LAST_IDS in tables:
+        used.append(tables[LAST_IDS])
     inserts, others = route(requests, (F.col("method") == "POST") & F.isnull("fault"))
-    numbered = number_rows(inserts.drop("id"), ["line_id"], "id", max(highest + 1, first_id))
-    return others.unionByName(numbered)
+    sequences = union_all([*used, inserts.select("resource", "line_id")]).groupBy("resource")
+
+    # All inserts are numbered in one sort, and each resource's stretch is then moved into place.
+    shifts, before = {}, 0
+    for name, highest, count in sorted(sequences.agg(F.max("id"), F.count("line_id")).collect()):
+        shifts[name], before = max((highest or 0) + 1, first_id) - before, before + count
+    numbered = number_rows(inserts.drop("id"), ["resource", "line_id"], "id", start=0)
+    shift = mapped(F.col("resource"), {name: shifts.get(name, 0) for name in names})
+    return others.unionByName(numbered.withColumn("id", F.col("id") + shift))
 
 
 def _accepted(requests: DataFrame, method: str) -> DataFrame:
@@ -177,6 +188,20 @@ def _with_patches(resource: Resource, table: DataFrame, requests: DataFrame) ->
     return table.join(patches, "id", "left").withColumns(values).drop("patch")
 
 
+def _with_changes(resource: Resource, table: DataFrame, requests: DataFrame) -> DataFrame:
+    """All accepted requests in one aggregation, where a stored row is the first write of all."""
+    always = {f"sets_{field.name}": F.lit(True) for field in resource.fields}
+    stored = table.withColumns({"line_id": F.lit(-_NEVER - 1), **always})
+    accepted = requests.where((F.col("resource") == resource.name) & F.isnull("fault"))
+    last_writes = (
+        F.max_by(field.name, F.when(sets(field), F.col("line_id"))).alias(field.name)
+        for field in resource.fields
+    )
+    deletes = F.count_if(F.col("method") == "DELETE").alias("deletes")
+    rows = union_all([stored, accepted]).groupBy("id").agg(deletes, *last_writes)
+    return rows.where("deletes = 0").select(*table.columns)
+
+
 def _with_outcome(requests: DataFrame) -> DataFrame:
     outcome = F.coalesce("fault", mapped(F.col("method"), SUCCESS))
     return requests.withColumn("outcome", outcome).drop("fault")

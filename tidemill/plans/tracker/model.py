@@ -25,7 +25,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Resource:
-    """A table. ``label`` is the field shown for a row; ``malformed`` names a faulty request."""
+    """A table. ``label`` is the field shown for a row; ``malformed`` names a faulty insert."""
 
     name: str
     noun: str
@@ -88,8 +88,11 @@ RESOURCES = (USERS, PROJECTS, TASKS)
 
 # The table that records the outcome of every request.
 LOG = "request_log"
+# The table with the highest id that each resource has given out or lost.
+LAST_IDS = "last_ids"
 
 # The outcome of a request that takes effect, by its method.
 SUCCESS = {"POST": "inserted", "PUT": "updated", "DELETE": "deleted"}
 NOT_FOUND = "not_found"
+INVALID, MISSING_FIELD = "invalid", "missing_field"
 STILL_IN_USE = "referenced"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.conditional_writes import STORED, refused_requests
 from tidemill.operators.frames import union_all
-from tidemill.plans.tracker.model import NOT_FOUND, STILL_IN_USE, Field, Resource
+from tidemill.plans.tracker.model import NOT_FOUND, RESOURCES, STILL_IN_USE, Field, Resource
 from tidemill.plans.tracker.parsing import sets
 from tidemill.workspace import materialize
 
@@ -29,21 +29,23 @@ def check_unique(requests: DataFrame, resource: Resource, table: DataFrame) -> D
     return _with_refusals(requests, refused_requests(writes, _checks(sound, _uniqueness(resource))))
 
 
-def check_all(
-    requests: Mapping[Resource, DataFrame], tables: Mapping[str, DataFrame]
-) -> dict[Resource, DataFrame]:
+def check_all(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Give a ``fault`` to each typed request that breaks any constraint when its turn comes.
 
-    Inserts must have their ids already, so that later requests can address the new rows.
+    Inserts must have their ids already, so that later requests can address the new rows. An
+    incomplete patch writes nothing, and is only checked for whether its row exists.
     """
     writes, checks = [], []
-    for resource, rows in requests.items():
-        sound = rows.where(F.isnull("fault"))
+    for resource in RESOURCES:
+        sound = requests.where((F.col("resource") == resource.name) & F.isnull("fault"))
+        is_complete = ~F.col("incomplete")
+        values = {field.name: F.when(is_complete, F.col(field.name)) for field in resource.fields}
         fields = [_ID, *resource.unique_fields, *resource.links]
-        writes.append(_writes(resource, fields, tables[resource.name], sound))
-        checks.append(_checks(sound, [*_existence(resource), *_uniqueness(resource)]))
+        writes.append(_writes(resource, fields, tables[resource.name], sound.where(is_complete)))
+        conditions = [*_existence(resource), *_uniqueness(resource)]
+        checks.append(_checks(sound.withColumns(values), conditions))
     refused = refused_requests(union_all(writes), materialize(union_all(checks)))
-    return {resource: _with_refusals(rows, refused) for resource, rows in requests.items()}
+    return _with_refusals(requests, refused)
 
 
 def _with_refusals(requests: DataFrame, refused: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tidemill.functions.choices import first_match
 from tidemill.functions.json_values import has_value, parse_json, typed_value
 from tidemill.functions.text import full_match
 from tidemill.operators.aggregates import last_per_key
-from tidemill.operators.frames import evaluate_once
-from tidemill.plans.tracker.model import RESOURCES, Field, Resource
+from tidemill.operators.frames import evaluate_once, union_all
+from tidemill.plans.tracker.model import INVALID, RESOURCES, Field, Resource
 
 
 def read_records(lines: DataFrame, resource: Resource) -> DataFrame:
@@ -26,11 +26,23 @@ def read_records(lines: DataFrame, resource: Resource) -> DataFrame:
     return last_per_key(records, ["id"], "line_id").drop("line_id")
 
 
-def joined_logs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+class JoinedLog:
     """Two stretches of a log as one. The later's line ids move up as far as it takes to follow."""
-    last, first = earlier.agg(F.max("line_id")).scalar(), later.agg(F.min("line_id")).scalar()
-    shifted = F.col("line_id") + F.greatest(last + 1 - first, F.lit(0))
-    return earlier.select("line_id", "line_text").union(later.select(shifted, "line_text"))
+
+    def __init__(self, earlier: DataFrame, later: DataFrame):
+        last, first = (F.col("line_id").alias(name) for name in ("last", "first"))
+        ids = union_all([earlier.select(last), later.select(first)])
+        shift = F.greatest(F.max("last") + 1 - F.min("first"), F.lit(0))
+        self._last_earlier, self._shift = ids.agg(F.max("last"), shift).first()
+        shifted = later.select(F.col("line_id") + self._shift, "line_text")
+        self.lines = earlier.select("line_id", "line_text").union(shifted)
+
+    def traced(self, rows: DataFrame, earlier_name: str, later_name: str) -> DataFrame:
+        """Rows about the joined lines with each one's ``source_table``, and its id there."""
+        is_earlier = F.col("line_id") <= self._last_earlier
+        source = F.when(is_earlier, earlier_name).otherwise(later_name).alias("source_table")
+        line_id = F.col("line_id") - F.when(is_earlier, 0).otherwise(self._shift)
+        return rows.select(source, "*").withColumn("line_id", line_id)
 
 
 def read_requests(lines: DataFrame) -> DataFrame:
@@ -62,11 +74,12 @@ def typed_requests(requests: DataFrame, resource: Resource, *methods: str) -> Da
     """A resource's requests of these methods, with the value that each writes to each field.
 
     An insert writes every field, with its default where the body is silent. A patch writes only
-    the fields that its body names. ``fault`` says what is wrong with a request in itself.
+    the fields that its body names. ``fault`` says what is wrong with a request in itself. A patch
+    that has a proper form, but no text for a field that needs one, is marked as ``incomplete``.
     """
     inserts, patches = F.col("method") == "POST", F.col("method") == "PUT"
     columns = {"id": F.when(~inserts, F.col("id"))}
-    malformed, misshapen = [patches & F.isnull("body")], []
+    lacking, mistyped, misshapen = [], [F.isnull("body")], []
     for field in resource.fields:
         raw = F.col("body")[field.name]
         allowed = (inserts & field.insertable) | (patches & field.patchable)
@@ -75,10 +88,17 @@ def typed_requests(requests: DataFrame, resource: Resource, *methods: str) -> Da
         columns[field.name] = first_match(
             [(given, typed_value(raw, field.data_type)), (inserts, field.default)]
         )
-        must_have_value = sets(field) if field.required else given & has_value(raw)
-        malformed.append(must_have_value & value.isNull())
+        is_mistyped = given & has_value(raw) & value.isNull()
+        lacking.append(sets(field) & value.isNull() if field.required else is_mistyped)
+        if field.pattern or field.data_type != "string":
+            mistyped.append(is_mistyped)
         if field.pattern:
             misshapen.append((~full_match(value, field.pattern), f"bad_{field.name}"))
-    fault = first_match([(reduce(or_, malformed), resource.malformed), *misshapen])
+    lacks_value = reduce(or_, lacking).eqNullSafe(True)
+    malformed = [
+        (inserts & lacks_value, resource.malformed),
+        (patches & reduce(or_, mistyped), INVALID),
+    ]
+    verdicts = {"fault": first_match([*malformed, *misshapen]), "incomplete": patches & lacks_value}
     wanted = (F.col("resource") == resource.name) & F.col("method").isin(*methods)
-    return requests.where(wanted).withColumns(columns).withColumn("fault", fault).drop("body")
+    return requests.where(wanted).withColumns(columns).withColumns(verdicts).drop("body")

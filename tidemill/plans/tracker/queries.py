@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemill.plans.tracker import changes, views
 from tidemill.plans.tracker.model import PROJECTS, RESOURCES, SUCCESS, TASKS, USERS, Resource
-from tidemill.plans.tracker.parsing import joined_logs, read_records, read_requests
+from tidemill.plans.tracker.parsing import JoinedLog, read_records, read_requests
 from tidemill.plans.tracker.stored import Tracker
 from tidemill.sources.landing import landed_lines
 from tidemill.sources.tables import read_table
@@ -115,10 +115,12 @@ def tracker_delete_restricted(spark: SparkSession, tables: str) -> DataFrame:
 def tracker_request_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the whole log in order to all three tables, and give each request's outcome.
 
-    The log is the ``tracker_requests`` table and then the ``requests`` folder, whose line ids are
-    shifted to follow the table's.
+    The log is the ``tracker_requests`` table and then the ``requests`` folder. Each request also
+    shows how its row stands in the end.
     """
     tracker = _new_tracker(spark, tables, RESOURCES)
-    log = joined_logs(read_table(spark, tables, "tracker_requests"), _request_lines(spark, tables))
-    tracker.apply(partial(changes.replay, first_id=FIRST_NEW_ID), log)
-    return tracker.request_log().drop("line_text")
+    log = JoinedLog(read_table(spark, tables, "tracker_requests"), _request_lines(spark, tables))
+    tracker.apply(partial(changes.replay, first_id=FIRST_NEW_ID), log.lines, rising_ids=True)
+    stored = {resource.name: tracker.table(resource) for resource in RESOURCES}
+    outcomes = views.request_outcomes(tracker.request_log(), stored)
+    return log.traced(outcomes, "tracker_requests", "landing_lines")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.plans.tracker.changes import Changes
-from tidemill.plans.tracker.model import LOG, SUCCESS, Resource
+from tidemill.plans.tracker.model import LAST_IDS, LOG, SUCCESS, Resource
 from tidemill.plans.tracker.parsing import read_records, read_requests
 from tidemill.sources.served import unserved_lines
 from tidemill.sources.store import TableStore
@@ -48,6 +48,7 @@ class Tracker:
             run_together(
                 self._spark,
                 partial(change.append, LOG, log.withColumnRenamed("id", "target_id")),
+                partial(change.replace, LAST_IDS, _last_ids(log, change)),
                 *(partial(change.replace, name, rows) for name, rows in tables.items()),
             )
         return outcomes
@@ -63,3 +64,12 @@ class Tracker:
     def rejected_requests(self) -> DataFrame:
         """The requests that were refused. Their ``outcome`` gives the reason."""
         return self.request_log().where(~F.col("outcome").isin(*SUCCESS.values()))
+
+
+def _last_ids(served: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Saved apart from the log, so that a later run need not read that."""
+    spent = (F.col("method") == "POST") | (F.col("outcome") == SUCCESS["DELETE"])
+    ids = served.where(spent).select("resource", "id")
+    if LAST_IDS in tables:
+        ids = ids.union(tables[LAST_IDS])
+    return ids.groupBy("resource").agg(F.max("id").alias("id"))

@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import count_by_key
 from tidemill.operators.frames import union_all
-from tidemill.operators.joins import lookup_by_key
-from tidemill.plans.tracker.model import PROJECTS, RESOURCES, SUCCESS, TASKS, USERS, Resource
+from tidemill.operators.joins import lookup, lookup_by_key
+from tidemill.plans.tracker.model import (
+    INVALID,
+    NOT_FOUND,
+    PROJECTS,
+    RESOURCES,
+    SUCCESS,
+    TASKS,
+    USERS,
+    Resource,
+)
 
 UNASSIGNED = "-"
 
@@ -63,3 +72,25 @@ def with_patch_counts(table: DataFrame, resource: Resource, request_log: DataFra
     patches = request_log.where(applied).select(F.col("target_id").alias("id"))
     counts = count_by_key(patches, ["id"], "patches_applied")
     return table.join(counts, "id", "left").fillna({"patches_applied": 0})
+
+
+def request_outcomes(log: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each logged request with its ``outcome``, and the ``final_`` fields of the row it concerned.
+
+    A patch is ``invalid`` in itself, or else ``refused`` by whichever constraint.
+    """
+    outcome = F.col("outcome")
+    brief = (
+        F.when((F.col("method") != "PUT") | outcome.isin(SUCCESS["PUT"], NOT_FOUND), outcome)
+        .when((outcome == INVALID) | outcome.startswith("bad_"), INVALID)
+        .otherwise("refused")
+    )
+    rows = union_all(
+        tables[each.name].withColumn("row", F.concat(F.lit(each.name), "id")) for each in RESOURCES
+    )
+    fields = dict.fromkeys(field.name for resource in RESOURCES for field in resource.fields)
+    return lookup(log.withColumn("row", F.concat("resource", "target_id")), rows, "row").select(
+        *("line_id", "method", "resource", "target_id"),
+        brief.alias("outcome"),
+        *(F.col(name).alias(f"final_{name}") for name in fields),
+    )
