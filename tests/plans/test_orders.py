@@ -21,6 +21,7 @@ from tests.support import (
 )
 from tidemill.plans.orders import flows, queries, validation
 from tidemill.plans.orders.buyers import frequent_buyers
+from tidemill.plans.orders.files import OrderFiles
 from tidemill.plans.orders.totals import DailySales, FileAudit
 from tidemill.plans.statements import statement
 from tidemill.sources.filesystem import Folder
@@ -134,6 +135,19 @@ def test_both_flows_resume_without_loss_or_repeats(spark, small_tables, tmp_path
     assert list(json.loads(one_file.read_text().splitlines()[0])) == list(GOOD_ORDER)
 
 
+def test_one_running_producer_takes_files_as_they_land(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    files = OrderFiles(spark, tmp_path / "in", tmp_path / "state", min_age=timedelta(0))
+    topic, store = FolderTopic(spark, tmp_path / "topic"), TableStore(spark, tmp_path / "state")
+    with flows.keep_producing(files, topic, store, timedelta(milliseconds=50)) as running:
+        running.catch_up()
+        (tmp_path / "in" / "a.csv").write_text(f"header\n{order()}\njunk\n")
+        running.catch_up()
+        running.catch_up()
+    assert (topic.messages().count(), store.read(flows.QUARANTINE).count()) == (1, 1)
+    assert store.snapshot().version == 2
+
+
 def test_a_feed_without_good_orders_stores_nothing(spark, tmp_path):
     add_rows(tmp_path, "landing_lines", [(1, "order_feed", "a.csv", ARRIVAL, 2, "junk")])
     assert queries.order_stream_to_dated_folders(spark, str(tmp_path)).collect() == []

@@ -12,8 +12,9 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert "ReliableCheckpointRDD" in rows.rdd.toDebugString().decode()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2, 1, 1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -10,7 +10,6 @@ from tidemill.operators.frames import literal_table, union_all
 from tidemill.plans.ingest import cleaning, mixed_files
 from tidemill.sources.database import PolledTable
 from tidemill.sources.intake import FileIntake
-from tidemill.sources.landing import LINE_SCHEMA
 from tidemill.sources.store import Change, TableStore
 from tidemill.streaming.batches import cached, interval, store_batches
 from tidemill.streaming.polling import Polling, with_ticks

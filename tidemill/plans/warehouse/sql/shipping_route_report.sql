@@ -12,7 +12,8 @@ SELECT
     round(sum(shipping_days) * 10 / count(shipping_days)) / 10 AS avg_shipping_days
 FROM (
     SELECT
-        order_id, seller_state, count(*) AS items, sum(price) AS price, sum(freight_value) AS freight
+        order_id, seller_state,
+        count(*) AS items, sum(price) AS price, sum(freight_value) AS freight
     FROM order_items
     LEFT JOIN sellers USING (seller_id)
     GROUP BY ALL

@@ -39,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="tidemill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
