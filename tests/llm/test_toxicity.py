@@ -1,6 +1,7 @@
 """The insults are nonsense words made up for the tests."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -47,6 +48,19 @@ def test_sentences_combine_by_noisy_or(spark):
     assert scored.score == pytest.approx(1 - 0.9 * 0.5 * 0.5)
 
 
+def test_a_batch_is_scored_as_its_sentences_are_one_by_one(spark):
+    model = toxicity.NoisyOrModel(-9.0, {"bad": 10.0, "badl-": 3.0, "é": 8.0})
+    chance = random.Random(0)
+    pieces = [*" \n\t.!。_,'😀\0\xa0É7", "bad", "BAD", "ly", "fine", " ", " "]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(600)]
+    for row in toxicity.score_documents(documents(spark, texts), model, threshold=2).collect():
+        found = list(noisy_or.SENTENCE.finditer(texts[row.doc_id]))
+        weights = [sum(map(model.word_weight, noisy_or.distinct_words(each[0]))) for each in found]
+        assert row.score == pytest.approx(1 - math.prod(1 / (1 + math.exp(x - 9)) for x in weights))
+        offending = [each.span() for each, weight in zip(found, weights) if weight > 9]
+        assert [each[:2] for each in row.offending] == offending
+
+
 def test_length_alone_adds_little_and_ties_and_repeats_are_all_listed(spark):
     model = toxicity.NoisyOrModel(bias=-3.0, weights={"bad": 2.0})
     docs = documents(spark, ["Fine.", "Fine. " * 50_000, "Bad. Fine. " * 5])

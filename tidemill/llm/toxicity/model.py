@@ -16,7 +16,8 @@ import numpy as np
 
 from tidemill.llm.fitting import descend
 
-SENTENCE = re.compile(r"[^\s.!?。！？][^.!?。！？\n]*[.!?。！？]*")
+STOPS = ".!?。！？"
+SENTENCE = re.compile(rf"[^\s{STOPS}][^{STOPS}\n]*[{STOPS}]*")
 
 _WORD = re.compile(r"[^\W_]+")
 _STEM_LENGTHS = (4, 5, 6, 7)

@@ -1,7 +1,8 @@
-"""Scores every sentence of every document, without a shuffle."""
+"""Scores every sentence of every document, a batch at a time and without a shuffle."""
 
 import math
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -9,15 +10,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.llm.batches import cut_by_bytes
 from tidemill.llm.corpus import decodable
-from tidemill.llm.toxicity.model import SENTENCE, NoisyOrModel, distinct_words, hazard, probability
+from tidemill.llm.ragged import grouped, is_first
+from tidemill.llm.toxicity.model import (
+    SENTENCE,
+    STOPS,
+    NoisyOrModel,
+    distinct_words,
+    hazard,
+    probability,
+)
 
+_PIECE_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 2**18
 # However many sentences without cues a text has, they are toxic with a chance of a tenth at most.
 _PLAIN_HAZARD = -math.log(0.9)
+# The kinds of character.
+_WORD, _OTHER, _END, _SPACE = range(4)
+
 _OFFENCE = "start: long, end: long, score: double, text: string"
-_OFFENCES = pa.list_(
-    pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "text": pa.string()})
+_OFFENCE_TYPE = pa.struct(
+    {"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "text": pa.string()}
 )
 
 
@@ -32,23 +46,30 @@ def score_documents(
     repeated rows get repeated answers. Sentences that tie for the worst are all listed. Texts of
     any length are read whole, an empty table gives no rows, and further columns are ignored.
     """
+    kinds = _character_kinds()
+
+    def judge(texts: list[str], weigh: Callable[[str], float]) -> list[pa.Array]:
+        rows, starts, evidence = _sentences(texts, kinds, weigh)
+        hazards = hazard(model.bias + evidence)
+        cued = np.bincount(rows, hazards * (evidence > 0), len(texts))
+        plain = np.minimum(np.bincount(rows, hazards * (evidence == 0), len(texts)), _PLAIN_HAZARD)
+        totals, scores = abs(probability(cued + plain)), probability(hazards)
+
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, rows, scores)
+        bars = np.minimum(sentence_threshold, np.where(totals >= threshold, worst, 1))
+        listed = np.flatnonzero(scores >= bars[rows])
+        found = ((SENTENCE.match(texts[rows[n]], starts[n]), scores[n]) for n in listed)
+        offences = pa.array([(*one.span(), score, one[0]) for one, score in found], _OFFENCE_TYPE)
+        return [pa.array(totals), grouped(offences, rows[listed], len(texts))]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight_of = lru_cache(_REMEMBERED_WORDS)(model.word_weight)
-
-        def judge(text: str) -> tuple[float, list[tuple]]:
-            found = list(SENTENCE.finditer(text))
-            evidence = [math.fsum(map(weight_of, distinct_words(each[0]))) for each in found]
-            hazards, has_cues = hazard(model.bias + np.array(evidence)), np.array(evidence) > 0
-            counted = hazards[has_cues].sum() + min(hazards[~has_cues].sum(), _PLAIN_HAZARD)
-            total, scores = abs(probability(counted)), probability(hazards)
-            bar = min(sentence_threshold, scores.max(initial=0) if total >= threshold else 1)
-            worst = np.flatnonzero(scores >= bar)
-            return total, [(*found[n].span(), scores[n], found[n][0]) for n in worst]
-
-        for batch in filter(len, batches):
-            totals, offences = zip(*(judge(text.as_py()) for text in batch["text"]), strict=True)
-            columns = [batch["doc_id"], pa.array(totals), pa.array(offences, _OFFENCES)]
+        @lru_cache(_REMEMBERED_WORDS)
+        def weigh(word: str) -> float:
+            return math.fsum(map(model.word_weight, distinct_words(word)))
+
+        for piece in cut_by_bytes(batches, "text", _PIECE_BYTES):
+            columns = [piece["doc_id"], *judge(piece["text"].to_pylist(), weigh)]
             yield pa.record_batch(columns, ["doc_id", "score", "offending"])
 
     id_field = docs.select("doc_id").schema.toDDL()
@@ -57,3 +78,42 @@ def score_documents(
     )
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", "score", predicted, "offending")
+
+
+def _character_kinds() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    kinds = np.where(np.char.isalnum(characters), _WORD, _OTHER).astype(np.uint8)
+    kinds[np.char.isspace(characters)] = _SPACE
+    kinds[[ord(end) for end in f"{STOPS}\n"]] = _END
+    return kinds
+
+
+def _sentences(
+    texts: list[str], kinds: np.ndarray, weigh: Callable[[str], float]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each sentence's text, its start there, and the weight of its distinct words."""
+    content = "\n".join(texts).encode("utf-32-le")
+    kinds = kinds[np.frombuffer(content, "<u4")]
+    streaks = np.flatnonzero(is_first(kinds) & (kinds != _SPACE))
+    is_text = kinds[streaks] != _END
+    starts = streaks[is_text & is_first(is_text)]
+
+    # Words and the gaps between them take turns, and only the distinct words reach Python.
+    edges = np.append(0, np.flatnonzero(np.diff(kinds == _WORD, prepend=False, append=False)))
+    buffers = [None, pa.py_buffer(edges * 4), pa.py_buffer(content)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    written = pieces.take(np.arange(1, len(pieces), 2)).dictionary_encode()
+    spellings = written.dictionary.to_numpy(zero_copy_only=False)
+    lowered = pa.array([word.decode("utf-32-le").lower() for word in spellings], pa.string())
+    lowered = lowered.dictionary_encode()
+    weights = np.fromiter(map(weigh, lowered.dictionary.to_numpy(zero_copy_only=False)), float)
+
+    ids = lowered.indices.to_numpy()[written.indices.to_numpy()]
+    has_weight = weights[ids] > 0
+    sentences = starts.searchsorted(edges[1::2][has_weight], "right") - 1
+    mentions = np.unique(sentences << 32 | ids[has_weight])
+    evidence = np.bincount(mentions >> 32, weights[mentions % 2**32], len(starts))
+
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    rows = text_starts.searchsorted(starts, "right") - 1
+    return rows, starts - text_starts[rows], evidence
