@@ -84,3 +84,15 @@ def test_the_offset_makes_a_lone_document_as_likely_as_its_share(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert mixing.mix_documents(documents(spark, []), queries.TRAINING_MIX).count() == 0
+
+
+def test_one_offset_per_source_explains_the_whole_draw(spark, tables):
+    content = F.xxhash64("text", "source", F.isnull("text"), F.isnull("source")).alias("content")
+    hashes = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", content)
+    drawn = queries.source_mix(spark, tables).join(hashes, "doc_id")
+    excesses = defaultdict(lambda: [0.0])
+    for row in drawn.orderBy(F.desc("size"), "content", "doc_id").collect():
+        so_far = excesses[row.source]
+        so_far.append(so_far[-1] + row.copies - row.target / row.source_size)
+    # After each document, the copies so far are the floor of the offset plus those expected.
+    assert all(max(so_far) - min(so_far) < 1 for so_far in excesses.values())

@@ -83,4 +83,5 @@ def test_odd_rows(spark):
     assert found[6].collapsed == f"{prose(1, 100_000)} é {prose(2, 20_000)}"
 
     assert_same_rows(find_runs(frame(spark, DOCS, [(None, "a")] * 2)), [(None, 1, [], "a")] * 2)
+    assert_same_rows(find_runs(documents(spark, [None])), [(0, 0, [], "")])
     assert find_runs(documents(spark, [])).isEmpty()

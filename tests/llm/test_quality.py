@@ -1,9 +1,19 @@
+import random
+import statistics
 from collections import Counter
 
 import pytest
 
 from tests.llm.support import DOCS, cluttered, documents, prose, words
-from tests.support import assert_matches_sql, assert_same_rows, evaluate, frame, run_sql, tuples
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    evaluate,
+    frame,
+    run_sql,
+    tuples,
+)
 from tidemill.llm import quality, queries
 
 ODD_TEXTS = [
@@ -71,3 +81,23 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_domain_is_the_host_without_its_usual_prefixes(spark):
     urls = ["https://WWW.Shop.example/a?b", "http://m.example", "no url", None]
     assert evaluate(spark, quality.domain_of, urls) == ["shop.example", "m.example", None, None]
+
+
+def test_the_query_rejects_the_hosts_that_plain_shrinkage_does(spark, tmp_path):
+    chance = random.Random(5)
+    failed = {
+        f"host {n}": [chance.random() < rate for _ in range(chance.choice([1, 2, 3, 8, 40]))]
+        for n, rate in enumerate(chance.betavariate(3, 5) for _ in range(60))
+    }
+    flat = [(host, fails) for host, flags in failed.items() for fails in flags]
+    rows = [(n, prose(n, 5 if fails else 50), host) for n, (host, fails) in enumerate(flat)]
+    add_rows(tmp_path, "documents", rows)
+
+    rates = [statistics.mean(flags) for flags in failed.values()]
+    mean, by_chance = statistics.mean(rates), statistics.mean(1 / len(x) for x in failed.values())
+    strength = (1 - by_chance) / (statistics.variance(rates) / mean / (1 - mean) - by_chance) - 1
+    shrunk = {host: (sum(x) + mean * strength) / (len(x) + strength) for host, x in failed.items()}
+    assert 0 < sum(rate > 0.5 for rate in shrunk.values()) < sum(rate > 0.5 for rate in rates)
+    verdicts = [(shrunk[host], not fails and shrunk[host] <= 0.5) for host, fails in flat]
+    found = queries.host_quality(spark, str(tmp_path)).select("doc_id", "host_failure_rate", "kept")
+    assert_same_rows(found, [(n, *verdict) for n, verdict in enumerate(verdicts)])

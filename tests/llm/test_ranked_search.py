@@ -53,7 +53,8 @@ def test_blocks_of_items_rank_as_scoring_every_pair_does(spark):
     chance = random.Random(0)
     docs = [(n, uneven_text(chance, chance.randint(1, 120))) for n in range(2000)]
     docs += [(-n, docs[7][1]) for n in range(1, 1000)]
-    items = [(n, uneven_text(chance, chance.randint(1, 30))) for n in range(30)] + [(99, docs[7][1])]
+    items = [(n, uneven_text(chance, chance.randint(1, 30))) for n in range(30)]
+    items.append((99, docs[7][1]))
     tables = frame(spark, DOCS, docs).repartition(5), frame(spark, ITEMS, items)
     found = rank_documents(*tables, k=7, scoring=Scoring(12, 75), block_bytes=6000)
     assert_same_rows(found, every_pair(docs, items, 7, k1=12, b=75))
@@ -94,7 +95,7 @@ def test_odd_rows(spark):
 
 
 def test_empty_tables_give_no_rows(spark):
-    for texts, items in (([], [(1, "word")]), (["word"], [])):
+    for texts, items in (([], [(1, "word")]), ([None, ""], [(1, "word")]), (["word"], [])):
         found = rank_documents(documents(spark, texts), frame(spark, ITEMS, items))
         assert (found.columns, found.count()) == (["item_id", "rank", "doc_id", "score"], 0)
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import DOCS, cluttered, documents, prose
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, settings, tuples
 from tidemill.llm import queries
 from tidemill.llm.token_store import (
     TokenReader,
@@ -16,8 +16,10 @@ from tidemill.llm.token_store import (
     load_tokenizer,
     reading,
     write_tokens,
+    writing,
 )
 from tidemill.llm.token_store.perfect_hash import build_hash
+from tidemill.workspace import stash
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +115,19 @@ def test_an_empty_store_finds_nothing_and_is_not_overwritten(spark, tokenizer, t
         write_tokens(documents(spark, ["x"]), str(tmp_path), tokenizer, 1)
 
 
+def test_a_store_of_nothing_but_empty_texts(spark, tokenizer, tmp_path):
+    write_tokens(documents(spark, [None, ""]), str(tmp_path), tokenizer, 1)
+    assert payload(tmp_path) == [1, 1]
+
+
+def test_a_task_that_is_run_again_leaves_the_same_files(spark, tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr(writing, "stash", lambda *to: stash(*to) and stash(*to))
+    texts = [prose(n, 20) for n in range(30)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_tokens(documents(spark, texts), str(tmp_path), tokenizer, 1, shard_tokens=500)
+    assert payload(tmp_path) == [token for text in texts for token in encoded(tokenizer, text)]
+
+
 def test_a_tokenizer_that_spans_white_space_is_refused(spark, tmp_path):
     tokenizer = load_tokenizer(queries.VOCABULARY)
     tokenizer.add_tokens(["new york"])

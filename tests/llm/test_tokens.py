@@ -57,3 +57,9 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     docs = spark.sql("SELECT 1 AS doc_id, CAST(x'61ff62' AS string) AS text")
     found = tokens.count_tokens(docs, tokens.load_vocabulary(queries.VOCABULARY))
     assert [found.first().n_tokens] == library_counts(queries.VOCABULARY, ["a\ufffdb"])
+
+
+def test_repeated_rows_get_repeated_answers(spark):
+    docs = documents(spark, ["a tide mill", None])
+    counted = tokens.count_tokens(docs.union(docs), tokens.load_vocabulary(queries.VOCABULARY))
+    assert_same_rows(counted, [(0, 11, 3), (1, 0, 0)] * 2)

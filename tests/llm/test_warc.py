@@ -9,7 +9,7 @@ import zlib
 import pytest
 
 from tests.llm.support import cluttered
-from tests.support import add_rows, assert_same_rows, frame, run_sql, tuples
+from tests.support import add_rows, assert_same_rows, frame, run_sql
 from tidemill.llm import queries, warc
 
 TRICKY = "é😀\0\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\r\r\n"

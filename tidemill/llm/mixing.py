@@ -17,7 +17,7 @@ from tidemill.llm.corpus import row_key, words
 from tidemill.operators.frames import literal_array, literal_table, route
 from tidemill.operators.joins import lookup, lookup_measured
 from tidemill.operators.ordering import aggregate_preceding, number_rows, number_within
-from tidemill.workspace import materialize, stash
+from tidemill.workspace import materialize
 
 # Shares are counted in whole parts of a copy, which makes their sums exact in any order.
 _PARTS = 2**24
@@ -72,7 +72,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     ``taken``, ``copies`` and ``source``. A null text has size 0, and the rows without a source form
     a source of their own. A source without words or weight gives nothing. Every repeat of a row has
     a share of its own. The result depends on the rows and the seed, and not on their order or
-    partitioning.
+    partitioning. Texts of any length are taken whole, an empty table gives no rows, and further
+    columns are ignored.
     """
     taken = (F.col("size") * F.col("copies")).alias("taken")
     drawn = _draw(docs, recipe)
@@ -84,7 +85,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     least = F.min("copies")
     extra = (F.sum("copies") - least * F.count("*")).alias("extra")
     drawn = _draw(docs, recipe).groupBy("key").agg(least.alias("copies"), extra)
-    even, uneven = route(stash(drawn.where("copies + extra > 0")), F.col("extra") == 0)
+    even, uneven = route(materialize(drawn.where("copies + extra > 0")), F.col("extra") == 0)
     rows = docs.select(row_key("text", "source").alias("key"), F.struct("*").alias("row"))
     # The draw has a row for nearly every document, so it is no table to broadcast at any size.
     taken = lookup(rows, even, "key", "inner").select("row", "copies")
@@ -140,7 +141,7 @@ def _dealt_among_repeats(rows: DataFrame, drawn: DataFrame) -> DataFrame:
 
 def _with_tie_breaker(rows: DataFrame) -> DataFrame:
     """Store the rows with a unique ``tie``, by which a flood of equal ones can span many tasks."""
-    return stash(rows.withColumn("tie", F.monotonically_increasing_id()))
+    return materialize(rows.withColumn("tie", F.monotonically_increasing_id()))
 
 
 def _group() -> Column:

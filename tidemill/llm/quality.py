@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemill.llm.corpus import WORD, row_key, text_or_empty, without, words
 from tidemill.operators.frames import evaluate_once
 from tidemill.operators.joins import lookup_measured
-from tidemill.workspace import materialize, stash
+from tidemill.workspace import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -67,11 +67,13 @@ def judge_documents(
     Gives ``doc_id``, the :data:`MEASURES`, ``base_failed``, ``kept``, ``failed_rules``, ``host``,
     its shrunk ``host_failure_rate``, ``host_rejected`` and the row's ``key``. A null text is empty
     and fails as too short. A row without a host counts for none, and only the base rules judge it.
+    Texts of any length are read whole, an empty table gives no rows, and further columns are
+    ignored. A host exactly at the limit is kept.
     """
     host = (F.col(host) if isinstance(host, str) else host).cast("string")
     key = row_key("text", host).alias("key")
     rows = docs.select("doc_id", key, host.alias("host"), text_or_empty().alias("text"))
-    tested = stash(_tested(_measured(rows), rules))
+    tested = materialize(_tested(_measured(rows), rules))
     hosts = host_verdicts(tested, rules).select("host", "host_failure_rate", "host_rejected")
     rejected = F.col("host_rejected").eqNullSafe(True)
     return lookup_measured(tested, hosts, "host").select(

@@ -11,6 +11,7 @@ from tidemill.llm import (
     licenses,
     main_text,
     mixing,
+    periodic_runs,
     quality,
     ranked_search,
     secret_scan,
@@ -119,6 +120,11 @@ def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranked_search.rank_documents(_documents(spark, sf_dir), benchmark, k=50)
 
 
+def collapsed_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's back-to-back repeats, and its text without them."""
+    return periodic_runs.find_runs(_documents(spark, sf_dir))
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread_files(read_table(spark, sf_dir, "documents"))
 

@@ -86,7 +86,9 @@ _KEY_PREFIX = (
     r"^(-----BEGIN|A[KS]IA[0-9A-Z]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-"
     r"|AIza|hf_|npm_|eyJ)"
 )
-_STAND_IN = r"^(?:[$%]?[{(<\[]|[$%][A-Za-z_]+%?$)|^[A-Za-z_.]+[(\[]|^[a-z_]+\.[a-z_.]+$|([xX*0.])\1{4}"
+_STAND_IN = (
+    r"^(?:[$%]?[{(<\[]|[$%][A-Za-z_]+%?$)|^[A-Za-z_.]+[(\[]|^[a-z_]+\.[a-z_.]+$|([xX*0.])\1{4}"
+)
 _SETTINGS_PATH = r"(?i)\.env|config|settings|credential|secret|deploy|\.(ya?ml|ini|properties|pem)$"
 _SAMPLE_PATH = r"(?i)test|example|sample|fixture|docs?/|readme|changelog|lock|\.sum$"
 _CLASSES = ("[a-z]+", "[A-Z]+", "[0-9]+", "[^a-zA-Z0-9]+")

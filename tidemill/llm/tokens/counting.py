@@ -24,7 +24,8 @@ _MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACE
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row's ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``, with none added at either end.
 
-    A null text is empty and has no tokens. Repeated rows get repeated answers.
+    A null text is empty and has no tokens. Repeated rows get repeated answers. Texts of any length
+    are read whole, an empty table gives no rows, and further columns are ignored.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

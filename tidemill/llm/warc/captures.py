@@ -31,11 +31,30 @@ def assemble_captures(records: DataFrame, records_per_row: float = RECORDS_PER_R
     kind = F.col("record_type")
     usable = records.where(F.isnull("error") & kind.isin(*_CAPTURE_TYPES, *_COMPANION_TYPES))
     nested = usable.select("record_id", kind, "concurrent_to", F.struct("*").alias("record"))
-    nested = stash(nested.where("record_id IS NOT NULL").dropDuplicates(["record_id"]))
+    with working_folder(records.sparkSession) as folder:
+        nested = stash(nested.where("record_id IS NOT NULL").dropDuplicates(["record_id"]), folder)
+        return materialize(_assembled(nested, records_per_row, folder))
+
+
+def with_originals(captures: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add ``original``: these columns of the capture that a revisit refers to, and else null."""
+    captures = captures.withColumn("original_id", F.col("response.refers_to"))
+    originals = captures.where("response.record_type != 'revisit'").select(
+        F.col("capture_id").alias("original_id"), F.struct(*columns).alias("original")
+    )
+    return lookup(captures.drop("original"), originals, "original_id").drop("original_id")
+
+
+def field(head: Column, name: str) -> Column:
+    """The first value of an HTTP header or a metadata field in a record's ``head``, or null."""
+    values = F.regexp_extract_all(head, F.lit(rf"(?im)^{re.escape(name)}:[ \t]*([^\r\n]*)"))
+    return F.get(values, 0)
+
 
+def _assembled(nested: DataFrame, records_per_row: float, folder: str) -> DataFrame:
+    kind = F.col("record_type")
     is_capture = kind.isin(*_CAPTURE_TYPES)
-    with working_folder(records.sparkSession) as folder:
-        owners = materialize(_owners(nested, nested.where(is_capture).select("record_id"), folder))
+    owners = _owners(nested, nested.where(is_capture).select("record_id"), folder)
     parts = F.ceil(F.count("*") / records_per_row).cast("int").alias("parts")
     large = owners.groupBy("owner").agg(parts).where("parts > 1")
     part = F.pmod(F.hash("record_id"), "parts").alias("part")
@@ -59,21 +78,6 @@ def assemble_captures(records: DataFrame, records_per_row: float = RECORDS_PER_R
     )
 
 
-def with_originals(captures: DataFrame, *columns: Column | str) -> DataFrame:
-    """Add ``original``: these columns of the capture that a revisit refers to, and else null."""
-    captures = stash(captures.withColumn("original_id", F.col("response.refers_to")))
-    originals = captures.where("response.record_type != 'revisit'").select(
-        F.col("capture_id").alias("original_id"), F.struct(*columns).alias("original")
-    )
-    return lookup(captures.drop("original"), originals, "original_id").drop("original_id")
-
-
-def field(head: Column, name: str) -> Column:
-    """The first value of an HTTP header or a metadata field in a record's ``head``, or null."""
-    values = F.regexp_extract_all(head, F.lit(rf"(?im)^{re.escape(name)}:[ \t]*([^\r\n]*)"))
-    return F.get(values, 0)
-
-
 def _owners(records: DataFrame, capture_ids: DataFrame, folder: str) -> DataFrame:
     """The ``owner`` capture of each other ``record_id`` that any chain of links leads to one."""
     stated = records.select("record_id", F.explode("concurrent_to").alias("other"))
@@ -93,4 +97,4 @@ def _owners(records: DataFrame, capture_ids: DataFrame, folder: str) -> DataFram
     touched = lookup(grouped, near.toDF("other", "owner"), "other", "inner")
     owners = touched.groupBy("group").agg(F.min("owner").alias("owner"))
     members = lookup(grouped.select("record_id", "group").distinct(), owners, "group")
-    return near.unionByName(members.drop("group")).dropna()
+    return stash(near.unionByName(members.drop("group")).dropna(), folder)
