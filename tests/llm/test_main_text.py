@@ -43,6 +43,11 @@ LAYOUTS = [
     f"<header>{MENU}</header><main class='search'><h1>Tide mills</h1><section id='discussion'>"
     f"<p>{FIRST}</p></section><h2 id='cookies'>Why</h2><pre><span class='comment'>Cheap</span> "
     f"<span class='tags'>Steady</span></pre><div id='rail-travel'><p>{SECOND}</p></div></main>",
+    f"<nav>{MENU}</nav><div class='content-sidebar-wrap'><main>{STORY}</main>"
+    f"<aside><p>{OTHER}</p></aside></div><footer>Mill News</footer>",
+    f"<nav>{MENU}</nav><form id='pageForm'><div id='content'>{STORY}</div></form>",
+    f"<nav>{MENU}</nav><article>{STORY}<section id='reader-comments'><h3>What you say</h3>"
+    f"<p>{OTHER}</p></section><div id='cookie-law-bar'>We use cookies.</div></article>",
 ]
 
 

@@ -15,8 +15,10 @@ BLOCK_TAGS = frozenset(
 
 # Tags, and words in class, id and role attributes, by the part of a page that they suggest.
 PART_NAMES = {
-    "comments": "comment comments reply replies respond responses discussion feedback reviews",
-    "advert": "ad ads adv advert adverts advertisement advertising promo sponsor sponsored",
+    "comments": "comment comments reply replies respond responses discussion feedback reviews"
+    " disqus",
+    "advert": "ad ads adv advert adverts advertisement advertising promo sponsor sponsored"
+    " adsbygoogle",
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay disclaimer",
     "form": "form search login signup subscribe newsletter",
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar tags",
@@ -29,6 +31,13 @@ PART_NAMES = {
 
 MAIN_PARTS = frozenset({"article", "content"})
 
+# Those of the words above that are just as well a topic, or a neutral term of page layout.
+EVERYDAY_WORDS = frozenset(
+    """advertising alert banner bottom consent cookies copyright dialog discussion feedback foot
+    form legal menu navigation notice popular rail related responses reviews search share sharing
+    side social sponsor widget""".split()
+)
+
 # Words that say where or how a part is shown, and so leave no doubt about a name like "ad-slot".
 LAYOUT_WORDS = frozenset(
     """area bar block box buttons col column container global holder icons inline inner item items
@@ -47,8 +56,6 @@ _RAW_TEXT_ENDS = {
     for tag in "iframe noembed noframes noscript script style textarea title".split()
 }
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-# The ids of these are usually made from a title.
-_TITLED_TAGS = _HEADINGS | {"section", "a", "span"}
 
 # The start tags that end an element whose end tag was left out.
 _ENDED_BY = {
@@ -78,13 +85,21 @@ class Hint(NamedTuple):
 
     part: str
     source: str
+    is_everyday: bool
+    words: frozenset[str]
+
+    @property
+    def is_likely_meant(self) -> bool:
+        """Whether the name has no other reading, and its element claims nothing else."""
+        return not self.is_everyday and self.source != "main part"
 
 
 @dataclass(slots=True, eq=False)
 class Element:
     """An element with what it inherits, and the range of the page's blocks that lie in it.
 
-    ``hinted`` is the innermost element with a ``hint`` that is or holds this one.
+    Of the elements that are or hold this one, ``clutter`` is the innermost that plainly claims to
+    be no main part, and ``hinted`` the innermost with a ``hint``.
     """
 
     tag: str
@@ -98,6 +113,7 @@ class Element:
     is_link: bool = False
     is_unseen: bool = False
     is_block: bool = True
+    clutter: "Element | None" = None
     hint: Hint | None = None
     hinted: "Element | None" = None
 
@@ -183,6 +199,7 @@ class _Reader:
             is_block=is_leaf or tag in BLOCK_TAGS,
             hint=hint,
         )
+        element.clutter = element if part and part not in MAIN_PARTS else outer.clutter
         element.hinted = element if hint else outer.hinted
         self._depths[tag].append(len(self._stack))
         self._stack.append(element)
@@ -226,7 +243,7 @@ def _describe(tag: str, attributes: str) -> tuple[str | None, Hint | None, bool]
     hints = (hint for hint, is_plain in claims if not is_plain)
     hint = min(hints, key=lambda each: _PRECEDENCE[each.part], default=None)
     if hint and part:
-        hint = Hint(hint.part, "main part") if part in MAIN_PARTS else None
+        hint = hint._replace(source="main part") if part in MAIN_PARTS else None
     is_hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
     return part, hint, is_hidden
 
@@ -235,9 +252,10 @@ def _claims(tag: str, source: str, values: dict[str, str]) -> Iterator[tuple[Hin
     """The part that each name in an attribute speaks of, and whether it plainly means that part."""
     for name in _MODIFIER.sub("", values.get(source, "")).split():
         words = {word.lower() for word in _NAME_WORD.findall(name)} - LAYOUT_WORDS
-        if parts := [_PART_OF[word] for word in words if word in _PART_OF]:
-            part = min(parts, key=_PRECEDENCE.get)
-            is_title = source == "id" and tag in _TITLED_TAGS
-            may_be_topic = part != "comments" and (is_title or _PART_OF.get(tag) in MAIN_PARTS)
-            is_plain = part in MAIN_PARTS or (len(parts) == len(words) and not may_be_topic)
-            yield Hint(part, "title" if is_title else source), is_plain
+        if claiming := words & _PART_OF.keys():
+            part = min(map(_PART_OF.get, claiming), key=_PRECEDENCE.get)
+            is_everyday = all(word in EVERYDAY_WORDS for word in claiming if _PART_OF[word] == part)
+            is_title = source == "id" and (is_everyday or tag in _HEADINGS)
+            may_be_topic = is_title or (part != "comments" and _PART_OF.get(tag) in MAIN_PARTS)
+            is_plain = part in MAIN_PARTS or (claiming == words and not may_be_topic)
+            yield Hint(part, source, is_everyday, frozenset(words)), is_plain

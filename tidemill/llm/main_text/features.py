@@ -23,17 +23,14 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features of each block of a page."""
     if not blocks:
         return []
-    # A name on something that wraps the whole page tells no block from another.
-    shared_by_all = frozenset.intersection(*(block.element.parts for block in blocks))
     headings = [n for n, block in enumerate(blocks) if block.element.tag == "h1"]
-    harmless = MAIN_PARTS | shared_by_all
-    page_size = f"blocks {min(len(blocks).bit_length(), 6)}, heading {bool(headings)}"
-    wrapped = [f"all in clutter, {page_size}"] if shared_by_all - MAIN_PARTS else []
+    wrapper = _wrapper(blocks)
+    namesakes = Counter(each.hint for each in {block.element.hinted for block in blocks} if each)
     named = frozenset().union(*(block.element.parts for block in blocks)) & MAIN_PARTS
 
     by_readers = _signed_by_readers(blocks)
     linked = list(accumulate((block.link_share > 0.7 for block in blocks), initial=0))
-    core = _core(blocks, harmless, by_readers)
+    core = _core(blocks, wrapper, by_readers)
     around_core = core.holder or core
     heading = max((n for n in headings if n < core.end), default=None)
     story = core
@@ -52,7 +49,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             place = f"just {side}" if around_core.first <= n < around_core.end else side
         words = min((text.count(" ") + 1).bit_length(), 7)
         links = (link_share > 0) + (link_share > 0.3) + (link_share > 0.7)
-        clutter = element.parts - harmless
+        is_wrapped = wrapper is not None and element.clutter is wrapper
+        clutter = frozenset() if is_wrapped else element.parts - MAIN_PARTS
         in_story = story.first <= n < story.end
         opener = blocks[parent.first]
         opening = opener.element.tag, opener.link_share > 0.7, opener.text[-1] in _FULL_STOPS
@@ -62,7 +60,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"parent {parent.tag}",
             f"parent {parent.tag}, {place}",
             f"place {place}",
-            f"nearest {element.nearest_part}",
+            f"nearest {'wrapper' if is_wrapped else element.nearest_part}",
             f"clutter {bool(clutter)}, nearest main {element.nearest_part in MAIN_PARTS}",
             f"words {words}",
             f"links {links}",
@@ -77,29 +75,58 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             *[f"in {tag}" for tag in element.ancestor_tags],
             *[f"part {part}" for part in clutter | (element.parts & MAIN_PARTS)],
             *[f"outside {part}" for part in named - element.parts],
-            *wrapped,
         ]
         if _STOCK_PHRASE.search(text.lower()):
             names += [f"stock phrase, words {words}", f"stock phrase, {element.tag}, {words > 6}"]
+        if is_wrapped:
+            names += _wrapper_features(wrapper, blocks, element, bool(headings))
         if element.hinted:
-            names += _hint_features(element.hinted, blocks, core)
+            names += _hint_features(element.hinted, blocks, core, namesakes, in_story)
         described.append(names)
     return described
 
 
-def _hint_features(hinted: Element, blocks: list[Block], core: Element) -> list[str]:
-    """Whether a doubtful name is meant shows in who bears it, and where."""
-    part, source = hinted.hint
-    is_titled = blocks[hinted.first].element.tag in ("h1", "h2", "h3", "h4")
-    holds_core = hinted.first <= core.first and core.end <= hinted.end
+def _wrapper(blocks: list[Block]) -> Element | None:
+    """An element that is named like clutter but may wrap the article, as some sites' forms do.
+
+    It has more running text of its own than all outside any clutter, and the heading or whole page.
+    """
+    own_text: Counter[Element | None] = Counter()
+    for text, link_share, element in blocks:
+        own_text[element.clutter] += len(text) * (1 - link_share) * (element.tag != "h1")
+    headed = {block.element.clutter for block in blocks if block.element.tag == "h1"}
+    eligible = (e for e in own_text if e and (e in headed or e.end - e.first == len(blocks)))
+    return max([None, *eligible], key=own_text.__getitem__)
+
+
+def _wrapper_features(
+    wrapper: Element, blocks: list[Block], element: Element, has_heading: bool
+) -> list[str]:
+    size = wrapper.end - wrapper.first
     return [
-        f"hint {part} from {source}",
-        f"hint from {source}, titled {is_titled}",
-        f"hint from {source}, holds core {holds_core}",
-        f"hint from {source}, in article {'article' in hinted.parts}, titled {is_titled}",
+        f"wrapper {wrapper.nearest_part}",
+        f"wrapper, of the page's head or foot {wrapper.nearest_part in ('header', 'footer')}",
+        f"wrapper {wrapper.tag}, main inside {bool(element.parts & MAIN_PARTS)}",
+        f"wrapper of {min(size.bit_length(), 6)}, {size == len(blocks)}, heading {has_heading}",
     ]
 
 
+def _hint_features(
+    hinted: Element, blocks: list[Block], core: Element, namesakes: Counter, in_story: bool
+) -> list[str]:
+    """Whether a doubtful name is meant shows in its words, in who bears it, and where."""
+    part, source, is_everyday, words = hinted.hint
+    if hinted.first <= core.first and core.end <= hinted.end:
+        return [f"hint {part} on the core", f"hint from {source} on the core"]
+    text, _, opener = blocks[hinted.first]
+    title = "as named" if words <= set(text.lower().split()) else "otherwise"
+    title = title if opener.tag in ("h1", "h2", "h3", "h4") else "not"
+    kind = f"hint, everyday {is_everyday}, on a main part {source == 'main part'}"
+    details = [part, source, f"titled {title}", f"name recurs {namesakes[hinted.hint] > 1}"]
+    details += [f"in article {'article' in hinted.parts}", f"in story {in_story}"]
+    return [kind, *(f"{kind}, {detail}" for detail in details)]
+
+
 def _signed_by_readers(blocks: list[Block]) -> list[bool]:
     """Whether each block lies in an element that opens with "Comments" or "Ann says:"."""
     signed, until = [], 0
@@ -111,25 +138,32 @@ def _signed_by_readers(blocks: list[Block]) -> list[bool]:
     return signed
 
 
-def _core(blocks: list[Block], harmless: frozenset[str], by_readers: list[bool]) -> Element:
+def _core(blocks: list[Block], wrapper: Element | None, by_readers: list[bool]) -> Element:
     """The element with the most running text close below it, favouring one with the heading."""
     weights: Counter[Element] = Counter()
     for (text, link_share, element), is_comment in zip(blocks, by_readers, strict=True):
         weight = (len(text) + 1000 * (element.tag == "h1")) * (1 - link_share)
         if element.nearest_part in MAIN_PARTS:
             weight *= 4
-        if is_comment or element.parts - harmless:
+        if is_comment or element.clutter not in (None, wrapper):
             weight /= 100
-        elif element.hinted and element.hinted.hint.source == "class":
+        elif element.hinted and element.hinted.hint.is_likely_meant:
             weight /= 10
         # Bare text in a container may be the whole article, or one of its paragraphs.
         if element.tag in _CONTAINERS:
             weights[element] += weight
             weight *= 0.7
         holder = element.holder or element
-        while holder.tag in _TEXT_WRAPPERS and holder.depth > element.depth - 4:
+        while _groups_text(holder) and holder.depth > element.depth - 4:
             holder = holder.holder
         weights[holder] += weight
         if holder.depth > 1 and holder.holder.tag != "body":
             weights[holder.holder] += weight / 2
     return max(weights, key=weights.get)
+
+
+def _groups_text(element: Element) -> bool:
+    """Whether an element is likely just a list, table or section of some longer text."""
+    hint = element.hint
+    is_section = hint is not None and hint.is_everyday and hint.source != "main part"
+    return is_section or element.tag in _TEXT_WRAPPERS

@@ -12,7 +12,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.llm.main_text.blocks import MAIN_PARTS, PART_NAMES
+from tidemill.llm.main_text.blocks import EVERYDAY_WORDS, MAIN_PARTS, PART_NAMES
 
 _SEMANTIC_TAGS = {
     "menu": "nav",
@@ -23,6 +23,10 @@ _SEMANTIC_TAGS = {
     "content": "main",
 }
 _CLUTTER_WORDS = " ".join(PART_NAMES[part] for part in PART_NAMES if part not in MAIN_PARTS).split()
+_WRAPPERS = [
+    ("form", ""), ("div", "content-sidebar"), ("div", "widget"), ("div", "sponsored"),
+    ("div", "modal"), ("article", "comments"),
+]
 _SYLLABLES = [consonant + vowel for consonant in "bdklmnprst" for vowel in "aeiou"]
 _NOTICES = ["We use cookies.", "Read our privacy policy.", "Subscribe to our newsletter!"]
 _LEGAL_LINES = ["© 2024", "Copyright 2023.", "All rights reserved.", "Terms of use"]
@@ -50,6 +54,9 @@ class _Page:
         beside = self._some(0.15, self._sidebar, self._advert, self._menu)
         below = self._some(0.35, self._comments, self._sidebar, self._advert, self._form)
         article = self._article() if self._happens(0.95) else ""
+        if "<h1>" in article and "<header" not in article and self._happens(0.07):
+            tag, name = self._chance.choice(_WRAPPERS)
+            article = f'<{tag} class="{name}">{article}</{tag}>'
         middle = beside + article + below
         if self._happens(0.4):
             middle = self._part("content", middle)
@@ -84,9 +91,12 @@ class _Page:
         tag = "div" if self._happens(0.15) else "p"
         count = self._chance.choice([1, 1, 2, 3, 5, 8, 14])
         pieces = [self._interrupted(tag) + self._insert() for _ in range(count)]
-        if self._happens(0.12):
+        if self._happens(0.15):
             lead = self._chance.randrange(min(count, 3))
             pieces[lead:] = (self._chapter(pieces[n : n + 2]) for n in range(lead, count, 2))
+        elif self._style != "opaque" and self._happens(0.06):
+            name = f"{self._words(1, 1)}-{self._chance.choice(sorted(EVERYDAY_WORDS))}"
+            pieces = [f'<div class="{name}">{piece}</div>' for piece in pieces]
         elif self._happens(0.15):
             wrapper, step = self._chance.choice([("section", 3), ("div", 2), ("div", 1)])
             groups = ("".join(pieces[n : n + step]) for n in range(0, count, step))
@@ -94,11 +104,14 @@ class _Page:
         return "".join(pieces)
 
     def _chapter(self, pieces: list[str]) -> str:
-        """A titled section of the article, whose id may happen to name some other part."""
-        tag = self._chance.choice(["section", "section", "div"])
-        name = self._misleading() if self._happens(0.7) else self._words(1, 1)
-        name = name.split("-")[0] if tag == "section" and self._happens(0.3) else name
-        return f'<{tag} id="{name}">{self._some(0.85, self._subheading)}{"".join(pieces)}</{tag}>'
+        """A section of the article, whose name may happen to be that of some other part."""
+        tag, attribute = map(self._chance.choice, (["section", "div"], ["id", "class"]))
+        name = self._chance.choice(sorted(EVERYDAY_WORDS)) if self._happens(0.8) else "x2"
+        if attribute == "class" or self._happens(0.7):
+            name += f"-{self._words(1, 1)}"
+        title = name.replace("-", " ").title() if self._happens(0.5) else self._words(1, 7)
+        content = self._some(0.75, lambda: self._main("h2", title)) + "".join(pieces)
+        return f'<{tag} {attribute}="{name}">{content}</{tag}>'
 
     def _misleading(self) -> str:
         return f"{self._chance.choice(_CLUTTER_WORDS)}-{self._words(1, 1)}"
@@ -218,9 +231,10 @@ class _Page:
         tag = self._chance.choice(["div", "div", "div", "section"])
         if has_tag and self._happens(0.9):
             tag, name = _SEMANTIC_TAGS[part], ""
-        if is_named and self._happens(0.15):
+        if is_named and self._happens(0.2):
             name += f" {self._misleading()}" if part in MAIN_PARTS else f"-{self._words(1, 1)}"
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        attribute = "id" if " " not in name and self._happens(0.25) else "class"
+        return f'<{tag} {attribute}="{name}">{content}</{tag}>'
 
     def _links(self, most_words: int) -> str:
         if self._happens(0.3):
