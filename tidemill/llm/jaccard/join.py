@@ -34,7 +34,7 @@ from tidemill.workspace import materialize, stash, working_folder
 TILE_SHINGLES = 2**20
 
 # What a document weighs in a tile besides its shingles, which bounds a tile of short ones too.
-_DOCUMENT_WEIGHT = 1024
+_DOCUMENT_WEIGHT = 3072
 
 # Step 2 looks at this many times the share of a set that a similar set may lack.
 _SCREEN_MARGIN = 1.4
