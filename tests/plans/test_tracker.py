@@ -15,6 +15,7 @@ from tests.support import (
     run_sql,
     tuples,
 )
+from tidemill.operators.conditional_writes import refused_requests
 from tidemill.plans.statements import statement
 from tidemill.plans.tracker import changes, queries
 from tidemill.plans.tracker.model import LOG, RESOURCES, SUCCESS, USERS
@@ -163,6 +164,8 @@ def test_a_later_run_reads_no_served_line_and_reuses_no_id(spark, tmp_path):
 
 def test_a_long_chain_of_renames_and_sign_ups_needs_no_walk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tidemill.operators.conditional_writes._walk", None)
+    deciding = partial(refused_requests, hot_events=10_000)
+    monkeypatch.setattr("tidemill.plans.tracker.ordered_checks.refused_requests", deciding)
 
     def user(name, mailbox):
         return {"username": f"user {name}", "email": f"{mailbox}@shop.example"}

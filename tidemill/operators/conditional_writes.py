@@ -44,8 +44,9 @@ from tidemill.workspace import materialize
 
 # The ``seq`` of what the cells hold before the first request.
 STORED = -(2**63)
-# A token, cell or chain with more open writes and checks than this is too much for one task.
-HOT_EVENTS = 10_000
+# A token, cell or chain with more open writes and checks than this is too much for one task. Fewer
+# are walked in less time than a single pass of jumping takes.
+HOT_EVENTS = 50_000
 
 _NEVER = 2**63 - 1
 _VERDICTS_PER_BATCH = 10_000
