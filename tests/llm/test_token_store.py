@@ -1,3 +1,4 @@
+import pickle
 import random
 import zlib
 
@@ -128,6 +129,11 @@ def test_a_task_that_is_run_again_leaves_the_same_files(spark, tokenizer, tmp_pa
     assert payload(tmp_path) == [token for text in texts for token in encoded(tokenizer, text)]
 
 
+def test_workers_need_no_copy_of_the_package(spark, tokenizer):
+    shared = encoding.WorkerEncoders(spark, tokenizer, 1)._shared
+    assert b"tidemill" not in pickle.dumps(shared.value)
+
+
 def test_a_tokenizer_that_spans_white_space_is_refused(spark, tmp_path):
     tokenizer = load_tokenizer(queries.VOCABULARY)
     tokenizer.add_tokens(["new york"])

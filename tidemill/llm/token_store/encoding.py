@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tidemill.llm.batches import cut_by_bytes
@@ -65,13 +66,9 @@ def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
 
 
 class Encoder:
-    """Encodes texts without truncation or padding, and ends each in ``end_id``.
-
-    Broadcast it, so that a worker keeps the words it has met from one task to the next.
-    """
+    """Encodes texts without truncation or padding, and ends each in ``end_id``."""
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
-        _require_cuts(tokenizer)
         self._tokenizer, self._end_id = Tokenizer.from_str(tokenizer.to_str()), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -117,3 +114,23 @@ class Encoder:
 
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+
+
+class WorkerEncoders:
+    """One :class:`Encoder` in each worker, which keeps the words it has met from task to task."""
+
+    def __init__(self, spark: SparkSession, tokenizer: Tokenizer, end_id: int):
+        _require_cuts(tokenizer)
+        # A broadcast outlives a task, but cannot carry classes that the worker has not installed.
+        self._shared = spark.sparkContext.broadcast({"arguments": (tokenizer, end_id)})
+
+    def own(self) -> Encoder:
+        """The encoder of the worker that asks."""
+        shared = self._shared.value
+        if "encoder" not in shared:
+            shared["encoder"] = Encoder(*shared["arguments"])
+        return shared["encoder"]
+
+    def release(self) -> None:
+        """Let the workers forget their encoders."""
+        self._shared.destroy()

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +19,7 @@ from tidemill.llm.batches import cut_by_bytes
 from tidemill.llm.corpus import decodable
 from tidemill.llm.ragged import streaks
 from tidemill.llm.token_store import layout
-from tidemill.llm.token_store.encoding import Encoder
+from tidemill.llm.token_store.encoding import WorkerEncoders
 from tidemill.llm.token_store.perfect_hash import build_hash
 from tidemill.operators.frames import literal_array, union_all
 from tidemill.sources.filesystem import Folder, arrow_folder
@@ -35,7 +35,7 @@ _PLACED = "digest binary, range_no int, before long, shard long, offset long, n_
 
 class _Target(NamedTuple):
     uri: str
-    encoder: Broadcast
+    encoders: WorkerEncoders
     id_type: str
     shard_tokens: int
 
@@ -64,12 +64,12 @@ def write_tokens(
     if store.names():
         raise FileExistsError(f"{store.uri} is not empty.")
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer, end_id))
-    target = _Target(store.uri, encoder, id_type, shard_tokens)
+    encoders = WorkerEncoders(docs.sparkSession, tokenizer, end_id)
+    target = _Target(store.uri, encoders, id_type, shard_tokens)
 
     with working_folder(docs.sparkSession) as work:
         placed = stash(_sorted(docs).mapInArrow(partial(_write_range, target), _PLACED), work)
-        encoder.destroy()
+        encoders.release()
         placed, documents, tokens = _with_starts(placed)
         parts = max(1, math.ceil(documents / part_keys))
         keys = _write_index(placed, store.uri, parts)
@@ -110,7 +110,7 @@ def _write_range(target: _Target, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _encoded(target: _Target, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Pieces that each go into one shard: its key, their digests, ids before them, and own ids."""
-    encoder, total = target.encoder.value, 0
+    encoder, total = target.encoders.own(), 0
     for piece in cut_by_bytes(batches, "text", _PIECE_BYTES):
         ids = encoder.encode(piece["text"])
         before = total + ids.offsets.to_numpy()[:-1].astype(np.int64)
