@@ -18,9 +18,10 @@ from tests.support import (
 from tidemill.operators.conditional_writes import refused_requests
 from tidemill.plans.statements import statement
 from tidemill.plans.tracker import changes, queries
-from tidemill.plans.tracker.model import LOG, RESOURCES, SUCCESS, USERS
+from tidemill.plans.tracker.model import LOG, PROJECTS, RESOURCES, SUCCESS, TASKS, USERS
 from tidemill.plans.tracker.stored import Tracker
 from tidemill.sources.landing import landed_lines
+from tidemill.sources.store import TableStore
 
 QUERIES = [
     "tracker_task_labels",
@@ -162,6 +163,31 @@ def test_a_later_run_reads_no_served_line_and_reuses_no_id(spark, tmp_path):
     assert_same_rows(served.select("line_id", "id", "outcome"), [(3, 2, SUCCESS["POST"])])
 
 
+def test_a_run_writes_only_the_partitions_that_it_changes(spark, tmp_path):
+    def lines(records):
+        return lines_of(spark, "a.jsonl", [json.dumps(record) for record in records])
+
+    renamed, deleted, owner, idle = ids = [1, 70_000, 140_000, -1]
+    users = [{"id": n, "username": f"user {n}", "email": f"u{n}@shop.example"} for n in ids]
+    projects = [{"id": 1, "title": "Mill", "owner_id": owner}]
+    tracker, store = Tracker(spark, tmp_path), TableStore(spark, tmp_path)
+    tracker.load({USERS: lines(users), PROJECTS: lines(projects), TASKS: lines([])}, id_groups=4)
+    before = store.snapshot()
+
+    requests = [
+        {"method": "PUT", "id": renamed, "body": {"username": f"user {idle}"}},
+        {"method": "DELETE", "id": owner},
+        {"method": "DELETE", "id": deleted},
+        {"method": "PUT", "id": renamed, "body": {"username": f"user {deleted}"}},
+    ]
+    tracker.apply(changes.replay, lines({"resource": "users", **each} for each in requests))
+    names = [(renamed, f"user {deleted}"), (owner, f"user {owner}"), (idle, f"user {idle}")]
+    assert_same_rows(tracker.table(USERS).select("id", "username"), names)
+    old, new = (set(tables.folders("users")) for tables in (before, store.snapshot()))
+    assert (len(old), len(old & new), len(new - old)) == (4, 2, 1)
+    assert store.snapshot().folders("projects") == before.folders("projects")
+
+
 def test_a_long_chain_of_renames_and_sign_ups_needs_no_walk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tidemill.operators.conditional_writes._walk", None)
     deciding = partial(refused_requests, hot_events=10_000)

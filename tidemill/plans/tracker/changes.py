@@ -1,11 +1,11 @@
 """Bulk inserts, patches and deletes, with the outcome of applying the requests in line order.
 
 Each operation takes all requests and picks out those that it serves. It also takes the tables by
-name, among them that of the ids used up by earlier requests if there is one.
+name, among them that of the ids used up by earlier requests if there is one. It returns the served
+requests with their ``outcome``, and :func:`revised_rows` applies those to any part of a table.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,34 +30,28 @@ from tidemill.workspace import materialize
 _NEVER = 2**63 - 1
 
 
-class Changes(NamedTuple):
-    """The tables that changed, and every request served with its ``outcome``."""
-
-    tables: Mapping[str, DataFrame]
-    outcomes: DataFrame
-
-
 def insert_rows(
     resource: Resource, tables: Mapping[str, DataFrame], requests: DataFrame
-) -> Changes:
-    """Apply a resource's POST requests. New rows get consecutive ids after the highest."""
+) -> DataFrame:
+    """Decide a resource's POST requests. New rows get consecutive ids after the highest."""
     table = tables[resource.name]
     posts = _check_links(typed_requests(requests, resource, "POST"), resource, tables)
     posts = _with_new_ids(materialize(check_unique(posts, resource, table)), [resource], tables)
-    return Changes({resource.name: _with_inserts(table, posts)}, _with_outcome(posts))
+    return _with_outcome(posts)
 
 
-def patch_rows(resource: Resource, tables: Mapping[str, DataFrame], requests: DataFrame) -> Changes:
-    """Apply a resource's PUT requests. A request is taken or refused whole."""
+def patch_rows(
+    resource: Resource, tables: Mapping[str, DataFrame], requests: DataFrame
+) -> DataFrame:
+    """Decide a resource's PUT requests. A request is taken or refused whole."""
     table = tables[resource.name]
     puts = _check_exists(typed_requests(requests, resource, "PUT"), "id", table, NOT_FOUND)
     puts = _check_links(_refuse_incomplete(puts), resource, tables)
-    puts = materialize(check_unique(puts, resource, table))
-    return Changes({resource.name: _with_patches(resource, table, puts)}, _with_outcome(puts))
+    return _with_outcome(materialize(check_unique(puts, resource, table)))
 
 
-def delete_rows(tables: Mapping[str, DataFrame], requests: DataFrame) -> Changes:
-    """Apply all DELETE requests. Nothing cascades: a row goes only once no other links to it.
+def delete_rows(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """Decide all DELETE requests. Nothing cascades: a row goes only once no other links to it.
 
     Links point one way, from tasks to projects to users. So the turn at which each row goes
     follows from the turns of its children, table by table, with no need to iterate.
@@ -68,18 +62,15 @@ def delete_rows(tables: Mapping[str, DataFrame], requests: DataFrame) -> Changes
     for resource in reversed(RESOURCES):
         own = deletes.where(F.col("resource") == resource.name)
         turns = _first_free_turns(own, resource, timed)
-        timed[resource] = materialize(tables[resource.name].join(turns, "id", "left"))
+        keys = tables[resource.name].select("id", *(link.name for link in resource.links))
+        timed[resource] = materialize(keys.join(turns, "id", "left"))
         answered = lookup_by_key(own, timed[resource].select("id", "deleted_at"), "id")
         line, deleted_at = F.col("line_id"), F.coalesce("deleted_at", F.lit(_NEVER))
         fault = first_match(
             [(~F.col("found") | (line > deleted_at), NOT_FOUND), (line < deleted_at, STILL_IN_USE)]
         )
         outcomes.append(answered.select(*deletes.columns, fault.alias("fault")))
-    remaining = {
-        resource.name: rows.where(F.isnull("deleted_at")).drop("deleted_at")
-        for resource, rows in timed.items()
-    }
-    return Changes(remaining, _with_outcome(union_all(outcomes)))
+    return _with_outcome(materialize(union_all(outcomes)))
 
 
 def _first_free_turns(
@@ -99,8 +90,8 @@ def _first_free_turns(
     return deletes.groupBy("id").agg(F.min("line_id").alias("deleted_at"))
 
 
-def replay(tables: Mapping[str, DataFrame], requests: DataFrame, first_id: int = 1) -> Changes:
-    """Apply all POST, PUT and DELETE requests to all three tables, interleaved as in the log.
+def replay(tables: Mapping[str, DataFrame], requests: DataFrame, first_id: int = 1) -> DataFrame:
+    """Decide all POST, PUT and DELETE requests to all three tables, interleaved as in the log.
 
     Ids are drawn as from a database sequence that starts at ``first_id``, or after the highest id
     in use: every well-formed insert uses one up, even if a constraint then refuses it, and the id
@@ -111,9 +102,30 @@ def replay(tables: Mapping[str, DataFrame], requests: DataFrame, first_id: int =
     unaddressed = F.when((F.col("method") != "POST") & F.isnull("id"), NOT_FOUND)
     typed = materialize(typed.withColumn("fault", F.coalesce("fault", unaddressed)))
     judged = check_all(_with_new_ids(typed, RESOURCES, tables, first_id), tables)
-    judged = materialize(_refuse_incomplete(judged))
-    changed = {each.name: _with_changes(each, tables[each.name], judged) for each in RESOURCES}
-    return Changes(changed, _with_outcome(judged))
+    return _with_outcome(materialize(_refuse_incomplete(judged)))
+
+
+def accepted(outcomes: DataFrame) -> DataFrame:
+    """The served requests that change a row."""
+    return outcomes.where(F.col("outcome").isin(*SUCCESS.values()))
+
+
+def revised_rows(resource: Resource, rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Stored ``rows`` after the accepted requests. Rows that none addresses may be left out.
+
+    It takes one aggregation, where a stored row is the first write of all and the last write of
+    each field wins.
+    """
+    always = {f"sets_{field.name}": F.lit(True) for field in resource.fields}
+    stored = rows.withColumns({"line_id": F.lit(-_NEVER - 1), **always})
+    writes = union_all([stored, accepted(outcomes).where(F.col("resource") == resource.name)])
+    last_writes = (
+        F.max_by(field.name, F.when(sets(field), F.col("line_id"))).alias(field.name)
+        for field in resource.fields
+    )
+    deletes = F.count_if(F.col("method") == "DELETE").alias("deletes")
+    revised = writes.groupBy("id").agg(deletes, *last_writes)
+    return revised.where("deletes = 0").select(*rows.columns)
 
 
 def _refuse_incomplete(requests: DataFrame) -> DataFrame:
@@ -162,46 +174,6 @@ def _with_new_ids(
     return others.unionByName(numbered.withColumn("id", F.col("id") + shift))
 
 
-def _accepted(requests: DataFrame, method: str) -> DataFrame:
-    return requests.where((F.col("method") == method) & F.isnull("fault"))
-
-
-def _with_inserts(table: DataFrame, requests: DataFrame) -> DataFrame:
-    return table.unionByName(_accepted(requests, "POST").select(*table.columns))
-
-
-def _with_patches(resource: Resource, table: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each field of a row, the last accepted patch that names it wins.
-
-    The winning value is wrapped in a struct, so that a written null differs from no write.
-    """
-    fields = [field for field in resource.fields if field.patchable]
-    last_writes = (
-        F.max_by(F.struct(field.name), F.when(sets(field), F.col("line_id"))).alias(field.name)
-        for field in fields
-    )
-    patches = _accepted(requests, "PUT").groupBy("id").agg(F.struct(*last_writes).alias("patch"))
-    values = {}
-    for field in fields:
-        write = F.col("patch")[field.name]
-        values[field.name] = F.when(write.isNull(), F.col(field.name)).otherwise(write[field.name])
-    return table.join(patches, "id", "left").withColumns(values).drop("patch")
-
-
-def _with_changes(resource: Resource, table: DataFrame, requests: DataFrame) -> DataFrame:
-    """All accepted requests in one aggregation, where a stored row is the first write of all."""
-    always = {f"sets_{field.name}": F.lit(True) for field in resource.fields}
-    stored = table.withColumns({"line_id": F.lit(-_NEVER - 1), **always})
-    accepted = requests.where((F.col("resource") == resource.name) & F.isnull("fault"))
-    last_writes = (
-        F.max_by(field.name, F.when(sets(field), F.col("line_id"))).alias(field.name)
-        for field in resource.fields
-    )
-    deletes = F.count_if(F.col("method") == "DELETE").alias("deletes")
-    rows = union_all([stored, accepted]).groupBy("id").agg(deletes, *last_writes)
-    return rows.where("deletes = 0").select(*table.columns)
-
-
 def _with_outcome(requests: DataFrame) -> DataFrame:
     outcome = F.coalesce("fault", mapped(F.col("method"), SUCCESS))
     return requests.withColumn("outcome", outcome).drop("fault")

@@ -3,33 +3,48 @@
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.plans.tracker.changes import Changes
-from tidemill.plans.tracker.model import LAST_IDS, LOG, SUCCESS, Resource
+from tidemill.plans.tracker.changes import accepted, revised_rows
+from tidemill.plans.tracker.model import LAST_IDS, LOG, RESOURCES, SUCCESS, Resource
 from tidemill.plans.tracker.parsing import read_records, read_requests
+from tidemill.session import shuffle_width
 from tidemill.sources.served import unserved_lines
-from tidemill.sources.store import TableStore
+from tidemill.sources.store import Change, TableStore
 from tidemill.workspace import run_together
 
-Operation = Callable[[Mapping[str, DataFrame], DataFrame], Changes]
+Operation = Callable[[Mapping[str, DataFrame], DataFrame], DataFrame]
+
+# The partition column of the three tables, and the mark that holds the number of its values.
+_ID_GROUP, _ID_GROUPS = "id_group", "id_groups"
+# Ids that differ only in so many low bits share a partition, and so do the rows of one period.
+_STRETCH_BITS = 16
 
 
 class Tracker:
-    """Tables and log change in one commit, so a stop never leaves them at odds."""
+    """Tables and log change in one commit, so a stop never leaves them at odds.
+
+    Stretches of consecutive ids are dealt out to the partitions of a table in turn. A run reads the
+    constrained columns of all rows, but shuffles and writes only the partitions that it changes.
+    """
 
     def __init__(self, spark: SparkSession, target: str):
         self._spark = spark
         self._store = TableStore(spark, target)
 
-    def load(self, exports: Mapping[Resource, DataFrame]) -> None:
-        """Start tables from the lines of their exports. A table that exists is left alone."""
+    def load(self, exports: Mapping[Resource, DataFrame], id_groups: int | None = None) -> None:
+        """Start tables from the lines of their exports. A table that exists is left alone.
+
+        The first load fixes ``id_groups``, the most partitions that a table gets; by default those
+        of a shuffle.
+        """
         with self._store.change() as change:
+            change.marks.setdefault(_ID_GROUPS, id_groups or shuffle_width(self._spark))
 
             def load_table(resource: Resource) -> None:
                 if resource.name not in change:
-                    change.replace(resource.name, read_records(exports[resource], resource))
+                    _store_groups(resource, read_records(exports[resource], resource), [], change)
 
             run_together(self._spark, *(partial(load_table, resource) for resource in exports))
 
@@ -43,19 +58,23 @@ class Tracker:
             request_lines = unserved_lines(
                 lines, lambda: change[LOG], change.marks, "last_line", rising_ids
             )
-            tables, outcomes = operation(change, read_requests(request_lines))
+            tables = {name: change[name].drop(_ID_GROUP) for name in change if name != LOG}
+            outcomes = operation(tables, read_requests(request_lines))
             log = outcomes.select("line_id", "method", "resource", "id", "outcome", "line_text")
+            by_table = accepted(log).groupBy("resource")
+            touched = dict(by_table.agg(F.collect_set(_id_group(change))).collect())
+            changed = (each for each in RESOURCES if each.name in touched)
             run_together(
                 self._spark,
                 partial(change.append, LOG, log.withColumnRenamed("id", "target_id")),
-                partial(change.replace, LAST_IDS, _last_ids(log, change)),
-                *(partial(change.replace, name, rows) for name, rows in tables.items()),
+                partial(change.replace, LAST_IDS, _last_ids(log, tables)),
+                *(partial(_revise, each, outcomes, touched[each.name], change) for each in changed),
             )
         return outcomes
 
     def table(self, resource: Resource) -> DataFrame:
         """A table as last committed."""
-        return self._store.read(resource.name)
+        return self._store.read(resource.name).drop(_ID_GROUP)
 
     def request_log(self) -> DataFrame:
         """Every request served so far, with the id that it concerned and its ``outcome``."""
@@ -66,6 +85,20 @@ class Tracker:
         return self.request_log().where(~F.col("outcome").isin(*SUCCESS.values()))
 
 
+def _id_group(change: Change) -> Column:
+    return F.pmod(F.shiftright("id", _STRETCH_BITS), change.marks[_ID_GROUPS]).cast("int")
+
+
+def _revise(resource: Resource, outcomes: DataFrame, groups: list[int], change: Change) -> None:
+    before = change[resource.name].where(F.col(_ID_GROUP).isin(groups)).drop(_ID_GROUP)
+    _store_groups(resource, revised_rows(resource, before, outcomes), groups, change)
+
+
+def _store_groups(resource: Resource, rows: DataFrame, groups: list[int], change: Change) -> None:
+    grouped = rows.withColumn(_ID_GROUP, _id_group(change)).hint("rebalance", _ID_GROUP)
+    change.replace_partitions(resource.name, grouped, _ID_GROUP, groups)
+
+
 def _last_ids(served: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Saved apart from the log, so that a later run need not read that."""
     spent = (F.col("method") == "POST") | (F.col("outcome") == SUCCESS["DELETE"])

@@ -9,7 +9,7 @@ just the files in those folders; partitions and buckets are Spark's own. Nothing
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from posixpath import basename, dirname
@@ -174,11 +174,14 @@ class Change(Snapshot):
         table = self._tables.setdefault(name, self._new_table(name, rows, layout))
         table["folders"] += self._write(name, rows)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that ``rows`` has, as a dynamic partition overwrite would."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, also: Iterable[int] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` has, and ``also`` these, even if by nothing."""
         table = self._tables.setdefault(name, self._new_table(name, rows, Layout(partition_by)))
-        newest = {basename(folder): folder for folder in table["folders"] + self._write(name, rows)}
-        table["folders"] = list(newest.values())
+        written = self._write(name, rows)
+        old = {*map(basename, written), *(f"{partition_by}={value}" for value in also)}
+        table["folders"] = [one for one in table["folders"] if basename(one) not in old] + written
 
     def clear(self) -> None:
         """Start again without tables and marks. Their files stay."""
