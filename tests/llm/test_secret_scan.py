@@ -34,6 +34,24 @@ SECRETS = [
     ("Server=db;Password={};Timeout=30", "Xk9#fP2qL7"),
     ('auth_url = "https://ada:{}@shop.example/"', MIXED * 9),
     ('command: "export TOKEN={} && run"', MIXED),
+    ('password = "{}"', "correcthorse"),
+    ("DB_PASSWORD={}", "123456"),
+    ("postgres://app:{}@db/shop", "letmein"),
+    ("mysql -u root -p{} shop", "S3cr3tPw9"),
+    ("psql --password {} shop", "S3cr3tPw9x"),
+    ("curl -u admin:{} https://shop.example", "S3cr3tPw9"),
+    ("define('DB_PASSWORD', '{}');", "Xk9fP2;qaL7"),
+    ('connection.setPassword("{}");', "Xk9fP2qaL7"),
+    ('environ.setdefault("API_TOKEN", "{}")', "a8Fk2Lq9Zx4Rt7"),
+    ("The password is {}.", "Xk9fP2qaL7"),
+    ("machine shop login ada password {}", "Xk9fP2qaL7"),
+    ("CREATE USER ada IDENTIFIED BY '{}';", "Xk9fP2qaL7"),
+    ('SECRET_KEY = b"{}"', "Xk9fP2qaL7!z"),
+    ('{{\\"password\\": \\"{}\\", \\"user\\": \\"ada\\"}}"', "Xk9fP2qaL7"),
+    ('password =\n    "{}"', "Xk9fP2qaL7"),
+    ('password: str = "{}"', "Xk9,fP2qaL7"),
+    ("- name: DB_PASSWORD\n  value: {}", "Xk9#fP2qaL7"),
+    ('<property name="password" value="{}"/>', "Xk9;fP2qaL7"),
 ]
 HARMLESS = [
     f"fixed in commit {HEX}.",
@@ -44,6 +62,10 @@ HARMLESS = [
     "https://shop.example/docs/getting-started/first-steps",
     'Note: meet at 12:30. The key: patience. {"key": "Enter", "size": 10, "token": null}',
     'password = None\nlabels = {"password": "Enter your password"}',
+    "password: required\npassword = typed\nlogin(password=newPassword2)\nDB_PASSWORD=false",
+    'password_field = "userpass"\npassword_reset_timeout = 259200\n{"password": "Password"}',
+    "The password is incorrect. Change your password 90 days after the key 2024 report.",
+    'Press the key "Escape" or the key F12, then run mkdir -pv logs and mysql -u root -p shop.',
     "a" * 100_000,
     "a" + " " * 100_000,
     "",

@@ -9,14 +9,28 @@ from pyspark.sql import functions as F
 # How many characters on either side of a candidate are its neighbourhood.
 CONTEXT_CHARS = 48
 
-_PASSWORD_NAME = r"(?<=(?i:passw(?:or)?d|passphrase|pwd|secret)s?\d{0,2})"
+_PASSWORD_NAME = r"(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|identified by)s?\d{0,2})"
 _SECRET_NAME = (
-    r"(?<=(?i:(?:passw(?:or)?d|pwd)\w{0,24}"
+    r"(?<=(?i:(?:passw(?:or)?d|pwd)\w{0,24}|identified by"
     r"|(?:passphrase|pass|secret|token|key|credential|auth)s?\d{0,2}))"
 )
-# What stands between a name and its value, and between a URL's scheme and its password.
-_SEPARATOR = r"""["'\]]{0,2}+[ \t]*+(?:=>|:=|={1,3}+|:(?!//))"""
-_ASSIGNING = rf"""(?>{_SEPARATOR})[ \t]*+["'`]?+(?:Bearer |Basic )?+"""
+# What stands between a name and its value: an operator, perhaps after a type or the word "value".
+_SEPARATOR = (
+    r"""["'\]\\]{0,3}+(?::[ \t]*+&?[Ss]tr(?:ing)?|\s++value)?"""
+    r"[ \t]*+(?:=>|:=|={1,3}+|:(?!//))"
+)
+# An opening quote, perhaps escaped or after the prefix of a string literal.
+_QUOTE = r"""[bru@\\]?["'`]"""
+_ASSIGNING = (
+    rf"(?>{_SEPARATOR})(?:(?<==)\s++(?={_QUOTE}))?+[ \t]*+(?:{_QUOTE})?+(?:Bearer |Basic )?+"
+)
+# A secret's name needs no operator before a quoted argument, or before a word with a digit.
+_PASSING = (
+    rf"""(?>(?:\(|["'],[ \t]*+){_QUOTE}"""
+    rf"|[ \t]++(?:is:? )?+(?:{_QUOTE}|(?=[^\s\d=:]*+\d)))"
+)
+# The database clients whose password follows the option "-p" directly.
+_CLIENT = r"(?:mysql|mariadb)[^\n]{0,40} -p"
 _URL_USER = r"://[^\s:@/]*+:"
 
 _KEY_BLOCK = (
@@ -30,31 +44,35 @@ _BARE = r"""(?![A-Za-z_.]++[(\[])(?:[^\s"'`<,;&.)]|[,;&.)](?!\w++=|[,;.)]?(?:[\s
 
 
 def _quoted(excluded: str) -> str:
-    """A value up to its closing quote, which a backslash escapes."""
-    return "|".join(rf"(?<={q})(?:[^{q}\\{excluded}]|\\.)++(?={q})" for q in "\"'`")
+    """A value up to its closing quote, which is escaped only if the opening one is."""
+    plain = (rf"(?<={q})(?:[^{q}\\{excluded}]|\\.)++(?={q})" for q in "\"'`")
+    return "|".join([rf'(?<=\\")[^"\\{excluded}]++(?=\\")', *plain])
 
 
 # A secret's name takes its whole value, a password's even with spaces. Any other name takes just a
 # token, so that a harmless value never hides a secret inside it.
-_TO_VALUE = rf"{_ASSIGNING}(?!-----BEGIN|\w++://)"
-_ASSIGNED = [
-    "{}{}(?:{})".format(_PASSWORD_NAME, _TO_VALUE, _quoted(r"\n")),
-    "{}{}(?:{}|{})".format(_SECRET_NAME, _TO_VALUE, _quoted(r"\s"), _BARE),
-    rf"{_TO_VALUE}[\w+/-]++{_TOKEN_END}",
+_NO_BLOCK_OR_URL = r"(?!-----BEGIN|\w++://)"
+_TO_SECRET = rf"(?>{_ASSIGNING}|{_PASSING}){_NO_BLOCK_OR_URL}"
+_NAMED = [
+    "{}{}(?:{})".format(_PASSWORD_NAME, _TO_SECRET, _quoted(r"\n")),
+    "{}{}(?:{}|{})".format(_SECRET_NAME, _TO_SECRET, _quoted(r"\s"), _BARE),
+    rf"{_ASSIGNING}{_NO_BLOCK_OR_URL}[\w+/-]++{_TOKEN_END}",
 ]
 
-# A private key block; the password of a URL; an assigned value; a secret element; any long token.
+# A private key block; the password of a URL or a database client; a named value; a secret element;
+# any long token.
 CANDIDATE = "|".join(
     [
         _KEY_BLOCK,
         rf"""{_URL_USER}[^\s/"'<>]+(?=@)""",
-        rf"(?!\w)(?<=\w)(?={_SEPARATOR})(?:{'|'.join(_ASSIGNED)})",
+        r""" -p(?<={})["']?+(?:{}|{})""".format(_CLIENT, _quoted(r"\n"), _BARE),
+        rf"(?!\w)(?<=\w)(?={_SEPARATOR}|{_PASSING})(?:{'|'.join(_NAMED)})",
         rf"(?=>){_SECRET_NAME}>[^<\n]++(?=</)",
         rf"(?<![\w+/-])[\w+/-]{{16,}}+{_TOKEN_END}",
     ]
 )
 # The part of a match that comes before the candidate itself.
-LEAD = rf"^(?:{_URL_USER}|{_ASSIGNING}|>)?"
+LEAD = rf"""^(?:(?:{_URL_USER}|{_ASSIGNING}| -p["']?+|{_PASSING}|[ \t]++|>)(?=[\s\S]))?"""
 
 # Words that identifiers, paths and placeholders are made of, and random keys are not.
 DICTIONARY = """
@@ -89,6 +107,11 @@ _KEY_PREFIX = (
 _STAND_IN = (
     r"^(?:[$%]?[{(<\[]|[$%][A-Za-z_]+%?$)|^[A-Za-z_.]+[(\[]|^[a-z_]+\.[a-z_.]+$|([xX*0.])\1{4}"
 )
+# Values that describe a password field instead of filling it.
+_KEYWORD = (
+    r"(?i)^(?:true|false|yes|no|on|off|none|null|nil|undefined|required|optional|hidden|empty|text"
+    r"|str|string|varchar|enter|invalid|incorrect|pass|passw(?:or)?[dt]|pwd)$"
+)
 _SETTINGS_PATH = r"(?i)\.env|config|settings|credential|secret|deploy|\.(ya?ml|ini|properties|pem)$"
 _SAMPLE_PATH = r"(?i)test|example|sample|fixture|docs?/|readme|changelog|lock|\.sum$"
 _CLASSES = ("[a-z]+", "[A-Z]+", "[0-9]+", "[^a-zA-Z0-9]+")
@@ -103,7 +126,15 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
 
     runs = reduce(add, (F.regexp_count(value, F.lit(each)) for each in _CLASSES))
     longest_first = "|".join(sorted(DICTIONARY, key=len, reverse=True))
-    last_word = F.regexp_extract(before, r"([\w-]+)\W*$", 1)
+    last_word = F.regexp_extract(before, r"([\w-]+)(?:\W+(?:value|is|[Ss]tr(?:ing)?))?\W*$", 1)
+    is_login = before.rlike(rf"""(?:{_CLIENT}|(?i:identified by) )["']?$""")
+    is_quoted = before.rlike("[\"'`>]$") & after.rlike(r"""^\\?["'`<]""")
+    in_url = before.rlike(r"://[^\s/]*:$") & after.startswith("@")
+    in_account = in_url | before.rlike(r"\s(?:-u|--user) \S+:$")
+    # In these places a word cannot be the name of a variable.
+    is_literal = is_quoted | before.rlike(r"(?:[A-Z]|--[\w-]+)=$") | value.rlike(r"^\d+$")
+    names_password = last_word.rlike("(?i)(?:passw(?:or)?d|passphrase|pwd|_pass)$")
+    is_assigned = before.rlike(rf"[=:>]\s*(?:{_QUOTE})?$")
     return {
         "length": length,
         "class_transitions": (runs - 1) / length,
@@ -118,9 +149,10 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
         "is_placeholder": value.rlike(f"{_STAND_IN}|(?i:{PLACEHOLDER_WORDS})"),
         "in_settings_path": path.rlike(_SETTINGS_PATH),
         "in_sample_path": path.rlike(_SAMPLE_PATH),
-        "is_assigned": before.rlike(r"""[=:>]\s*["'`]?$"""),
-        "is_quoted": before.rlike("[\"'`>]$") & after.rlike("^[\"'`<]"),
-        "is_url_password": before.rlike(r"://[^\s/]*:$") & after.startswith("@"),
+        "is_keyword": value.rlike(_KEYWORD),
+        "is_assigned": is_assigned,
+        "is_quoted": is_quoted,
+        "is_password_literal": in_account | is_login | (names_password & is_assigned & is_literal),
         "follows_password_word": last_word.rlike("(?i)passw|passphrase|pwd|_pass$"),
         "follows_secret_word": last_word.rlike(f"(?i){SECRET_WORDS}"),
         "follows_harmless_word": last_word.rlike(f"(?i){HARMLESS_WORDS}"),

@@ -18,11 +18,20 @@ _KEY_LEADS = [
     "Authorization: Bearer ", "?access_token=", "the API key is ", "x-auth-token: ", "--token ",
     "aws_secret_access_key = ", "credentials: ", "my token is ",
 ]
-_SHORT_KEY_LEADS = ['api_key = "', "TOKEN=", "'token' => '", "<apiKey>", "authKey := `", "key: '"]
+_SHORT_KEY_LEADS = [
+    'api_key = "', "TOKEN=", "'token' => '", "<apiKey>", "authKey := `", "key: '", "--api-key ",
+    'put("token", "', 'SECRET_KEY = b"', 'name="apiKey" value="',
+]
 _PASSWORD_LEADS = [
     'password = "', "DB_PASSWORD=", '"passwd": "', "pwd: ", "Password: ", "secret: ", "<password>",
     "'password' => '", 'password := "', "password:\t", "db_pass = '",
 ]
+_PASSING_LEADS = [
+    "--password ", "the password is ", 'setPassword("', "WITH PASSWORD '", "('DB_PASSWORD', '"
+]
+_LITERAL_LEADS = ['password = "', "DB_PASSWORD=", '"pwd": "', "--password=", "IDENTIFIED BY '"]
+_POLICY_LEADS = ['password_field = "', "PASSWORD_MAX_AGE=", "password_timeout = ", 'pwdHint: "']
+_PROSE_LEADS = ["the key ", "pass ", "a secret ", 'the token "', "key('", "password ", "a key is "]
 _FIELD_LEADS = ["name = ", 'value: "', "Note: ", "at 12:", '"size": ', "?page=", 'class="', "id: "]
 _URL_LEADS = ["postgres://app:", "https://deploy:", "redis://:", "mongodb+srv://admin:"]
 _HARMLESS_LEADS = [
@@ -39,6 +48,7 @@ _PLACEHOLDERS = [
     "sk-xxxxxxxxxxxxxxxxxxxxxxxx", "0000000000000000", "example-token-1234", "self.password",
 ]
 _SETTINGS = ["true", "None", "null", "string", "required", "Enter", "utf-8", "RS256", "v2"]
+_KEYWORDS = ["false", "required", "optional", "hidden", "undefined", "Password", "password"]
 _MESSAGES = ["Enter the", "must have 8 characters for", "Forgot your", "invalid", "Please choose a"]
 _PATHS = ["", "", "", "crawl", "src/client.py", "notes.txt"]
 _SETTINGS_PATHS = [".env", "config/production.yml", "deploy/values.yaml"]
@@ -96,17 +106,27 @@ def starter_findings(spark: SparkSession, per_family: int = 200) -> DataFrame:
         _choice(_SETTINGS, "setting"),
         F.array_join(F.slice("parts", 1, 2), "_"),
     ]
+    weak_length = _choice([5, 6, 7, 8, 10, 12, 15], "weak length", "int")
+    weak_passwords = [
+        F.left(each, weak_length) for each in (foreign_word, F.initcap(foreign_word), digits)
+    ]
+    variable = F.concat(F.get("parts", 0), _choice(["Password", "Password2", "_input"], "ending"))
     uuid = F.regexp_replace(noise, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
     families = [
         (True, [*random_keys, uuid], _KEY_LEADS, _TAILS),
         (True, marked_keys, _KEY_LEADS + _PLAIN_LEADS, _TAILS),
-        (True, [*passwords, *marked_passwords, mixed], _PASSWORD_LEADS, _TAILS),
+        (True, [*passwords, *marked_passwords, mixed], _PASSWORD_LEADS + _PASSING_LEADS, _TAILS),
+        (True, weak_passwords, _LITERAL_LEADS, ['"', "'\n"]),
         (True, [passwords[0], marked_passwords[1]], _SHORT_KEY_LEADS, _TAILS),
         (True, [passphrase], ['passphrase = "', "password: '"], ['"', "'"]),
         (True, [*passwords, marked_passwords[0], long_key], _URL_LEADS, ["@db.example.com/app"]),
         (False, [passwords[0], *plain_values], _FIELD_LEADS + _HARMLESS_LEADS, _TAILS),
-        (False, plain_values, _KEY_LEADS + _SHORT_KEY_LEADS + ["secret: ", "password = "], _TAILS),
+        (False, plain_values, [*_KEY_LEADS, *_SHORT_KEY_LEADS, "secret: "], _TAILS),
+        (False, weak_passwords, _POLICY_LEADS + _PROSE_LEADS + _FIELD_LEADS, _TAILS),
+        (False, plain_values, _PROSE_LEADS + _PASSING_LEADS, _TAILS),
+        (False, [variable, *plain_values], ["password = ", "password: ", "pwd="], ["", ")", "\n"]),
+        (False, [_choice(_KEYWORDS, "keyword")], _LITERAL_LEADS, ['"', "'\n"]),
         (False, messages, ['password = "', '"password": "', "secret: '"], ['"', "'"]),
         (False, [*random_keys, uuid], _HARMLESS_LEADS + _PLAIN_LEADS, _TAILS),
         (False, names, _KEY_LEADS + _PLAIN_LEADS + _HARMLESS_LEADS, _TAILS),
@@ -115,28 +135,35 @@ def starter_findings(spark: SparkSession, per_family: int = 200) -> DataFrame:
         (False, [_choice(_PLACEHOLDERS, "b")], _PASSWORD_LEADS + _URL_LEADS, [*_TAILS, "@host"]),
         (False, [F.get("parts", 0)], _PASSWORD_LEADS, _TAILS),
     ]
-    findings = [
-        _finding(value, leads, tails, is_secret, f"{family} {kind}")
-        for family, (is_secret, values, leads, tails) in enumerate(families)
-        for kind, value in enumerate(values)
+    kinds = [
+        _kind(value, leads, tails, is_secret)
+        for is_secret, values, leads, tails in families
+        for value in values
     ]
-    return material.select(F.inline(F.array(*findings)))
+    findings = material.select("id", F.posexplode(F.array(*kinds)).alias("kind_no", "kind"))
+    drawn = (
+        _pick(F.col("kind")[name], F.col("kind_no"), F.lit(name)).alias(name)
+        for name in ("before", "after", "path")
+    )
+    return findings.select("kind.value", *drawn, "kind.is_secret")
 
 
-def _finding(
-    value: Column, leads: list[str], tails: list[str], is_secret: bool, salt: str
-) -> Column:
+def _kind(value: Column, leads: list[str], tails: list[str], is_secret: bool) -> Column:
+    """A value with all the surroundings that it may be given."""
     likelier = _SETTINGS_PATHS if is_secret else _SAMPLE_PATHS
     paths = _PATHS * 2 + _SETTINGS_PATHS + _SAMPLE_PATHS + likelier
     return F.struct(
         value.alias("value"),
-        _choice(leads, f"{salt} before").alias("before"),
-        _choice(tails, f"{salt} after").alias("after"),
-        _choice(paths, f"{salt} path").alias("path"),
+        literal_array(leads, "string").alias("before"),
+        literal_array(tails, "string").alias("after"),
+        literal_array(paths, "string").alias("path"),
         F.lit(is_secret).alias("is_secret"),
     )
 
 
 def _choice(options: Sequence, salt: str, data_type: str = "string") -> Column:
-    turn = F.pmod(F.xxhash64("id", F.lit(salt)), len(options)).cast("int")
-    return F.get(literal_array(options, data_type), turn)
+    return _pick(literal_array(options, data_type), F.lit(salt))
+
+
+def _pick(options: Column, *salts: Column) -> Column:
+    return F.get(options, F.pmod(F.hash("id", *salts), F.size(options)))
