@@ -125,3 +125,24 @@ def test_random_sequences_of_sentences_give_what_a_plain_matcher_does(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_readme_sections_package_classifiers_and_adjectives_state_a_license(spark):
+    cases = {
+        "This project is MIT licensed.": ["MIT"],
+        "The tools are GPLv3-licensed, like the rest.": ["GPL-3.0-only"],
+        "# Mill\n\nGrinds.\n\n## License\n\nMIT": ["MIT"],
+        "Licence\n=======\n\nMIT © Ada Example\n\nThanks to all.": ["MIT"],
+        "## License\n[Apache-2.0](LICENSE)\n": ["Apache-2.0"],
+        "## License\n\nThe fonts are released under the SIL Open\nFont License 1.1.": ["OFL-1.1"],
+        "License :: OSI Approved :: MIT License": ["MIT"],
+        "License :: OSI Approved :: Apache Software License": ["Apache"],
+        "Made available under the terms of the Eclipse Public License v1.0": ["EPL-1.0"],
+        "Licensed under the EUPL": ["EUPL"],
+        "SPDX-License-Identifier: Artistic-2.0 OR MPL-1.1": ["Artistic-2.0", "MPL-1.1"],
+        "This project is not GPL or MIT licensed.": [],
+        "MIT licensed the patent to a mill.": [],
+        "## License\n\nMIT students need one to drive.": [],
+    }
+    found = scan_licenses(documents(spark, cases)).orderBy("doc_id").collect()
+    assert dict(zip(cases, (row.licenses for row in found), strict=True)) == cases

@@ -8,7 +8,7 @@ separated by single spaces, with "license" spelt thus and "version" for "v" and
 _UNDER = (
     r"(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modify it"
     r"|governed|covered)(?: \w+){0,3} under|(?:governed|covered)(?: \w+){0,3} by"
-    r"|subject(?: \w+){0,3} to|spdx license identifier|^license)"
+    r"|subject(?: \w+){0,3} to|spdx license identifier|^license(?: osi approved)?)"
     r"(?: (?:the|a|an|either|terms|and|conditions|of|both)){0,7}"
     r"(?:(?: [\w.]+){1,8}? (?:or|and)(?: (?:under|the|a|at your option)){0,3})??"
 )
@@ -20,6 +20,15 @@ _GNU_NAMES = {
     "GPL": ("(?:gnu )?(?:general public license|gpl)", ["2.0", "3.0"]),
     "GFDL": ("(?:gnu )?(?:free documentation license|g?fdl)", ["1.2", "1.3"]),
 }
+_NUMBERED_NAMES = {
+    "Artistic": ("artistic license", ["1.0", "2.0"]),
+    "BSL": ("boost software license", ["1.0"]),
+    "CDDL": ("(?:common development and distribution license|cddl)", ["1.0", "1.1"]),
+    "EPL": ("eclipse public license", ["1.0", "2.0"]),
+    "EUPL": ("(?:european union public license|eupl)", ["1.1", "1.2"]),
+    "MPL": ("mozilla public license", ["1.1", "2.0"]),
+    "OFL": ("(?:sil )?open font license", ["1.1"]),
+}
 _CC_TERMS = {
     "NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": r"(?:nd|no ?deriv\w*)"
 }
@@ -36,19 +45,23 @@ def _version(number: str) -> str:
 def _named_licenses() -> dict[str, str]:
     """How each licence is called. A name without a version stands for the licence's family."""
     names = {
-        "MIT": "(?:mit|expat)(?= license| or | and |$)",
+        "MIT": "(?:mit|expat)(?= license| or | and | copyright| https?|$)",
         "ISC": "isc",
         "Zlib": "zlib",
         "Unlicense": "unlicense",
         "Apache-2.0": f"apache(?: software)?(?: license)? {_version('2.0')}",
+        "Apache": r"apache(?: software)? license(?! (?:version )?\d)",
         "BSD-2-Clause": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
         "BSD-3-Clause": "(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
         "BSD": "bsd(?: style)? license",
-        "MPL-2.0": f"(?:mozilla public license|mpl) {_version('2.0')}",
-        "EPL-2.0": f"(?:eclipse public license|epl) {_version('2.0')}",
-        "BSL-1.0": f"(?:boost software license|bsl) {_version('1.0')}",
+        "WTFPL": "wtfpl",
         "CC0-1.0": "(?:creative commons )?(?:cc0|cc zero|(?<=commons )zero)",
     }
+    for family, (name, versions) in _NUMBERED_NAMES.items():
+        name += f"(?: {family.lower()})?+"
+        names[family] = rf"{name}(?! (?:version )?\d)"
+        for number in versions:
+            names[f"{family}-{number}"] = f"(?:{name}|{family.lower()}) {_version(number)}"
     for family, (name, versions) in _GNU_NAMES.items():
         name += "(?: [al]?gpl)?+(?: as published by the free software foundation)?+(?: either)?+"
         names[family] = rf"{name}(?! (?:version )?\d)"

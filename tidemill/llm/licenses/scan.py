@@ -23,12 +23,24 @@ _OWN_LINE = (
     r"|(?:\A|(?<=\n\r?\n))[^\p{L}\p{N}\n]*+(?:[\w.-]++ ){1,3}licen[sc]e$(?!\W*+(?:v|\d|as ))"
 )
 
+# A section headed "License" whose first paragraph is one line says the same as such a field.
+_SECTION = (
+    r"(?m)^(?:\A|(?<=\n\r?\n)|(?=#))[^\p{L}\p{N}\n]*+licen[sc]e[^\p{L}\p{N}\n]*+\n"
+    r"[^\p{L}\p{N}]*+(?=.++(?:\s*+\z|\r?\n\r?\n))"
+)
+
 _NORMALISATION = [
+    ("©", " copyright "),
     (r"(?<=\d)\+", " or later"),
     (r"(?:[^a-z0-9.]|(?<!\d)\.|\.(?!\d))++", " "),
     (r"licenc", "licens"),
     (r"(?:\b|(?<=gpl))(?:v|ver) ?(?=\d)", " version "),
     (r" {2,}", " "),
+    (
+        r"\b(?:is|are) (?!not? |never |neither )((?:[\w.]+ ){1,4}?)licensed\b"
+        r"(?!(?: \w+){0,3} under| by| to)",
+        "is licensed under $1license",
+    ),
     # The verb stays, for "not licensed under this but under that".
     (catalogue.DENIAL, "$1"),
 ]
@@ -54,7 +66,8 @@ def scan_licenses(
 
     lowered = evaluate_once(docs.select("doc_id", F.lower(text_or_empty()).alias("text")), "text")
     text = F.col("text")
-    set_apart = F.regexp_replace(text, _OWN_LINE, "\n\n$0\n\n")
+    fields = F.regexp_replace(text, _SECTION, "license: ")
+    set_apart = F.regexp_replace(fields, _OWN_LINE, "\n\n$0\n\n")
     worth_splitting = F.when(has_keyword(text), set_apart).otherwise("")
     legal = F.filter(F.split(worth_splitting, _SENTENCE_END), has_keyword)
     ids = F.transform(F.transform(legal, _normalised), lambda each: _known_ids(each, sentences))
