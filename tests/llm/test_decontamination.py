@@ -197,3 +197,30 @@ def test_empty_tables(spark, benchmark):
     flags = decontamination.flag_documents(documents(spark, [ORIGINAL]), benchmark.where("false"))
     assert tuples(flags) == [(0, False, [], 0.0, False, [])]
     assert decontamination.flag_documents(documents(spark, []), benchmark).count() == 0
+
+
+def test_a_variant_may_spell_its_quantities_otherwise_and_change_its_pronouns(spark):
+    pens = "Pens cost {1} each. {0} buys {2} pens and pays {3}. How much change does {0} get?"
+    train = "A train travels {} in {}. What is its average speed?"
+    plums = "{0} has 9 plums. {1} gives 2 to {2} brother. How many plums does {3} have left?"
+    items = [
+        pens.format("Maria", "$3", 12, "$50"),
+        train.format("120 km", "2 hours"),
+        plums.format("Ann", "She", "her", "she"),
+        "What did she say to him?",
+    ]
+    cases = {
+        pens.format("Li", "4 dollars", 7, "thirty-five dollars"): 0,
+        pens.format("O'Brien", "$2", "a dozen", "$30"): 0,
+        pens.format("Mrs. O’Neill", "50 cents", "half a dozen", "$5"): 0,
+        train.format("300km", "3h"): 1,
+        train.format("75.5 miles", "1 1/2 hours"): 1,
+        train.format("1,800 m", "two and a half minutes"): 1,
+        plums.format("Bob", "He", "his", "he"): 2,
+        "A train travels through the night in 2 hours. What is its name?": None,
+        "And what did he say to her?": None,
+    }
+    benchmark = frame(spark, "item_id bigint, text string", enumerate(items))
+    found = decontamination.find_leaks(documents(spark, cases), benchmark)
+    expected = [(n, item, 1.0, True) for n, item in enumerate(cases.values()) if item is not None]
+    assert_same_rows(found.select("doc_id", "item_id", "coverage", "reparameterised"), expected)

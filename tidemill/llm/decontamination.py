@@ -6,6 +6,8 @@ windows that agree at one offset form an *alignment*, which binds each slot of t
 of the document. A true variant of a question binds consistently, turning every "Ann" into "Bob";
 text that merely has the same shape does not, and is not counted. A text with a name or a number of
 several words is read a second time with each as one slot, so that "Ann" can become "Mary Jane".
+A third reading also joins each number with its unit, so that "$3" can become "4 dollars" and
+"120 km" can become "300km". Pronouns follow the names, so "she" and "he" count as the same word.
 
 Many sentences fit a short template by chance, so a variant also needs *evidence*. Kept words give
 it, telling ones more than common ones, and so does a changed slot that recurs with its new value.
@@ -22,7 +24,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +44,8 @@ _KEPT_WORDS = 2
 # The evidence of a kept word that is telling or common, and of a changed slot that recurs or not.
 _TELLING, _COMMON, _CONFIRMED, _REFILLED = 2.0, 1.0, 2.0, 0.5
 
-# Added to the positions of a text's second reading, so that no alignment mixes the two.
-_SECOND_READING = 2**30
+# The positions of a text's readings lie this far apart, so that no alignment mixes two of them.
+_READING_SPAN = 2**29
 
 # Numbers that are usually written out.
 NUMBER_WORDS = """
@@ -60,6 +62,12 @@ UNITS = """
     rupee percent degree watt volt joule newton calorie byte kb mb gb
 """.split()
 
+# Symbols that are units only after a number.
+UNIT_SYMBOLS = ["m", "g", "l", "h", "s", "hr", "hrs", "min", "mins", "sec", "secs"]
+
+# Pronouns that change with the person named.
+PRONOUNS = ["he", "she", "him", "her", "his", "hers", "himself", "herself"]
+
 # Words that are capitalised because they open a sentence, not because they name something.
 SENTENCE_OPENERS = """
     a an the this that these those there here he she it we you they his her its our your their my
@@ -71,14 +79,21 @@ SENTENCE_OPENERS = """
 # Letters and digits; a point, comma, colon or slash between digits stays inside the number.
 _TOKEN = r"[\p{L}\p{M}\p{N}]++(?:(?<=[0-9])[.,:/][0-9][\p{L}\p{M}\p{N}]*+)*+"
 _NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})\b)[\p{{L}}\p{{M}}]++"
+_CLAN_NAME = r"[OD]['’]\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _NAME_JOINT = r"(?:[ -]| (?:van|von|de|da|del|bin) | \p{Lu}\. |(?<=\b(?:Mrs?|Ms|Dr))\. )"
-_NUMBER = rf"(?i:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{N}}])"
+_LONG_NAME = rf"{_NAME}(?:{_NAME_JOINT}(?:{_NAME}|{_CLAN_NAME}))++|{_CLAN_NAME}"
+_WORD_END = r"(?![\p{L}\p{N}])"
+_NUMBER = rf"(?i:{'|'.join(NUMBER_WORDS)}){_WORD_END}"
 _NUMBER_JOINT = r"(?:[ -]|(?<=hundred|thousand|llion) and )"
-# The same, but a name or a number of several words is one token.
-_JOINED_TOKEN = (
-    rf"(?:{_NUMBER}|[0-9]++(?:\.[0-9]++)?)(?:{_NUMBER_JOINT}{_NUMBER})++"
-    rf"|{_NAME}(?:{_NAME_JOINT}{_NAME})++|{_TOKEN}"
+_LONG_NUMBER = (
+    rf"(?:{_NUMBER}|[0-9]++(?:\.[0-9]++)?|(?:half )?[Aa](?= (?:dozen|hundred|thousand|.illion)))"
+    rf"(?:{_NUMBER_JOINT}{_NUMBER}| [0-9]/[0-9]++| and a half{_WORD_END})++"
 )
+_UNIT_WORDS = UNITS + [f"{unit}s" for unit in UNITS]
+_UNIT_ENDING = rf"[ -](?i:{'|'.join(_UNIT_WORDS + UNIT_SYMBOLS)}){_WORD_END}"
+# In the second reading a name or a number of several words is one token, in the third a quantity.
+_JOINED_TOKEN = f"{_LONG_NUMBER}|{_LONG_NAME}|{_TOKEN}"
+_QUANTITY_TOKEN = rf"(?>{_LONG_NUMBER}|{_NUMBER}|(?=[0-9]){_TOKEN}){_UNIT_ENDING}|{_JOINED_TOKEN}"
 
 
 @dataclass(frozen=True)
@@ -125,7 +140,7 @@ def find_leaks(
 
     def windows_of(texts: DataFrame) -> DataFrame:
         templates = _templates(texts).withColumn("width", F.explode(F.lit(widths)))
-        start = F.col("start") + F.col("reading") * _SECOND_READING
+        start = F.col("start") + F.col("reading") * _READING_SPAN
         return _windows(templates, matching.window).withColumn("start", start).drop("reading")
 
     def windows_for(wanted: DataFrame) -> DataFrame:
@@ -211,14 +226,30 @@ def _mentions(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by each ``reading`` of it: lower-case ``words`` and their ``template``."""
+    """Replace ``text`` by each ``reading`` of it: lower-case ``words`` and their ``template``.
+
+    ``joins_units`` tells the third reading from the others, and is null in a text without one.
+    """
     text = F.col("text")
-    has_joined_names = text.rlike(rf"\p{{Lu}}\p{{Ll}}[\p{{L}}\p{{M}}]*+{_NAME_JOINT}\p{{Lu}}")
+    has_long_name = text.rlike(
+        rf"\p{{Lu}}(?:\p{{Ll}}[\p{{L}}\p{{M}}]*+{_NAME_JOINT}|['’])\p{{Lu}}"
+    )
     plain = evaluate_once(rows.withColumn("plain", _reading(text, _TOKEN)), "plain")
-    may_join = has_joined_names | F.array_contains("plain.template", "<number>")
-    both = F.array("plain", F.when(may_join, _reading(text, _JOINED_TOKEN)))
-    readings = F.posexplode(F.array_distinct(F.array_compact(both))).alias("reading", "read")
-    return plain.select(*rows.drop("text").columns, readings).select("*", "read.*").drop("read")
+    has_number = F.array_contains("plain.template", "<number>")
+    has_unit = F.arrays_overlap("plain.template", F.lit(["<unit>", *UNIT_SYMBOLS]))
+    joined = F.when(has_number | has_long_name, _reading(text, _JOINED_TOKEN))
+    readings = {
+        "apart": F.array_distinct(F.array_compact(F.array("plain", joined))),
+        "third": F.when(has_number & has_unit, _reading(text, _QUANTITY_TOKEN)),
+    }
+    has_third, others = ~F.array_contains("apart", F.col("third")), rows.drop("text").columns
+    every = F.when(has_third, F.array_append("apart", F.col("third"))).otherwise(F.col("apart"))
+    read = evaluate_once(plain.withColumns(readings), *readings).select(
+        *others, F.when(has_third, F.size("apart")).alias("third"), every.alias("every")
+    )
+    read = read.select(*others, "third", F.posexplode("every").alias("reading", "read"))
+    joins_units = (F.col("reading") == F.col("third")).alias("joins_units")
+    return read.select(*others, "reading", joins_units, "read.*")
 
 
 def _reading(text: Column, token: str) -> Column:
@@ -231,10 +262,12 @@ def _reading(text: Column, token: str) -> Column:
         )
 
     def placeholder(written: Column, word: Column) -> Column:
-        if token == _JOINED_TOKEN:
-            written, word = (F.substring_index(each, " ", -1) for each in (written, word))
-            written, word = (F.substring_index(each, "-", -1) for each in (written, word))
-        return _placeholder(written, word)
+        if token == _TOKEN:
+            return _placeholder(written, word)
+        is_joined = reduce(or_, map(word.contains, " -'’"))
+        is_number = written.rlike(f"^(?:[0-9]|{_LONG_NUMBER}|{_NUMBER}{_UNIT_ENDING}$)")
+        slot = F.when(is_number, "<number>").otherwise("<name>")
+        return F.when(is_joined, slot).otherwise(_placeholder(written, word))
 
     return _let(F.regexp_extract_all(text, F.lit(token), 0), described)
 
@@ -247,9 +280,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _placeholder(written: Column, word: Column) -> Column:
     starts_with_digit = (word >= "0") & (word < ":")
     has_both_cases = (written != word) & (written != F.upper(written))
+    listed = F.when(word.isin(NUMBER_WORDS), "<number>").when(word.isin(_UNIT_WORDS), "<unit>")
     return (
-        F.when(starts_with_digit | word.isin(NUMBER_WORDS), "<number>")
-        .when(word.isin(UNITS + [f"{unit}s" for unit in UNITS]), "<unit>")
+        F.when(starts_with_digit, "<number>")
+        .when(word.isin(NUMBER_WORDS + _UNIT_WORDS + PRONOUNS), listed.otherwise(PRONOUNS[0]))
         .when(has_both_cases & ~word.isin(SENTENCE_OPENERS), "<name>")
         .otherwise(word)
     )
@@ -289,7 +323,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         {"item_length": length, "width": F.least(length, F.lit(matching.window))}
     )
     windows = _windows(sized, matching.window).drop("template", "reading").distinct()
-    return windows.withColumnsRenamed({"start": "item_start", "words": "item_words"})
+    own = ("start", "words", "joins_units")
+    return windows.withColumnsRenamed({name: f"item_{name}" for name in own})
 
 
 def _split_stock(index: DataFrame, matching: Matching, stock_uses: int) -> Routed:
@@ -323,12 +358,17 @@ def _offset() -> Column:
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per document, item and offset: the item ``positions`` matched, and how the slots bind."""
+    """Per document, item and offset: the item ``positions`` matched, and how the slots bind.
+
+    Readings that treat units differently would align in short pieces, each consistent by itself
+    even where the whole is not. So they are not compared.
+    """
     verbatim = (F.col("words") == F.col("item_words")).alias("verbatim")
     positions = _item_positions().alias("position")
     pair = F.explode(F.arrays_zip(positions, "template", "item_words", "words")).alias("pair")
     aligned = (
-        hits.select("key", "item", "item_length", _offset(), verbatim, pair)
+        hits.where("(joins_units = item_joins_units) IS NOT FALSE")
+        .select("key", "item", "item_length", _offset(), verbatim, pair)
         .groupBy("key", "item", "item_length", "offset")
         .agg(F.collect_set("pair").alias("pairs"), F.bool_or("verbatim").alias("verbatim"))
         .withColumn("slots", F.filter("pairs", lambda each: each["template"].startswith("<")))
@@ -345,11 +385,22 @@ def _alignments(hits: DataFrame) -> DataFrame:
         {
             "positions": F.transform("pairs", _with_evidence),
             "consistency": F.when(slots > 0, (slots - rebound) / slots).otherwise(1),
-            "changed": F.exists("slots", lambda slot: slot["item_words"] != slot["words"]),
+            "changed": F.exists("pairs", _is_changed),
         }
     )
 
 
+def _is_changed(pair: Column) -> Column:
+    """Two readings of one text differ at an alignment's end that falls inside a long name."""
+    one, other = (
+        F.concat(F.lit(" "), F.translate(pair[name], "'’-", "   "), F.lit(" "))
+        for name in ("item_words", "words")
+    )
+    is_end = pair["position"].isin(F.array_min("pairs.position"), F.array_max("pairs.position"))
+    is_cut = (one.contains(other) | other.contains(one)) & is_end
+    return F.when(pair["item_words"] != pair["words"], ~is_cut).otherwise(False)
+
+
 def _with_evidence(pair: Column) -> Column:
     word, is_kept = pair["words"], pair["words"] == pair["item_words"]
 
