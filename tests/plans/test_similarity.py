@@ -7,7 +7,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bytes_written,
+    frame,
+    run_sql,
+    tuples,
+)
 from tidemill.plans.articles import alike, neighbours, pairs, queries, rare_words, search, vectors
 from tidemill.plans.articles.word_sets import word_sets
 from tidemill.plans.statements import statement
@@ -177,6 +184,8 @@ def test_exact_search_compares_far_fewer_than_all_pairs_where_neighbours_exist(s
     tiling, scoring = Mock(wraps=neighbours.search_tiles), Mock(wraps=rare_words.count_shared)
     monkeypatch.setattr(neighbours, "search_tiles", tiling)
     monkeypatch.setattr(rare_words, "count_shared", scoring)
+    crossing = Mock(wraps=neighbours.search_blocks)
+    monkeypatch.setattr(neighbours, "search_blocks", crossing)
 
     def compared_pairs(count):
         tiling.reset_mock()
@@ -185,12 +194,33 @@ def test_exact_search_compares_far_fewer_than_all_pairs_where_neighbours_exist(s
         assert [row[3] for row in found] == pytest.approx([best[row[0]] for row in found])
         tiles = (call.args[0].groupBy("low", "high").count() for call in tiling.call_args_list)
         in_tiles = sum(rows**2 // 2 for each in tiles for _, _, rows in each.collect())
+        stored, meet, _ = crossing.call_args.args
+        met = stored.alias("low").join(stored.alias("high"), meet)
+        crossed = tuples(met.selectExpr("size(low.ids) + size(high.ids)"))
+        in_tiles += sum(rows**2 // 2 for (rows,) in crossed)
         return in_tiles + scoring.call_args.args[0].count()
 
     small, large = compared_pairs(3000), compared_pairs(12_000)
     assert large < 8 * small and large < 12_000**2 / 8
 
 
+def unrelated_texts(count):
+    """Texts of 100 words out of 2,000, so that no word is rare and no two texts are alike."""
+    chance = random.Random(14)
+    words = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(2000)]
+    return {doc_id: " ".join(chance.sample(words, 100)) for doc_id in range(count)}
+
+
+def test_exact_search_does_not_write_the_corpus_once_per_block(spark):
+    texts, found = unrelated_texts(400), []
+
+    def search_forty_blocks():
+        found.extend(tuples(neighbours.top_similar(articles(spark, texts), block_weight=2280)))
+
+    assert 0 < bytes_written(spark, search_forty_blocks) < 15 * sum(map(len, texts.values()))
+    assert_same_rows(found, brute_force_top(texts, 3))
+
+
 @pytest.mark.parametrize("recommend", [neighbours.top_similar, neighbours.approx_top_similar])
 def test_a_tiny_corpus_gives_all_other_articles(spark, recommend):
     texts = {5: "a b", 2: None, 9: "b"}

@@ -3,7 +3,7 @@
 import math
 import random
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -131,6 +131,23 @@ def executed_plan(rows: DataFrame):
     return rows._jdf.queryExecution().executedPlan()
 
 
+def bytes_written(spark: SparkSession, run: Callable[[], object]) -> int:
+    """What the jobs of ``run`` shuffle, spill and write."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        run()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    kept = filter(context.statusTracker().getStageInfo, stages)
+    done = map(scala.statusStore().lastStageAttempt, kept)
+    return sum(one.shuffleWriteBytes() + one.diskBytesSpilled() + one.outputBytes() for one in done)
+
+
 def plan_nodes(node) -> Iterator:
     """A node of a physical plan and all below it, also inside the stages of adaptive execution."""
     yield node
