@@ -26,6 +26,7 @@ from tidemill.plans.warehouse.loads import add_load, loaded_items
 from tidemill.plans.warehouse.order_stream import OrderFacts
 from tidemill.plans.warehouse.refresh import open_warehouse, refresh_warehouse
 from tidemill.plans.warehouse.reports import REPORTS
+from tidemill.sources.store import Change
 from tidemill.sources.tables import SCHEMAS
 
 UNORDERED_REPORTS = {"weekend_sales", "lateness_vs_reviews"}
@@ -248,3 +249,30 @@ def test_a_load_extends_a_rebuilt_warehouse_and_changes_no_key(spark, odd_tables
     kept = items.where("load_no IS NULL").select("order_item_sk", "order_sk", "product_sk")
     assert_same_rows(kept, [(1, 1, 1), (2, 1, 1), (3, None, None)])
     assert files_before < set(open_warehouse(spark, target).tables["fact_order_items"].inputFiles())
+
+
+@pytest.mark.parametrize("bulk_items", [2, 100])
+def test_new_items_are_shuffled_once_after_their_sort_and_not_at_all_when_read(
+    spark, tmp_path, monkeypatch, bulk_items
+):
+    load = {
+        "shop_orders": [("a", None, "delivered", "2025-01-02"), ("b",)],
+        "order_items": [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("orphan", 1)],
+    }
+    sources = {name: frame(spark, schema, load.get(name, [])) for name, schema in SCHEMAS.items()}
+    target, appended = str(tmp_path / "warehouse"), {}
+
+    def note_and_append(change, name, rows, *layout, append=Change.append):
+        appended[name] = rows
+        append(change, name, rows, *layout)
+
+    monkeypatch.setattr(Change, "append", note_and_append)
+    monkeypatch.setattr("tidemill.plans.warehouse.storage.BULK_ORDER_ITEMS", bulk_items)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        add_load(spark, sources, target, 1, buckets=3)
+        items = loaded_items(spark, target).select("order_item_sk", "order_sk")
+        assert_same_rows(items, [(1, 1), (2, 1), (3, 1), (4, 2), (5, None)])
+        if bulk_items == 100:
+            assert "Exchange" not in final_plan(items)
+            with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+                assert final_plan(appended["fact_order_items"].select("*")).count("Exchange") == 1

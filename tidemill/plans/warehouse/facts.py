@@ -4,7 +4,7 @@ Payments, items and reviews are each reduced to one row per order before they me
 That keeps them from multiplying each other's sums, and leaves no hot key in the joins.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,9 @@ REVIEW_MEASURES = ("review_score", "has_review")
 ORDER_CONTEXT = ("customer_sk", "order_status_sk", "purchase_date_sk")
 PURCHASE_YEAR = "purchase_year"
 
+# A left join of items to their orders on a key.
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def order_headers(orders: DataFrame, wanted: Collection[str] = DATE_COLUMNS) -> DataFrame:
     """What an order's own row tells: customer, status, and the ``wanted`` date keys and measures.
@@ -132,11 +135,11 @@ def with_surrogate_key(rows: DataFrame, dimension: DataFrame, entity: str) -> Da
     return lookup(rows, dimension.select(f"{entity}_id", f"{entity}_sk"), f"{entity}_id")
 
 
-def with_order_context(items: DataFrame, orders: DataFrame) -> DataFrame:
+def with_order_context(items: DataFrame, orders: DataFrame, join: Join = lookup) -> DataFrame:
     """Give items the customer, status and purchase date of their order, or defaults without one."""
     context = orders.select("order_id", *ORDER_CONTEXT)
     defaults = {"order_status_sk": members.DEFAULT_STATUS_KEY, "purchase_date_sk": UNKNOWN_DATE_KEY}
-    return lookup(items, context, "order_id").fillna(defaults)
+    return join(items, context, "order_id").fillna(defaults)
 
 
 def fact_orders(
@@ -181,21 +184,25 @@ def item_facts(
     dim_product: DataFrame,
     dim_seller: DataFrame,
     start: int = 1,
+    join: Join = lookup,
 ) -> DataFrame:
     """The facts of ``items``, numbered from ``start``. ``orders`` must have their keys already."""
     # Sorting by place in the scan as well lets a flood of copies of one item span many ranges.
     placed = items.withColumn("_copy", F.monotonically_increasing_id())
-    numbered, products, sellers = run_together(
+    products, sellers = run_together(
         items.sparkSession,
-        lambda: number_rows(placed, ["order_id", "order_item_id", "_copy"], "order_item_sk", start),
         lambda: _keys_in_use(items, dim_product, "product"),
         lambda: _keys_in_use(items, dim_seller, "seller"),
     )
+    # Texts give way to their keys before the sort, which then has far less to move and to store.
+    items = placed.withColumn("due", leading_date("shipping_limit_date"))
     # Most items are of a few products and sellers, and get those keys without being shuffled.
-    items = lookup_frequent_first(numbered, products, "product_id", "items").drop("items")
     items = lookup_frequent_first(items, sellers, "seller_id", "items").drop("items")
-    items = with_order_context(items, orders)
-    return items.withColumn("due", leading_date("shipping_limit_date")).select(
+    items = lookup_frequent_first(items, products, "product_id", "items").drop("items")
+    order = ["order_id", "order_item_id", "_copy"]
+    items = items.select(*order, "product_sk", "seller_sk", "due", "price", "freight_value")
+    numbered = number_rows(items, order, "order_item_sk", start)
+    return with_order_context(numbered, orders, join).select(
         "order_item_sk",
         "order_id",
         "order_item_id",

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.choices import first_match
 from tidemill.operators.aggregates import table_row_counts
-from tidemill.operators.joins import lookup
+from tidemill.operators.joins import lookup_measured
 from tidemill.operators.ordering import number_rows
 from tidemill.plans.warehouse import calendar, dimensions, facts, storage
 from tidemill.plans.warehouse.star import StoredStar
 from tidemill.sources.store import Change, TableStore
-from tidemill.workspace import run_together
+from tidemill.workspace import materialize, run_together
 
 _KEYS = {
     "dim_customer": "customer_sk",
@@ -59,8 +59,7 @@ def loaded_items(spark: SparkSession, target: str) -> DataFrame:
     tables = TableStore(spark, target).snapshot()
     newest_first = reversed(tables.marks.get(_LOADS, []))
     load_no = first_match((F.col("order_item_sk") >= first, no) for no, first in newest_first)
-    orders = tables["fact_orders"].select("order_id", "order_sk", "total_payment_value")
-    return lookup(storage.whole_table(tables, storage.ITEMS), orders, "order_id").select(
+    return storage.items_with_orders(tables, "order_sk", "total_payment_value").select(
         "order_item_sk",
         load_no.cast("int").alias("load_no"),
         *("order_id", "order_item_id", "order_sk", "customer_sk", "product_sk", "seller_sk"),
@@ -75,10 +74,22 @@ def _next_key(change: Change, table: str) -> int:
 
 
 def _not_stored(rows: DataFrame, change: Change, table: str, ids: Sequence[str]) -> DataFrame:
+    """The rows whose ``ids`` the table lacks.
+
+    Hashes of the first id narrow the table down to what may come again. Where that is little, as
+    it mostly is, neither the rows nor the table are shuffled.
+    """
     if table not in change:
         return rows
-    stored = storage.whole_table(change, table).select(F.struct(*ids).alias("ids")).distinct()
-    return lookup(rows.withColumn("ids", F.struct(*ids)), stored, "ids", "left_anti").drop("ids")
+    stored, id_hash = storage.whole_table(change, table), F.xxhash64(ids[0]).alias("id_hash")
+    offered, held = (side.select(id_hash).distinct() for side in (rows, stored))
+    suspects = materialize(offered.join(held, "id_hash"))
+    if suspects.isEmpty():
+        return rows
+    stored = stored.select(F.struct(*ids).alias("ids"), id_hash)
+    known = lookup_measured(stored, suspects, "id_hash", "left_semi").select("ids").distinct()
+    keyed = rows.withColumn("ids", F.struct(*ids))
+    return lookup_measured(keyed, materialize(known), "ids", "left_anti").drop("ids")
 
 
 def _add_dimensions(
@@ -115,8 +126,9 @@ def _add_facts(sources: Mapping[str, DataFrame], change: Change, starts: Mapping
     table = "fact_order_items"
     items = _not_stored(sources["order_items"], change, table, ["order_id", "order_item_id"])
     known = (change[name] for name in ("fact_orders", "dim_product", "dim_seller"))
-    new_items = facts.item_facts(items, *known, start=starts[table])
-    storage.add_items(change, new_items, sources["order_items"])
+    bulk = storage.bulk_orders(sources["order_items"])
+    new_items = facts.item_facts(items, *known, starts[table], storage.order_join(change, bulk))
+    storage.add_items(change, new_items, bulk)
 
 
 def _require_dense_keys(spark: SparkSession, change: Change) -> None:

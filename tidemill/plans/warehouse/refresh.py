@@ -45,7 +45,7 @@ def refresh_warehouse(
             lambda: storage.add_items(
                 change,
                 facts.fact_order_items(sources, customers, products, sellers),
-                sources["order_items"],
+                storage.bulk_orders(sources["order_items"]),
             ),
         )
     return table_row_counts(StoredStar(store.snapshot()).tables)

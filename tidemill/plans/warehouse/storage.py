@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import count_by_key
 from tidemill.operators.frames import union_all
-from tidemill.operators.joins import lookup_measured
+from tidemill.operators.joins import lookup, lookup_measured
 from tidemill.plans.warehouse import facts
 from tidemill.session import shuffle_width
 from tidemill.sources.catalog import Buckets
@@ -36,10 +36,27 @@ def add_orders(change: Change, orders: DataFrame) -> None:
     _add_bucketed(change, ORDERS, orders)
 
 
-def add_items(change: Change, items: DataFrame, source_items: DataFrame) -> None:
-    """Append to the item fact. The ``source_items`` behind it are a cheaper way to count orders."""
-    sizes = count_by_key(source_items, ["order_id"], "items")
-    bulk = materialize(sizes.where(F.col("items") > BULK_ORDER_ITEMS).select("order_id"))
+def bulk_orders(items: DataFrame) -> DataFrame:
+    """The ``order_id`` of each bulk order among the items of one load."""
+    sizes = count_by_key(items, ["order_id"], "items")
+    return materialize(sizes.where(F.col("items") > BULK_ORDER_ITEMS).select("order_id"))
+
+
+def order_join(change: Change, bulk: DataFrame) -> facts.Join:
+    """How new items meet their stored orders: in their buckets, unless there are ``bulk`` orders.
+
+    The one shuffle then serves the join and the write, and the orders stay where they are.
+    """
+
+    def in_buckets(items: DataFrame, orders: DataFrame, key: str) -> DataFrame:
+        dealt = items.repartition(change.marks[_BUCKETS], key)
+        return dealt.join(orders.hint("merge"), key, "left")
+
+    return in_buckets if bulk.isEmpty() else lookup
+
+
+def add_items(change: Change, items: DataFrame, bulk: DataFrame) -> None:
+    """Append to the item fact, given the :func:`bulk_orders` of these items."""
     if not bulk.isEmpty():
         items = materialize(items)
         in_bulk, items = (
@@ -56,6 +73,15 @@ def whole_table(stored: Mapping[str, DataFrame], name: str) -> DataFrame:
     return union_all(stored[part] for part in parts)
 
 
+def items_with_orders(stored: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """Every item with columns of its order, null for orphans. Only bulk orders are shuffled."""
+    orders = stored[ORDERS].select("order_id", *columns)
+    items = stored[ITEMS].join(orders.hint("merge"), "order_id", "left")
+    if BULK_ITEMS not in stored:
+        return items
+    return items.unionByName(lookup(stored[BULK_ITEMS], orders, "order_id"))
+
+
 def _add_bucketed(change: Change, name: str, fact: DataFrame) -> None:
     """With a task for each bucket, a write adds one file to each bucket and year."""
     buckets = Buckets("order_id", change.marks[_BUCKETS])
