@@ -1,11 +1,20 @@
 import random
+import re
 from decimal import Decimal
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrameReader
 
-from tests.support import add_rows, arrow_table, assert_matches_sql, assert_same_rows, tuples
+from tests.support import (
+    add_rows,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    frame,
+    tuples,
+)
 from tidemill.operators.frames import union_all
 from tidemill.plans.statements import statement
 from tidemill.plans.warehouse import extract, queries
@@ -71,6 +80,16 @@ def test_the_control_totals_equal_those_of_the_source(spark, tables):
     assert_matches_sql(totals, tables, TOTALS)
 
 
+def test_no_task_holds_the_values_of_more_than_one_column(spark):
+    top = 2**63 - 1
+    rows = frame(spark, "name string, number bigint", [("é", top), ("é", top), (None, -1)])
+    totals = extract.control_totals({"t": rows})
+    expected = [("t", "name", 3, 1, 1, 4), ("t", "number", 3, 0, 2, 2 * top - 1)]
+    assert sorted(tuples(totals)) == expected
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", final_plan(totals))
+    assert keys and not any("," in each for each in keys)
+
+
 def test_a_copy_is_exact_replaces_the_last_only_if_whole_and_feeds_a_refresh(
     spark, small_tables, tmp_path, monkeypatch
 ):

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tidemill.operators.aggregates import count_by_key
 from tidemill.operators.frames import union_all
 from tidemill.sources.portions import Database, read_in_portions
 from tidemill.sources.store import Snapshot, TableStore
@@ -60,27 +61,28 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     ``control_total`` is the sum of exact numbers or the bytes of text, and null for doubles.
     """
-    return union_all(_column_totals(name, rows) for name, rows in tables.items())
-
-
-def _column_totals(table: str, rows: DataFrame) -> DataFrame:
-    columns = (
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column.name)).alias("null_count"),
-            F.count_distinct(column.name).alias("distinct_values"),
-            _control_total(column).cast("decimal(38, 2)").alias("control_total"),
-        )
-        for column in rows.schema
+    return union_all(
+        _column_totals(name, rows, field) for name, rows in tables.items() for field in rows.schema
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def _control_total(column: StructField) -> Column:
+def _column_totals(table: str, rows: DataFrame, column: StructField) -> DataFrame:
+    """One column at a time, so a task holds no more than that column of its split, and counts."""
+    values = count_by_key(rows, [column.name], "_rows")
+    return values.agg(
+        F.lit(table).alias("table_name"),
+        F.lit(column.name).alias("column_name"),
+        F.zeroifnull(F.sum("_rows")).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(F.isnull(column.name), F.col("_rows")))).alias("null_count"),
+        F.count(column.name).alias("distinct_values"),
+        _control_total(column, F.col("_rows")).cast("decimal(38, 2)").alias("control_total"),
+    )
+
+
+def _control_total(column: StructField, repeats: Column) -> Column:
     if isinstance(column.dataType, DoubleType):
         return F.lit(None)
     if isinstance(column.dataType, StringType):
-        return F.zeroifnull(F.sum(F.octet_length(column.name)))
-    return F.zeroifnull(F.sum(F.col(column.name).cast("decimal(28, 2)")))
+        return F.zeroifnull(F.sum(F.octet_length(column.name) * repeats))
+    value = F.col(column.name).cast("decimal(21, 2)")
+    return F.zeroifnull(F.sum(value * repeats.cast("decimal(16, 0)")))
