@@ -1,11 +1,13 @@
 import os
 import random
 from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameReader
 
 from tests.support import assert_same_rows, final_plan, settings, tuples
+from tidemill.sources import splits
 from tidemill.sources.filesystem import Folder
 from tidemill.sources.intake import FileIntake
 from tidemill.sources.landing import file_lines
@@ -102,6 +104,36 @@ def test_a_stop_before_publishing_is_made_good_and_many_files_come_in_turns(
     assert taken(intake) == ["a", "b", "c"]
 
 
+def test_a_poll_lists_the_folder_once_and_a_delivery_knows_only_its_files(
+    intake, source, monkeypatch
+):
+    names = ["a*.csv", "ab.csv", "c {1,2}?.csv", "d%20+é#.csv", "e[\\].csv"]
+    for name in names:
+        land(source, name, f"{name}\n")
+    listing, summing = Mock(wraps=intake._listing), Mock(wraps=splits.summarise)
+    monkeypatch.setattr(intake, "_listing", listing)
+    monkeypatch.setattr(splits, "summarise", summing)
+    monkeypatch.setattr("tidemill.sources.intake.FILES_PER_DELIVERY", 2)
+    intake.collect()
+    assert taken(intake) == names and listing.call_count == 1
+    assert [len(call.args[0].inputFiles()) for call in summing.call_args_list] == [2, 2, 1]
+
+
+def test_files_that_go_or_grow_during_a_poll_hold_up_no_other(intake, source, monkeypatch):
+    for name in "abc":
+        land(source, f"{name}.csv", f"{name}\n")
+
+    def summarise_and_meddle(placed, summarise=splits.summarise):
+        (source / "b.csv").unlink(missing_ok=True)
+        land(source, "c.csv", "c\nd\n")
+        return summarise(placed)
+
+    monkeypatch.setattr(splits, "summarise", summarise_and_meddle)
+    monkeypatch.setattr("tidemill.sources.intake.FILES_PER_DELIVERY", 1)
+    intake.collect()
+    assert taken(intake) == ["a", "c", "d"] and intake.failures().isEmpty()
+
+
 def test_a_cut_last_line_waits_for_its_end(intake, source):
     land(source, "log.csv", "a\nb")
     assert intake.collect(NOON + MINUTE) and taken(intake) == ["a"]

@@ -5,8 +5,11 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 class Routed(NamedTuple):
@@ -68,6 +71,12 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping], schema: str)
     return spark.range(1, numPartitions=1).select(F.inline(values))
 
 
+def record_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    """Like :func:`literal_table` for thousands of records, kept out of the plan's text."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array, handed to the JVM in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -39,6 +41,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these ``settings``, which no other job gets to see."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # What a session may not set holds for the whole application anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle that Spark cannot resize: as configured, or else one per core."""
     return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)

@@ -1,12 +1,13 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyarrow.fs import FileSystem, SubTreeFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # Where Arrow spells a scheme otherwise than Hadoop does.
 _ARROW_SCHEMES = {"s3a": "s3"}
@@ -87,6 +88,17 @@ class Folder:
         return self._new_path(self.uri, name)
 
 
+def load_files(reader: DataFrameReader, urls: Iterable[str]) -> DataFrame:
+    """Load just the files with these URLs, which are spelled as in ``_metadata.file_path``.
+
+    A reader takes plain paths and reads them as patterns. PySpark would hand them to the JVM one
+    by one, which takes seconds for thousands.
+    """
+    joined = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", "\0".join(map(unquote, urls)))
+    paths = reader._spark._jvm.java.util.regex.Pattern.compile("\0").split(joined)
+    return DataFrame(reader._jreader.load(paths), reader._spark)
+
+
 def arrow_folder(uri: str) -> FileSystem:
     """The folder with this :attr:`Folder.uri` or absolute path, for Python code without a JVM."""
     scheme, rest = ("file", uri) if uri.startswith("/") else uri.split(":", 1)

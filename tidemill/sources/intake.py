@@ -13,22 +13,26 @@ taken once it has been left alone for a while, and a stored table remembers what
   and after the last retry it is left alone until it changes. A compressed file is such a one.
 
 Lines get ids that only ever rise, so a job can tell by the id what it has served. Source files are
-never moved or changed.
+never moved or changed. A poll lists the folder once, and each of its deliveries opens its own files
+by name.
 """
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from datetime import UTC, datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import utc_time
-from tidemill.operators.frames import literal_table
+from tidemill.operators.frames import literal_table, record_table, union_all
+from tidemill.session import session_with
 from tidemill.sources import splits
-from tidemill.sources.filesystem import Folder
+from tidemill.sources.filesystem import Folder, load_files
 from tidemill.sources.landing import LINE_COLUMNS, LINE_SCHEMA, scanned_file_name
 from tidemill.sources.store import Change, Snapshot, TableStore
 from tidemill.sources.tables import BATCH_BYTES
@@ -39,10 +43,13 @@ OPEN_LINE_AGES = 6
 RETRIES = 3
 # More files than this are taken in several deliveries.
 FILES_PER_DELIVERY = 10_000
+# What opening a file counts for in a task's share. Spark's default gives a task 32 files at most.
+_OPEN_COST = "128k"
 
 # What has become of a file's latest version.
 STORED, LAST_LINE_WAITING, RETRYING, FAILED = "stored", "last_line_waiting", "retrying", "failed"
 
+_GONE = "PATH_NOT_FOUND"
 _FILES, _FAILURES = "files", "failures"
 _SCHEMAS = {
     # ``open_bytes`` is the length of the last line taken, if that had no line break yet.
@@ -71,7 +78,7 @@ class FileIntake:
         whole_suffix: str | None = ".json",
         retries: int = RETRIES,
     ):
-        self._spark = spark
+        self._spark = self._reading = spark
         self._source, self._pattern, self._min_age = str(source), pattern, min_age
         self._whole_suffix, self._retries = whole_suffix, retries
         self._store = TableStore(spark, root)
@@ -88,21 +95,22 @@ class FileIntake:
         def is_due(file: Row) -> bool:
             return file.changed <= (closed_by if file.outcome == LAST_LINE_WAITING else settled_by)
 
-        is_waiting, remaining = False, F.lit(True)
+        self._reading = _for_small_files(self._spark)
+        self._publish()
+        is_waiting, last = False, None
         while True:
-            self._publish()
-            with self._store.change() as change:
-                page = self._unsettled(change).where(remaining).head(FILES_PER_DELIVERY)
-                due = list(filter(is_due, page))
-                outcomes = self._take(due, closed_by, change) if due else set()
-            if outcomes is None:
-                continue
-            is_waiting |= len(due) < len(page) or LAST_LINE_WAITING in outcomes
-            if len(page) < FILES_PER_DELIVERY:
-                self._publish()
-                return is_waiting
-            is_tied = (F.col("changed") == page[-1].changed) & (F.col("version") > page[-1].version)
-            remaining = (F.col("changed") > page[-1].changed) | is_tied
+            with closing(self._pages(last)) as pages:
+                for page in pages:
+                    due = list(filter(is_due, page))
+                    with self._store.change() as change:
+                        outcomes = self._take(due, closed_by, change) if due else set()
+                    if outcomes is None:
+                        break
+                    self._publish()
+                    is_waiting |= len(due) < len(page) or LAST_LINE_WAITING in outcomes
+                    last = page[-1]
+                else:
+                    return is_waiting
 
     def collect_patiently(self) -> None:
         """For a single run: also wait for what is fresh now, unless it changes again."""
@@ -136,9 +144,12 @@ class FileIntake:
     def _table(self, tables: Snapshot, name: str) -> DataFrame:
         return tables[name] if name in tables else literal_table(self._spark, [], _SCHEMAS[name])
 
+    def _lister(self) -> DataFrameReader:
+        return self._reading.read.format("binaryFile").option("ignoreMissingFiles", True)
+
     def _listing(self) -> DataFrame:
         """Opens no file."""
-        listed = self._spark.read.load(self._source, "binaryFile", pathGlobFilter=self._pattern)
+        listed = self._lister().load(self._source, pathGlobFilter=self._pattern)
         return listed.where("length > 0").select(
             "_metadata.file_path",
             scanned_file_name().alias("file_name"),
@@ -149,14 +160,35 @@ class FileIntake:
         )
 
     def _unsettled(self, tables: Snapshot) -> DataFrame:
-        """The files that are new, changed or unfinished, oldest first, each with its record."""
+        """The files that are new, changed or unfinished, each with its record."""
         known = self._table(tables, _FILES).drop("file_name").withColumnRenamed("version", "seen")
         is_same = F.col("version") == F.col("seen")
         tries = {name: F.when(is_same, F.col(name)) for name in ("outcome", "attempts")}
         files = self._listing().join(known, "file_path", "left").withColumns(tries)
         is_settled = F.col("outcome").isin(STORED, FAILED).eqNullSafe(True)
-        unsettled = files.where(~is_settled).fillna(0, ["attempts", "lines"])
-        return unsettled.orderBy("changed", "version")
+        return files.where(~is_settled).fillna(0, ["attempts", "lines"])
+
+    def _pages(self, last: Row | None) -> Iterator[list[Row]]:
+        """From one listing, the unsettled files after ``last``: oldest first, a delivery each."""
+        unsettled = self._unsettled(self._store.snapshot()).persist()
+        try:
+            while page := _oldest_after(unsettled, last):
+                yield page
+                if len(page) < FILES_PER_DELIVERY:
+                    return
+                last = page[-1]
+        finally:
+            unsettled.unpersist()
+
+    def _have_changed(self, files: Sequence[Row]) -> bool:
+        try:
+            listed = load_files(self._lister(), (file.file_path for file in files))
+        except AnalysisException as error:
+            if error.getCondition() != _GONE:
+                raise
+            return True
+        found = {version for (version,) in listed.select(_version()).collect()}
+        return any(file.version not in found for file in files)
 
     def _take(self, files: Sequence[Row], closed_by: float, change: Change) -> set[str] | None:
         """Store the new lines under a hidden name, and note that name in the same commit.
@@ -169,6 +201,10 @@ class FileIntake:
             try:
                 records, marks = self._deliver(readable, closed_by, errors, change.marks)
                 break
+            except AnalysisException as error:
+                if error.getCondition() != _GONE:
+                    raise
+                return None
             except Py4JJavaError as error:
                 # Spark passes over most unreadable files, but a refused access fails its job.
                 message = (error.java_exception.getMessage() or "").replace(":///", ":/")
@@ -177,8 +213,7 @@ class FileIntake:
                     raise
                 errors |= {file.version: message for file in named}
 
-        versions = [file.version for file in files]
-        if self._listing().where(F.col("version").isin(versions)).count() < len(versions):
+        if self._have_changed(files):
             return None
         if marks:
             drafted = self._spark.read.parquet(self._lines.path(f"{marks['draft']}/part-*"))
@@ -187,8 +222,9 @@ class FileIntake:
         change.marks |= marks
         failures = [self._failure(file, errors) for file in files if file.version in errors]
         if failures:
-            change.append(_FAILURES, literal_table(self._spark, failures, _SCHEMAS[_FAILURES]))
-        tried = literal_table(self._spark, records + failures, _SCHEMAS[_FILES])
+            failed = record_table(self._spark, failures, _SCHEMAS[_FAILURES])
+            change.append(_FAILURES, failed.coalesce(1))
+        tried = record_table(self._spark, records + failures, _SCHEMAS[_FILES])
         others = self._table(change, _FILES).join(tried, "file_path", "left_anti")
         change.replace(_FILES, others.unionByName(tried).hint("rebalance"))
         return {record["outcome"] for record in records + failures}
@@ -202,7 +238,9 @@ class FileIntake:
         self, files: Sequence[Row], closed_by: float, errors: dict[str, str], marks: Mapping
     ) -> tuple[list[dict], dict]:
         """Draft the new lines, add to ``errors``, and return the files' records and new marks."""
-        placed = self._placed([file.version for file in files])
+        if not files:
+            return [], {}
+        placed = self._placed(files)
         texts = splits.summarise(placed)
         for file in files:
             text = texts.get(file.version, splits.FileText(file.version, []))
@@ -222,20 +260,18 @@ class FileIntake:
         draft, delivery = self._lines.draft_rows(lines), marks.get("delivery", 0) + 1
         return records, {"last_id": last_id, "draft": draft, "delivery": delivery}
 
-    def _placed(self, versions: Sequence[str]) -> DataFrame:
-        by_line, whole = (
-            splits.placed_lines(
-                self._scan(is_whole).where(_version().isin(versions)), _version(), is_whole
-            )
-            for is_whole in (False, True)
-        )
-        return by_line.union(whole)
+    def _placed(self, files: Sequence[Row]) -> DataFrame:
+        def lines(is_whole: bool) -> DataFrame:
+            urls = [file.file_path for file in files if file.is_whole == is_whole]
+            return splits.placed_lines(self._scan(urls, is_whole), _version(), is_whole)
 
-    def _scan(self, is_whole: bool) -> DataFrame:
+        return union_all(map(lines, sorted({file.is_whole for file in files})))
+
+    def _scan(self, urls: list[str], is_whole: bool) -> DataFrame:
         """The text of the files. One that cannot be read just ends early."""
-        reader = self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        scan = reader.text(self._source, is_whole, lineSep="\n", pathGlobFilter=self._pattern)
-        return scan.where(self._is_whole() == is_whole)
+        reader = self._reading.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        reader = reader.format("text").option("wholetext", is_whole).option("lineSep", "\n")
+        return load_files(reader, urls)
 
     def _is_whole(self) -> Column:
         return F.endswith("_metadata.file_name", F.lit(self._whole_suffix)).eqNullSafe(True)
@@ -247,6 +283,23 @@ class FileIntake:
             self._lines.rename(marks["draft"], f"{marks['delivery']:010d}")
 
 
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """A session that looks up and reads many files in a task."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    return session_with(spark, settings)
+
+
+def _oldest_after(files: DataFrame, last: Row | None) -> list[Row]:
+    if last:
+        is_tied = (F.col("changed") == last.changed) & (F.col("version") > last.version)
+        files = files.where((F.col("changed") > last.changed) | is_tied)
+    return files.orderBy("changed", "version").head(FILES_PER_DELIVERY)
+
+
 def _version() -> Column:
     changed = F.unix_millis("_metadata.file_modification_time")
     return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidemill.operators.frames import literal_table
+from tidemill.operators.frames import record_table
 from tidemill.operators.joins import lookup_measured
 
 # monotonically_increasing_id counts a task's rows in this many bits.
@@ -111,7 +111,7 @@ def with_line_numbers(
         for split, shift in zip(text.splits, text.shifts(), strict=True)
     ]
     columns = f"place struct<version: string, split: bigint>, shift bigint, {schema}"
-    table = literal_table(placed.sparkSession, splits, columns)
+    table = record_table(placed.sparkSession, splits, columns)
     lines = placed.withColumn("place", F.struct("version", "split"))
     lines = lookup_measured(lines, table, "place", "inner")
     return lines.withColumn("line_no", F.col("position") + F.col("shift"))
